@@ -1,0 +1,99 @@
+"""What the word lists do to a corpus, and which words they lack."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicloom.operators.joins import lookup_join
+from topicloom.operators.segmentation import leftover_stretches, segment
+from topicloom.operators.terms import DOC_KEY, explode_terms, term_counts
+from topicloom.operators.word_sets import MAIN, STOP, USER, Lexicon, WordSet
+from topicloom.runtime.storage import materialize
+
+
+def stop_list_impact(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """For each stop list, what it would remove from the ``tokens``, and what only it would."""
+    lines = lexicon.lines.where(F.col("kind") == STOP)
+    files = lines.groupBy("word").agg(F.collect_set("file_name").alias("files"))
+    words = explode_terms(documents, "tokens", "doc_id").selectExpr("doc_id", "lower(term) AS word")
+    matches = (
+        lookup_join(words, files, "word", spread_by=DOC_KEY)
+        .selectExpr("doc_id", "word", "size(files) = 1 AS alone", "explode(files) AS file_name")
+        .groupBy("file_name")
+        .agg(
+            F.count_distinct("word").alias("n_words_seen"),
+            F.count("*").alias("n_tokens"),
+            F.count_distinct("doc_id").alias("n_docs"),
+            F.count_if("alone").alias("n_tokens_only_here"),
+        )
+    )
+    sizes = lines.groupBy("file_name").agg(F.count_distinct("word").alias("n_words"))
+    return sizes.join(matches, "file_name", "left").fillna(0)
+
+
+def user_dictionary_impact(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The terms whose number of occurrences changes when the user words join the dictionary."""
+
+    def terms(*kinds: str) -> DataFrame:
+        tokens = segment(documents.select("doc_id", "text"), lexicon.words(*kinds))
+        return explode_terms(tokens, "tokens", F.lit(USER in kinds).alias("after"))
+
+    counts = (
+        terms(MAIN)
+        .unionByName(terms(MAIN, USER))
+        .groupBy("term")
+        .agg(F.count_if(~F.col("after")).alias("n_before"), F.count_if("after").alias("n_after"))
+        .where("n_before != n_after")
+    )
+    return lexicon.words(USER).mark(counts, F.col("term"), "is_user_word")
+
+
+def new_word_candidates(documents: DataFrame, lexicon: Lexicon, min_docs: int = 3) -> DataFrame:
+    """Recurring stretches of a Han run that fell apart into characters which are no words.
+
+    The documents have ``doc_id``, ``source`` and ``text``.
+    """
+    stretches = leftover_stretches(documents, lexicon.words(MAIN, USER))
+    return (
+        term_counts(stretches, "source")
+        .groupBy(F.col("term").alias("candidate"))
+        .agg(
+            F.sum("n_docs").alias("n_docs"),
+            F.sum("n_occurrences").alias("n_occurrences"),
+            F.count("source").alias("n_sources"),
+        )
+        .where(F.col("n_docs") >= min_docs)
+    )
+
+
+def phrase_candidates(
+    documents: DataFrame, listed: WordSet, min_count: int = 5, min_ratio: int = 50
+) -> DataFrame:
+    """Neighbouring ``tokens`` that meet at least ``min_ratio`` times as often as by chance.
+
+    ``is_listed`` tells whether the two joined are already among the ``listed`` words.
+    """
+    following = F.expr("slice(tokens, 2, array_size(tokens))").alias("right_term")
+    neighbours = F.inline(F.arrays_zip(F.col("tokens").alias("left_term"), following))
+    pairs = materialize(
+        documents.select(neighbours)
+        .dropna()
+        .groupBy("left_term", "right_term")
+        .agg(F.count("*").alias("n"))
+    )
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+
+    candidates = pairs.where(F.col("n") >= min_count)
+    for side, other in (("left_term", "right_term"), ("right_term", "left_term")):
+        # A term on one side of more than 1 / min_ratio of all pairs cannot reach the ratio.
+        margins = pairs.groupBy(side).agg(F.sum("n").alias(f"n_{side}"))
+        possible = margins.where(F.col(f"n_{side}").between(min_count, total // min_ratio))
+        candidates = lookup_join(candidates, materialize(possible), side, spread_by=[other])
+
+    observed = F.col("n").cast("decimal(19, 0)") * total
+    by_chance = F.col("n_left_term").cast("decimal(19, 0)") * F.col("n_right_term")
+    phrases = candidates.where(observed >= min_ratio * by_chance).select(
+        "left_term", "right_term", "n", F.log(observed.cast("double") / by_chance).alias("pmi")
+    )
+    return listed.mark(phrases, F.concat("left_term", "right_term"), "is_listed")

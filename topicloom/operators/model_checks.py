@@ -1,0 +1,122 @@
+"""Judging models against a corpus."""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from topicloom.functions.arrays import array_of
+from topicloom.functions.mixtures import for_ranking, main_topic
+from topicloom.operators.joins import lookup_join
+from topicloom.operators.ordering import top_per_group
+from topicloom.operators.terms import DOC_KEY, explode_terms
+from topicloom.operators.topics import scorable, top_terms
+from topicloom.operators.vocabulary import look_up_tokens
+from topicloom.runtime.limits import collect_listing
+from topicloom.runtime.storage import materialize
+
+
+def topic_coherence(documents: DataFrame, model_terms: DataFrame, n_terms: int = 10) -> DataFrame:
+    """How often each topic's heaviest terms occur together (Mimno et al., EMNLP 2011).
+
+    A document is reduced to one bit mask per topic, of the heaviest terms that it holds. Pairs are
+    counted from the distinct masks and never listed per document.
+    """
+    if not 2 <= n_terms <= 62:
+        raise ValueError("coherence takes between 2 and 62 terms per topic")
+    topic = ["model_name", "topic"]
+    ranked = top_terms(model_terms, n_terms, ["model_name"])
+    heaviest = materialize(ranked.select(*topic, "rank", "term"))
+    tokens = explode_terms(documents, "tokens", "doc_id")
+    masks = (
+        lookup_join(tokens, heaviest, "term", spread_by=DOC_KEY)
+        .groupBy("doc_id", *topic)
+        .agg(F.expr("bit_or(shiftleft(1L, rank))").alias("mask"))
+        .groupBy(*topic, "mask")
+        .count()
+    )
+    pairs = array_of("struct({0[0]} AS a, {0[1]} AS b)", combinations(range(1, n_terms + 1), 2))
+    values = (
+        masks.select("*", F.inline(pairs))
+        .where("bit_get(mask, a) = 1")
+        .groupBy(*topic, "a", F.col("b").alias("rank"))
+        .agg(F.expr("ln((sum(count * bit_get(mask, b)) + 1) / sum(count))").alias("value"))
+    )
+    return (
+        heaviest.join(values, [*topic, "rank"], "left")
+        .groupBy(*topic)
+        .agg(F.count("value").cast("int").alias("n_pairs"), F.avg("value").alias("coherence"))
+    )
+
+
+def section_agreement(weighted: DataFrame, label: str = "section") -> DataFrame:
+    """One row: ``purity`` and normalised mutual information of main topics against labels."""
+    topic = main_topic(F.col("weights")).alias("topic")
+    cells = scorable(weighted).dropna(subset=label).groupBy(topic, label).count()
+    margins = cells.groupingSets([["topic"], [label], ["topic", label]], "topic", label).agg(
+        F.sum("count").alias("n"), F.max("count").alias("commonest")
+    )
+    of_topics, of_labels = F.isnull(label), F.isnull("topic")
+    n_docs = F.sum(F.when(of_topics, F.col("n")))
+
+    def entropy(classes: Column) -> Column:
+        mean_log_size = F.sum(F.when(classes, F.col("n") * F.log("n"))) / n_docs
+        return F.when(F.count_if(classes) > 1, F.log(n_docs) - mean_log_size).otherwise(0.0)
+
+    separate = entropy(of_topics) + entropy(of_labels)
+    mutual = F.greatest(separate - entropy(~of_topics & ~of_labels), F.lit(0.0))
+    return margins.agg(
+        F.coalesce(n_docs, F.lit(0)).alias("n_docs"),
+        (F.sum(F.when(of_topics, F.col("commonest"))) / n_docs).alias("purity"),
+        F.try_divide(mutual, separate / 2).alias("nmi"),
+    )
+
+
+def vocabulary_coverage(
+    documents: DataFrame, model_terms: DataFrame, period: str = "month"
+) -> DataFrame:
+    """How many of the documents' ``tokens`` each model knows, by period, in one pass for all."""
+    listing = collect_listing(model_terms.select("model_name").distinct(), "models")
+    names = F.lit(sorted(name for (name,) in listing)).cast("array<string>")
+    models = range(len(listing))
+    number = F.array_position(names, F.col("model_name")) - 1
+    known_to = materialize(model_terms.groupBy("term").agg(F.collect_set(number).alias("known_to")))
+    per_document = look_up_tokens(documents.select("doc_id", period, "tokens"), known_to).agg(
+        F.count("term").alias("n_terms"),
+        array_of("count_if(array_contains(known_to, {}))", models).alias("known"),
+    )
+    per_model = "struct(sum(known[{0}]) AS n_known, count_if(known[{0}] = 0) AS n_unscorable)"
+    per_period = per_document.groupBy(period).agg(
+        F.count("*").alias("n_docs"),
+        F.sum("n_terms").alias("n_terms"),
+        array_of(per_model, models).alias("models"),
+    )
+    return per_period.select("*", F.posexplode("models").alias("number", "model")).select(
+        names[F.col("number")].alias("model_name"),
+        period,
+        "n_docs",
+        "n_terms",
+        "model.n_known",
+        F.try_divide("model.n_known", "n_terms").alias("coverage"),
+        "model.n_unscorable",
+    )
+
+
+def worst_explained(
+    likelihoods: DataFrame, group: str = "source", count: int = 5, min_known: int = 10
+) -> DataFrame:
+    """Each group's documents of lowest ``log_likelihood`` per known term, among the long enough."""
+    fits = likelihoods.where(F.col("n_known") >= max(min_known, 1)).select(
+        "doc_id", group, "n_known", (F.col("log_likelihood") / F.col("n_known")).alias("fit")
+    )
+    worst = top_per_group(fits, [group], [for_ranking(F.col("fit")), "doc_id"], count)
+    return worst.select("doc_id", group, "rank", "n_known", "fit")
+
+
+def assignment_shift(documents: DataFrame) -> DataFrame:
+    """How many documents go from each ``old_topic`` to each ``new_topic``, and their share."""
+    moves = documents.groupBy("old_topic", "new_topic").agg(F.count("*").alias("n_docs"))
+    leaving = F.sum("n_docs").over(Window.partitionBy("old_topic"))
+    return moves.withColumn("share", F.col("n_docs") / leaving)
