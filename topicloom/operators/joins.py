@@ -13,6 +13,8 @@ from topicloom.runtime.storage import materialize
 
 _HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.01
+# Salts are hashed to tasks, which is even only if there are many more salts than tasks.
+_SALTS_PER_TASK = 64
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -53,9 +55,9 @@ def lookup_join(
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: str) -> DataFrame:
-    """Hashes of the commonest keys, each with enough salts to bring it down to one task's share."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Hashes of the commonest keys, each with a number of salts in proportion to its rows."""
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = rows.select(F.xxhash64(on).alias("_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
     hot = materialize(sampled.groupBy("_hash").count().orderBy(F.desc("count")).limit(_HOT_KEYS))
     total = hot.agg(F.sum("count")).first()[0] or 1
-    return hot.select("_hash", F.ceil(F.col("count") * (4 * tasks / total)).alias("_salts"))
+    return hot.select("_hash", F.ceil(F.col("count") * (salts / total)).alias("_salts"))

@@ -132,21 +132,22 @@ def _search(searches: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
     def search_cell(cell_searches: pa.Table, cell_members: pa.Table) -> pa.Table:
         results = []
         if cell_members.num_rows:
-            ids, points = cell_members["doc_id"].to_numpy(), _points(cell_members)
+            ids, points = cell_members["id"].to_numpy(), _matrix(cell_members["place"])
             for batch in cell_searches.to_batches(_SEARCHES_AT_A_TIME):
                 if batch.num_rows:
                     radii = batch["radius"].to_numpy() if "radius" in batch.schema.names else None
-                    found = {"nearest": _nearest(_points(batch), radii, points, ids, wanted)}
-                    results.append(record_batch({**columns_of(batch), **found}, arrow_schema))
+                    lists = _nearest(_matrix(batch["point"]), radii, points, ids, wanted)
+                    found = {**columns_of(batch), "nearest": lists}
+                    results.append(record_batch(found, arrow_schema))
         return pa.Table.from_batches(results, arrow_schema)
 
-    cells = members.selectExpr("cell + 0 AS cell", "doc_id", "point").groupBy("cell")
+    cells = members.selectExpr("cell AS home", "doc_id AS id", "point AS place").groupBy("home")
     searched = searches.groupBy("cell").cogroup(cells).applyInArrow(search_cell, schema)
     return searched.where("size(nearest) > 0")
 
 
-def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return list_values(rows["point"]).reshape(rows.num_rows, -1)
+def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return list_values(points).reshape(len(points), -1)
 
 
 def _nearest(
