@@ -9,8 +9,8 @@ RANKING_DECIMALS = 9
 
 
 def for_ranking(value: Column) -> Column:
-    """A value without the last digits, in which sums differ by their order of addition."""
-    return F.round(value, RANKING_DECIMALS)
+    """A sort key without the last digits, in which sums differ by their order of addition."""
+    return F.rint(value * 10.0**RANKING_DECIMALS)
 
 
 def indexed_topics(weights: Column) -> Column:

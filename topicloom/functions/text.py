@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LINE_END = r"(?:\r\n|\r|\n)"
+from topicloom.functions.arrays import bind
 
-# The look-behind tries each run of blanks once, so a long run costs no more than its length.
-_BLANKS_AT_ENDS = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
+_BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def trim_blanks(text: Column) -> Column:
     """Remove characters up to U+0020 from both ends. Wide and non-breaking spaces stay."""
-    return F.regexp_replace(text, _BLANKS_AT_ENDS, "")
+    return F.btrim(text, F.lit(_BLANKS))
 
 
 def clean_word(entry: Column) -> Column:
@@ -23,15 +22,23 @@ def clean_word(entry: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """A text's lines. A final line end starts no further line; null and empty texts have none."""
-    lines = F.split(F.regexp_replace(text, _LINE_END + r"\z", ""), _LINE_END)
-    return F.when(text != "", lines).otherwise(F.array().cast("array<string>"))
+
+    def without_empty_end(pieces: Column) -> Column:
+        return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
+
+    return bind(_between_line_ends(F.replace(text, F.lit("\r\n"), F.lit("\n"))), without_empty_end)
 
 
 def concat_lines(text: Column) -> Column:
     """The trimmed lines with nothing between, which mends words broken by a line end."""
-    return F.concat_ws("", F.transform(F.split(text, _LINE_END), trim_blanks))
+    return F.concat_ws("", F.transform(_between_line_ends(text), trim_blanks))
 
 
 def space_lines(text: Column) -> Column:
     """Every line as it is, followed by one space."""
     return F.array_join(F.array_append(split_lines(text), ""), " ")
+
+
+def _between_line_ends(text: Column) -> Column:
+    """Split at every CR and every LF. A single plain separator spares Spark a pattern search."""
+    return F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\r"), F.lit("\n")), "\n")

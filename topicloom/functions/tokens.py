@@ -42,24 +42,33 @@ def drop_flagged(tokens: Column, flags: Column) -> Column:
     return present_tokens(F.zip_with(tokens, flags, lambda token, flag: F.when(~flag, token)))
 
 
-def join_quantities(tokens: Column, is_measure: Column, number: str = WHOLE_NUMBER) -> Column:
-    """Join each token matching ``number`` with the measure word after it, from the left.
+def follows_number(tokens: Column, flags: Column, number: str = WHOLE_NUMBER) -> Column:
+    """Keep the flags of those tokens only whose predecessor matches the pattern ``number``."""
 
-    Every token gets a one-letter role: ``n`` is a number before a measure word, ``m`` the word it
-    takes up, and ``-`` anything else. Assigning ``m`` in one left-to-right pass ensures that no
-    token joins twice, even if a measure word is itself a number.
-    """
+    def narrow(tokens: Column) -> Column:
+        def after_number(flag: Column, i: Column) -> Column:
+            return flag & (i > 0) & F.get(tokens, i - 1).rlike(rf"\A(?:{number})\z")
 
-    def join(row: Column) -> Column:
-        def role(token: Column, i: Column) -> Column:
-            leads = F.when(F.get(row.is_measure, i + 1), token.rlike(rf"\A(?:{number})\z"))
-            return F.when(leads, "n").otherwise("-")
+        return F.transform(flags, after_number)
 
-        def output(role: Column, i: Column) -> Column:
-            quantity = F.concat(row.tokens[i], F.get(row.tokens, i + 1))
-            return F.when(role == "-", row.tokens[i]).when(role == "n", quantity)
+    return bind(tokens, narrow)
 
-        roles = F.regexp_replace(F.array_join(F.transform(row.tokens, role), ""), "n.", "nm")
-        return F.array_compact(F.transform(F.split(roles, ""), output))
 
-    return bind(F.struct(tokens.alias("tokens"), is_measure.alias("is_measure")), join)
+def alternate_flags(flags: Column) -> Column:
+    """Keep the first, third and so on of every run of set flags."""
+    digits = F.array_join(flags.cast("array<int>").cast("array<string>"), "")
+    thinned = F.replace(digits, F.lit("11"), F.lit("10"))
+    return F.regexp_extract_all(thinned, F.lit("."), 0).cast("array<boolean>")
+
+
+def join_flagged(tokens: Column, flags: Column) -> Column:
+    """Join every flagged token to the one before it. No two neighbours may both be flagged."""
+
+    def join(tokens: Column, flags: Column) -> Column:
+        def extended(token: Column, i: Column) -> Column:
+            return F.when(flags[i], F.concat(tokens[i - 1], token)).otherwise(token)
+
+        return F.filter(F.transform(tokens, extended), lambda _, i: ~flags[i + 1])
+
+    padded = F.array_append(flags, False)
+    return bind(tokens, lambda tokens: bind(padded, lambda flags: join(tokens, flags)))

@@ -15,27 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from topicloom.functions.arrays import array_of, array_sum
 from topicloom.functions.seeding import uniform_sql
+from topicloom.lda.blocks import BLOCK, each_block, pack, to_bytes, unpack
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.matrix import PARTIAL_SUMS, TermMatrix, TermSums
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM, LdaSettings
 from topicloom.lda.updates import Bags, normalized
-from topicloom.operators.terms import DOC_KEY
-from topicloom.runtime.batches import (
-    bounded_batches,
-    columns_of,
-    list_values,
-    offsets_of,
-    output_schema,
-    record_batch,
-)
+from topicloom.runtime.batches import columns_of, list_values, offsets_of, record_batch
 from topicloom.runtime.storage import materialize
 
 GROUP = "_group"
 
+_LIKELIHOODS = "log_likelihoods array<double>"
+
 
 class EmRun:
     """The iterations of one or more fits to the same documents.
@@ -64,12 +60,11 @@ class EmRun:
         self.fits = tuple(fits)
         self.vocabulary = vocabulary
         self.matrix = matrix
-        self.documents = vectors
         self.iteration = iteration
         self._group_widths = group_widths
-        self._tasks = vectors.rdd.getNumPartitions()
-        self._schema = output_schema(vectors, f"log_likelihood array<double>, {PARTIAL_SUMS}")
+        self._swept_schema = StructType.fromDDL(f"{BLOCK}, {_LIKELIHOODS}, {PARTIAL_SUMS}")
         self._cached: DataFrame | None = None
+        self.continue_from(vectors)
 
     @classmethod
     def from_random(
@@ -99,6 +94,11 @@ class EmRun:
     def checkpoint_due(self) -> bool:
         return self.iteration % self.fits[0].checkpoint_interval == 0
 
+    def documents(self, *columns: str) -> DataFrame:
+        """The non-empty documents with their present ``topic_counts``, or some of their columns."""
+        fields = [field for field in self._document_schema if not columns or field.name in columns]
+        return unpack(self._blocks, StructType(fields))
+
     def step(self) -> None:
         """Run one iteration.
 
@@ -109,21 +109,27 @@ class EmRun:
             self.checkpoint()
         swept = self._sweep().persist()
         try:
-            updated = self.matrix.sum_of(swept.where("sum_ids IS NOT NULL"), self._tasks)
+            updated = self.matrix.sum_of(swept, self._tasks)
         finally:
             self._cache_only(swept)
         self.matrix.release()
-        self.documents = swept.where("sum_ids IS NULL").drop("log_likelihood", "sum_ids", "sums")
+        self._blocks = swept.selectExpr("block", "indices", "documents")
         self.matrix = updated
         self.iteration += 1
 
-    def checkpoint(self, stored: DataFrame | None = None) -> None:
-        """Go on from stored documents: those given, or else a new copy in the shared folder."""
-        if stored is not None or self._cached is not None:
-            self.documents = materialize(self.documents) if stored is None else stored
-            self._tasks = self.documents.rdd.getNumPartitions()
+    def checkpoint(self) -> None:
+        """Move the cached state to the shared folder."""
+        if self._cached is not None:
+            self._blocks = materialize(self._blocks.where("block IS NOT NULL"))
             self._cache_only(None)
 
+    def continue_from(self, stored: DataFrame) -> None:
+        """Replace the cached state by a stored copy of :meth:`documents`."""
+        self._document_schema = stored.schema.toNullable()
+        self._tasks = stored.rdd.getNumPartitions()
+        self._blocks = pack(stored, self.matrix)
+        self._cache_only(None)
+
     def log_likelihoods(self) -> list[float]:
         """Each fit's log-likelihood in the present state. This takes a pass of its own."""
         return self._summed_likelihoods(self._sweep())
@@ -138,42 +144,44 @@ class EmRun:
         for fit, topics in zip(self.fits, _topic_slices(self.fits)):
             matrix = self.matrix.columns(topics)
             own_counts = F.slice("topic_counts", topics.start + 1, fit.k)
-            documents = self.documents.withColumn("topic_counts", own_counts)
+            documents = self.documents().withColumn("topic_counts", own_counts)
             terms = matrix.with_mass(self.vocabulary)
             models.append(TopicModel(fit, terms, matrix, self.iteration, documents=documents))
         return models
 
     def _sweep(self) -> DataFrame:
-        """The documents with their next topic counts, followed by rows of partial sums."""
+        """The blocks with their next topic counts and their likelihoods, and rows of sums."""
         fits, read, head_shape = self.fits, self.matrix.reader(), self.matrix.head.shape
-        budget, schema = self.matrix.entries_at_a_time, to_arrow_schema(self._schema)
+        schema, document_schema = map(to_arrow_schema, (self._swept_schema, self._document_schema))
         totals, widths = self._topic_totals()
 
         def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = TermSums(head_shape)
-            for batch in bounded_batches(batches, "indices", budget):
-                bags = read(batch)
-                group = batch[GROUP].to_numpy() if GROUP in batch.schema.names else [0]
-                before = list_values(batch["topic_counts"]).reshape(batch.num_rows, -1)
+            for block, documents in each_block(batches):
+                bags, columns = read(documents, block), columns_of(documents)
+                group = columns[GROUP].to_numpy() if GROUP in columns else [0]
+                before = list_values(columns["topic_counts"]).reshape(len(documents), -1)
                 after, mass, fitness = em_update(bags, before, fits, totals[group], widths[group])
-                changed = {"topic_counts": after, "log_likelihood": fitness}
-                yield record_batch({**columns_of(batch), **changed}, schema)
+                packed = to_bytes(record_batch({**columns, "topic_counts": after}, document_schema))
+                changed = {"documents": packed, "log_likelihoods": fitness[None, :]}
+                yield record_batch({**columns_of(block), **changed}, schema)
                 yield record_batch(sums.add(bags.term_ids, mass), schema)
-            yield record_batch(sums.finish(), schema)
+            yield record_batch(sums.packed(), schema)
 
-        return self.matrix.attach(self.documents, DOC_KEY).mapInArrow(sweep, self._schema)
+        return self.matrix.attach(self._blocks, ["block"]).mapInArrow(sweep, self._swept_schema)
 
     def _topic_totals(self) -> tuple[np.ndarray, np.ndarray]:
         """For every group, a row of its topics' total masses and a row with its number of terms."""
         if self._group_widths is None:
             return self.matrix.totals[None, :], np.array([[self.matrix.size]])
         sums = array_of("sum(topic_counts[{}])", range(self.matrix.width)).alias("totals")
-        by_group = self.documents.groupBy(GROUP).agg(sums).toArrow().sort_by(GROUP)
+        documents = self.documents(GROUP, "topic_counts")
+        by_group = documents.groupBy(GROUP).agg(sums).toArrow().sort_by(GROUP)
         totals = list_values(by_group["totals"]).reshape(-1, self.matrix.width)
         return totals, self._group_widths[:, None]
 
     def _summed_likelihoods(self, swept: DataFrame) -> list[float]:
-        sums = array_of("coalesce(sum(log_likelihood[{}]), 0)", range(len(self.fits)))
+        sums = array_of("coalesce(sum(log_likelihoods[{}]), 0)", range(len(self.fits)))
         return swept.agg(sums).first()[0]
 
     def _cache_only(self, swept: DataFrame | None) -> None:
@@ -197,8 +205,8 @@ def em_update(
         shares, probabilities = bags.share_out(
             bags.mass[:, topics] + smoothing, theta / (totals[:, topics] + n_terms * smoothing)
         )
-        likelihood = bags.per_document(bags.counts * np.log(probabilities))
-        results.append((bags.per_document(shares), bags.per_term(shares), likelihood[:, None]))
+        likelihood = (bags.counts * np.log(probabilities)).sum()
+        results.append((bags.per_document(shares), bags.per_term(shares), likelihood))
     return tuple(np.hstack(parts) for parts in zip(*results))
 
 

@@ -24,7 +24,7 @@ from topicloom.lda.updates import (
     solve_gamma,
 )
 from topicloom.operators.terms import DOC_KEY
-from topicloom.operators.vocabulary import vocabulary_entries
+from topicloom.operators.vocabulary import vectorize_with_terms
 from topicloom.runtime.batches import Columns, lists_from
 
 FOLD_IN_STEPS = 20
@@ -76,11 +76,10 @@ def assign_terms(
             "probability": lists_from(bags.offsets, shares[topics, np.arange(len(topics))]),
         }
 
-    vectors = vocabulary_entries(documents.select(*key, "tokens"), model.vocabulary).select(
-        *key, F.col("entries.term_id").alias("indices"), "entries.term"
-    )
+    vectors = vectorize_with_terms(documents.select(*key, "tokens"), model.vocabulary)
     scored = model.score(vectors, solve, "topic array<int>, probability array<double>", key)
-    return scored.select(*key, F.inline(F.arrays_zip("term", "topic", "probability")))
+    entries = F.arrays_zip(F.col("terms").alias("term"), "topic", "probability")
+    return scored.select(*key, F.inline(entries))
 
 
 def document_fitter(

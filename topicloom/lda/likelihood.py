@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from topicloom.lda.model import TopicModel
 from topicloom.lda.special import digamma, log_gamma
 from topicloom.lda.updates import TINY, Bags, expected_term_weights, solve_gamma
 from topicloom.operators.terms import DOC_KEY
-from topicloom.runtime.batches import Columns, derive_columns, list_values
+from topicloom.runtime.batches import Columns
 from topicloom.runtime.storage import materialize
 
 
@@ -49,10 +48,9 @@ def log_likelihood(documents: DataFrame, model: TopicModel) -> DataFrame:
 
 def log_prior(fitted: DataFrame, model: TopicModel) -> DataFrame:
     """One row: the unnormalised log prior of an ``em`` model and of documents' ``topic_counts``."""
-    smoothing, size = model.settings.beta - 1, model.matrix.size
-    log_masses = F.sum(array_sum(F.transform("mass", lambda mass: F.log(mass + smoothing))))
-    log_totals = float(np.log(model.matrix.totals + size * smoothing).sum())
-    term_part = smoothing * (model.terms.agg(log_masses).first()[0] - size * log_totals)
+    smoothing = model.settings.beta - 1
+    totals = model.matrix.totals + model.matrix.size * smoothing
+    log_phi = model.matrix.sum_over_cells(lambda mass: np.log((mass + smoothing) / totals))
 
     extras = [alpha - 1 for alpha in model.settings.alpha]
     logs = F.zip_with("topic_counts", F.lit(extras), lambda n, extra: extra * F.log(n + extra))
@@ -62,7 +60,7 @@ def log_prior(fitted: DataFrame, model: TopicModel) -> DataFrame:
         fitted.where(F.array_max("topic_counts") > 0)
         .agg(
             F.count("*").alias("n_docs"),
-            F.lit(term_part).alias("term_part"),
+            F.lit(smoothing * log_phi).alias("term_part"),
             doc_part.alias("doc_part"),
         )
         .withColumn("log_prior", F.col("term_part") + F.col("doc_part"))
@@ -94,22 +92,13 @@ def topic_bound(model: TopicModel) -> float:
     """The topics' part of the variational bound: minus their divergence from the prior."""
     beta, totals, size = model.settings.beta, model.matrix.totals, model.matrix.size
 
-    def term_parts(batch: pa.RecordBatch) -> Columns:
-        mass = np.maximum(list_values(batch["mass"]).reshape(-1, len(totals)), TINY)
+    def cell_parts(mass: np.ndarray) -> np.ndarray:
+        mass = np.maximum(mass, TINY)
         expected_logs = digamma(mass) - digamma(totals)
-        parts = log_gamma(mass) - log_gamma(beta) + (beta - mass) * expected_logs
-        return {"part": parts.sum(axis=1)}
-
-    parts = derive_columns(
-        model.terms.select("mass"),
-        term_parts,
-        "part double",
-        dropped=["mass"],
-        sized_by="mass",
-        budget=model.matrix.entries_at_a_time,
-    )
-    normalizers = (log_gamma(size * beta) - log_gamma(totals)).sum()
-    return float(parts.agg(F.sum("part")).first()[0] + normalizers)
+        return log_gamma(mass) - log_gamma(beta) + (beta - mass) * expected_logs
+
+    normalizers = float((log_gamma(size * beta) - log_gamma(totals)).sum())
+    return model.matrix.sum_over_cells(cell_parts) + normalizers
 
 
 def likelihood_bound(

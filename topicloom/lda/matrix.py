@@ -8,7 +8,7 @@ join carries rare terms only. A matrix within the limit has no tail and causes n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,22 +21,16 @@ from pyspark.sql import functions as F
 from topicloom.functions.arrays import array_of
 from topicloom.lda.updates import Bags
 from topicloom.operators.joins import lookup_join
-from topicloom.runtime.batches import (
-    Columns,
-    derive_columns,
-    list_lengths,
-    list_values,
-    lists_from,
-    offsets_of,
-)
+from topicloom.runtime.batches import Columns, derive_columns, list_lengths, list_values, offsets_of
 from topicloom.runtime.limits import broadcast_bytes
 from topicloom.runtime.storage import materialize
 
-# A task's sums for up to _TERMS_PER_ROW terms: their ids, and their rows laid end to end.
-PARTIAL_SUMS = "sum_ids array<int>, sums array<double>"
-TAIL_MASS = "_tail_mass"
+# A task's sums by term. Those of head terms are packed, one row per slab of consecutive ids; those
+# of tail terms have a row each.
+PARTIAL_SUMS = "slab int, packed_sums binary, term_id int, mass array<double>"
+TAIL_ROWS = "_tail_rows"
 
-_TERMS_PER_ROW = 1024
+_SLAB_TERMS = 4096
 _CELLS_AT_A_TIME = 1 << 20
 
 
@@ -79,6 +73,25 @@ class TermMatrix:
             totals += self.tail.agg(sums).first()[0]
         return totals
 
+    def sum_over_cells(self, function: Callable[[np.ndarray], np.ndarray]) -> float:
+        """The sum of ``function``, which maps rows of masses to as many numbers, over all rows."""
+        total, width = float(function(self.head).sum()), self.width
+        if self.tail is None:
+            return total
+
+        def row_sums(batch: pa.RecordBatch) -> Columns:
+            return {"part": function(list_values(batch["mass"]).reshape(-1, width)).sum(axis=1)}
+
+        parts = derive_columns(
+            self.tail.select("mass"),
+            row_sums,
+            "part double",
+            dropped=["mass"],
+            sized_by="mass",
+            budget=_CELLS_AT_A_TIME,
+        )
+        return total + (parts.agg(F.sum("part")).first()[0] or 0)
+
     @cached_property
     def shared_head(self) -> Broadcast[np.ndarray]:
         return self.spark.sparkContext.broadcast(self.head)
@@ -88,7 +101,7 @@ class TermMatrix:
         self.shared_head.unpersist()
 
     def attach(self, vectors: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Give documents the tail rows of their ``indices``, ready for :meth:`reader`."""
+        """Give documents or blocks the tail rows of their ``indices``, ready for :meth:`reader`."""
         if self.tail is None:
             return vectors
         wanted = vectors.select(*key, F.explode("indices").alias("term_id"))
@@ -96,21 +109,21 @@ class TermMatrix:
         rows = (
             lookup_join(rare, self.tail, "term_id", spread_by=key)
             .groupBy(*key)
-            .agg(F.sort_array(F.collect_list(F.struct("term_id", "mass"))).mass.alias(TAIL_MASS))
+            .agg(F.collect_list(F.struct("term_id", "mass")).alias(TAIL_ROWS))
         )
         return vectors.join(rows, list(key), "left")
 
-    def reader(self) -> Callable[[pa.RecordBatch], Bags]:
-        """A function for tasks that turns a batch of attached vectors into bags."""
+    def reader(self) -> Callable[..., Bags]:
+        """A function for tasks that makes bags of vectors, given the rows they were attached in."""
         shared_head, has_tail = self.shared_head, self.tail is not None
 
-        def read(batch: pa.RecordBatch) -> Bags:
+        def read(vectors: pa.RecordBatch, attached: pa.RecordBatch | None = None) -> Bags:
             return gather_bags(
                 shared_head.value,
-                offsets_of(list_lengths(batch["indices"])),
-                list_values(batch["indices"]),
-                list_values(batch["counts"]) if "counts" in batch.schema.names else None,
-                list_values(batch[TAIL_MASS].flatten()) if has_tail else None,
+                offsets_of(list_lengths(vectors["indices"])),
+                list_values(vectors["indices"]),
+                list_values(vectors["counts"]) if "counts" in vectors.schema.names else None,
+                (attached or vectors)[TAIL_ROWS].flatten() if has_tail else None,
             )
 
         return read
@@ -118,17 +131,19 @@ class TermMatrix:
     def sum_of(self, partial_sums: DataFrame, tasks: int) -> TermMatrix:
         """A matrix of this shape from the :class:`TermSums` of ``tasks`` tasks.
 
-        They are added up by a shuffle, unless all of them together are within the broadcast limit.
+        The slabs are added up by a shuffle, unless all tasks' together are within the broadcast
+        limit. With a tail, ``partial_sums`` is read twice.
         """
-        if self.tail is None and tasks * self.head.nbytes <= broadcast_bytes(self.spark):
-            parts, head = partial_sums.select("sum_ids", "sums").toArrow(), np.zeros_like(self.head)
-            for ids, sums in zip(parts["sum_ids"], parts["sums"]):
-                head[ids.values.to_numpy()] += sums.values.to_numpy().reshape(-1, self.width)
-            return TermMatrix(self.spark, self.size, head)
-        mass = array_of(f"sum(sums[place * {self.width} + {{}}])", range(self.width))
-        rows = partial_sums.selectExpr("posexplode(sum_ids) AS (place, term_id)", "sums")
-        summed = rows.groupBy("term_id").agg(mass.alias("mass"))
-        return TermMatrix.from_table(summed, self.size, self.width)
+        slabs = partial_sums
+        if tasks * self.head.nbytes > broadcast_bytes(self.spark):
+            slabs = _add_up_slabs(partial_sums, self.head.shape)
+        total = TermSums(self.head.shape)
+        total.add_packed(slabs.selectExpr("packed_sums").toArrow()["packed_sums"])
+        if self.tail is None:
+            return TermMatrix(self.spark, self.size, total.head)
+        mass = array_of("sum(mass[{}])", range(self.width)).alias("mass")
+        tail = partial_sums.where("term_id IS NOT NULL").groupBy("term_id").agg(mass)
+        return TermMatrix(self.spark, self.size, total.head, materialize(tail))
 
     def blend(self, keep: float, other: TermMatrix, gain: float, offset: float) -> TermMatrix:
         """``keep * self + gain * other + offset``."""
@@ -172,18 +187,31 @@ class TermSums:
     """One task's sums by term, so that a common term leaves the task once."""
 
     def __init__(self, head_shape: tuple[int, int]):
-        self._sums = np.zeros(head_shape)
+        self.head = np.zeros(head_shape)
+        self._seen = np.zeros(head_shape[0], bool)
+        self._record = np.dtype([("term_id", "<i8"), ("mass", "<f8", head_shape[1:])])
 
     def add(self, term_ids: np.ndarray, sums: np.ndarray) -> Columns:
-        """Take in the sums of a batch's head terms, and hand back those of its tail terms."""
-        in_head = np.count_nonzero(term_ids < len(self._sums))
-        self._sums[term_ids[:in_head]] += sums[:in_head]
-        return _partial_sums(term_ids[in_head:], sums[in_head:])
-
-    def finish(self) -> Columns:
-        """The sums of the head terms that occurred."""
-        term_ids = np.flatnonzero(self._sums.any(axis=1))
-        return _partial_sums(term_ids, self._sums[term_ids])
+        """Take in the sums of distinct, ascending terms, and hand back those of the tail."""
+        in_head = np.searchsorted(term_ids, len(self.head))
+        self.head[term_ids[:in_head]] += sums[:in_head]
+        self._seen[term_ids[:in_head]] = True
+        return {"term_id": term_ids[in_head:], "mass": sums[in_head:]}
+
+    def add_packed(self, slabs: pa.Array | pa.ChunkedArray) -> None:
+        for slab in slabs:
+            if slab.is_valid:
+                records = np.frombuffer(slab.as_buffer(), self._record)
+                self.add(records["term_id"], records["mass"])
+
+    def packed(self) -> Columns:
+        """The sums of the head terms that occurred, by slab."""
+        term_ids = np.flatnonzero(self._seen)
+        records = np.empty(len(term_ids), self._record)
+        records["term_id"], records["mass"] = term_ids, self.head[term_ids]
+        slabs, starts = np.unique(term_ids // _SLAB_TERMS, return_index=True)
+        parts = [part.tobytes() for part in np.split(records, starts)[1:]]
+        return {"slab": slabs, "packed_sums": pa.array(parts, pa.binary())}
 
 
 def gather_bags(
@@ -191,26 +219,35 @@ def gather_bags(
     offsets: np.ndarray,
     ids: np.ndarray,
     counts: np.ndarray | None = None,
-    tail_mass: np.ndarray | None = None,
+    tail_rows: pa.StructArray | None = None,
 ) -> Bags:
-    """Bags whose terms are the distinct head terms, followed by one per tail entry."""
-    ids = ids.astype(np.intp)
-    capped = np.minimum(ids, len(head))
-    used = np.bincount(capped, minlength=len(head) + 1) > 0
+    """Bags over the distinct terms among ``ids``. ``tail_rows`` has those beyond the head."""
+    capped = np.minimum(ids, len(head), dtype=np.intp)
+    used = np.zeros(len(head) + 1, bool)
+    used[capped] = True
     term_ids, slots = np.flatnonzero(used[:-1]), (np.cumsum(used) - 1).take(capped)
     mass = head.take(term_ids, axis=0)
     if used[-1]:
+        row_ids, row_masses = tail_rows.flatten()
+        tail_ids, firsts = np.unique(row_ids, return_index=True)
         rare = np.flatnonzero(capped == len(head))
-        slots[rare] += np.arange(len(rare))
-        term_ids = np.append(term_ids, ids[rare])
-        mass = np.vstack([mass, tail_mass.reshape(len(rare), -1)])
+        slots[rare] += np.searchsorted(tail_ids, ids[rare])
+        term_ids = np.append(term_ids, tail_ids)
+        mass = np.vstack([mass, list_values(row_masses).reshape(len(row_ids), -1)[firsts]])
     counts = np.ones(len(ids)) if counts is None else counts.astype(float)
     return Bags(offsets, slots, counts, term_ids, mass)
 
 
-def _partial_sums(term_ids: np.ndarray, sums: np.ndarray) -> Columns:
-    bounds = np.append(np.arange(0, len(term_ids), _TERMS_PER_ROW), len(term_ids))
-    return {
-        "sum_ids": lists_from(bounds, term_ids),
-        "sums": lists_from(bounds * sums.shape[1], sums.ravel()),
-    }
+def _add_up_slabs(partial_sums: DataFrame, head_shape: tuple[int, int]) -> DataFrame:
+    """One row per slab. A reducer streams its slabs' rows, however many tasks sent one."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = TermSums(head_shape)
+        for batch in batches:
+            sums.add_packed(batch["packed_sums"])
+        yield pa.record_batch({"packed_sums": sums.packed()["packed_sums"]})
+
+    cores = partial_sums.sparkSession.sparkContext.defaultParallelism
+    reducers = min(cores, 1 + head_shape[0] // _SLAB_TERMS)
+    slabs = partial_sums.where("slab IS NOT NULL").repartition(reducers, "slab")
+    return slabs.selectExpr("packed_sums").mapInArrow(add_up, "packed_sums binary")

@@ -8,19 +8,19 @@ from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import array_of
-from topicloom.lda.matrix import TAIL_MASS, TermMatrix, gather_bags
+from topicloom.lda.matrix import TAIL_ROWS, TermMatrix, gather_bags
 from topicloom.lda.settings import LdaSettings
 from topicloom.lda.updates import Bags
+from topicloom.operators.lookup import find_terms
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.topics import term_masses
 from topicloom.operators.vocabulary import vectorize
-from topicloom.runtime.batches import Columns, derive_columns, list_lengths, offsets_of
+from topicloom.runtime.batches import Columns, derive_columns
 from topicloom.runtime.limits import collect_if_small
 from topicloom.runtime.storage import materialize
 
@@ -90,7 +90,6 @@ class TopicModel:
             documents = self.matrix.attach(documents, key)
             column, read = "indices", self.matrix.reader()
         elif self._shared_words is not None:
-            documents = documents.withColumn("tokens", F.array_distinct("tokens"))
             column, read = "tokens", _token_reader(self._shared_words, self.matrix.shared_head)
         else:
             vectors = vectorize(documents.select(*key, "tokens"), self.vocabulary)
@@ -106,7 +105,7 @@ class TopicModel:
             documents,
             compute,
             f"n_known int, {added}",
-            dropped=[column, "counts", TAIL_MASS],
+            dropped=[column, "counts", TAIL_ROWS],
             sized_by=column,
             budget=self.matrix.entries_at_a_time,
         )
@@ -123,11 +122,8 @@ class TopicModel:
 
 def _token_reader(words: Broadcast, head: Broadcast) -> Callable[[pa.RecordBatch], Bags]:
     def read(batch: pa.RecordBatch) -> Bags:
-        tokens = batch["tokens"]
-        ids = pc.index_in(tokens.flatten(), value_set=words.value).fill_null(-1).to_numpy()
-        known = ids >= 0
-        offsets = offsets_of(known)[offsets_of(list_lengths(tokens))]
-        return gather_bags(head.value, offsets, ids[known])
+        offsets, ids, _ = find_terms(batch["tokens"], words.value)
+        return gather_bags(head.value, offsets, ids)
 
     return read
 

@@ -23,6 +23,7 @@ from topicloom.lda.special import digamma
 from topicloom.lda.updates import expected_term_weights, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.runtime.batches import bounded_batches, record_batch
+from topicloom.runtime.storage import materialize
 
 # Mini-batch number i moves the masses by (LEARNING_OFFSET + i) ** -LEARNING_DECAY of the way.
 LEARNING_OFFSET = 1024
@@ -99,8 +100,9 @@ def _expected_counts(
             gamma = solve_gamma(bags, term_weights, alpha, tolerance)
             shares, _ = bags.share_out(term_weights, np.exp(digamma(gamma)))
             yield record_batch(sums.add(bags.term_ids, bags.per_term(shares)), arrow_schema)
-        yield record_batch(sums.finish(), arrow_schema)
+        yield record_batch(sums.packed(), arrow_schema)
 
-    sums = matrix.sum_of(matrix.attach(vectors, DOC_KEY).mapInArrow(count, schema), tasks)
+    counted = matrix.attach(vectors, DOC_KEY).mapInArrow(count, schema)
+    sums = matrix.sum_of(counted if matrix.tail is None else materialize(counted), tasks)
     matrix.release()
     return sums

@@ -117,7 +117,7 @@ def train_until_converged(
     """
     curve: list[CurvePoint] = []
     with _run_from(model, documents, max_iterations) as run:
-        if run.documents.isEmpty():
+        if run.documents("doc_id").isEmpty():
             raise ValueError("no document holds a term that the model knows")
         for iteration in range(max_iterations + 1):
             matrix = run.matrix
@@ -148,7 +148,7 @@ def finish(
         if checkpoint_folder and run.checkpoint_due:
             stored = save_model(run.models()[0], checkpoint_folder, full=True)
             run.vocabulary = stored.terms.drop("mass")
-            run.checkpoint(stored.documents)
+            run.continue_from(stored.documents)
     run.checkpoint()
     return run.models()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import concat_lines, split_lines
 from topicloom.functions.tokens import (
     WHOLE_NUMBER,
+    alternate_flags,
     drop_flagged,
     drop_stop_words,
-    join_quantities,
-    present_tokens,
+    follows_number,
+    join_flagged,
 )
 from topicloom.operators.cutting import HAN_NUMERALS
 from topicloom.operators.segmentation import segment, segment_by_context
@@ -76,11 +78,17 @@ def merge_quantities(
     key: Sequence[str] = DOC_KEY,
     number: str = WHOLE_NUMBER,
 ) -> DataFrame:
-    """Make one token of a number and the measure word after it, such as 17 and 日."""
-    present = documents.withColumn("tokens", present_tokens(F.col("tokens")))
-    flagged = measures.flag(present, F.col("tokens"), "_is_measure", key)
-    merged = join_quantities(F.col("tokens"), F.col("_is_measure"), number)
-    return flagged.withColumn("tokens", merged).drop("_is_measure")
+    """Make one token of a number and the measure word after it, such as 17 and 日.
+
+    The token lists must hold no nulls. Joins go from the left, and no token joins twice.
+    """
+    tokens = F.col("tokens")
+    joins = follows_number(tokens, F.col("_is_measure"), number)
+    # Two joins can only compete for a token if some measure word is itself a number.
+    if measures.words is None or any(re.fullmatch(number, word) for word in measures.words):
+        joins = alternate_flags(joins)
+    flagged = measures.flag(documents, tokens, "_is_measure", key)
+    return flagged.withColumn("tokens", join_flagged(tokens, joins)).drop("_is_measure")
 
 
 def drop_listed_words(

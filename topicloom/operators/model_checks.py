@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from topicloom.functions.arrays import array_of
 from topicloom.functions.mixtures import for_ranking, main_topic
 from topicloom.operators.joins import lookup_join
+from topicloom.operators.lookup import look_up_tokens
 from topicloom.operators.ordering import top_per_group
 from topicloom.operators.terms import DOC_KEY, explode_terms
 from topicloom.operators.topics import scorable, top_terms
-from topicloom.operators.vocabulary import look_up_tokens
 from topicloom.runtime.limits import collect_listing
 from topicloom.runtime.storage import materialize
 
@@ -77,15 +77,17 @@ def section_agreement(weighted: DataFrame, label: str = "section") -> DataFrame:
 def vocabulary_coverage(
     documents: DataFrame, model_terms: DataFrame, period: str = "month"
 ) -> DataFrame:
-    """How many of the documents' ``tokens`` each model knows, by period, in one pass for all."""
+    """How many of the analysed ``tokens`` each model knows, by period, in one pass for all."""
     listing = collect_listing(model_terms.select("model_name").distinct(), "models")
     names = F.lit(sorted(name for (name,) in listing)).cast("array<string>")
     models = range(len(listing))
     number = F.array_position(names, F.col("model_name")) - 1
-    known_to = materialize(model_terms.groupBy("term").agg(F.collect_set(number).alias("known_to")))
-    per_document = look_up_tokens(documents.select("doc_id", period, "tokens"), known_to).agg(
-        F.count("term").alias("n_terms"),
-        array_of("count_if(array_contains(known_to, {}))", models).alias("known"),
+    known_to = materialize(model_terms.groupBy("term").agg(F.collect_set(number).alias("hits")))
+    sized = documents.select("doc_id", period, "tokens", F.size("tokens").alias("n_terms"))
+    per_document = (
+        look_up_tokens(sized, known_to)
+        .withColumn("hits", F.flatten("hits"))
+        .withColumn("known", array_of("size(hits) - size(array_remove(hits, {}))", models))
     )
     per_model = "struct(sum(known[{0}]) AS n_known, count_if(known[{0}] = 0) AS n_unscorable)"
     per_period = per_document.groupBy(period).agg(

@@ -32,7 +32,8 @@ from topicloom.runtime.batches import (
 )
 from topicloom.runtime.storage import materialize
 
-_DECIMALS = 9
+# Points are kept to nine decimals, so that those of equal documents are equal to the last bit.
+_GRID = 1e9
 _MAX_SLICES = 4
 _SAMPLE_PER_CELL = 128
 _SEARCHES_AT_A_TIME = 128
@@ -50,7 +51,7 @@ def similar_documents(
     Documents without a known term take no part. A task compares points with about ``cell_size``
     others at a time.
     """
-    point = F.transform("weights", lambda weight: F.round(F.sqrt(weight / 2), _DECIMALS))
+    point = F.transform("weights", lambda weight: F.rint(F.sqrt(weight / 2) * _GRID) / _GRID)
     documents = materialize(scorable(weighted).select("doc_id", point.alias("point")))
     # One more than asked for, since a document finds itself. Further copies are nobody's nearest.
     wanted = count + 1

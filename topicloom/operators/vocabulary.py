@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
-from topicloom.functions.arrays import tally
-from topicloom.operators.joins import lookup_join
+from topicloom.functions.tokens import present_tokens
+from topicloom.operators.lookup import look_up_terms, look_up_tokens
 from topicloom.operators.ordering import number_rows
 from topicloom.operators.terms import explode_terms
 
@@ -38,11 +37,9 @@ def number_terms(counts: DataFrame, first_id: int = 0) -> DataFrame:
 
 def encode_tokens(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace ``tokens`` by ``term_ids``, in order and with repeats, and count ``n_unknown``."""
-    placed_id = F.when(F.col("term_id").isNotNull(), F.struct("position", "term_id"))
-    return look_up_tokens(documents, vocabulary.select("term", "term_id")).agg(
-        F.sort_array(F.collect_list(placed_id)).term_id.alias("term_ids"),
-        (F.count("term") - F.count("term_id")).cast("int").alias("n_unknown"),
-    )
+    counted = documents.withColumn("_length", F.size(present_tokens(F.col("tokens"))))
+    encoded = look_up_tokens(counted, vocabulary.selectExpr("term", "term_id AS term_ids"))
+    return encoded.withColumn("n_unknown", F.col("_length") - F.size("term_ids")).drop("_length")
 
 
 def vectorize(documents: DataFrame, vocabulary: DataFrame, binary: bool = True) -> DataFrame:
@@ -51,36 +48,10 @@ def vectorize(documents: DataFrame, vocabulary: DataFrame, binary: bool = True)
     ``indices`` holds the term ids in ascending order. A ``binary`` vector is 1 at each of them;
     otherwise ``counts`` says how often each term occurs.
     """
-    if binary:
-        documents = documents.withColumn("tokens", F.array_distinct("tokens"))
-    vectors = look_up_tokens(documents, vocabulary.select("term", "term_id")).agg(
-        F.sort_array(F.collect_list("term_id")).alias("indices")
-    )
-    if binary:
-        return vectors
-    return vectors.withColumn("indices", tally(F.col("indices"))).withColumns(
-        {"indices": F.col("indices.value"), "counts": F.col("indices.n")}
-    )
-
-
-def vocabulary_entries(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by ``entries``: the vocabulary's rows for each document's distinct terms.
-
-    They are sorted by the vocabulary's columns, so its first column decides the order.
-    """
-    distinct = documents.withColumn("tokens", F.array_distinct("tokens"))
-    entry = F.when(F.col("term_id").isNotNull(), F.struct(*vocabulary.columns))
-    return look_up_tokens(distinct, vocabulary).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries")
-    )
-
+    return look_up_terms(documents, vocabulary.selectExpr("term", "term_id AS indices"), not binary)
 
-def look_up_tokens(documents: DataFrame, table: DataFrame) -> GroupedData:
-    """Join every token to its row of a table with the column ``term``, and group by document.
 
-    The columns other than ``tokens`` must tell the documents apart. A token has a ``position`` and
-    a ``term``; a document without tokens keeps one row of nulls.
-    """
-    kept = documents.drop("tokens").columns
-    tokens = documents.select(*kept, F.posexplode_outer("tokens").alias("position", "term"))
-    return lookup_join(tokens, table, "term", "left", spread_by=kept).groupBy(*kept)
+def vectorize_with_terms(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Binary vectors with the array ``terms``, which spells out their ``indices``."""
+    table = vocabulary.selectExpr("term", "term_id AS indices", "term AS terms")
+    return look_up_terms(documents, table)

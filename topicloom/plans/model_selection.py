@@ -19,9 +19,9 @@ from topicloom.lda.persistence import save_model
 from topicloom.lda.settings import LdaSettings
 from topicloom.lda.training import train_together
 from topicloom.operators.joins import union_all
+from topicloom.operators.lookup import look_up_terms
 from topicloom.operators.topic_matching import match_term_lists
 from topicloom.operators.topics import top_term_lists
-from topicloom.operators.vocabulary import vocabulary_entries
 from topicloom.runtime.storage import materialize
 
 
@@ -76,8 +76,9 @@ def topic_stability(
 
 def _halved_vectors(documents: DataFrame, corpus: Corpus) -> DataFrame:
     """Vectors in which every second term, by code point, is held back with the count 0."""
-    by_term = vocabulary_entries(documents, corpus.vocabulary.select("term", "term_id", "n"))
-    marked = "transform(entries, (e, i) -> struct(e.term_id, 1 - i % 2 AS count, e.n))"
+    table = corpus.vocabulary.selectExpr("term", "term AS terms", "term_id AS ids", "n")
+    by_term = look_up_terms(documents, table)
+    marked = "transform(ids, (id, i) -> struct(id AS term_id, 1 - i % 2 AS count, n[i] AS n))"
     held_back = F.expr("filter(entries, e -> e.count = 0)")
     log_shares = F.transform(held_back, lambda entry: F.log(entry.n / corpus.n_entries))
     return materialize(

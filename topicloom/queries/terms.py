@@ -68,12 +68,9 @@ def fit_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's training vector over the corpus's pruned vocabulary, with its words."""
     documents = Tables(spark, data_dir).token_lists()
     learned = vocabulary.build_vocabulary(documents, vocabulary.TOP_TERMS_DROPPED)
-    return vocabulary.vocabulary_entries(documents, learned.select("term_id", "term")).select(
-        "doc_id",
-        F.lit(require_terms(learned)).alias("width"),
-        F.col("entries.term_id").alias("indices"),
-        F.col("entries.term").alias("terms"),
-    )
+    width = F.lit(require_terms(learned)).alias("width")
+    vectors = vocabulary.vectorize_with_terms(documents, learned)
+    return vectors.select("doc_id", width, "indices", "terms")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,7 @@ def drop_listed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shortened(tables: Tables, step: Callable[[DataFrame], DataFrame], loss: str) -> DataFrame:
     """The segmented documents after ``step``, and as ``loss`` how many tokens fewer they have."""
-    before = F.size(token_lists.present_tokens(F.col("tokens")))
-    documents = tables.read("segmented_docs", "doc_id", "tokens").withColumn("before", before)
-    return step(documents).selectExpr("doc_id", "tokens", f"before - size(tokens) AS {loss}")
+    present = token_lists.present_tokens(F.col("tokens")).alias("tokens")
+    documents = tables.token_lists().select("doc_id", present)
+    after = step(documents.withColumn("before", F.size("tokens")))
+    return after.selectExpr("doc_id", "tokens", f"before - size(tokens) AS {loss}")

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Training builds a plan per iteration; recording every column's call site would slow that.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training checkpoints every few iterations; Spark drops the files nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
