@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 
 from topicloom.functions.arrays import array_of, array_sum
 from topicloom.functions.seeding import uniform_sql
+from topicloom.lda.bags import BagReader, Bags
 from topicloom.lda.blocks import BLOCK, each_block, pack, to_bytes, unpack
 from topicloom.lda.corpus import Corpus
-from topicloom.lda.matrix import PARTIAL_SUMS, TermMatrix, TermSums
+from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM, LdaSettings
-from topicloom.lda.updates import Bags, normalized
+from topicloom.lda.sums import PARTIAL_SUMS, TermSums, add_up, pack_sums
+from topicloom.lda.updates import normalized
 from topicloom.runtime.batches import columns_of, list_values, offsets_of, record_batch
 from topicloom.runtime.storage import materialize
 
@@ -33,6 +35,39 @@ GROUP = "_group"
 _LIKELIHOODS = "log_likelihoods array<double>"
 
 
+class EmRule:
+    """One iteration for a batch of documents, for fits whose topics lie side by side."""
+
+    def __init__(self, fits: Sequence[LdaSettings]):
+        bounds = offsets_of([fit.k for fit in fits]).tolist()
+        self.topics = [slice(start, stop) for start, stop in zip(bounds, bounds[1:])]
+        self._doc_smoothing = np.concatenate([fit.alpha for fit in fits]) - 1
+        self._term_smoothing = np.concatenate([[fit.beta] * fit.k for fit in fits]) - 1
+
+    def smoothed(self, mass: np.ndarray, n_terms: np.ndarray | int = 1) -> np.ndarray:
+        """Masses with the prior's pseudo-counts, for one term each or for totals over more."""
+        return mass + n_terms * self._term_smoothing
+
+    def update(
+        self, bags: Bags, topic_counts: np.ndarray, totals: np.ndarray, sums: TermSums
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The next topic counts and each fit's log-likelihood; the next masses go into ``sums``.
+
+        The bags hold smoothed masses, and ``totals`` those of whole topics, in a row per document.
+        """
+        after, likelihoods = np.zeros(topic_counts.shape), np.zeros(len(self.topics))
+        for whole in bags.stacks():
+            counts = topic_counts[whole.documents] + self._doc_smoothing
+            for fit, topics in enumerate(self.topics):
+                stack = whole._replace(weights=whole.weights[:, :, topics])
+                doc_weights = normalized(counts[:, topics]) / totals[stack.documents, topics]
+                probabilities = stack.norms(doc_weights)
+                likelihoods[fit] += (stack.counts * np.log(probabilities)).sum()
+                after[stack.documents, topics] = stack.topic_counts(doc_weights, probabilities)
+                sums.add(bags, stack, doc_weights, probabilities, topics.start)
+        return after, likelihoods
+
+
 class EmRun:
     """The iterations of one or more fits to the same documents.
 
@@ -61,6 +96,7 @@ class EmRun:
         self.vocabulary = vocabulary
         self.matrix = matrix
         self.iteration = iteration
+        self._rule = EmRule(fits)
         self._group_widths = group_widths
         self._swept_schema = StructType.fromDDL(f"{BLOCK}, {_LIKELIHOODS}, {PARTIAL_SUMS}")
         self._cached: DataFrame | None = None
@@ -107,14 +143,14 @@ class EmRun:
         """
         if self.checkpoint_due or self.matrix.tail is not None:
             self.checkpoint()
-        swept = self._sweep().persist()
+        reader = self.matrix.reader(self._rule.smoothed)
+        swept = self._sweep(reader).persist()
         try:
-            updated = self.matrix.sum_of(swept, self._tasks)
+            self.matrix = add_up(swept, self._tasks, self.matrix)
         finally:
             self._cache_only(swept)
-        self.matrix.release()
+            reader.head.unpersist()
         self._blocks = swept.selectExpr("block", "indices", "documents")
-        self.matrix = updated
         self.iteration += 1
 
     def checkpoint(self) -> None:
@@ -132,7 +168,7 @@ class EmRun:
 
     def log_likelihoods(self) -> list[float]:
         """Each fit's log-likelihood in the present state. This takes a pass of its own."""
-        return self._summed_likelihoods(self._sweep())
+        return self._summed_likelihoods(self._sweep(self.matrix.reader(self._rule.smoothed)))
 
     def log_likelihoods_before_step(self) -> list[float]:
         """The same for the state that the last step started from, which that step worked out."""
@@ -141,7 +177,7 @@ class EmRun:
     def models(self) -> list[TopicModel]:
         """Each fit's full model in the present state."""
         models = []
-        for fit, topics in zip(self.fits, _topic_slices(self.fits)):
+        for fit, topics in zip(self.fits, self._rule.topics):
             matrix = self.matrix.columns(topics)
             own_counts = F.slice("topic_counts", topics.start + 1, fit.k)
             documents = self.documents().withColumn("topic_counts", own_counts)
@@ -149,36 +185,35 @@ class EmRun:
             models.append(TopicModel(fit, terms, matrix, self.iteration, documents=documents))
         return models
 
-    def _sweep(self) -> DataFrame:
+    def _sweep(self, reader: BagReader) -> DataFrame:
         """The blocks with their next topic counts and their likelihoods, and rows of sums."""
-        fits, read, head_shape = self.fits, self.matrix.reader(), self.matrix.head.shape
         schema, document_schema = map(to_arrow_schema, (self._swept_schema, self._document_schema))
-        totals, widths = self._topic_totals()
+        rule, totals = self._rule, self._smoothed_totals()
 
         def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = TermSums(head_shape)
+            sums = TermSums(reader.head.value)
             for block, documents in each_block(batches):
-                bags, columns = read(documents, block), columns_of(documents)
-                group = columns[GROUP].to_numpy() if GROUP in columns else [0]
+                bags, columns = reader.read(documents, block), columns_of(documents)
+                groups = np.asarray(columns.get(GROUP, np.zeros(len(documents), int)))
                 before = list_values(columns["topic_counts"]).reshape(len(documents), -1)
-                after, mass, fitness = em_update(bags, before, fits, totals[group], widths[group])
+                after, likelihoods = rule.update(bags, before, totals[groups], sums)
                 packed = to_bytes(record_batch({**columns, "topic_counts": after}, document_schema))
-                changed = {"documents": packed, "log_likelihoods": fitness[None, :]}
+                changed = {"documents": packed, "log_likelihoods": likelihoods[None, :]}
                 yield record_batch({**columns_of(block), **changed}, schema)
-                yield record_batch(sums.add(bags.term_ids, mass), schema)
-            yield record_batch(sums.packed(), schema)
+                yield record_batch(sums.take_tail(bags), schema)
+            yield record_batch(pack_sums(sums.finish()), schema)
 
         return self.matrix.attach(self._blocks, ["block"]).mapInArrow(sweep, self._swept_schema)
 
-    def _topic_totals(self) -> tuple[np.ndarray, np.ndarray]:
-        """For every group, a row of its topics' total masses and a row with its number of terms."""
+    def _smoothed_totals(self) -> np.ndarray:
+        """For every group, a row of its topics' smoothed masses over all its terms."""
         if self._group_widths is None:
-            return self.matrix.totals[None, :], np.array([[self.matrix.size]])
+            return self._rule.smoothed(self.matrix.totals[None, :], self.matrix.size)
         sums = array_of("sum(topic_counts[{}])", range(self.matrix.width)).alias("totals")
         documents = self.documents(GROUP, "topic_counts")
         by_group = documents.groupBy(GROUP).agg(sums).toArrow().sort_by(GROUP)
         totals = list_values(by_group["totals"]).reshape(-1, self.matrix.width)
-        return totals, self._group_widths[:, None]
+        return self._rule.smoothed(totals, self._group_widths[:, None])
 
     def _summed_likelihoods(self, swept: DataFrame) -> list[float]:
         sums = array_of("coalesce(sum(log_likelihoods[{}]), 0)", range(len(self.fits)))
@@ -190,31 +225,6 @@ class EmRun:
         self._cached = swept
 
 
-def em_update(
-    bags: Bags,
-    topic_counts: np.ndarray,
-    fits: Sequence[LdaSettings],
-    totals: np.ndarray,
-    n_terms: np.ndarray | int,
-) -> tuple[np.ndarray, ...]:
-    """A batch's next topic counts, its share of the next masses, and its log-likelihoods by fit."""
-    results = []
-    for fit, topics in zip(fits, _topic_slices(fits)):
-        smoothing = fit.beta - 1
-        theta = normalized(topic_counts[:, topics] + (np.array(fit.alpha) - 1))
-        shares, probabilities = bags.share_out(
-            bags.mass[:, topics] + smoothing, theta / (totals[:, topics] + n_terms * smoothing)
-        )
-        likelihood = (bags.counts * np.log(probabilities)).sum()
-        results.append((bags.per_document(shares), bags.per_term(shares), likelihood))
-    return tuple(np.hstack(parts) for parts in zip(*results))
-
-
-def _topic_slices(fits: Sequence[LdaSettings]) -> list[slice]:
-    bounds = offsets_of([fit.k for fit in fits]).tolist()
-    return [slice(start, stop) for start, stop in zip(bounds, bounds[1:])]
-
-
 def _split_evenly(vectors: DataFrame, fits: Sequence[LdaSettings]) -> DataFrame:
     """The non-empty documents, each with its length split evenly among every fit's topics."""
     length = array_sum(F.col("counts")) if "counts" in vectors.columns else F.size("indices")

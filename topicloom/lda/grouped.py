@@ -6,7 +6,7 @@ iteration. The larger groups are spread over the cluster by document and fitted
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from topicloom.functions.tokens import distinct_tokens
+from topicloom.lda.bags import Bags
 from topicloom.lda.corpus import Corpus
-from topicloom.lda.em import GROUP, EmRun, em_update
-from topicloom.lda.matrix import gather_bags
+from topicloom.lda.em import GROUP, EmRule, EmRun
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM, LdaSettings
+from topicloom.lda.sums import TermSums
 from topicloom.lda.training import finish
 from topicloom.operators.joins import lookup_join, union_all
 from topicloom.operators.ordering import number_rows
@@ -41,15 +42,15 @@ def train_per_group(documents: DataFrame, group: str, settings: LdaSettings) ->
     terms = distinct_tokens(F.col("tokens")).alias("tokens")
     # Wrapped in a struct, a null group equals itself in joins.
     keyed = documents.select("doc_id", F.struct(group).alias("_key"), terms)
-    bags = materialize(keyed).where("size(tokens) > 0")
-    sizes = bags.groupBy("_key").agg(F.sum(F.size("tokens")).alias("entries"))
+    keyed = materialize(keyed).where("size(tokens) > 0")
+    sizes = keyed.groupBy("_key").agg(F.sum(F.size("tokens")).alias("entries"))
     large = sizes.where(F.col("entries") > group_entries(spark)).select("_key")
     n_large = large.count()
     if not n_large:
-        return _train_in_tasks(bags, group, settings)
+        return _train_in_tasks(keyed, group, settings)
 
     large = number_rows(large, ["_key"], GROUP)
-    numbered = lookup_join(bags, large, "_key", "left", spread_by=["doc_id"])
+    numbered = lookup_join(keyed, large, "_key", "left", spread_by=["doc_id"])
     parts = [_train_in_tasks(numbered.where(F.isnull(GROUP)), group, settings)]
     # Tasks need every group's topic totals, so only so many groups can share their passes.
     at_once = max(1, broadcast_bytes(spark) // (8 * settings.k))
@@ -77,10 +78,10 @@ def load_group_model(spark: SparkSession, path: str, value: object) -> TopicMode
     return TopicModel.from_terms(LdaSettings(**version.info["settings"]), number_terms(terms))
 
 
-def _train_in_tasks(bags: DataFrame, group: str, settings: LdaSettings) -> DataFrame:
-    documents = bags.select("_key.*", "doc_id", "tokens")
+def _train_in_tasks(keyed: DataFrame, group: str, settings: LdaSettings) -> DataFrame:
+    documents = keyed.select("_key.*", "doc_id", "tokens")
     schema = output_schema(documents.select(group), "term string, n bigint, mass array<double>")
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, rule = to_arrow_schema(schema), EmRule([settings])
 
     def fit(table: pa.Table) -> pa.Table:
         tokens = table.sort_by("doc_id")["tokens"].combine_chunks()
@@ -88,14 +89,14 @@ def _train_in_tasks(bags: DataFrame, group: str, settings: LdaSettings) -> DataF
         ids = pc.index_in(tokens.flatten(), value_set=terms).to_numpy()
         n, lengths = np.bincount(ids), list_lengths(tokens)
         draws = np.random.default_rng(abs(settings.seed)).dirichlet(np.ones(settings.k), len(n))
-        state = gather_bags(n[:, None] * draws, offsets_of(lengths), ids)
+        mass, offsets, ones = n[:, None] * draws, offsets_of(lengths), np.ones(len(ids))
         topic_counts = np.outer(lengths, np.full(settings.k, 1 / settings.k))
         for _ in range(settings.iterations):
-            totals = state.mass.sum(axis=0, keepdims=True)
-            topic_counts, mass, _ = em_update(state, topic_counts, [settings], totals, len(n))
-            state = replace(state, mass=mass)
-        value = pa.repeat(table[group][0], len(n))
-        columns = {group: value, "term": terms, "n": n, "mass": state.mass}
+            bags = Bags(offsets, ids, ones, rule.smoothed(mass))
+            totals, sums = np.tile(bags.head.sum(axis=0), (len(lengths), 1)), TermSums(bags.head)
+            topic_counts, _ = rule.update(bags, topic_counts, totals, sums)
+            mass = sums.finish()
+        columns = {group: pa.repeat(table[group][0], len(n)), "term": terms, "n": n, "mass": mass}
         return pa.table(record_batch(columns, arrow_schema))
 
     return documents.groupBy(group).applyInArrow(fit, schema)

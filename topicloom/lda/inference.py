@@ -7,22 +7,18 @@ keeps for its training documents; they are much sharper, and reports rank docume
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.mixtures import RANKING_DECIMALS
+from topicloom.lda.bags import Bags, Stack, Weigh
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM
-from topicloom.lda.updates import (
-    Bags,
-    expected_term_weights,
-    fold_in_counts,
-    normalized,
-    solve_gamma,
-)
+from topicloom.lda.updates import expected_weights, fold_in_counts, normalized, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.vocabulary import vectorize_with_terms
 from topicloom.runtime.batches import Columns, lists_from
@@ -35,14 +31,13 @@ def infer_mixtures(
     documents: DataFrame, model: TopicModel, key: Sequence[str] = DOC_KEY
 ) -> DataFrame:
     """Give documents ``weights`` by topic, which sum to 1, or are all 0 without a known term."""
-    alpha, totals = np.array(model.settings.alpha), model.matrix.totals
+    alpha = np.array(model.settings.alpha)
 
-    def solve(bags: Bags) -> Columns:
-        term_weights, _ = expected_term_weights(bags.mass, totals)
-        gamma = solve_gamma(bags, term_weights, alpha, SCORING_TOLERANCE)
-        return {"weights": normalized(gamma * (bags.lengths > 0)[:, None])}
+    def solve(stack: Stack) -> Columns:
+        return {"weights": normalized(solve_gamma(stack, alpha, SCORING_TOLERANCE))}
 
-    return model.score(documents, solve, "weights array<double>", key)
+    weigh = partial(expected_weights, totals=model.matrix.totals)
+    return model.score(documents, weigh, solve, "weights array<double>", key)
 
 
 def fold_in(
@@ -52,51 +47,50 @@ def fold_in(
     steps: int = FOLD_IN_STEPS,
 ) -> DataFrame:
     """Give documents ``topic_counts``, and those as ``weights`` that sum to 1 or are all 0."""
-    fit = document_fitter(model, steps)
+    alpha = np.array(model.settings.alpha)
 
-    def solve(bags: Bags) -> Columns:
-        topic_counts, _, _ = fit(bags)
+    def solve(stack: Stack) -> Columns:
+        topic_counts = fold_in_counts(stack, alpha, steps)
         return {"topic_counts": topic_counts, "weights": normalized(topic_counts)}
 
-    return model.score(documents, solve, "topic_counts array<double>, weights array<double>", key)
+    added = "topic_counts array<double>, weights array<double>"
+    return model.score(documents, term_probabilities(model), solve, added, key)
 
 
 def assign_terms(
     documents: DataFrame, model: TopicModel, key: Sequence[str] = DOC_KEY
 ) -> DataFrame:
     """For each document and known term, the ``topic`` it most likely comes from, and how likely."""
-    fit = document_fitter(model)
+    alpha = np.array(model.settings.alpha)
 
     def solve(bags: Bags) -> Columns:
-        _, phi, theta = fit(bags)
-        shares, _ = bags.share_out(phi, theta)
-        topics = shares.round(RANKING_DECIMALS).argmax(axis=0)
+        topics, probabilities = np.zeros(len(bags.slots), int), np.zeros(len(bags.slots))
+        for stack in bags.stacks():
+            theta = topic_probabilities(stack, alpha)
+            shares = stack.weights * theta[:, None, :] / stack.norms(theta)[:, :, None]
+            best = shares.round(RANKING_DECIMALS).argmax(axis=2, keepdims=True)
+            topics[stack.entries] = best[:, :, 0]
+            probabilities[stack.entries] = np.take_along_axis(shares, best, axis=2)[:, :, 0]
         return {
             "topic": lists_from(bags.offsets, topics),
-            "probability": lists_from(bags.offsets, shares[topics, np.arange(len(topics))]),
+            "probability": lists_from(bags.offsets, probabilities),
         }
 
     vectors = vectorize_with_terms(documents.select(*key, "tokens"), model.vocabulary)
-    scored = model.score(vectors, solve, "topic array<int>, probability array<double>", key)
+    added = "topic array<int>, probability array<double>"
+    scored = model.score_bags(vectors, term_probabilities(model), solve, added, key)
     entries = F.arrays_zip(F.col("terms").alias("term"), "topic", "probability")
     return scored.select(*key, F.inline(entries))
 
 
-def document_fitter(
-    model: TopicModel, steps: int = FOLD_IN_STEPS
-) -> Callable[[Bags], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A function for tasks that fits documents to a model's topics.
-
-    It returns their topic counts, ``phi`` (the probability of each of the batch's terms under each
-    topic) and ``theta`` (the probability of each topic in each document).
-    """
+def term_probabilities(model: TopicModel) -> Weigh:
+    """The rule that gives an ``em`` model's probability of a term under each topic."""
     model.settings.require(EM, "folding documents in")
-    alpha, smoothing = np.array(model.settings.alpha), model.settings.beta - 1
-    smoothed_totals = model.matrix.totals + model.matrix.size * smoothing
+    smoothing = model.settings.beta - 1
+    totals = model.matrix.totals + model.matrix.size * smoothing
+    return lambda mass: (mass + smoothing) / totals
 
-    def fit(bags: Bags) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        phi = (bags.mass + smoothing) / smoothed_totals
-        topic_counts = fold_in_counts(bags, phi, alpha, steps)
-        return topic_counts, phi, normalized(topic_counts + (alpha - 1))
 
-    return fit
+def topic_probabilities(stack: Stack, alpha: np.ndarray) -> np.ndarray:
+    """The probability of each topic in documents, once they are folded in."""
+    return normalized(fold_in_counts(stack, alpha, FOLD_IN_STEPS) + (alpha - 1))

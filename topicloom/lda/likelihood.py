@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import array_sum
-from topicloom.lda.inference import SCORING_TOLERANCE, document_fitter
+from topicloom.lda.bags import TINY, Stack
+from topicloom.lda.inference import SCORING_TOLERANCE, term_probabilities, topic_probabilities
 from topicloom.lda.model import TopicModel
 from topicloom.lda.special import digamma, log_gamma
-from topicloom.lda.updates import TINY, Bags, expected_term_weights, solve_gamma
+from topicloom.lda.updates import expected_logs, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.runtime.batches import Columns
 from topicloom.runtime.storage import materialize
@@ -26,15 +27,14 @@ def document_likelihoods(
     With ``held_back``, it is instead that of the terms which their vectors store with the count 0,
     given their other terms.
     """
-    fit = document_fitter(model)
+    alpha = np.array(model.settings.alpha)
 
-    def solve(bags: Bags) -> Columns:
-        _, phi, theta = fit(bags)
-        _, probabilities = bags.share_out(phi, theta)
-        counts = bags.counts == 0 if held_back else bags.counts
-        return {"log_likelihood": bags.per_document(counts * np.log(probabilities))}
+    def solve(stack: Stack) -> Columns:
+        probabilities = stack.norms(topic_probabilities(stack, alpha))
+        counts = stack.filled & (stack.counts == 0) if held_back else stack.counts
+        return {"log_likelihood": (counts * np.log(probabilities)).sum(axis=1)}
 
-    return model.score(documents, solve, "log_likelihood double", key)
+    return model.score(documents, term_probabilities(model), solve, "log_likelihood double", key)
 
 
 def log_likelihood(documents: DataFrame, model: TopicModel) -> DataFrame:
@@ -48,9 +48,8 @@ def log_likelihood(documents: DataFrame, model: TopicModel) -> DataFrame:
 
 def log_prior(fitted: DataFrame, model: TopicModel) -> DataFrame:
     """One row: the unnormalised log prior of an ``em`` model and of documents' ``topic_counts``."""
-    smoothing = model.settings.beta - 1
-    totals = model.matrix.totals + model.matrix.size * smoothing
-    log_phi = model.matrix.sum_over_cells(lambda mass: np.log((mass + smoothing) / totals))
+    smoothing, phi = model.settings.beta - 1, term_probabilities(model)
+    log_phi = model.matrix.sum_over_cells(lambda mass: np.log(phi(mass)))
 
     extras = [alpha - 1 for alpha in model.settings.alpha]
     logs = F.zip_with("topic_counts", F.lit(extras), lambda n, extra: extra * F.log(n + extra))
@@ -76,16 +75,20 @@ def document_bounds(
     """Give documents their own part, ``bound``, of the variational bound on the log-likelihood."""
     alpha, totals = np.array(model.settings.alpha), model.matrix.totals
 
-    def solve(bags: Bags) -> Columns:
-        term_weights, log_peaks = expected_term_weights(bags.mass, totals)
-        gamma = solve_gamma(bags, term_weights, alpha, tolerance)
+    def weights_and_log_peak(mass: np.ndarray) -> np.ndarray:
+        logs = expected_logs(mass, totals)
+        peaks = logs.max(axis=1, keepdims=True)
+        return np.hstack([np.exp(logs - peaks), peaks])
+
+    def solve(both: Stack) -> Columns:
+        stack, log_peaks = both._replace(weights=both.weights[:, :, :-1]), both.weights[:, :, -1]
+        gamma = solve_gamma(stack, alpha, tolerance)
         log_theta = digamma(gamma) - digamma(gamma.sum(axis=1, keepdims=True))
-        _, norms = bags.share_out(term_weights, np.exp(log_theta))
-        words = bags.per_document(bags.counts * (np.log(norms) + log_peaks.take(bags.slots)))
+        words = stack.counts * (np.log(stack.norms(np.exp(log_theta))) + log_peaks)
         divergence = _log_beta(alpha) - _log_beta(gamma) + ((gamma - alpha) * log_theta).sum(axis=1)
-        return {"bound": np.where(bags.lengths > 0, words - divergence, 0)}
+        return {"bound": words.sum(axis=1) - divergence}
 
-    return model.score(documents, solve, "bound double", key)
+    return model.score(documents, weights_and_log_peak, solve, "bound double", key)
 
 
 def topic_bound(model: TopicModel) -> float:
@@ -93,9 +96,8 @@ def topic_bound(model: TopicModel) -> float:
     beta, totals, size = model.settings.beta, model.matrix.totals, model.matrix.size
 
     def cell_parts(mass: np.ndarray) -> np.ndarray:
-        mass = np.maximum(mass, TINY)
-        expected_logs = digamma(mass) - digamma(totals)
-        return log_gamma(mass) - log_gamma(beta) + (beta - mass) * expected_logs
+        log_gammas = log_gamma(np.maximum(mass, TINY)) - log_gamma(beta)
+        return log_gammas + (beta - mass) * expected_logs(mass, totals)
 
     normalizers = float((log_gamma(size * beta) - log_gamma(totals)).sum())
     return model.matrix.sum_over_cells(cell_parts) + normalizers

@@ -8,30 +8,24 @@ join carries rare terms only. A matrix within the limit has no tail and causes n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import array_of
-from topicloom.lda.updates import Bags
+from topicloom.lda.bags import TAIL_ROWS, BagReader, Weigh
 from topicloom.operators.joins import lookup_join
-from topicloom.runtime.batches import Columns, derive_columns, list_lengths, list_values, offsets_of
+from topicloom.runtime.batches import Columns, derive_columns, list_values
 from topicloom.runtime.limits import broadcast_bytes
 from topicloom.runtime.storage import materialize
 
-# A task's sums by term. Those of head terms are packed, one row per slab of consecutive ids; those
-# of tail terms have a row each.
-PARTIAL_SUMS = "slab int, packed_sums binary, term_id int, mass array<double>"
-TAIL_ROWS = "_tail_rows"
-
-_SLAB_TERMS = 4096
-_CELLS_AT_A_TIME = 1 << 20
+_ROWS_AT_A_TIME = 2048
+_CELLS_AT_A_TIME = 1 << 22
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,7 +56,7 @@ class TermMatrix:
     @property
     def entries_at_a_time(self) -> int:
         """How many document-term pairs a task should work on at once."""
-        return max(_CELLS_AT_A_TIME // self.width, len(self.head), 1)
+        return max(_CELLS_AT_A_TIME // self.width, 1)
 
     @cached_property
     def totals(self) -> np.ndarray:
@@ -75,7 +69,7 @@ class TermMatrix:
 
     def sum_over_cells(self, function: Callable[[np.ndarray], np.ndarray]) -> float:
         """The sum of ``function``, which maps rows of masses to as many numbers, over all rows."""
-        total, width = float(function(self.head).sum()), self.width
+        total, width = sum(float(function(rows).sum()) for rows in self._head_pieces()), self.width
         if self.tail is None:
             return total
 
@@ -92,14 +86,6 @@ class TermMatrix:
         )
         return total + (parts.agg(F.sum("part")).first()[0] or 0)
 
-    @cached_property
-    def shared_head(self) -> Broadcast[np.ndarray]:
-        return self.spark.sparkContext.broadcast(self.head)
-
-    def release(self) -> None:
-        """Free the executors' copies of the head. They fetch it again if they need it."""
-        self.shared_head.unpersist()
-
     def attach(self, vectors: DataFrame, key: Sequence[str]) -> DataFrame:
         """Give documents or blocks the tail rows of their ``indices``, ready for :meth:`reader`."""
         if self.tail is None:
@@ -113,37 +99,10 @@ class TermMatrix:
         )
         return vectors.join(rows, list(key), "left")
 
-    def reader(self) -> Callable[..., Bags]:
-        """A function for tasks that makes bags of vectors, given the rows they were attached in."""
-        shared_head, has_tail = self.shared_head, self.tail is not None
-
-        def read(vectors: pa.RecordBatch, attached: pa.RecordBatch | None = None) -> Bags:
-            return gather_bags(
-                shared_head.value,
-                offsets_of(list_lengths(vectors["indices"])),
-                list_values(vectors["indices"]),
-                list_values(vectors["counts"]) if "counts" in vectors.schema.names else None,
-                (attached or vectors)[TAIL_ROWS].flatten() if has_tail else None,
-            )
-
-        return read
-
-    def sum_of(self, partial_sums: DataFrame, tasks: int) -> TermMatrix:
-        """A matrix of this shape from the :class:`TermSums` of ``tasks`` tasks.
-
-        The slabs are added up by a shuffle, unless all tasks' together are within the broadcast
-        limit. With a tail, ``partial_sums`` is read twice.
-        """
-        slabs = partial_sums
-        if tasks * self.head.nbytes > broadcast_bytes(self.spark):
-            slabs = _add_up_slabs(partial_sums, self.head.shape)
-        total = TermSums(self.head.shape)
-        total.add_packed(slabs.selectExpr("packed_sums").toArrow()["packed_sums"])
-        if self.tail is None:
-            return TermMatrix(self.spark, self.size, total.head)
-        mass = array_of("sum(mass[{}])", range(self.width)).alias("mass")
-        tail = partial_sums.where("term_id IS NOT NULL").groupBy("term_id").agg(mass)
-        return TermMatrix(self.spark, self.size, total.head, materialize(tail))
+    def reader(self, weigh: Weigh) -> BagReader:
+        """Broadcast the head's weights, for tasks that work on attached documents."""
+        weights = np.concatenate([weigh(rows) for rows in self._head_pieces()])
+        return BagReader(self.spark.sparkContext.broadcast(weights), weigh)
 
     def blend(self, keep: float, other: TermMatrix, gain: float, offset: float) -> TermMatrix:
         """``keep * self + gain * other + offset``."""
@@ -165,7 +124,8 @@ class TermMatrix:
 
     def with_mass(self, vocabulary: DataFrame) -> DataFrame:
         """Add the column ``mass`` to a table with one row per ``term_id``."""
-        shared_head, in_head = self.shared_head, F.col("term_id") < len(self.head)
+        shared_head = self.spark.sparkContext.broadcast(self.head)
+        in_head = F.col("term_id") < len(self.head)
         common = derive_columns(
             vocabulary.where(in_head),
             lambda batch: {"mass": shared_head.value[batch["term_id"].to_numpy()]},
@@ -179,75 +139,8 @@ class TermMatrix:
         rare = vocabulary.where(~in_head).join(self.tail, "term_id", "left")
         return common.unionByName(rare.withColumn("mass", F.coalesce("mass", self._zeros())))
 
+    def _head_pieces(self) -> list[np.ndarray]:
+        return np.array_split(self.head, 1 + len(self.head) // _ROWS_AT_A_TIME)
+
     def _zeros(self) -> Column:
         return F.array_repeat(F.lit(0.0), self.width)
-
-
-class TermSums:
-    """One task's sums by term, so that a common term leaves the task once."""
-
-    def __init__(self, head_shape: tuple[int, int]):
-        self.head = np.zeros(head_shape)
-        self._seen = np.zeros(head_shape[0], bool)
-        self._record = np.dtype([("term_id", "<i8"), ("mass", "<f8", head_shape[1:])])
-
-    def add(self, term_ids: np.ndarray, sums: np.ndarray) -> Columns:
-        """Take in the sums of distinct, ascending terms, and hand back those of the tail."""
-        in_head = np.searchsorted(term_ids, len(self.head))
-        self.head[term_ids[:in_head]] += sums[:in_head]
-        self._seen[term_ids[:in_head]] = True
-        return {"term_id": term_ids[in_head:], "mass": sums[in_head:]}
-
-    def add_packed(self, slabs: pa.Array | pa.ChunkedArray) -> None:
-        for slab in slabs:
-            if slab.is_valid:
-                records = np.frombuffer(slab.as_buffer(), self._record)
-                self.add(records["term_id"], records["mass"])
-
-    def packed(self) -> Columns:
-        """The sums of the head terms that occurred, by slab."""
-        term_ids = np.flatnonzero(self._seen)
-        records = np.empty(len(term_ids), self._record)
-        records["term_id"], records["mass"] = term_ids, self.head[term_ids]
-        slabs, starts = np.unique(term_ids // _SLAB_TERMS, return_index=True)
-        parts = [part.tobytes() for part in np.split(records, starts)[1:]]
-        return {"slab": slabs, "packed_sums": pa.array(parts, pa.binary())}
-
-
-def gather_bags(
-    head: np.ndarray,
-    offsets: np.ndarray,
-    ids: np.ndarray,
-    counts: np.ndarray | None = None,
-    tail_rows: pa.StructArray | None = None,
-) -> Bags:
-    """Bags over the distinct terms among ``ids``. ``tail_rows`` has those beyond the head."""
-    capped = np.minimum(ids, len(head), dtype=np.intp)
-    used = np.zeros(len(head) + 1, bool)
-    used[capped] = True
-    term_ids, slots = np.flatnonzero(used[:-1]), (np.cumsum(used) - 1).take(capped)
-    mass = head.take(term_ids, axis=0)
-    if used[-1]:
-        row_ids, row_masses = tail_rows.flatten()
-        tail_ids, firsts = np.unique(row_ids, return_index=True)
-        rare = np.flatnonzero(capped == len(head))
-        slots[rare] += np.searchsorted(tail_ids, ids[rare])
-        term_ids = np.append(term_ids, tail_ids)
-        mass = np.vstack([mass, list_values(row_masses).reshape(len(row_ids), -1)[firsts]])
-    counts = np.ones(len(ids)) if counts is None else counts.astype(float)
-    return Bags(offsets, slots, counts, term_ids, mass)
-
-
-def _add_up_slabs(partial_sums: DataFrame, head_shape: tuple[int, int]) -> DataFrame:
-    """One row per slab. A reducer streams its slabs' rows, however many tasks sent one."""
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = TermSums(head_shape)
-        for batch in batches:
-            sums.add_packed(batch["packed_sums"])
-        yield pa.record_batch({"packed_sums": sums.packed()["packed_sums"]})
-
-    cores = partial_sums.sparkSession.sparkContext.defaultParallelism
-    reducers = min(cores, 1 + head_shape[0] // _SLAB_TERMS)
-    slabs = partial_sums.where("slab IS NOT NULL").repartition(reducers, "slab")
-    return slabs.selectExpr("packed_sums").mapInArrow(add_up, "packed_sums binary")

@@ -7,20 +7,21 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import array_of
-from topicloom.lda.matrix import TAIL_ROWS, TermMatrix, gather_bags
+from topicloom.lda.bags import TAIL_ROWS, Bags, Stack, Weigh
+from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.settings import LdaSettings
-from topicloom.lda.updates import Bags
 from topicloom.operators.lookup import find_terms
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.topics import term_masses
 from topicloom.operators.vocabulary import vectorize
-from topicloom.runtime.batches import Columns, derive_columns
+from topicloom.runtime.batches import Columns, derive_columns, lists_from
 from topicloom.runtime.limits import collect_if_small
 from topicloom.runtime.storage import materialize
 
@@ -76,7 +77,8 @@ class TopicModel:
     def score(
         self,
         documents: DataFrame,
-        solve: Callable[[Bags], Columns],
+        weigh: Weigh,
+        solve: Callable[[Stack], Columns],
         added: str,
         key: Sequence[str] = DOC_KEY,
     ) -> DataFrame:
@@ -86,30 +88,55 @@ class TopicModel:
         over the model's vocabulary. ``key`` must be unique. Other columns pass through. With a
         model within the broadcast limit this needs no shuffle.
         """
-        if "indices" in documents.columns:
-            documents = self.matrix.attach(documents, key)
-            column, read = "indices", self.matrix.reader()
-        elif self._shared_words is not None:
-            column, read = "tokens", _token_reader(self._shared_words, self.matrix.shared_head)
-        else:
-            vectors = vectorize(documents.select(*key, "tokens"), self.vocabulary)
-            scored = self.score(materialize(vectors), solve, added, key)
-            others = documents.drop("tokens")
-            return scored if len(others.columns) == len(key) else others.join(scored, list(key))
+        return self.score_bags(documents, weigh, lambda bags: bags.per_document(solve), added, key)
+
+    def score_bags(
+        self,
+        documents: DataFrame,
+        weigh: Weigh,
+        solve: Callable[[Bags], Columns],
+        added: str,
+        key: Sequence[str] = DOC_KEY,
+    ) -> DataFrame:
+        """As :meth:`score`, for a function of whole batches."""
+        column = "indices" if "indices" in documents.columns else "tokens"
+        words = self._shared_words if column == "tokens" else None
+        if column == "tokens" and words is None:
+            return self._score_by_joins(documents, weigh, solve, added, key)
+        reader = self.matrix.reader(weigh)
 
         def compute(batch: pa.RecordBatch) -> Columns:
-            bags = read(batch)
-            return {"n_known": bags.lengths, **solve(bags)}
+            if words is not None:
+                offsets, ids, _ = find_terms(batch["tokens"], words.value)
+                batch = pa.record_batch({"indices": lists_from(offsets, ids)})
+            bags = reader.read(batch)
+            return {"n_known": np.diff(bags.offsets), **solve(bags)}
 
         return derive_columns(
-            documents,
+            self.matrix.attach(documents, key),
             compute,
             f"n_known int, {added}",
             dropped=[column, "counts", TAIL_ROWS],
             sized_by=column,
-            budget=self.matrix.entries_at_a_time,
+            budget=max(self.matrix.entries_at_a_time, 2 * len(self.matrix.head)),
         )
 
+    def _score_by_joins(
+        self,
+        documents: DataFrame,
+        weigh: Weigh,
+        solve: Callable[[Bags], Columns],
+        added: str,
+        key: Sequence[str],
+    ) -> DataFrame:
+        """For a model beyond the broadcast limit. Only ids and tokens go through its joins."""
+        if len(documents.columns) > len(key) + 1:
+            stored = materialize(documents)
+            scored = self._score_by_joins(stored.select(*key, "tokens"), weigh, solve, added, key)
+            return stored.drop("tokens").join(scored, list(key))
+        vectors = materialize(vectorize(documents, self.vocabulary))
+        return self.score_bags(vectors, weigh, solve, added, key)
+
     @cached_property
     def _shared_words(self) -> Broadcast[pa.Array] | None:
         """The terms in order of their ids, if both they and the whole matrix may be broadcast."""
@@ -120,14 +147,6 @@ class TopicModel:
         return self.matrix.spark.sparkContext.broadcast(words)
 
 
-def _token_reader(words: Broadcast, head: Broadcast) -> Callable[[pa.RecordBatch], Bags]:
-    def read(batch: pa.RecordBatch) -> Bags:
-        offsets, ids, _ = find_terms(batch["tokens"], words.value)
-        return gather_bags(head.value, offsets, ids)
-
-    return read
-
-
 def _checked_size(terms: DataFrame, k: int) -> int:
     """The number of terms, once ids, terms and masses are known to be sound."""
     found = terms.selectExpr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -16,11 +17,12 @@ from topicloom.functions.arrays import array_of
 from topicloom.functions.seeding import uniform_sql
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.inference import SCORING_TOLERANCE
-from topicloom.lda.matrix import PARTIAL_SUMS, TermMatrix, TermSums
+from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import ONLINE, LdaSettings
 from topicloom.lda.special import digamma
-from topicloom.lda.updates import expected_term_weights, solve_gamma
+from topicloom.lda.sums import PARTIAL_SUMS, TermSums, add_up, pack_sums
+from topicloom.lda.updates import expected_weights, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.runtime.batches import bounded_batches, record_batch
 from topicloom.runtime.storage import materialize
@@ -87,22 +89,21 @@ def _expected_counts(
     matrix: TermMatrix, vectors: DataFrame, tasks: int, settings: LdaSettings, tolerance: float
 ) -> TermMatrix:
     """How much of each term's count in the documents falls to each topic."""
-    read, head_shape, budget = matrix.reader(), matrix.head.shape, matrix.entries_at_a_time
-    alpha, totals = np.array(settings.alpha), matrix.totals
+    reader = matrix.reader(partial(expected_weights, totals=matrix.totals))
+    alpha, budget = np.array(settings.alpha), matrix.entries_at_a_time
     schema = StructType.fromDDL(PARTIAL_SUMS)
     arrow_schema = to_arrow_schema(schema)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = TermSums(head_shape)
-        for batch in bounded_batches(batches, "indices", budget):
-            bags = read(batch)
-            term_weights, _ = expected_term_weights(bags.mass, totals)
-            gamma = solve_gamma(bags, term_weights, alpha, tolerance)
-            shares, _ = bags.share_out(term_weights, np.exp(digamma(gamma)))
-            yield record_batch(sums.add(bags.term_ids, bags.per_term(shares)), arrow_schema)
-        yield record_batch(sums.packed(), arrow_schema)
+        sums = TermSums(reader.head.value)
+        for bags in map(reader.read, bounded_batches(batches, "indices", budget)):
+            for stack in bags.stacks():
+                doc_weights = np.exp(digamma(solve_gamma(stack, alpha, tolerance)))
+                sums.add(bags, stack, doc_weights, stack.norms(doc_weights))
+            yield record_batch(sums.take_tail(bags), arrow_schema)
+        yield record_batch(pack_sums(sums.finish()), arrow_schema)
 
     counted = matrix.attach(vectors, DOC_KEY).mapInArrow(count, schema)
-    sums = matrix.sum_of(counted if matrix.tail is None else materialize(counted), tasks)
-    matrix.release()
-    return sums
+    total = add_up(counted if matrix.tail is None else materialize(counted), tasks, matrix)
+    reader.head.unpersist()
+    return total

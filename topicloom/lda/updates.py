@@ -1,144 +1,69 @@
-"""The update rules of LDA, for one batch of documents at a time.
+"""The update rules of LDA for a stack of documents.
 
 Expectation-maximisation follows the MAP updates of Asuncion et al. (UAI 2009), and variational
-inference follows Hoffman, Blei and Bach (NIPS 2010). Both share a term's count among the topics in
-proportion to a weight of the term times a weight of the document.
+inference follows Hoffman, Blei and Bach (NIPS 2010).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 
+from topicloom.lda.bags import TINY, Stack
 from topicloom.lda.special import digamma
 
-TINY = 1e-200
-
-_BLOCK_CELLS = 1 << 18
 _MAX_SOLVER_CYCLES = 2_000
 
 
-@dataclass(frozen=True)
-class Bags:
-    """A batch of documents, as a sparse matrix over the terms that they use.
-
-    Attributes:
-        offsets: where each document's entries start, and where the last one's end.
-        slots: each entry's row in ``term_ids`` and ``mass``.
-        counts: each entry's count.
-        term_ids: the terms' ids in the model.
-        mass: the terms' masses by topic.
-    """
-
-    offsets: np.ndarray
-    slots: np.ndarray
-    counts: np.ndarray
-    term_ids: np.ndarray
-    mass: np.ndarray
-
-    @property
-    def lengths(self) -> np.ndarray:
-        return np.diff(self.offsets)
-
-    def per_document(self, values: np.ndarray) -> np.ndarray:
-        """Sum values along their last axis, which runs over the entries, by document."""
-        filled = self.lengths > 0
-        sums = np.zeros((*values.shape[:-1], len(filled)))
-        sums[..., filled] = np.add.reduceat(values, self.offsets[:-1][filled], axis=-1)
-        return sums.T
-
-    def per_term(self, shares: np.ndarray) -> np.ndarray:
-        """Sum a topics-by-entries matrix into a terms-by-topics one."""
-        return np.array([np.bincount(self.slots, row, len(self.term_ids)) for row in shares]).T
-
-    def share_out(
-        self, term_weights: np.ndarray, doc_weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each entry's count shared among the topics, and the sum of its weights' products."""
-        shares = np.ascontiguousarray(term_weights.T).take(self.slots, axis=1)
-        shares *= np.repeat(doc_weights.T, self.lengths, axis=1)
-        norms = shares.sum(axis=0) + TINY
-        shares *= self.counts / norms
-        return shares, norms
-
-    def blocks(self, term_weights: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Non-empty documents of similar length, with their entries' weights and counts.
-
-        Entries of count 0 pad a block to one length, so that repeated updates are matrix products.
-        """
-        lengths = self.lengths
-        order = np.argsort(lengths, kind="stable")
-        ordered = lengths[order]
-        start = np.searchsorted(ordered, 1)
-        while start < len(order):
-            longest = ordered[start] * 3 // 2 + 8
-            room = max(1, _BLOCK_CELLS // (longest * term_weights.shape[1]))
-            stop = min(np.searchsorted(ordered, longest, "right"), start + room)
-            documents, places = order[start:stop], np.arange(ordered[stop - 1])
-            filled = places < lengths[documents, None]
-            entries = self.offsets[documents, None] + places * filled
-            weights = term_weights.take(self.slots.take(entries), axis=0)
-            yield documents, weights, self.counts.take(entries) * filled
-            start = stop
-
-
 def normalized(rows: np.ndarray) -> np.ndarray:
     """Rows scaled to sum to 1; rows of zeros stay."""
     sums = rows.sum(axis=1, keepdims=True)
     return rows / np.where(sums > 0, sums, 1)
 
 
-def fold_in_counts(bags: Bags, phi: np.ndarray, alpha: np.ndarray, steps: int) -> np.ndarray:
-    """The topic counts after ``steps`` updates from an even split, with ``phi`` held fixed."""
-    result = np.zeros((len(bags.lengths), len(alpha)))
-    for documents, weights, counts in bags.blocks(phi):
-        topic_counts = counts.sum(axis=1, keepdims=True) / len(alpha)
-        for _ in range(steps):
-            topic_counts = _topic_counts(weights, counts, topic_counts + (alpha - 1))
-        result[documents] = topic_counts
-    return result
+def fold_in_counts(stack: Stack, alpha: np.ndarray, steps: int) -> np.ndarray:
+    """The topic counts after ``steps`` updates from an even split, with the topics held fixed."""
+    topic_counts = np.outer(stack.counts.sum(axis=1), np.full(len(alpha), 1 / len(alpha)))
+    for _ in range(steps):
+        topic_counts = stack.topic_counts(topic_counts + (alpha - 1))
+    return topic_counts
 
 
-def expected_term_weights(mass: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``exp(E[log p(term | topic)])`` over each term's peak, and the logarithms of the peaks.
+def expected_logs(mass: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """``E[log p(term | topic)]`` under the Dirichlet distributions with these masses."""
+    return digamma(np.maximum(mass, TINY)) - digamma(np.maximum(totals, TINY**0.5))
 
-    Without the scaling, a term of little mass in every topic would underflow to zeros.
-    """
-    logs = digamma(np.maximum(mass, TINY)) - digamma(np.maximum(totals, TINY**0.5))
-    peaks = logs.max(axis=1)
-    return np.exp(logs - peaks[:, None]), peaks
 
+def expected_weights(mass: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The exponential of that, over each term's peak, so that no term underflows to all zeros."""
+    logs = expected_logs(mass, totals)
+    return np.exp(logs - logs.max(axis=1, keepdims=True))
 
-def solve_gamma(
-    bags: Bags, term_weights: np.ndarray, alpha: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Each document's variational Dirichlet parameters; ``alpha`` for an empty document.
+
+def solve_gamma(stack: Stack, alpha: np.ndarray, tolerance: float) -> np.ndarray:
+    """Each document's variational Dirichlet parameters.
 
     The fixed-point iteration is extrapolated as in Varadhan and Roland (Scand. J. Stat. 2008). A
     document stops when its own parameters move by less than ``tolerance`` times their sum, so its
-    result does not depend on the others in the batch.
+    result does not depend on the others in the stack.
     """
 
     def update(gamma: np.ndarray) -> np.ndarray:
-        return alpha + _topic_counts(weights, counts, np.exp(digamma(gamma)))
-
-    result = np.tile(alpha, (len(bags.lengths), 1))
-    for documents, weights, counts in bags.blocks(term_weights):
-        gamma = alpha + counts.sum(axis=1, keepdims=True) / len(alpha)
-        for cycle in range(_MAX_SOLVER_CYCLES):
-            once = update(gamma)
-            twice = update(once)
-            result[documents] = twice
-            moving = np.abs(twice - once).max(axis=1) > tolerance * twice.sum(axis=1)
-            if not moving.any():
-                break
-            gamma = np.maximum(_extrapolate(gamma, once, twice, 1 + cycle), alpha)
-            if not moving.all():
-                documents, gamma = documents[moving], gamma[moving]
-                weights, counts = weights[moving], counts[moving]
-            gamma = update(gamma)
+        return alpha + active.topic_counts(np.exp(digamma(gamma)))
+
+    active = stack._replace(documents=np.arange(len(stack.documents)))
+    gamma = alpha + stack.counts.sum(axis=1, keepdims=True) / len(alpha)
+    result = np.empty_like(gamma)
+    for cycle in range(_MAX_SOLVER_CYCLES):
+        once = update(gamma)
+        twice = update(once)
+        result[active.documents] = twice
+        moving = np.abs(twice - once).max(axis=1) > tolerance * twice.sum(axis=1)
+        if not moving.any():
+            break
+        gamma = np.maximum(_extrapolate(gamma, once, twice, 1 + cycle), alpha)
+        if not moving.all():
+            gamma, active = gamma[moving], Stack(*(part[moving] for part in active))
+        gamma = update(gamma)
     return result
 
 
@@ -150,8 +75,3 @@ def _extrapolate(
     stride = np.sqrt((change**2).sum(axis=1) / ((bend**2).sum(axis=1) + TINY))
     stride = np.clip(stride, 1, longest_stride)[:, None]
     return start + 2 * stride * change + stride**2 * bend
-
-
-def _topic_counts(weights: np.ndarray, counts: np.ndarray, doc_weights: np.ndarray) -> np.ndarray:
-    norms = (weights @ doc_weights[:, :, None])[:, :, 0] + TINY
-    return doc_weights * ((counts / norms)[:, None, :] @ weights)[:, 0, :]
