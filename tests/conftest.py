@@ -15,7 +15,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.default.parallelism": "3",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -33,6 +34,14 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """The word lists and models of ``odd_dir``, without a single document."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_odd_tables(folder, with_documents=False)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

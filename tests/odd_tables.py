@@ -45,7 +45,7 @@ ODD_TOKEN_LISTS = [
 ]
 
 
-def write_odd_tables(folder):
+def write_odd_tables(folder, with_documents=True):
     draw = random.Random(7)
     tables = {
         "articles": _articles(draw),
@@ -54,10 +54,10 @@ def write_odd_tables(folder):
         "raw_files": _raw_files(),
         "segmented_docs": _segmented_docs(draw),
         "matrix_lines": _matrix_lines(draw),
-        "word_lists": _word_lists(),
-        **_models(draw),
     }
-    for name, table in tables.items():
+    if not with_documents:
+        tables = {name: table[:0] for name, table in tables.items()}
+    for name, table in {**tables, "word_lists": _word_lists(), **_models(draw)}.items():
         pq.write_table(table, folder / f"{name}.parquet")
 
 

@@ -91,6 +91,24 @@ WITH_JOINS = [
     evaluation.em_log_prior,
 ]
 
+# These fetch totals or store rows on their way, and so must cope with there being none.
+WITH_TOTALS = [
+    corpus.scan_count_matrix,
+    corpus.export_count_matrix,
+    corpus.merge_feed_into_corpus,
+    corpus.refresh_vocabulary,
+    terms.corpus_size,
+    lexicon.phrase_candidates,
+    training.resume_training,
+    scoring.distinctive_terms_per_topic,
+    scoring.topic_share_by_source,
+    evaluation.em_log_likelihood,
+    evaluation.topic_section_agreement,
+    evaluation.topic_coherence,
+    outputs.save_full_model,
+    outputs.write_topic_report,
+]
+
 
 def name_of(query):
     return query.__name__
@@ -104,3 +122,8 @@ def test_query_equals_its_sql(spark, data_dir, query):
 @pytest.mark.parametrize("query", WITH_JOINS, ids=name_of)
 def test_result_is_the_same_beyond_the_broadcast_limit(spark, odd_dir, tiny_broadcasts, query):
     assert_matches_sql(query(spark, odd_dir), STATED[query], odd_dir)
+
+
+@pytest.mark.parametrize("query", WITH_TOTALS, ids=name_of)
+def test_query_copes_without_documents(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), STATED[query], empty_dir)

@@ -9,6 +9,7 @@ from topicloom.lda.inference import infer_mixtures
 from topicloom.operators.joins import lookup_join
 from topicloom.operators.ordering import number_rows, top_per_group
 from topicloom.operators.terms import doc_term_counts, term_counts
+from topicloom.runtime.batches import spread
 from topicloom.runtime.limits import BROADCAST_BYTES, collect_if_small
 from topicloom.runtime.storage import shared_folder
 from topicloom.sources.tables import Tables
@@ -58,6 +59,14 @@ def test_ranking_cuts_hot_groups_before_they_meet(skewed, count):
     assert sorted(unkeyed.collect()) == list(enumerate(range(2, 3 * count, 3), 1))
 
 
+def test_a_file_of_one_row_group_is_spread_although_it_has_many_splits(spark, configured, tmp_path):
+    spark.range(100_000, numPartitions=1).write.parquet(f"{tmp_path}/table")
+    with configured({"spark.sql.files.maxPartitionBytes": "100k"}):
+        scan = spark.read.parquet(f"{tmp_path}/table")
+        assert scan.rdd.getNumPartitions() > 2 and largest_share(scan) == 1
+        assert largest_share(spread(scan, "id")) < 0.5
+
+
 def test_the_size_check_counts_bytes_not_rows(spark, configured):
     with configured({BROADCAST_BYTES: "1000"}):
         assert collect_if_small(spark.range(100)).num_rows == 100

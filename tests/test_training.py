@@ -129,6 +129,15 @@ def test_the_fit_is_the_same_beyond_the_broadcast_limit(corpus, configured, opti
         assert model.notes == approx(expected.notes)
 
 
+def test_sums_of_many_tasks_are_added_up_in_several_levels(corpus, configured, monkeypatch):
+    settings = replace(SHORT, iterations=1)
+    expected = train(corpus, settings)
+    monkeypatch.setattr("topicloom.lda.sums._FAN_IN", 2)
+    with configured({BROADCAST_BYTES: "1500"}):
+        model = train(replace(corpus, vectors=corpus.vectors.repartition(5).checkpoint()), settings)
+    assert_same_masses(model, expected)
+
+
 def test_training_survives_losing_its_cache_and_leaves_none(spark, corpus, short_fit):
     with EmRun.from_random(corpus, [replace(SHORT, checkpoint_interval=10)]) as run:
         for _ in range(3):

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from topicloom.operators.vocabulary import TOP_TERMS_DROPPED, build_vocabulary, vectorize
 from topicloom.runtime.storage import materialize
 
-# Every task of a pass reads the topic matrix and reports sums of the same size, so it should have
-# enough document-term pairs to be worth that, and few enough to be cached.
+# Every task of a pass reads the topic matrix and reports sums of the same size. So there should be
+# few tasks per core, each with enough document-term pairs to be worth it and few enough to cache.
+_TASKS_PER_CORE = 2
 _MIN_TASK_ENTRIES = 200_000
-_MAX_TASK_ENTRIES = 50_000_000
+_MAX_TASK_ENTRIES = 200_000_000
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,11 @@ def require_terms(vocabulary: DataFrame) -> int:
 def store_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
     """The vectors, stored in partitions of a size that suits training, and their entry count."""
     stored = materialize(vectors)
-    entries = stored.agg(F.sum(F.size("indices"))).first()[0] or 0
-    if entries > stored.rdd.getNumPartitions() * _MAX_TASK_ENTRIES:
-        wanted = math.ceil(2 * entries / _MAX_TASK_ENTRIES)
-        return materialize(stored.repartition(wanted, "doc_id")), entries
-    return stored.coalesce(max(1, math.ceil(entries / _MIN_TASK_ENTRIES))), entries
+    sizes = stored.groupBy(F.spark_partition_id()).agg(F.sum(F.size("indices")).alias("n"))
+    entries, largest = sizes.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)").first()
+    fair_share = entries / (_TASKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism)
+    per_task = min(max(fair_share, _MIN_TASK_ENTRIES), _MAX_TASK_ENTRIES)
+    tasks = max(1, math.ceil(entries / per_task))
+    if largest > 2 * _TASKS_PER_CORE * per_task:
+        return materialize(stored.repartition(tasks, "doc_id")), entries
+    return stored.coalesce(tasks), entries

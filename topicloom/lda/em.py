@@ -163,7 +163,9 @@ class EmRun:
         """Replace the cached state by a stored copy of :meth:`documents`."""
         self._document_schema = stored.schema.toNullable()
         self._tasks = stored.rdd.getNumPartitions()
-        self._blocks = pack(stored, self.matrix)
+        blocks = pack(stored, self.matrix)
+        # Both sides of the join with a tail must see the very same blocks.
+        self._blocks = blocks if self.matrix.tail is None else materialize(blocks)
         self._cache_only(None)
 
     def log_likelihoods(self) -> list[float]:

@@ -39,14 +39,13 @@ class TermMatrix:
 
     @classmethod
     def from_table(cls, rows: DataFrame, size: int, width: int) -> TermMatrix:
-        """From ``(term_id, mass)`` rows. A term without a row has no mass."""
+        """From one ``(term_id, mass)`` row per term."""
         spark, rows, tail = rows.sparkSession, rows.select("term_id", "mass"), None
-        head = np.zeros((min(size, broadcast_bytes(spark) // (8 * width)), width))
-        if len(head) < size:
+        head_size = min(size, broadcast_bytes(spark) // (8 * width))
+        if head_size < size:
             rows = materialize(rows)
-            tail = rows.where(F.col("term_id") >= len(head))
-        first = rows.where(f"term_id < {len(head)}").toArrow()
-        head[first["term_id"].to_numpy()] = list_values(first["mass"]).reshape(-1, width)
+            tail = rows.where(F.col("term_id") >= head_size)
+        head = masses_by_id(rows.where(f"term_id < {head_size}").toArrow(), width)
         return cls(spark, size, head, tail)
 
     @property
@@ -144,3 +143,7 @@ class TermMatrix:
 
     def _zeros(self) -> Column:
         return F.array_repeat(F.lit(0.0), self.width)
+
+
+def masses_by_id(rows: pa.Table, width: int) -> np.ndarray:
+    return list_values(rows.sort_by("term_id")["mass"]).reshape(-1, width)

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import array_of
 from topicloom.lda.bags import TAIL_ROWS, Bags, Stack, Weigh
-from topicloom.lda.matrix import TermMatrix
+from topicloom.lda.matrix import TermMatrix, masses_by_id
 from topicloom.lda.settings import LdaSettings
 from topicloom.operators.lookup import find_terms
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.topics import term_masses
 from topicloom.operators.vocabulary import vectorize
 from topicloom.runtime.batches import Columns, derive_columns, lists_from
-from topicloom.runtime.limits import collect_if_small
+from topicloom.runtime.limits import broadcast_bytes, collect_if_small
 from topicloom.runtime.storage import materialize
 
 
@@ -41,6 +41,7 @@ class TopicModel:
         iterations_run: the iterations or mini-batches that went into it.
         notes: facts saved with the model, such as its training likelihood.
         documents: for a full model, the training vectors with their ``topic_counts``.
+        words: the terms in order of their ids, if they were fetched along with the matrix.
     """
 
     settings: LdaSettings
@@ -49,12 +50,23 @@ class TopicModel:
     iterations_run: int
     notes: Mapping[str, Any] = field(default_factory=dict)
     documents: DataFrame | None = None
+    words: pa.ChunkedArray | None = None
 
     @classmethod
     def from_terms(cls, settings: LdaSettings, terms: DataFrame) -> TopicModel:
         """From a ``(term_id, term, mass)`` table, which is checked against the settings."""
-        matrix = TermMatrix.from_table(terms, _checked_size(terms, settings.k), settings.k)
-        return cls(settings, terms, matrix, settings.iterations)
+        size, n_bytes = _measure_and_check(terms, settings.k)
+        if n_bytes <= broadcast_bytes(terms.sparkSession):
+            local = terms.selectExpr("term_id", "term", "mass").toArrow().sort_by("term_id")
+            distinct = [len(local[column].unique()) for column in ("term_id", "term")]
+            matrix = TermMatrix(terms.sparkSession, size, masses_by_id(local, settings.k))
+            words = local["term"]
+        else:
+            distinct = terms.agg(F.count_distinct("term_id"), F.count_distinct("term")).first()
+            matrix, words = TermMatrix.from_table(terms, size, settings.k), None
+        if min(distinct) < size:
+            raise ModelError("unusable model: a term or a term id is repeated")
+        return cls(settings, terms, matrix, settings.iterations, words=words)
 
     @property
     def vocabulary(self) -> DataFrame:
@@ -138,32 +150,33 @@ class TopicModel:
         return self.score_bags(vectors, weigh, solve, added, key)
 
     @cached_property
-    def _shared_words(self) -> Broadcast[pa.Array] | None:
+    def _shared_words(self) -> Broadcast[pa.ChunkedArray] | None:
         """The terms in order of their ids, if both they and the whole matrix may be broadcast."""
-        local = collect_if_small(self.vocabulary) if self.matrix.tail is None else None
-        if local is None:
-            return None
-        words = local.sort_by("term_id")["term"].combine_chunks()
-        return self.matrix.spark.sparkContext.broadcast(words)
+        words = self.words
+        if words is None and self.matrix.tail is None:
+            local = collect_if_small(self.vocabulary)
+            words = None if local is None else local.sort_by("term_id")["term"]
+        return None if words is None else self.matrix.spark.sparkContext.broadcast(words)
 
 
-def _checked_size(terms: DataFrame, k: int) -> int:
-    """The number of terms, once ids, terms and masses are known to be sound."""
+def _measure_and_check(terms: DataFrame, k: int) -> tuple[int, int]:
+    """The numbers of terms and of bytes, once every single row is known to be sound."""
     found = terms.selectExpr(
         "count(*) AS size",
-        "min(term_id) = 0 AND max(term_id) + 1 = count(*) AND count(DISTINCT term_id) = count(*)"
-        " AS numbered",
-        "count(DISTINCT term) = count(*) AS named",
+        f"sum(octet_length(term) + {8 * k + 12}) AS n_bytes",
+        "min(term_id) = 0 AND max(term_id) + 1 = count(*) AS numbered",
+        "count(term_id, term) = count(*) AS named",
         f"every(size(mass) <=> {k}) AS shaped",
-        "every(forall(mass, m -> coalesce(m >= 0 AND m < double('inf'), false))) AS finite",
+        "every(array_min(mass) >= 0 AND array_max(mass) < double('inf')"
+        " AND size(array_compact(mass)) = size(mass)) AS finite",
     ).first()
     for holds, problem in (
         (found.size, "it has no terms"),
-        (found.numbered, "its term ids do not run from 0 without gaps or repeats"),
-        (found.named, "a term is missing or repeated in its vocabulary"),
+        (found.numbered, "its term ids do not run from 0 without gaps"),
+        (found.named, "a term or a term id is missing"),
         (found.shaped, f"its matrix does not have {k} masses for every term"),
         (found.finite, "a mass is negative or not a finite number"),
     ):
         if not holds:
             raise ModelError(f"unusable model: {problem}")
-    return found.size
+    return found.size, found.n_bytes

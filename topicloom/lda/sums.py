@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from topicloom.functions.arrays import array_of
 from topicloom.lda.bags import Bags, Stack
 from topicloom.lda.matrix import TermMatrix
-from topicloom.runtime.batches import Columns
+from topicloom.runtime.batches import Columns, record_batch
 from topicloom.runtime.limits import broadcast_bytes
 from topicloom.runtime.storage import materialize
 
 # A task's sums. Those of head terms are packed, one row per slab of consecutive ids; those of tail
 # terms have a row each.
-PARTIAL_SUMS = "slab int, packed_sums binary, term_id int, mass array<double>"
+_SLABS = "slab int, packed_sums binary"
+PARTIAL_SUMS = f"{_SLABS}, term_id int, mass array<double>"
 
 _SLAB_TERMS = 4096
+_FAN_IN = 256
 
 
 class TermSums:
@@ -63,21 +68,23 @@ def pack_sums(head_sums: np.ndarray) -> Columns:
     for first in range(0, len(head_sums), _SLAB_TERMS):
         rows = head_sums[first : first + _SLAB_TERMS]
         used = np.flatnonzero(rows @ np.ones(rows.shape[1]))
-        records = np.empty(len(used), _record(head_sums))
-        records["term_id"], records["mass"] = first + used, rows[used]
-        slabs[first // _SLAB_TERMS] = records.tobytes()
+        if len(used):
+            records = np.empty(len(used), _record(head_sums))
+            records["term_id"], records["mass"] = first + used, rows[used]
+            slabs[first // _SLAB_TERMS] = records.tobytes()
     return {"slab": np.array(list(slabs)), "packed_sums": pa.array(slabs.values(), pa.binary())}
 
 
 def add_up(partial_sums: DataFrame, tasks: int, like: TermMatrix) -> TermMatrix:
     """The matrix, shaped ``like`` another, of the partial sums of ``tasks`` tasks.
 
-    The slabs are added up by a shuffle, unless all tasks' together are within the broadcast limit.
-    If the matrix has a tail, ``partial_sums`` is read twice.
+    Unless all tasks' slabs together are within the broadcast limit, they are added up on the
+    cluster, in a tree of shuffles. If the matrix has a tail, ``partial_sums`` is read twice.
     """
-    slabs, head = partial_sums, np.zeros(like.head.shape)
-    if tasks * head.nbytes > broadcast_bytes(like.spark):
-        slabs = _one_row_per_slab(partial_sums, head.shape)
+    slabs, copies, head = partial_sums, tasks, np.zeros(like.head.shape)
+    while copies > 1 and copies * head.nbytes > broadcast_bytes(like.spark):
+        copies = math.ceil(copies / _FAN_IN)
+        slabs = _fewer_copies(slabs, copies, head.shape)
     _add_slabs(head, slabs.selectExpr("packed_sums").toArrow()["packed_sums"])
     if like.tail is None:
         return TermMatrix(like.spark, like.size, head)
@@ -86,19 +93,25 @@ def add_up(partial_sums: DataFrame, tasks: int, like: TermMatrix) -> TermMatrix:
     return TermMatrix(like.spark, like.size, head, materialize(tail))
 
 
-def _one_row_per_slab(partial_sums: DataFrame, head_shape: tuple[int, int]) -> DataFrame:
-    """A reducer streams its slabs' rows, so it does not matter how many tasks sent one."""
+def _fewer_copies(slabs: DataFrame, copies: int, head_shape: tuple[int, int]) -> DataFrame:
+    """Add rows up until no slab has more than ``copies``."""
+    schema = StructType.fromDDL(_SLABS)
+    arrow_schema = to_arrow_schema(schema)
 
     def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(head_shape)
         for batch in batches:
             _add_slabs(head, batch["packed_sums"])
-        yield pa.record_batch({"packed_sums": pack_sums(head)["packed_sums"]})
-
-    cores = partial_sums.sparkSession.sparkContext.defaultParallelism
-    reducers = min(cores, 1 + head_shape[0] // _SLAB_TERMS)
-    slabs = partial_sums.where("slab IS NOT NULL").repartition(reducers, "slab")
-    return slabs.selectExpr("packed_sums").mapInArrow(reduce, "packed_sums binary")
+        yield record_batch(pack_sums(head), arrow_schema)
+
+    cores = slabs.sparkSession.sparkContext.defaultParallelism
+    reducers = min(cores, copies * math.ceil(head_shape[0] / _SLAB_TERMS))
+    return (
+        slabs.where("slab IS NOT NULL")
+        .selectExpr("slab", f"spark_partition_id() % {copies} AS copy", "packed_sums")
+        .repartition(reducers, "slab", "copy")
+        .mapInArrow(reduce, schema)
+    )
 
 
 def _add_slabs(head: np.ndarray, slabs: pa.Array | pa.ChunkedArray) -> None:

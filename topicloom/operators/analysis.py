@@ -21,6 +21,7 @@ from topicloom.functions.tokens import (
 from topicloom.operators.cutting import HAN_NUMERALS
 from topicloom.operators.segmentation import segment, segment_by_context
 from topicloom.operators.terms import DOC_KEY
+from topicloom.operators.vocabulary import vectorize
 from topicloom.operators.word_sets import MAIN, MEASURE, STOP, USER, Lexicon, WordSet
 
 ANY_NUMBER = f"[0-9][0-9,.]*|[{HAN_NUMERALS}]+"
@@ -71,6 +72,13 @@ class Analyzer:
         """The model-ready tokens of documents that are unique by ``key``."""
         return self.analyze_counting(documents, key).drop("n_words")
 
+    def for_scoring(
+        self, documents: DataFrame, vocabulary: DataFrame, key: Sequence[str] = DOC_KEY
+    ) -> DataFrame:
+        """What a model scores: the tokens, or vectors over its vocabulary if repeats count."""
+        tokens = self.analyze(documents, key)
+        return tokens if self.distinct else vectorize(tokens, vocabulary, binary=False)
+
 
 def merge_quantities(
     documents: DataFrame,

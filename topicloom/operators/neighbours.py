@@ -55,8 +55,8 @@ def similar_documents(
     documents = materialize(scorable(weighted).select("doc_id", point.alias("point")))
     # One more than asked for, since a document finds itself. Further copies are nobody's nearest.
     wanted = count + 1
-    members = materialize(top_per_group(documents, ["point"], ["doc_id"], wanted))
-    members = members.withColumn("cell", F.lit(0).cast("long"))
+    members = top_per_group(documents, ["point"], ["doc_id"], wanted)
+    members = materialize(members.withColumn("cell", F.lit(0).cast("long")))
 
     levels = _cut_space(members, k, cell_size)
     for cuts in levels:

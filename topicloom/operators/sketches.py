@@ -16,6 +16,8 @@ _REGISTER_BITS = 14
 _RANK_ACCURACY = 2_000
 # A frequent-items sketch with m counters is off by at most 3.5 / m of all occurrences.
 _COUNTER_FACTOR = 3.5
+# Those sketches are large, so the tasks' are merged in this many groups before they all meet.
+_MERGING_LANES = 256
 
 
 def approx_vocabulary_size(documents: DataFrame, group: str = "source") -> DataFrame:
@@ -49,10 +51,15 @@ def approx_frequent_terms(
         raise ValueError("max_error must be positive and below min_share")
     listed = math.ceil(1 / (min_share - max_error))
     counters = max(listed, math.ceil(_COUNTER_FACTOR / max_error))
+    sketch = F.expr(f"approx_top_k_accumulate(term, {counters})")
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {listed})"
     return (
         explode_terms(documents, "tokens")
         .where(~is_stop_word(F.col("term")))
-        .selectExpr(f"approx_top_k(term, {listed}, {counters}) AS top", "count(*) AS n_total")
+        .groupBy(F.spark_partition_id() % _MERGING_LANES)
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("n").alias("n_total"))
         .selectExpr("inline(top) AS (term, approx_n)", "n_total")
         .where(f"approx_n >= {min_share}BD * n_total")
     )

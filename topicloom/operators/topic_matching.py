@@ -1,8 +1,4 @@
-"""Matching the topics of different models, whose topic numbers and vocabularies are unrelated.
-
-Topics are compared by the Bhattacharyya coefficient of their term distributions: the sum over terms
-of the square root of the two weights' product, which is 1 for equal and 0 for disjoint topics.
-"""
+"""Matching the topics of different models, whose topic numbers and vocabularies are unrelated."""
 
 from __future__ import annotations
 
@@ -11,20 +7,24 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import array_of
+from topicloom.functions.arrays import array_of, array_sum
 from topicloom.functions.mixtures import for_ranking
+from topicloom.operators.joins import lookup_join
 from topicloom.operators.topics import top_term_lists
 from topicloom.runtime.limits import collect_listing
 from topicloom.runtime.storage import materialize
 
+LINK_SIMILARITY = 0.3
+
 _SIMILARITY = "least(coalesce(try_divide(product, sqrt(total_a * total_b)), 0), 1) AS similarity"
 
 
 def align_topics(model_terms: DataFrame) -> DataFrame:
     """The ``similarity`` of every two topics of different models, and each topic's best matches.
 
-    Each term becomes one row of the square roots of its masses under all models. The similarities
-    are then the sums of products of that table's columns, which one aggregation gives.
+    It is the Bhattacharyya coefficient: the sum over terms of the square root of the two weights'
+    product. Each term becomes one row of the square roots of its masses under all models, so that
+    one aggregation gives the sums of products of all columns.
     """
     sizes = model_terms.groupBy("model_name").agg(F.max(F.size("mass")))
     models = dict(sorted(collect_listing(sizes, "models")))
@@ -78,18 +78,20 @@ def match_term_lists(topics: DataFrame, model: str, other: str) -> DataFrame:
 
 
 def topic_lineage(
-    terms: DataFrame, k: int, min_similarity: float = 0.5, n_terms: int = 10
+    terms: DataFrame, k: int, min_similarity: float = LINK_SIMILARITY, n_terms: int = 10
 ) -> DataFrame:
     """Follow topics through a series of models, given as ``(period, term, mass)`` rows.
 
     Periods are consecutive integers. Two topics of neighbouring periods are linked if they are at
-    least ``min_similarity`` alike. A topic's ``origin`` is ``born`` without a parent, ``merged``
-    with several, ``split`` if its one parent has other children, else ``continued``. Its ``fate``
-    is ``died``, ``split``, ``merged`` or ``continued`` likewise. Either is null where there is no
-    model on that side to compare with.
+    least ``min_similarity`` alike. That is the cosine of their terms' weights in excess of their
+    periods' overall frequencies, so words common to all topics link none of them.
+
+    A topic's ``origin`` is ``born`` without a parent, ``merged`` with several, ``split`` if its one
+    parent has other children, else ``continued``. Its ``fate`` is ``died``, ``split``, ``merged``
+    or ``continued`` likewise. Either is null where that side has no model to compare with.
     """
-    topics = materialize(top_term_lists(terms, n_terms, ["period"]))
-    pairs = _consecutive_similarities(terms, topics, k)
+    topics = top_term_lists(terms, n_terms, ["period"])
+    pairs = _consecutive_similarities(terms, k)
     linked = F.col("similarity") >= min_similarity
     pairs = materialize(
         pairs.withColumns(
@@ -122,17 +124,27 @@ def topic_lineage(
     )
 
 
-def _consecutive_similarities(terms: DataFrame, topics: DataFrame, k: int) -> DataFrame:
+def _consecutive_similarities(terms: DataFrame, k: int) -> DataFrame:
     """The similarity of each ``topic_b`` of a period to each ``topic_a`` of the period before."""
-    earlier = terms.selectExpr("period + 1 AS period", "term", "mass AS earlier_mass")
+    totals = terms.groupBy("period").agg(array_of("sum(mass[{}])", range(k)).alias("totals"))
+    excess = array_of("greatest(try_divide(mass[{0}], totals[{0}]) - overall, 0)", range(k))
+    excesses = materialize(
+        lookup_join(terms, materialize(totals), "period", spread_by=["term"])
+        .withColumn("overall", array_sum(F.col("mass")) / array_sum(F.col("totals")))
+        .select("period", "term", excess.alias("excess"))
+    )
+    earlier = excesses.selectExpr("period + 1 AS period", "term", "excess AS earlier")
     products = (
-        terms.join(earlier, ["period", "term"])
-        .select("period", "mass", F.posexplode("earlier_mass").alias("topic_a", "earlier"))
+        excesses.join(earlier, ["period", "term"])
+        .select("period", "excess", F.posexplode("earlier").alias("topic_a", "earlier"))
         .groupBy("period", "topic_a")
-        .agg(array_of("sum(sqrt(earlier * mass[{}]))", range(k)).alias("products"))
+        .agg(array_of("sum(earlier * excess[{}])", range(k)).alias("products"))
+    )
+    squares = excesses.groupBy("period").agg(
+        array_of("sum(excess[{0}] * excess[{0}])", range(k)).alias("squares")
     )
-    left = topics.selectExpr("period + 1 AS period", "topic AS topic_a", "topic_mass AS total_a")
-    right = topics.selectExpr("period", "topic AS topic_b", "topic_mass AS total_b")
+    left = squares.selectExpr("period + 1 AS period", "posexplode(squares) AS (topic_a, total_a)")
+    right = squares.selectExpr("period", "posexplode(squares) AS (topic_b, total_b)")
     return (
         left.join(products, ["period", "topic_a"], "left")
         .withColumn("products", F.coalesce("products", F.lit([0.0] * k)))

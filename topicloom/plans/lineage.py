@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from topicloom.lda.grouped import save_group_models, train_per_group
 from topicloom.lda.settings import LdaSettings
-from topicloom.operators.topic_matching import topic_lineage
+from topicloom.operators.topic_matching import LINK_SIMILARITY, topic_lineage
 
 
 def quarterly_lineage(
     documents: DataFrame,
     output: str,
     settings: LdaSettings = LdaSettings(iterations=50),
-    min_similarity: float = 0.5,
+    min_similarity: float = LINK_SIMILARITY,
 ) -> DataFrame:
     """Fit a model per calendar quarter of ``published_at``, save them, and link their topics.
 

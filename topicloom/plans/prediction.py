@@ -12,7 +12,6 @@ from topicloom.lda.inference import infer_mixtures
 from topicloom.lda.model import TopicModel
 from topicloom.operators.analysis import Analyzer
 from topicloom.operators.topics import top_terms
-from topicloom.operators.vocabulary import vectorize
 from topicloom.runtime.versions import VersionedFolder
 
 WORDS_PER_TOPIC = 20
@@ -39,9 +38,7 @@ def predict_texts(
     model: TopicModel, texts: DataFrame, analyzer: Analyzer, output: str, sort: bool = False
 ) -> Prediction:
     """Analyse and score ``(doc_id, text)`` rows; publish both tables in ``<output>/prediction``."""
-    documents = analyzer.analyze(texts)
-    if not analyzer.distinct:
-        documents = vectorize(documents, model.vocabulary, binary=False)
+    documents = analyzer.for_scoring(texts, model.vocabulary)
     with VersionedFolder(texts.sparkSession, f"{output}/prediction").publish() as version:
         for name, table in predict(model, documents, sort)._asdict().items():
             version.write_table(table, name)

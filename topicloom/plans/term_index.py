@@ -6,15 +6,15 @@ that are newer than the stored ones, and turns them into changes of the terms' c
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.functions.tokens import distinct_tokens
 from topicloom.operators.analysis import Analyzer
 from topicloom.operators.terms import explode_terms
-from topicloom.operators.vocabulary import number_terms
+from topicloom.operators.vocabulary import build_vocabulary, number_terms
 from topicloom.runtime.storage import materialize
 from topicloom.sources.corpus_store import PUT, as_puts, newest_versions, version_order
 from topicloom.sources.upserts import KeyedTable, UpsertStore, summed_table
@@ -57,25 +57,29 @@ class StoredVocabulary:
         """Store the first vocabulary, numbered by falling document count."""
         if self._store.last_load():
             raise FileExistsError("the vocabulary exists already; refresh it instead")
-        self._apply(as_puts(articles), "n")
+        texts = as_puts(articles).select("doc_id", "modified_at", "event_id", "text")
+        analyzed = _with_terms(texts, self._analyzer)
+        vocabulary = build_vocabulary(analyzed)
+        terms = vocabulary.selectExpr("term", "term_id", "n AS n_before", "n AS n_after")
+        self._store.upsert({"articles": analyzed, "terms": terms}, size=vocabulary.count())
 
     def refresh(self, feed: DataFrame) -> None:
         """Update the counts. New terms take the next ids; a repeated feed does nothing."""
-        self._apply(feed, "0L")
+        size = self._store.last_load().get("size", 0)
+        articles, changes = _term_changes(self._store, feed, self._analyzer)
+        changes = materialize(changes.join(self._store.keys("terms"), "term", "left"))
+        new = number_terms(changes.where(F.isnull("term_id")).drop("term_id"), first_id=size)
+        numbered = changes.dropna(subset="term_id").unionByName(new)
+        terms = numbered.selectExpr("term", "term_id", "0L AS n_before", "n AS n_after")
+        self._store.upsert({"articles": articles, "terms": terms}, size=size + new.count())
 
     def read(self) -> DataFrame:
         """``(term, term_id, n_before, n_after)``: the counts at creation and now."""
         return self._store.read("terms").where("n_before > 0 OR n_after > 0")
 
-    def _apply(self, versions: DataFrame, n_before: str) -> None:
-        articles, changes = _term_changes(self._store, versions, self._analyzer)
-        ids = self._store.keys("terms")
-        changes = materialize(changes.join(ids, "term", "left"))
-        size = self._store.last_load().get("size", 0)
-        new = number_terms(changes.where(F.isnull("term_id")).drop("term_id"), first_id=size)
-        terms = changes.dropna(subset="term_id").unionByName(new)
-        counts = terms.selectExpr("term", "term_id", f"{n_before} AS n_before", "n AS n_after")
-        self._store.upsert({"articles": articles, "terms": counts}, size=size + new.count())
+
+def _with_terms(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+    return materialize(replace(analyzer, distinct=True).analyze(texts))
 
 
 def _term_changes(
@@ -90,8 +94,7 @@ def _term_changes(
     winners = newest.join(stored, "doc_id", "left").where(
         F.isnull("stored") | (version_order() > F.col("stored"))
     )
-    analyzed = analyzer.analyze(winners.drop("stored"))
-    changed = materialize(analyzed.withColumn("tokens", distinct_tokens(F.col("tokens"))))
+    changed = _with_terms(winners.drop("stored"), analyzer)
     signed = changed.selectExpr("stack(2, 1L, tokens, -1L, old_tokens) AS (sign, tokens)")
     changes = explode_terms(signed, "tokens", "sign").groupBy("term").agg(F.sum("sign").alias("n"))
     return changed.drop("old_tokens"), changes.where("n != 0")

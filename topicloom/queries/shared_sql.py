@@ -139,23 +139,34 @@ def folded_in(tokens: str = "tokens", models: str = "model_name = 'news_em'") ->
         (mass + beta - 1) / (total + size * (beta - 1)) AS phi
     FROM (SELECT DISTINCT doc_id, term FROM {tokens})
     JOIN cells USING (term) JOIN saved_models USING (model_name) WHERE {models}
-), folding(step, model_name, doc_id, topic, n) AS (
-    SELECT 0, model_name, doc_id, topic, count(*) / any_value(k) FROM entries GROUP BY 2, 3, 4
+), known AS MATERIALIZED (
+    SELECT model_name, doc_id, list(phi ORDER BY topic) AS phis,
+        list(extra ORDER BY topic) AS extras
+    FROM entries GROUP BY model_name, doc_id, term
+), bags AS MATERIALIZED (
+    SELECT model_name, doc_id, extras, by_term,
+        list_transform(extras, lambda e, t: list_transform(by_term, lambda p: p[t])) AS by_topic
+    FROM (SELECT model_name, doc_id, extras, list(phis) AS by_term FROM known GROUP BY ALL)
+), folding(step, model_name, doc_id, counts) AS (
+    SELECT 0, model_name, doc_id, list_transform(extras, lambda e: len(by_term) / len(extras))
+    FROM bags
     UNION ALL
-    SELECT step + 1, model_name, doc_id, topic, sum(share) FROM (
-        SELECT *, phi * (n + extra)
-            / sum(phi * (n + extra)) OVER (PARTITION BY model_name, doc_id, term) AS share
-        FROM folding JOIN entries USING (model_name, doc_id, topic) WHERE step < 20
-    ) GROUP BY step, model_name, doc_id, topic
+    SELECT step + 1, model_name, doc_id,
+        list_transform(by_topic, lambda phis, t: smoothed[t] * list_inner_product(phis, scales))
+    FROM (
+        SELECT *, list_transform(by_term, lambda p: 1 / list_inner_product(p, smoothed)) AS scales
+        FROM (SELECT *, list_transform(counts, lambda n, t: n + extras[t]) AS smoothed
+              FROM folding JOIN bags USING (model_name, doc_id) WHERE step < 20)
+    )
 ), fitted AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY model_name, doc_id ORDER BY round(weight, 9) DESC, topic)::INT AS rank
+    SELECT *, n / n_known AS weight, (n + extra) / (n_known + all_extras) AS theta,
+        row_number() OVER (
+            PARTITION BY model_name, doc_id ORDER BY round(weight, 9) DESC, topic)::INT AS rank
     FROM (
-        SELECT model_name, doc_id, topic, n, alpha[topic + 1] - 1 AS extra,
-            round(sum(n) OVER document)::INT AS n_known, n / n_known AS weight,
-            (n + extra) / sum(n + extra) OVER document AS theta
-        FROM folding JOIN saved_models USING (model_name) WHERE step = 20
-        WINDOW document AS (PARTITION BY model_name, doc_id)
+        SELECT model_name, doc_id, (generate_subscripts(counts, 1) - 1)::INT AS topic,
+            unnest(counts) AS n, unnest(extras) AS extra, len(by_term)::INT AS n_known,
+            list_sum(extras) AS all_extras
+        FROM folding JOIN bags USING (model_name, doc_id) WHERE step = 20
     )
 ), entry_fits AS (
     SELECT model_name, doc_id, term, sum(phi * theta) AS probability

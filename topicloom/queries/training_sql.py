@@ -3,26 +3,37 @@
 from topicloom.queries.shared_sql import FOLDED_DOCUMENTS
 
 
-def _iterations(last: int) -> str:
-    """``joint`` is ``phi * theta`` by iteration, document, known term and topic."""
+def _iterations(goes_on: str) -> str:
+    """``joint`` is ``phi * theta`` by iteration, document, known term and topic.
+
+    ``earlier`` is the log-likelihood of the iteration before, and ``goes_on`` the condition on
+    ``iteration``, ``earlier`` and ``likelihood`` for one more.
+    """
     return f"""{FOLDED_DOCUMENTS},
-iterations(iteration, doc_id, term, topic, extra, beta, size, joint) AS (
-    SELECT 0, doc_id, term, topic, extra, beta, size,
-        phi * (n / k + extra) / (n + sum(extra) OVER (PARTITION BY doc_id, term))
+iterations(iteration, earlier, doc_id, term, topic, k, extra, beta, size, length, joint) AS (
+    SELECT 0, NULL::DOUBLE, doc_id, term, topic, k, extra, beta, size,
+        n + sum(extra) OVER (PARTITION BY doc_id, term) AS length, phi * (n / k + extra) / length
     FROM (SELECT *, count(*) OVER (PARTITION BY doc_id, topic) AS n FROM entries)
-    UNION ALL
-    SELECT iteration + 1, doc_id, term, topic, extra, beta, size,
-        (sum(share) OVER (PARTITION BY term, topic) + beta - 1)
-            / (sum(share) OVER (PARTITION BY topic) + size * (beta - 1))
-            * (sum(share) OVER (PARTITION BY doc_id, topic) + extra)
-            / (sum(share) OVER (PARTITION BY doc_id) + sum(extra) OVER (PARTITION BY doc_id, term))
-    FROM (SELECT *, joint / sum(joint) OVER (PARTITION BY doc_id, term) AS share
-          FROM iterations WHERE iteration < {last})
+    UNION ALL (
+        WITH norms AS (
+            SELECT doc_id, term, sum(joint) AS norm FROM iterations GROUP BY ALL
+        ), shares AS MATERIALIZED (
+            SELECT *, joint / norm AS share, (SELECT fsum(ln(norm)) FROM norms) AS likelihood
+            FROM iterations JOIN norms USING (doc_id, term)
+        )
+        SELECT iteration + 1, likelihood, doc_id, term, topic, k, extra, beta, size, length,
+            (mass + beta - 1) / (total + size * (beta - 1)) * (n + extra) / length
+        FROM shares
+        JOIN (SELECT term, topic, sum(share) AS mass FROM shares GROUP BY ALL) USING (term, topic)
+        JOIN (SELECT doc_id, topic, sum(share) AS n FROM shares GROUP BY ALL) USING (doc_id, topic)
+        JOIN (SELECT topic, sum(share) AS total FROM shares GROUP BY ALL) USING (topic)
+        WHERE {goes_on}
+    )
 )"""
 
 
 CONTINUED_MASSES = f"""
-{_iterations(19)},
+{_iterations("iteration < 19")},
 shares AS (
     SELECT term, topic, joint / sum(joint) OVER (PARTITION BY doc_id, term) AS share
     FROM iterations WHERE iteration = 19
@@ -32,7 +43,7 @@ FROM cells LEFT JOIN shares USING (term, topic) WHERE model_name = 'news_em' GRO
 """
 
 LEARNING_CURVE = f"""
-{_iterations(50)},
+{_iterations("iteration < 50 AND coalesce(abs(likelihood / earlier - 1) >= 0.0001, true)")},
 curve AS (
     SELECT iteration, fsum(ln(probability)) AS log_likelihood,
         abs(log_likelihood / lag(log_likelihood) OVER (ORDER BY iteration) - 1) AS relative_change,

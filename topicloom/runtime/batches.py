@@ -8,16 +8,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
+_SPLITS_WORTH_COUNTING = 4
+
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; leave larger scans alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    """Give every core a share of a scan that would leave half of them idle; others stay."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= _SPLITS_WORTH_COUNTING * cores:
+        # A file of one large row group has many splits, of which only one holds rows.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, *key) if 2 * splits <= cores else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

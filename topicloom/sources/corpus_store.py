@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.sources.upserts import KeyedTable, UpsertStore
+from topicloom.sources.upserts import COMPACT_AFTER, KeyedTable, UpsertStore
 
 PUT, DELETE = "put", "delete"
 
@@ -49,17 +49,17 @@ class CorpusStore:
     Loads may therefore come in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
         articles = KeyedTable(_SCHEMA, ["doc_id"], newest_versions)
-        self._store = UpsertStore(spark, path, {"articles": articles})
+        self._store = UpsertStore(spark, path, {"articles": articles}, compact_after)
 
     def add_articles(self, articles: DataFrame) -> None:
-        """Load a corpus table, as the first load usually does."""
-        self.apply_feed(as_puts(articles))
+        """Load a table with one row per ``doc_id``, as the first load usually does."""
+        self._store.upsert({"articles": as_puts(articles).select(*_COLUMNS)})
 
     def apply_feed(self, feed: DataFrame) -> None:
         """Merge one load of changes. If it fails, the store stays as it was."""
-        self._store.upsert({"articles": feed.select(*_COLUMNS)})
+        self._store.upsert({"articles": newest_versions(feed.select(*_COLUMNS))})
 
     def articles(self) -> DataFrame:
         """The articles that are not deleted."""

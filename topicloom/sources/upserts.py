@@ -19,6 +19,8 @@ from topicloom.operators.joins import broadcast_if_small, union_all
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.versions import Version, VersionedFolder
 
+COMPACT_AFTER = 32
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -50,7 +52,7 @@ class UpsertStore:
         spark: SparkSession,
         path: str,
         tables: Mapping[str, KeyedTable],
-        compact_after: int = 32,
+        compact_after: int = COMPACT_AFTER,
     ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
@@ -63,13 +65,13 @@ class UpsertStore:
         return version.info if version else {}
 
     def upsert(self, changes: Mapping[str, DataFrame], **info: Any) -> None:
-        """Merge changes into every table, all or nothing, and record ``info`` with them."""
+        """Merge changes, one row per key, into every table at once, and record ``info``."""
         loads = self._loads()
         whole = not loads or len(loads) > self._compact_after
         with self._folder.publish(keep_earlier=not whole, full_copy=whole, **info) as version:
             for name, table in self._tables.items():
                 earlier = [load.table(name) for load in loads] if whole else []
-                version.write_table(_merged(table, [*earlier, table.merge(changes[name])]), name)
+                version.write_table(_merged(table, [*earlier, changes[name]]), name)
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands."""
@@ -81,9 +83,11 @@ class UpsertStore:
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of the keys in a stored table. If they are few, no other row is shuffled."""
-        table = self._tables[name]
-        wanted = broadcast_if_small(keys.select(*table.key))
-        return table.merge(union_all(self._parts(name)).join(wanted, list(table.key), "left_semi"))
+        table, parts = self._tables[name], self._parts(name)
+        if not self.last_load():
+            return parts[0]
+        wanted = broadcast_if_small(keys.select(*table.key).distinct())
+        return table.merge(union_all(parts).join(wanted, list(table.key), "left_semi"))
 
     def _loads(self) -> list[Version]:
         """The last full copy and the loads since, oldest first."""

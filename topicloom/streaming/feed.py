@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,9 +25,20 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) ->
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each put once. There is no watermark, because a repeat may come any time and none is late."""
-    return feed.where(F.col("op") == PUT).dropDuplicates(["event_id"])
+def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+    """The ``event_id`` and further columns of each put, once.
+
+    There is no watermark, because a repeat may come at any time and no event is too late. A stream
+    removes duplicates only after its shuffle, so each task first drops the copies that it holds; an
+    event delivered over and over then does not flood one task.
+    """
+
+    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    puts = feed.where(F.col("op") == PUT).select("event_id", *columns)
+    return puts.mapInArrow(drop_copies, puts.schema).dropDuplicates(["event_id"])
 
 
 class FeedJob(ABC):

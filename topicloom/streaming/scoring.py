@@ -25,16 +25,16 @@ class ArticleScores(FeedJob):
         self._batches = VersionedFolder(spark, f"{folder}/scores")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(feed).select("event_id", "doc_id", "text")
+        return first_deliveries(feed, "doc_id", "text")
 
     def last_batch(self) -> int:
         latest = self._batches.latest()
         return latest.info["batch_id"] if latest else -1
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tokens = self._analyzer.analyze(batch, EVENT_KEY)
+        documents = self._analyzer.for_scoring(batch, self._model.vocabulary, EVENT_KEY)
         with self._batches.publish(keep_earlier=True, batch_id=batch_id) as appended:
-            appended.write_table(infer_mixtures(tokens, self._model, EVENT_KEY))
+            appended.write_table(infer_mixtures(documents, self._model, EVENT_KEY))
 
     def result(self) -> DataFrame:
         """``(event_id, doc_id, n_known, weights)``."""
@@ -59,7 +59,7 @@ class DailyTopicVolume(FeedJob):
         self._store = UpsertStore(spark, f"{folder}/volume", {"volume": volume})
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(feed).selectExpr(
+        return first_deliveries(feed, "modified_at", "arrived_at", "text").selectExpr(
             "event_id",
             "to_date(modified_at) AS day",
             f"arrived_at > modified_at + INTERVAL {self._late_after_hours} HOURS AS is_late",
@@ -70,7 +70,8 @@ class DailyTopicVolume(FeedJob):
         return self._store.last_load().get("batch_id", -1)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weighted = fold_in(self._analyzer.analyze(batch, EVENT_KEY), self._model, EVENT_KEY)
+        documents = self._analyzer.for_scoring(batch, self._model.vocabulary, EVENT_KEY)
+        weighted = fold_in(documents, self._model, EVENT_KEY)
         volume = weighted.groupBy("day", main_topic(F.col("weights")).alias("topic")).agg(
             F.count("*").alias("n_events"), F.count_if("is_late").alias("n_late")
         )

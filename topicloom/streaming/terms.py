@@ -78,7 +78,7 @@ class UnknownTermWatch(FeedJob):
         counted = self._store.lookup("seen", sightings).withColumn("n_docs", F.lit(0))
         changes = sightings.join(counted, ["term", "doc_id"], "left").fillna({"n_docs": 1})
         seen = sightings.select("term", "doc_id")
-        self._store.upsert({"seen": seen, "terms": changes}, batch_id=batch_id)
+        self._store.upsert({"seen": seen, "terms": _merge_watched(changes)}, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """``(term, n_docs, first_event_id, last_day)`` of the terms seen in enough articles."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +25,20 @@ from topicloom.streaming.feed import FeedJob, first_deliveries
 class OnlineTraining(FeedJob):
     """Takes every batch of new puts as one mini-batch, and publishes a model version after each.
 
-    A batch stands for all the text that the model has seen, its first corpus included, so a quiet
-    hour does not shrink the masses. Before the model learns from a batch it is scored on it, which
-    makes the recorded perplexity a held-out one. ``load_model(spark, folder)`` gives the newest.
+    A word counts once per article. A batch stands for all the text that the model has seen, its
+    first corpus included, so a quiet hour does not shrink the masses. Before the model learns from
+    a batch it is scored on it, which makes the recorded perplexity a held-out one.
+    ``load_model(spark, folder)`` gives the newest version.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: TopicModel, analyzer: Analyzer):
         super().__init__(folder)
         model.settings.require(ONLINE, "training on a stream")
-        self._spark, self._analyzer, self._initial = spark, analyzer, model
+        self._spark, self._analyzer, self._initial = spark, replace(analyzer, distinct=True), model
         self._model = load_model_or(model, spark, folder)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(feed).select(F.col("event_id").alias("doc_id"), "text")
+        return first_deliveries(feed, "text").withColumnRenamed("event_id", "doc_id")
 
     def last_batch(self) -> int:
         return -1 if self._model is self._initial else self._model.notes["batch_id"]
@@ -59,13 +63,13 @@ class OnlineTraining(FeedJob):
         )
         self._model = save_model(updated, self._folder, keep_earlier=True)
 
-    def result(self) -> DataFrame:
+    def result(self, newest: int | None = None) -> DataFrame:
         """One row per ``version`` and topic, with its ``top_terms`` and its ``topic_mass``.
 
-        Version 0 is the model that training began with. The later ones have the ``n_docs`` of their
-        batch, and its ``log_perplexity`` under the version before.
+        Version 0 is the model that training began with. The later ones, all or only the ``newest``
+        few, have the ``n_docs`` of their batch and its ``log_perplexity`` under the version before.
         """
-        versions = list(model_versions(self._spark, self._folder).versions())
+        versions = list(islice(model_versions(self._spark, self._folder).versions(), newest))
         tables = {0: self._initial.terms, **{v.number: v.table("terms") for v in versions}}
         terms = union_all(
             table.select(F.lit(number).alias("version"), "term_id", "term", "mass")
