@@ -17,6 +17,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             "spark.driver.memory": "3g",
+            # On so few rows, the JVM's optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

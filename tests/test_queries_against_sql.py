@@ -33,6 +33,7 @@ STATED = {
     text.segment_text: text_sql.MAIN_DICTIONARY_TOKENS,
     text.segment_with_user_words: text_sql.USER_DICTIONARY_TOKENS,
     text.analyze_corpus: text_sql.ANALYZED_TEXTS,
+    text.analyze_with_stop_lists: text_sql.TEXTS_WITHOUT_LISTED_WORDS,
     text.segment_lines: text_sql.ANALYZED_LINES,
     text.distinct_tokens: text_sql.DISTINCT_TOKENS,
     text.is_stop_word: text_sql.STOP_WORD_FLAGS,

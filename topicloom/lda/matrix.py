@@ -3,7 +3,7 @@
 The rows with the lowest term ids, as many as the broadcast limit allows, are the matrix's head and
 go to every task. The rest, the tail, stay a table and reach the documents by a join. Vocabularies
 are numbered by falling frequency, so the head serves most entries and holds every hot term, and the
-join carries rare terms only. A matrix within the limit has no tail and causes no shuffle.
+join carries rare terms only. A matrix within the limit has no tail, and no document is shuffled.
 """
 
 from __future__ import annotations

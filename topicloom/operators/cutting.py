@@ -187,5 +187,5 @@ def _connectors(text: _Text) -> np.ndarray:
     three_digits = at(digit, 1) & at(digit, 2) & at(digit, 3) & ~at(digit, 4)
     thousands = text.among(",") & at(digit, -1) & three_digits
     sign = text.among("[+#]")
-    suffix = sign & at(latin & ~digit, -1)
+    suffix = sign & at(latin & ~digit, -1) & ~at(latin, -2)
     return inner | thousands | suffix | (sign & at(suffix, -1))

@@ -24,7 +24,7 @@ def doc_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indexed_doc_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same mixtures, one row per document, as ``(weight, topic)`` pairs in topic order."""
+    """Every document's mixture in one row, as ``(weight, topic)`` pairs in topic order."""
     tables = Tables(spark, data_dir)
     mixtures = infer_mixtures(tables.token_lists(), tables.model())
     return mixtures.select("doc_id", indexed_topics(F.col("weights")).alias("topics"))

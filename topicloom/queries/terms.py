@@ -46,7 +46,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same without the five commonest terms, which are the corpus's own stop words."""
+    """The vocabulary without its five commonest terms, which are the corpus's own stop words."""
     return vocabulary.build_vocabulary(_documents(spark, data_dir), vocabulary.TOP_TERMS_DROPPED)
 
 

@@ -56,8 +56,14 @@ def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.analyzer.analyze_counting(tables.texts())
 
 
+def analyze_with_stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's model-ready words when the stop lists are applied as well."""
+    tables = Tables(spark, data_dir)
+    return analysis.Analyzer(tables.lexicon, use_stop_lists=True).analyze(tables.texts())
+
+
 def segment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for every line of an article on its own."""
+    """The model-ready words and number of distinct words of every line on its own."""
     tables = Tables(spark, data_dir)
     lines = analysis.explode_lines(tables.texts())
     analyzer = analysis.Analyzer(tables.lexicon, mend_lines=False)

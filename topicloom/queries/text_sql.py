@@ -45,6 +45,12 @@ SELECT doc_id, {_WITHOUT_STOP_WORDS}, count(term)::INT AS n_words
 FROM articles LEFT JOIN terms_all USING (doc_id) GROUP BY doc_id
 """
 
+TEXTS_WITHOUT_LISTED_WORDS = f"""
+WITH {ANALYZED_ARTICLES},
+kept AS (FROM terms ANTI JOIN (FROM words WHERE kind = 'stop') ON word = term)
+SELECT doc_id, {_token_list()} FROM articles LEFT JOIN kept USING (doc_id) GROUP BY doc_id
+"""
+
 ANALYZED_LINES = f"""
 WITH {WORDS},
 numbered AS (

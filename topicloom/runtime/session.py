@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Training builds a plan per iteration; recording every column's call site would slow that.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole job needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Training checkpoints every few iterations; Spark drops the files nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
