@@ -67,6 +67,7 @@ def test_every_file_is_read_and_undecodable_ones_are_quarantined(spark, odd_file
 
 def test_wide_and_deep_trees_are_listed_whole(spark, tmp_path):
     paths = ["top", "d/" * 70 + "deep", *(f"wide/{i}/{j}/f" for i in range(80) for j in "ab")]
+    paths += [f"crowded/{i}{ending}" for i in range(800) for ending in (".txt", "/f")]
     folder = write_files(tmp_path, dict.fromkeys(paths, b"xy"))
     (tmp_path / "empty").mkdir()
     assert sorted(folders.corpus_manifest(spark, folder).collect()) == sorted(

@@ -138,6 +138,13 @@ def test_sums_of_many_tasks_are_added_up_in_several_levels(corpus, configured, m
     assert_same_masses(model, expected)
 
 
+def test_mini_batches_dealt_out_in_advance_give_the_same_fit(corpus, monkeypatch):
+    settings = LdaSettings(k=3, optimizer="online", iterations=3)
+    expected = train(corpus, settings)
+    monkeypatch.setattr("topicloom.lda.online._MAX_REREAD_ENTRIES", 0)
+    assert_same_masses(train(corpus, settings), expected)
+
+
 def test_training_survives_losing_its_cache_and_leaves_none(spark, corpus, short_fit):
     with EmRun.from_random(corpus, [replace(SHORT, checkpoint_interval=10)]) as run:
         for _ in range(3):

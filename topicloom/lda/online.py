@@ -25,7 +25,7 @@ from topicloom.lda.sums import PARTIAL_SUMS, TermSums, add_up, pack_sums
 from topicloom.lda.updates import expected_weights, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.runtime.batches import bounded_batches, record_batch
-from topicloom.runtime.storage import materialize
+from topicloom.runtime.storage import materialize, materialize_by
 
 # Mini-batch number i moves the masses by (LEARNING_OFFSET + i) ** -LEARNING_DECAY of the way.
 LEARNING_OFFSET = 1024
@@ -35,6 +35,8 @@ BASE_BATCH_SHARE = 0.05
 # A mini-batch is a noisy sample anyway, so training need not solve its documents closely.
 TRAINING_TOLERANCE = 1e-4
 
+_MAX_REREAD_ENTRIES = 200_000_000
+
 
 def batch_share(n_entries: int) -> float:
     """The share of the documents in a mini-batch: a twentieth, and more for a tiny corpus."""
@@ -57,10 +59,8 @@ def fit_online(corpus: Corpus, settings: LdaSettings) -> TopicModel:
     draw = f"0.8D + 0.4D * {uniform_sql('term_id', settings.seed, '{}')}"
     start = corpus.vocabulary.withColumn("mass", array_of(draw, range(settings.k)))
     matrix = TermMatrix.from_table(start, corpus.width, settings.k)
-    share, tasks, updates = batch_share(corpus.n_entries), corpus.vectors.rdd.getNumPartitions(), 0
-    for iteration in range(settings.iterations):
-        lot = uniform_sql("doc_id", settings.seed, iteration)
-        batch = corpus.vectors.where(f"{lot} < {share}D")
+    share, updates = batch_share(corpus.n_entries), 0
+    for batch, tasks in _mini_batches(corpus, settings, share):
         sums = _expected_counts(matrix, batch, tasks, settings, TRAINING_TOLERANCE)
         if sums.totals.any():
             updates += 1
@@ -78,6 +78,24 @@ def learn_batch(model: TopicModel, vectors: DataFrame, scale: float, **notes: An
     return TopicModel(settings, matrix.with_mass(model.vocabulary), matrix, updates, notes)
 
 
+def _mini_batches(
+    corpus: Corpus, settings: LdaSettings, share: float
+) -> Iterator[tuple[DataFrame, int]]:
+    """Each iteration's own draw from all documents, with its number of partitions.
+
+    A large corpus is dealt out to all its draws in one pass, so that no iteration reads it whole.
+    """
+    iterations = range(settings.iterations)
+    is_drawn = f"{uniform_sql('doc_id', settings.seed, '{}')} < {share}D"
+    if corpus.n_entries <= _MAX_REREAD_ENTRIES:
+        tasks = corpus.vectors.rdd.getNumPartitions()
+        return ((corpus.vectors.where(is_drawn.format(i)), tasks) for i in iterations)
+    draws = F.expr(f"explode(filter(sequence(0, {iterations[-1]}), i -> {is_drawn.format('i')}))")
+    dealt = materialize_by(corpus.vectors.withColumn("draw", draws), "draw")
+    batches = (dealt.where(f"draw = {i}") for i in iterations)
+    return ((batch, batch.rdd.getNumPartitions()) for batch in batches)
+
+
 def _move_towards(
     matrix: TermMatrix, sums: TermMatrix, scale: float, settings: LdaSettings, update: int
 ) -> TermMatrix:

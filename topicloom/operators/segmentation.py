@@ -102,7 +102,13 @@ def _cut_with_words(
 
 def _cut_with_broadcast(documents: DataFrame, dictionary: Levels, cut: Cut) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(dictionary)
-    return _with_tokens(documents, lambda batch: {"tokens": cut(batch["text"], shared.value)})
+
+    def cut_with_all_words(batch: pa.RecordBatch) -> Columns:
+        return {"tokens": cut(batch["text"], shared.value)}
+
+    # Every call hashes the dictionary anew, so a large one should meet more text at a time.
+    budget = max(_BYTES_AT_A_TIME, 2 * sum(len(prefixes) for prefixes, _ in dictionary))
+    return _with_tokens(documents, cut_with_all_words, budget)
 
 
 def _cut_with_join(
@@ -113,18 +119,14 @@ def _cut_with_join(
         return {"tokens": cut(batch["text"], index_words(words.to_pylist(), word_costs.to_numpy()))}
 
     with_words = documents.join(_words_in_texts(documents, costs, key), list(key), "left")
-    return _with_tokens(with_words, cut_with_own_words)
+    return _with_tokens(with_words, cut_with_own_words, _BYTES_AT_A_TIME)
 
 
-def _with_tokens(documents: DataFrame, cut: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
-    return derive_columns(
-        documents,
-        cut,
-        "tokens array<string>",
-        dropped=["text", "_words"],
-        sized_by="text",
-        budget=_BYTES_AT_A_TIME,
-    )
+def _with_tokens(
+    documents: DataFrame, cut: Callable[[pa.RecordBatch], Columns], budget: int
+) -> DataFrame:
+    added, dropped = "tokens array<string>", ["text", "_words"]
+    return derive_columns(documents, cut, added, dropped=dropped, sized_by="text", budget=budget)
 
 
 def _words_in_texts(documents: DataFrame, costs: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def update_by_month(
     model = load_model_or(model, spark, output)
     dated = documents.select("doc_id", month_of("published_at").alias("month"), "tokens")
     known = vectorize(dated.dropna(subset="month"), model.vocabulary).where("size(indices) > 0")
-    vectors = materialize_by(known, "month", "doc_id")
+    vectors = materialize_by(known, "month")
     sizes = dict(collect_listing(vectors.groupBy("month").count(), "months"))
 
     last_applied = date.fromisoformat(model.notes.get("last_month", date.min.isoformat()))

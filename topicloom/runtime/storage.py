@@ -37,12 +37,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_by(rows: DataFrame, part: str, within: str) -> DataFrame:
-    """Like :func:`materialize`, but a filter on the column ``part`` reads only its own files.
-
-    The column ``within`` splits a large part among several tasks.
-    """
+def materialize_by(rows: DataFrame, part: str) -> DataFrame:
+    """Like :func:`materialize`, but a filter on the column ``part`` reads only its own files."""
     spark = rows.sparkSession
     path = scratch_path(spark, part)
-    materialize(rows).repartitionByRange(part, within).write.partitionBy(part).parquet(path)
+    # Rebalancing gathers each part into files of a good size, and splits the large parts.
+    rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

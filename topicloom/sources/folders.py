@@ -7,9 +7,11 @@ hold the whole listing in one process. Here the executors list and read, and eve
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +27,7 @@ from topicloom.runtime.versions import publish_table
 OK, NOT_UTF8 = "ok", "not_utf8"
 
 _FOLDERS_PER_VISIT = 64
+_NAMES_AT_A_TIME = 1024
 _BYTES_PER_TASK = 128 << 20
 _BYTES_AT_A_TIME = 16 << 20
 _OPENING_COST_BYTES = 16 << 10
@@ -125,11 +128,29 @@ def _explore(files: fs.FileSystem, root: str, start: str) -> Iterator[pa.RecordB
     schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64()})
     waiting, visits = deque([start]), 0
     while waiting and visits + len(waiting) <= _FOLDERS_PER_VISIT:
-        parent, visits, found = waiting.popleft(), visits + 1, []
-        for entry in files.get_file_info(fs.FileSelector(f"{root}/{parent}")):
-            if entry.is_file:
-                found.append({"path": parent + entry.base_name, "n_bytes": entry.size})
-            elif entry.type == fs.FileType.Directory:
-                waiting.append(f"{parent}{entry.base_name}/")
-        yield pa.RecordBatch.from_pylist(found, schema)
+        parent, visits = waiting.popleft(), visits + 1
+        children = _children(files, f"{root}/{parent}")
+        while some := list(islice(children, _NAMES_AT_A_TIME)):
+            rows = [{"path": parent + name, "n_bytes": size} for name, size in some]
+            if len(waiting) <= _FOLDERS_PER_VISIT:
+                waiting += [row["path"] for row in rows if row["n_bytes"] is None]
+                rows = [row for row in rows if row["n_bytes"] is not None]
+            yield pa.RecordBatch.from_pylist(rows, schema)
     yield pa.RecordBatch.from_pylist([{"path": path} for path in waiting], schema)
+
+
+def _children(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """A folder's files with their sizes, and its folders with a final slash.
+
+    A mounted folder is streamed, however full it is; Arrow lists other stores in one piece.
+    """
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_file():
+                    yield entry.name, entry.stat().st_size
+                elif entry.is_dir():
+                    yield f"{entry.name}/", None
+    else:
+        for info in files.get_file_info(fs.FileSelector(folder)):
+            yield (info.base_name, info.size) if info.is_file else (f"{info.base_name}/", None)
