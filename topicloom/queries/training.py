@@ -70,14 +70,12 @@ def count_matrix_online_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_em(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of a model fitted by expectation-maximisation with the default settings."""
-    model = training.train(_corpus(spark, data_dir))
-    return model.cells().select("term_id", "term", "n", "topic", "mass", "weight")
+    return _trained_matrix(spark, data_dir, LdaSettings())
 
 
 def train_online(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of a model fitted from mini-batches of a twentieth of the corpus."""
-    model = training.train(_corpus(spark, data_dir), LdaSettings(optimizer=ONLINE))
-    return model.cells().select("term_id", "term", "n", "topic", "mass", "weight")
+    return _trained_matrix(spark, data_dir, LdaSettings(optimizer=ONLINE))
 
 
 def refit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +168,13 @@ def _corpus(spark: SparkSession, data_dir: str) -> Corpus:
     return Corpus.from_tokens(Tables(spark, data_dir).token_lists())
 
 
+def _trained_matrix(spark: SparkSession, data_dir: str, settings: LdaSettings) -> DataFrame:
+    """Train, and save the model together with the record of how well it fits."""
+    model = training.train(_corpus(spark, data_dir), settings)
+    saved = save_model(model, scratch_path(spark, "model"))
+    return saved.cells().select("term_id", "term", "n", "topic", "mass", "weight")
+
+
 def _without_stop_words(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     documents = Tables(spark, data_dir).token_lists(column)
     return documents.withColumn("tokens", drop_stop_words(F.col("tokens")))
