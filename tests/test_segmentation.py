@@ -7,13 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.building import column_of, lexicon_of, texts_of
+from tests.building import column_of, documents_of, lexicon_of, texts_of
 from tests.comparing import rows_of, table_rows
 from topicloom.functions.tokens import STOP_WORDS
-from topicloom.operators.analysis import Analyzer
+from topicloom.operators.analysis import Analyzer, merge_quantities
 from topicloom.operators.cutting import cut_cheapest, cut_longest, index_words
 from topicloom.operators.segmentation import segment, segment_by_context
-from topicloom.operators.word_sets import MAIN, USER
+from topicloom.operators.word_sets import MAIN, MEASURE, USER
 from topicloom.queries import text
 from topicloom.sources.tables import Tables
 
@@ -64,6 +64,12 @@ def test_without_a_dictionary_han_falls_into_characters(spark):
     ]
 
 
+def test_quantities_join_across_null_tokens(spark):
+    documents = documents_of(spark, [["a", None, "17", None, "日", "日", None], None])
+    merged = merge_quantities(documents, lexicon_of(spark, measure=["日"]).words(MEASURE))
+    assert column_of(merged) == [["a", "17日", "日"], []]
+
+
 def test_there_are_38_built_in_stop_words():
     assert len(set(STOP_WORDS)) == len(STOP_WORDS) == 38
 

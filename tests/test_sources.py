@@ -2,6 +2,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from tests.building import documents_of, masses_of
 from tests.comparing import table_rows
@@ -77,6 +78,14 @@ def test_wide_and_deep_trees_are_listed_whole(spark, tmp_path):
     assert folders.scan_corpus(spark, str(tmp_path / "empty")).collect() == []
 
 
+def test_a_store_that_is_not_mounted_is_read_through_arrow(spark, odd_files, tmp_path, monkeypatch):
+    folder = write_files(tmp_path / "bucket", odd_files)
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(folders, "open_location", {f"file:{folder}": (store, "bucket")}.get)
+    files = folders.read_files(spark, folder).collect()
+    assert {file.path: file.content for file in files} == odd_files
+
+
 def test_lines_keep_their_numbers_across_splits(spark, configured, tmp_path):
     lines = {name: [f"{name} {i}" * (i % 3) for i in range(1, 300)] for name in ("a", "b/c")}
     folder = write_files(tmp_path, {name: "\r\n".join(own).encode() for name, own in lines.items()})

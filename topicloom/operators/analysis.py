@@ -17,6 +17,7 @@ from topicloom.functions.tokens import (
     drop_stop_words,
     follows_number,
     join_flagged,
+    present_tokens,
 )
 from topicloom.operators.cutting import HAN_NUMERALS
 from topicloom.operators.segmentation import segment, segment_by_context
@@ -52,9 +53,9 @@ class Analyzer:
         measures = self.lexicon.words(MEASURE)
         if self.by_context:
             cut = segment_by_context(documents, self.lexicon.words(MAIN, USER, MEASURE), key)
-            return merge_quantities(cut, measures, key, ANY_NUMBER)
+            return _join_measures(cut, measures, key, ANY_NUMBER)
         cut = segment(documents, self.lexicon.words(MAIN, USER), key)
-        return merge_quantities(cut, measures, key)
+        return _join_measures(cut, measures, key, WHOLE_NUMBER)
 
     def analyze_counting(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
         """As :meth:`analyze`, with ``n_words``: the distinct words, built-in stop words too."""
@@ -81,22 +82,14 @@ class Analyzer:
 
 
 def merge_quantities(
-    documents: DataFrame,
-    measures: WordSet,
-    key: Sequence[str] = DOC_KEY,
-    number: str = WHOLE_NUMBER,
+    documents: DataFrame, measures: WordSet, key: Sequence[str] = DOC_KEY
 ) -> DataFrame:
-    """Make one token of a number and the measure word after it, such as 17 and 日.
+    """Make one token of a whole number and the measure word after it, such as 17 and 日.
 
-    The token lists must hold no nulls. Joins go from the left, and no token joins twice.
+    Null tokens are dropped first. Joins go from the left, and no token joins twice.
     """
-    tokens = F.col("tokens")
-    joins = follows_number(tokens, F.col("_is_measure"), number)
-    # Two joins can only compete for a token if some measure word is itself a number.
-    if measures.words is None or any(re.fullmatch(number, word) for word in measures.words):
-        joins = alternate_flags(joins)
-    flagged = measures.flag(documents, tokens, "_is_measure", key)
-    return flagged.withColumn("tokens", join_flagged(tokens, joins)).drop("_is_measure")
+    present = documents.withColumn("tokens", present_tokens(F.col("tokens")))
+    return _join_measures(present, measures, key, WHOLE_NUMBER)
 
 
 def drop_listed_words(
@@ -114,3 +107,15 @@ def explode_lines(documents: DataFrame) -> DataFrame:
     kept = documents.drop("text").columns
     lines = documents.select(*kept, F.posexplode(split_lines(F.col("text"))).alias("place", "text"))
     return lines.select(*kept, (F.col("place") + 1).alias("line_no"), "text")
+
+
+def _join_measures(
+    documents: DataFrame, measures: WordSet, key: Sequence[str], number: str
+) -> DataFrame:
+    tokens = F.col("tokens")
+    joins = follows_number(tokens, F.col("_is_measure"), number)
+    # Two joins can only compete for a token if some measure word is itself a number.
+    if measures.words is None or any(re.fullmatch(number, word) for word in measures.words):
+        joins = alternate_flags(joins)
+    flagged = measures.flag(documents, tokens, "_is_measure", key)
+    return flagged.withColumn("tokens", join_flagged(tokens, joins)).drop("_is_measure")

@@ -12,7 +12,7 @@ from topicloom.lda import likelihood
 from topicloom.lda.inference import fold_in
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM
-from topicloom.operators import model_checks
+from topicloom.operators import model_quality
 from topicloom.operators.joins import union_named
 from topicloom.operators.shares import month_of
 from topicloom.operators.topic_matching import align_topics
@@ -36,7 +36,7 @@ def topic_section_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each ``em`` model's main topics agree with the sections that editors chose."""
     return _per_em_model(
         Tables(spark, data_dir),
-        lambda documents, model: model_checks.section_agreement(fold_in(documents, model)),
+        lambda documents, model: model_quality.section_agreement(fold_in(documents, model)),
         "section",
     )
 
@@ -60,21 +60,21 @@ def log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the ten heaviest words of every saved topic occur in the same documents."""
     tables = Tables(spark, data_dir)
-    return model_checks.topic_coherence(tables.read("segmented_docs"), tables.model_terms())
+    return model_quality.topic_coherence(tables.read("segmented_docs"), tables.model_terms())
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's articles every saved model's vocabulary still knows."""
     tables = Tables(spark, data_dir)
     articles = tables.analyzed_articles("modified_at").withColumn("month", month_of("modified_at"))
-    return model_checks.vocabulary_coverage(articles, tables.model_terms())
+    return model_quality.vocabulary_coverage(articles, tables.model_terms())
 
 
 def poorly_explained_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five documents of each source that the model explains worst: signs of missing topics."""
     tables = Tables(spark, data_dir)
     likelihoods = likelihood.document_likelihoods(tables.token_lists("source"), tables.model())
-    return model_checks.worst_explained(likelihoods)
+    return model_quality.worst_explained(likelihoods)
 
 
 def align_model_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def model_assignment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", topic.alias("old_topic"), F.col("kept").alias("tokens")
     )
     both = fold_in(old, tables.model()).withColumn("new_topic", topic)
-    return model_checks.assignment_shift(both)
+    return model_quality.assignment_shift(both)
 
 
 def _per_em_model(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.operators import lexicon_checks
+from topicloom.operators import lexicon_tuning
 from topicloom.operators.segmentation import segment
 from topicloom.operators.word_sets import MAIN, USER
 from topicloom.sources.tables import Tables
@@ -13,23 +13,23 @@ from topicloom.sources.tables import Tables
 def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stop list would remove from the corpus, and what it adds to the other lists."""
     tables = Tables(spark, data_dir)
-    return lexicon_checks.stop_list_impact(tables.token_lists(), tables.lexicon)
+    return lexicon_tuning.stop_list_impact(tables.token_lists(), tables.lexicon)
 
 
 def user_dictionary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term counts that change when the user dictionary is switched on."""
     tables = Tables(spark, data_dir)
-    return lexicon_checks.user_dictionary_impact(tables.texts(), tables.lexicon)
+    return lexicon_tuning.user_dictionary_impact(tables.texts(), tables.lexicon)
 
 
 def new_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches that fell apart into single characters in three articles or more."""
     tables = Tables(spark, data_dir)
-    return lexicon_checks.new_word_candidates(tables.texts("source"), tables.lexicon)
+    return lexicon_tuning.new_word_candidates(tables.texts("source"), tables.lexicon)
 
 
 def phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring words that occur together at least fifty times as often as by chance."""
     tables = Tables(spark, data_dir)
     cut = segment(tables.texts(), tables.lexicon.words(MAIN))
-    return lexicon_checks.phrase_candidates(cut, tables.lexicon.words(USER))
+    return lexicon_tuning.phrase_candidates(cut, tables.lexicon.words(USER))
