@@ -35,14 +35,23 @@ def lookup_join(
 ) -> DataFrame:
     """Look ``rows`` up in ``table`` (``inner`` or ``left``), however skewed their keys are.
 
-    A small table is broadcast. Otherwise the commonest keys are salted: their rows are dealt out by
-    the columns ``spread_by`` and their table entries are copied to match. A sample only picks the
-    keys to salt; the result is that of a plain join. The table is read twice, so it should be
-    stored or cheap.
+    A small table is broadcast, and any other goes through :func:`salted_join`. The table is read
+    twice, so it should be stored or cheap.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how, spread_by=spread_by)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An ``inner`` or ``left`` shuffle join that stays even when a key holds many of ``rows``.
+
+    The rows of the commonest keys are dealt out by the columns ``spread_by`` and their table
+    entries are copied to match. A sample of ``rows`` only picks the keys to salt; the result is
+    that of a plain join.
+    """
     salts = F.broadcast(_salts_of_hot_keys(rows, on))
 
     def with_salts(side: DataFrame) -> DataFrame:

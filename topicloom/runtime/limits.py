@@ -22,11 +22,15 @@ def group_entries(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ENTRIES, "1000000"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table on the cluster and tell whether it is within the broadcast limit."""
+def measure_bytes(table: DataFrame) -> int:
+    """The bytes that a table's rows take in memory, counted on the cluster."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
-    total = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    return total <= broadcast_bytes(table.sparkSession)
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table and tell whether it is within the broadcast limit."""
+    return measure_bytes(table) <= broadcast_bytes(table.sparkSession)
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:

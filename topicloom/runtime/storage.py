@@ -37,6 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but compressed, and a reader pays only for the columns it uses."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "columns")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_by(rows: DataFrame, part: str) -> DataFrame:
     """Like :func:`materialize`, but a filter on the column ``part`` reads only its own files."""
     spark = rows.sparkSession
