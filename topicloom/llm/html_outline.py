@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import xxhash
 
@@ -47,6 +47,23 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # As in browsers, elements nested deeper than this become siblings; their text is kept.
 _MAX_DEPTH = 256
 
+# A comment, a declaration or a tag. Each runs to the end of the page if nothing closes it, so no
+# text is searched twice; the standard library's parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.S | re.X,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+# What ends the elements whose content is not markup.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"(?=</{tag}[\s/>])|\Z", re.I)
+    for tag in "iframe noembed noframes script style textarea title".split()
+}
+_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
+
 
 @dataclass
 class Outline:
@@ -62,9 +79,19 @@ class Outline:
 
 
 def outline_of(html: str) -> Outline:
-    parser = _OutlineParser()
-    parser.feed(html)
-    return parser.finish()
+    builder, at = _OutlineBuilder(), 0
+    while markup := _MARKUP.search(html, at):
+        builder.add_text(html[at : markup.start()])
+        at, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+        if markup["end"]:
+            builder.end_tag(tag)
+        elif tag and not (tag in _UNSEEN and attributes.endswith("/")):
+            named = reversed(_ATTRIBUTE.findall(attributes))
+            builder.start_tag(tag, {name.lower(): "".join(value) for name, *value in named})
+            if tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    builder.add_text(html[at:])
+    return builder.finish()
 
 
 @dataclass(slots=True)
@@ -80,9 +107,10 @@ class _Element:
     digest: xxhash.xxh3_64 = field(default_factory=xxhash.xxh3_64)
 
 
-class _OutlineParser(HTMLParser):
+class _OutlineBuilder:
+    """Follows the open elements of a page, closing those that its markup forgets to close."""
+
     def __init__(self):
-        super().__init__()
         self._open = [_Element("", 0)]
         self._open_blocks = self._open[:]
         self._open_tags: Counter[str] = Counter()
@@ -96,7 +124,6 @@ class _OutlineParser(HTMLParser):
         self._subtrees: list[tuple[int, int, int, bool]] = []
 
     def finish(self) -> Outline:
-        self.close()
         while len(self._open) > 1:
             self._pop()
         self._end_block()
@@ -114,24 +141,24 @@ class _OutlineParser(HTMLParser):
         ]
         return Outline(self._blocks, sorted(next(filter(None, declared), undeclared)), subtrees)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS and not self._in_unseen_inline():
             while (last := self._open_blocks[-1].tag) == "p" or last in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(last)
+                self.end_tag(last)
             self._end_block()
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _VOID:
             return
         if len(self._open) > _MAX_DEPTH:
             self._pop()
-        element = _describe(tag, dict(attrs), self._open[-1], len(self._blocks))
+        element = _describe(tag, attributes, self._open[-1], len(self._blocks))
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
             self._open_blocks.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if not self._open_tags[tag]:
             if tag == "p" and not self._open[-1].unseen:
                 self._end_block()
@@ -139,10 +166,11 @@ class _OutlineParser(HTMLParser):
             while self._pop().tag != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._text.append(data)
-            self._linked += len(data.strip()) if self._open_tags["a"] else 0
+    def add_text(self, source: str) -> None:
+        if source and not self._open[-1].unseen:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+            self._text.append(text)
+            self._linked += len(text.strip()) if self._open_tags["a"] else 0
 
     def _in_unseen_inline(self) -> bool:
         return self._open[-1].unseen and not self._open_blocks[-1].unseen
@@ -190,16 +218,16 @@ class _OutlineParser(HTMLParser):
         self._subtrees.append((element.digest.intdigest() >> 1, covered.start, covered.stop, layout))
 
 
-def _describe(tag: str, attributes: dict, parent: _Element, first: int) -> _Element:
+def _describe(tag: str, attributes: dict[str, str], parent: _Element, first: int) -> _Element:
     """What an element's own tag and attributes say about it."""
     element = _Element(tag, first, parent.unseen or tag in _UNSEEN, tag in _FURNITURE_TAGS)
     role, words = attributes.get("role"), set()
     if attributes.keys() - {"href"}:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         found = _NAME_WORDS.findall(_DESCRIPTIVE_CLASS.sub("", names))
         words = {word.lower().rstrip("0123456789") for word in found}
         element.unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        element.unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        element.unseen |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
         element.declares = "article"
     elif "main" in (tag, role):
