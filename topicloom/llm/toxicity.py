@@ -25,6 +25,9 @@ REJECTED_FROM = 0.7
 _GRAM_LENGTHS = range(3, 7)
 _BUCKET_BITS = 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Every bag also holds a sentence's worth of zero vectors, so that one n-gram shared with an insult
+# by chance does not condemn a text of a few words.
+_NEUTRAL_GRAMS = 500
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _RATE = 0.3
@@ -129,8 +132,9 @@ class _Bags:
         words = texts.words()
         numbers, vocabulary = words.numbered()
         gram_word, buckets = _hashed_grams(vocabulary.to_pylist())
-        sizes = list_sums(np.bincount(gram_word, minlength=len(vocabulary))[numbers], words.offsets)
-        return cls(owners(words.counts), numbers, gram_word, buckets, len(vocabulary), sizes.clip(1))
+        grams = np.bincount(gram_word, minlength=len(vocabulary))
+        sizes = list_sums(grams[numbers], words.offsets) + _NEUTRAL_GRAMS
+        return cls(owners(words.counts), numbers, gram_word, buckets, len(vocabulary), sizes)
 
     def restricted_to(self, rows: np.ndarray) -> _Bags:
         """Turn buckets into embedding ``rows``, and forget what would only add zero vectors."""
