@@ -45,7 +45,9 @@ class Quantiser:
         return bits.reshape(len(units), self.n_tables, self.key_bits) @ values
 
 
-def learn_quantiser(sample: np.ndarray, key_bits: int, threshold: float, recall: float) -> Quantiser:
+def learn_quantiser(
+    sample: np.ndarray, key_bits: int, threshold: float, recall: float
+) -> Quantiser:
     """Learn rotations of a sample of unit vectors until there are enough tables.
 
     There are enough when a share ``recall`` of probe pairs, whose cosine is just ``threshold``,

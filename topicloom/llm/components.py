@@ -28,7 +28,8 @@ def smallest_reachable(
     """
     edges, steps = materialize(links), []
     while count := edges.count():
-        stars = materialize(_stars(edges.repartition(math.ceil(count / links_per_task)), len(steps)))
+        shares = edges.repartition(math.ceil(count / links_per_task))
+        stars = materialize(_stars(shares, seed=len(steps)))
         parents = stars.groupBy("node").agg(F.min_by("hub", "priority").alias("group"))
         spokes = stars.join(parents, "node").selectExpr("hub AS node", "group AS a").distinct()
         merged = spokes.join(parents, "node").selectExpr("a", "group AS b")

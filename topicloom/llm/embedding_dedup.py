@@ -63,34 +63,25 @@ def embedding_groups(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
-    digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("low", "high")))
-    marked = embeddings.select("vec_id", "embedding", F.when(F.expr(_USABLE), digest).alias("digest"))
-    vectors = materialize_columns(
-        marked.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("embedding").alias("vector"))
-        .withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")})
-    )
+    halves = (F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("low", "high"))
+    digest = F.when(F.expr(_USABLE), F.struct(*halves)).alias("digest")
+    vectors = _distinct_vectors(embeddings.select("vec_id", "embedding", digest))
     found = [small_table(embeddings.sparkSession, [], _STARS)]
-    for width, count in collect_listing(vectors.groupBy("width").count().where("count > 1"), "widths"):
+    widths = vectors.groupBy("width").count().where("count > 1")
+    for width, count in collect_listing(widths, "lengths of vectors"):
         alike = vectors.where(F.col("width") == width)
         sample = _sample(alike, sample_rows, count)
         quantiser = learn_quantiser(sample, _key_bits(count, threshold), threshold, recall)
         coded = materialize_columns(_with_codes(alike.select("node", "n", "vector"), quantiser))
         candidates = _candidates(coded, quantiser, math.ceil(2 * count / tile_rows), tile_rows)
         found.append(_reranked(candidates.join(coded, "node"), quantiser, threshold))
-    stars = materialize(union_all(found))
+    groups = _groups(vectors, materialize(union_all(found)))
 
-    links = stars.where("node != hub").selectExpr("node AS a", "hub AS b")
-    degrees = stars.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    groups = (
-        smallest_reachable(vectors.select("node", "id", "digest", "n"), links)
-        .join(degrees, "node", "left")
-        .selectExpr("digest", "coalesce(n_links, 0) + n - 1 AS n_links", "component_id")
-    )
-    rows = materialize(marked.select("vec_id", "digest", F.monotonically_increasing_id().alias("row")))
-    return salted_join(rows, groups, "digest", "left", spread_by=["row"]).selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+    rows = embeddings.select("vec_id", digest, F.monotonically_increasing_id().alias("row"))
+    return salted_join(materialize(rows), groups, "digest", "left", spread_by=["row"]).selectExpr(
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(component_id, vec_id) AS component_id",
     )
 
 
@@ -107,11 +98,33 @@ def link_recall(
     the recall is 1.
     """
     usable, asked = embeddings.where(_USABLE), F.col("vec_id") % every == 0
-    queries = usable.where(asked).groupBy("embedding").count()
-    true = sum(_true_links(usable, block, threshold) for block in query_blocks(queries, block_bytes))
+    blocks = query_blocks(usable.where(asked).groupBy("embedding").count(), block_bytes)
+    true = sum(_true_links(usable, block, threshold) for block in blocks)
     return (groups.where(asked).agg(F.sum("n_links")).first()[0] or 0) / true if true > 0 else 1.0
 
 
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """Each usable ``vector`` once, as a stored ``node`` with its least ``id`` and ``n`` copies."""
+    copies = rows.where("digest IS NOT NULL").groupBy("digest")
+    vectors = copies.agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("embedding").alias("vector")
+    )
+    return materialize_columns(
+        vectors.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")})
+    )
+
+
+def _groups(vectors: DataFrame, stars: DataFrame) -> DataFrame:
+    """``(digest, n_links, component_id)``, where a vector's other copies count as links too."""
+    links = stars.where("node != hub").selectExpr("node AS a", "hub AS b")
+    degrees = stars.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return (
+        smallest_reachable(vectors.select("node", "id", "digest", "n"), links)
+        .join(degrees, "node", "left")
+        .selectExpr("digest", "coalesce(n_links, 0) + n - 1 AS n_links", "component_id")
+    )
+
+
 def _true_links(usable: DataFrame, queries: pa.Table, threshold: float) -> int:
     shared = usable.sparkSession.sparkContext.broadcast(queries)
 
@@ -195,10 +208,7 @@ def _close_codes(
     """The rows of two tiles whose codes are within the radius and first meet in this table."""
     cell, left_tile, right_tile = pair
     table = cell % quantiser.n_tables
-    ours, theirs = (
-        np.frombuffer(Texts.of(side["code"]).data, quantiser.key_type).reshape(len(side), -1).T.copy()
-        for side in (left, right)
-    )
+    ours, theirs = _keys_by_table(left, quantiser), _keys_by_table(right, quantiser)
     a, b = np.divmod(np.flatnonzero(ours[table][:, None] == theirs[table]), len(right))
     if left_tile == right_tile:
         a, b = a[a < b], b[a < b]
@@ -209,6 +219,11 @@ def _close_codes(
     return a[distance <= quantiser.radius], b[distance <= quantiser.radius]
 
 
+def _keys_by_table(tile: pa.RecordBatch, quantiser: Quantiser) -> np.ndarray:
+    keys = np.frombuffer(Texts.of(tile["code"]).data, quantiser.key_type)
+    return keys.reshape(len(tile), -1).T.copy()
+
+
 def _reranked(candidates: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
     """Per pair of tiles: each linked node, the ``hub`` of its star and the rows it links to."""
 

@@ -215,7 +215,8 @@ class _OutlineBuilder:
         element.digest.update(f"</{element.tag}>".encode())
         parent.digest.update(element.digest.digest())
         layout = element.tag in _LAYOUT and not (element.in_article or element.holds_content)
-        self._subtrees.append((element.digest.intdigest() >> 1, covered.start, covered.stop, layout))
+        fits_a_long = element.digest.intdigest() >> 1
+        self._subtrees.append((fits_a_long, covered.start, covered.stop, layout))
 
 
 def _describe(tag: str, attributes: dict[str, str], parent: _Element, first: int) -> _Element:

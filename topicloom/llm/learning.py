@@ -76,7 +76,8 @@ def descend(
     squares = [np.zeros_like(values) for values in parameters]
     for step in range(1, steps + 1):
         pace = min(1, 2 * (steps + 1 - step) / steps) / (1 - _MOMENTUM**step)
-        for values, slope, mean, square, rate in zip(parameters, gradients(), means, squares, rates):
+        slopes = gradients()
+        for values, slope, mean, square, rate in zip(parameters, slopes, means, squares, rates):
             mean += (1 - _MOMENTUM) * (slope - mean)
             square += (1 - _SCALE_MEMORY) * (slope**2 - square)
             values -= pace * rate * mean / (np.sqrt(square / (1 - _SCALE_MEMORY**step)) + 1e-12)

@@ -119,8 +119,9 @@ class _NoticeIndex:
         for other in others:
             nearest = np.searchsorted(other, starts - self._slack)
             starts = starts[nearest < np.searchsorted(other, starts + self._slack, "right")]
+        earliest, latest = starts - self._slack, starts + self._slack
         missing = sum(
-            self._idf[word] * ~found.between(word, starts + at - self._slack, starts + at + self._slack)
+            self._idf[word] * ~found.between(word, earliest + at, latest + at)
             for at, word in enumerate(template.words)
         )
         scores = 1 - missing / self._idf[template.words].sum()

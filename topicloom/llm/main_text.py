@@ -15,7 +15,9 @@ from topicloom.runtime.batches import Columns, derive_columns
 from topicloom.runtime.storage import materialize, materialize_columns
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "last": pa.int32(), "layout": pa.bool_()})
+_SUBTREE = pa.struct(
+    {"hash": pa.int64(), "first": pa.int32(), "last": pa.int32(), "layout": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,8 @@ def extract_main_text(
         return in_layout | F.array_contains(found["prose"], subtree["hash"])
 
     own = (F.array_intersect(kind, subtrees["hash"]).alias(kind) for kind in ("layout", "prose"))
-    spans = F.transform(F.filter(subtrees, is_template), lambda s: F.sequence(s["first"], s["last"]))
+    recurring = F.filter(subtrees, is_template)
+    spans = F.transform(recurring, lambda subtree: F.sequence(subtree["first"], subtree["last"]))
     kept = F.transform(F.array_except("content", "deleted"), lambda block: F.col("blocks")[block])
     return (
         lookup_join(outlines, templates, "host", "left", spread_by=["row"])
@@ -77,7 +80,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
     """Each page parsed once: its host, blocks and subtrees, and a hash of its ``article``."""
 
     def parse(batch: pa.RecordBatch) -> Columns:
-        outlines = [outline_of(html.decode("utf-8-sig", "replace")) for html in Texts.of(batch["html"])]
+        sources = (html.decode("utf-8-sig", "replace") for html in Texts.of(batch["html"]))
+        outlines = list(map(outline_of, sources))
         return {
             "blocks": pa.array([page.blocks for page in outlines], pa.list_(pa.string())),
             "content": pa.array([page.content for page in outlines], pa.list_(pa.int32())),

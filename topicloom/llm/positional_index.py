@@ -50,7 +50,9 @@ class PositionalIndex:
     table: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str, segment_bytes: int = 8 << 20) -> PositionalIndex:
+    def build(
+        cls, documents: DataFrame, path: str, segment_bytes: int = 8 << 20
+    ) -> PositionalIndex:
         """Index every word of ``documents(doc_id, text)`` and publish the index at ``path``.
 
         Each row is a document of its own, even with a null or repeated id. A null text has no
@@ -109,7 +111,8 @@ class PositionalIndex:
         postings = self.postings.join(F.broadcast(spark.createDataFrame(wanted)), "term")
         documents = self.documents.select(*DOCUMENT_KEY, "doc_id")
         item_id = spark.createDataFrame(items.select(["item_id"])[:0]).schema.toDDL()
-        schema = output_schema(documents, f"{item_id}, first_word int, last_word int, exact boolean")
+        added = f"{item_id}, first_word int, last_word int, exact boolean"
+        schema = output_schema(documents, added)
         arrow_schema = to_arrow_schema(schema)
 
         def search_segment(segment: pa.Table) -> pa.Table:
@@ -186,7 +189,8 @@ def _occurrences(
     counts = np.append(postings.counts, unused).astype(np.int32)[windows]
     fewest = counts.min(axis=1)
     possible = np.flatnonzero(fewest)
-    for part in slices_within(fewest[possible].astype(np.int64) * (slop + 1), _CANDIDATES_AT_A_TIME):
+    n_proposals = fewest[possible].astype(np.int64) * (slop + 1)
+    for part in slices_within(n_proposals, _CANDIDATES_AT_A_TIME):
         rows = possible[part]
         offsets = np.argsort(counts[rows], axis=1).astype(np.int32)
         terms = np.take_along_axis(windows[rows], offsets, axis=1)

@@ -25,7 +25,9 @@ from topicloom.runtime.storage import scratch_path
 
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 # The phrases that name a family of terms without saying which version, by label.
-BASE_PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
+BASE_PHRASES = {
+    "cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"
+}
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,8 +108,8 @@ def fingerprint_links(nodes: DataFrame, radius: int, tile_rows: int) -> DataFram
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            tiles = zip(batch["left"], batch["right"])
-            links = [_tile_links(x.values.to_numpy(), y.values.to_numpy(), radius) for x, y in tiles]
+            sides = ((tile.values.to_numpy() for tile in side) for side in batch.columns)
+            links = [_tile_links(left, right, radius) for left, right in zip(*sides)]
             yield pa.record_batch(list(np.concatenate(links, axis=1)), ["a", "b"])
 
     pairs = tile_pairs(entries, tile_rows, reach=radius).select("left", "right")

@@ -78,9 +78,10 @@ def write_token_files(
         F.make_valid_utf8("text").alias("text"),
     )
     added = "n_tokens bigint, ids binary"
-    tokens = materialize_columns(
-        derive_columns(rows, tokenise, added, dropped=["text"], sized_by="text", budget=_BATCH_BYTES)
+    encoded = derive_columns(
+        rows, tokenise, added, dropped=["text"], sized_by="text", budget=_BATCH_BYTES
     )
+    tokens = materialize_columns(encoded)
     ranks = _rank_ids(tokens, narrow, n_ids)
     n_tokens = int(ranks["n"].to_numpy().sum())
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / file_bytes))
@@ -132,7 +133,8 @@ class _LibraryEncoder:
         """Few long calls are much faster, and a space and a word may follow any piece unharmed."""
         joined = Texts.joining(pieces)
         data, starts = np.frombuffer(joined.data + b" ", np.uint8), joined.offsets[:-1]
-        follows = (data[starts] == ord(" ")) & np.frombuffer(NEVER_BLANK, np.bool_)[data[starts + 1]]
+        is_visible = np.frombuffer(NEVER_BLANK, np.bool_)
+        follows = (data[starts] == ord(" ")) & is_visible[data[starts + 1]]
         follows[::_PIECES_PER_CALL] = False
         runs = Texts(joined.data, np.append(starts[~follows], len(joined.data)))
         ids = np.frombuffer(self._encode_texts(runs).data, ID_TYPE)
@@ -147,6 +149,8 @@ class _LibraryEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         return tokenizer
 
     @cached_property
@@ -163,7 +167,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
         and model.get("type") == "BPE"
-        and not any(map(model.get, ["unk_token", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(token["special"] for token in definition["added_tokens"])
     )
@@ -175,7 +179,8 @@ def _rank_ids(tokens: DataFrame, narrow: np.dtype, n_ids: int) -> pa.Table:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
         for batch in bounded_batches(batches, "ids", _BATCH_BYTES):
-            counts += np.bincount(np.frombuffer(Texts.of(batch["ids"]).data, narrow), minlength=n_ids)
+            ids = np.frombuffer(Texts.of(batch["ids"]).data, narrow)
+            counts += np.bincount(ids, minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial = tokens.select("ids").mapInArrow(count, "id bigint, n bigint")
@@ -256,5 +261,6 @@ def _layout(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The offsets of documents among the groups, and which coded values are not just filling."""
     groups = offsets_of(_group_counts(counts))
     is_token = np.ones(groups[-1] * stream_vbyte.GROUP, np.bool_)
-    is_token[ranges(groups[:-1] * stream_vbyte.GROUP + counts, -counts % stream_vbyte.GROUP)] = False
+    filling = ranges(groups[:-1] * stream_vbyte.GROUP + counts, -counts % stream_vbyte.GROUP)
+    is_token[filling] = False
     return groups, is_token

@@ -83,7 +83,8 @@ def train_toxicity(
     def gradients() -> list[np.ndarray]:
         means = np.concatenate([bag.means(model.embeddings) for bag in bags])
         errors = (model.probabilities(means) - np.eye(2)[toxic]) * importance
-        pulls = sum(bag.pulls(part, len(buckets)) for bag, part in zip(bags, np.split(errors, cuts)))
+        by_bag = zip(bags, np.split(errors, cuts))
+        pulls = sum(bag.pulls(own_errors, len(buckets)) for bag, own_errors in by_bag)
         return [pulls @ model.weights.T, means.T @ errors, errors.sum(axis=0)]
 
     if bags:
@@ -201,7 +202,8 @@ def _telling_buckets(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndar
     seen = np.flatnonzero(counts.any(axis=0))
     observed = counts[:, seen].astype(np.float64)
     shares = (observed.sum(axis=1, keepdims=True) + 1) / (observed.sum() + 2)
-    surprise = 2 * (observed * np.log(observed.clip(1) / (shares * observed.sum(axis=0)))).sum(axis=0)
+    expected = shares * observed.sum(axis=0)
+    surprise = 2 * (observed * np.log(observed.clip(1) / expected)).sum(axis=0)
     harmless, toxic = np.log(observed / shares + 1)
     trust = np.clip(np.abs(toxic - harmless) - 1, 0, 1)
     telling = (surprise > _SIGNIFICANT) & (trust > 0)

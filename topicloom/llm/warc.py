@@ -27,7 +27,9 @@ from topicloom.runtime.storage import materialize
 from topicloom.runtime.versions import VersionedFolder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # Every response needs a target, so this one stands for a missing URL.
 _NO_URL = "about:invalid"
 _HEADERS = (
@@ -74,8 +76,8 @@ def write_archives(
     def files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[Iterable[Record]]:
         return (load for _, load in file_loads(responses(batches, folder), _size, file_bytes))
 
-    rows = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), "html")
-    return _publish(rows, files, path, level)
+    url = F.make_valid_utf8("url").alias("url")
+    return _publish(pages.select(F.col("page_id").cast("bigint"), url, "html"), files, path, level)
 
 
 def published_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +130,7 @@ def read_records(archives: DataFrame, with_payload: bool = False) -> DataFrame:
         for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
             records = enumerate(records_in(archive))
             for _, load in file_loads(records, lambda pair: _size(pair[1]), _BATCH_BYTES):
-                rows = [{"archive": archive, "number": n, **_describe(record)} for n, record in load]
+                rows = [_describe(record, archive, number) for number, record in load]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return deal_files(archives.select("archive"), archives.count()).mapInArrow(read, schema)
@@ -196,10 +198,12 @@ def _rewritten(archive: str, originals: dict[int, dict], folder: str) -> Iterato
             yield record
 
 
-def _describe(record: Record) -> dict:
+def _describe(record: Record, archive: str, number: int) -> dict:
     header = record.header()
     url, page_id = header.get("warc-target-uri"), header.get("page-id")
     row = {
+        "archive": archive,
+        "number": number,
         "record_type": header.get("warc-type"),
         "record_id": header.get("warc-record-id"),
         "page_id": int(page_id) if page_id else None,

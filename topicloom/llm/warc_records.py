@@ -40,7 +40,8 @@ class Record:
 
     def updated(self, changes: dict[str, object], block: bytes) -> Record:
         """A record with another block and some fields replaced; a value of None removes one."""
-        changes = {**changes, "WARC-Block-Digest": f"sha1:{sha1(block)}", "Content-Length": len(block)}
+        measured = {"WARC-Block-Digest": f"sha1:{sha1(block)}", "Content-Length": len(block)}
+        changes = changes | measured
         replaced = {name.lower() for name in changes}
         kept = [(name, value) for name, value in self.fields if name.lower() not in replaced]
         fresh = [(name, _one_line(value)) for name, value in changes.items() if value is not None]
