@@ -11,14 +11,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicloom.lda.bags import TAIL_ROWS
 from topicloom.lda.matrix import TermMatrix
 from topicloom.runtime.batches import bounded_batches, columns_of, list_values, record_batch
 
 # A block is named after its first document, and ``indices`` lists its terms in the matrix's tail.
-BLOCK = "block bigint, indices array<int>, documents binary"
+# The ``documents`` never change; their ``topic_counts`` are kept beside them as a matrix's bytes.
+BLOCK = "block bigint, indices array<int>, documents binary, topic_counts binary"
 
 
 def pack(vectors: DataFrame, matrix: TermMatrix) -> DataFrame:
@@ -32,7 +35,8 @@ def pack(vectors: DataFrame, matrix: TermMatrix) -> DataFrame:
             block = {
                 "block": batch["doc_id"][:1],
                 "indices": np.unique(ids[ids >= head])[None, :],
-                "documents": to_bytes(batch),
+                "documents": _to_bytes(batch.drop_columns("topic_counts")),
+                "topic_counts": counts_to_bytes(list_values(batch["topic_counts"])),
             }
             yield record_batch(block, arrow_schema)
 
@@ -44,21 +48,62 @@ def unpack(blocks: DataFrame, schema: StructType) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, documents in each_block(batches):
-            yield record_batch(columns_of(documents), arrow_schema)
+        for _, documents, topic_counts in each_block(batches):
+            columns = {**columns_of(documents), "topic_counts": topic_counts}
+            yield record_batch(columns, arrow_schema)
 
-    return blocks.selectExpr("documents").mapInArrow(unpack_batches, schema)
+    return blocks.selectExpr("documents", "topic_counts").mapInArrow(unpack_batches, schema)
 
 
-def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ...]]:
-    """Every block's row with its documents. Rows that are no blocks are skipped."""
+def each_block(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
+    """Every block's row, documents and topic counts. Rows that are no blocks are skipped."""
     for batch in batches:
         for row, packed in enumerate(batch["documents"]):
             if packed.is_valid:
-                yield batch.slice(row, 1), pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+                documents = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+                topic_counts = np.frombuffer(batch["topic_counts"][row].as_buffer())
+                yield batch.slice(row, 1), documents, topic_counts.reshape(len(documents), -1)
 
 
-def to_bytes(documents: pa.RecordBatch) -> pa.Array:
+class PinnedBlocks:
+    """The documents of stored blocks, cached in fixed partitions for a matrix with a tail.
+
+    The table of which block needs which tail term is cached too, by term. So an iteration moves
+    only masses and topic counts to the documents, which are never shuffled or stored again.
+    """
+
+    def __init__(self, blocks: DataFrame, tasks: int):
+        # A single partition would not count as partitioned by block.
+        self._tasks = max(2, tasks)
+        placed = blocks.select("block", "documents").repartition(self._tasks, "block")
+        routes = blocks.selectExpr("block", "explode(indices) AS term_id").repartition("term_id")
+        self._documents = placed.sortWithinPartitions("block").persist()
+        self._routes = routes.sortWithinPartitions("term_id").persist()
+        # Spark plans with a cache's partitioning only once the cache is filled.
+        for cached in (self._documents, self._routes):
+            cached.count()
+
+    def with_counts(self, topic_counts: DataFrame) -> DataFrame:
+        return self._documents.join(topic_counts.select("block", "topic_counts"), "block", "left")
+
+    def tail_rows(self, matrix: TermMatrix) -> DataFrame:
+        """Each block's rows of the tail. A term has one route per block at most, so none is hot."""
+        rows = F.collect_list(F.struct("term_id", "mass")).alias(TAIL_ROWS)
+        routed = self._routes.join(matrix.tail, "term_id").repartition(self._tasks, "block")
+        return routed.groupBy("block").agg(rows)
+
+    def release(self) -> None:
+        for cached in (self._documents, self._routes):
+            cached.unpersist()
+
+
+def counts_to_bytes(topic_counts: np.ndarray) -> pa.Array:
+    return pa.array([topic_counts.astype(np.float64, copy=False).tobytes()], pa.binary())
+
+
+def _to_bytes(documents: pa.RecordBatch) -> pa.Array:
     """A column of one value that holds the documents."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, documents.schema) as writer:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from topicloom.functions.arrays import array_of, array_sum
 from topicloom.functions.seeding import uniform_sql
 from topicloom.lda.bags import BagReader, Bags
-from topicloom.lda.blocks import BLOCK, each_block, pack, to_bytes, unpack
+from topicloom.lda.blocks import BLOCK, PinnedBlocks, counts_to_bytes, each_block, pack, unpack
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.model import TopicModel
@@ -100,12 +100,11 @@ class EmRun:
         self._group_widths = group_widths
         self._swept_schema = StructType.fromDDL(f"{BLOCK}, {_LIKELIHOODS}, {PARTIAL_SUMS}")
         self._cached: DataFrame | None = None
+        self._pinned: PinnedBlocks | None = None
         self.continue_from(vectors)
 
     @classmethod
-    def from_random(
-        cls, corpus: Corpus, fits: Sequence[LdaSettings], group_widths: np.ndarray | None = None
-    ) -> EmRun:
+    def from_random(cls, corpus: Corpus, fits: Sequence[LdaSettings]) -> EmRun:
         """Start with every term's count dealt to the topics at random.
 
         Drawing per term keeps the topics apart at any corpus size, where draws per document or per
@@ -118,13 +117,13 @@ class EmRun:
         ]
         start = corpus.vocabulary.withColumn("mass", array_of("{}", draws))
         matrix = TermMatrix.from_table(start, corpus.width, len(draws))
-        return cls(fits, corpus.vocabulary, matrix, corpus.vectors, group_widths=group_widths)
+        return cls(fits, corpus.vocabulary, matrix, corpus.vectors)
 
     def __enter__(self) -> EmRun:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._cache_only(None)
+        self._release()
 
     @property
     def checkpoint_due(self) -> bool:
@@ -133,13 +132,13 @@ class EmRun:
     def documents(self, *columns: str) -> DataFrame:
         """The non-empty documents with their present ``topic_counts``, or some of their columns."""
         fields = [field for field in self._document_schema if not columns or field.name in columns]
-        return unpack(self._blocks, StructType(fields))
+        return unpack(self._whole_blocks(), StructType(fields))
 
     def step(self) -> None:
         """Run one iteration.
 
         A lost partition is recomputed from the last checkpoint, with the matrices broadcast since.
-        A matrix with a tail is joined in, so its documents are checkpointed before every pass.
+        With a tail, a checkpoint is only the topic counts, and every pass starts from one.
         """
         if self.checkpoint_due or self.matrix.tail is not None:
             self.checkpoint()
@@ -150,7 +149,7 @@ class EmRun:
         finally:
             self._cache_only(swept)
             reader.head.unpersist()
-        self._blocks = swept.selectExpr("block", "indices", "documents")
+        self._blocks = swept.selectExpr("block", "documents", "topic_counts")
         self.iteration += 1
 
     def checkpoint(self) -> None:
@@ -163,10 +162,11 @@ class EmRun:
         """Replace the cached state by a stored copy of :meth:`documents`."""
         self._document_schema = stored.schema.toNullable()
         self._tasks = stored.rdd.getNumPartitions()
-        blocks = pack(stored, self.matrix)
-        # Both sides of the join with a tail must see the very same blocks.
-        self._blocks = blocks if self.matrix.tail is None else materialize(blocks)
-        self._cache_only(None)
+        self._release()
+        self._blocks = pack(stored, self.matrix)
+        if self.matrix.tail is not None:
+            self._blocks = materialize(self._blocks)
+            self._pinned = PinnedBlocks(self._blocks, self._tasks)
 
     def log_likelihoods(self) -> list[float]:
         """Each fit's log-likelihood in the present state. This takes a pass of its own."""
@@ -189,23 +189,30 @@ class EmRun:
 
     def _sweep(self, reader: BagReader) -> DataFrame:
         """The blocks with their next topic counts and their likelihoods, and rows of sums."""
-        schema, document_schema = map(to_arrow_schema, (self._swept_schema, self._document_schema))
+        schema = to_arrow_schema(self._swept_schema)
         rule, totals = self._rule, self._smoothed_totals()
+        carried = ["block"] if self._pinned else ["block", "documents"]
 
         def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = TermSums(reader.head.value)
-            for block, documents in each_block(batches):
-                bags, columns = reader.read(documents, block), columns_of(documents)
-                groups = np.asarray(columns.get(GROUP, np.zeros(len(documents), int)))
-                before = list_values(columns["topic_counts"]).reshape(len(documents), -1)
+            for block, documents, before in each_block(batches):
+                bags = reader.read(documents, block)
+                groups = np.asarray(columns_of(documents).get(GROUP, np.zeros(len(before), int)))
                 after, likelihoods = rule.update(bags, before, totals[groups], sums)
-                packed = to_bytes(record_batch({**columns, "topic_counts": after}, document_schema))
-                changed = {"documents": packed, "log_likelihoods": likelihoods[None, :]}
-                yield record_batch({**columns_of(block), **changed}, schema)
+                new = {"topic_counts": counts_to_bytes(after), "log_likelihoods": likelihoods[None]}
+                yield record_batch({**columns_of(block.select(carried)), **new}, schema)
                 yield record_batch(sums.take_tail(bags), schema)
             yield record_batch(pack_sums(sums.finish()), schema)
 
-        return self.matrix.attach(self._blocks, ["block"]).mapInArrow(sweep, self._swept_schema)
+        blocks = self._whole_blocks()
+        if self._pinned:
+            blocks = blocks.join(self._pinned.tail_rows(self.matrix), "block", "left")
+        return blocks.mapInArrow(sweep, self._swept_schema)
+
+    def _whole_blocks(self) -> DataFrame:
+        if self._pinned:
+            return self._pinned.with_counts(self._blocks.where("block IS NOT NULL"))
+        return self._blocks
 
     def _smoothed_totals(self) -> np.ndarray:
         """For every group, a row of its topics' smoothed masses over all its terms."""
@@ -226,6 +233,11 @@ class EmRun:
             self._cached.unpersist()
         self._cached = swept
 
+    def _release(self) -> None:
+        self._cache_only(None)
+        if self._pinned:
+            self._pinned.release()
+
 
 def _split_evenly(vectors: DataFrame, fits: Sequence[LdaSettings]) -> DataFrame:
     """The non-empty documents, each with its length split evenly among every fit's topics."""

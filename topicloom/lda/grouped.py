@@ -2,10 +2,12 @@
 
 A group of bounded size is fitted from start to end inside one task, which saves a Spark job per
 iteration. The larger groups are spread over the cluster by document and fitted in common passes.
+Both ways start from the same masses and apply the same rule, so they give the same model.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import asdict
 
 import numpy as np
@@ -19,14 +21,23 @@ from topicloom.functions.tokens import distinct_tokens
 from topicloom.lda.bags import Bags
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.em import GROUP, EmRule, EmRun
+from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM, LdaSettings
 from topicloom.lda.sums import TermSums
 from topicloom.lda.training import finish
+from topicloom.lda.updates import normalized
 from topicloom.operators.joins import lookup_join, union_all
 from topicloom.operators.ordering import number_rows
 from topicloom.operators.vocabulary import number_terms
-from topicloom.runtime.batches import list_lengths, offsets_of, output_schema, record_batch
+from topicloom.runtime.batches import (
+    Columns,
+    derive_columns,
+    list_lengths,
+    offsets_of,
+    output_schema,
+    record_batch,
+)
 from topicloom.runtime.limits import broadcast_bytes, group_entries
 from topicloom.runtime.storage import materialize
 from topicloom.runtime.versions import VersionedFolder, publish_table
@@ -88,12 +99,12 @@ def _train_in_tasks(keyed: DataFrame, group: str, settings: LdaSettings) -> Data
         terms = tokens.flatten().unique().sort()
         ids = pc.index_in(tokens.flatten(), value_set=terms).to_numpy()
         n, lengths = np.bincount(ids), list_lengths(tokens)
-        draws = np.random.default_rng(abs(settings.seed)).dirichlet(np.ones(settings.k), len(n))
-        mass, offsets, ones = n[:, None] * draws, offsets_of(lengths), np.ones(len(ids))
+        mass, offsets = _starting_masses(terms, n, settings), offsets_of(lengths)
         topic_counts = np.outer(lengths, np.full(settings.k, 1 / settings.k))
         for _ in range(settings.iterations):
-            bags = Bags(offsets, ids, ones, rule.smoothed(mass))
-            totals, sums = np.tile(bags.head.sum(axis=0), (len(lengths), 1)), TermSums(bags.head)
+            bags = Bags(offsets, ids, np.ones(len(ids)), rule.smoothed(mass))
+            totals = np.tile(rule.smoothed(topic_counts.sum(axis=0), len(n)), (len(lengths), 1))
+            sums = TermSums(bags.head)
             topic_counts, _ = rule.update(bags, topic_counts, totals, sums)
             mass = sums.finish()
         columns = {group: pa.repeat(table[group][0], len(n)), "term": terms, "n": n, "mass": mass}
@@ -108,6 +119,22 @@ def _train_in_passes(documents: DataFrame, settings: LdaSettings) -> DataFrame:
     corpus = Corpus.from_tokens(documents.withColumn("tokens", prefixed), drop_top=0)
     number = F.substring_index("term", ":", 1).cast("long").alias(GROUP)
     widths = corpus.vocabulary.groupBy(number).count().toArrow().sort_by(GROUP)["count"].to_numpy()
-    with EmRun.from_random(corpus, [settings], widths) as run:
+    own_term = F.split("term", ":", 2)[1].alias("term")
+
+    def start(batch: pa.RecordBatch) -> Columns:
+        return {"mass": _starting_masses(batch["term"], batch["n"].to_numpy(), settings)}
+
+    terms, added = corpus.vocabulary.select("term_id", own_term, "n"), "mass array<double>"
+    masses = derive_columns(terms, start, added, dropped=[], sized_by="term", budget=1 << 16)
+    matrix = TermMatrix.from_table(masses, corpus.width, settings.k)
+    with EmRun([settings], corpus.vocabulary, matrix, corpus.vectors, group_widths=widths) as run:
         (model,) = finish(run)
-    return model.terms.select(number, F.split("term", ":", 2)[1].alias("term"), "n", "mass")
+    return model.terms.select(number, own_term, "n", "mass")
+
+
+def _starting_masses(terms: pa.Array, n: np.ndarray, settings: LdaSettings) -> np.ndarray:
+    """Each term's count dealt to the topics by a draw that only its text and the seed decide."""
+    keys = (f"{settings.seed}:{term}".encode() for term in terms.to_pylist())
+    noise = b"".join(hashlib.shake_128(key).digest(4 * settings.k) for key in keys)
+    uniform = (np.frombuffer(noise, "<u4").reshape(-1, settings.k) + 0.5) / (1 << 32)
+    return n[:, None] * normalized(-np.log(uniform))
