@@ -19,6 +19,7 @@ from topicloom.plans.term_index import StoredVocabulary
 from topicloom.queries import corpus_sql
 from topicloom.queries.shared_sql import WORDS, analyzed
 from topicloom.runtime.batches import small_table
+from topicloom.runtime.limits import STORE_BUCKETS
 from topicloom.sources.corpus_store import CorpusStore, split_by_arrival
 from topicloom.sources.tables import CURRENT_MODEL, ONLINE_MODEL, Tables
 from topicloom.sources.upserts import UpsertStore, summed_table
@@ -100,22 +101,40 @@ def test_refreshing_a_vocabulary_twice_changes_nothing(spark, tables, odd_dir, t
         vocabulary.create(tables.read("articles"))
 
 
-def test_compaction_keeps_the_rows_and_bounds_the_versions(spark, tmp_path):
+def test_compaction_keeps_the_rows_and_bounds_the_versions(spark, configured, tmp_path):
     table = summed_table("term string", "n")
     store = UpsertStore(spark, str(tmp_path), {"counts": table}, compact_after=2)
     assert store.read("counts").collect() == []
-    for load in range(5):
-        store.upsert({"counts": small_table(spark, [("all", 1), (str(load), 2)], table.schema)})
+    with configured({STORE_BUCKETS: "1"}):
+        for load in range(5):
+            store.upsert({"counts": small_table(spark, [("all", 1), (str(load), 2)], table.schema)})
     assert dict(store.read("counts").collect()) == {"all": 5, **dict.fromkeys("01234", 2)}
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["v000004", "v000005"]
 
 
-def test_every_put_is_scored_once(run_stream, tables, odd_dir, puts):
+def test_a_small_load_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = summed_table("key bigint", "n")
+    store = UpsertStore(spark, str(tmp_path), {"counts": table}, compact_after=2)
+    store.upsert({"counts": spark.range(500).selectExpr("id AS key", "1 AS n")})
+    change = small_table(spark, [(7, 1)], "key int, n int")
+    for _ in range(4):
+        store.upsert({"counts": change})
+    looked_up = store.lookup("counts", change)
+    (bucket,) = {path.split("/")[-2] for path in looked_up.inputFiles()}
+    assert looked_up.collect() == [(7, 5)] and len(looked_up.inputFiles()) <= 2
+    assert {folder.name for folder in tmp_path.glob("v00000[2-9]/counts/bucket=*")} == {bucket}
+    assert sorted(store.read("counts").collect()) == [
+        (key, 1 + 4 * (key == 7)) for key in range(500)
+    ]
+
+
+def test_every_put_is_scored_once(run_stream, tables, odd_dir, puts, tmp_path):
     model = brute_force.Model.saved(odd_dir, CURRENT_MODEL)
     rows = sorted(run_stream(ArticleScores, tables.model()))
     for row, put in zip(rows, puts, strict=True):
         assert row[:3] == (put["event_id"], put["doc_id"], len(model.known(put["tokens"])))
         assert row.weights == approx(model.mixture(put["tokens"]))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
 
 
 def test_daily_volume_counts_late_rows_on_their_own_day(run_stream, tables, odd_dir, puts):

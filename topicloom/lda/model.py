@@ -17,6 +17,7 @@ from topicloom.functions.arrays import array_of
 from topicloom.lda.bags import TAIL_ROWS, Bags, Stack, Weigh
 from topicloom.lda.matrix import TermMatrix, masses_by_id
 from topicloom.lda.settings import LdaSettings
+from topicloom.operators.analysis import Analyzer
 from topicloom.operators.lookup import find_terms
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.topics import term_masses
@@ -42,6 +43,7 @@ class TopicModel:
         notes: facts saved with the model, such as its training likelihood.
         documents: for a full model, the training vectors with their ``topic_counts``.
         words: the terms in order of their ids, if they were fetched along with the matrix.
+        analyzer: for a model trained on raw texts, the rules by which they became tokens.
     """
 
     settings: LdaSettings
@@ -51,6 +53,7 @@ class TopicModel:
     notes: Mapping[str, Any] = field(default_factory=dict)
     documents: DataFrame | None = None
     words: pa.ChunkedArray | None = None
+    analyzer: Analyzer | None = None
 
     @classmethod
     def from_terms(cls, settings: LdaSettings, terms: DataFrame) -> TopicModel:

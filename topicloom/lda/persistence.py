@@ -2,6 +2,7 @@
 
 A model lies under ``<path>/model`` as a version with the Parquet table ``terms`` (vocabulary and
 matrix), the table ``documents`` if it is a full model, and a manifest of its settings and notes.
+A model with an analyzer also has its options there, and ``word_lists`` and any ``word_counts``.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from __future__ import annotations
 from dataclasses import asdict, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.lda.model import ModelError, TopicModel
 from topicloom.lda.settings import LdaSettings
+from topicloom.operators.analysis import Analyzer
+from topicloom.operators.word_sets import Lexicon
 from topicloom.runtime.versions import Version, VersionedFolder
 
 
@@ -20,17 +23,22 @@ def model_versions(spark: SparkSession, path: str) -> VersionedFolder:
     return VersionedFolder(spark, f"{path}/model")
 
 
-def save_model(
-    model: TopicModel, path: str, *, full: bool = False, keep_earlier: bool = False
-) -> TopicModel:
+def save_model(model: TopicModel, path: str, *, full: bool = False) -> TopicModel:
     """Save a model in place of any earlier one, and return it backed by the saved tables.
 
     A compact save is all that scoring needs. A ``full`` one adds the documents' terms and topic
     counts, from which training can go on.
     """
+    return publish_model(model, model_versions(model.matrix.spark, path), full=full)
+
+
+def publish_model(
+    model: TopicModel, folder: VersionedFolder, *, full: bool = False, keep_earlier: bool = False
+) -> TopicModel:
+    """As :func:`save_model`, for a job that publishes many of a path's :func:`model_versions`."""
     if full and model.documents is None:
         raise ModelError("a full save needs a model that has its documents")
-    with model_versions(model.matrix.spark, path).publish(
+    with folder.publish(
         keep_earlier=keep_earlier,
         settings=asdict(model.settings),
         vocabulary_size=model.matrix.size,
@@ -40,6 +48,8 @@ def save_model(
         version.write_table(model.terms, "terms")
         if full:
             version.write_table(model.documents, "documents")
+        if model.analyzer:
+            _write_analyzer(model.analyzer, version)
     documents = version.table("documents") if full else None
     return replace(model, terms=version.table("terms"), documents=documents)
 
@@ -72,4 +82,27 @@ def load_version(version: Version) -> TopicModel:
         iterations_run=version.info["iterations_run"],
         notes=version.info["notes"],
         documents=tables.get("documents"),
+        analyzer=_read_analyzer(version, tables) if "analysis" in version.info else None,
     )
+
+
+def _write_analyzer(analyzer: Analyzer, version: Version) -> None:
+    tables = {"word_lists": analyzer.lexicon.entries.withColumnRenamed("word", "entry")}
+    if analyzer.by_context:
+        if analyzer.word_counts is None:
+            raise ModelError("an analyzer that cuts by context must be fitted before it is saved")
+        tables["word_counts"] = analyzer.word_counts
+    for name, table in tables.items():
+        version.write_table(table, name)
+    version.info["analysis"] = {
+        "options": {name: on for name, on in vars(analyzer).items() if isinstance(on, bool)},
+        "rows": {name: version.table(name).count() for name in tables},
+    }
+
+
+def _read_analyzer(version: Version, tables: dict[str, DataFrame]) -> Analyzer:
+    analysis = version.info["analysis"]
+    if any(tables[name].count() != rows for name, rows in analysis["rows"].items()):
+        raise ModelError(f"{version.path} lacks some of the words of the model's analysis")
+    lexicon, word_counts = Lexicon(tables["word_lists"]), tables.get("word_counts")
+    return Analyzer(lexicon, **analysis["options"], word_counts=word_counts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from topicloom.functions.tokens import (
     present_tokens,
 )
 from topicloom.operators.cutting import HAN_NUMERALS
-from topicloom.operators.segmentation import segment, segment_by_context
+from topicloom.operators.segmentation import count_words, segment, segment_by_context
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.vocabulary import vectorize
 from topicloom.operators.word_sets import MAIN, MEASURE, STOP, USER, Lexicon, WordSet
@@ -38,6 +38,7 @@ class Analyzer:
         by_context: resolve overlapping words by likelihood instead of taking the longest.
         use_stop_lists: also remove the words of the lexicon's stop lists.
         distinct: keep only each word's first occurrence, so that it counts once per document.
+        word_counts: what cutting by context has learnt; see :meth:`fitted_to`.
     """
 
     lexicon: Lexicon
@@ -45,14 +46,21 @@ class Analyzer:
     by_context: bool = False
     use_stop_lists: bool = False
     distinct: bool = True
+    word_counts: DataFrame | None = None
+
+    def fitted_to(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> Analyzer:
+        """Learn from a corpus what is still to learn, so that no later text affects another."""
+        if not self.by_context or self.word_counts is not None:
+            return self
+        counts = count_words(self._mended(documents), self.lexicon.words(MAIN, USER, MEASURE), key)
+        return replace(self, word_counts=counts)
 
     def words(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
         """All words in reading order, with each number joined to its measure word."""
-        if self.mend_lines:
-            documents = documents.withColumn("text", concat_lines(F.col("text")))
-        measures = self.lexicon.words(MEASURE)
+        documents, measures = self._mended(documents), self.lexicon.words(MEASURE)
         if self.by_context:
-            cut = segment_by_context(documents, self.lexicon.words(MAIN, USER, MEASURE), key)
+            dictionary = self.lexicon.words(MAIN, USER, MEASURE)
+            cut = segment_by_context(documents, dictionary, key, self.word_counts)
             return _join_measures(cut, measures, key, ANY_NUMBER)
         cut = segment(documents, self.lexicon.words(MAIN, USER), key)
         return _join_measures(cut, measures, key, WHOLE_NUMBER)
@@ -80,6 +88,11 @@ class Analyzer:
         tokens = self.analyze(documents, key)
         return tokens if self.distinct else vectorize(tokens, vocabulary, binary=False)
 
+    def _mended(self, documents: DataFrame) -> DataFrame:
+        if self.mend_lines:
+            return documents.withColumn("text", concat_lines(F.col("text")))
+        return documents
+
 
 def merge_quantities(
     documents: DataFrame, measures: WordSet, key: Sequence[str] = DOC_KEY

@@ -32,6 +32,9 @@ from topicloom.runtime.storage import materialize
 Cut = Callable[[pa.Array, Levels], pa.ListArray]
 
 _BYTES_AT_A_TIME = 1 << 19
+_NARROW = "0123456789abcdefghijklmnopqrstuvwxyz"
+_FULL_WIDTH = "０１２３４５６７８９ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ"
+_TOKEN_WITHOUT_DICTIONARY = r"[a-z0-9\p{IsLatin}]+|\p{IsHan}"
 _ENTITY_START = r"&(?=#?\w+;)"
 _NEVER_HAN = r"[\x00-\x{2e7f}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{ff00}-\x{ffef}]+"
 
@@ -51,7 +54,9 @@ def segment(
     characters where none fits. Anything else separates runs and vanishes. Null text has no tokens.
     """
     if dictionary is None:
-        return _cut_with_broadcast(documents, [], cut_longest)
+        narrow = F.translate(F.lower(F.coalesce("text", F.lit(""))), _FULL_WIDTH, _NARROW)
+        tokens = F.regexp_extract_all(narrow, F.lit(_TOKEN_WITHOUT_DICTIONARY), 0)
+        return documents.withColumn("tokens", tokens).drop("text")
     return _cut_with_words(documents, dictionary, cut_longest, key)
 
 
@@ -65,20 +70,32 @@ def leftover_stretches(
     return _cut_with_words(documents, dictionary, cut_leftovers, key)
 
 
-def segment_by_context(
+def count_words(
     documents: DataFrame, dictionary: WordSet, key: Sequence[str] = DOC_KEY
+) -> DataFrame:
+    """A stored ``(word, count)`` of every dictionary word, over the corpus cut by longest match."""
+    first_cut = segment(documents.select(*key, "text"), dictionary, key)
+    seen = explode_terms(first_cut, "tokens").groupBy(F.col("term").alias("word")).count()
+    return materialize(dictionary.table.join(seen, "word", "left").fillna({"count": 0}))
+
+
+def segment_by_context(
+    documents: DataFrame,
+    dictionary: WordSet,
+    key: Sequence[str] = DOC_KEY,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`segment`, but take the likeliest reading where dictionary words overlap.
 
-    A first pass counts the words over the whole corpus. The second reads each stretch of
-    overlapping words in the way that makes its words jointly most probable, so a long word gives
-    way if it would strand the characters after it. Runs of Chinese numerals stay whole, and so do
-    decimals, versions, addresses and other forms in which signs connect letters and digits.
+    Each stretch of overlapping words is read in the way that makes its words jointly most probable,
+    so a long word gives way if it would strand the characters after it. Runs of Chinese numerals
+    stay whole, and so do decimals, versions, addresses and other forms in which signs connect
+    letters and digits. The ``counts`` are those of :func:`count_words`, by default over these very
+    documents.
     """
     texts = documents.withColumn("text", F.regexp_replace("text", _ENTITY_START, " "))
-    first_cut = segment(texts.select(*key, "text"), dictionary, key)
-    seen = explode_terms(first_cut, "tokens").groupBy(F.col("term").alias("word")).count()
-    counts = materialize(dictionary.table.join(seen, "word", "left").fillna({"count": 0}))
+    if counts is None:
+        counts = count_words(documents, dictionary, key)
     total = (counts.agg(F.sum(F.col("count") + _WORD_CREDIT)).first()[0] or 0) + 1
     costs = counts.select("word", F.log(total / (F.col("count") + _WORD_CREDIT)).alias("cost"))
 

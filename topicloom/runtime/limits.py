@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 BROADCAST_BYTES = "spark.topicloom.broadcastBytes"
 GROUP_ENTRIES = "spark.topicloom.groupEntries"
+STORE_BUCKETS = "spark.topicloom.storeBuckets"
 
 _MAX_LISTED_ROWS = 100_000
 
@@ -22,6 +23,11 @@ def group_entries(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ENTRIES, "1000000"))
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new table of upserts is split."""
+    return int(spark.conf.get(STORE_BUCKETS, "16"))
+
+
 def measure_bytes(table: DataFrame) -> int:
     """The bytes that a table's rows take in memory, counted on the cluster."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)

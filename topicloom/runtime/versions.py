@@ -7,9 +7,10 @@ be run again. One job at a time may write to a folder.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -22,7 +23,7 @@ from topicloom.runtime.files import FileSystem
 MANIFEST = "_manifest.json"
 
 # The versions that this process has published, by folder. No others are ever removed.
-_published_here: dict[str, list[str]] = defaultdict(list)
+_published_here: dict[str, set[int]] = defaultdict(set)
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,21 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder of versions, of which the newest complete one is current."""
+    """A folder of versions, of which the newest complete one is current.
+
+    A job that keeps this object lists the folder only until it has published a version. From then
+    on it counts from that one, so a batch of a stream costs the same however many went before.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._files = FileSystem(spark, path)
+        self._last_published = 0
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            path = self._version_path(number)
+        for number in self._numbers():
+            path = self.path_of(number)
             if self._files.exists(f"{path}/{MANIFEST}"):
                 manifest = self._files.read_json(f"{path}/{MANIFEST}")
                 yield Version(self._spark, path, number, manifest["info"], manifest["schemas"])
@@ -77,23 +83,38 @@ class VersionedFolder:
         The versions that it replaces are removed if this process wrote them, unless
         ``keep_earlier`` is set. Those of earlier runs stay on disk but are no longer read.
         """
-        number = max(self._numbers(), default=0) + 1
-        draft = Version(self._spark, self._version_path(number), number, info)
+        number = next(self._numbers(), 0) + 1
+        draft = Version(self._spark, self.path_of(number), number, info)
         yield draft
         self._files.write_json(
             f"{draft.path}/{MANIFEST}", {"info": draft.info, "schemas": draft.schemas}
         )
-        own = [path for path in _published_here[self._files.root] if path != draft.path]
-        while own and not keep_earlier:
-            self._files.remove(own.pop())
-        _published_here[self._files.root] = [*own, draft.path]
+        self._last_published = number
+        _published_here[self._files.root].add(number)
+        if not keep_earlier:
+            self.keep_only([number])
+
+    def keep_only(self, numbers: Collection[int]) -> None:
+        """Remove the other versions that this process has published here."""
+        own = _published_here[self._files.root]
+        for number in own.difference(numbers):
+            self._files.remove(self.path_of(number))
+            own.remove(number)
+
+    def path_of(self, number: int) -> str:
+        return f"{self._files.root}/v{number:06d}"
 
-    def _numbers(self) -> list[int]:
+    def _numbers(self) -> Iterator[int]:
+        """The numbers in use, complete or not, from the highest down."""
+        number, exists = self._last_published, self._files.exists
+        if not number or not exists(self.path_of(number)) or exists(self.path_of(number + 1)):
+            number = math.inf
+        while number < math.inf and exists(self.path_of(number)):
+            yield number
+            number -= 1
         names = self._files.names(self._files.root)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name)]
-
-    def _version_path(self, number: int) -> str:
-        return f"{self._files.root}/v{number:06d}"
+        listed = (int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name))
+        yield from sorted((lower for lower in listed if lower <= number), reverse=True)
 
 
 def publish_table(rows: DataFrame, path: str, **info: Any) -> DataFrame:

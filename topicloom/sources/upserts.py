@@ -1,26 +1,32 @@
 """Parquet tables that take upserts at the cost of the changes, not of the tables.
 
-A load is one version of a folder, with the changed rows of one or more tables; its manifest makes
-them visible together. Reading merges the rows of the changed keys into the last full copy. Now and
-then a load writes a new full copy, so the number of versions to read stays small.
+A table is partitioned into buckets by a hash of its key. A load is one version of a folder, with
+the changed rows of one or more tables; its manifest makes them visible together and lists, for each
+bucket, the versions that hold its rows. So a lookup reads only the buckets of its keys. The buckets
+take turns to be rewritten as one part, which keeps those lists short without a full copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.operators.joins import broadcast_if_small, union_all
+from topicloom.operators.joins import broadcast_if_small
 from topicloom.runtime.batches import small_table
+from topicloom.runtime.files import FileSystem
+from topicloom.runtime.limits import store_buckets
 from topicloom.runtime.versions import Version, VersionedFolder
 
 COMPACT_AFTER = 32
 
+# For each bucket of a table, the numbers of the versions that hold its rows, oldest first.
+Parts = list[list[int]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -33,6 +39,11 @@ class KeyedTable:
     key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
 
+    def bucket(self, buckets: int) -> Column:
+        types = StructType.fromDDL(self.schema)
+        key = (F.col(name).cast(types[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*key), buckets)
+
 
 def summed_table(key_columns: str, *counts: str) -> KeyedTable:
     """A table of counts, to which an upsert adds."""
@@ -45,7 +56,7 @@ def summed_table(key_columns: str, *counts: str) -> KeyedTable:
 
 
 class UpsertStore:
-    """Named keyed tables in one folder, with a full copy after every ``compact_after`` loads."""
+    """Named keyed tables in one folder. A bucket is rewritten once in ``compact_after`` loads."""
 
     def __init__(
         self,
@@ -66,49 +77,67 @@ class UpsertStore:
 
     def upsert(self, changes: Mapping[str, DataFrame], **info: Any) -> None:
         """Merge changes, one row per key, into every table at once, and record ``info``."""
-        loads = self._loads()
-        whole = not loads or len(loads) > self._compact_after
-        with self._folder.publish(keep_earlier=not whole, full_copy=whole, **info) as version:
-            for name, table in self._tables.items():
-                earlier = [load.table(name) for load in loads] if whole else []
-                version.write_table(_merged(table, [*earlier, changes[name]]), name)
+        parts = {name: self._parts(name) for name in self._tables}
+        with self._folder.publish(keep_earlier=True, parts=parts, **info) as version:
+            for name in self._tables:
+                parts[name] = self._write(name, changes[name], parts[name], version)
+        needed = {number for table in parts.values() for bucket in table for number in bucket}
+        self._folder.keep_only(needed | {version.number})
 
     def read(self, name: str) -> DataFrame:
-        """A table as it stands."""
-        return _merged(self._tables[name], self._parts(name))
+        """A table as it stands. Only the rows of keys with a pending change are shuffled."""
+        table, parts = self._tables[name], list(enumerate(self._parts(name)))
+        settled = self._scan(name, ((bucket, own) for bucket, own in parts if len(own) == 1))
+        if all(len(own) < 2 for _, own in parts):
+            return settled
+        base = self._scan(name, ((bucket, own[:1]) for bucket, own in parts if len(own) > 1))
+        changes = self._scan(name, ((bucket, own[1:]) for bucket, own in parts))
+        changed_keys, key = broadcast_if_small(changes.select(*table.key)), list(table.key)
+        merged = table.merge(base.join(changed_keys, key, "left_semi").unionByName(changes))
+        return settled.unionByName(base.join(changed_keys, key, "left_anti")).unionByName(merged)
 
     def keys(self, name: str) -> DataFrame:
         """A table's distinct keys."""
-        return union_all(self._parts(name)).select(*self._tables[name].key).distinct()
+        rows = self._scan(name, enumerate(self._parts(name)))
+        return rows.select(*self._tables[name].key).distinct()
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of the keys in a stored table. If they are few, no other row is shuffled."""
         table, parts = self._tables[name], self._parts(name)
-        if not self.last_load():
-            return parts[0]
+        if not any(parts):
+            return self._scan(name, [])
+        buckets = keys.select(F.collect_set(table.bucket(len(parts)))).first()[0]
+        rows = self._scan(name, ((bucket, parts[bucket]) for bucket in buckets))
         wanted = broadcast_if_small(keys.select(*table.key).distinct())
-        return table.merge(union_all(parts).join(wanted, list(table.key), "left_semi"))
-
-    def _loads(self) -> list[Version]:
-        """The last full copy and the loads since, oldest first."""
-        loads = []
-        for version in self._folder.versions():
-            loads.insert(0, version)
-            if version.info["full_copy"]:
-                break
-        return loads
-
-    def _parts(self, name: str) -> list[DataFrame]:
-        parts = [load.table(name) for load in self._loads()]
-        return parts or [small_table(self._spark, [], self._tables[name].schema)]
-
-
-def _merged(table: KeyedTable, parts: Sequence[DataFrame]) -> DataFrame:
-    """Merge later parts into the first. Its rows without a change pass by the shuffle."""
-    base, *later = parts
-    if not later:
-        return base
-    changes, key = union_all(later), list(table.key)
-    changed_keys = broadcast_if_small(changes.select(*key))
-    touched = base.join(changed_keys, key, "left_semi").unionByName(changes)
-    return base.join(changed_keys, key, "left_anti").unionByName(table.merge(touched))
+        return table.merge(rows.join(wanted, list(table.key), "left_semi"))
+
+    def _write(self, name: str, changes: DataFrame, parts: Parts, version: Version) -> Parts:
+        """Store the changes, merged with all earlier rows of the buckets whose turn it is."""
+        table, path = self._tables[name], f"{version.path}/{name}"
+        turns = range(version.number % self._compact_after, len(parts), self._compact_after)
+        due = {bucket: parts[bucket] for bucket in turns if len(parts[bucket]) > 1}
+        rows = changes.to(StructType.fromDDL(table.schema))
+        if due:
+            rows = table.merge(rows.unionByName(self._scan(name, due.items())))
+        placed = rows.withColumn("bucket", table.bucket(len(parts)))
+        placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        written = set(FileSystem(self._spark, path).names(path))
+        return [
+            ([] if bucket in due else own) + [version.number] * (f"bucket={bucket}" in written)
+            for bucket, own in enumerate(parts)
+        ]
+
+    def _parts(self, name: str) -> Parts:
+        load = self.last_load()
+        return load["parts"][name] if load else [[] for _ in range(store_buckets(self._spark))]
+
+    def _scan(self, name: str, parts: Iterable[tuple[int, list[int]]]) -> DataFrame:
+        schema = self._tables[name].schema
+        folders = [
+            f"{self._folder.path_of(number)}/{name}/bucket={bucket}"
+            for bucket, numbers in parts
+            for number in numbers
+        ]
+        if not folders:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*folders)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,13 @@ from topicloom.sources.tables import SCHEMAS
 
 EVENT_KEY = ("event_id",)
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state"
+    ".RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream of article changes."""
@@ -52,15 +60,19 @@ class FeedJob(ABC):
         self._folder = folder
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Work off what has arrived and stop, or keep looking, as with ``every="1 minute"``."""
+        """Work off what has arrived and stop, or keep looking, as with ``every="1 minute"``.
+
+        The event ids seen are kept in RocksDB, off the heap, unless the session names a store.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(feed)
-            .writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
-            .foreachBatch(self._on_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with _by_default(feed.sparkSession, _STATE_ON_DISK):
+            return (
+                self.prepare(feed)
+                .writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
+                .foreachBatch(self._on_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -83,3 +95,16 @@ class FeedJob(ABC):
         stored = materialize(batch)
         if batch_id > self.last_batch():
             self.apply(spread(stored), batch_id)
+
+
+@contextmanager
+def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a while. A stream keeps those that it was started with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

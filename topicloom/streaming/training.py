@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from topicloom.lda.likelihood import document_bounds
 from topicloom.lda.model import TopicModel
-from topicloom.lda.online import TRAINING_TOLERANCE, learn_batch
-from topicloom.lda.persistence import load_model_or, model_versions, save_model
+from topicloom.lda.online import learn_batch
+from topicloom.lda.persistence import load_model_or, model_versions, publish_model
 from topicloom.lda.settings import ONLINE
 from topicloom.operators.analysis import Analyzer
-from topicloom.operators.joins import union_all
 from topicloom.operators.topics import top_term_lists
 from topicloom.operators.vocabulary import vectorize
 from topicloom.runtime.batches import small_table
@@ -36,6 +35,7 @@ class OnlineTraining(FeedJob):
         model.settings.require(ONLINE, "training on a stream")
         self._spark, self._analyzer, self._initial = spark, replace(analyzer, distinct=True), model
         self._model = load_model_or(model, spark, folder)
+        self._versions = model_versions(spark, folder)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(feed, "text").withColumnRenamed("event_id", "doc_id")
@@ -46,7 +46,7 @@ class OnlineTraining(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         model, tokens = self._model, self._analyzer.analyze(batch)
         vectors = materialize(vectorize(tokens, model.vocabulary)).where("size(indices) > 0")
-        bounds = document_bounds(vectors, model, tolerance=TRAINING_TOLERANCE)
+        bounds = document_bounds(vectors, model)
         totals = bounds.selectExpr("count(*)", "sum(n_known)", "sum(bound)")
         n_docs, n_entries, bound = totals.first()
         if not n_docs:
@@ -61,7 +61,7 @@ class OnlineTraining(FeedJob):
             n_docs=n_docs,
             log_perplexity=-bound / n_entries,
         )
-        self._model = save_model(updated, self._folder, keep_earlier=True)
+        self._model = publish_model(updated, self._versions, keep_earlier=True)
 
     def result(self, newest: int | None = None) -> DataFrame:
         """One row per ``version`` and topic, with its ``top_terms`` and its ``topic_mass``.
@@ -69,12 +69,13 @@ class OnlineTraining(FeedJob):
         Version 0 is the model that training began with. The later ones, all or only the ``newest``
         few, have the ``n_docs`` of their batch and its ``log_perplexity`` under the version before.
         """
-        versions = list(islice(model_versions(self._spark, self._folder).versions(), newest))
-        tables = {0: self._initial.terms, **{v.number: v.table("terms") for v in versions}}
-        terms = union_all(
-            table.select(F.lit(number).alias("version"), "term_id", "term", "mass")
-            for number, table in tables.items()
-        )
+        versions = list(islice(self._versions.versions(), newest))
+        reader = self._spark.read.schema("term_id int, term string, mass array<double>")
+        terms = self._initial.terms.select(F.lit(0).alias("version"), "term_id", "term", "mass")
+        if versions:
+            number = F.regexp_extract("_metadata.file_path", "/v([0-9]+)/terms/[^/]*$", 1)
+            published = reader.parquet(*(f"{version.path}/terms" for version in versions))
+            terms = terms.union(published.select(number.cast("int"), "*"))
         notes = {version.number: version.info["notes"] for version in versions}
         batches = small_table(
             self._spark,
