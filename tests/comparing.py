@@ -41,6 +41,19 @@ def assert_same_rows(actual, expected):
         assert all(_close(got[name], wanted[name]) for name in wanted), (got, wanted)
 
 
+def shuffled_columns(frame):
+    """The names of all columns that pass through an exchange in a frame's plan."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        own = set(node.schema().fieldNames()) if "Exchange" in node.nodeName() else set()
+        children = node.children()
+        return own.union(*(below(children.apply(place)) for place in range(children.size())))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def _exact_part(row):
     return [repr(value) for value in row.values() if not isinstance(value, float | list | None)]
 

@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pytest import approx
 
 from tests.building import blocks_of, column_of, documents_of, masses_of, planted_token_lists
+from tests.comparing import shuffled_columns
 from topicloom.lda import spark_ml
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.em import EmRun
@@ -14,6 +15,7 @@ from topicloom.lda.grouped import load_group_model, save_group_models, train_per
 from topicloom.lda.inference import infer_mixtures
 from topicloom.lda.likelihood import likelihood_bound
 from topicloom.lda.model import ModelError
+from topicloom.lda.online import fit_online
 from topicloom.lda.persistence import load_model, save_model
 from topicloom.lda.settings import LdaSettings
 from topicloom.lda.training import (
@@ -26,6 +28,7 @@ from topicloom.lda.training import (
 )
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.limits import BROADCAST_BYTES, GROUP_ENTRIES
+from topicloom.runtime.storage import materialize
 
 SHORT = LdaSettings(k=3, iterations=5, alpha=1.1, checkpoint_interval=2)
 
@@ -169,6 +172,52 @@ def test_resume_ignores_a_half_written_checkpoint(spark, corpus, short_fit, tmp_
     assert_same_masses(resumed, short_fit)
 
 
+def test_a_stopped_online_fit_resumes_to_the_unbroken_one(spark, corpus, tmp_path):
+    settings, folder = LdaSettings(k=3, optimizer="online", iterations=15), str(
+        tmp_path / "stopped"
+    )
+    (unbroken,) = refit(corpus, {"whole": settings}, 15, str(tmp_path)).values()
+    assert load_model(spark, str(tmp_path / "whole")).notes["draws_done"] == 10
+    assert unbroken.notes["bound"] == approx(
+        likelihood_bound(corpus.vectors, unbroken).first().bound, 1e-12
+    )
+    fit_online(corpus, settings, folder, stop_after=13)
+    assert_same_masses(resume(spark, folder), unbroken)
+    fit_online(corpus, settings, folder, stop_after=0)
+    with pytest.raises(ModelError, match="its own vectors"):
+        resume(spark, folder)
+
+
+def test_with_a_tail_documents_are_stored_once_and_never_shuffled(
+    spark, corpus, short_fit, configured, monkeypatch
+):
+    stored_documents = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        stored_documents.append(stored.where("documents IS NOT NULL").count())
+        return stored
+
+    monkeypatch.setattr("topicloom.lda.em.materialize", counting)
+    with configured({BROADCAST_BYTES: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with EmRun.from_random(corpus, [SHORT]) as run:
+            (model,) = finish(run)
+            moved = shuffled_columns(run._sweep(run.matrix.reader(np.asarray)))
+        assert_same_masses(model, short_fit)
+    assert "topic_counts" in moved and "documents" not in moved
+    assert stored_documents[0] and not any(stored_documents[1:])
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    counts, expected = (column_of(fit.documents, "topic_counts") for fit in (model, short_fit))
+    np.testing.assert_allclose(counts, expected)
+
+
+def test_scores_converge_without_extrapolation_too(corpus, short_fit, monkeypatch):
+    expected = column_of(infer_mixtures(corpus.vectors, short_fit), "weights")
+    monkeypatch.setattr("topicloom.lda.updates._EXTRAPOLATED_CYCLES", 1)
+    found = column_of(infer_mixtures(corpus.vectors, short_fit), "weights")
+    np.testing.assert_allclose(found, expected, atol=1e-8)
+
+
 def test_a_compact_model_cannot_be_resumed(spark, short_fit, tmp_path):
     save_model(short_fit, str(tmp_path))
     with pytest.raises(ModelError, match="compact"):
@@ -212,6 +261,20 @@ def test_every_group_gets_its_own_topics(spark, configured, tmp_path, limit):
         assert blocks_of(*masses_of(load_group_model(spark, str(tmp_path), group))) == list(blocks)
 
 
+def test_a_groups_model_depends_neither_on_its_size_class_nor_on_other_groups(spark, configured):
+    rows = [(n, "ab"[n % 2], tokens) for n, tokens in enumerate(planted_token_lists(60))]
+    documents = small_table(spark, rows, "doc_id bigint, source string, tokens array<string>")
+
+    def masses(given, limit):
+        with configured({GROUP_ENTRIES: limit}):
+            fitted = train_per_group(given, "source", LdaSettings(k=2, iterations=3, seed=4))
+            return [row.mass for row in sorted(fitted.where("source = 'a'").collect())]
+
+    in_one_task = masses(documents, "100000")
+    np.testing.assert_allclose(masses(documents.where("source = 'a'"), "1"), in_one_task)
+    np.testing.assert_allclose(masses(documents, "1"), in_one_task)
+
+
 def test_ml_vectors_convert_both_ways(spark):
     features = [Vectors.dense([0, 2.5, 0, 1]), Vectors.sparse(4, {2: 3.0}), Vectors.sparse(4, {})]
     rows = spark.createDataFrame(enumerate(features), ["doc_id", "features"])
@@ -235,6 +298,9 @@ def test_scores_and_bound_agree_with_sparks_own_model(corpus):
 
 def test_em_reaches_the_same_topics_as_sparks_own_estimator(corpus):
     settings = LdaSettings(k=3, alpha=1.1, iterations=40)
-    _, theirs = masses_of(spark_ml.train_with_estimator(corpus, settings))
+    priors = {"docConcentration": [1.1], "topicConcentration": settings.beta}
+    estimator = LDA(k=3, optimizer="em", maxIter=40, seed=0, **priors)
+    fitted = estimator.fit(spark_ml.to_ml_vectors(corpus.vectors, corpus.width))
+    _, theirs = masses_of(spark_ml.from_ml_model(fitted, corpus.vocabulary, settings))
     _, ours = masses_of(train(corpus, settings))
     np.testing.assert_allclose(np.sort(ours), np.sort(theirs), atol=0.01)

@@ -67,10 +67,7 @@ def log_prior(fitted: DataFrame, model: TopicModel) -> DataFrame:
 
 
 def document_bounds(
-    documents: DataFrame,
-    model: TopicModel,
-    key: Sequence[str] = DOC_KEY,
-    tolerance: float = SCORING_TOLERANCE,
+    documents: DataFrame, model: TopicModel, key: Sequence[str] = DOC_KEY
 ) -> DataFrame:
     """Give documents their own part, ``bound``, of the variational bound on the log-likelihood."""
     alpha, totals = np.array(model.settings.alpha), model.matrix.totals
@@ -82,7 +79,7 @@ def document_bounds(
 
     def solve(both: Stack) -> Columns:
         stack, log_peaks = both._replace(weights=both.weights[:, :, :-1]), both.weights[:, :, -1]
-        gamma = solve_gamma(stack, alpha, tolerance)
+        gamma = solve_gamma(stack, alpha, SCORING_TOLERANCE)
         log_theta = digamma(gamma) - digamma(gamma.sum(axis=1, keepdims=True))
         words = stack.counts * (np.log(stack.norms(np.exp(log_theta))) + log_peaks)
         divergence = _log_beta(alpha) - _log_beta(gamma) + ((gamma - alpha) * log_theta).sum(axis=1)
@@ -103,12 +100,10 @@ def topic_bound(model: TopicModel) -> float:
     return model.matrix.sum_over_cells(cell_parts) + normalizers
 
 
-def likelihood_bound(
-    documents: DataFrame, model: TopicModel, tolerance: float = SCORING_TOLERANCE
-) -> DataFrame:
+def likelihood_bound(documents: DataFrame, model: TopicModel) -> DataFrame:
     """One row: the variational lower bound on a corpus's log-likelihood, and its parts."""
     return (
-        document_bounds(documents, model, tolerance=tolerance)
+        document_bounds(documents, model)
         .selectExpr("coalesce(sum(n_known), 0) AS n_entries", "coalesce(sum(bound), 0) AS doc_part")
         .withColumn("topic_part", F.lit(topic_bound(model)))
         .withColumn("bound", F.col("doc_part") + F.col("topic_part"))

@@ -18,7 +18,8 @@ from topicloom.functions.seeding import uniform_sql
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.inference import SCORING_TOLERANCE
 from topicloom.lda.matrix import TermMatrix
-from topicloom.lda.model import TopicModel
+from topicloom.lda.model import ModelError, TopicModel
+from topicloom.lda.persistence import save_model
 from topicloom.lda.settings import ONLINE, LdaSettings
 from topicloom.lda.special import digamma
 from topicloom.lda.sums import PARTIAL_SUMS, TermSums, add_up, pack_sums
@@ -26,6 +27,7 @@ from topicloom.lda.updates import expected_weights, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.runtime.batches import bounded_batches, record_batch
 from topicloom.runtime.storage import materialize, materialize_by
+from topicloom.runtime.versions import VersionedFolder
 
 # Mini-batch number i moves the masses by (LEARNING_OFFSET + i) ** -LEARNING_DECAY of the way.
 LEARNING_OFFSET = 1024
@@ -53,19 +55,38 @@ def corpus_size(vectors: DataFrame) -> DataFrame:
     ).withColumn("batch_share", F.when(F.col("n_entries") > 0, share))
 
 
-def fit_online(corpus: Corpus, settings: LdaSettings) -> TopicModel:
-    """Train from masses near 1. A draw that happens to hold no term is not counted as an update."""
+def fit_online(
+    corpus: Corpus,
+    settings: LdaSettings,
+    checkpoint_folder: str | None = None,
+    stop_after: int | None = None,
+) -> TopicModel:
+    """Train from masses near 1. A draw that happens to hold no term is not counted as an update.
+
+    A ``checkpoint_folder`` gets the vectors once, and the masses after every checkpoint interval.
+    With ``stop_after`` the run ends early, and :func:`resume_online` does the rest.
+    """
     settings.require(ONLINE, "online training")
     draw = f"0.8D + 0.4D * {uniform_sql('term_id', settings.seed, '{}')}"
     start = corpus.vocabulary.withColumn("mass", array_of(draw, range(settings.k)))
     matrix = TermMatrix.from_table(start, corpus.width, settings.k)
-    share, updates = batch_share(corpus.n_entries), 0
-    for batch, tasks in _mini_batches(corpus, settings, share):
-        sums = _expected_counts(matrix, batch, tasks, settings, TRAINING_TOLERANCE)
-        if sums.totals.any():
-            updates += 1
-            matrix = _move_towards(matrix, sums, 1 / share, settings, updates)
-    return TopicModel(settings, matrix.with_mass(corpus.vocabulary), matrix, updates)
+    notes = {"draws_done": 0, "corpus_size": corpus.n_entries}
+    if checkpoint_folder:
+        with VersionedFolder(matrix.spark, f"{checkpoint_folder}/vectors").publish() as stored:
+            stored.write_table(corpus.vectors)
+        notes["vectors_version"] = stored.number
+    state = TopicModel(settings, start, matrix, 0, notes)
+    return _finish(state, corpus, checkpoint_folder, stop_after)
+
+
+def resume_online(state: TopicModel, checkpoint_folder: str) -> TopicModel:
+    """Do the remaining mini-batches of the ``state`` loaded from a checkpoint folder."""
+    stored = VersionedFolder(state.matrix.spark, f"{checkpoint_folder}/vectors").latest()
+    if stored is None or stored.number != state.notes.get("vectors_version"):
+        raise ModelError(f"{checkpoint_folder} holds a compact model, without its own vectors")
+    vocabulary, n_entries = state.terms.drop("mass"), state.notes["corpus_size"]
+    corpus = Corpus(stored.table(), materialize(vocabulary), state.matrix.size, n_entries)
+    return _finish(state, corpus, checkpoint_folder)
 
 
 def learn_batch(model: TopicModel, vectors: DataFrame, scale: float, **notes: Any) -> TopicModel:
@@ -75,22 +96,41 @@ def learn_batch(model: TopicModel, vectors: DataFrame, scale: float, **notes: An
     tasks = vectors.rdd.getNumPartitions()
     sums = _expected_counts(model.matrix, vectors, tasks, settings, SCORING_TOLERANCE)
     matrix = _move_towards(model.matrix, sums, scale, settings, updates)
-    return TopicModel(settings, matrix.with_mass(model.vocabulary), matrix, updates, notes)
+    terms = matrix.with_mass(model.vocabulary)
+    return TopicModel(settings, terms, matrix, updates, notes, analyzer=model.analyzer)
+
+
+def _finish(
+    state: TopicModel, corpus: Corpus, checkpoint_folder: str | None, stop_after: int | None = None
+) -> TopicModel:
+    settings, matrix, updates = state.settings, state.matrix, state.iterations_run
+    iterations = range(settings.iterations)[state.notes["draws_done"] : stop_after]
+    share = batch_share(corpus.n_entries)
+    batches = _mini_batches(corpus, iterations, settings.seed, share)
+    for done, (batch, tasks) in enumerate(batches, iterations.start + 1):
+        sums = _expected_counts(matrix, batch, tasks, settings, TRAINING_TOLERANCE)
+        if sums.totals.any():
+            updates += 1
+            matrix = _move_towards(matrix, sums, 1 / share, settings, updates)
+        if checkpoint_folder and done % settings.checkpoint_interval == 0:
+            terms, notes = matrix.with_mass(corpus.vocabulary), {**state.notes, "draws_done": done}
+            save_model(TopicModel(settings, terms, matrix, updates, notes), checkpoint_folder)
+    return TopicModel(settings, matrix.with_mass(corpus.vocabulary), matrix, updates)
 
 
 def _mini_batches(
-    corpus: Corpus, settings: LdaSettings, share: float
+    corpus: Corpus, iterations: range, seed: int, share: float
 ) -> Iterator[tuple[DataFrame, int]]:
     """Each iteration's own draw from all documents, with its number of partitions.
 
     A large corpus is dealt out to all its draws in one pass, so that no iteration reads it whole.
     """
-    iterations = range(settings.iterations)
-    is_drawn = f"{uniform_sql('doc_id', settings.seed, '{}')} < {share}D"
-    if corpus.n_entries <= _MAX_REREAD_ENTRIES:
+    is_drawn = f"{uniform_sql('doc_id', seed, '{}')} < {share}D"
+    if corpus.n_entries <= _MAX_REREAD_ENTRIES or not iterations:
         tasks = corpus.vectors.rdd.getNumPartitions()
         return ((corpus.vectors.where(is_drawn.format(i)), tasks) for i in iterations)
-    draws = F.expr(f"explode(filter(sequence(0, {iterations[-1]}), i -> {is_drawn.format('i')}))")
+    numbers = f"sequence({iterations[0]}, {iterations[-1]})"
+    draws = F.expr(f"explode(filter({numbers}, i -> {is_drawn.format('i')}))")
     dealt = materialize_by(corpus.vectors.withColumn("draw", draws), "draw")
     batches = (dealt.where(f"draw = {i}") for i in iterations)
     return ((batch, batch.rdd.getNumPartitions()) for batch in batches)

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from topicloom.lda.corpus import Corpus
-from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.model import ModelError, TopicModel
-from topicloom.lda.online import batch_share
 from topicloom.lda.settings import LdaSettings
-from topicloom.runtime.limits import broadcast_bytes
-from topicloom.runtime.storage import shared_folder
+from topicloom.runtime.batches import lists_from
+from topicloom.runtime.storage import materialize
 
 
 def to_ml_vectors(vectors: DataFrame, width: int) -> DataFrame:
@@ -38,36 +37,10 @@ def from_ml_vectors(rows: DataFrame) -> DataFrame:
 
 def from_ml_model(fitted: LDAModel, vocabulary: DataFrame, settings: LdaSettings) -> TopicModel:
     """Adopt a model of Spark's estimator, given the vocabulary and settings it was fitted with."""
-    _require_small(vocabulary, fitted.vocabSize(), settings)
     masses = fitted.topicsMatrix().toArray().copy(order="C")
     if masses.shape != (vocabulary.count(), settings.k):
         raise ModelError("the fitted model does not match the vocabulary and settings")
-    matrix = TermMatrix(vocabulary.sparkSession, len(masses), masses)
-    return TopicModel(settings, matrix.with_mass(vocabulary), matrix, settings.iterations)
-
-
-def train_with_estimator(corpus: Corpus, settings: LdaSettings = LdaSettings()) -> TopicModel:
-    """Fit with ``pyspark.ml.clustering.LDA``, for results that must come from that estimator.
-
-    It needs two topics or more, and a matrix that one machine can hold.
-    """
-    _require_small(corpus.vocabulary, corpus.width, settings)
-    shared_folder(corpus.vectors.sparkSession)
-    estimator = LDA(
-        k=settings.k,
-        optimizer=settings.optimizer,
-        maxIter=settings.iterations,
-        docConcentration=list(settings.alpha),
-        topicConcentration=settings.beta,
-        optimizeDocConcentration=False,
-        subsamplingRate=batch_share(corpus.n_entries),
-        seed=settings.seed,
-        checkpointInterval=settings.checkpoint_interval,
-    )
-    fitted = estimator.fit(to_ml_vectors(corpus.vectors, corpus.width))
-    return from_ml_model(fitted, corpus.vocabulary, settings)
-
-
-def _require_small(vocabulary: DataFrame, size: int, settings: LdaSettings) -> None:
-    if 8 * size * settings.k > broadcast_bytes(vocabulary.sparkSession):
-        raise ValueError("the matrix is beyond the broadcast limit; fit it with train() instead")
+    rows = lists_from(np.arange(len(masses) + 1) * settings.k, masses.ravel())
+    table = pa.table({"term_id": np.arange(len(masses), dtype=np.int32), "mass": rows})
+    terms = vocabulary.join(vocabulary.sparkSession.createDataFrame(table), "term_id")
+    return TopicModel.from_terms(settings, materialize(terms))

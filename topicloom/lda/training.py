@@ -13,7 +13,7 @@ from topicloom.lda.em import EmRun
 from topicloom.lda.inference import fold_in
 from topicloom.lda.likelihood import likelihood_bound, log_prior
 from topicloom.lda.model import ModelError, TopicModel
-from topicloom.lda.online import TRAINING_TOLERANCE, fit_online
+from topicloom.lda.online import fit_online, resume_online
 from topicloom.lda.persistence import load_model, save_model
 from topicloom.lda.settings import EM, ONLINE, LdaSettings
 from topicloom.operators.vocabulary import vectorize
@@ -33,12 +33,10 @@ def train(
 ) -> TopicModel:
     """Fit a model, and record in its ``notes`` how well it explains the corpus.
 
-    An ``em`` fit checkpoints to the session's shared folder, or to ``checkpoint_folder``, from
-    where :func:`resume` can finish it after a stop. An ``online`` fit keeps no state on the
-    executors between mini-batches and needs no checkpoints.
+    With a ``checkpoint_folder``, :func:`resume` can finish the fit from there after a stop.
     """
     if settings.optimizer == ONLINE:
-        model = fit_online(corpus, settings)
+        model = fit_online(corpus, settings, checkpoint_folder)
         return replace(model, notes=_online_notes(corpus, model))
     with EmRun.from_random(corpus, [settings]) as run:
         (model,) = finish(run, checkpoint_folder)
@@ -95,12 +93,14 @@ def continue_training(
     does the rest.
     """
     with _run_from(model, documents, iterations) as run:
-        return finish(run, checkpoint_folder, stop_after)[0]
+        return replace(finish(run, checkpoint_folder, stop_after)[0], analyzer=model.analyzer)
 
 
 def resume(spark: SparkSession, checkpoint_folder: str) -> TopicModel:
-    """Finish an ``em`` fit from its last complete checkpoint, with an unbroken run's result."""
+    """Finish a fit from its last complete checkpoint, with an unbroken run's result."""
     state = load_model(spark, checkpoint_folder)
+    if state.settings.optimizer == ONLINE:
+        return resume_online(state, checkpoint_folder)
     if state.documents is None:
         raise ModelError(f"{checkpoint_folder} holds a compact model, which cannot be resumed")
     fits, vocabulary = [state.settings], state.terms.drop("mass")
@@ -164,7 +164,7 @@ def _relative_change(before: float, after: float) -> float:
 
 
 def _online_notes(corpus: Corpus, model: TopicModel) -> dict[str, float]:
-    bound = likelihood_bound(corpus.vectors, model, TRAINING_TOLERANCE).first().bound
+    bound = likelihood_bound(corpus.vectors, model).first().bound
     return {
         "corpus_size": corpus.n_entries,
         "bound": bound,

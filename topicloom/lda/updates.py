@@ -6,12 +6,14 @@ inference follows Hoffman, Blei and Bach (NIPS 2010).
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 
 from topicloom.lda.bags import TINY, Stack
 from topicloom.lda.special import digamma
 
-_MAX_SOLVER_CYCLES = 2_000
+_EXTRAPOLATED_CYCLES = 2_000
 
 
 def normalized(rows: np.ndarray) -> np.ndarray:
@@ -44,7 +46,8 @@ def solve_gamma(stack: Stack, alpha: np.ndarray, tolerance: float) -> np.ndarray
 
     The fixed-point iteration is extrapolated as in Varadhan and Roland (Scand. J. Stat. 2008). A
     document stops when its own parameters move by less than ``tolerance`` times their sum, so its
-    result does not depend on the others in the stack.
+    result does not depend on the others in the stack. One that extrapolation does not settle goes
+    on with plain steps, which always converge.
     """
 
     def update(gamma: np.ndarray) -> np.ndarray:
@@ -53,18 +56,18 @@ def solve_gamma(stack: Stack, alpha: np.ndarray, tolerance: float) -> np.ndarray
     active = stack._replace(documents=np.arange(len(stack.documents)))
     gamma = alpha + stack.counts.sum(axis=1, keepdims=True) / len(alpha)
     result = np.empty_like(gamma)
-    for cycle in range(_MAX_SOLVER_CYCLES):
+    for cycle in count():
         once = update(gamma)
         twice = update(once)
         result[active.documents] = twice
         moving = np.abs(twice - once).max(axis=1) > tolerance * twice.sum(axis=1)
         if not moving.any():
-            break
-        gamma = np.maximum(_extrapolate(gamma, once, twice, 1 + cycle), alpha)
+            return result
+        longest_stride = 1 + cycle if cycle < _EXTRAPOLATED_CYCLES else 1
+        gamma = np.maximum(_extrapolate(gamma, once, twice, longest_stride), alpha)
         if not moving.all():
             gamma, active = gamma[moving], Stack(*(part[moving] for part in active))
         gamma = update(gamma)
-    return result
 
 
 def _extrapolate(
