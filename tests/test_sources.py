@@ -1,3 +1,4 @@
+import gzip
 from dataclasses import replace
 from pathlib import Path
 
@@ -5,7 +6,7 @@ import pytest
 from pyarrow import fs
 
 from tests.building import documents_of, masses_of
-from tests.comparing import table_rows
+from tests.comparing import shuffled_columns, table_rows
 from topicloom.lda.inference import fold_in
 from topicloom.lda.model import ModelError, TopicModel
 from topicloom.lda.persistence import load_model, save_model
@@ -17,9 +18,10 @@ from topicloom.queries import outputs, scoring
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.versions import MANIFEST, VersionedFolder, current_table, publish_table
 from topicloom.sources import folders, reports
+from topicloom.sources.charsets import import_corpus
 from topicloom.sources.count_matrix import check_lines, export_count_matrix, scan_count_matrix
 from topicloom.sources.tables import LEGACY_MODEL, Tables
-from topicloom.sources.text_files import read_lines, read_ordered_lines
+from topicloom.sources.text_files import read_lines, read_ordered_lines, scan_lines
 from topicloom.sources.word_lists import read_word_files
 
 TERMS = "term_id int, term string, mass array<double>"
@@ -96,6 +98,78 @@ def test_lines_keep_their_numbers_across_splits(spark, configured, tmp_path):
     assert overall == list(enumerate(lines["a"] + lines["b/c"], 1))
 
 
+@pytest.mark.parametrize("split_bytes", ["1", "7"])
+def test_every_kind_of_line_end_survives_any_split(spark, configured, tmp_path, split_bytes):
+    text = "\ufeffa\r\n\r\r\n中文 and a long line\rb\n\n\r"
+    # The second file is made up to stop being UTF-8 in its last line.
+    folder = write_files(tmp_path, {"text": text.encode(), "cut": b"fine\nfine\nfine\n\xe4"})
+    with configured({"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = sorted(scan_lines(spark, folder).collect())
+    assert found == [("text", number, line) for number, line in enumerate(text.splitlines(), 1)]
+
+
+def test_matrix_files_of_any_name_get_the_ids_of_their_table(spark, tmp_path):
+    names = ["_a", ".b", "a b.txt", "a!.txt", "a%20b.txt", "数据/_c", "z.gz"]
+    rows = [(name, n, "bad" if n % 9 == 0 else f"{n} 1") for name in names for n in range(1, 140)]
+    content = "\n".join(line for _, _, line in rows[:139]).encode("utf-8-sig")
+    folder = write_files(tmp_path, dict.fromkeys(names, content) | {"z.gz": gzip.compress(content)})
+    table = small_table(spark, rows, "file_name string, line_no bigint, line string")
+    from_files, from_table = map(scan_count_matrix, (read_lines(spark, folder), table))
+    assert "line" not in shuffled_columns(from_table)
+    assert "RLIKE" not in from_table._jdf.queryExecution().optimizedPlan().toString()
+    scanned = sorted(from_files.collect())
+    assert scanned == sorted(from_table.collect())
+    assert [row.doc_id for row in scanned if row.status == "ok"] == list(range(7 * 124))
+
+
+def test_listed_files_are_read_in_path_order_without_moving_their_content(spark, tmp_path):
+    contents = {f"{n % 7}/{n}": b"x" * n for n in range(60)}
+    folder, paths = write_files(tmp_path, contents), sorted(contents)[5:]
+    listing = small_table(
+        spark, [(p, len(contents[p])) for p in paths[::-1]], "path string, n_bytes long"
+    )
+    files = folders.read_files(spark, folder, listing)
+    assert "content" not in shuffled_columns(files)
+    assert [(row.path, row.content) for row in files.collect()] == [(p, contents[p]) for p in paths]
+
+
+def test_files_take_the_first_charset_that_fits_them_whole(spark, tmp_path):
+    text = "数据𠀀\r\n&nbsp;"
+    expected = {
+        "big": (f"\ufeff{text}".encode("utf-16-be"), "UTF-16", text),
+        "empty": (b"", "UTF-8", ""),
+        "marked": (f"\ufeff{text}".encode("gb18030"), "GB18030", f"\ufeff{text}"),
+        "plain": (text.encode("utf-8-sig"), "UTF-8", f"\ufeff{text}"),
+        "unmarked": ("数据".encode("gb18030"), "GB18030", "数据"),
+    }
+    # Deliberately cut inside a character.
+    cut = text.encode("utf-16")[:7]
+    contents = {path: content for path, (content, _, _) in expected.items()} | {"cut": cut}
+    folder, output = write_files(tmp_path / "in", contents), str(tmp_path / "out")
+    corpus, quarantine = import_corpus(spark, folder, ["UTF-8", "UTF-16", "GB18030"], output)
+    assert sorted(corpus.collect()) == [
+        (doc_id, path, len(content), *rest) for doc_id, (path, (content, *rest)) in enumerate(
+            expected.items()
+        )
+    ]
+    assert quarantine.collect() == [("cut", 7, cut)]
+    for wrong in ([], ["UTF-8", "klingon"], ["base64"]):
+        with pytest.raises(ValueError, match="charset"):
+            import_corpus(spark, folder, wrong, output)
+
+
+def test_hidden_word_files_count_and_missing_ones_are_an_error(spark, tmp_path):
+    write_files(
+        tmp_path, {"_b.txt": b"named", "more/.c": b"listed\nnamed", "more/_b.txt": b"named"}
+    )
+    lexicon = read_word_files(spark, {"stop": [f"{tmp_path}/_b.txt", f"{tmp_path}/more"]})
+    assert sorted(lexicon.summary().collect()) == [
+        ("stop", "listed", 1, 1), ("stop", "named", 3, 3)
+    ]
+    with pytest.raises(FileNotFoundError):
+        read_word_files(spark, {"stop": [f"{tmp_path}/absent"]})
+
+
 def test_word_lists_from_text_files(spark, tmp_path):
     write_files(tmp_path, {"one": b"The \r\n\nthe\n", "two": b"\tTHE\nof", "three": "数据".encode()})
     paths = {"stop": [f"{tmp_path}/one", f"{tmp_path}/two"], "main": [f"{tmp_path}/three"]}
@@ -222,3 +296,15 @@ def test_publishing_removes_nothing_that_another_run_wrote(spark, tmp_path):
     for size in (1, 2):
         publish_table(spark.range(size), path)
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["notes.txt", "v000004", "v000006"]
+
+
+def test_a_writer_lists_its_folder_only_once(spark, tmp_path, monkeypatch):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for batch in range(3):
+        with folder.publish(keep_earlier=True, batch=batch):
+            monkeypatch.setattr("topicloom.runtime.files.FileSystem.names", None)
+        assert folder.current().info == {"batch": batch}
+    monkeypatch.undo()
+    with VersionedFolder(spark, str(tmp_path)).publish(keep_earlier=True):
+        pass
+    assert [version.number for version in folder.versions()] == [4, 3, 2, 1]

@@ -24,11 +24,19 @@ def number_rows(
     its place in its partition plus the sizes of the partitions before. The result stays sorted.
     """
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
-    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.withColumn(name, array_of("{}L", firsts)[partition] + place)
+    return _without_gaps(placed, name, start)
+
+
+def number_as_stored(stored: DataFrame, name: str) -> DataFrame:
+    """Number materialized rows, or a filter of them, from 0 in the order in which they lie."""
+    return _without_gaps(stored.withColumn(name, F.monotonically_increasing_id()), name, 0)
+
+
+def sum_before(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
+    """Give each row the sum of a whole ``amount`` over all rows before it in an ``order``."""
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.spark_partition_id()))
+    within = F.sum(amount).over(Window.partitionBy(name).orderBy(*order)) - amount
+    return placed.withColumn(name, _sums_before(placed, F.col(name), amount) + within)
 
 
 def top_per_group(
@@ -47,3 +55,16 @@ def top_per_group(
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = first_rows(rows.withColumn("_task", F.spark_partition_id()), *groups, "_task")
     return first_rows(rows.drop("_task"), *groups)
+
+
+def _without_gaps(placed: DataFrame, name: str, start: int) -> DataFrame:
+    partition = F.shiftright(name, _PLACE_BITS).cast("int")
+    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
+    return placed.withColumn(name, _sums_before(placed, partition, F.lit(1)) + place + start)
+
+
+def _sums_before(rows: DataFrame, partition: Column, amount: Column) -> Column:
+    """The sum of ``amount`` over the partitions before a row's own."""
+    sums = dict(rows.groupBy(partition).agg(F.sum(amount)).collect())
+    firsts = accumulate((sums.get(p, 0) for p in range(max(sums, default=0))), initial=0)
+    return array_of("{}L", firsts)[partition]

@@ -20,6 +20,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def file_size(self, path: str) -> int | None:
+        """The bytes of a file, or ``None`` for a folder."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
+        status = self._hadoop.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else None
+
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it is missing."""
         if not self.exists(folder):

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import bind
-from topicloom.operators.ordering import number_rows
+from topicloom.operators.joins import broadcast_if_small
+from topicloom.operators.ordering import number_rows, sum_before
 from topicloom.operators.vocabulary import vectorize
+from topicloom.runtime.storage import materialize
 from topicloom.runtime.versions import VersionedFolder, publish_table
 from topicloom.sources.text_files import read_ordered_lines, write_ordered_lines
 
@@ -19,12 +21,13 @@ _CELLS = rf"\A{_CELL}(?: {_CELL})*+\z"
 _MAY_OVERFLOW = r"[eE]|[0-9]{309}"
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     """Add a ``status`` to rows with a ``line``: the first of its faults, or ``ok``.
 
     A line is ``blank`` if nothing but trailing spaces is in it. It has a ``bad_cell`` unless every
-    cell is an unsigned decimal number that a double can hold. It has a ``bad_width`` if it differs
-    from the commonest number of cells among the remaining lines, or the smaller on a tie.
+    cell is an unsigned decimal number that a double can hold. It has a ``bad_width`` unless it has
+    ``width`` cells, by default the commonest number among the remaining lines, or the smaller on a
+    tie. The lines are examined once, and stored.
     """
     trimmed = F.rtrim("line")
     overflows = F.when(trimmed.rlike(_MAY_OVERFLOW), F.array_max(line_counts()) == float("inf"))
@@ -34,8 +37,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(overflows, BAD_CELL)
     )
     spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
-    commonest = lines.agg(F.mode(F.when(fault.isNull(), spaces), deterministic=True)).first()[0]
-    return lines.withColumn("status", fault.when(spaces != commonest, BAD_WIDTH).otherwise(OK))
+    examined = materialize(lines.withColumns({"status": fault, "_cells": spaces + 1}))
+    if width is None:
+        well_formed = examined.where("status IS NULL")
+        width = well_formed.agg(F.mode("_cells", deterministic=True)).first()[0]
+    status = F.coalesce("status", F.when(F.col("_cells") != width, BAD_WIDTH), F.lit(OK))
+    return examined.withColumn("status", status).drop("_cells")
 
 
 def line_counts() -> Column:
@@ -43,22 +50,28 @@ def line_counts() -> Column:
     return F.split(F.rtrim("line"), " ").try_cast("array<double>")
 
 
-def scan_count_matrix(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+def scan_count_matrix(
+    lines: DataFrame, quarantine: str | None = None, width: int | None = None
+) -> DataFrame:
     """Parse ``(file_name, line_no, line)`` rows into ``status``, ``doc_id`` and ``counts``.
 
     The good lines are numbered from 0 by file name and line number; the others have neither id nor
     counts. With ``quarantine``, those are also published there with their text and their fault.
     """
-    is_ok = F.col("status") == OK
-    numbered = number_rows(check_lines(lines), [~is_ok, "file_name", "line_no"], "doc_id")
+    checked, is_ok = check_lines(lines, width), F.col("status") == OK
     if quarantine:
-        rejected = numbered.where(~is_ok).drop("doc_id").withColumnRenamed("status", "reason")
-        publish_table(rejected, quarantine)
-    return numbered.select(
+        publish_table(checked.where(~is_ok).withColumnRenamed("status", "reason"), quarantine)
+    # Each stretch of 64 line numbers becomes one bit mask of its good lines. Only those are sorted.
+    placed = checked.withColumn("stretch", F.shiftright("line_no", 6))
+    stretch, mask = ["file_name", "stretch"], F.expr("bit_or(1L << (line_no & 63))")
+    masks = placed.where(is_ok).groupBy(*stretch).agg(mask.alias("good"))
+    firsts = materialize(sum_before(masks, stretch, F.bit_count("good"), "first_id"))
+    doc_id = F.expr("first_id + bit_count(good & ~(-1L << (line_no & 63)))")
+    return placed.join(broadcast_if_small(firsts), stretch, "left").select(
         "file_name",
         "line_no",
         "status",
-        F.when(is_ok, F.col("doc_id")).alias("doc_id"),
+        F.when(is_ok, doc_id).alias("doc_id"),
         F.when(is_ok, line_counts()).alias("counts"),
     )
 

@@ -10,7 +10,8 @@ import math
 import os
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import union_all
+from topicloom.operators.ordering import sum_before
 from topicloom.runtime.batches import Columns, derive_columns
 from topicloom.runtime.files import FileSystem
 from topicloom.runtime.storage import materialize
@@ -28,6 +30,7 @@ OK, NOT_UTF8 = "ok", "not_utf8"
 
 _FOLDERS_PER_VISIT = 64
 _NAMES_AT_A_TIME = 1024
+_READS_AT_A_TIME = 8
 _BYTES_PER_TASK = 128 << 20
 _BYTES_AT_A_TIME = 16 << 20
 _OPENING_COST_BYTES = 16 << 10
@@ -70,22 +73,28 @@ def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, n_bytes, content)`` of every file, in partitions of about equal size."""
-    location, listing = FileSystem(spark, folder).root, list_files(spark, folder)
-    cost = listing.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(cost / _BYTES_PER_TASK))
+def read_files(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
+    """``(path, n_bytes, content)`` of every file, by path, in partitions of about equal size.
+
+    A ``listing`` like that of :func:`list_files`, such as a store's inventory, saves listing the
+    folder. That matters for a huge flat one, whose own entries only one task can go through.
+    """
+    location = FileSystem(spark, folder).root
+    listed = list_files(spark, folder) if listing is None else listing.select("path", "n_bytes")
 
     def read(batch: pa.RecordBatch) -> Columns:
         files, root = open_location(location)
-        contents = []
-        for path in batch["path"].to_pylist():
+
+        def content_of(path: str) -> bytes:
             with files.open_input_file(f"{root}/{path}") as file:
-                contents.append(file.read())
+                return file.read()
+
+        with ThreadPoolExecutor(_READS_AT_A_TIME) as readers:
+            contents = list(readers.map(content_of, batch["path"].to_pylist()))
         return {"content": pa.array(contents, pa.binary())}
 
     return derive_columns(
-        listing.repartition(tasks, "path"),
+        deal_by_size(listed, ["path"]),
         read,
         "content binary",
         dropped=[],
@@ -94,13 +103,35 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_corpus(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+def deal_by_size(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal files or parts of files out in ``order``, so that tasks get about equal ``n_bytes``."""
+    cost = F.col("n_bytes") + _OPENING_COST_BYTES
+    total = pieces.agg(F.sum(cost)).first()[0] or 1
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / _BYTES_PER_TASK))
+    piece = F.struct(*order, *pieces.drop(*order).columns)
+    return (
+        sum_before(pieces, order, cost, "before")
+        .groupBy(F.expr(f"before div {math.ceil(total / tasks)}").alias("task"))
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .repartitionByRange(tasks, "task")
+        .sortWithinPartitions("task")
+        .select(F.inline("pieces"))
+    )
+
+
+def scan_corpus(
+    spark: SparkSession,
+    folder: str,
+    quarantine: str | None = None,
+    listing: DataFrame | None = None,
+) -> DataFrame:
     """``(path, n_bytes, status, text)`` of every file; ``text`` is null unless it is UTF-8.
 
     Nothing in the text is changed, not even a byte order mark. With ``quarantine``, the paths and
     bytes of the other files are published there as a table, and each file is still read only once.
     """
-    files = read_files(spark, folder)
+    files = read_files(spark, folder, listing)
     text = F.col("content").cast("string")
     is_text = F.is_valid_utf8(text)
     if quarantine:

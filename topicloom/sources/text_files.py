@@ -2,37 +2,60 @@
 
 from __future__ import annotations
 
+import codecs
+import io
+import posixpath
+import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import broadcast_if_small
 from topicloom.operators.ordering import number_rows
+from topicloom.runtime.batches import small_table
+from topicloom.runtime.files import FileSystem
 from topicloom.runtime.storage import materialize
+from topicloom.sources.folders import deal_by_size, list_files, open_location
 
 # Spark numbers its output files with five digits; with more, their names would sort out of order.
 _MAX_ORDERED_FILES = 100_000
+_MAX_SPLIT_BYTES = 8 << 20
+_LINE_END = re.compile(rb"\r?\n|\r(?!\Z)")
+_COMPRESSED = r"\.(bz2|gz|zst)$"
+# Hadoop's local file system keeps a checksum beside every file that it writes.
+_CHECKSUM_FILE = r"(^|/)\.[^/]*\.crc$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` of a file or a folder of files, from 1 in every file.
 
-    Large files are read in splits, and only the splits' line counts are summed up per file.
+    Names are relative and unescaped, and may start with an underscore or a dot. Files that end in
+    ``.gz``, ``.bz2`` or ``.zst`` are decompressed, and a byte order mark is dropped. Other large
+    files are read in splits, and only the splits' line counts are summed up per file.
     """
-    lines = materialize(_placed_lines(spark, path))
-    lines_so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = materialize(
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("n"), F.max("place").alias("last"))
-        .select("file_name", "split", (lines_so_far - F.col("last")).alias("shift"))
-    )
-    numbered = lines.join(broadcast_if_small(shifts), ["file_name", "split"])
-    return numbered.selectExpr("file_name", "place + shift AS line_no", "line")
+    return _numbered_lines(spark, path, verbatim=False).drop("is_text")
+
+
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, line_no, line)`` of all files that are wholly UTF-8, with nothing changed."""
+    lines = _numbered_lines(spark, folder, verbatim=True).where("is_text")
+    return lines.selectExpr("file_name AS path", "line_no", "line")
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)`` of a folder's files as one text, taken in the order of their names."""
-    order = ["file_name", "split", "place"]
-    return number_rows(_placed_lines(spark, path), order, "line_no", 1).select("line_no", "line")
+    """``(line_no, line)`` of the files that :func:`write_ordered_lines` wrote, as one text."""
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    return number_rows(lines, lines.columns[:3], "line_no", 1).select("line_no", "line")
 
 
 def write_ordered_lines(lines: DataFrame, path: str) -> None:
@@ -43,11 +66,93 @@ def write_ordered_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.text(path)
 
 
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their file, the start of their split, and a number that rises by 1 within it."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+def _numbered_lines(spark: SparkSession, path: str, verbatim: bool) -> DataFrame:
+    """The numbered lines, each with whether its whole file ``is_text`` in UTF-8."""
+    lines = materialize(_placed_lines(spark, path, verbatim))
+    in_file = Window.partitionBy("file_name")
+    splits = materialize(
+        lines.groupBy("file_name", "start")
+        .agg(F.count("*").alias("n"), F.every(F.is_valid_utf8("line")).alias("is_text"))
+        .select(
+            "file_name",
+            "start",
+            (F.sum("n").over(in_file.orderBy("start")) - F.col("n")).alias("before"),
+            F.every("is_text").over(in_file).alias("is_text"),
+        )
+    )
+    numbered = lines.join(broadcast_if_small(splits), ["file_name", "start"])
+    return numbered.selectExpr("file_name", "before + place + 1 AS line_no", "line", "is_text")
+
+
+def _placed_lines(spark: SparkSession, path: str, verbatim: bool) -> DataFrame:
+    """Lines with their file, the ``start`` of their split, and their ``place`` in it from 0."""
+    location, splits = _splits(spark, path, verbatim)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_location(location)
+        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+            done = 0
+            for lines in filter(None, _lines_of_split(files, f"{root}/{split['path']}", split)):
+                if not (verbatim or split["start"] or done):
+                    lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
+                columns = {
+                    "file_name": pa.repeat(split["path"], len(lines)),
+                    "start": pa.repeat(split["start"], len(lines)),
+                    "place": done + np.arange(len(lines)),
+                    "line": pa.array(lines, pa.binary()),
+                }
+                yield pa.record_batch(columns)
+                done += len(lines)
+
+    placed = splits.mapInArrow(read, "file_name string, start bigint, place bigint, line binary")
+    return placed.withColumn("line", F.col("line").cast("string"))
+
+
+def _splits(spark: SparkSession, path: str, verbatim: bool) -> tuple[str, DataFrame]:
+    """The folder of the files, and their splits ``(path, start, n_bytes, compressed)``."""
+    store = FileSystem(spark, path)
+    location, size = store.root, store.file_size(store.root)
+    if size is None:
+        listing = list_files(spark, path)
+    else:
+        location, name = posixpath.split(location)
+        listing = small_table(spark, [(name, size)], "path string, n_bytes bigint")
+    compressed = F.lit(False)
+    if not verbatim:
+        listing = listing.where(~F.col("path").rlike(_CHECKSUM_FILE))
+        compressed = F.col("path").rlike(_COMPRESSED)
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    step = F.when(compressed, F.col("n_bytes")).otherwise(min(configured, _MAX_SPLIT_BYTES))
+    splits = (
+        listing.where("n_bytes > 0")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, step)))
+        .withColumn("n_bytes", F.least(step, F.col("n_bytes") - F.col("start")))
+        .withColumn("compressed", compressed)
     )
+    return location, deal_by_size(splits, ["path", "start"])
+
+
+def _lines_of_split(files: fs.FileSystem, path: str, split: dict) -> Iterator[list[bytes]]:
+    """The lines that begin in a split, a few megabytes at a time."""
+    if split["compressed"]:
+        with io.BufferedReader(files.open_input_stream(path)) as stream:
+            while content := stream.read(_MAX_SPLIT_BYTES) + stream.readline():
+                yield content.splitlines()
+    else:
+        with files.open_input_file(path) as file:
+            stop = split["start"] + split["n_bytes"]
+            first = _next_line_start(file, split["start"], stop)
+            if first < stop:
+                end = _next_line_start(file, stop, file.size())
+                yield file.read_at(end - first, first).splitlines()
+
+
+def _next_line_start(file: pa.NativeFile, at: int, limit: int) -> int:
+    """The first place from ``at`` on where a line begins; ``limit`` or more if none is before."""
+    if at == 0:
+        return 0
+    for start in range(at - 1, limit, io.DEFAULT_BUFFER_SIZE):
+        # One byte more shows whether a line feed follows a carriage return.
+        if end := _LINE_END.search(file.read_at(io.DEFAULT_BUFFER_SIZE + 1, start)):
+            return start + end.end()
+    return limit

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import union_all
 from topicloom.operators.word_sets import Lexicon
 from topicloom.runtime.batches import small_table
+from topicloom.runtime.files import FileSystem
+from topicloom.sources.text_files import read_lines
 
 
 def read_word_files(spark: SparkSession, paths_by_kind: Mapping[str, Sequence[str]]) -> Lexicon:
     """A lexicon from files or folders: ``{"main": [...], "stop": [...]}``. Kinds may be absent."""
-    lists = [
-        spark.read.text(list(paths)).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.lit(kind).alias("kind"),
-            F.col("value").alias("entry"),
-        )
-        for kind, paths in paths_by_kind.items()
-        if paths
-    ]
+    lists = [_entries(spark, kind, path) for kind, paths in paths_by_kind.items() for path in paths]
     nothing = small_table(spark, [], "file_name string, kind string, entry string")
     return Lexicon(union_all([nothing, *lists]))
+
+
+def _entries(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    """A file is known by its whole path, since two folders may hold files of one name."""
+    is_folder = FileSystem(spark, path).file_size(path) is None
+    name = F.concat(F.lit(f"{path.rstrip('/')}/"), "file_name") if is_folder else F.lit(path)
+    lines = read_lines(spark, path).select(name, F.lit(kind), "line")
+    return lines.toDF("file_name", "kind", "entry")
