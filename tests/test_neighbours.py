@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from topicloom.operators.neighbours import similar_documents
+from topicloom.operators.neighbours import share_out, similar_documents
 from topicloom.queries import scoring
 from topicloom.runtime.batches import small_table
 
@@ -47,3 +47,14 @@ def test_the_search_is_exact_across_cells_with_a_third_of_copies(spark, cell_siz
 def test_with_few_documents_all_others_are_neighbours(spark):
     assert [row[:3] for row in search(spark, [[1.0, 0], [0, 1]])] == [(0, 1, 1), (1, 1, 0)]
     assert search(spark, [[1.0, 0]]) == search(spark, [[0.0, 0]]) == []
+
+
+def test_a_much_visited_cell_is_shared_out(spark):
+    visits = spark.range(3_000).selectExpr("id AS doc_id", "id div 2950 AS cell")
+    members = spark.range(9).selectExpr("id AS doc_id", "id % 3 AS cell")
+    dealt, copied = (
+        {(cell, copy): n for cell, copy, n in side.groupBy("cell", "copy").count().collect()}
+        for side in share_out(visits, members, 100)
+    )
+    assert sum(dealt.values()) == 3_000 and max(dealt.values()) < 140
+    assert copied == dict.fromkeys(dealt, 3)

@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.building import column_of, documents_of, lexicon_of, texts_of
-from tests.comparing import rows_of, table_rows
+from tests.comparing import rows_of, shuffled_columns, table_rows
 from topicloom.functions.tokens import STOP_WORDS
-from topicloom.operators.analysis import Analyzer, merge_quantities
+from topicloom.operators.analysis import Analyzer, drop_listed_words, merge_quantities
 from topicloom.operators.cutting import cut_cheapest, cut_longest, index_words
 from topicloom.operators.segmentation import segment, segment_by_context
 from topicloom.operators.word_sets import MAIN, MEASURE, USER
@@ -70,6 +70,12 @@ def test_quantities_join_across_null_tokens(spark):
     assert column_of(merged) == [["a", "17日", "日"], []]
 
 
+def test_a_long_stop_list_needs_no_shuffle(spark):
+    stop = lexicon_of(spark, stop=[f"w{n}" for n in range(6_000)]).words("stop")
+    kept = drop_listed_words(documents_of(spark, [["W1", "w6000", None, "w5999", "x"], None]), stop)
+    assert not shuffled_columns(kept) and column_of(kept) == [["w6000", "x"], []]
+
+
 def test_there_are_38_built_in_stop_words():
     assert len(set(STOP_WORDS)) == len(STOP_WORDS) == 38
 

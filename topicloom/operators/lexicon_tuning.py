@@ -34,14 +34,12 @@ def stop_list_impact(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def user_dictionary_impact(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The terms whose number of occurrences changes when the user words join the dictionary."""
-
-    def terms(*kinds: str) -> DataFrame:
-        tokens = segment(documents.select("doc_id", "text"), lexicon.words(*kinds))
-        return explode_terms(tokens, "tokens", F.lit(USER in kinds).alias("after"))
-
+    before = segment(documents.selectExpr("doc_id", "text", "text AS uncut"), lexicon.words(MAIN))
+    again = before.selectExpr("doc_id", "tokens AS before", "uncut AS text")
+    both = segment(again, lexicon.words(MAIN, USER))
+    readings = both.selectExpr("stack(2, false, before, true, tokens) AS (after, tokens)")
     counts = (
-        terms(MAIN)
-        .unionByName(terms(MAIN, USER))
+        explode_terms(readings, "tokens", "after")
         .groupBy("term")
         .agg(F.count_if(~F.col("after")).alias("n_before"), F.count_if("after").alias("n_after"))
         .where("n_before != n_after")

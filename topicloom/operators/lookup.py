@@ -45,11 +45,14 @@ def look_up_terms(documents: DataFrame, table: DataFrame, counts: bool = False)
     With ``counts``, an array of that name says how often each of the terms occurs.
     """
     values, local = _values(table), collect_if_small(table)
+    if local is None and not counts:
+        distinct = documents.withColumn("tokens", F.array_distinct("tokens"))
+        return _regrouped(_joined(distinct, table), documents, values)
     if local is None:
         kept = documents.drop("tokens").columns
         counted = _joined(documents, table).groupBy(*kept, "known", "term", *values)
         terms = counted.agg(F.count("*").cast("int").alias("counts"))
-        return _regrouped(terms, documents, [*values, "counts"] if counts else values)
+        return _regrouped(terms, documents, [*values, "counts"])
     shared = documents.sparkSession.sparkContext.broadcast(local.sort_by(values[0]))
 
     def look_up(batch: pa.RecordBatch) -> Columns:

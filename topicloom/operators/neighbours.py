@@ -3,7 +3,8 @@
 The Hellinger distance of two mixtures is the distance between the points ``sqrt(weight / 2)``.
 That space is cut into cells with equal numbers of points, as a k-d tree whose levels are tables. A
 point first finds neighbours in its own cell, which bounds how far the true ones can be, and then
-visits only the cells within that distance. Documents with equal mixtures search once.
+visits only the cells whose points' bounding box is within that distance. A cell with many visitors
+is copied to several tasks. Documents with equal mixtures search once.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ _GRID = 1e9
 _MAX_SLICES = 4
 _SAMPLE_PER_CELL = 128
 _SEARCHES_AT_A_TIME = 128
+_VISITORS_PER_MEMBER = 16
 
 # Points tied on an axis are nudged apart by less than their last decimal, so every cut is even.
 _NUDGE = 1e-10
@@ -62,11 +64,15 @@ def similar_documents(
     for cuts in levels:
         members = _descend(members, cuts)
     searches = members.where("rank = 1").select("doc_id", "point", "cell")
-    found = materialize(_search(searches, members, wanted))
+    first_copy = F.lit(0).cast("long")
+    at_home = (points.withColumn("copy", first_copy) for points in (searches, members))
+    found = materialize(_search(*at_home, wanted))
     if levels:
-        elsewhere = _search(_visits(found, levels, k, wanted), members, wanted)
+        visits = materialize(_near_boxes(_visits(found, levels, k, wanted), members, k))
+        elsewhere = _search(*share_out(visits, members, _VISITORS_PER_MEMBER * cell_size), wanted)
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, wanted)
-        found = materialize(found.union(elsewhere).groupBy("point").agg(nearest.alias("nearest")))
+        by_point = found.unionByName(elsewhere).groupBy("point")
+        found = materialize(by_point.agg(nearest.alias("nearest")))
 
     others = f"slice(filter(nearest, other -> other.neighbour_id != doc_id), 1, {count})"
     return (
@@ -76,6 +82,17 @@ def similar_documents(
     )
 
 
+def share_out(visits: DataFrame, members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Make a ``copy`` of a cell's members per ``limit`` visits, and deal the visits to them."""
+    copies = materialize(visits.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("copy")))
+    dealt = lookup_join(visits, copies, "cell", spread_by=DOC_KEY)
+    copied = lookup_join(members, copies, "cell", spread_by=DOC_KEY)
+    return (
+        dealt.withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copy")),
+        copied.withColumn("copy", F.explode(F.expr("sequence(0, copy - 1)"))),
+    )
+
+
 def _cut_space(members: DataFrame, k: int, cell_size: int) -> list[DataFrame]:
     """One ``(cell, axis, cuts)`` table per level, from a sample: quantiles of the widest axis."""
     cells_left, levels = members.count() / cell_size, []
@@ -124,10 +141,20 @@ def _visits(found: DataFrame, levels: list[DataFrame], k: int, wanted: int) -> D
     return visits.where("cell != home").select("doc_id", "point", "cell", "radius")
 
 
+def _near_boxes(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The visits whose radius reaches the smallest box around the cell's points."""
+    box = array_of("struct(min(point[{0}]) AS low, max(point[{0}]) AS high)", range(k))
+    boxes = materialize(members.groupBy("cell").agg(box.alias("box")))
+    gap = "pow(greatest(box[{0}].low - point[{0}], point[{0}] - box[{0}].high, 0), 2)"
+    distance = f"sqrt({' + '.join(map(gap.format, range(k)))})"
+    boxed = lookup_join(visits, boxes, "cell", spread_by=DOC_KEY)
+    return boxed.where(f"{distance} <= radius + {_NUDGE}").drop("box")
+
+
 def _search(searches: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
     """Give searches the ``nearest`` members of their cell, within any ``radius`` they have."""
     nearest = "nearest array<struct<distance: double, neighbour_id: bigint>>"
-    schema = output_schema(searches.drop("radius"), nearest)
+    schema = output_schema(searches.drop("radius", "copy"), nearest)
     arrow_schema = to_arrow_schema(schema)
 
     def search_cell(cell_searches: pa.Table, cell_members: pa.Table) -> pa.Table:
@@ -142,8 +169,9 @@ def _search(searches: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
                     results.append(record_batch(found, arrow_schema))
         return pa.Table.from_batches(results, arrow_schema)
 
-    cells = members.selectExpr("cell AS home", "doc_id AS id", "point AS place").groupBy("home")
-    searched = searches.groupBy("cell").cogroup(cells).applyInArrow(search_cell, schema)
+    cells = members.selectExpr("cell AS home", "copy AS own_copy", "doc_id AS id", "point AS place")
+    together = searches.groupBy("cell", "copy").cogroup(cells.groupBy("home", "own_copy"))
+    searched = together.applyInArrow(search_cell, schema)
     return searched.where("size(nearest) > 0")
 
 

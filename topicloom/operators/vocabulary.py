@@ -24,9 +24,8 @@ def build_vocabulary(
     """
     tokens = F.array_distinct("tokens") if binary else "tokens"
     counts = explode_terms(documents, tokens).groupBy("term").agg(F.count("*").alias("n"))
-    if max_terms is not None:
-        counts = counts.orderBy(F.desc("n"), "term").limit(drop_top + max_terms)
-    return number_terms(counts, -drop_top).where(F.col("term_id") >= 0)
+    terms = number_terms(counts, -drop_top).where(F.col("term_id") >= 0)
+    return terms if max_terms is None else terms.where(F.col("term_id") < max_terms)
 
 
 def number_terms(counts: DataFrame, first_id: int = 0) -> DataFrame:

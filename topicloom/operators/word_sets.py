@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import clean_word
 from topicloom.operators.joins import lookup_join
 from topicloom.operators.terms import DOC_KEY
+from topicloom.runtime.batches import Columns, derive_columns, list_lengths, lists_from, offsets_of
 from topicloom.runtime.limits import collect_if_small
 
 MAIN, USER, STOP, MEASURE = "main", "user", "stop", "measure"
@@ -53,14 +54,17 @@ class WordSet:
     ) -> DataFrame:
         """Add the column ``name``: for each element of ``tokens``, whether it is in the set.
 
-        A short list becomes a hash set inside the expression, which needs no shuffle. A longer one
-        is joined to the tokens, and the answers are put back by the documents' unique ``key``.
+        A short list becomes a hash set inside the expression, and a longer one is broadcast. Only
+        one beyond the broadcast limit needs a shuffle: it is joined to the tokens, and the answers
+        are put back by the documents' unique ``key``.
         """
         if self.words is not None and len(self.words) <= _MAX_INLINE_WORDS:
             literals = ", ".join(map(_string_sql, self.words))
             test = f"token IN ({literals})" if literals else "false"
             flags = F.expr(f"transform(`{name}`, token -> {test})")
             return documents.withColumn(name, tokens).withColumn(name, flags)
+        if self.words is not None:
+            return self._flag_in_rows(documents.withColumn(name, tokens), name)
 
         placed = documents.select(*key, F.posexplode(tokens).alias("position", "word"))
         members = self.table.withColumn("listed", F.lit(True))
@@ -72,6 +76,17 @@ class WordSet:
         )
         return documents.join(answers, list(key), "left")
 
+    def _flag_in_rows(self, documents: DataFrame, name: str) -> DataFrame:
+        shared = documents.sparkSession.sparkContext.broadcast(pa.array(self.words, pa.string()))
+
+        def flag(batch: pa.RecordBatch) -> Columns:
+            listed = pc.is_in(batch[name].flatten(), shared.value)
+            return {name: lists_from(offsets_of(list_lengths(batch[name])), listed)}
+
+        # Every call hashes the words anew, so it should have at least as many tokens to test.
+        added, budget = f"`{name}` array<boolean>", max(1 << 18, 2 * len(self.words))
+        return derive_columns(documents, flag, added, dropped=[], sized_by=name, budget=budget)
+
 
 class Lexicon:
     """A project's word lists, from ``(file_name, kind, entry)`` rows with one line each.

@@ -11,7 +11,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.runtime.limits import collect_listing
 from topicloom.runtime.storage import materialize
 from topicloom.runtime.versions import VersionedFolder
 
@@ -34,7 +33,7 @@ def classify_sections(weighted: DataFrame, test_from: date, output: str) -> Data
     )
     articles = materialize(weighted.select("doc_id", role.alias("role"), "section", "weights"))
     training = articles.where(F.col("role") == TRAIN).withColumn("features", _features())
-    if not collect_listing(training.select("section").distinct(), "sections"):
+    if training.isEmpty():
         return articles.drop("weights").withColumn("predicted", F.lit(None).cast("string"))
 
     indexer = StringIndexer(inputCol="section", outputCol="label", stringOrderType="alphabetAsc")
