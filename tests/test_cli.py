@@ -46,6 +46,19 @@ def test_report_then_predict(spark, run, corpus_folder, tmp_path):
     assert len(mixtures) == 3 and all(m.topics[0].weight >= m.topics[1].weight for m in mixtures)
     assert prediction.table("topic_words").count() == 2 * 20
 
+    run("predict --folder {tmp}/corpus --model {tmp}/out --output {tmp}/same")
+    same = VersionedFolder(spark, f"{tmp_path}/same/prediction").current().table("mixtures")
+    trained_on = model.documents.selectExpr("doc_id", "size(indices)")
+    assert sorted(same.select("doc_id", "n_known").collect()) == sorted(trained_on.collect())
+
+    run("import-folder --folder {tmp}/corpus --charsets UTF-8 --output {tmp}/in")
+    imported = "--table {tmp}/in/corpus/v000001"
+    run("retrain --model {tmp}/out --iterations 1 --output {tmp}/next " + imported)
+    successor = load_model(spark, f"{tmp_path}/next")
+    assert len(
+        successor.notes["similarity"]
+    ) == 2 and successor.matrix.size == model.matrix.size - 5
+
 
 def test_train_online_prints_its_fit(run, corpus_folder, capsys):
     run("train --optimizer ONLINE --iterations 2 --max-terms 9 --output {tmp}/out " + corpus_folder)
@@ -66,7 +79,15 @@ def test_matrix_jobs_take_files_or_a_table(spark, run, tmp_path):
     assert load_model(spark, f"{tmp_path}/a").notes["corpus_size"] == 6
     assert current_table(spark, f"{tmp_path}/a/quarantine").first()[1:] == (3, "prose", "bad_cell")
 
-    run("tag-matrix --table {data}/matrix_lines.parquet --iterations 2 --output {tmp}/b")
+    (tmp_path / "wider").write_text("1 0 2 1\n0 3 0 1\n")
+    run("predict-matrix --folder {tmp}/wider --model {tmp}/a --sort --output {tmp}/new")
+    assert [row.reason for row in current_table(spark, f"{tmp_path}/new/quarantine").collect()] == [
+        "bad_width"
+    ] * 2
+
+    options = "--iterations 2 --checkpoint-interval 2 --checkpoint-folder {tmp}/c --output {tmp}/b"
+    run("tag-matrix --table {data}/matrix_lines.parquet " + options)
+    assert load_model(spark, f"{tmp_path}/c").notes["draws_done"] == 2
     assert load_model(spark, f"{tmp_path}/b").settings.alpha == (0.2,) * 5
     assert reports.read_top_topic_lines(spark, f"{tmp_path}/b/top_topics").count() == 3 * 23
 

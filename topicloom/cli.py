@@ -17,12 +17,13 @@ from topicloom.lda.settings import LdaSettings
 from topicloom.operators.analysis import Analyzer
 from topicloom.operators.vocabulary import TOP_TERMS_DROPPED
 from topicloom.operators.word_sets import MAIN, MEASURE, STOP, USER, Lexicon
-from topicloom.plans import training_jobs
+from topicloom.plans import prediction, training_jobs
 from topicloom.plans.model_updates import update_by_month
-from topicloom.plans.prediction import predict_texts
+from topicloom.plans.retraining import retrain_keeping_numbers
 from topicloom.runtime.batches import spread
 from topicloom.runtime.session import build_session
 from topicloom.runtime.versions import publish_table
+from topicloom.sources.charsets import import_corpus
 from topicloom.sources.corpus_store import CorpusStore
 from topicloom.sources.folders import corpus_manifest
 from topicloom.sources.word_lists import read_word_files
@@ -32,6 +33,12 @@ from topicloom.streaming.terms import LiveTermCounts, UnknownTermWatch
 from topicloom.streaming.training import OnlineTraining
 
 _KINDS = (MAIN, USER, MEASURE, STOP)
+_ANALYSIS_FLAGS = {
+    "by_context": "settle overlapping words by likelihood, not by length",
+    "use_stop_lists": "remove the listed stop words besides the built-in ones",
+    "keep_line_ends": "let a line end separate words, as Latin-script text needs",
+    "count_repeats": "count every occurrence of a word, not one per document",
+}
 _MODEL_STREAMS = {"scores": ArticleScores, "volume": DailyTopicVolume, "training": OnlineTraining}
 
 
@@ -60,14 +67,38 @@ def train_matrix(spark: SparkSession, options: Namespace) -> None:
 
 def tag_matrix(spark: SparkSession, options: Namespace) -> None:
     """train online on a text matrix of counts and list each document's three heaviest topics"""
-    lines = _input(spark, options)
-    training_jobs.tag_matrix_documents(spark, lines, options.output, _settings(options))
+    lines, settings = _input(spark, options), _settings(options)
+    training_jobs.tag_matrix_documents(
+        spark, lines, options.output, settings, checkpoint_folder=options.checkpoint_folder
+    )
 
 
 def predict(spark: SparkSession, options: Namespace) -> None:
-    """score texts with a saved model and list each topic's words"""
-    model, analyzer = load_model(spark, options.model), _analyzer(spark, options)
-    predict_texts(model, _texts(spark, options), analyzer, options.output, options.sort)
+    """score texts with a saved model, analysed as in its training, and list each topic's words"""
+    model = load_model(spark, options.model)
+    texts, analyzer = _texts(spark, options), _analyzer(spark, options, model)
+    prediction.predict_texts(model, texts, analyzer, options.output, options.sort)
+
+
+def predict_matrix(spark: SparkSession, options: Namespace) -> None:
+    """score the lines of a text matrix of counts with a saved matrix model"""
+    lines = _input(spark, options)
+    prediction.predict_matrix(spark, options.model, lines, options.output, options.sort)
+
+
+def import_folder(spark: SparkSession, options: Namespace) -> None:
+    """decode a folder of files in the named charsets into a table, in OUTPUT/corpus"""
+    import_corpus(spark, options.folder, options.charsets, options.output)
+
+
+def retrain(spark: SparkSession, options: Namespace) -> None:
+    """train a saved model's successor on texts, keeping the meaning of its topic numbers"""
+    model, output = load_model(spark, options.model), options.output
+    corpus, analyzer = training_jobs.text_corpus(
+        spark, _input(spark, options), _analyzer(spark, options, model), output
+    )
+    checkpoints = options.checkpoint_folder
+    retrain_keeping_numbers(model, corpus, output, options.iterations, checkpoints, analyzer)
 
 
 def analyze(spark: SparkSession, options: Namespace) -> None:
@@ -94,7 +125,7 @@ def adapt(spark: SparkSession, options: Namespace) -> None:
 
 
 def resume(spark: SparkSession, options: Namespace) -> None:
-    """finish an em fit that stopped, from its checkpoint folder"""
+    """finish a fit that stopped, from its checkpoint folder"""
     save_model(training.resume(spark, options.checkpoint_folder), options.output)
 
 
@@ -116,15 +147,16 @@ def merge_feed(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """follow a folder in which article changes arrive; run it again to go on after a stop"""
-    folder, analyzer = options.output, _analyzer(spark, options)
+    model = load_model(spark, options.model) if options.model else None
+    folder, analyzer = options.output, _analyzer(spark, options, model)
     if options.job == "terms":
         job = LiveTermCounts(spark, folder, analyzer)
-    elif not options.model:
+    elif model is None:
         raise SystemExit(f"the job {options.job} needs --model")
     elif options.job == "unknown":
-        job = UnknownTermWatch(spark, folder, load_model(spark, options.model).vocabulary, analyzer)
+        job = UnknownTermWatch(spark, folder, model.vocabulary, analyzer)
     else:
-        job = _MODEL_STREAMS[options.job](spark, folder, load_model(spark, options.model), analyzer)
+        job = _MODEL_STREAMS[options.job](spark, folder, model, analyzer)
     job.start(read_feed(spark, options.feed), options.every).awaitTermination()
 
 
@@ -150,8 +182,11 @@ def _parser() -> ArgumentParser:
     command(train_matrix, _input_options, _model_options)
     tagging = training_jobs.TAGGING_SETTINGS
     command(tag_matrix, _input_options, _model_options, k=tagging.k, optimizer=tagging.optimizer)
-    predicting = command(predict, "--model", _input_options, _analysis_options)
-    predicting.add_argument("--sort", action="store_true", help="put the heaviest topic first")
+    command(predict, "--model", _input_options, _analysis_options, _sort_option)
+    command(predict_matrix, "--model", _input_options, _sort_option)
+    importing = command(import_folder, "--folder")
+    importing.add_argument("--charsets", nargs="+", required=True, help="tried in this order")
+    command(retrain, "--model", _input_options, _analysis_options, _iteration_options)
     command(analyze, _input_options, _analysis_options)
     command(refit, "--model", "--tokens", _iteration_options)
     command(adapt, "--model", "--tokens", _iteration_options)
@@ -172,23 +207,22 @@ def _input_options(parser: ArgumentParser) -> None:
     source.add_argument("--table", help="(doc_id, text), or (file_name, line_no, line)")
 
 
+def _sort_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--sort", action="store_true", help="put the heaviest topic first")
+
+
 def _analysis_options(parser: ArgumentParser) -> None:
-    group = parser.add_argument_group("text analysis")
+    group = parser.add_argument_group("text analysis", "with none of these, a model's own is used")
     group.add_argument("--word-lists", help="a (file_name, kind, entry) table, in place of files")
     for kind in _KINDS:
         group.add_argument(f"--{kind}-words", dest=kind, nargs="+", default=[], metavar="FILE")
-    for flag, meaning in (
-        ("--by-context", "settle overlapping words by likelihood, not by length"),
-        ("--use-stop-lists", "remove the listed stop words besides the built-in ones"),
-        ("--keep-line-ends", "let a line end separate words, as Latin-script text needs"),
-        ("--count-repeats", "count every occurrence of a word, not one per document"),
-    ):
-        group.add_argument(flag, action="store_true", help=meaning)
+    for name, meaning in _ANALYSIS_FLAGS.items():
+        group.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
 
 
 def _iteration_options(parser: ArgumentParser) -> None:
     parser.add_argument("--iterations", type=int, default=LdaSettings.iterations)
-    parser.add_argument("--checkpoint-folder", help="keep em checkpoints here, for resume")
+    parser.add_argument("--checkpoint-folder", help="keep checkpoints here, for resume")
 
 
 def _model_options(parser: ArgumentParser) -> None:
@@ -232,7 +266,10 @@ def _token_lists(spark: SparkSession, options: Namespace) -> DataFrame:
     return spread(spark.read.parquet(options.tokens), "doc_id")
 
 
-def _analyzer(spark: SparkSession, options: Namespace) -> Analyzer:
+def _analyzer(spark: SparkSession, options: Namespace, model: TopicModel | None = None) -> Analyzer:
+    chosen = any(getattr(options, name) for name in ("word_lists", *_KINDS, *_ANALYSIS_FLAGS))
+    if model and model.analyzer and not chosen:
+        return model.analyzer
     if options.word_lists:
         lexicon = Lexicon(spark.read.parquet(options.word_lists))
     else:

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import bind
 from topicloom.functions.mixtures import indexed_topics, sorted_topics
 from topicloom.lda.inference import infer_mixtures
-from topicloom.lda.model import TopicModel
+from topicloom.lda.model import ModelError, TopicModel
+from topicloom.lda.persistence import load_model
 from topicloom.operators.analysis import Analyzer
+from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.topics import top_terms
+from topicloom.operators.vocabulary import vectorize
 from topicloom.runtime.versions import VersionedFolder
+from topicloom.sources.count_matrix import scan_count_matrix
+from topicloom.sources.text_files import read_lines
 
 WORDS_PER_TOPIC = 20
 
+# Larger counts are scaled down, so that no sum overflows. The prior is lost in rounding either way.
+_LARGEST_COUNT = 1e30
+
 
 class Prediction(NamedTuple):
     """``mixtures`` has ``n_known`` and ``topics``, an array of ``(weight, topic)`` pairs, for every
@@ -25,21 +35,80 @@ class Prediction(NamedTuple):
     topic_words: DataFrame
 
 
-def predict(model: TopicModel, documents: DataFrame, sort: bool = False) -> Prediction:
+def predict(
+    model: TopicModel, documents: DataFrame, sort: bool = False, key: Sequence[str] = DOC_KEY
+) -> Prediction:
     """Score token lists or vectors. With ``sort``, a document's heaviest topic comes first."""
     pairs = (sorted_topics if sort else indexed_topics)(F.col("weights"))
     return Prediction(
-        infer_mixtures(documents, model).withColumn("topics", pairs).drop("weights"),
+        infer_mixtures(documents, model, key).withColumn("topics", pairs).drop("weights"),
         top_terms(model.terms, WORDS_PER_TOPIC).select("topic", "rank", "term", "weight"),
     )
 
 
 def predict_texts(
-    model: TopicModel, texts: DataFrame, analyzer: Analyzer, output: str, sort: bool = False
+    model: TopicModel,
+    texts: DataFrame,
+    analyzer: Analyzer,
+    output: str,
+    sort: bool = False,
+    *,
+    key: Sequence[str] = DOC_KEY,
+    keep_words: bool = False,
+) -> Prediction:
+    """Analyse and score rows of a ``text``, unique by ``key``; publish ``<output>/prediction``.
+
+    With ``keep_words``, the mixtures also list each document's analysed ``words``.
+    """
+    documents = analyzer.analyze(texts, key)
+    if keep_words:
+        documents = documents.withColumn("words", F.col("tokens"))
+    if not analyzer.distinct:
+        documents = vectorize(documents, model.vocabulary, binary=False)
+    return _publish(predict(model, documents, sort, key), output)
+
+
+def predict_with_saved_analysis(
+    model_folder: str, texts: DataFrame, output: str, sort: bool = False, **options: object
+) -> Prediction:
+    """As :func:`predict_texts`, with a saved model and the analysis that it was trained with.
+
+    Nothing is learnt from the texts, so each is scored the same alone as among others.
+    """
+    model = load_model(texts.sparkSession, model_folder)
+    if model.analyzer is None:
+        raise ModelError(f"the model in {model_folder} was saved without its text analysis")
+    return predict_texts(model, texts, model.analyzer, output, sort, **options)
+
+
+def predict_matrix(
+    spark: SparkSession, model_folder: str, lines: DataFrame | str, output: str, sort: bool = False
 ) -> Prediction:
-    """Analyse and score ``(doc_id, text)`` rows; publish both tables in ``<output>/prediction``."""
-    documents = analyzer.for_scoring(texts, model.vocabulary)
-    with VersionedFolder(texts.sparkSession, f"{output}/prediction").publish() as version:
-        for name, table in predict(model, documents, sort)._asdict().items():
+    """Score a count matrix, as a table of lines or as text files, with a saved matrix model.
+
+    Both tables go to ``<output>/prediction``. Lines that are malformed or not as wide as the model
+    go to ``<output>/quarantine``. Columns that have no mass in the model are ignored.
+    """
+    model = load_model(spark, model_folder)
+    table = lines if isinstance(lines, DataFrame) else read_lines(spark, lines)
+    parsed = scan_count_matrix(table, f"{output}/quarantine", model.matrix.size)
+    # This list is no longer than one line of the matrix.
+    massless = model.terms.where("array_max(mass) = 0").agg(F.collect_list("term_id")).first()[0]
+    positive = F.transform("counts", lambda count, column: F.when(count > 0, column))
+    indices = F.array_except(F.array_compact(positive), F.lit(massless).cast("array<int>"))
+    excess = F.greatest(F.array_max("counts") / _LARGEST_COUNT, F.lit(1))
+    vectors = (
+        parsed.dropna(subset="doc_id")
+        .select("doc_id", "file_name", "line_no", "counts", indices.alias("indices"))
+        .withColumn("counts", F.transform("indices", lambda column: F.col("counts")[column]))
+        .withColumn("counts", bind(excess, lambda by: F.transform("counts", lambda n: n / by)))
+    )
+    return _publish(predict(model, vectors, sort), output)
+
+
+def _publish(prediction: Prediction, output: str) -> Prediction:
+    folder = VersionedFolder(prediction.mixtures.sparkSession, f"{output}/prediction")
+    with folder.publish() as version:
+        for name, table in prediction._asdict().items():
             version.write_table(table, name)
     return Prediction(*map(version.table, Prediction._fields))

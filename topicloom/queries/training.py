@@ -13,16 +13,21 @@ from topicloom.lda.corpus import Corpus
 from topicloom.lda.grouped import save_group_models, train_per_group
 from topicloom.lda.inference import fold_in
 from topicloom.lda.model import TopicModel
-from topicloom.lda.persistence import save_model
+from topicloom.lda.persistence import load_model, save_model
 from topicloom.lda.settings import ONLINE, LdaSettings
+from topicloom.operators.analysis import Analyzer
 from topicloom.operators.joins import union_named
+from topicloom.operators.ordering import number_rows
 from topicloom.operators.segmentation import segment
 from topicloom.operators.topics import by_rank, top_terms
-from topicloom.plans import classification, model_selection, training_jobs
+from topicloom.plans import classification, model_selection, prediction, training_jobs
 from topicloom.plans.lineage import quarterly_lineage
 from topicloom.plans.model_updates import update_by_month
+from topicloom.plans.retraining import retrain_keeping_numbers
 from topicloom.runtime.batches import small_table, spread
 from topicloom.runtime.storage import materialize, scratch_path
+from topicloom.runtime.versions import current_table
+from topicloom.sources.corpus_store import PUT, CorpusStore
 from topicloom.sources.tables import ONLINE_MODEL, Tables
 
 # Documents from this day on are kept out of training where a query measures how well it predicts.
@@ -85,6 +90,57 @@ def refit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("model_name", "term", "topic", "optimizer", "alpha", "beta", "n", "mass")
 
 
+def retrain_keeping_topic_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model's successor, trained on the articles as the feed has left them."""
+    tables, output = Tables(spark, data_dir), scratch_path(spark, "retrained-model")
+    store = CorpusStore(spark, f"{output}/corpus")
+    store.add_articles(tables.read("articles"))
+    store.apply_feed(tables.read("article_feed"))
+    corpus, analyzer = training_jobs.text_corpus(spark, store.articles(), tables.analyzer, output)
+    model = retrain_keeping_numbers(tables.model(), corpus, output, analyzer=analyzer)
+    similarity = F.lit(model.notes["similarity"])[F.col("topic")].alias("similarity")
+    return model.cells().select("term", "topic", "n", "mass", similarity)
+
+
+def predict_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of a model of the first half of the matrix files, and every line's mixture."""
+    lines, output = Tables(spark, data_dir).matrix_lines(), scratch_path(spark, "matrix-scores")
+    files = number_rows(lines.select("file_name").distinct(), ["file_name"], "number")
+    archived = files.where(2 * F.col("number") < files.count()).agg(F.max("file_name")).first()[0]
+    training_jobs.train_from_matrix(spark, lines.where(F.col("file_name") <= archived), output)
+    mixtures = prediction.predict_matrix(spark, output, lines, output).mixtures
+    columns = load_model(spark, output).terms.selectExpr(
+        "'column' AS kind",
+        "string(NULL) AS file_name",
+        "bigint(term_id) AS position",
+        "string(NULL) AS status",
+        "mass AS amounts",
+    )
+    scored = mixtures.selectExpr("'line'", "file_name", "line_no", "'ok'", "topics.weight")
+    rejected = current_table(spark, f"{output}/quarantine")
+    return columns.union(scored).union(
+        rejected.selectExpr("'line'", "file_name", "line_no", "reason", "NULL")
+    )
+
+
+def predict_with_saved_analyzer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with cutting by context, then score articles and puts from the saved folder alone."""
+    tables, output = Tables(spark, data_dir), scratch_path(spark, "analysed-model")
+    analyzer = Analyzer(tables.lexicon, by_context=True, use_stop_lists=True)
+    articles, settings = tables.texts(), training_jobs.REPORT_SETTINGS
+    training_jobs.train_from_texts(spark, articles, analyzer, output, settings, drop_top=0)
+    puts = tables.read("article_feed").where(F.col("op") == PUT).dropDuplicates(["event_id"])
+    texts = articles.selectExpr("'train' AS role", "doc_id AS id", "text").union(
+        puts.selectExpr("'new'", "event_id", "text")
+    )
+    scored = prediction.predict_with_saved_analysis(
+        output, texts, output, key=["role", "id"], keep_words=True
+    )
+    return scored.mixtures.selectExpr(
+        "role", "id", "words AS tokens", "n_known", "topics.weight AS weights"
+    )
+
+
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model after 20 iterations on the corpus, with a stop and restart after 13."""
     tables, output = Tables(spark, data_dir), scratch_path(spark, "resumed-model")
