@@ -6,6 +6,7 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from tests import brute_force
@@ -66,14 +67,40 @@ def test_train_em_finds_the_sections(spark, corpus_dir):
     assert brute_force.purity(pairs) >= 0.4
 
 
-def test_train_online_follows_the_counts_with_distinct_topics(spark, corpus_dir):
-    rows = rows_of(training.train_online(spark, corpus_dir))
-    mass, weight = matrix_of(rows, "mass"), matrix_of(rows, "weight")
+def assert_follows_counts_with_distinct_topics(mass, counts):
+    weight = mass / mass.sum(axis=0)
     assert mass.min() > 0
-    assert np.corrcoef(mass.sum(axis=1), pruned_vocabulary(corpus_dir)["n"])[0, 1] >= 0.8
+    assert np.corrcoef(mass.sum(axis=1), counts)[0, 1] >= 0.8
     assert max(np.abs(a - b).sum() for a, b in combinations(weight.T, 2)) >= 0.2
 
 
+def test_train_online_follows_the_counts_with_distinct_topics(spark, corpus_dir):
+    rows = rows_of(training.train_online(spark, corpus_dir))
+    mass = matrix_of(rows, "mass")
+    np.testing.assert_allclose(matrix_of(rows, "weight"), mass / mass.sum(axis=0))
+    assert_follows_counts_with_distinct_topics(mass, pruned_vocabulary(corpus_dir)["n"])
+
+
+def test_refitted_models_explain_the_new_documents(spark, corpus_dir):
+    vocabulary, cells = pruned_vocabulary(corpus_dir), training.refit_saved_model(spark, corpus_dir)
+    cells = cells.toArrow().sort_by(
+        [("n", "descending"), ("term", "ascending"), ("topic", "ascending")]
+    )
+    vectors = sql_table(terms_sql.TRAINING_VECTORS, corpus_dir)["indices"].to_pylist()
+    for saved in table_rows(corpus_dir, "saved_models"):
+        own = cells["model_name"].to_numpy() == saved["model_name"]
+        mass = cells["mass"].to_numpy()[own].reshape(-1, saved["k"])
+        if saved["optimizer"] == "online":
+            assert_follows_counts_with_distinct_topics(mass, vocabulary["n"])
+            continue
+        likelihoods = []
+        for masses in (mass, np.outer(vocabulary["n"], np.full(saved["k"], 1 / saved["k"]))):
+            model = brute_force.Model([], masses, np.array(saved["alpha"]), saved["beta"])
+            phis = map(model.phi().__getitem__, filter(None, vectors))
+            likelihoods.append(sum(np.log(phi @ model.theta(phi)).sum() for phi in phis))
+        assert likelihoods[0] > likelihoods[1]
+
+
 def test_refit_keeps_every_models_settings(spark, odd_dir):
     rows = rows_of(training.refit_saved_model(spark, odd_dir))
     counts = {entry["term"]: entry["n"] for entry in pruned_vocabulary(odd_dir).to_pylist()}
@@ -120,6 +147,8 @@ def test_latin_corpus_topics(spark, data_dir):
         assert 0 < row.mass <= row.n == counts[row.term]
         assert row.weight == approx(row.mass / row.topic_mass)
         assert row.rank == 1 or row.mass <= before.mass
+    lists = {frozenset(row.term for row in rows if row.topic == topic) for topic in range(10)}
+    assert len(lists) > 1 or len(counts) <= 10
 
 
 def test_count_matrix_topics_separate_the_documents(spark, corpus_dir):
@@ -201,16 +230,20 @@ def test_topics_come_back_under_other_seeds(spark, corpus_dir):
     assert np.mean([row.jaccard for row in rows]) >= 0.3
 
 
+@pytest.mark.parametrize("data_dir", ["odd_dir", "corpus_dir"], indirect=True)
 def test_topics_per_source(spark, data_dir):
-    counts = defaultdict(Counter)
+    counts, sizes = defaultdict(Counter), Counter()
     for document in table_rows(data_dir, "segmented_docs"):
-        counts[document["source"]].update(set(document["tokens"] or []) - {None, *STOP_WORDS})
+        terms = set(document["tokens"] or []) - {None, *STOP_WORDS}
+        counts[document["source"]].update(terms)
+        sizes[document["source"]] += bool(terms)
     rows = training.topics_per_source(spark, data_dir).collect()
     for source, terms in counts.items():
         own = [row for row in rows if row.source == source]
         assert len(own) == 5 * min(10, len(terms))
         assert sum(row.topic_mass for row in own if row.rank == 1) == approx(terms.total())
         assert all((row.n, row.n_entries) == (terms[row.term], terms.total()) for row in own)
+        assert sizes[source] < 50 or len({row.term for row in own}) >= 20
 
 
 def test_lineage_names_every_kind_of_event(spark):
