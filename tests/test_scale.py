@@ -5,10 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import documents_of, planted_token_lists
 from topicloom.lda.inference import infer_mixtures
 from topicloom.operators.joins import lookup_join
 from topicloom.operators.ordering import number_rows, top_per_group
 from topicloom.operators.terms import doc_term_counts, term_counts
+from topicloom.operators.vocabulary import build_vocabulary, vectorize
 from topicloom.runtime.batches import spread
 from topicloom.runtime.limits import BROADCAST_BYTES, collect_if_small
 from topicloom.runtime.storage import shared_folder
@@ -92,3 +94,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("binary", [True, False])
+def test_vectors_are_the_same_if_only_common_terms_are_broadcast(spark, configured, binary):
+    documents = documents_of(spark, [*planted_token_lists(9), None, [None, "unknown"]])
+    vocabulary = build_vocabulary(documents.limit(9))
+    expected = sorted(vectorize(documents, vocabulary, binary).collect())
+    for limit in ("0", "500"):
+        with configured({BROADCAST_BYTES: limit}):
+            assert sorted(vectorize(documents, vocabulary, binary).collect()) == expected

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import tally
 from topicloom.operators.joins import lookup_join
 from topicloom.runtime.batches import Columns, derive_columns, list_lengths, lists_from, offsets_of
-from topicloom.runtime.limits import collect_if_small
+from topicloom.runtime.limits import broadcast_bytes, collect_if_small, measure_bytes
 
 _TOKENS_AT_A_TIME = 1 << 18
 
@@ -42,25 +43,26 @@ def look_up_tokens(documents: DataFrame, table: DataFrame) -> DataFrame:
 def look_up_terms(documents: DataFrame, table: DataFrame, counts: bool = False) -> DataFrame:
     """Like :func:`look_up_tokens`, but once per distinct term, by the table's first further column.
 
-    With ``counts``, an array of that name says how often each of the terms occurs.
+    That column numbers the terms, common ones first. Of a large table, as many of those as may be
+    broadcast are still found in the documents' own rows, and only the other tokens are joined. With
+    ``counts``, an array of that name says how often each of the terms occurs.
     """
-    values, local = _values(table), collect_if_small(table)
-    if local is None and not counts:
-        distinct = documents.withColumn("tokens", F.array_distinct("tokens"))
-        return _regrouped(_joined(distinct, table), documents, values)
-    if local is None:
-        kept = documents.drop("tokens").columns
-        counted = _joined(documents, table).groupBy(*kept, "known", "term", *values)
-        terms = counted.agg(F.count("*").cast("int").alias("counts"))
-        return _regrouped(terms, documents, [*values, "counts"])
-    shared = documents.sparkSession.sparkContext.broadcast(local.sort_by(values[0]))
+    number, head = _values(table)[0], collect_if_small(table)
+    is_whole = head is not None
+    head = head if is_whole else _first_rows(table, number)
+    shared = documents.sparkSession.sparkContext.broadcast(head.sort_by(number))
 
     def look_up(batch: pa.RecordBatch) -> Columns:
-        offsets, rows, repeats = find_terms(batch["tokens"], shared.value["term"])
-        return {**_arrays(shared.value, offsets, rows), "counts": lists_from(offsets, repeats)}
+        tokens, terms = batch["tokens"], shared.value["term"]
+        offsets, rows, repeats = find_terms(tokens, terms)
+        found = {**_arrays(shared.value, offsets, rows), "counts": lists_from(offsets, repeats)}
+        return found if is_whole else {**found, "missed": _missed_tokens(tokens, terms)}
 
     returned = table.withColumn("counts", F.lit(0)) if counts else table
-    return _in_rows(documents, look_up, returned, len(local))
+    if is_whole:
+        return _in_rows(documents, look_up, returned, len(head))
+    partly = _in_rows(documents, look_up, returned.withColumn("missed", F.lit("")), len(head))
+    return _with_missed_terms(partly, table, _values(returned))
 
 
 def find_tokens(tokens: pa.Array, terms: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +90,39 @@ def _arrays(table: pa.Table, offsets: np.ndarray, rows: np.ndarray) -> Columns:
     return {name: lists_from(offsets, found[name].combine_chunks()) for name in found.column_names}
 
 
+def _first_rows(table: DataFrame, number: str) -> pa.Table:
+    """The rows of the lowest numbers, about as many as are within the broadcast limit."""
+    count = table.count() * broadcast_bytes(table.sparkSession) // measure_bytes(table)
+    while (head := collect_if_small(table.where(F.col(number).between(0, count - 1)))) is None:
+        count //= 2
+    return head
+
+
+def _missed_tokens(tokens: pa.Array, terms: pa.ChunkedArray) -> pa.ListArray:
+    missed = pc.invert(pc.is_in(tokens.flatten(), value_set=terms))
+    bounds = offsets_of(np.asarray(missed))[offsets_of(list_lengths(tokens))]
+    return lists_from(bounds, tokens.flatten().filter(missed))
+
+
+def _with_missed_terms(partly: DataFrame, table: DataFrame, values: list[str]) -> DataFrame:
+    """Join each distinct ``missed`` token. What was found before travels in one more row."""
+    kept = partly.drop("missed", *values).columns
+    misses = F.transform(
+        tally(F.array_compact("missed")),
+        lambda miss: F.struct(miss.value, miss.n, F.lit(None).alias("found")),
+    )
+    no_miss = F.lit(None).alias("value"), F.lit(0).alias("n")
+    found = F.array(F.struct(*no_miss, F.struct(*values).alias("found")))
+    terms = partly.select(*kept, F.inline(F.concat(found, misses)).alias("term", "counts", "found"))
+    joined = lookup_join(terms, table, "term", "left", spread_by=kept)
+    rare = F.collect_list(F.when(F.col(values[0]).isNotNull(), F.struct(*values)))
+    grouped = joined.groupBy(*kept).agg(
+        F.first("found", ignorenulls=True).alias("found"), F.sort_array(rare).alias("rare")
+    )
+    whole = (F.concat(f"found.{name}", f"rare.{name}").alias(name) for name in values)
+    return grouped.select(*kept, *whole)
+
+
 def _in_rows(
     documents: DataFrame, look_up: Callable[[pa.RecordBatch], Columns], table: DataFrame, size: int
 ) -> DataFrame:

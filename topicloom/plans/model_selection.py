@@ -76,13 +76,14 @@ def topic_stability(
 
 def _halved_vectors(documents: DataFrame, corpus: Corpus) -> DataFrame:
     """Vectors in which every second term, by code point, is held back with the count 0."""
-    table = corpus.vocabulary.selectExpr("term", "term AS terms", "term_id AS ids", "n")
-    by_term = look_up_terms(documents, table)
-    marked = "transform(ids, (id, i) -> struct(id AS term_id, 1 - i % 2 AS count, n[i] AS n))"
+    table = corpus.vocabulary.selectExpr("term", "term_id", "term AS spelling", "n")
+    known = look_up_terms(documents, table)
+    by_term = "sort_array(arrays_zip(spelling, term_id, n))"
+    marked = f"transform({by_term}, (e, i) -> struct(e.term_id, 1 - i % 2 AS count, e.n))"
     held_back = F.expr("filter(entries, e -> e.count = 0)")
     log_shares = F.transform(held_back, lambda entry: F.log(entry.n / corpus.n_entries))
     return materialize(
-        by_term.withColumn("entries", F.sort_array(F.expr(marked))).select(
+        known.withColumn("entries", F.sort_array(F.expr(marked))).select(
             "doc_id",
             F.col("entries.term_id").alias("indices"),
             F.col("entries.count").alias("counts"),
