@@ -14,10 +14,11 @@ _LAYOUT = set(
     "aside center details dialog div fieldset footer form header menu nav search section".split()
 )
 _PROSE = set(
-    "address article blockquote body caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr"
-    " legend li main ol p pre summary table tbody td tfoot th thead tr ul".split()
+    "address article blockquote body caption dd dl dt figcaption figure hgroup hr legend li main"
+    " ol p pre summary table tbody td tfoot th thead tr ul".split()
 )
-_BLOCKS = _LAYOUT | _PROSE
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _LAYOUT | _PROSE | _HEADINGS
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
@@ -102,6 +103,8 @@ class _Element:
     furniture: bool = False
     declares: str = ""
     in_article: bool = False
+    in_main: bool = False
+    in_code: bool = False
     holds_title: bool = False
     holds_content: bool = False
     digest: xxhash.xxh3_64 = field(default_factory=xxhash.xxh3_64)
@@ -223,8 +226,11 @@ def _describe(tag: str, attributes: dict[str, str], parent: _Element, first: int
     """What an element's own tag and attributes say about it."""
     element = _Element(tag, first, parent.unseen or tag in _UNSEEN, tag in _FURNITURE_TAGS)
     role, words = attributes.get("role"), set()
+    element.in_code = parent.in_code or tag in ("code", "pre")
     if attributes.keys() - {"href"}:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        # Classes in code mark its syntax, and a heading's id spells out its text.
+        telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+        names = "" if parent.in_code else " ".join(attributes.get(name, "") for name in telling)
         found = _NAME_WORDS.findall(_DESCRIPTIVE_CLASS.sub("", names))
         words = {word.lower().rstrip("0123456789") for word in found}
         element.unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -234,8 +240,9 @@ def _describe(tag: str, attributes: dict[str, str], parent: _Element, first: int
     elif "main" in (tag, role):
         element.declares = "main"
     element.in_article = parent.in_article or element.declares == "article"
+    element.in_main = parent.in_main or bool(element.declares)
     if tag not in ("html", "body"):
-        page_header = (tag == "header" or "header" in words) and not element.in_article
+        page_header = (tag == "header" or "header" in words) and not element.in_main
         reply = tag == "article" and parent.in_article
         element.furniture |= page_header or reply or not words.isdisjoint(_FURNITURE_WORDS)
     element.unseen |= element.furniture and tag not in _BLOCKS
