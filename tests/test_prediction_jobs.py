@@ -16,10 +16,11 @@ from tests.comparing import sql_table, table_rows
 from topicloom.lda.model import ModelError
 from topicloom.lda.persistence import save_model
 from topicloom.lda.settings import LdaSettings
+from topicloom.lda.training import resume, train
 from topicloom.operators.analysis import Analyzer
 from topicloom.plans.prediction import predict_with_saved_analysis
 from topicloom.plans.retraining import best_pairing
-from topicloom.plans.training_jobs import train_from_texts
+from topicloom.plans.training_jobs import text_corpus, train_from_texts
 from topicloom.queries import corpus_sql, training
 from topicloom.queries.shared_sql import WORDS, analyzed
 from topicloom.runtime.batches import small_table
@@ -52,6 +53,15 @@ def test_a_saved_analysis_cuts_a_text_the_same_alone_and_in_a_batch(spark, tmp_p
         first_of(["甲"])
 
 
+@pytest.mark.parametrize("optimizer", ["em", "online"])
+def test_a_resumed_fit_keeps_its_analysis_through_later_saves(spark, tmp_path, optimizer):
+    analyzer, folder = Analyzer(lexicon_of(spark, main=["甲乙"]), mend_lines=False), str(tmp_path)
+    corpus = text_corpus(spark, texts_of(spark, ["甲乙丙"]), analyzer, folder, drop_top=0)
+    train(corpus, LdaSettings(2, optimizer, iterations=1, checkpoint_interval=1), folder)
+    kept = save_model(resume(spark, folder), folder).analyzer
+    assert kept.lexicon.words("main").words == ["甲乙"] and not kept.mend_lines
+
+
 def test_articles_and_puts_are_scored_from_the_saved_folder(spark, corpus_dir):
     articles, feed = table_rows(corpus_dir, "articles"), table_rows(corpus_dir, "article_feed")
     texts = {("train", row["doc_id"]): row["text"] for row in articles}

@@ -94,11 +94,9 @@ def import_folder(spark: SparkSession, options: Namespace) -> None:
 def retrain(spark: SparkSession, options: Namespace) -> None:
     """train a saved model's successor on texts, keeping the meaning of its topic numbers"""
     model, output = load_model(spark, options.model), options.output
-    corpus, analyzer = training_jobs.text_corpus(
-        spark, _input(spark, options), _analyzer(spark, options, model), output
-    )
-    checkpoints = options.checkpoint_folder
-    retrain_keeping_numbers(model, corpus, output, options.iterations, checkpoints, analyzer)
+    analyzer = _analyzer(spark, options, model)
+    corpus = training_jobs.text_corpus(spark, _input(spark, options), analyzer, output)
+    retrain_keeping_numbers(model, corpus, output, options.iterations, options.checkpoint_folder)
 
 
 def analyze(spark: SparkSession, options: Namespace) -> None:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.analysis import Analyzer
 from topicloom.operators.vocabulary import TOP_TERMS_DROPPED, build_vocabulary, vectorize
 from topicloom.runtime.storage import materialize
 
@@ -27,12 +28,14 @@ class Corpus:
         vocabulary: ``(term_id, term, n)``, where ``n`` is the term's count over the corpus.
         width: the number of terms.
         n_entries: the number of stored vector entries. A dense matrix stores its zeros too.
+        analyzer: for a corpus of raw texts, the rules by which they became tokens.
     """
 
     vectors: DataFrame
     vocabulary: DataFrame
     width: int
     n_entries: int
+    analyzer: Analyzer | None = None
 
     @classmethod
     def from_tokens(

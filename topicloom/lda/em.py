@@ -9,6 +9,7 @@ resumed, and show its documents' topic counts.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM, LdaSettings
 from topicloom.lda.sums import PARTIAL_SUMS, TermSums, add_up, pack_sums
 from topicloom.lda.updates import normalized
+from topicloom.operators.analysis import Analyzer
 from topicloom.runtime.batches import columns_of, list_values, offsets_of, record_batch
 from topicloom.runtime.storage import materialize
 
@@ -87,6 +89,7 @@ class EmRun:
         vectors: DataFrame,
         iteration: int = 0,
         group_widths: np.ndarray | None = None,
+        analyzer: Analyzer | None = None,
     ):
         for fit in fits:
             fit.require(EM, "expectation-maximisation")
@@ -96,6 +99,7 @@ class EmRun:
         self.vocabulary = vocabulary
         self.matrix = matrix
         self.iteration = iteration
+        self.analyzer = analyzer
         self._rule = EmRule(fits)
         self._group_widths = group_widths
         self._swept_schema = StructType.fromDDL(f"{BLOCK}, {_LIKELIHOODS}, {PARTIAL_SUMS}")
@@ -117,7 +121,7 @@ class EmRun:
         ]
         start = corpus.vocabulary.withColumn("mass", array_of("{}", draws))
         matrix = TermMatrix.from_table(start, corpus.width, len(draws))
-        return cls(fits, corpus.vocabulary, matrix, corpus.vectors)
+        return cls(fits, corpus.vocabulary, matrix, corpus.vectors, analyzer=corpus.analyzer)
 
     def __enter__(self) -> EmRun:
         return self
@@ -183,8 +187,8 @@ class EmRun:
             matrix = self.matrix.columns(topics)
             own_counts = F.slice("topic_counts", topics.start + 1, fit.k)
             documents = self.documents().withColumn("topic_counts", own_counts)
-            terms = matrix.with_mass(self.vocabulary)
-            models.append(TopicModel(fit, terms, matrix, self.iteration, documents=documents))
+            model = TopicModel(fit, matrix.with_mass(self.vocabulary), matrix, self.iteration)
+            models.append(replace(model, documents=documents, analyzer=self.analyzer))
         return models
 
     def _sweep(self, reader: BagReader) -> DataFrame:

@@ -75,7 +75,7 @@ def fit_online(
         with VersionedFolder(matrix.spark, f"{checkpoint_folder}/vectors").publish() as stored:
             stored.write_table(corpus.vectors)
         notes["vectors_version"] = stored.number
-    state = TopicModel(settings, start, matrix, 0, notes)
+    state = TopicModel(settings, start, matrix, 0, notes, analyzer=corpus.analyzer)
     return _finish(state, corpus, checkpoint_folder, stop_after)
 
 
@@ -114,8 +114,10 @@ def _finish(
             matrix = _move_towards(matrix, sums, 1 / share, settings, updates)
         if checkpoint_folder and done % settings.checkpoint_interval == 0:
             terms, notes = matrix.with_mass(corpus.vocabulary), {**state.notes, "draws_done": done}
-            save_model(TopicModel(settings, terms, matrix, updates, notes), checkpoint_folder)
-    return TopicModel(settings, matrix.with_mass(corpus.vocabulary), matrix, updates)
+            state = TopicModel(settings, terms, matrix, updates, notes, analyzer=state.analyzer)
+            state = save_model(state, checkpoint_folder)
+    terms = matrix.with_mass(corpus.vocabulary)
+    return TopicModel(settings, terms, matrix, updates, analyzer=state.analyzer)
 
 
 def _mini_batches(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import asdict, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from topicloom.lda.model import ModelError, TopicModel
 from topicloom.lda.settings import LdaSettings
@@ -48,10 +48,9 @@ def publish_model(
         version.write_table(model.terms, "terms")
         if full:
             version.write_table(model.documents, "documents")
-        if model.analyzer:
-            _write_analyzer(model.analyzer, version)
+        analyzer = model.analyzer and _write_analyzer(model.analyzer, version)
     documents = version.table("documents") if full else None
-    return replace(model, terms=version.table("terms"), documents=documents)
+    return replace(model, terms=version.table("terms"), documents=documents, analyzer=analyzer)
 
 
 def load_model(spark: SparkSession, path: str) -> TopicModel:
@@ -82,11 +81,11 @@ def load_version(version: Version) -> TopicModel:
         iterations_run=version.info["iterations_run"],
         notes=version.info["notes"],
         documents=tables.get("documents"),
-        analyzer=_read_analyzer(version, tables) if "analysis" in version.info else None,
+        analyzer=_checked_analyzer(version) if "analysis" in version.info else None,
     )
 
 
-def _write_analyzer(analyzer: Analyzer, version: Version) -> None:
+def _write_analyzer(analyzer: Analyzer, version: Version) -> Analyzer:
     tables = {"word_lists": analyzer.lexicon.entries.withColumnRenamed("word", "entry")}
     if analyzer.by_context:
         if analyzer.word_counts is None:
@@ -98,11 +97,17 @@ def _write_analyzer(analyzer: Analyzer, version: Version) -> None:
         "options": {name: on for name, on in vars(analyzer).items() if isinstance(on, bool)},
         "rows": {name: version.table(name).count() for name in tables},
     }
+    return _stored_analyzer(version)
 
 
-def _read_analyzer(version: Version, tables: dict[str, DataFrame]) -> Analyzer:
-    analysis = version.info["analysis"]
-    if any(tables[name].count() != rows for name, rows in analysis["rows"].items()):
+def _checked_analyzer(version: Version) -> Analyzer:
+    sizes = version.info["analysis"]["rows"]
+    if any(version.table(name).count() != rows for name, rows in sizes.items()):
         raise ModelError(f"{version.path} lacks some of the words of the model's analysis")
-    lexicon, word_counts = Lexicon(tables["word_lists"]), tables.get("word_counts")
-    return Analyzer(lexicon, **analysis["options"], word_counts=word_counts)
+    return _stored_analyzer(version)
+
+
+def _stored_analyzer(version: Version) -> Analyzer:
+    options = version.info["analysis"]["options"]
+    word_counts = version.table("word_counts") if options["by_context"] else None
+    return Analyzer(Lexicon(version.table("word_lists")), **options, word_counts=word_counts)

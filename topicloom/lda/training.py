@@ -93,7 +93,7 @@ def continue_training(
     does the rest.
     """
     with _run_from(model, documents, iterations) as run:
-        return replace(finish(run, checkpoint_folder, stop_after)[0], analyzer=model.analyzer)
+        return finish(run, checkpoint_folder, stop_after)[0]
 
 
 def resume(spark: SparkSession, checkpoint_folder: str) -> TopicModel:
@@ -103,8 +103,8 @@ def resume(spark: SparkSession, checkpoint_folder: str) -> TopicModel:
         return resume_online(state, checkpoint_folder)
     if state.documents is None:
         raise ModelError(f"{checkpoint_folder} holds a compact model, which cannot be resumed")
-    fits, vocabulary = [state.settings], state.terms.drop("mass")
-    with EmRun(fits, vocabulary, state.matrix, state.documents, state.iterations_run) as run:
+    fits, terms, done = [state.settings], state.terms.drop("mass"), state.iterations_run
+    with EmRun(fits, terms, state.matrix, state.documents, done, analyzer=state.analyzer) as run:
         return finish(run, checkpoint_folder)[0]
 
 
@@ -128,7 +128,8 @@ def train_until_converged(
             curve.append(CurvePoint(iteration, likelihood, change, converged))
             if converged:
                 break
-    return TopicModel(run.fits[0], matrix.with_mass(run.vocabulary), matrix, iteration), curve
+    terms = matrix.with_mass(run.vocabulary)
+    return TopicModel(run.fits[0], terms, matrix, iteration, analyzer=model.analyzer), curve
 
 
 def with_documents(model: TopicModel, documents: DataFrame) -> TopicModel:
@@ -147,7 +148,7 @@ def finish(
         run.step()
         if checkpoint_folder and run.checkpoint_due:
             stored = save_model(run.models()[0], checkpoint_folder, full=True)
-            run.vocabulary = stored.terms.drop("mass")
+            run.vocabulary, run.analyzer = stored.terms.drop("mass"), stored.analyzer
             run.continue_from(stored.documents)
     run.checkpoint()
     return run.models()
@@ -156,7 +157,7 @@ def finish(
 def _run_from(model: TopicModel, documents: DataFrame, iterations: int) -> EmRun:
     vectors, _ = store_vectors(vectorize(documents.select("doc_id", "tokens"), model.vocabulary))
     settings = replace(model.settings, iterations=iterations)
-    return EmRun([settings], model.vocabulary, model.matrix, vectors)
+    return EmRun([settings], model.vocabulary, model.matrix, vectors, analyzer=model.analyzer)
 
 
 def _relative_change(before: float, after: float) -> float:

@@ -12,7 +12,6 @@ from topicloom.lda.model import TopicModel
 from topicloom.lda.persistence import load_model, save_model
 from topicloom.lda.settings import LdaSettings
 from topicloom.lda.training import train
-from topicloom.operators.analysis import Analyzer
 from topicloom.operators.joins import union_named
 from topicloom.operators.topic_matching import align_topics
 
@@ -23,13 +22,12 @@ def retrain_keeping_numbers(
     output: str,
     iterations: int = LdaSettings.iterations,
     checkpoint_folder: str | None = None,
-    analyzer: Analyzer | None = None,
 ) -> TopicModel:
     """Train afresh with an earlier model's settings, and number each topic like its predecessor.
 
     The topics are paired one to one, for the greatest total similarity by :func:`align_topics`. The
-    model is saved at ``output`` with the ``analyzer`` that made the corpus, if any, and with each
-    topic's ``similarity`` to its predecessor in its notes. It is returned as read back.
+    model is saved at ``output``, with each topic's ``similarity`` to its predecessor in its notes,
+    and is returned as read back.
     """
     settings = replace(earlier.settings, iterations=iterations)
     fresh = train(corpus, settings, checkpoint_folder)
@@ -45,7 +43,7 @@ def retrain_keeping_numbers(
         fresh.terms.withColumn("mass", array_of("mass[{}]", order)),
     )
     notes = {**fresh.notes, "similarity": similarity[range(settings.k), order].tolist()}
-    done = fresh.iterations_run
+    done, analyzer = fresh.iterations_run, fresh.analyzer
     save_model(replace(renumbered, iterations_run=done, notes=notes, analyzer=analyzer), output)
     return load_model(earlier.matrix.spark, output)
 

@@ -96,8 +96,8 @@ def retrain_keeping_topic_numbers(spark: SparkSession, data_dir: str) -> DataFra
     store = CorpusStore(spark, f"{output}/corpus")
     store.add_articles(tables.read("articles"))
     store.apply_feed(tables.read("article_feed"))
-    corpus, analyzer = training_jobs.text_corpus(spark, store.articles(), tables.analyzer, output)
-    model = retrain_keeping_numbers(tables.model(), corpus, output, analyzer=analyzer)
+    corpus = training_jobs.text_corpus(spark, store.articles(), tables.analyzer, output)
+    model = retrain_keeping_numbers(tables.model(), corpus, output)
     similarity = F.lit(model.notes["similarity"])[F.col("topic")].alias("similarity")
     return model.cells().select("term", "topic", "n", "mass", similarity)
 
