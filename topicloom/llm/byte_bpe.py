@@ -8,9 +8,9 @@ and added columns replace any of the same name.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,7 @@ class _Codec:
         joined = Texts.of(tokens)
         return Texts(joined.data, joined.offsets[packed.offsets // ID_TYPE.itemsize])
 
-    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+    def _encode_pieces(self, pieces: Texts) -> Texts:
         split = regex.compile(SPLIT_PATTERN).findall
 
         def pretokens(piece: bytes) -> list[bytes]:
@@ -99,10 +99,13 @@ class _Codec:
             matches = split(piece.decode(errors="surrogateescape"))
             return [match.encode(errors="surrogateescape") for match in matches]
 
-        for part in slices_within(np.fromiter(map(len, pieces), np.int64), _BYTES_PER_QUEUE):
-            matches = Texts.joining(list(chain.from_iterable(map(pretokens, pieces[part]))))
+        waiting, merged = iter(pieces), [np.empty((2, 0), np.int64)]
+        for part in slices_within(np.diff(pieces.offsets), _BYTES_PER_QUEUE):
+            some = islice(waiting, part.stop - part.start)
+            matches = Texts.joining(list(chain.from_iterable(map(pretokens, some))))
             ids, starts = self._merger.merge(matches.data, matches.offsets)
-            yield from ids_by_piece(ids, starts, Texts.joining(pieces[part]))
+            merged.append(np.stack([ids, pieces.offsets[part.start] + starts]))
+        return ids_by_piece(*np.concatenate(merged, axis=1), pieces)
 
     @cached_property
     def _merger(self) -> Merger:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from topicloom.llm.texts import Pieces, Texts, byte_class
 
@@ -18,8 +19,7 @@ ID_TYPE = np.dtype("<u4")
 NEVER_BLANK = byte_class(rb"[!-~\xc3-\xe0\xe4-\xf4]")
 _LETTERS = byte_class(rb"[A-Za-z]")
 _DIGITS_AND_SIGNS = byte_class(rb"[!-@\[-`{-~]")
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
+_CACHE_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,26 +45,23 @@ def cut_between_matches(texts: Texts) -> Pieces:
 class CachedEncoder:
     """Turns texts into packed ids, asking ``encode_pieces`` only for pieces it has not seen.
 
-    The cache is emptied when it outgrows a fixed size, which changes no result.
+    A cache that outgrows its fixed size keeps the pieces that came first, which are the commonest.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]]):
+    def __init__(self, encode_pieces: Callable[[Texts], Texts]):
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._known = self._ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: Texts) -> Texts:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        pieces = cut_between_matches(texts)
-        numbers, distinct = pieces.numbered()
-        wanted = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, wanted))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(missing, self._encode_pieces([wanted[at] for at in missing])):
-            packed[at] = self._known[wanted[at]] = ids
-            self._size += _BYTES_PER_ENTRY + 2 * len(ids)
-        encoded = Texts.of(pa.array(packed, pa.large_binary()).take(numbers))
+        while self._known.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            half = len(self._known) // 2
+            self._known, self._ids = self._known[:half], self._ids[:half]
+        pieces, n_known = cut_between_matches(texts), len(self._known)
+        # Values are numbered in the order in which they first appear, so known ones keep theirs.
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._known, pieces.values.to_arrow()]))
+        new_ids = self._encode_pieces(Texts.of(numbered.dictionary[n_known:])).to_arrow()
+        self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
+        encoded = Texts.of(self._ids.take(numbered.indices[n_known:]))
         return Texts(encoded.data, encoded.offsets[pieces.offsets])
 
 

@@ -41,6 +41,7 @@ _MARK = b"SVBTOK01"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("no_id", "?")])
 _BATCH_BYTES = 4 << 20
 _TOKENS_AT_A_TIME = 1 << 18
+_TOKENS_PER_TASK = (1 << 20, 1 << 28)
 _PIECES_PER_CALL = 256
 
 
@@ -84,8 +85,7 @@ def write_token_files(
     tokens = materialize_columns(encoded)
     ranks = _rank_ids(tokens, narrow, n_ids)
     n_tokens = int(ranks["n"].to_numpy().sum())
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / file_bytes))
-    order = [F.asc_nulls_last("doc_id"), "text_hash", "row"]
+    tasks, order = _sorting_tasks(spark, n_tokens), [F.asc_nulls_last("doc_id"), "text_hash", "row"]
     coded = _coded(tokens, narrow, ranks).repartitionByRange(tasks, *order)
     with VersionedFolder(spark, path).publish(end_id=end_id, n_tokens=n_tokens) as version:
         files = _write(coded.sortWithinPartitions(*order), f"{version.path}/shards", file_bytes)
@@ -129,16 +129,15 @@ class _LibraryEncoder:
     def _encode_texts(self, texts: Texts) -> Texts:
         return Texts.joining([self._ids(text).tobytes() for text in texts])
 
-    def _encode_pieces(self, pieces: list[bytes]) -> Texts:
+    def _encode_pieces(self, pieces: Texts) -> Texts:
         """Few long calls are much faster, and a space and a word may follow any piece unharmed."""
-        joined = Texts.joining(pieces)
-        data, starts = np.frombuffer(joined.data + b" ", np.uint8), joined.offsets[:-1]
+        data, starts = np.frombuffer(pieces.data + b" ", np.uint8), pieces.offsets[:-1]
         is_visible = np.frombuffer(NEVER_BLANK, np.bool_)
         follows = (data[starts] == ord(" ")) & is_visible[data[starts + 1]]
         follows[::_PIECES_PER_CALL] = False
-        runs = Texts(joined.data, np.append(starts[~follows], len(joined.data)))
+        runs = Texts(pieces.data, np.append(starts[~follows], len(pieces.data)))
         ids = np.frombuffer(self._encode_texts(runs).data, ID_TYPE)
-        return ids_by_piece(ids, offsets_of(self._token_bytes[ids])[:-1], joined)
+        return ids_by_piece(ids, offsets_of(self._token_bytes[ids])[:-1], pieces)
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
@@ -191,6 +190,12 @@ def _rank_ids(tokens: DataFrame, narrow: np.dtype, n_ids: int) -> pa.Table:
     return pa.table({"rank": np.arange(n_ids), "id": ids, "n": totals[ids]})
 
 
+def _sorting_tasks(spark: SparkSession, n_tokens: int) -> int:
+    """The session's number of shuffle partitions, unless that makes them too large or too small."""
+    most, fewest = (max(1, math.ceil(n_tokens / share)) for share in _TOKENS_PER_TASK)
+    return min(most, max(fewest, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def _coded(tokens: DataFrame, narrow: np.dtype, ranks: pa.Table) -> DataFrame:
     """Each document's ``control`` and ``data`` bytes, which are less to sort than its ids."""
     ordering = np.argsort(ranks["id"].to_numpy()).astype(ID_TYPE)
