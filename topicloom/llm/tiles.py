@@ -5,31 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.operators.joins import broadcast_if_small, lookup_join
 from topicloom.runtime.storage import materialize
 
+_ENTRY = ["cell", "level", "entry"]
+_TILE = ["cell", "level", "run"]
+
 
 def tile_pairs(entries: DataFrame, tile_rows: int, reach: int = 0) -> DataFrame:
     """``(cell, left_tile, right_tile, left, right)`` for distinct ``entries(cell, level, entry)``.
 
     A tile is a list of at most ``tile_rows`` entries of one cell and level. It is paired once with
     itself and with each other tile of its cell whose level differs by at most ``reach``; no other
-    pair is ever formed. A range sort cuts a crowded cell across tasks, and its pairs are dealt out
-    by tile.
+    pair is ever formed. A tile that is alone in its cell is not shuffled again, and the pairs of a
+    crowded cell are dealt out by tile. ``entries`` is read several times.
     """
-    run = F.expr(f"monotonically_increasing_id() div {tile_rows}")
-    ordered = entries.orderBy("cell", "level", "entry").withColumn("run", run)
-    key = ["cell", "level", "run"]
-    tiles = materialize(ordered.groupBy(*key).agg(F.collect_list("entry").alias("entries")))
-
-    in_cell = Window.partitionBy("cell")
+    tiles, in_cell = materialize(_tiles(entries, tile_rows)), Window.partitionBy("cell")
     within_reach = in_cell.orderBy("level").rangeBetween(Window.unboundedPreceding, reach)
     numbers = tiles.select(
-        *key,
+        *_TILE,
         F.row_number().over(in_cell.orderBy("level", "run")).alias("tile"),
         F.count("*").over(within_reach).cast("int").alias("last_partner"),
     )
-    numbered = tiles.join(numbers, key)
-    partners = F.explode(F.sequence("tile", "last_partner")).alias("right_tile")
-    left = numbered.select("cell", F.col("tile").alias("left_tile"), partners, "entries")
-    right = numbered.selectExpr("cell", "tile AS right_tile", "entries AS right")
-    return left.withColumnRenamed("entries", "left").join(right, ["cell", "right_tile"])
+    of_several = materialize(numbers.where("last_partner > 1"))
+    numbered = tiles.join(broadcast_if_small(of_several), _TILE, "left").fillna({"tile": 1})
+
+    left = numbered.where("last_partner > tile").selectExpr(
+        "cell",
+        "tile AS left_tile",
+        "explode(sequence(tile + 1, last_partner)) AS right_tile",
+        "entries AS left",
+    )
+    right = numbered.where("tile > 1").selectExpr("cell", "tile AS right_tile", "entries AS right")
+    with_itself = numbered.selectExpr(
+        "cell", "tile AS left_tile", "tile AS right_tile", "entries AS left", "entries AS right"
+    )
+    return with_itself.unionByName(left.join(right, ["cell", "right_tile"]))
+
+
+def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Levels that fit one tile go straight to it. A range sort cuts the others across tasks."""
+    placed = entries.withColumn("place", F.struct("cell", "level"))
+    crowded = materialize(placed.groupBy("place").count().where(F.col("count") > tile_rows))
+    counted = lookup_join(placed, crowded, "place", "left", spread_by=["entry"])
+    fitting = counted.where("count IS NULL").selectExpr(*_ENTRY, "0L AS run")
+    ordered = counted.where("count IS NOT NULL").select(*_ENTRY).orderBy(*_ENTRY)
+    cut = ordered.withColumn("run", F.expr(f"monotonically_increasing_id() div {tile_rows}"))
+    return fitting.unionByName(cut).groupBy(*_TILE).agg(F.collect_list("entry").alias("entries"))
