@@ -48,23 +48,24 @@ def test_marginals_equal_a_sum_over_all_labellings():
     chance, offsets = np.random.default_rng(0), np.array([0, 0, 1, 8, 8, 11, 13])
     features = chance.normal(size=(13, 4))
     field = ChainField(chance.normal(size=(4, 3)), chance.normal(size=(2, 2)))
-    expected, pairs = [], np.zeros((2, 2))
+    expected, pairs, log_normaliser = [], np.zeros((2, 2)), 0
     for start, stop in pairwise(offsets):
         padded = np.pad(features[start:stop], [(1, 1), (0, 0)]) @ field.weights
         odds = padded[:-2, 0] + padded[1:-1, 1] + padded[2:, 2]
         paths = np.array(list(product([0, 1], repeat=stop - start)), int)
         weights = np.exp(paths @ odds + field.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        log_normaliser += np.log(weights.sum())
         weights /= weights.sum()
         expected.extend(weights @ paths)
         np.add.at(pairs, (paths[:, :-1], paths[:, 1:]), weights[:, None])
-    marginals, found_pairs = field.marginals(features, offsets)
-    assert marginals == approx(expected) and found_pairs == approx(pairs)
+    found = field.beliefs(features, offsets)
+    assert found == (approx(expected), approx(pairs), approx(log_normaliser))
 
 
 def test_field_learns_from_the_neighbouring_place():
     features = np.random.default_rng(1).normal(size=(600, 1))
     labels, offsets = np.roll(features[:, 0] > 0, 1).astype(int), np.array([0, 600])
-    marginals, _ = ChainField.fit(features, offsets, labels, 80).marginals(features, offsets)
+    marginals = ChainField.fit(features, offsets, labels, 80).beliefs(features, offsets).marginals
     assert np.mean((marginals > 0.5) == labels) > 0.97
 
 

@@ -6,13 +6,21 @@ Many chains lie end to end in one array; ``offsets`` tells where each starts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from topicloom.llm.learning import descend
+from topicloom.llm.learning import minimise
 
-_RATE = 0.1
-_MAX_LOG_ODDS = 30
+_MAX_LOG_ODDS = 100
+
+
+class Beliefs(NamedTuple):
+    """Each place's chance of label 1, the expected count of each label pair, and the normaliser."""
+
+    marginals: np.ndarray
+    pairs: np.ndarray
+    log_normaliser: float
 
 
 @dataclass(frozen=True)
@@ -31,30 +39,34 @@ class ChainField:
         cls, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int
     ) -> ChainField:
         """Maximise the labels' likelihood under a standard normal prior on all parameters."""
-        field = cls(np.zeros((features.shape[1], 3)), np.zeros((2, 2)))
         linked = _linked(offsets)
         pairs = np.bincount((2 * labels[:-1] + labels[1:])[linked], minlength=4).reshape(2, 2)
 
-        def gradients() -> list[np.ndarray]:
-            marginals, expected_pairs = field.marginals(features, offsets)
-            errors = np.zeros((len(labels), 3), features.dtype)
-            errors[:, 1] = marginals - labels
+        def field_of(parameters: np.ndarray) -> ChainField:
+            return cls(parameters[4:].reshape(-1, 3), parameters[:4].reshape(2, 2))
+
+        def loss_and_slope(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            field = field_of(parameters)
+            beliefs = field.beliefs(features, offsets)
+            score = field.log_odds(features, offsets) @ labels + (field.transitions * pairs).sum()
+            errors = np.zeros((len(labels), 3))
+            errors[:, 1] = beliefs.marginals - labels
             errors[:-1, 0], errors[1:, 2] = errors[1:, 1] * linked, errors[:-1, 1] * linked
-            return [features.T @ errors + field.weights, expected_pairs - pairs + field.transitions]
+            slope = np.append(beliefs.pairs - pairs, features.T @ errors) + parameters
+            return beliefs.log_normaliser - score + parameters @ parameters / 2, slope
 
-        descend([field.weights, field.transitions], gradients, steps, [_RATE, _RATE])
-        return field
+        return field_of(minimise(loss_and_slope, np.zeros(4 + 3 * features.shape[1]), steps))
 
     def log_odds(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """What a place's and its neighbours' features say for label 1, before any transition."""
         linked = _linked(offsets)
-        before, own, after = (features @ self.weights.astype(features.dtype)).astype(np.float64).T
+        before, own, after = (features @ self.weights).T
         own[1:] += before[:-1] * linked
         own[:-1] += after[1:] * linked
         return own.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
 
-    def marginals(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward-backward: each place's chance of label 1, and the expected label pair counts."""
+    def beliefs(self, features: np.ndarray, offsets: np.ndarray) -> Beliefs:
+        """Sum over all labellings by the forward-backward algorithm."""
         linked, longest = _linked(offsets), np.diff(offsets).max(initial=0)
         steps = np.ones((2, 2, len(features)))
         steps[:, :, 1:] = np.where(linked, np.exp(self.transitions)[:, :, None], 1)
@@ -65,7 +77,12 @@ class ChainField:
         backward[:, :-1] = from_the_end.sum(axis=0)[:, ::-1]
         places = forward * backward
         pairs = forward[:, None, :-1] * steps[:, :, 1:] * backward[None, :, 1:]
-        return places[1] / places.sum(axis=0), pairs @ (linked / pairs.sum(axis=(0, 1)))
+        growth = (np.roll(forward, 1, axis=1) * steps.sum(axis=1)).sum(axis=0)
+        return Beliefs(
+            places[1] / places.sum(axis=0),
+            pairs @ (linked / pairs.sum(axis=(0, 1))),
+            np.log(growth).sum(),
+        )
 
 
 def _linked(offsets: np.ndarray) -> np.ndarray:

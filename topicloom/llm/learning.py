@@ -1,7 +1,8 @@
-"""What the classifiers share: a bounded sample of labelled texts, and an optimizer."""
+"""What the classifiers share: a bounded sample of labelled texts, and optimizers."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from topicloom.runtime.storage import materialize
 
 _FEWEST_TEXTS = 64
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
+_REMEMBERED_MOVES = 30
 
 
 @dataclass(frozen=True)
@@ -81,3 +83,34 @@ def descend(
             mean += (1 - _MOMENTUM) * (slope - mean)
             square += (1 - _SCALE_MEMORY) * (slope**2 - square)
             values -= pace * rate * mean / (np.sqrt(square / (1 - _SCALE_MEMORY**step)) + 1e-12)
+
+
+def minimise(
+    loss_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
+) -> np.ndarray:
+    """The minimum of a strictly convex loss, by at most ``steps`` of L-BFGS (Nocedal, 1980)."""
+    (loss, slope), moves = loss_and_slope(point), deque(maxlen=_REMEMBERED_MOVES)
+    for _ in range(steps):
+        move = -_over_curvature(slope, list(moves))
+        while not (trial := loss_and_slope(point + move))[0] <= loss + 1e-4 * slope @ move:
+            move /= 2
+        if loss - trial[0] <= 1e-7 * abs(loss):
+            break
+        moves.append((move, trial[1] - slope))
+        point, (loss, slope) = point + move, trial
+    return point
+
+
+def _over_curvature(slope: np.ndarray, moves: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The slope times the inverse Hessian, as far as past moves and their changes of slope tell."""
+    if not moves:
+        return slope / max(1, np.linalg.norm(slope))
+    result, parts = slope.copy(), []
+    for move, change in reversed(moves):
+        parts.append(move @ result / (move @ change))
+        result -= parts[-1] * change
+    last_move, last_change = moves[-1]
+    result *= last_move @ last_change / (last_change @ last_change)
+    for (move, change), part in zip(moves, reversed(parts)):
+        result += move * (part - change @ result / (move @ change))
+    return result

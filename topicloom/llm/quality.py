@@ -17,12 +17,10 @@ from topicloom.runtime.batches import Columns, lists_from, offsets_of
 
 KEPT_FROM = 0.5
 
-_CAPITALS = byte_class(rb"[A-Z]")
-_SENTENCE_ENDS = byte_class(rb"[.?]")
 # Kinds of bytes whose share of a line is a feature.
 _BYTE_KINDS = [
-    _CAPITALS,
-    _SENTENCE_ENDS,
+    byte_class(rb"[A-Z]"),
+    byte_class(rb"[.?]"),
     byte_class(rb"[0-9]"),
     byte_class(rb"[,;:'\"()-]"),
     byte_class(rb"!"),
@@ -45,7 +43,7 @@ class QualityModel:
     def judge(self, texts: Texts) -> Columns:
         lines = _lines(texts)
         features = _standardised(_line_features(lines), self.centre, self.spread)
-        good, _ = self.field.marginals(features, lines.offsets)
+        good = self.field.beliefs(features, lines.offsets).marginals
         lengths = np.diff(lines.values.offsets)
         score = list_sums(good * lengths, lines.offsets) / list_sums(lengths, lines.offsets).clip(1)
         return {
@@ -59,7 +57,7 @@ def train_quality(
     documents: DataFrame,
     labels: DataFrame,
     sample: SampleBound = SampleBound(negatives=1_200, positives=4_800),
-    steps: int = 120,
+    steps: int = 60,
 ) -> QualityModel:
     """Fit on a bounded ``sample`` of the documents that ``labels(doc_id, label)`` marks (1: good).
 
@@ -71,7 +69,7 @@ def train_quality(
     parts = [_lines(Texts.of(texts[at : at + 256])) for at in range(0, len(texts) + 1, 256)]
     features = np.concatenate([_line_features(lines) for lines in parts])
     counts = np.concatenate([lines.counts for lines in parts])
-    seen = features if len(features) else np.zeros((1, features.shape[1]), features.dtype)
+    seen = features if len(features) else np.zeros((1, features.shape[1]))
     centre, spread = seen.mean(axis=0), seen.std(axis=0).clip(_LEAST_SPREAD)
     starts = offsets_of(counts)
     chains = np.append(starts[np.arange(len(starts)) % 4 < 2], starts[-1])
@@ -134,13 +132,11 @@ def _line_features(lines: Pieces) -> np.ndarray:
         *(share * certainty for share in shares),
         certainty,
         np.log1p(list_sums(word_sizes, words.offsets) / n_words),
-        text.mask(_CAPITALS)[bounds[:-1]],
-        text.mask(_SENTENCE_ENDS)[bounds[1:] - 1],
         1 / copies[same_line],
     ]
-    return np.array(features, np.float32).T
+    return np.column_stack(features)
 
 
 def _standardised(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
     """Features on one scale, followed by a constant."""
-    return np.column_stack([(features - centre) / spread, np.ones(len(features), features.dtype)])
+    return np.column_stack([(features - centre) / spread, np.ones(len(features))])
