@@ -14,7 +14,12 @@ from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, prose, rows_of, same_rows, table, with_clashing_columns
 from topicloom.llm import byte_bpe, queries, stream_vbyte
-from topicloom.llm.pretokens import SPLIT_PATTERN, cut_between_matches, tokenizer_file
+from topicloom.llm.pretokens import (
+    SPLIT_PATTERN,
+    CachedEncoder,
+    cut_between_matches,
+    tokenizer_file,
+)
 from topicloom.llm.rank_queue import Merger, RankQueue
 from topicloom.llm.texts import Texts
 from topicloom.llm.token_files import read_token_files, write_token_files
@@ -84,6 +89,21 @@ def test_cuts_never_change_the_matches(texts):
     assert found == [match for text in texts for match in regex.findall(SPLIT_PATTERN, text)]
 
 
+def test_a_full_cache_changes_no_result(monkeypatch):
+    monkeypatch.setattr("topicloom.llm.pretokens._CACHE_BYTES", 300)
+    asked = []
+
+    def doubled(pieces):
+        asked.extend(pieces)
+        return Texts.joining([piece * 2 for piece in pieces])
+
+    encode = CachedEncoder(doubled)
+    for seed in range(20):
+        words = [b"first", *(f" {word}".encode() for word in prose(seed, 30, 40).split())]
+        assert list(encode(Texts.joining([b"".join(words)]))) == [b"".join(w * 2 for w in words)]
+    assert asked.count(b"first") == 1 and len(asked) > len(set(asked))
+
+
 def test_round_trip_report_equals_tiktoken(spark, sample_dir, ranks, tmp_path):
     long_pretokens = ["a" * 20_001, "".join(random.Random(1).choices("etaoinshr", k=20_000))]
     texts = [*ODD_TEXTS * 2, *tricky_texts(), *long_pretokens, prose(0, 100_000)]

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from topicloom.operators.joins import union_all
 from topicloom.runtime.storage import materialize
 
-_FEWEST_TEXTS = 64
+# No text may take more of a sample than would leave room for this many.
+FEWEST_TEXTS = 64
+
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 _REMEMBERED_MOVES = 30
 
@@ -51,7 +53,7 @@ def labelled_sample(
     examples = materialize(
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= bound.text_bytes // _FEWEST_TEXTS)
+        .where(F.octet_length("text") <= bound.text_bytes // FEWEST_TEXTS)
         .groupBy("draw", "label")
         .agg(F.min("text").alias("text"))
     )

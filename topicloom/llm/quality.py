@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.chain_field import ChainField
 from topicloom.llm.columns import unused_name, with_text_columns
-from topicloom.llm.learning import SampleBound, labelled_sample
+from topicloom.llm.learning import FEWEST_TEXTS, SampleBound, labelled_sample
 from topicloom.llm.ragged import distinct, list_sums, owners
 from topicloom.llm.texts import Pieces, Texts, byte_class
 from topicloom.runtime.batches import Columns, lists_from, offsets_of
@@ -57,15 +57,21 @@ def train_quality(
     documents: DataFrame,
     labels: DataFrame,
     sample: SampleBound = SampleBound(negatives=1_200, positives=4_800),
+    sample_lines: int = 100_000,
     steps: int = 60,
 ) -> QualityModel:
     """Fit on a bounded ``sample`` of the documents that ``labels(doc_id, label)`` marks (1: good).
 
+    The sample has at most ``sample_lines`` lines, and no text with over a 64th of those.
     Lines take their document's label. Of every four documents, three are joined into one chain, so
     that the field also sees the label change within a text. Without examples, every line scores
     0.5. See :func:`labelled_sample` for nulls and repeated ids.
     """
     texts, good = labelled_sample(documents, labels, sample)
+    n_lines = np.array([len(text.splitlines()) for text in Texts.of(texts)], np.int64)
+    fitting = n_lines <= sample_lines // FEWEST_TEXTS
+    fitting &= np.cumsum(n_lines * fitting) <= sample_lines
+    texts, good = texts.filter(fitting), good[fitting]
     parts = [_lines(Texts.of(texts[at : at + 256])) for at in range(0, len(texts) + 1, 256)]
     features = np.concatenate([_line_features(lines) for lines in parts])
     counts = np.concatenate([lines.counts for lines in parts])
