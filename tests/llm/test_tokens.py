@@ -99,7 +99,7 @@ def test_a_full_cache_changes_no_result(monkeypatch):
 
     encode = CachedEncoder(doubled)
     for seed in range(20):
-        words = [b"first", *(f" {word}".encode() for word in prose(seed, 30, 40).split())]
+        words = [b"first", *(b" %d" % n for n in random.Random(seed).choices(range(40), k=30))]
         assert list(encode(Texts.joining([b"".join(words)]))) == [b"".join(w * 2 for w in words)]
     assert asked.count(b"first") == 1 and len(asked) > len(set(asked))
 

@@ -58,13 +58,13 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
     rows = _fingerprints(documents, shingle_words).withColumn("id", identity)
-    verdicts = materialize(
+    decisions = materialize(
         _grouped(rows, radius, tile_rows)
         .groupBy("doc_id", "text_hash")
         .agg(F.count("*").alias("n"), F.bool_and(F.expr("id <=> component_id")).alias("stays"))
         .where("n > 1 OR NOT stays")
     )
-    kept, repeated = join_listed(documents, verdicts, "anti"), verdicts.where("stays")
+    kept, repeated = join_listed(documents, decisions, "anti"), decisions.where("stays")
     if repeated.isEmpty():
         return kept
     text_hash = unused_name(documents, "text_hash")
