@@ -40,9 +40,11 @@ from topicloom.runtime.versions import VersionedFolder
 _MARK = b"SVBTOK01"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("no_id", "?")])
 _BATCH_BYTES = 4 << 20
+_TEXT_BYTES_AT_A_TIME = 8 << 20
 _TOKENS_AT_A_TIME = 1 << 18
 _TOKENS_PER_TASK = (1 << 20, 1 << 28)
-_PIECES_PER_CALL = 256
+_BYTES_PER_CALL = 4 << 10
+_PIECES_PER_STRING = 32
 
 
 def write_token_files(
@@ -80,7 +82,7 @@ def write_token_files(
     )
     added = "n_tokens bigint, ids binary"
     encoded = derive_columns(
-        rows, tokenise, added, dropped=["text"], sized_by="text", budget=_BATCH_BYTES
+        rows, tokenise, added, dropped=["text"], sized_by="text", budget=_TEXT_BYTES_AT_A_TIME
     )
     tokens = materialize_columns(encoded)
     ranks = _rank_ids(tokens, narrow, n_ids)
@@ -127,22 +129,22 @@ class _LibraryEncoder:
         self.encode = CachedEncoder(self._encode_pieces) if by_piece else self._encode_texts
 
     def _encode_texts(self, texts: Texts) -> Texts:
-        return Texts.joining([self._ids(text).tobytes() for text in texts])
+        strings, packed = [text.decode() for text in texts], []
+        for part in slices_within(np.diff(texts.offsets), _BYTES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(strings[part], add_special_tokens=False)
+            packed += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return Texts.joining(packed)
 
     def _encode_pieces(self, pieces: Texts) -> Texts:
-        """Few long calls are much faster, and a space and a word may follow any piece unharmed."""
+        """Joined pieces encode faster, and a space and a word may follow any piece unharmed."""
         data, starts = np.frombuffer(pieces.data + b" ", np.uint8), pieces.offsets[:-1]
         is_visible = np.frombuffer(NEVER_BLANK, np.bool_)
         follows = (data[starts] == ord(" ")) & is_visible[data[starts + 1]]
-        follows[::_PIECES_PER_CALL] = False
+        follows[::_PIECES_PER_STRING] = False
         runs = Texts(pieces.data, np.append(starts[~follows], len(pieces.data)))
         ids = np.frombuffer(self._encode_texts(runs).data, ID_TYPE)
         return ids_by_piece(ids, offsets_of(self._token_bytes[ids])[:-1], pieces)
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
