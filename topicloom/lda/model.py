@@ -19,6 +19,7 @@ from topicloom.lda.matrix import TermMatrix, masses_by_id
 from topicloom.lda.settings import LdaSettings
 from topicloom.operators.analysis import Analyzer
 from topicloom.operators.lookup import find_terms
+from topicloom.operators.ordering import top_per_group
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.topics import term_masses
 from topicloom.operators.vocabulary import vectorize
@@ -89,6 +90,11 @@ class TopicModel:
             }
         )
 
+    def top_terms(self, count: int) -> DataFrame:
+        """``(topic, rank, term, weight)`` of each topic's heaviest terms, in one read of them."""
+        heaviest = top_per_group(self.cells(), ["topic"], [F.desc("mass"), "term_id"], count)
+        return heaviest.select("topic", "rank", "term", "weight")
+
     def score(
         self,
         documents: DataFrame,

@@ -15,7 +15,6 @@ from topicloom.lda.model import ModelError, TopicModel
 from topicloom.lda.persistence import load_model
 from topicloom.operators.analysis import Analyzer
 from topicloom.operators.terms import DOC_KEY
-from topicloom.operators.topics import top_terms
 from topicloom.operators.vocabulary import vectorize
 from topicloom.runtime.versions import VersionedFolder
 from topicloom.sources.count_matrix import scan_count_matrix
@@ -42,7 +41,7 @@ def predict(
     pairs = (sorted_topics if sort else indexed_topics)(F.col("weights"))
     return Prediction(
         infer_mixtures(documents, model, key).withColumn("topics", pairs).drop("weights"),
-        top_terms(model.terms, WORDS_PER_TOPIC).select("topic", "rank", "term", "weight"),
+        model.top_terms(WORDS_PER_TOPIC),
     )
 
 
