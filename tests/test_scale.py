@@ -2,16 +2,20 @@
 
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import documents_of, planted_token_lists
+from topicloom.lda.decay import DecayingMatrix
 from topicloom.lda.inference import infer_mixtures
+from topicloom.lda.matrix import TermMatrix, masses_by_id
 from topicloom.operators.joins import lookup_join
 from topicloom.operators.ordering import number_rows, top_per_group
 from topicloom.operators.terms import doc_term_counts, term_counts
+from topicloom.operators.topics import top_terms
 from topicloom.operators.vocabulary import build_vocabulary, vectorize
-from topicloom.runtime.batches import spread
+from topicloom.runtime.batches import small_table, spread
 from topicloom.runtime.limits import BROADCAST_BYTES, collect_if_small
 from topicloom.runtime.storage import shared_folder
 from topicloom.sources.tables import Tables
@@ -83,6 +87,39 @@ def test_text_is_analysed_and_scored_without_a_shuffle(spark, odd_dir):
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
+def test_a_model_lists_its_top_terms_in_one_read(spark, odd_dir):
+    model = Tables(spark, odd_dir).model()
+    found = model.top_terms(5)
+    assert plan_of(found).count("FileScan") == 1
+    assert sorted(found.collect()) == [
+        (row.topic, row.rank, row.term, pytest.approx(row.weight))
+        for row in top_terms(model.terms, 5).orderBy("topic", "rank").collect()
+    ]
+
+
+def test_a_mini_batch_stores_only_the_rare_terms_that_it_holds(spark):
+    def matrix_of(cells, rare):
+        rows = [(term_id, cells[term_id].tolist()) for term_id in rare]
+        tail = small_table(spark, rows, "term_id int, mass array<double>")
+        return TermMatrix(spark, len(cells), cells[:2], tail)
+
+    chance = np.random.default_rng(0)
+    expected = chance.random((30, 3))
+    start = matrix_of(expected, range(2, 30))
+    masses = DecayingMatrix.of(start)
+    for update in range(1, 13):
+        sums, rare = np.zeros((30, 3)), [2, 2 + update]
+        sums[[0, *rare]] = chance.random((3, 3))
+        masses = masses.blend(0.9, matrix_of(sums, rare), 2.0, 0.01)
+        expected = 0.9 * expected + 2.0 * sums + 0.01
+        assert (masses.stored.tail is start.tail) == (update < 10)
+    needed = masses.for_documents(small_table(spark, [([0, 2, 14, 29],)], "indices array<int>"))
+    whole = masses.whole()
+    np.testing.assert_allclose(masses_by_id(needed.tail.toArrow(), 3), expected[[2, 14, 29]])
+    np.testing.assert_allclose([*whole.head, *masses_by_id(whole.tail.toArrow(), 3)], expected)
+    np.testing.assert_allclose(masses.totals, expected.sum(axis=0))
+
+
 def test_counting_shuffles_terms_at_most_once(spark, odd_dir):
     documents = Tables(spark, odd_dir).read("segmented_docs", "doc_id", "tokens")
     assert "Exchange" not in plan_of(doc_term_counts(documents))

@@ -103,16 +103,6 @@ class TermMatrix:
         weights = np.concatenate([weigh(rows) for rows in self._head_pieces()])
         return BagReader(self.spark.sparkContext.broadcast(weights), weigh)
 
-    def blend(self, keep: float, other: TermMatrix, gain: float, offset: float) -> TermMatrix:
-        """``keep * self + gain * other + offset``."""
-        head, tail = keep * self.head + gain * other.head + offset, self.tail
-        if tail is not None:
-            added = F.coalesce("added", self._zeros())
-            mass = F.zip_with("mass", added, lambda old, new: keep * old + gain * new + offset)
-            both = tail.join(other.tail.withColumnRenamed("mass", "added"), "term_id", "left")
-            tail = materialize(both.select("term_id", mass.alias("mass")))
-        return TermMatrix(self.spark, self.size, head, tail)
-
     def columns(self, topics: slice) -> TermMatrix:
         """The matrix of some consecutive topics."""
         if topics == slice(0, self.width):

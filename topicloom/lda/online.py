@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from topicloom.functions.arrays import array_of
 from topicloom.functions.seeding import uniform_sql
 from topicloom.lda.corpus import Corpus
+from topicloom.lda.decay import DecayingMatrix
 from topicloom.lda.inference import SCORING_TOLERANCE
 from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.model import ModelError, TopicModel
@@ -93,9 +94,9 @@ def learn_batch(model: TopicModel, vectors: DataFrame, scale: float, **notes: An
     """The model after one more mini-batch, which stands for a corpus ``scale`` times its size."""
     settings, updates = model.settings, model.iterations_run + 1
     settings.require(ONLINE, "learning from a batch")
-    tasks = vectors.rdd.getNumPartitions()
-    sums = _expected_counts(model.matrix, vectors, tasks, settings, SCORING_TOLERANCE)
-    matrix = _move_towards(model.matrix, sums, scale, settings, updates)
+    masses, tasks = DecayingMatrix.of(model.matrix), vectors.rdd.getNumPartitions()
+    sums = _expected_counts(masses, vectors, tasks, settings, SCORING_TOLERANCE)
+    matrix = _move_towards(masses, sums, scale, settings, updates).whole()
     terms = matrix.with_mass(model.vocabulary)
     return TopicModel(settings, terms, matrix, updates, notes, analyzer=model.analyzer)
 
@@ -103,19 +104,23 @@ def learn_batch(model: TopicModel, vectors: DataFrame, scale: float, **notes: An
 def _finish(
     state: TopicModel, corpus: Corpus, checkpoint_folder: str | None, stop_after: int | None = None
 ) -> TopicModel:
-    settings, matrix, updates = state.settings, state.matrix, state.iterations_run
+    settings, updates = state.settings, state.iterations_run
+    masses = DecayingMatrix.of(state.matrix)
     iterations = range(settings.iterations)[state.notes["draws_done"] : stop_after]
     share = batch_share(corpus.n_entries)
     batches = _mini_batches(corpus, iterations, settings.seed, share)
     for done, (batch, tasks) in enumerate(batches, iterations.start + 1):
-        sums = _expected_counts(matrix, batch, tasks, settings, TRAINING_TOLERANCE)
+        sums = _expected_counts(masses, batch, tasks, settings, TRAINING_TOLERANCE)
         if sums.totals.any():
             updates += 1
-            matrix = _move_towards(matrix, sums, 1 / share, settings, updates)
+            masses = _move_towards(masses, sums, 1 / share, settings, updates)
         if checkpoint_folder and done % settings.checkpoint_interval == 0:
+            matrix = masses.whole()
+            masses = DecayingMatrix.of(matrix)
             terms, notes = matrix.with_mass(corpus.vocabulary), {**state.notes, "draws_done": done}
             state = TopicModel(settings, terms, matrix, updates, notes, analyzer=state.analyzer)
             state = save_model(state, checkpoint_folder)
+    matrix = masses.whole()
     terms = matrix.with_mass(corpus.vocabulary)
     return TopicModel(settings, terms, matrix, updates, analyzer=state.analyzer)
 
@@ -139,17 +144,18 @@ def _mini_batches(
 
 
 def _move_towards(
-    matrix: TermMatrix, sums: TermMatrix, scale: float, settings: LdaSettings, update: int
-) -> TermMatrix:
+    masses: DecayingMatrix, sums: TermMatrix, scale: float, settings: LdaSettings, update: int
+) -> DecayingMatrix:
     rate = (LEARNING_OFFSET + update) ** -LEARNING_DECAY
-    return matrix.blend(1 - rate, sums, rate * scale, rate * settings.beta)
+    return masses.blend(1 - rate, sums, rate * scale, rate * settings.beta)
 
 
 def _expected_counts(
-    matrix: TermMatrix, vectors: DataFrame, tasks: int, settings: LdaSettings, tolerance: float
+    masses: DecayingMatrix, vectors: DataFrame, tasks: int, settings: LdaSettings, tolerance: float
 ) -> TermMatrix:
     """How much of each term's count in the documents falls to each topic."""
-    reader = matrix.reader(partial(expected_weights, totals=matrix.totals))
+    matrix = masses.for_documents(vectors)
+    reader = matrix.reader(partial(expected_weights, totals=masses.totals))
     alpha, budget = np.array(settings.alpha), matrix.entries_at_a_time
     schema = StructType.fromDDL(PARTIAL_SUMS)
     arrow_schema = to_arrow_schema(schema)
