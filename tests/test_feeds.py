@@ -137,6 +137,19 @@ def test_every_put_is_scored_once(run_stream, tables, odd_dir, puts, tmp_path):
     assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
 
 
+def test_scores_skip_a_failed_batch_by_the_newest_manifest_alone(spark, tables, tmp_path):
+    job = ArticleScores(spark, str(tmp_path), tables.model(), tables.analyzer)
+    assert job.result().collect() == []
+    for number in range(3):
+        batch = spark.sql(f"SELECT {number}L AS event_id, 7L AS doc_id, '' AS text")
+        if number == 1:
+            batch.write.parquet(f"{tmp_path}/scores/v000002")
+        job.apply(batch, number)
+    # Deliberately corrupted for the test, so that reading it would fail.
+    (tmp_path / "scores/v000001/_manifest.json").write_text("{")
+    assert sorted(row.event_id for row in job.result().collect()) == [0, 1, 2]
+
+
 def test_daily_volume_counts_late_rows_on_their_own_day(run_stream, tables, odd_dir, puts):
     model, expected = brute_force.Model.saved(odd_dir, CURRENT_MODEL), defaultdict(list)
     for put in puts:

@@ -33,13 +33,26 @@ class ArticleScores(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         documents = self._analyzer.for_scoring(batch, self._model.vocabulary, EVENT_KEY)
+        runs = self._complete_runs()
         with self._batches.publish(keep_earlier=True, batch_id=batch_id) as appended:
             appended.write_table(infer_mixtures(documents, self._model, EVENT_KEY))
+            start = runs.pop()[0] if runs and runs[-1][1] == appended.number else appended.number
+            appended.info["runs"] = [*runs, [start, appended.number + 1]]
 
     def result(self) -> DataFrame:
         """``(event_id, doc_id, n_known, weights)``."""
-        folders = [appended.path for appended in self._batches.versions()]
-        return self._spark.read.schema(_SCORES).parquet(*folders)
+        numbers = (number for run in self._complete_runs() for number in range(*run))
+        return self._spark.read.schema(_SCORES).parquet(*map(self._batches.path_of, numbers))
+
+    def _complete_runs(self) -> list[list[int]]:
+        """The complete versions as ranges, which only a failed batch interrupts.
+
+        The newest manifest lists them, so that no earlier one has to be read.
+        """
+        latest = self._batches.latest()
+        if latest and "runs" in latest.info:
+            return latest.info["runs"]
+        return sorted([version.number, version.number + 1] for version in self._batches.versions())
 
 
 class DailyTopicVolume(FeedJob):
