@@ -14,9 +14,10 @@ from tests.llm.samples import (
     table,
     with_clashing_columns,
 )
-from topicloom.llm import queries, simhash
+from topicloom.llm import embedding_dedup, queries, simhash
 from topicloom.llm.binary_codes import learn_quantiser, learn_rotation, unit_rows
 from topicloom.llm.components import smallest_reachable
+from topicloom.llm.cones import find_cones
 from topicloom.llm.embedding_dedup import embedding_groups, link_recall
 from topicloom.llm.tiles import tile_pairs
 
@@ -68,6 +69,17 @@ def test_tiles_are_bounded_and_pair_once_within_reach(spark):
     same_rows(met, within)
 
 
+def test_a_negative_level_meets_only_other_levels_over_many_strips(spark):
+    levels = [-2] * 1_100 + [-1] * 3 + [0] * 4
+    rows = [(0, level, n) for n, level in enumerate(levels)] + [(1, -1, 2_000), (1, -1, 2_001)]
+    pairs = tile_pairs(table(spark, rows, "cell bigint, level int, entry bigint"), 2, 2).collect()
+    met = [
+        sorted([a, b]) for p in pairs for a in p.left for b in p.right if p.left != p.right or a < b
+    ]
+    outside = range(1_100, len(levels))
+    same_rows(met, [(a, b) for b in outside for a in range(b) if not levels[a] == levels[b] < 0])
+
+
 @pytest.mark.parametrize("radius", [2, 5])
 def test_tiled_links_connect_what_all_pairs_do(spark, radius):
     chance, prints = random.Random(radius), [0, -1, 3, -(1 << 63)]
@@ -133,6 +145,36 @@ def test_embedding_links_are_true_and_nearly_complete(spark, width, shift):
     groups.unpersist()
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.95, 1.0])
+def test_all_members_of_a_cone_are_linked(threshold):
+    units = unit_rows(clustered_vectors(1, 16))
+    numbers = find_cones(units[::2], threshold).of(units)
+    assert numbers.any() == (threshold < 1)
+    for members in (units[numbers == number] for number in set(numbers) - {0}):
+        assert (members @ members.T).min() >= threshold
+
+
+def test_crowds_of_near_copies_are_counted_exactly_without_meeting(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    first, aside, *others = unit_rows(chance.normal(size=(402, 32)))
+    centres = [first, first + 0.25 * aside, others[0], *others]
+    members = np.repeat(centres, [1_500, 4, 600] + [1] * 400, axis=0)
+    vectors = members + 0.03 * unit_rows(chance.normal(size=members.shape))
+    vectors = np.concatenate([vectors, vectors[::50]])
+    formed = []
+
+    def recorded(*arguments):
+        formed.append(tile_pairs(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(embedding_dedup, "tile_pairs", recorded)
+    groups = embedding_groups(table(spark, enumerate(vectors.tolist()), VECTORS), tile_rows=50)
+    _, n_links, components = np.array(sorted(groups.collect())).T
+    linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
+    assert (n_links == linked.sum(axis=1) - 1).all() and (components == linked.argmax(axis=1)).all()
+    assert formed[0].selectExpr("sum(size(left) * size(right))").first()[0] < linked.sum() / 10
+
+
 def test_odd_vectors(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]] * 2
     turned = [[math.cos(angle), math.sin(angle)] for angle in (0, 0.25, 0.5, 1.0)]

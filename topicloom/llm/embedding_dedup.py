@@ -1,7 +1,8 @@
 """Near-duplicate embeddings through binary codes, Hamming tables and an exact check.
 
 Only codes are dealt into the tables. The vectors follow just for those entries that met a close
-code, and pairs never leave a task: it returns each vector's number of links and one link.
+code, and pairs never leave a task: it returns each vector's number of links and one link. The
+members of a large group of near copies are compared only with the vectors outside their cone.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.binary_codes import Quantiser, learn_quantiser, unit_rows
 from topicloom.llm.blocks import query_blocks
 from topicloom.llm.components import hubs_of, smallest_reachable
+from topicloom.llm.cones import Cones, find_cones
 from topicloom.llm.texts import Texts
 from topicloom.llm.tiles import tile_pairs
 from topicloom.operators.joins import salted_join, union_all
@@ -72,9 +74,12 @@ def embedding_groups(
         alike = vectors.where(F.col("width") == width)
         sample = _sample(alike, sample_rows, count)
         quantiser = learn_quantiser(sample, _key_bits(count, threshold), threshold, recall)
-        coded = materialize_columns(_with_codes(alike.select("node", "n", "vector"), quantiser))
-        candidates = _candidates(coded, quantiser, math.ceil(2 * count / tile_rows), tile_rows)
+        cones = find_cones(sample, threshold)
+        coded = materialize_columns(_with_codes(alike, quantiser, cones))
+        entries = _table_entries(coded, quantiser, cells=math.ceil(2 * count / tile_rows))
+        candidates = _candidates(tile_pairs(entries, tile_rows, len(cones.axes)), quantiser)
         found.append(_reranked(candidates.join(coded, "node"), quantiser, threshold))
+        found.append(_cone_stars(coded))
     groups = _groups(vectors, materialize(union_all(found)))
 
     rows = embeddings.select("vec_id", digest, F.monotonically_increasing_id().alias("row"))
@@ -157,26 +162,46 @@ def _key_bits(count: int, threshold: float) -> int:
     return max(4, min(round(math.log2(count / _ENTRIES_PER_KEY)), int(affordable), 32))
 
 
-def _with_codes(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
+def _with_codes(vectors: DataFrame, quantiser: Quantiser, cones: Cones) -> DataFrame:
     def code(batch: pa.RecordBatch) -> Columns:
-        keys = quantiser.keys(_units(batch["vector"]))
-        return {"code": Texts(keys.tobytes(), np.arange(len(keys) + 1) * keys[0].nbytes).to_arrow()}
+        units = _units(batch["vector"])
+        keys = quantiser.keys(units)
+        codes = Texts(keys.tobytes(), np.arange(len(keys) + 1) * keys[0].nbytes)
+        return {"code": codes.to_arrow(), "cone": cones.of(units)}
 
     return derive_columns(
-        vectors, code, "code binary", dropped=[], sized_by="vector", budget=_VALUES_AT_A_TIME
+        vectors.select("node", "n", "vector"),
+        code,
+        "code binary, cone int",
+        dropped=[],
+        sized_by="vector",
+        budget=_VALUES_AT_A_TIME,
     )
 
 
-def _candidates(coded: DataFrame, quantiser: Quantiser, cells: int, tile_rows: int) -> DataFrame:
-    """The nodes that meet a close code, with the pair of tiles and the side on which they do."""
+def _cone_stars(coded: DataFrame) -> DataFrame:
+    """Each cone as one star, whose members link to all its other rows. The sample bounds cones."""
+    members = coded.where("cone > 0")
+    cones = members.groupBy("cone").agg(F.min("node").alias("hub"), F.sum("n").alias("n_rows"))
+    return members.join(F.broadcast(cones), "cone").selectExpr(
+        "node", "hub", "n_rows - n AS n_links"
+    )
+
+
+def _table_entries(coded: DataFrame, quantiser: Quantiser, cells: int) -> DataFrame:
+    """Every code once per Hamming table, in the cell of its key and at the level of its cone."""
     tables, key_bytes = quantiser.n_tables, quantiser.key_type.itemsize
     key = F.expr(f"substring(code, table * {key_bytes} + 1, {key_bytes})")
-    entries = coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1)))).select(
+    return coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1)))).select(
         (F.pmod(F.xxhash64(key), cells) * tables + F.col("table")).alias("cell"),
-        F.lit(0).alias("level"),
+        (-F.col("cone")).alias("level"),
         F.struct("node", "code").alias("entry"),
     )
 
+
+def _candidates(tiles: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """The nodes that meet a close code, with the pair of tiles and the side on which they do."""
+
     def probe(batch: pa.RecordBatch) -> Columns:
         lefts, rights = [], []
         pairs = zip(*(batch[name].to_pylist() for name in _TILE_PAIR))
@@ -190,7 +215,7 @@ def _candidates(coded: DataFrame, quantiser: Quantiser, cells: int, tile_rows: i
         return {"lefts": pa.array(lefts), "rights": pa.array(rights)}
 
     met = derive_columns(
-        tile_pairs(entries, tile_rows),
+        tiles,
         probe,
         "lefts array<bigint>, rights array<bigint>",
         dropped=["left", "right"],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import broadcast_if_small, lookup_join
@@ -10,6 +10,8 @@ from topicloom.runtime.storage import materialize
 
 _ENTRY = ["cell", "level", "entry"]
 _TILE = ["cell", "level", "run"]
+# A tile meets its partners in strips of this many, each of which may go to another task.
+_TILES_PER_STRIP = 256
 
 
 def tile_pairs(entries: DataFrame, tile_rows: int, reach: int = 0) -> DataFrame:
@@ -17,30 +19,44 @@ def tile_pairs(entries: DataFrame, tile_rows: int, reach: int = 0) -> DataFrame:
 
     A tile is a list of at most ``tile_rows`` entries of one cell and level. It is paired once with
     itself and with each other tile of its cell whose level differs by at most ``reach``; no other
-    pair is ever formed. A tile that is alone in its cell is not shuffled again, and the pairs of a
-    crowded cell are dealt out by tile. ``entries`` is read several times.
+    pair is ever formed. A negative level holds entries that need not meet each other, so its tiles
+    are paired only with other levels. A tile that is alone in its cell is not shuffled again, and
+    the pairs of a crowded cell are dealt out in strips. ``entries`` is read several times.
     """
     tiles, in_cell = materialize(_tiles(entries, tile_rows)), Window.partitionBy("cell")
-    within_reach = in_cell.orderBy("level").rangeBetween(Window.unboundedPreceding, reach)
+    tile, apart = F.row_number().over(in_cell.orderBy("level", "run")), F.col("level") < 0
+
+    def tiles_up_to(levels_on: int) -> Column:
+        frame = in_cell.orderBy("level").rangeBetween(Window.unboundedPreceding, levels_on)
+        return F.count("*").over(frame).cast("int")
+
     numbers = tiles.select(
         *_TILE,
-        F.row_number().over(in_cell.orderBy("level", "run")).alias("tile"),
-        F.count("*").over(within_reach).cast("int").alias("last_partner"),
+        tile.alias("tile"),
+        F.when(apart, tiles_up_to(-1)).otherwise(tile - 1).alias("last_left"),
+        (F.when(apart, tiles_up_to(0)).otherwise(tile) + 1).alias("first_right"),
+        tiles_up_to(reach).alias("last_right"),
     )
-    of_several = materialize(numbers.where("last_partner > 1"))
+    of_several = materialize(numbers.where("last_right > 1"))
     numbered = tiles.join(broadcast_if_small(of_several), _TILE, "left").fillna({"tile": 1})
 
-    left = numbered.where("last_partner > tile").selectExpr(
+    left = numbered.where("last_right >= first_right").selectExpr(
         "cell",
         "tile AS left_tile",
-        "explode(sequence(tile + 1, last_partner)) AS right_tile",
+        "explode(sequence(first_right, last_right)) AS right_tile",
+        f"tile div {_TILES_PER_STRIP} AS strip",
         "entries AS left",
     )
-    right = numbered.where("tile > 1").selectExpr("cell", "tile AS right_tile", "entries AS right")
-    with_itself = numbered.selectExpr(
+    right = numbered.where("last_left > 0").selectExpr(
+        "cell",
+        "tile AS right_tile",
+        f"explode(sequence(0, last_left div {_TILES_PER_STRIP})) AS strip",
+        "entries AS right",
+    )
+    with_itself = numbered.where(~apart).selectExpr(
         "cell", "tile AS left_tile", "tile AS right_tile", "entries AS left", "entries AS right"
     )
-    return with_itself.unionByName(left.join(right, ["cell", "right_tile"]))
+    return with_itself.unionByName(left.join(right, ["cell", "right_tile", "strip"]).drop("strip"))
 
 
 def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
