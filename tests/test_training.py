@@ -48,6 +48,13 @@ def assert_same_masses(model, other):
     np.testing.assert_allclose(masses_of(model)[1], masses_of(other)[1], rtol=1e-7)
 
 
+def lose_executor_state(spark):
+    """Drop all cached partitions and shuffle output, as if every executor had been replaced."""
+    spark.catalog.clearCache()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def test_automatic_priors():
     assert (LdaSettings().alpha, LdaSettings().beta) == ((6.0,) * 10, 1.1)
     online = LdaSettings(k=4, optimizer="OnLine", alpha=-1, beta=-1)
@@ -211,6 +218,27 @@ def test_with_a_tail_documents_are_stored_once_and_never_shuffled(
     np.testing.assert_allclose(counts, expected)
 
 
+def test_with_a_tail_only_every_tenth_state_is_stored_and_a_lost_one_is_recomputed(
+    spark, corpus, configured, monkeypatch
+):
+    settings, stored = replace(SHORT, iterations=11, checkpoint_interval=10), []
+    expected, checkpoint = train(corpus, settings), type(corpus.vectors).checkpoint
+
+    def recorded(rows):
+        stored.append((run.iteration, rows.columns[-1]))
+        return checkpoint(rows)
+
+    with configured({BROADCAST_BYTES: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with EmRun.from_random(corpus, [settings]) as run:
+            monkeypatch.setattr(type(corpus.vectors), "checkpoint", recorded)
+            for _ in range(3):
+                run.step()
+            lose_executor_state(spark)
+            (model,) = finish(run)
+        assert stored == [(n, state) for n in (10, 11) for state in ("topic_counts", "mass")]
+        assert_same_masses(model, expected)
+
+
 def test_scores_converge_without_extrapolation_too(corpus, short_fit, monkeypatch):
     expected = column_of(infer_mixtures(corpus.vectors, short_fit), "weights")
     monkeypatch.setattr("topicloom.lda.updates._EXTRAPOLATED_CYCLES", 1)

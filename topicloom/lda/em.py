@@ -30,7 +30,7 @@ from topicloom.lda.sums import PARTIAL_SUMS, TermSums, add_up, pack_sums
 from topicloom.lda.updates import normalized
 from topicloom.operators.analysis import Analyzer
 from topicloom.runtime.batches import columns_of, list_values, offsets_of, record_batch
-from topicloom.runtime.storage import materialize
+from topicloom.runtime.storage import forget_plan, materialize
 
 GROUP = "_group"
 
@@ -142,9 +142,9 @@ class EmRun:
         """Run one iteration.
 
         A lost partition is recomputed from the last checkpoint, with the matrices broadcast since.
-        With a tail, a checkpoint is only the topic counts, and every pass starts from one.
+        With a tail, a checkpoint is only the topic counts and the tail's masses.
         """
-        if self.checkpoint_due or self.matrix.tail is not None:
+        if self.checkpoint_due:
             self.checkpoint()
         reader = self.matrix.reader(self._rule.smoothed)
         swept = self._sweep(reader).persist()
@@ -154,18 +154,23 @@ class EmRun:
             self._cache_only(swept)
             reader.head.unpersist()
         self._blocks = swept.selectExpr("block", "documents", "topic_counts")
+        if self._pinned:
+            self._blocks = forget_plan(self._blocks.where("block IS NOT NULL"))
         self.iteration += 1
 
     def checkpoint(self) -> None:
         """Move the cached state to the shared folder."""
         if self._cached is not None:
             self._blocks = materialize(self._blocks.where("block IS NOT NULL"))
+            self.matrix = self.matrix.stored()
             self._cache_only(None)
 
     def continue_from(self, stored: DataFrame) -> None:
         """Replace the cached state by a stored copy of :meth:`documents`."""
         self._document_schema = stored.schema.toNullable()
         self._tasks = stored.rdd.getNumPartitions()
+        if self._cached is not None:
+            self.matrix = self.matrix.stored()
         self._release()
         self._blocks = pack(stored, self.matrix)
         if self.matrix.tail is not None:
@@ -214,9 +219,7 @@ class EmRun:
         return blocks.mapInArrow(sweep, self._swept_schema)
 
     def _whole_blocks(self) -> DataFrame:
-        if self._pinned:
-            return self._pinned.with_counts(self._blocks.where("block IS NOT NULL"))
-        return self._blocks
+        return self._pinned.with_counts(self._blocks) if self._pinned else self._blocks
 
     def _smoothed_totals(self) -> np.ndarray:
         """For every group, a row of its topics' smoothed masses over all its terms."""

@@ -9,7 +9,7 @@ join carries rare terms only. A matrix within the limit has no tail, and no docu
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -66,6 +66,10 @@ class TermMatrix:
             totals += self.tail.agg(sums).first()[0]
         return totals
 
+    def stored(self) -> TermMatrix:
+        """The same matrix with its tail in the shared folder."""
+        return self if self.tail is None else replace(self, tail=materialize(self.tail))
+
     def sum_over_cells(self, function: Callable[[np.ndarray], np.ndarray]) -> float:
         """The sum of ``function``, which maps rows of masses to as many numbers, over all rows."""
         total, width = sum(float(function(rows).sum()) for rows in self._head_pieces()), self.width

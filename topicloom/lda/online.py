@@ -172,4 +172,4 @@ def _expected_counts(
     counted = matrix.attach(vectors, DOC_KEY).mapInArrow(count, schema)
     total = add_up(counted if matrix.tail is None else materialize(counted), tasks, matrix)
     reader.head.unpersist()
-    return total
+    return total.stored()

@@ -16,7 +16,7 @@ from topicloom.lda.bags import Bags, Stack
 from topicloom.lda.matrix import TermMatrix
 from topicloom.runtime.batches import Columns, record_batch
 from topicloom.runtime.limits import broadcast_bytes
-from topicloom.runtime.storage import materialize
+from topicloom.runtime.storage import forget_plan
 
 # A task's sums. Those of head terms are packed, one row per slab of consecutive ids; those of tail
 # terms have a row each.
@@ -79,7 +79,8 @@ def add_up(partial_sums: DataFrame, tasks: int, like: TermMatrix) -> TermMatrix:
     """The matrix, shaped ``like`` another, of the partial sums of ``tasks`` tasks.
 
     Unless all tasks' slabs together are within the broadcast limit, they are added up on the
-    cluster, in a tree of shuffles. If the matrix has a tail, ``partial_sums`` is read twice.
+    cluster, in a tree of shuffles. If the matrix has a tail, ``partial_sums`` is read twice, and
+    the new tail is not stored.
     """
     slabs, copies, head = partial_sums, tasks, np.zeros(like.head.shape)
     while copies > 1 and copies * head.nbytes > broadcast_bytes(like.spark):
@@ -90,7 +91,7 @@ def add_up(partial_sums: DataFrame, tasks: int, like: TermMatrix) -> TermMatrix:
         return TermMatrix(like.spark, like.size, head)
     mass = array_of("sum(mass[{}])", range(like.width)).alias("mass")
     tail = partial_sums.where("term_id IS NOT NULL").groupBy("term_id").agg(mass)
-    return TermMatrix(like.spark, like.size, head, materialize(tail))
+    return TermMatrix(like.spark, like.size, head, forget_plan(tail))
 
 
 def _fewer_copies(slabs: DataFrame, copies: int, head_shape: tuple[int, int]) -> DataFrame:

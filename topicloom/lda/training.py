@@ -128,6 +128,7 @@ def train_until_converged(
             curve.append(CurvePoint(iteration, likelihood, change, converged))
             if converged:
                 break
+        matrix = matrix.stored()
     terms = matrix.with_mass(run.vocabulary)
     return TopicModel(run.fits[0], terms, matrix, iteration, analyzer=model.analyzer), curve
 

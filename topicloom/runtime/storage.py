@@ -37,6 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def forget_plan(rows: DataFrame) -> DataFrame:
+    """The same rows as a source of their own, so that the plans of a loop do not pile up.
+
+    Nothing is stored. Spark keeps the lineage, and recomputes a lost partition from it.
+    """
+    spark, planned = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but compressed, and a reader pays only for the columns it uses."""
     spark = rows.sparkSession
