@@ -41,8 +41,13 @@ _FURNITURE_WORDS = set(
     " modal nav navbar navigation newsletter notice pagination popup promo related replies search"
     " share sidebar sponsor sponsored subscribe".split()
 )
-# A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
+# Those of the words that also name layouts of a whole page, as in "content-sidebar-wrap".
+_FRAME_WORDS = set("menu nav navbar navigation sidebar".split())
+# A class such as "has-sidebar" or "comments-open" describes the page, not the element.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|is|no|tag|with|without)[-_]\S*"
+    r"|(?:ads|comments)[-_](?:closed|disabled|enabled|open)(?!\S))"
+)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # As in browsers, elements nested deeper than this become siblings; their text is kept.
@@ -101,11 +106,13 @@ class _Element:
     first: int
     unseen: bool = False
     furniture: bool = False
+    may_frame: bool = False
     declares: str = ""
     in_article: bool = False
     in_main: bool = False
     in_code: bool = False
     holds_title: bool = False
+    holds_article: bool = False
     holds_content: bool = False
     digest: xxhash.xxh3_64 = field(default_factory=xxhash.xxh3_64)
 
@@ -123,15 +130,15 @@ class _OutlineBuilder:
         self._sizes = [0]
         self._menus: set[int] = set()
         self._furniture: set[int] = set()
-        self._declared: dict[str, set[int]] = {"article": set(), "main": set()}
+        self._framed: set[int] = set()
+        self._declared: dict[str, set[int]] = {"titled": set(), "article": set(), "main": set()}
         self._subtrees: list[tuple[int, int, int, bool]] = []
 
     def finish(self) -> Outline:
         while len(self._open) > 1:
             self._pop()
         self._end_block()
-        declared = (blocks - self._furniture for blocks in self._declared.values())
-        undeclared = set(range(len(self._blocks))) - self._furniture - self._menus
+        content = self._content(self._furniture | self._framed) or self._content(self._furniture)
         sizes = self._sizes
         subtrees = [
             {
@@ -142,7 +149,7 @@ class _OutlineBuilder:
             }
             for digest, first, stop, layout in self._subtrees
         ]
-        return Outline(self._blocks, sorted(next(filter(None, declared), undeclared)), subtrees)
+        return Outline(self._blocks, sorted(content), subtrees)
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS and not self._in_unseen_inline():
@@ -175,6 +182,12 @@ class _OutlineBuilder:
             self._text.append(text)
             self._linked += len(text.strip()) if self._open_tags["a"] else 0
 
+    def _content(self, set_apart: set[int]) -> set[int]:
+        """The best declared blocks. Beside a titled article, others are teasers or replies."""
+        declared = (blocks - set_apart for blocks in self._declared.values())
+        undeclared = set(range(len(self._blocks))) - set_apart - self._menus
+        return next(filter(None, declared), undeclared)
+
     def _in_unseen_inline(self) -> bool:
         return self._open[-1].unseen and not self._open_blocks[-1].unseen
 
@@ -206,15 +219,17 @@ class _OutlineBuilder:
         if not covered:
             return
         element.holds_title |= element.tag == "h1"
-        element.holds_content |= element.declares == "main" or (
-            element.declares == "article" and element.holds_title
-        )
+        element.holds_article |= element.declares == "article"
+        titled = element.declares == "article" and element.holds_title
+        element.holds_content |= titled or element.declares == "main"
         parent.holds_title |= element.holds_title
+        parent.holds_article |= element.holds_article
         parent.holds_content |= element.holds_content
         if element.furniture and not element.holds_content:
-            self._furniture.update(covered)
+            frames = element.may_frame and (element.holds_title or element.holds_article)
+            (self._framed if frames else self._furniture).update(covered)
         if element.declares:
-            self._declared[element.declares].update(covered)
+            self._declared["titled" if titled else element.declares].update(covered)
         element.digest.update(f"</{element.tag}>".encode())
         parent.digest.update(element.digest.digest())
         layout = element.tag in _LAYOUT and not (element.in_article or element.holds_content)
@@ -235,7 +250,9 @@ def _describe(tag: str, attributes: dict[str, str], parent: _Element, first: int
         words = {word.lower().rstrip("0123456789") for word in found}
         element.unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.unseen |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
+    # Naming the article's body tells as much as a title does.
+    element.holds_title = attributes.get("itemprop") == "articleBody"
+    if "article" in (tag, role) or element.holds_title:
         element.declares = "article"
     elif "main" in (tag, role):
         element.declares = "main"
@@ -244,6 +261,9 @@ def _describe(tag: str, attributes: dict[str, str], parent: _Element, first: int
     if tag not in ("html", "body"):
         page_header = (tag == "header" or "header" in words) and not element.in_main
         reply = tag == "article" and parent.in_article
-        element.furniture |= page_header or reply or not words.isdisjoint(_FURNITURE_WORDS)
+        marks = words & _FURNITURE_WORDS
+        element.furniture |= page_header or reply or bool(marks)
+        plain = tag in ("div", "form", "section") and not (role or page_header)
+        element.may_frame = plain and marks <= _FRAME_WORDS
     element.unseen |= element.furniture and tag not in _BLOCKS
     return element

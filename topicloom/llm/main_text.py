@@ -45,7 +45,8 @@ def extract_main_text(
 
     Counting cannot see what changes from page to page, such as adverts and comments, nor the
     template of a host with few pages. So what the markup itself sets apart from the article goes
-    too. The remaining blocks are joined by single spaces, with character references decoded.
+    too, except a form or layout container around the title and all that would be left. The
+    remaining blocks are joined by single spaces, with character references decoded.
 
     Every row gives one row, whatever its id. Null or empty html gives an empty text, a page whose
     URL has no host has no template, and other columns are ignored.
