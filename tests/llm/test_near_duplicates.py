@@ -124,10 +124,31 @@ def test_learnt_rotation_lowers_the_error_and_balances_the_bits():
         np.testing.assert_allclose(rotation @ rotation.T, np.eye(64), atol=1e-9)
         errors.append(np.linalg.norm(np.sign(points @ rotation) / 8 - points @ rotation))
     quantiser = learn_quantiser(points, 12, 0.95, 0.99)
-    ones = (quantiser.keys(points)[:, :, None] >> np.arange(12) & 1).mean(axis=0)
+    ones = np.unpackbits(quantiser.codes(points).view(np.uint8), axis=1).mean(axis=0)
     assert errors[1] < errors[0] and np.abs(ones - 0.5).max() < 0.06
 
 
+@pytest.mark.parametrize(("width", "key_bits"), [(64, 12), (64, 23), (64, 32), (2, 32)])
+def test_longer_keys_keep_the_recall_without_longer_codes(width, key_bits):
+    chance = np.random.default_rng(3)
+    sample, points, away = (unit_rows(chance.normal(size=(n, width))) for n in (2_000, 300, 300))
+    away = unit_rows(away - points * (points * away).sum(axis=1, keepdims=True))
+    quantiser = learn_quantiser(sample, key_bits, 0.95, 0.995)
+    left, right = map(quantiser.codes, (points, 0.95 * points + math.sqrt(1 - 0.95**2) * away))
+    a, b = np.hstack([quantiser.close_pairs(left, right, n) for n in range(quantiser.n_tables)])
+    assert left[0].nbytes == 24 and len(set(zip(a, b))) == len(a)
+    assert np.count_nonzero(a == b) >= 0.98 * len(points)
+
+
+def test_tables_that_share_bits_count_each_link_once(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    members = np.repeat(unit_rows(chance.normal(size=(60, 64))), 3, axis=0)
+    vectors = members + 0.1 * unit_rows(chance.normal(size=members.shape))
+    monkeypatch.setattr(embedding_dedup, "_key_bits", lambda count, threshold: 23)
+    groups = embedding_groups(table(spark, enumerate(vectors.tolist()), VECTORS))
+    same_rows(groups.collect(), [(n, 2, n - n % 3) for n in range(len(vectors))])
+
+
 @pytest.mark.parametrize(("width", "shift"), [(64, 0.0), (200, 0.8)])
 def test_embedding_links_are_true_and_nearly_complete(spark, width, shift):
     vectors = clustered_vectors(width, width, shift)

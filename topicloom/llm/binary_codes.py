@@ -1,75 +1,85 @@
 """Binary codes of vectors by iterative quantisation (Gong and Lazebnik, 2011).
 
-A code is cut into substrings, each the key of one Hamming table (Norouzi et al., 2012).
+A code is cut into substrings, each the key of one Hamming table (Norouzi et al., 2012). Where those
+are too few, its bits are shuffled and cut again. Every table holds a copy of the code, so a code
+that grew with the tables would make the index grow with their square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
+# A code has this many 64-bit words, each from a rotation of its own.
+CODE_WORDS = 3
+
 _BITS_PER_ROTATION = 64
 _ITERATIONS = 20
-# Rotations beyond these keep their random start: with few dimensions or few clusters, all learnt
-# ones end at the same optimum, and more of them would find no more pairs.
-_LEARNT_ROTATIONS = 32
 # Centring balances the bits, but widens the angles between vectors that lie close to the centre.
 _LONGEST_CENTRE = 0.5
 _PROBES = 4096
+_MOST_TABLES = 512
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Turns unit vectors into ``n_tables`` keys of ``key_bits`` bits.
+    """Turns unit vectors into codes. Each row of ``masks`` marks the bits of one table's key.
 
     Whole codes more than ``radius`` bits apart are taken to be of dissimilar vectors.
     """
 
     centre: np.ndarray
     projection: np.ndarray
-    key_bits: int
-    radius: int = 0
+    masks: np.ndarray
+    radius: int
 
     @property
     def n_tables(self) -> int:
-        return self.projection.shape[1] // self.key_bits
+        return len(self.masks)
 
-    @property
-    def key_type(self) -> np.dtype:
-        return np.min_scalar_type((1 << self.key_bits) - 1)
+    def codes(self, units: np.ndarray) -> np.ndarray:
+        return _words((units - self.centre) @ self.projection > 0)
 
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        bits = (units - self.centre) @ self.projection[:, : self.n_tables * self.key_bits] > 0
-        values = (1 << np.arange(self.key_bits)).astype(self.key_type)
-        return bits.reshape(len(units), self.n_tables, self.key_bits) @ values
+    def close_pairs(self, left: np.ndarray, right: np.ndarray, table: int) -> np.ndarray:
+        """The rows of two lists of codes that are within the radius and first meet in ``table``."""
+        ours, theirs = _keys(left, self.masks[table]), _keys(right, self.masks[table])
+        a, b = np.divmod(np.flatnonzero(ours[:, None] == theirs), len(right))
+        distance = sum(np.bitwise_count(x[a] ^ y[b]).astype(int) for x, y in zip(left.T, right.T))
+        pairs = np.stack([a, b])[:, distance <= self.radius]
+        for earlier in self.masks[:table]:
+            if pairs.size:
+                pairs = pairs[:, _keys(left, earlier)[pairs[0]] != _keys(right, earlier)[pairs[1]]]
+        return pairs
 
 
 def learn_quantiser(
     sample: np.ndarray, key_bits: int, threshold: float, recall: float
 ) -> Quantiser:
-    """Learn rotations of a sample of unit vectors until there are enough tables.
+    """Learn rotations of a sample of unit vectors, and enough tables with keys of ``key_bits``.
 
     There are enough when a share ``recall`` of probe pairs, whose cosine is just ``threshold``,
-    have an equal key in some table. Closer pairs are found more surely still.
+    have an equal key in some table. Closer pairs are found more surely still. If that would take
+    too many tables, the keys get shorter and the recall stays.
+
+    Half of the sample is kept for the probes: a rotation moves the vectors that it was learnt on
+    away from where bits flip, so those would promise too much.
     """
     random = np.random.default_rng(0)
     mean = sample.mean(axis=0)
     centre = mean * _LONGEST_CENTRE / max(_LONGEST_CENTRE, np.linalg.norm(mean))
-    axes = _principal_axes(sample - centre)
-    reduced = (sample - centre) @ axes
-    probes, partners = _probe_pairs(sample, threshold, random)
-    projections = []
-    while True:
-        iterations = _ITERATIONS if len(projections) < _LEARNT_ROTATIONS else 0
-        projections.append(axes @ learn_rotation(reduced, iterations, random))
-        trial = Quantiser(centre, np.hstack(projections), key_bits)
-        differences = np.bitwise_count(trial.keys(probes) ^ trial.keys(partners))
-        found = np.logical_or.accumulate(differences == 0, axis=1).mean(axis=0)
-        if found[-1] >= recall:
-            tables = int(np.argmax(found >= recall)) + 1
-            radius = int(differences[:, :tables].sum(axis=1).max())
-            return Quantiser(centre, trial.projection[:, : tables * key_bits], key_bits, radius)
+    learnt_on, held_out = sample[: (len(sample) + 1) // 2], sample[len(sample) // 2 :]
+    axes = _principal_axes(learnt_on - centre)
+    reduced = (learnt_on - centre) @ axes
+    pairs = _probe_pairs(held_out, threshold, random)
+    rotations = [learn_rotation(reduced, _ITERATIONS, random) for _ in range(CODE_WORDS)]
+    projection = axes @ np.hstack(rotations)
+    probes, partners = (_words((side - centre) @ projection > 0) for side in pairs)
+    masks = _enough_masks(probes ^ partners, key_bits, recall, random)
+    radius = int(np.bitwise_count(probes ^ partners).sum(axis=1).max())
+    return Quantiser(centre, projection, masks, radius)
 
 
 def learn_rotation(points: np.ndarray, iterations: int, random: np.random.Generator) -> np.ndarray:
@@ -86,6 +96,38 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _words(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=-1, bitorder="little").view("<u8")
+
+
+def _keys(codes: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """No two bits of a mask have the same place in their words, so a key fits one word."""
+    return np.bitwise_or.reduce(codes & mask, axis=1)
+
+
+def _enough_masks(
+    differences: np.ndarray, key_bits: int, recall: float, random: np.random.Generator
+) -> np.ndarray:
+    """Masks such that a share ``recall`` of the pairs with these ``differences`` agree on one."""
+    unmet, masks = differences, []
+    for mask in islice(_substrings(key_bits, random), _MOST_TABLES):
+        masks.append(mask)
+        unmet = unmet[_keys(unmet, mask) != 0]
+        if len(unmet) <= (1 - recall) * len(differences):
+            return np.array(masks)
+    return _enough_masks(differences, key_bits - 1, recall, random)
+
+
+def _substrings(length: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Masks of a code's consecutive bits, at first as they stand and then in ever new orders."""
+    bits = np.arange(CODE_WORDS * _BITS_PER_ROTATION)
+    order = bits.reshape(CODE_WORDS, -1)
+    while True:
+        for start in range(0, len(bits) - length + 1, max(length, 1)):
+            yield _words(np.isin(bits, order.ravel()[start : start + length]))
+        order = random.permuted(random.permutation(order, axis=1), axis=0)
+
+
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
     left, _, right = np.linalg.svd(matrix, full_matrices=False)
     return left @ right

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.binary_codes import Quantiser, learn_quantiser, unit_rows
+from topicloom.functions.arrays import array_of
+from topicloom.llm.binary_codes import CODE_WORDS, Quantiser, learn_quantiser, unit_rows
 from topicloom.llm.blocks import query_blocks
 from topicloom.llm.components import hubs_of, smallest_reachable
 from topicloom.llm.cones import Cones, find_cones
-from topicloom.llm.texts import Texts
 from topicloom.llm.tiles import tile_pairs
 from topicloom.operators.joins import salted_join, union_all
 from topicloom.runtime.batches import (
@@ -28,6 +28,8 @@ from topicloom.runtime.batches import (
     derive_columns,
     list_lengths,
     list_values,
+    lists_from,
+    offsets_of,
     small_table,
 )
 from topicloom.runtime.limits import collect_listing
@@ -38,6 +40,8 @@ _USABLE = (
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')), false)"
 )
 _TILE_PAIR = ["cell", "left_tile", "right_tile"]
+_WORDS = [f"word{number}" for number in range(CODE_WORDS)]
+_CODE = ", ".join(f"{word} bigint" for word in _WORDS)
 _STARS = "node bigint, hub bigint, n_links bigint"
 _ENTRIES_PER_KEY = 16
 # Keys stay so short that a pair at the threshold shares one in this many, at least.
@@ -78,7 +82,8 @@ def embedding_groups(
         coded = materialize_columns(_with_codes(alike, quantiser, cones))
         entries = _table_entries(coded, quantiser, cells=math.ceil(2 * count / tile_rows))
         candidates = _candidates(tile_pairs(entries, tile_rows, len(cones.axes)), quantiser)
-        found.append(_reranked(candidates.join(coded, "node"), quantiser, threshold))
+        with_vectors = candidates.join(alike.select("node", "n", "vector"), "node")
+        found.append(_reranked(with_vectors, quantiser, threshold))
         found.append(_cone_stars(coded))
     groups = _groups(vectors, materialize(union_all(found)))
 
@@ -165,15 +170,14 @@ def _key_bits(count: int, threshold: float) -> int:
 def _with_codes(vectors: DataFrame, quantiser: Quantiser, cones: Cones) -> DataFrame:
     def code(batch: pa.RecordBatch) -> Columns:
         units = _units(batch["vector"])
-        keys = quantiser.keys(units)
-        codes = Texts(keys.tobytes(), np.arange(len(keys) + 1) * keys[0].nbytes)
-        return {"code": codes.to_arrow(), "cone": cones.of(units)}
+        words = quantiser.codes(units).view(np.int64).T
+        return {**dict(zip(_WORDS, words)), "cone": cones.of(units)}
 
     return derive_columns(
         vectors.select("node", "n", "vector"),
         code,
-        "code binary, cone int",
-        dropped=[],
+        f"{_CODE}, cone int",
+        dropped=["vector"],
         sized_by="vector",
         budget=_VALUES_AT_A_TIME,
     )
@@ -190,63 +194,52 @@ def _cone_stars(coded: DataFrame) -> DataFrame:
 
 def _table_entries(coded: DataFrame, quantiser: Quantiser, cells: int) -> DataFrame:
     """Every code once per Hamming table, in the cell of its key and at the level of its cone."""
-    tables, key_bytes = quantiser.n_tables, quantiser.key_type.itemsize
-    key = F.expr(f"substring(code, table * {key_bytes} + 1, {key_bytes})")
+    tables = quantiser.n_tables
+    masks = (array_of("{}L", word)[F.col("table")] for word in quantiser.masks.view(np.int64).T)
+    key = (mask.bitwiseAND(F.col(word)) for mask, word in zip(masks, _WORDS))
     return coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1)))).select(
-        (F.pmod(F.xxhash64(key), cells) * tables + F.col("table")).alias("cell"),
+        (F.pmod(F.xxhash64(*key), cells) * tables + F.col("table")).alias("cell"),
         (-F.col("cone")).alias("level"),
-        F.struct("node", "code").alias("entry"),
+        F.struct("node", *_WORDS).alias("entry"),
     )
 
 
 def _candidates(tiles: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """The nodes that meet a close code, with the pair of tiles and the side on which they do."""
+    """The entries that meet a close code, with the pair of tiles and the side on which they do."""
 
     def probe(batch: pa.RecordBatch) -> Columns:
-        lefts, rights = [], []
+        sides = []
         pairs = zip(*(batch[name].to_pylist() for name in _TILE_PAIR))
         for pair, left, right in zip(pairs, batch["left"], batch["right"]):
-            sides = [pa.RecordBatch.from_struct_array(tile.values) for tile in (left, right)]
-            a, b = _close_codes(*sides, pair, quantiser)
-            met = sides[0]["node"].to_numpy()[a], sides[1]["node"].to_numpy()[b]
-            same_tile = pair[1] == pair[2]
-            lefts.append(np.union1d(*met) if same_tile else np.unique(met[0]))
-            rights.append(met[1][:0] if same_tile else np.unique(met[1]))
-        return {"lefts": pa.array(lefts), "rights": pa.array(rights)}
+            entries = (pa.RecordBatch.from_struct_array(tile.values) for tile in (left, right))
+            a, b = _close_codes(*entries, pair, quantiser)
+            if pair[1] == pair[2]:
+                a, b = np.append(a, b), b[:0]
+            sides += [left.values.take(np.unique(a)), right.values.take(np.unique(b))]
+        sizes = np.array([len(side) for side in sides])
+        met = lists_from(offsets_of(sizes)[::2], pa.concat_arrays(sides))
+        return {"n_left": sizes[::2], "met": met}
 
     met = derive_columns(
         tiles,
         probe,
-        "lefts array<bigint>, rights array<bigint>",
+        f"n_left int, met array<struct<node bigint, {_CODE}>>",
         dropped=["left", "right"],
         sized_by="left",
         budget=_VALUES_AT_A_TIME,
     )
-    nodes = F.posexplode(F.concat("lefts", "rights")).alias("place", "node")
-    listed = met.select(*_TILE_PAIR, F.size("lefts").alias("n_left"), nodes)
-    return listed.select(*_TILE_PAIR, "node", F.expr("place < n_left AS is_left"))
+    listed = met.select(*_TILE_PAIR, "n_left", F.posexplode("met").alias("place", "entry"))
+    return listed.select(*_TILE_PAIR, "entry.*", F.expr("place < n_left AS is_left"))
 
 
 def _close_codes(
     left: pa.RecordBatch, right: pa.RecordBatch, pair: tuple[int, int, int], quantiser: Quantiser
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of two tiles whose codes are within the radius and first meet in this table."""
+    """The rows of two tiles whose codes are close. Each pair shows in only one pair of tiles."""
     cell, left_tile, right_tile = pair
-    table = cell % quantiser.n_tables
-    ours, theirs = _keys_by_table(left, quantiser), _keys_by_table(right, quantiser)
-    a, b = np.divmod(np.flatnonzero(ours[table][:, None] == theirs[table]), len(right))
-    if left_tile == right_tile:
-        a, b = a[a < b], b[a < b]
-    for earlier in range(table):
-        new = ours[earlier][a] != theirs[earlier][b]
-        a, b = a[new], b[new]
-    distance = sum(np.bitwise_count(x[a] ^ y[b]).astype(np.int32) for x, y in zip(ours, theirs))
-    return a[distance <= quantiser.radius], b[distance <= quantiser.radius]
-
-
-def _keys_by_table(tile: pa.RecordBatch, quantiser: Quantiser) -> np.ndarray:
-    keys = np.frombuffer(Texts.of(tile["code"]).data, quantiser.key_type)
-    return keys.reshape(len(tile), -1).T.copy()
+    codes = (np.column_stack(tile.select(_WORDS).columns).view(np.uint64) for tile in (left, right))
+    a, b = quantiser.close_pairs(*codes, table=cell % quantiser.n_tables)
+    return (a[a < b], b[a < b]) if left_tile == right_tile else (a, b)
 
 
 def _reranked(candidates: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
