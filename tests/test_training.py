@@ -239,6 +239,18 @@ def test_with_a_tail_only_every_tenth_state_is_stored_and_a_lost_one_is_recomput
         assert_same_masses(model, expected)
 
 
+def test_with_a_tail_resuming_and_adapting_give_the_same_models(
+    spark, corpus, short_fit, configured, tmp_path
+):
+    documents = documents_of(spark, planted_token_lists(20))
+    adapted, _ = train_until_converged(short_fit, documents, 0, max_iterations=1)
+    with configured({BROADCAST_BYTES: "500"}):
+        with EmRun.from_random(corpus, [SHORT]) as run:
+            finish(run, str(tmp_path), stop_after=3)
+        assert_same_masses(resume(spark, str(tmp_path)), short_fit)
+        assert_same_masses(train_until_converged(short_fit, documents, 0, 1)[0], adapted)
+
+
 def test_scores_converge_without_extrapolation_too(corpus, short_fit, monkeypatch):
     expected = column_of(infer_mixtures(corpus.vectors, short_fit), "weights")
     monkeypatch.setattr("topicloom.lda.updates._EXTRAPOLATED_CYCLES", 1)
