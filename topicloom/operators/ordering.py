@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import array_of
 from topicloom.runtime.storage import materialize
 
 # monotonically_increasing_id() keeps the row's place in its partition in the low 33 bits.
@@ -67,4 +67,5 @@ def _sums_before(rows: DataFrame, partition: Column, amount: Column) -> Column:
     """The sum of ``amount`` over the partitions before a row's own."""
     sums = dict(rows.groupBy(partition).agg(F.sum(amount)).collect())
     firsts = accumulate((sums.get(p, 0) for p in range(max(sums, default=0))), initial=0)
-    return array_of("{}L", firsts)[partition]
+    # One constant, where a list of literals would grow the plan with the number of partitions.
+    return F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[partition]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -36,9 +36,20 @@ class Version:
     info: dict[str, Any]
     schemas: dict[str, Any] = field(default_factory=dict)
 
-    def write_table(self, rows: DataFrame, name: str = "") -> None:
-        """Store rows as Parquet. A version with a single table need not name it."""
-        rows.write.parquet(f"{self.path}/{name}")
+    def write_table(
+        self,
+        rows: DataFrame,
+        name: str = "",
+        *,
+        folders: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        """Store rows as Parquet. A version with a single table need not name it.
+
+        The values of the columns ``folders`` become subfolders, and ``options`` go to the writer.
+        """
+        writer = rows.write.options(**(options or {})).partitionBy(*folders)
+        writer.parquet(f"{self.path}/{name}")
         self.schemas[name] = rows.schema.jsonValue()
 
     def table(self, name: str = "") -> DataFrame:
