@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.runtime.limits import measure_bytes
+from topicloom.runtime.storage import materialize, scratch_path
+
+# Broadcasts a value for as long as one block is being searched.
+Share = Callable[[Any], Broadcast]
 
 
 def query_blocks(queries: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -17,3 +24,25 @@ def query_blocks(queries: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     count = max(1, math.ceil(measure_bytes(queries) / max(1, block_bytes)))
     block = F.pmod(F.xxhash64(*queries.columns), count)
     return (queries.where(block == number).toArrow() for number in range(count))
+
+
+def search_in_blocks(
+    queries: DataFrame, block_bytes: int, search: Callable[[pa.Table, Share], DataFrame]
+) -> DataFrame:
+    """The stored results of ``search`` for all :func:`query_blocks`.
+
+    A block's results are written, and what it shared is freed, before the next block is fetched.
+    """
+    spark = queries.sparkSession
+    path, broadcasts = scratch_path(spark, "found"), ExitStack()
+
+    def share(value: Any) -> Broadcast:
+        shared = spark.sparkContext.broadcast(value)
+        broadcasts.callback(shared.destroy)
+        return shared
+
+    for block in query_blocks(materialize(queries), block_bytes):
+        with broadcasts:
+            found = search(block.combine_chunks(), share)
+            found.write.parquet(path, mode="append")
+    return spark.read.schema(found.schema).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from topicloom.llm import byte_bpe, quality, toxicity, warc
 from topicloom.llm.decontamination import contamination
 from topicloom.llm.embedding_dedup import embedding_groups
+from topicloom.llm.lexical_index import LexicalIndex
 from topicloom.llm.licence_notices import NOTICES
 from topicloom.llm.licences import scan_licences
 from topicloom.llm.main_text import extract_main_text
@@ -20,6 +21,7 @@ from topicloom.llm.positional_index import PositionalIndex
 from topicloom.llm.pretokens import tokenizer_file
 from topicloom.llm.simhash import simhash_groups
 from topicloom.llm.token_files import read_token_files, write_token_files
+from topicloom.llm.vector_index import VectorIndex
 from topicloom.runtime.batches import spread
 from topicloom.runtime.storage import scratch_path
 
@@ -116,6 +118,19 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest by BM25 for every benchmark item."""
+    index = LexicalIndex.build(_texts(spark, data_dir), scratch_path(spark, "index"))
+    return index.search(read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other vectors for every vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = VectorIndex.build(spread(vectors), scratch_path(spark, "index"))
+    return index.search(vectors.where("vec_id % 100 = 0"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -40,3 +40,8 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct integers in rising order; sorting finds them faster than ``np.unique`` does."""
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """For sorted values, how many equal ones come before each."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
