@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 
+from topicloom.lda.model import TopicModel
 from topicloom.operators.word_sets import Lexicon
 from topicloom.runtime.batches import small_table
 
 TOKENS = "doc_id bigint, tokens array<string>"
+TERMS = "term_id int, term string, mass array<double>"
 
 
 def texts_of(spark, texts):
@@ -23,6 +25,19 @@ def lexicon_of(spark, **words_by_kind):
     return Lexicon(small_table(spark, rows, "file_name string, kind string, entry string"))
 
 
+def model_of(spark, mass, settings):
+    """A model whose terms are called ``w0``, ``w1`` and so on."""
+    rows = [(term_id, f"w{term_id}", row) for term_id, row in enumerate(np.asarray(mass, float))]
+    return TopicModel.from_terms(settings, small_table(spark, rows, TERMS))
+
+
+def write_files(folder, contents):
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 def column_of(frame, name="tokens"):
     return [row[name] for row in sorted(frame.collect(), key=lambda row: row.doc_id)]
 

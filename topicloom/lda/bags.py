@@ -21,6 +21,7 @@ Weigh = Callable[[np.ndarray], np.ndarray]
 TINY = 1e-200
 TAIL_ROWS = "_tail_rows"
 
+_LEAST_POSITIVE = np.finfo(float).smallest_subnormal
 # A stack is passed over many times, so it should stay in the processor's cache.
 _STACK_CELLS = 1 << 17
 
@@ -47,12 +48,24 @@ class Stack(NamedTuple):
 
     def norms(self, doc_weights: np.ndarray) -> np.ndarray:
         """For each entry, the sum over the topics of term weight times document weight."""
-        return (self.weights @ doc_weights[:, :, None])[:, :, 0] + TINY
+        return np.maximum((self.weights @ doc_weights[:, :, None])[:, :, 0], _LEAST_POSITIVE)
+
+    def shared_counts(self, doc_weights: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """Each entry's count by topic. Shares are normalised first, so no count can overflow."""
+        shares = self.weights * doc_weights[:, None, :]
+        shares /= norms[:, :, None]
+        shares *= self.counts[:, :, None]
+        return shares
 
     def topic_counts(self, doc_weights: np.ndarray, norms: np.ndarray | None = None) -> np.ndarray:
-        """How much of each document's counts falls to each topic."""
-        scales = self.counts / (self.norms(doc_weights) if norms is None else norms)
-        return doc_weights * (scales[:, None, :] @ self.weights)[:, 0, :]
+        """How much of each document's counts falls to each topic.
+
+        The sum of :meth:`shared_counts` is a matrix product, unless its factors overflow.
+        """
+        norms = self.norms(doc_weights) if norms is None else norms
+        with np.errstate(over="ignore", invalid="ignore"):
+            sums = doc_weights * ((self.counts / norms)[:, None, :] @ self.weights)[:, 0, :]
+        return sums if np.isfinite(sums).all() else self.shared_counts(doc_weights, norms).sum(1)
 
 
 class Bags(NamedTuple):
@@ -74,6 +87,11 @@ class Bags(NamedTuple):
     tail_ids: np.ndarray = np.empty(0, int)
     tail: np.ndarray | None = None
 
+    @property
+    def term_ids(self) -> np.ndarray:
+        """Each entry's term."""
+        return np.append(np.arange(len(self.head)), self.tail_ids)[self.slots]
+
     def stacks(self) -> Iterator[Stack]:
         """The non-empty documents, or one stack of no documents if there are none."""
         lengths = np.diff(self.offsets)

@@ -12,8 +12,8 @@ from topicloom.functions.arrays import array_sum
 from topicloom.lda.bags import TINY, Stack
 from topicloom.lda.inference import SCORING_TOLERANCE, term_probabilities, topic_probabilities
 from topicloom.lda.model import TopicModel
-from topicloom.lda.special import digamma, log_gamma
-from topicloom.lda.updates import expected_logs, solve_gamma
+from topicloom.lda.special import log_gamma
+from topicloom.lda.updates import expected_log_mixtures, expected_logs, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.runtime.batches import Columns
 from topicloom.runtime.storage import materialize
@@ -80,7 +80,7 @@ def document_bounds(
     def solve(both: Stack) -> Columns:
         stack, log_peaks = both._replace(weights=both.weights[:, :, :-1]), both.weights[:, :, -1]
         gamma = solve_gamma(stack, alpha, SCORING_TOLERANCE)
-        log_theta = digamma(gamma) - digamma(gamma.sum(axis=1, keepdims=True))
+        log_theta = expected_log_mixtures(gamma)
         words = stack.counts * (np.log(stack.norms(np.exp(log_theta))) + log_peaks)
         divergence = _log_beta(alpha) - _log_beta(gamma) + ((gamma - alpha) * log_theta).sum(axis=1)
         return {"bound": words.sum(axis=1) - divergence}

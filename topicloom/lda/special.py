@@ -1,6 +1,6 @@
-"""The gamma function's logarithm and its derivative, for arrays of positive numbers.
+"""The gamma function's logarithm and its first two derivatives, for arrays of positive numbers.
 
-Both move their argument up by a recurrence and then use Stirling's series.
+All move their argument up by a recurrence and then use Stirling's series.
 """
 
 from __future__ import annotations
@@ -17,16 +17,26 @@ def digamma(x: np.ndarray) -> np.ndarray:
     for i in range(1, _SHIFT):
         steps += 1 / (x + i)
     x = x + _SHIFT
-    s = 1 / (x * x)
+    s = (1 / x) ** 2
     series = s * (1 / 12 - s * (1 / 120 - s * (1 / 252 - s * (1 / 240 - s / 132))))
     return np.log(x) - 0.5 / x - series - steps
 
 
+def trigamma(x: np.ndarray) -> np.ndarray:
+    steps = sum((1 / (x + i)) ** 2 for i in range(_SHIFT))
+    x = x + _SHIFT
+    s = (1 / x) ** 2
+    series = s * (1 / 6 - s * (1 / 30 - s * (1 / 42 - s * (1 / 30 - s * 5 / 66))))
+    return (1 + 0.5 / x + series) / x + steps
+
+
 def log_gamma(x: np.ndarray) -> np.ndarray:
-    steps = x
+    # Each factor of the recurrence is taken over the shifted argument, so the product stays small.
+    steps = x / (x + _SHIFT)
     for i in range(1, _SHIFT):
-        steps = steps * (x + i)
+        steps = steps * ((x + i) / (x + _SHIFT))
     x = x + _SHIFT
-    s = 1 / (x * x)
+    s = (1 / x) ** 2
     series = (1 / 12 - s * (1 / 360 - s * (1 / 1260 - s * (1 / 1680 - s / 1188)))) / x
-    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + series - np.log(steps)
+    power = (x - 0.5 - _SHIFT) * np.log(x)
+    return power - x + 0.5 * math.log(2 * math.pi) + series - np.log(steps)

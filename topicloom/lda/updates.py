@@ -35,6 +35,11 @@ def expected_logs(mass: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return digamma(np.maximum(mass, TINY)) - digamma(np.maximum(totals, TINY**0.5))
 
 
+def expected_log_mixtures(gamma: np.ndarray) -> np.ndarray:
+    """``E[log p(topic | document)]`` under the Dirichlet distribution of each row."""
+    return digamma(gamma) - digamma(gamma.sum(axis=-1, keepdims=True))
+
+
 def expected_weights(mass: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The exponential of that, over each term's peak, so that no term underflows to all zeros."""
     logs = expected_logs(mass, totals)
@@ -75,6 +80,8 @@ def _extrapolate(
 ) -> np.ndarray:
     change = once - start
     bend = twice - once - change
-    stride = np.sqrt((change**2).sum(axis=1) / ((bend**2).sum(axis=1) + TINY))
+    # Lengths are measured against the document's own size, so that their squares stay finite.
+    size = twice.sum(axis=1, keepdims=True)
+    stride = np.sqrt(((change / size) ** 2).sum(axis=1) / (((bend / size) ** 2).sum(axis=1) + TINY))
     stride = np.clip(stride, 1, longest_stride)[:, None]
     return start + 2 * stride * change + stride**2 * bend
