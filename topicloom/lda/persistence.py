@@ -2,19 +2,21 @@
 
 A model lies under ``<path>/model`` as a version with the Parquet table ``terms`` (vocabulary and
 matrix), the table ``documents`` if it is a full model, and a manifest of its settings and notes.
-A model with an analyzer also has its options there, and ``word_lists`` and any ``word_counts``.
+A model with an analyzer also has its options there, ``word_lists``, and what it has learnt.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict, replace
 
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from topicloom.lda.model import ModelError, TopicModel
 from topicloom.lda.settings import LdaSettings
 from topicloom.operators.analysis import Analyzer
+from topicloom.operators.learned_segmentation import LearnedSegmenter
 from topicloom.operators.word_sets import Lexicon
 from topicloom.runtime.versions import Version, VersionedFolder
 
@@ -38,6 +40,8 @@ def publish_model(
     """As :func:`save_model`, for a job that publishes many of a path's :func:`model_versions`."""
     if full and model.documents is None:
         raise ModelError("a full save needs a model that has its documents")
+    if not np.isfinite(model.matrix.totals).all():
+        raise ModelError("the model's masses are not finite, so it replaces no earlier one")
     with folder.publish(
         keep_earlier=keep_earlier,
         settings=asdict(model.settings),
@@ -69,6 +73,8 @@ def load_model_or(initial: TopicModel, spark: SparkSession, path: str) -> TopicM
 
 def load_version(version: Version) -> TopicModel:
     """Load one of the :func:`model_versions` of a path."""
+    if "settings" not in version.info:
+        raise ModelError(f"{version.path} holds a sparse model, which SparseModel.load reads")
     try:
         tables = {name: version.table(name) for name in version.schemas}
     except AnalysisException as error:
@@ -91,6 +97,8 @@ def _write_analyzer(analyzer: Analyzer, version: Version) -> Analyzer:
         if analyzer.word_counts is None:
             raise ModelError("an analyzer that cuts by context must be fitted before it is saved")
         tables["word_counts"] = analyzer.word_counts
+    if analyzer.segmenter:
+        tables["segmenter"] = analyzer.segmenter.words
     for name, table in tables.items():
         version.write_table(table, name)
     version.info["analysis"] = {
@@ -110,4 +118,7 @@ def _checked_analyzer(version: Version) -> Analyzer:
 def _stored_analyzer(version: Version) -> Analyzer:
     options = version.info["analysis"]["options"]
     word_counts = version.table("word_counts") if options["by_context"] else None
-    return Analyzer(Lexicon(version.table("word_lists")), **options, word_counts=word_counts)
+    analyzer = Analyzer(Lexicon(version.table("word_lists")), **options, word_counts=word_counts)
+    if "segmenter" in version.schemas:
+        return replace(analyzer, segmenter=LearnedSegmenter(version.table("segmenter")))
+    return analyzer

@@ -20,10 +20,12 @@ from topicloom.functions.tokens import (
     present_tokens,
 )
 from topicloom.operators.cutting import HAN_NUMERALS
+from topicloom.operators.learned_segmentation import LearnedSegmenter
 from topicloom.operators.segmentation import count_words, segment, segment_by_context
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.vocabulary import vectorize
 from topicloom.operators.word_sets import MAIN, MEASURE, STOP, USER, Lexicon, WordSet
+from topicloom.runtime.storage import materialize
 
 ANY_NUMBER = f"[0-9][0-9,.]*|[{HAN_NUMERALS}]+"
 
@@ -39,6 +41,7 @@ class Analyzer:
         use_stop_lists: also remove the words of the lexicon's stop lists.
         distinct: keep only each word's first occurrence, so that it counts once per document.
         word_counts: what cutting by context has learnt; see :meth:`fitted_to`.
+        segmenter: if given, it cuts the texts in place of the dictionaries.
     """
 
     lexicon: Lexicon
@@ -47,6 +50,21 @@ class Analyzer:
     use_stop_lists: bool = False
     distinct: bool = True
     word_counts: DataFrame | None = None
+    segmenter: LearnedSegmenter | None = None
+
+    def __post_init__(self) -> None:
+        if self.by_context and self.segmenter:
+            raise ValueError("texts are cut either by context or by a learnt segmenter")
+
+    def with_word_lists(self, lexicon: Lexicon, kinds: Sequence[str]) -> Analyzer:
+        """Take the lists of some ``kinds`` from another lexicon. Known words keep their counts."""
+        is_replaced = F.col("kind").isin(*kinds)
+        lines = self.lexicon.lines.where(~is_replaced).union(lexicon.lines.where(is_replaced))
+        merged, counts = Lexicon(lines.withColumnRenamed("word", "entry")), self.word_counts
+        if counts is not None:
+            dictionary = merged.words(MAIN, USER, MEASURE).table
+            counts = materialize(dictionary.join(counts, "word", "left").fillna({"count": 0}))
+        return replace(self, lexicon=merged, word_counts=counts)
 
     def fitted_to(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> Analyzer:
         """Learn from a corpus what is still to learn, so that no later text affects another."""
@@ -62,7 +80,10 @@ class Analyzer:
             dictionary = self.lexicon.words(MAIN, USER, MEASURE)
             cut = segment_by_context(documents, dictionary, key, self.word_counts)
             return _join_measures(cut, measures, key, ANY_NUMBER)
-        cut = segment(documents, self.lexicon.words(MAIN, USER), key)
+        if self.segmenter:
+            cut = self.segmenter.segment(documents, key)
+        else:
+            cut = segment(documents, self.lexicon.words(MAIN, USER), key)
         return _join_measures(cut, measures, key, WHOLE_NUMBER)
 
     def analyze_counting(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,43 @@ HAN_NUMERALS = "〇零一二两三四五六七八九十百千万亿壹贰叁肆
 # as its parent's place on the level before and its last code point, and the cost of every prefix
 # that is a word; the others cost infinity.
 Levels = list[tuple[np.ndarray, np.ndarray]]
+# The starts of some possible words, with their lengths and costs or one of each for all.
+Reading = tuple[np.ndarray, np.ndarray | int, np.ndarray | float]
 
 _CODE_BITS = 21
 _END = ord("\n")
 _FULL_WIDTH_SHIFT = 0xFEE0
 
 
+class Spelling(NamedTuple):
+    """What a word that is in no dictionary costs.
+
+    Attributes:
+        codes: the known characters, in ascending order.
+        tag_costs: for each of them, and last for any other, its costs as a word of its own, and at
+            the start, inside and at the end of a longer one.
+        length_costs: the cost of such a word of one character, of two, and so on.
+    """
+
+    codes: np.ndarray
+    tag_costs: np.ndarray
+    length_costs: np.ndarray
+
+    def readings(self, codes: np.ndarray, han: np.ndarray) -> Iterator[Reading]:
+        """Every stretch of a Han run that is short enough to be such a word."""
+        rows = np.searchsorted(self.codes, codes)
+        rows[np.append(self.codes, -1)[rows] != codes] = len(self.codes)
+        alone, first, inside, last = self.tag_costs[rows].T
+        starts = np.flatnonzero(han)
+        yield starts, 1, self.length_costs[0] + alone[starts]
+        so_far = first[starts]
+        for length, length_cost in enumerate(self.length_costs[1:], 2):
+            fits = han[starts + length - 1]
+            starts, so_far = starts[fits], so_far[fits]
+            yield starts, length, length_cost + so_far + last[starts + length - 1]
+            so_far = so_far + inside[starts + length - 1]
+
+
 def index_words(words: Sequence[str], costs: Sequence[float] | None = None) -> Levels:
     """Arrange the wholly Han words of a dictionary for matching. No others can affect a cut."""
     is_han = pc.match_substring_regex(pa.array(words, pa.string()), r"\A\p{Han}+\z")
@@ -70,12 +102,19 @@ def cut_cheapest(
         (numerals, numeral_lengths, numeral_cost),
         *text.matches(dictionary),
     ]
-    starts, lengths, costs = map(np.concatenate, zip(*(np.broadcast_arrays(*r) for r in readings)))
-    word_starts = _walk(_cheapest_steps(len(text.codes), starts, lengths, costs))
+    word_starts = _walk(_cheapest_steps(len(text.codes), readings))
     forms = text.latin | _connectors(text)
     return text.tokens(text.han & word_starts | _run_starts(forms), text.han | forms)
 
 
+def cut_with_new_words(texts: pa.Array, dictionary: Levels, spelling: Spelling) -> pa.ListArray:
+    """Cut Han runs into the words of least total cost, listed or not; keep other runs whole."""
+    text = _Text(texts)
+    readings = [*spelling.readings(text.codes, text.han), *text.matches(dictionary)]
+    word_starts = _walk(_cheapest_steps(len(text.codes), readings))
+    return text.tokens(text.han & word_starts | _run_starts(text.latin), text.han | text.latin)
+
+
 class _Text:
     """Texts laid end to end, in lower case and with full-width letters and digits made ASCII."""
 
@@ -157,10 +196,9 @@ def _uncrossed(reach: np.ndarray) -> np.ndarray:
     return np.append(True, np.maximum.accumulate(reach) == np.arange(1, len(reach) + 1))
 
 
-def _cheapest_steps(
-    size: int, starts: np.ndarray, lengths: np.ndarray, costs: np.ndarray
-) -> np.ndarray:
+def _cheapest_steps(size: int, readings: Iterable[Reading]) -> np.ndarray:
     """For each position, the length of the first word of the cheapest way to end its stretch."""
+    starts, lengths, costs = map(np.concatenate, zip(*(np.broadcast_arrays(*r) for r in readings)))
     reach = np.arange(1, size + 1)
     np.maximum.at(reach, starts, starts + lengths)
     is_cut = _uncrossed(reach)

@@ -102,6 +102,11 @@ def segment_by_context(
     unknown_cost = math.log(total / _UNKNOWN_CREDIT)
     numeral_cost = min(-math.log(_NUMERAL_PROBABILITY), math.log(total))
     cut = partial(cut_cheapest, unknown_cost=unknown_cost, numeral_cost=numeral_cost)
+    return cut_by_costs(texts, costs, cut, key)
+
+
+def cut_by_costs(texts: DataFrame, costs: DataFrame, cut: Cut, key: Sequence[str]) -> DataFrame:
+    """Replace ``text`` by the ``tokens`` that ``cut`` finds with a ``(word, cost)`` table."""
     local = collect_if_small(costs)
     if local is None:
         return _cut_with_join(texts, costs, cut, key)

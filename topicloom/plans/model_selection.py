@@ -36,6 +36,12 @@ class Trial(NamedTuple):
     is_best: bool = False
 
 
+def split_by_date(documents: DataFrame, held_out_from: date) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, tokens)`` of the earlier and undated documents, and of those from that day on."""
+    is_later = F.coalesce(F.to_date("published_at") >= held_out_from, F.lit(False))
+    return tuple(documents.where(side).select("doc_id", "tokens") for side in (~is_later, is_later))
+
+
 def compare_on_later_documents(
     documents: DataFrame, candidates: Sequence[LdaSettings], held_out_from: date, output: str
 ) -> list[Trial]:
@@ -45,9 +51,9 @@ def compare_on_later_documents(
     ones train. They are scored by document completion (Wallach et al., ICML 2009): every other term
     gives a document's mixture, and the rest must be predicted. Ties go to the earlier candidate.
     """
-    is_later = F.coalesce(F.to_date("published_at") >= held_out_from, F.lit(False))
-    corpus = Corpus.from_tokens(documents.where(~is_later).select("doc_id", "tokens"))
-    held_out = _halved_vectors(documents.where(is_later).select("doc_id", "tokens"), corpus)
+    earlier, later = split_by_date(documents, held_out_from)
+    corpus = Corpus.from_tokens(earlier)
+    held_out = _halved_vectors(later, corpus)
 
     models = train_together(corpus, candidates)
     trials = [_trial(model, held_out) for model in models]

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from topicloom.functions import tokens as token_lists
 from topicloom.functions.text import concat_lines, space_lines, split_lines
 from topicloom.operators import analysis
+from topicloom.operators.joins import union_named
+from topicloom.operators.learned_segmentation import run_together
 from topicloom.operators.segmentation import segment
 from topicloom.operators.terms import explode_terms
 from topicloom.operators.word_sets import MAIN, MEASURE, STOP, USER
+from topicloom.plans.model_selection import split_by_date
+from topicloom.plans.segmenter_training import train_segmenter
+from topicloom.queries.training import HELD_OUT_FROM
+from topicloom.runtime.storage import scratch_path
 from topicloom.sources.tables import Tables
 
 
@@ -50,6 +56,16 @@ def segment_resolving_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame
     return analyzer.words(tables.texts())
 
 
+def learn_segmenter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles and the later supplied documents, cut as the earlier supplied ones teach."""
+    tables, output = Tables(spark, data_dir), scratch_path(spark, "segmenter")
+    documents = tables.token_lists("published_at")
+    segmenter, _ = train_segmenter(documents, tables.lexicon, HELD_OUT_FROM, output)
+    later = run_together(split_by_date(documents, HELD_OUT_FROM)[1]).select("doc_id", "text")
+    texts = union_named({"articles": tables.texts(), "segmented_docs": later}, "corpus")
+    return segmenter.segment(texts, ["corpus", "doc_id"])
+
+
 def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's model-ready words, and its number of distinct words with stop words."""
     tables = Tables(spark, data_dir)
