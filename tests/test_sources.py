@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyarrow import fs
 
-from tests.building import documents_of, masses_of
+from tests.building import TERMS, documents_of, masses_of, write_files
 from tests.comparing import shuffled_columns, table_rows
 from topicloom.lda.inference import fold_in
 from topicloom.lda.model import ModelError, TopicModel
@@ -17,15 +17,13 @@ from topicloom.operators.vocabulary import build_vocabulary
 from topicloom.queries import outputs, scoring
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.versions import MANIFEST, VersionedFolder, current_table, publish_table
-from topicloom.sources import folders, reports
+from topicloom.sources import folders, listing, reports
 from topicloom.sources.charsets import import_corpus
 from topicloom.sources.count_matrix import check_lines, export_count_matrix, scan_count_matrix
 from topicloom.sources.tables import LEGACY_MODEL, Tables
 from topicloom.sources.text_files import read_lines, read_ordered_lines, scan_lines
 from topicloom.sources.word_lists import read_word_files
 
-TERMS = "term_id int, term string, mass array<double>"
-
 
 def local(path):
     return Path(path.removeprefix("file:"))
@@ -35,13 +33,6 @@ def text_of(folder):
     return "".join(part.read_text("utf-8") for part in sorted(local(folder).glob("part-*")))
 
 
-def write_files(folder, contents):
-    for path, content in contents.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content)
-    return str(folder)
-
-
 def decoded(content):
     try:
         return content.decode()
@@ -83,7 +74,8 @@ def test_wide_and_deep_trees_are_listed_whole(spark, tmp_path):
 def test_a_store_that_is_not_mounted_is_read_through_arrow(spark, odd_files, tmp_path, monkeypatch):
     folder = write_files(tmp_path / "bucket", odd_files)
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(folders, "open_location", {f"file:{folder}": (store, "bucket")}.get)
+    for module in (folders, listing):
+        monkeypatch.setattr(module, "open_location", {f"file:{folder}": (store, "bucket")}.get)
     files = folders.read_files(spark, folder).collect()
     assert {file.path: file.content for file in files} == odd_files
 
@@ -125,10 +117,10 @@ def test_matrix_files_of_any_name_get_the_ids_of_their_table(spark, tmp_path):
 def test_listed_files_are_read_in_path_order_without_moving_their_content(spark, tmp_path):
     contents = {f"{n % 7}/{n}": b"x" * n for n in range(60)}
     folder, paths = write_files(tmp_path, contents), sorted(contents)[5:]
-    listing = small_table(
+    inventory = small_table(
         spark, [(p, len(contents[p])) for p in paths[::-1]], "path string, n_bytes long"
     )
-    files = folders.read_files(spark, folder, listing)
+    files = folders.read_files(spark, folders.Folder(folder, listing=inventory), in_order=True)
     assert "content" not in shuffled_columns(files)
     assert [(row.path, row.content) for row in files.collect()] == [(p, contents[p]) for p in paths]
 

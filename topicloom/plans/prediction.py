@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import bind
 from topicloom.functions.mixtures import indexed_topics, sorted_topics
 from topicloom.lda.inference import infer_mixtures
 from topicloom.lda.model import ModelError, TopicModel
@@ -16,15 +15,14 @@ from topicloom.lda.persistence import load_model
 from topicloom.operators.analysis import Analyzer
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.vocabulary import vectorize
+from topicloom.plans.training_jobs import analyze_folder
 from topicloom.runtime.versions import VersionedFolder
 from topicloom.sources.count_matrix import scan_count_matrix
+from topicloom.sources.folders import Folder
 from topicloom.sources.text_files import read_lines
 
 WORDS_PER_TOPIC = 20
 
-# Larger counts are scaled down, so that no sum overflows. The prior is lost in rounding either way.
-_LARGEST_COUNT = 1e30
-
 
 class Prediction(NamedTuple):
     """``mixtures`` has ``n_known`` and ``topics``, an array of ``(weight, topic)`` pairs, for every
@@ -47,7 +45,7 @@ def predict(
 
 def predict_texts(
     model: TopicModel,
-    texts: DataFrame,
+    texts: DataFrame | Folder | str,
     analyzer: Analyzer,
     output: str,
     sort: bool = False,
@@ -57,9 +55,13 @@ def predict_texts(
 ) -> Prediction:
     """Analyse and score rows of a ``text``, unique by ``key``; publish ``<output>/prediction``.
 
-    With ``keep_words``, the mixtures also list each document's analysed ``words``.
+    A folder's mixtures also have each file's ``path`` and ``charset``, and its undecodable files go
+    to ``<output>/quarantine``. With ``keep_words``, the mixtures list the analysed ``words`` too.
     """
-    documents = analyzer.analyze(texts, key)
+    if isinstance(texts, DataFrame):
+        documents = analyzer.analyze(texts, key)
+    else:
+        documents, _ = analyze_folder(model.matrix.spark, texts, analyzer, output)
     if keep_words:
         documents = documents.withColumn("words", F.col("tokens"))
     if not analyzer.distinct:
@@ -74,14 +76,24 @@ def predict_with_saved_analysis(
 
     Nothing is learnt from the texts, so each is scored the same alone as among others.
     """
-    model = load_model(texts.sparkSession, model_folder)
-    if model.analyzer is None:
-        raise ModelError(f"the model in {model_folder} was saved without its text analysis")
+    model = _with_its_analysis(texts.sparkSession, model_folder)
     return predict_texts(model, texts, model.analyzer, output, sort, **options)
 
 
+def predict_folder(
+    spark: SparkSession, model_folder: str, folder: Folder | str, output: str, sort: bool = False
+) -> Prediction:
+    """As :func:`predict_with_saved_analysis`, for a folder of files in any charsets."""
+    model = _with_its_analysis(spark, model_folder)
+    return predict_texts(model, folder, model.analyzer, output, sort)
+
+
 def predict_matrix(
-    spark: SparkSession, model_folder: str, lines: DataFrame | str, output: str, sort: bool = False
+    spark: SparkSession,
+    model_folder: str,
+    lines: DataFrame | Folder | str,
+    output: str,
+    sort: bool = False,
 ) -> Prediction:
     """Score a count matrix, as a table of lines or as text files, with a saved matrix model.
 
@@ -95,16 +107,21 @@ def predict_matrix(
     massless = model.terms.where("array_max(mass) = 0").agg(F.collect_list("term_id")).first()[0]
     positive = F.transform("counts", lambda count, column: F.when(count > 0, column))
     indices = F.array_except(F.array_compact(positive), F.lit(massless).cast("array<int>"))
-    excess = F.greatest(F.array_max("counts") / _LARGEST_COUNT, F.lit(1))
     vectors = (
         parsed.dropna(subset="doc_id")
         .select("doc_id", "file_name", "line_no", "counts", indices.alias("indices"))
         .withColumn("counts", F.transform("indices", lambda column: F.col("counts")[column]))
-        .withColumn("counts", bind(excess, lambda by: F.transform("counts", lambda n: n / by)))
     )
     return _publish(predict(model, vectors, sort), output)
 
 
+def _with_its_analysis(spark: SparkSession, model_folder: str) -> TopicModel:
+    model = load_model(spark, model_folder)
+    if model.analyzer is None:
+        raise ModelError(f"the model in {model_folder} was saved without its text analysis")
+    return model
+
+
 def _publish(prediction: Prediction, output: str) -> Prediction:
     folder = VersionedFolder(prediction.mixtures.sparkSession, f"{output}/prediction")
     with folder.publish() as version:

@@ -56,6 +56,30 @@ def derive_columns(
     return rows.mapInArrow(derive, schema)
 
 
+def lazy_columns(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    compute: Callable[[pa.RecordBatch], Columns],
+    added: str,
+    budget: int,
+) -> DataFrame:
+    """Like :func:`derive_columns`, but later filters on the other columns run before ``compute``.
+
+    It sees only the ``inputs``, about ``budget`` of the first of them at a time.
+    """
+    schema = StructType.fromDDL(added)
+    arrow_schema = to_arrow_schema(schema)
+
+    @F.arrow_udf(schema)
+    def derive(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = map(pa.RecordBatch.from_struct_array, structs)
+        for batch in bounded_batches(batches, inputs[0], budget):
+            yield record_batch(compute(batch), arrow_schema).to_struct_array()
+
+    # Without the generator, a filter on an added column would compute it a second time.
+    return rows.select("*", F.inline_outer(F.array(derive(F.struct(*inputs)))))
+
+
 def output_schema(rows: DataFrame, added: str) -> StructType:
     """The columns of ``rows`` followed by ``added``, which replace any of the same name."""
     new = StructType.fromDDL(added)

@@ -1,66 +1,70 @@
-"""A folder tree as a corpus, with one document per file.
+"""A folder tree as a corpus, with one document per file. Hidden and empty files count too.
 
-Spark's own file sources skip empty files and names that start with an underscore or a dot, and they
-hold the whole listing in one process. Here the executors list and read, and every file counts.
+Names are listed first and dealt out to all tasks, which then measure and read the files. Both are
+expressions over ``path``, so Spark applies a filter on the path first, and other files stay shut.
 """
 
 from __future__ import annotations
 
 import math
-import os
-import re
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.joins import union_all
 from topicloom.operators.ordering import sum_before
-from topicloom.runtime.batches import Columns, derive_columns
+from topicloom.runtime.batches import Columns, lazy_columns
 from topicloom.runtime.files import FileSystem
 from topicloom.runtime.storage import materialize
 from topicloom.runtime.versions import publish_table
+from topicloom.sources.listing import list_paths, open_location
 
 OK, NOT_UTF8 = "ok", "not_utf8"
 
-_FOLDERS_PER_VISIT = 64
-_NAMES_AT_A_TIME = 1024
-_READS_AT_A_TIME = 8
+_REQUESTS_AT_A_TIME = 8
 _BYTES_PER_TASK = 128 << 20
 _BYTES_AT_A_TIME = 16 << 20
 _OPENING_COST_BYTES = 16 << 10
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, n_bytes)`` of every regular file at any depth; paths are relative and unescaped.
+@dataclass(frozen=True, eq=False)
+class Folder:
+    """A folder of files. Whatever takes one also takes a bare path.
 
-    A task explores a bounded part of each folder that it is given and hands back the subfolders it
-    did not reach. Those are dealt out anew, so one large subtree does not fall to one task.
+    Attributes:
+        path: where it lies.
+        charsets: those in which jobs try to decode a text, in this order.
+        listing: a table of the relative ``path`` of each file to use, with or without its
+            ``n_bytes``, such as a store's inventory. The folder itself is then not listed.
     """
-    location = FileSystem(spark, folder).root
 
-    def explore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = open_location(location)
-        for batch in batches:
-            for start in batch["path"].to_pylist():
-                yield from _explore(files, root, start)
+    path: str
+    charsets: Sequence[str] = ("UTF-8",)
+    listing: DataFrame | None = None
+
+    @classmethod
+    def of(cls, folder: Folder | str) -> Folder:
+        return folder if isinstance(folder, cls) else cls(folder)
+
 
-    listings, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS path")
-    while True:
-        entries = materialize(folders.mapInArrow(explore, "path string, n_bytes bigint"))
-        listings.append(entries.where("n_bytes IS NOT NULL"))
-        unexplored = entries.where("n_bytes IS NULL").select("path")
-        if not unexplored.count():
-            return union_all(listings)
-        folders = unexplored.repartition(spark.sparkContext.defaultParallelism, "path")
+def list_files(spark: SparkSession, folder: Folder | str) -> DataFrame:
+    """``(path, n_bytes)`` of every regular file at any depth, spread evenly over the tasks."""
+    folder = Folder.of(folder)
+    listed = list_paths(spark, folder.path) if folder.listing is None else folder.listing
+    # Names are far smaller than their files, so their bytes must not decide the number of tasks.
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = listed.repartition(max(shuffled, spark.sparkContext.defaultParallelism), "path")
+    if "n_bytes" in listed.columns:
+        return dealt.selectExpr("path", "bigint(n_bytes)")
+    measure = _for_each_file(spark, folder, _size_of, "n_bytes")
+    return lazy_columns(dealt.select("path"), ["path"], measure, "n_bytes bigint", _BYTES_AT_A_TIME)
 
 
-def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_manifest(spark: SparkSession, folder: Folder | str) -> DataFrame:
     """Every file's ``path``, ``folder``, ``file_name``, ``depth`` and ``n_bytes``."""
     parts = F.split("path", "/")
     depth = F.size(parts) - 1
@@ -73,39 +77,21 @@ def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
-    """``(path, n_bytes, content)`` of every file, by path, in partitions of about equal size.
+def read_files(spark: SparkSession, folder: Folder | str, in_order: bool = False) -> DataFrame:
+    """``(path, n_bytes, content)`` of every file. Nothing is listed or read before an action.
 
-    A ``listing`` like that of :func:`list_files`, such as a store's inventory, saves listing the
-    folder. That matters for a huge flat one, whose own entries only one task can go through.
+    With ``in_order``, the folder is listed at once, and the files come by path, in partitions of
+    about equal size.
     """
-    location = FileSystem(spark, folder).root
-    listed = list_files(spark, folder) if listing is None else listing.select("path", "n_bytes")
-
-    def read(batch: pa.RecordBatch) -> Columns:
-        files, root = open_location(location)
-
-        def content_of(path: str) -> bytes:
-            with files.open_input_file(f"{root}/{path}") as file:
-                return file.read()
-
-        with ThreadPoolExecutor(_READS_AT_A_TIME) as readers:
-            contents = list(readers.map(content_of, batch["path"].to_pylist()))
-        return {"content": pa.array(contents, pa.binary())}
-
-    return derive_columns(
-        deal_by_size(listed, ["path"]),
-        read,
-        "content binary",
-        dropped=[],
-        sized_by="n_bytes",
-        budget=_BYTES_AT_A_TIME,
-    )
+    listed = list_files(spark, folder)
+    read = _for_each_file(spark, Folder.of(folder), _content_of, "content")
+    dealt = deal_by_size(listed, ["path"]) if in_order else listed
+    return lazy_columns(dealt, ["n_bytes", "path"], read, "content binary", _BYTES_AT_A_TIME)
 
 
 def deal_by_size(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
     """Deal files or parts of files out in ``order``, so that tasks get about equal ``n_bytes``."""
-    cost = F.col("n_bytes") + _OPENING_COST_BYTES
+    pieces, cost = materialize(pieces), F.col("n_bytes") + _OPENING_COST_BYTES
     total = pieces.agg(F.sum(cost)).first()[0] or 1
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(total / _BYTES_PER_TASK))
@@ -121,21 +107,17 @@ def deal_by_size(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def scan_corpus(
-    spark: SparkSession,
-    folder: str,
-    quarantine: str | None = None,
-    listing: DataFrame | None = None,
+    spark: SparkSession, folder: Folder | str, quarantine: str | None = None
 ) -> DataFrame:
     """``(path, n_bytes, status, text)`` of every file; ``text`` is null unless it is UTF-8.
 
-    Nothing in the text is changed, not even a byte order mark. With ``quarantine``, the paths and
-    bytes of the other files are published there as a table, and each file is still read only once.
+    Nothing in the text is changed, not even a byte order mark. With ``quarantine``, a pass of its
+    own first publishes the paths and bytes of the other files there. No text is stored.
     """
-    files = read_files(spark, folder, listing)
+    files = read_files(spark, folder)
     text = F.col("content").cast("string")
     is_text = F.is_valid_utf8(text)
     if quarantine:
-        files = materialize(files)
         publish_table(files.where(~is_text), quarantine)
     return files.select(
         "path",
@@ -145,43 +127,28 @@ def scan_corpus(
     )
 
 
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a full Hadoop path, and the path within it."""
-    scheme, host, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", location, re.S).groups()
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    files, prefix = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-    return files, prefix.rstrip("/") + path
+def _for_each_file(
+    spark: SparkSession, folder: Folder, fetch: Callable[[fs.FileSystem, str], object], name: str
+) -> Callable[[pa.RecordBatch], Columns]:
+    """A function that fetches the column ``name`` for a batch of paths, several at a time."""
+    location = FileSystem(spark, folder.path).root
 
+    def fetch_all(batch: pa.RecordBatch) -> Columns:
+        files, root = open_location(location)
+        with ThreadPoolExecutor(_REQUESTS_AT_A_TIME) as workers:
+            paths = batch["path"].to_pylist()
+            return {name: pa.array(workers.map(lambda path: fetch(files, f"{root}/{path}"), paths))}
 
-def _explore(files: fs.FileSystem, root: str, start: str) -> Iterator[pa.RecordBatch]:
-    """The files in the first folders under ``start``, then the folders left, which have no size."""
-    schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64()})
-    waiting, visits = deque([start]), 0
-    while waiting and visits + len(waiting) <= _FOLDERS_PER_VISIT:
-        parent, visits = waiting.popleft(), visits + 1
-        children = _children(files, f"{root}/{parent}")
-        while some := list(islice(children, _NAMES_AT_A_TIME)):
-            rows = [{"path": parent + name, "n_bytes": size} for name, size in some]
-            if len(waiting) <= _FOLDERS_PER_VISIT:
-                waiting += [row["path"] for row in rows if row["n_bytes"] is None]
-                rows = [row for row in rows if row["n_bytes"] is not None]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-    yield pa.RecordBatch.from_pylist([{"path": path} for path in waiting], schema)
+    return fetch_all
 
 
-def _children(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
-    """A folder's files with their sizes, and its folders with a final slash.
+def _size_of(files: fs.FileSystem, path: str) -> int:
+    info = files.get_file_info(path)
+    if not info.is_file:
+        raise FileNotFoundError(path)
+    return info.size
 
-    A mounted folder is streamed, however full it is; Arrow lists other stores in one piece.
-    """
-    if isinstance(files, fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            for entry in entries:
-                if entry.is_file():
-                    yield entry.name, entry.stat().st_size
-                elif entry.is_dir():
-                    yield f"{entry.name}/", None
-    else:
-        for info in files.get_file_info(fs.FileSelector(folder)):
-            yield (info.base_name, info.size) if info.is_file else (f"{info.base_name}/", None)
+
+def _content_of(files: fs.FileSystem, path: str) -> bytes:
+    with files.open_input_file(path) as file:
+        return file.read()

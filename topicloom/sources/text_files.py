@@ -15,36 +15,43 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.operators.joins import broadcast_if_small
 from topicloom.operators.ordering import number_rows
-from topicloom.runtime.batches import small_table
+from topicloom.runtime.batches import Columns, lazy_columns, small_table
 from topicloom.runtime.files import FileSystem
-from topicloom.runtime.storage import materialize
-from topicloom.sources.folders import deal_by_size, list_files, open_location
+from topicloom.sources.folders import Folder, list_files
+from topicloom.sources.listing import open_location
 
 # Spark numbers its output files with five digits; with more, their names would sort out of order.
 _MAX_ORDERED_FILES = 100_000
 _MAX_SPLIT_BYTES = 8 << 20
 _LINE_END = re.compile(rb"\r?\n|\r(?!\Z)")
-_COMPRESSED = r"\.(bz2|gz|zst)$"
+_PACKED = r"\.(bz2|gz|zst)$"
 # Hadoop's local file system keeps a checksum beside every file that it writes.
 _CHECKSUM_FILE = r"(^|/)\.[^/]*\.crc$"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, source: Folder | str) -> DataFrame:
     """``(file_name, line_no, line)`` of a file or a folder of files, from 1 in every file.
 
     Names are relative and unescaped, and may start with an underscore or a dot. Files that end in
-    ``.gz``, ``.bz2`` or ``.zst`` are decompressed, and a byte order mark is dropped. Other large
-    files are read in splits, and only the splits' line counts are summed up per file.
+    ``.gz``, ``.bz2`` or ``.zst`` are decompressed, and a byte order mark is dropped.
     """
-    return _numbered_lines(spark, path, verbatim=False).drop("is_text")
+    location, files = _files(spark, source)
+    files, packed = files.where(~F.col("path").rlike(_CHECKSUM_FILE)), F.col("path").rlike(_PACKED)
+    plain = _numbered_lines(location, files.where(~packed)).drop("is_text")
+    lines = plain.union(_unpacked_lines(location, files.where(packed)))
+    marked = (F.col("line_no") == 1) & (F.substring("line", 1, 3) == F.lit(codecs.BOM_UTF8))
+    line = F.when(marked, F.expr("substring(line, 4)")).otherwise(F.col("line")).cast("string")
+    return lines.select(F.col("path").alias("file_name"), "line_no", line.alias("line"))
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, line_no, line)`` of all files that are wholly UTF-8, with nothing changed."""
-    lines = _numbered_lines(spark, folder, verbatim=True).where("is_text")
-    return lines.selectExpr("file_name AS path", "line_no", "line")
+def scan_lines(spark: SparkSession, folder: Folder | str) -> DataFrame:
+    """``(path, line_no, line)`` of all files that are wholly UTF-8, with nothing changed.
+
+    Nothing is read before an action, and then only the files that pass a filter on ``path``.
+    """
+    lines = _numbered_lines(*_files(spark, folder)).where("is_text")
+    return lines.selectExpr("path", "line_no", "string(line)")
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,85 +73,97 @@ def write_ordered_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.text(path)
 
 
-def _numbered_lines(spark: SparkSession, path: str, verbatim: bool) -> DataFrame:
-    """The numbered lines, each with whether its whole file ``is_text`` in UTF-8."""
-    lines = materialize(_placed_lines(spark, path, verbatim))
-    in_file = Window.partitionBy("file_name")
-    splits = materialize(
-        lines.groupBy("file_name", "start")
-        .agg(F.count("*").alias("n"), F.every(F.is_valid_utf8("line")).alias("is_text"))
-        .select(
-            "file_name",
-            "start",
-            (F.sum("n").over(in_file.orderBy("start")) - F.col("n")).alias("before"),
-            F.every("is_text").over(in_file).alias("is_text"),
-        )
+def _files(spark: SparkSession, source: Folder | str) -> tuple[str, DataFrame]:
+    """The folder that holds a file or that is ``source``, and ``(path, n_bytes)`` within it."""
+    store = FileSystem(spark, Folder.of(source).path)
+    size = store.file_size(store.root)
+    if size is None:
+        return store.root, list_files(spark, source)
+    location, name = posixpath.split(store.root)
+    return location, small_table(spark, [(name, size)], "path string, n_bytes bigint")
+
+
+def _numbered_lines(location: str, files: DataFrame) -> DataFrame:
+    """``(path, line_no, line, is_text)``, where the last tells whether the whole file is UTF-8.
+
+    Large files are read in splits by many tasks, twice: first only to count each split's lines.
+    """
+    spark, in_file = files.sparkSession, Window.partitionBy("path")
+    step = _split_bytes(spark)
+    is_text = F.forall("lines", lambda line: F.is_valid_utf8(line.cast("string")))
+    small = files.where(F.col("n_bytes").between(1, step)).withColumn("start", F.lit(0))
+    whole = _with_lines(location, small).withColumns({"before": F.lit(0), "is_text": is_text})
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = (
+        files.where(F.col("n_bytes") > step)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(step))))
+        .withColumn("n_bytes", F.least(F.lit(step), F.col("n_bytes") - F.col("start")))
+        .repartition(tasks, "path", "start")
+    )
+    counted = (
+        _with_lines(location, splits)
+        .select(*splits.columns, F.size("lines").alias("n"), is_text.alias("is_text"))
+        .withColumn("before", F.sum("n").over(in_file.orderBy("start")) - F.col("n"))
+        .withColumn("is_text", F.every("is_text").over(in_file))
+        .drop("n")
+        .repartition(tasks, "path", "start")
     )
-    numbered = lines.join(broadcast_if_small(splits), ["file_name", "start"])
-    return numbered.selectExpr("file_name", "before + place + 1 AS line_no", "line", "is_text")
+    return (
+        whole.unionByName(_with_lines(location, counted))
+        .selectExpr("path", "before", "is_text", "posexplode(lines) AS (place, line)")
+        .selectExpr("path", "before + place + 1 AS line_no", "line", "is_text")
+    )
+
+
+def _with_lines(location: str, splits: DataFrame) -> DataFrame:
+    """Give ``(path, start, n_bytes)`` splits the ``lines`` that begin in them."""
+
+    def read(batch: pa.RecordBatch) -> Columns:
+        files, root = open_location(location)
+        lines = [_lines_of_split(files, root, **split) for split in batch.to_pylist()]
+        return {"lines": pa.array(lines, pa.list_(pa.binary()))}
 
+    inputs = ["n_bytes", "path", "start"]
+    return lazy_columns(splits, inputs, read, "lines array<binary>", _MAX_SPLIT_BYTES)
 
-def _placed_lines(spark: SparkSession, path: str, verbatim: bool) -> DataFrame:
-    """Lines with their file, the ``start`` of their split, and their ``place`` in it from 0."""
-    location, splits = _splits(spark, path, verbatim)
+
+def _unpacked_lines(location: str, packed: DataFrame) -> DataFrame:
+    """``(path, line_no, line)`` of compressed files, each read a few megabytes at a time."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_location(location)
-        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            done = 0
-            for lines in filter(None, _lines_of_split(files, f"{root}/{split['path']}", split)):
-                if not (verbatim or split["start"] or done):
-                    lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
-                columns = {
-                    "file_name": pa.repeat(split["path"], len(lines)),
-                    "start": pa.repeat(split["start"], len(lines)),
-                    "place": done + np.arange(len(lines)),
-                    "line": pa.array(lines, pa.binary()),
-                }
-                yield pa.record_batch(columns)
-                done += len(lines)
-
-    placed = splits.mapInArrow(read, "file_name string, start bigint, place bigint, line binary")
-    return placed.withColumn("line", F.col("line").cast("string"))
-
-
-def _splits(spark: SparkSession, path: str, verbatim: bool) -> tuple[str, DataFrame]:
-    """The folder of the files, and their splits ``(path, start, n_bytes, compressed)``."""
-    store = FileSystem(spark, path)
-    location, size = store.root, store.file_size(store.root)
-    if size is None:
-        listing = list_files(spark, path)
-    else:
-        location, name = posixpath.split(location)
-        listing = small_table(spark, [(name, size)], "path string, n_bytes bigint")
-    compressed = F.lit(False)
-    if not verbatim:
-        listing = listing.where(~F.col("path").rlike(_CHECKSUM_FILE))
-        compressed = F.col("path").rlike(_COMPRESSED)
-    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    step = F.when(compressed, F.col("n_bytes")).otherwise(min(configured, _MAX_SPLIT_BYTES))
-    splits = (
-        listing.where("n_bytes > 0")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, step)))
-        .withColumn("n_bytes", F.least(step, F.col("n_bytes") - F.col("start")))
-        .withColumn("compressed", compressed)
-    )
-    return location, deal_by_size(splits, ["path", "start"])
-
-
-def _lines_of_split(files: fs.FileSystem, path: str, split: dict) -> Iterator[list[bytes]]:
-    """The lines that begin in a split, a few megabytes at a time."""
-    if split["compressed"]:
-        with io.BufferedReader(files.open_input_stream(path)) as stream:
-            while content := stream.read(_MAX_SPLIT_BYTES) + stream.readline():
-                yield content.splitlines()
-    else:
-        with files.open_input_file(path) as file:
-            stop = split["start"] + split["n_bytes"]
-            first = _next_line_start(file, split["start"], stop)
-            if first < stop:
-                end = _next_line_start(file, stop, file.size())
-                yield file.read_at(end - first, first).splitlines()
+        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            with io.BufferedReader(files.open_input_stream(f"{root}/{path}")) as stream:
+                done = 0
+                while lines := (stream.read(_MAX_SPLIT_BYTES) + stream.readline()).splitlines():
+                    columns = {
+                        "path": pa.repeat(path, len(lines)),
+                        "line_no": done + 1 + np.arange(len(lines)),
+                        "line": pa.array(lines, pa.binary()),
+                    }
+                    yield pa.record_batch(columns)
+                    done += len(lines)
+
+    return packed.mapInArrow(read, "path string, line_no bigint, line binary")
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    """The session's size of a file split, but no more than a task should hold as lines."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size).groups()
+    return min(int(number) << 10 * ["", *"kmgtp"].index(unit), _MAX_SPLIT_BYTES)
+
+
+def _lines_of_split(
+    files: fs.FileSystem, root: str, path: str, start: int, n_bytes: int
+) -> list[bytes]:
+    with files.open_input_file(f"{root}/{path}") as file:
+        first = _next_line_start(file, start, start + n_bytes)
+        if first >= start + n_bytes:
+            return []
+        end = _next_line_start(file, start + n_bytes, file.size())
+        return file.read_at(end - first, first).splitlines()
 
 
 def _next_line_start(file: pa.NativeFile, at: int, limit: int) -> int:

@@ -11,6 +11,7 @@ from topicloom.operators.joins import union_all
 from topicloom.operators.word_sets import Lexicon
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.files import FileSystem
+from topicloom.runtime.storage import materialize
 from topicloom.sources.text_files import read_lines
 
 
@@ -18,7 +19,13 @@ def read_word_files(spark: SparkSession, paths_by_kind: Mapping[str, Sequence[st
     """A lexicon from files or folders: ``{"main": [...], "stop": [...]}``. Kinds may be absent."""
     lists = [_entries(spark, kind, path) for kind, paths in paths_by_kind.items() for path in paths]
     nothing = small_table(spark, [], "file_name string, kind string, entry string")
-    return Lexicon(union_all([nothing, *lists]))
+    return Lexicon(materialize(union_all([nothing, *lists])))
+
+
+def read_vocabulary_file(spark: SparkSession, path: str) -> DataFrame:
+    """``(term_id, term)``: a file's lines as they are, or those of a folder's files by name."""
+    lines = number_rows(read_lines(spark, path), ["file_name", "line_no"], "term_id")
+    return lines.selectExpr("int(term_id)", "line AS term")
 
 
 def _entries(spark: SparkSession, kind: str, path: str) -> DataFrame:
