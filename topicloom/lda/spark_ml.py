@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDAModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, UserDefinedType
 
 from topicloom.lda.model import ModelError, TopicModel
 from topicloom.lda.settings import LdaSettings
@@ -20,12 +20,16 @@ def to_ml_vectors(vectors: DataFrame, width: int) -> DataFrame:
     """Replace ``indices`` and ``counts`` by ``features``, a sparse ``pyspark.ml`` vector."""
     counts = "counts" if "counts" in vectors.columns else "array_repeat(1, size(indices))"
     fields = f"'type', 0, 'size', {width}, 'indices', indices, 'values', {counts}"
-    # Spark cannot cast a struct to its vector type, but it parses one from JSON.
-    as_json = F.to_json(F.expr(f"named_struct('vector', named_struct({fields}))"))
-    features = F.from_json(as_json, StructType([StructField("vector", VectorUDT())])).vector
+    features = as_vector(F.expr(f"named_struct({fields})"), VectorUDT())
     return vectors.withColumn("features", features).drop("indices", "counts")
 
 
+def as_vector(fields: Column, vector_type: UserDefinedType) -> Column:
+    """A vector from its fields. Spark cannot cast a struct to one, but it parses one from JSON."""
+    as_json = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(as_json, StructType([StructField("vector", vector_type)])).vector
+
+
 def from_ml_vectors(rows: DataFrame) -> DataFrame:
     """Replace ``features``, a sparse or dense ``pyspark.ml`` vector, by ``indices``, ``counts``."""
     index = "IF(value != 0, coalesce(get(features.indices, place), place), NULL)"
