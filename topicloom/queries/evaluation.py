@@ -16,6 +16,8 @@ from topicloom.operators import model_quality
 from topicloom.operators.joins import union_named
 from topicloom.operators.shares import month_of
 from topicloom.operators.topic_matching import align_topics
+from topicloom.plans.model_comparison import compare_models
+from topicloom.runtime.storage import scratch_path
 from topicloom.sources.tables import LEGACY_MODEL, ONLINE_MODEL, Tables
 
 
@@ -57,6 +59,13 @@ def log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     return likelihood.log_perplexity_by_period(documents, tables.model(ONLINE_MODEL))
 
 
+def doc_marginal_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likelihood under each saved model, on one scale for both optimizers."""
+    tables, output = Tables(spark, data_dir), scratch_path(spark, "model-comparison")
+    comparison = compare_models(tables.models(), tables.token_lists(), output)
+    return comparison.documents.drop("standard_error")
+
+
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the ten heaviest words of every saved topic occur in the same documents."""
     tables = Tables(spark, data_dir)
