@@ -59,6 +59,7 @@ STATED = {
     scoring.topic_term_matrix: scoring_sql.TOPIC_TERM_MATRIX,
     scoring.top_terms_per_topic: scoring_sql.TOP_TERMS,
     scoring.top_docs_per_topic: scoring_sql.TOP_DOCUMENTS,
+    scoring.search_archive_by_topics: scoring_sql.STRONGEST_DOCUMENTS,
     scoring.top_topics_per_doc: scoring_sql.TOP_TOPICS,
     scoring.term_topic_assignments: scoring_sql.TERM_ASSIGNMENTS,
     scoring.distinctive_terms_per_topic: scoring_sql.DISTINCTIVE_TERMS,
@@ -102,6 +103,7 @@ WITH_TOTALS = [
     lexicon.phrase_candidates,
     training.resume_training,
     scoring.distinctive_terms_per_topic,
+    scoring.search_archive_by_topics,
     scoring.topic_share_by_source,
     evaluation.em_log_likelihood,
     evaluation.topic_section_agreement,

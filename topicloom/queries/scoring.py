@@ -10,8 +10,11 @@ from topicloom.lda.inference import assign_terms, fold_in, infer_mixtures
 from topicloom.operators import shares, topics
 from topicloom.operators.joins import broadcast_if_small
 from topicloom.operators.neighbours import similar_documents
+from topicloom.operators.topic_search import TopicArchive
 from topicloom.plans.prediction import predict_texts
+from topicloom.runtime.batches import spread
 from topicloom.runtime.storage import scratch_path
+from topicloom.sources.corpus_store import PUT
 from topicloom.sources.tables import ONLINE_MODEL, Tables
 
 TOPICS_PER_DOCUMENT = 3
@@ -82,6 +85,17 @@ def top_docs_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.top_documents(fold_in(tables.token_lists(), tables.model()))
 
 
+def search_archive_by_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every put of the feed, the twenty documents that are strongest in its topic mixture."""
+    tables, path = Tables(spark, data_dir), scratch_path(spark, "archive")
+    model = tables.model()
+    archive = TopicArchive.build(fold_in(tables.token_lists(), model), model.settings.k, path)
+    puts = tables.read("article_feed").where(F.col("op") == PUT).select("event_id", "text")
+    key = ["event_id"]
+    requests = tables.analyzer.analyze(spread(puts, *key).dropDuplicates(key), key)
+    return archive.search(fold_in(requests, model, key), key="event_id")
+
+
 def top_topics_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three heaviest topics of every document with a known term."""
     tables = Tables(spark, data_dir)

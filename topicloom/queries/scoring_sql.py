@@ -1,6 +1,13 @@
 """The results of the scoring queries, stated in DuckDB SQL."""
 
-from topicloom.queries.shared_sql import ANALYZED_ARTICLES, CELLS, FOLDED_DOCUMENTS, folded_in
+from topicloom.queries.shared_sql import (
+    ANALYZED_ARTICLES,
+    CELLS,
+    FOLDED_DOCUMENTS,
+    WORDS,
+    analyzed,
+    folded_in,
+)
 
 FOLD_IN_WEIGHTS = f"""
 {FOLDED_DOCUMENTS},
@@ -29,6 +36,24 @@ ordered AS (
 SELECT topic, place AS rank, doc_id, weight FROM ordered WHERE place <= 20
 """
 
+_MIXTURES = "SELECT doc_id, list(weight ORDER BY topic) AS weights FROM fitted GROUP BY doc_id"
+_PUTS = "SELECT DISTINCT event_id AS doc_id, text FROM article_feed WHERE op = 'put'"
+
+STRONGEST_DOCUMENTS = f"""
+WITH archive AS MATERIALIZED ({FOLDED_DOCUMENTS} {_MIXTURES}),
+requests AS MATERIALIZED (
+    WITH RECURSIVE {WORDS}, {analyzed("terms", _PUTS)}, {CELLS}, {folded_in("terms")} {_MIXTURES}
+), scored AS (
+    SELECT requests.doc_id AS event_id, archive.doc_id,
+        list_inner_product(requests.weights, archive.weights) AS score
+    FROM requests, archive
+)
+SELECT event_id,
+    row_number() OVER (PARTITION BY event_id ORDER BY round(score, 9) DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
 TOP_TOPICS = f"{FOLDED_DOCUMENTS} SELECT doc_id, rank, topic, weight FROM fitted WHERE rank <= 3"
 
 TERM_ASSIGNMENTS = f"""
