@@ -79,23 +79,23 @@ class PinnedBlocks:
         self._tasks = max(2, tasks)
         placed = blocks.select("block", "documents").repartition(self._tasks, "block")
         routes = blocks.selectExpr("block", "explode(indices) AS term_id").repartition("term_id")
-        self._documents = placed.sortWithinPartitions("block").persist()
+        self.documents = placed.sortWithinPartitions("block").persist()
         self._routes = routes.sortWithinPartitions("term_id").persist()
         # Spark plans with a cache's partitioning only once the cache is filled.
-        for cached in (self._documents, self._routes):
+        for cached in (self.documents, self._routes):
             cached.count()
 
     def with_counts(self, topic_counts: DataFrame) -> DataFrame:
-        return self._documents.join(topic_counts.select("block", "topic_counts"), "block", "left")
+        return self.documents.join(topic_counts.select("block", "topic_counts"), "block", "left")
 
-    def tail_rows(self, matrix: TermMatrix) -> DataFrame:
+    def tail_rows(self, tail: DataFrame) -> DataFrame:
         """Each block's rows of the tail. A term has one route per block at most, so none is hot."""
         rows = F.collect_list(F.struct("term_id", "mass")).alias(TAIL_ROWS)
-        routed = self._routes.join(matrix.tail, "term_id").repartition(self._tasks, "block")
+        routed = self._routes.join(tail, "term_id").repartition(self._tasks, "block")
         return routed.groupBy("block").agg(rows)
 
     def release(self) -> None:
-        for cached in (self._documents, self._routes):
+        for cached in (self.documents, self._routes):
             cached.unpersist()
 
 

@@ -215,7 +215,7 @@ class EmRun:
 
         blocks = self._whole_blocks()
         if self._pinned:
-            blocks = blocks.join(self._pinned.tail_rows(self.matrix), "block", "left")
+            blocks = blocks.join(self._pinned.tail_rows(self.matrix.tail), "block", "left")
         return blocks.mapInArrow(sweep, self._swept_schema)
 
     def _whole_blocks(self) -> DataFrame:

@@ -21,7 +21,9 @@ from topicloom.operators.ordering import number_rows
 from topicloom.operators.segmentation import segment
 from topicloom.operators.topics import by_rank, top_terms
 from topicloom.plans import classification, model_selection, prediction, training_jobs
+from topicloom.plans.catalogue import catalogue_documents
 from topicloom.plans.lineage import quarterly_lineage
+from topicloom.plans.model_selection import split_by_date
 from topicloom.plans.model_updates import update_by_month
 from topicloom.plans.retraining import retrain_keeping_numbers
 from topicloom.runtime.batches import small_table, spread
@@ -90,6 +92,25 @@ def refit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("model_name", "term", "topic", "optimizer", "alpha", "beta", "n", "mass")
 
 
+def learn_priors_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An online model of the earlier documents that learns its alpha, and its refit on all."""
+    documents = Tables(spark, data_dir).token_lists("published_at")
+    earlier, output = split_by_date(documents, HELD_OUT_FROM)[0], scratch_path(spark, "model")
+    settings = LdaSettings(optimizer=ONLINE, learn_alpha=True)
+    save_model(training.train(Corpus.from_tokens(earlier), settings), output)
+    stages = {"learned": load_model(spark, output)}
+    stages |= training.refit(_corpus(spark, data_dir), {"refit": stages["learned"].settings})
+    cells = union_named({stage: model.cells() for stage, model in stages.items()}, "stage")
+    return cells.select("stage", "term", "topic", "n", "mass", "alpha", "beta")
+
+
+def fine_topic_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved terms of a catalogue of 500 topics, each with only the topics that use it."""
+    documents = _without_stop_words(spark, data_dir)
+    catalogue = catalogue_documents(documents, scratch_path(spark, "catalogue"))
+    return catalogue.model.terms.select("term", "n", "topics", "masses")
+
+
 def retrain_keeping_topic_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's successor, trained on the articles as the feed has left them."""
     tables, output = Tables(spark, data_dir), scratch_path(spark, "retrained-model")
@@ -231,8 +252,8 @@ def _trained_matrix(spark: SparkSession, data_dir: str, settings: LdaSettings) -
     return saved.cells().select("term_id", "term", "n", "topic", "mass", "weight")
 
 
-def _without_stop_words(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    documents = Tables(spark, data_dir).token_lists(column)
+def _without_stop_words(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    documents = Tables(spark, data_dir).token_lists(*columns)
     return documents.withColumn("tokens", drop_stop_words(F.col("tokens")))
 
 
