@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from topicloom.functions.arrays import array_of
 from topicloom.functions.seeding import uniform_sql
+from topicloom.lda import priors
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.decay import DecayingMatrix
 from topicloom.lda.inference import SCORING_TOLERANCE
@@ -24,7 +26,7 @@ from topicloom.lda.persistence import save_model
 from topicloom.lda.settings import ONLINE, LdaSettings
 from topicloom.lda.special import digamma
 from topicloom.lda.sums import PARTIAL_SUMS, TermSums, add_up, pack_sums
-from topicloom.lda.updates import expected_weights, solve_gamma
+from topicloom.lda.updates import expected_log_mixtures, expected_weights, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.runtime.batches import bounded_batches, record_batch
 from topicloom.runtime.storage import materialize, materialize_by
@@ -95,8 +97,10 @@ def learn_batch(model: TopicModel, vectors: DataFrame, scale: float, **notes: An
     settings, updates = model.settings, model.iterations_run + 1
     settings.require(ONLINE, "learning from a batch")
     masses, tasks = DecayingMatrix.of(model.matrix), vectors.rdd.getNumPartitions()
-    sums = _expected_counts(masses, vectors, tasks, settings, SCORING_TOLERANCE)
+    sums, counted = _expected_counts(masses, vectors, tasks, settings, SCORING_TOLERANCE)
     matrix = _move_towards(masses, sums, scale, settings, updates).whole()
+    if settings.learn_alpha and sums.totals.any():
+        settings = _with_next_alpha(settings, counted, updates)
     terms = matrix.with_mass(model.vocabulary)
     return TopicModel(settings, terms, matrix, updates, notes, analyzer=model.analyzer)
 
@@ -110,10 +114,12 @@ def _finish(
     share = batch_share(corpus.n_entries)
     batches = _mini_batches(corpus, iterations, settings.seed, share)
     for done, (batch, tasks) in enumerate(batches, iterations.start + 1):
-        sums = _expected_counts(masses, batch, tasks, settings, TRAINING_TOLERANCE)
+        sums, counted = _expected_counts(masses, batch, tasks, settings, TRAINING_TOLERANCE)
         if sums.totals.any():
             updates += 1
             masses = _move_towards(masses, sums, 1 / share, settings, updates)
+            if settings.learn_alpha:
+                settings = _with_next_alpha(settings, counted, updates)
         if checkpoint_folder and done % settings.checkpoint_interval == 0:
             matrix = masses.whole()
             masses = DecayingMatrix.of(matrix)
@@ -122,7 +128,8 @@ def _finish(
             state = save_model(state, checkpoint_folder)
     matrix = masses.whole()
     terms = matrix.with_mass(corpus.vocabulary)
-    return TopicModel(settings, terms, matrix, updates, analyzer=state.analyzer)
+    model = TopicModel(settings, terms, matrix, updates, analyzer=state.analyzer)
+    return priors.with_settled_prior(model, corpus.vectors) if settings.learn_alpha else model
 
 
 def _mini_batches(
@@ -146,30 +153,50 @@ def _mini_batches(
 def _move_towards(
     masses: DecayingMatrix, sums: TermMatrix, scale: float, settings: LdaSettings, update: int
 ) -> DecayingMatrix:
-    rate = (LEARNING_OFFSET + update) ** -LEARNING_DECAY
+    rate = _learning_rate(update)
     return masses.blend(1 - rate, sums, rate * scale, rate * settings.beta)
 
 
+def _with_next_alpha(settings: LdaSettings, counted: DataFrame, update: int) -> LdaSettings:
+    mean_logs = priors.mean_log_mixture(counted, settings.k)
+    alpha = priors.improved_prior(np.array(settings.alpha), mean_logs, _learning_rate(update))
+    return replace(settings, alpha=alpha)
+
+
+def _learning_rate(update: int) -> float:
+    return (LEARNING_OFFSET + update) ** -LEARNING_DECAY
+
+
 def _expected_counts(
     masses: DecayingMatrix, vectors: DataFrame, tasks: int, settings: LdaSettings, tolerance: float
-) -> TermMatrix:
-    """How much of each term's count in the documents falls to each topic."""
+) -> tuple[TermMatrix, DataFrame]:
+    """How much of each term's count falls to each topic, and the tasks' sums that it came from.
+
+    Those also have the columns of ``priors.MIXTURE_SUMS``, and are stored if alpha is being learnt.
+    """
     matrix = masses.for_documents(vectors)
     reader = matrix.reader(partial(expected_weights, totals=masses.totals))
     alpha, budget = np.array(settings.alpha), matrix.entries_at_a_time
-    schema = StructType.fromDDL(PARTIAL_SUMS)
+    schema = StructType.fromDDL(f"{PARTIAL_SUMS}, {priors.MIXTURE_SUMS}")
     arrow_schema = to_arrow_schema(schema)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = TermSums(reader.head.value)
+        mixtures = {"n_docs": np.zeros(1, int), "log_mixture": np.zeros((1, len(alpha)))}
         for bags in map(reader.read, bounded_batches(batches, "indices", budget)):
             for stack in bags.stacks():
-                doc_weights = np.exp(digamma(solve_gamma(stack, alpha, tolerance)))
+                gamma = solve_gamma(stack, alpha, tolerance)
+                doc_weights = np.exp(digamma(gamma))
                 sums.add(bags, stack, doc_weights, stack.norms(doc_weights))
+                mixtures["n_docs"] += len(gamma)
+                mixtures["log_mixture"] += expected_log_mixtures(gamma).sum(axis=0)
             yield record_batch(sums.take_tail(bags), arrow_schema)
         yield record_batch(pack_sums(sums.finish()), arrow_schema)
+        yield record_batch(mixtures, arrow_schema)
 
     counted = matrix.attach(vectors, DOC_KEY).mapInArrow(count, schema)
-    total = add_up(counted if matrix.tail is None else materialize(counted), tasks, matrix)
+    if matrix.tail is not None or settings.learn_alpha:
+        counted = materialize(counted)
+    total = add_up(counted, tasks, matrix)
     reader.head.unpersist()
-    return total.stored()
+    return total.stored(), counted

@@ -25,6 +25,7 @@ class LdaSettings:
         beta: the prior on a topic's terms. -1 picks 1.1 for ``em`` and ``1 / k`` for ``online``.
         seed: fixes the random start and the mini-batches, however the input is partitioned.
         checkpoint_interval: iterations between two checkpoints.
+        learn_alpha: let ``online`` training learn one alpha per topic, starting from ``alpha``.
     """
 
     k: int = 10
@@ -34,11 +35,14 @@ class LdaSettings:
     beta: float = AUTOMATIC
     seed: int = 0
     checkpoint_interval: int = 10
+    learn_alpha: bool = False
 
     def __post_init__(self) -> None:
         optimizer = self.optimizer.lower()
         if optimizer not in (EM, ONLINE):
             raise ValueError(f"the optimizer must be {EM} or {ONLINE}, not {self.optimizer!r}")
+        if self.learn_alpha and optimizer != ONLINE:
+            raise ValueError(f"only {ONLINE} training can learn alpha")
         for name in ("k", "iterations", "checkpoint_interval"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")

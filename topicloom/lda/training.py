@@ -67,9 +67,10 @@ def refit(
     """Train from scratch with the topic counts, priors and optimizers of earlier, named models.
 
     The ``em`` fits share their passes, unless there is a ``checkpoint_folder``: then each runs on
-    its own and can be resumed from the subfolder with its name.
+    its own and can be resumed from the subfolder with its name. A learnt alpha is held fixed.
     """
-    fits = {name: replace(settings, iterations=iterations) for name, settings in earlier.items()}
+    changes = {"iterations": iterations, "learn_alpha": False}
+    fits = {name: replace(settings, **changes) for name, settings in earlier.items()}
     if checkpoint_folder:
         return {name: train(corpus, fits[name], f"{checkpoint_folder}/{name}") for name in fits}
     em_fits = [fit for fit in fits.values() if fit.optimizer == EM]
