@@ -1,10 +1,14 @@
 import json
+from dataclasses import replace
 
 import pytest
 
 from tests.odd_tables import THEMES, WORDS
+from topicloom import cli
 from topicloom.cli import main
 from topicloom.lda.persistence import load_model, save_model
+from topicloom.lda.sparse import SparseModel
+from topicloom.runtime.batches import small_table
 from topicloom.runtime.versions import VersionedFolder, current_table
 from topicloom.sources import reports
 from topicloom.sources.corpus_store import CorpusStore
@@ -121,3 +125,68 @@ def test_feed_jobs(spark, run, odd_dir, tmp_path):
     assert job.result().count() == puts.distinct().count()
     with pytest.raises(SystemExit, match="--model"):
         run("stream volume --feed {tmp}/inbox --output {tmp}/volume")
+
+
+def test_a_flag_changes_only_its_own_part_of_the_saved_analysis(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    trained = replace(tables.analyzer, by_context=True, use_stop_lists=True)
+    model = replace(tables.model(), analyzer=trained.fitted_to(tables.texts()))
+    (tmp_path / "more").write_text("新词", "utf-8")
+
+    def analysis(line):
+        options = cli._parser().parse_args(f"{line} --model m --output o".split())
+        analyzer = cli._analyzer(spark, options, model)
+        words = set(analyzer.lexicon.entries.select("kind", "word").collect())
+        counts = set(analyzer.word_counts.collect())
+        return {**vars(analyzer), "lexicon": words, "word_counts": counts}
+
+    saved = analysis("predict --table t")
+    for command in ("predict --table t", "retrain --table t", "stream scores --feed f"):
+        assert analysis(f"{command} --use-stop-lists --by-context") == saved
+    assert analysis(f"predict --table t --word-lists {odd_dir}/word_lists.parquet") == saved
+    changed = analysis("predict --table t --no-use-stop-lists --count-repeats")
+    assert changed == {**saved, "use_stop_lists": False, "distinct": False}
+    extended = analysis(f"predict --table t --user-words {tmp_path}/more")
+    others = {entry for entry in saved["lexicon"] if entry.kind != "user"}
+    assert extended["lexicon"] == others | {("user", "新词")}
+    assert extended["word_counts"] - saved["word_counts"] == {("新词", 0)}
+
+
+def test_listed_files_in_an_older_charset_train_in_one_call(spark, run, corpus_folder, tmp_path):
+    first, second, _ = THEMES
+    (tmp_path / "corpus" / first).write_text("".join(THEMES[first]), "gb18030")
+    small_table(spark, [[first], [second]], "path string").write.parquet(f"{tmp_path}/listing")
+    options = "--charsets UTF-8 GB18030 --listing {tmp}/listing --drop-top 0 --iterations 1"
+    run(f"train {corpus_folder} {options} --output {{tmp}}/out")
+    terms = {row.term for row in load_model(spark, f"{tmp_path}/out").terms.collect()}
+    assert terms == {*THEMES[first], *THEMES[second]}
+    assert current_table(spark, f"{tmp_path}/out/quarantine").isEmpty()
+
+
+def test_a_model_is_exported_imported_compared_and_searched(spark, run, odd_dir, tmp_path, capsys):
+    model = save_model(Tables(spark, odd_dir).model(), f"{tmp_path}/a")
+    (tmp_path / "words").write_text("\n".join(model.words.to_pylist()) + "\n", "utf-8")
+    tokens = "--tokens {data}/segmented_docs.parquet"
+    run("export-model --model {tmp}/a --output {tmp}/spark")
+    run("import-model --model {tmp}/spark --vocabulary {tmp}/words --output {tmp}/b")
+    run("compare --models {tmp}/a {tmp}/b --output {tmp}/compared " + tokens)
+    first, second = json.loads(capsys.readouterr().out)
+    assert first["log_likelihood"] == pytest.approx(second["log_likelihood"])
+
+    mixture = [(7, [1.0] + [0.0] * (model.settings.k - 1))]
+    requests = small_table(spark, mixture, "request_id int, weights array<double>")
+    requests.write.parquet(f"{tmp_path}/requests")
+    run("archive --model {tmp}/b --output {tmp}/archive " + tokens)
+    run("search --archive {tmp}/archive --mixtures {tmp}/requests --count 2 --output {tmp}/found")
+    found = current_table(spark, f"{tmp_path}/found").collect()
+    assert sorted(row[:2] for row in found) == [(7, 1), (7, 2)]
+
+
+def test_catalogue_and_learnt_segmenter(spark, run, corpus_folder, tmp_path):
+    tokens = "--tokens {data}/segmented_docs.parquet"
+    run("catalogue --topics 7 --iterations 1 --output {tmp}/a " + tokens)
+    assert SparseModel.load(spark, f"{tmp_path}/a").settings.k == 7
+    run("learn-segmenter --output {tmp}/b " + tokens)
+    run("train --folder {tmp}/corpus --segmenter {tmp}/b --iterations 1 --output {tmp}/c")
+    model = load_model(spark, f"{tmp_path}/c")
+    assert model.analyzer.segmenter and set(model.words.to_pylist()) <= set(WORDS)

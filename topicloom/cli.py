@@ -3,41 +3,51 @@
 from __future__ import annotations
 
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.lda import training
+from topicloom.lda import spark_layouts, training
 from topicloom.lda.corpus import Corpus
+from topicloom.lda.inference import fold_in, infer_mixtures
+from topicloom.lda.marginal import Sampling
 from topicloom.lda.model import TopicModel
 from topicloom.lda.persistence import load_model, save_model
-from topicloom.lda.settings import LdaSettings
+from topicloom.lda.settings import EM, LdaSettings
+from topicloom.lda.sparse import SparseSettings
 from topicloom.operators.analysis import Analyzer
+from topicloom.operators.learned_segmentation import LearnedSegmenter
+from topicloom.operators.topic_search import TopicArchive
 from topicloom.operators.vocabulary import TOP_TERMS_DROPPED
 from topicloom.operators.word_sets import MAIN, MEASURE, STOP, USER, Lexicon
 from topicloom.plans import prediction, training_jobs
+from topicloom.plans.catalogue import catalogue_documents
+from topicloom.plans.model_comparison import compare_models
 from topicloom.plans.model_updates import update_by_month
 from topicloom.plans.retraining import retrain_keeping_numbers
+from topicloom.plans.segmenter_training import train_segmenter
 from topicloom.runtime.batches import spread
 from topicloom.runtime.session import build_session
 from topicloom.runtime.versions import publish_table
 from topicloom.sources.charsets import import_corpus
 from topicloom.sources.corpus_store import CorpusStore
-from topicloom.sources.folders import corpus_manifest
-from topicloom.sources.word_lists import read_word_files
+from topicloom.sources.folders import Folder, corpus_manifest
+from topicloom.sources.word_lists import read_vocabulary_file, read_word_files
 from topicloom.streaming.feed import read_feed
 from topicloom.streaming.scoring import ArticleScores, DailyTopicVolume
 from topicloom.streaming.terms import LiveTermCounts, UnknownTermWatch
 from topicloom.streaming.training import OnlineTraining
 
 _KINDS = (MAIN, USER, MEASURE, STOP)
+# Each flag's option of the analyzer, the value that it sets, and what that means.
 _ANALYSIS_FLAGS = {
-    "by_context": "settle overlapping words by likelihood, not by length",
-    "use_stop_lists": "remove the listed stop words besides the built-in ones",
-    "keep_line_ends": "let a line end separate words, as Latin-script text needs",
-    "count_repeats": "count every occurrence of a word, not one per document",
+    "by_context": ("by_context", True, "settle overlapping words by likelihood, not by length"),
+    "use_stop_lists": ("use_stop_lists", True, "remove listed stop words besides the built-in"),
+    "keep_line_ends": ("mend_lines", False, "let a line end separate words, as Latin script needs"),
+    "count_repeats": ("distinct", False, "count every occurrence of a word, not one per document"),
 }
 _MODEL_STREAMS = {"scores": ArticleScores, "volume": DailyTopicVolume, "training": OnlineTraining}
 
@@ -76,7 +86,7 @@ def tag_matrix(spark: SparkSession, options: Namespace) -> None:
 def predict(spark: SparkSession, options: Namespace) -> None:
     """score texts with a saved model, analysed as in its training, and list each topic's words"""
     model = load_model(spark, options.model)
-    texts, analyzer = _texts(spark, options), _analyzer(spark, options, model)
+    texts, analyzer = _input(spark, options), _analyzer(spark, options, model)
     prediction.predict_texts(model, texts, analyzer, options.output, options.sort)
 
 
@@ -88,7 +98,7 @@ def predict_matrix(spark: SparkSession, options: Namespace) -> None:
 
 def import_folder(spark: SparkSession, options: Namespace) -> None:
     """decode a folder of files in the named charsets into a table, in OUTPUT/corpus"""
-    import_corpus(spark, options.folder, options.charsets, options.output)
+    import_corpus(spark, _folder(spark, options), options.charsets, options.output)
 
 
 def retrain(spark: SparkSession, options: Namespace) -> None:
@@ -101,10 +111,64 @@ def retrain(spark: SparkSession, options: Namespace) -> None:
 
 def analyze(spark: SparkSession, options: Namespace) -> None:
     """turn texts into a table of model-ready tokens, in OUTPUT/tokens"""
-    tokens = _analyzer(spark, options).analyze(_texts(spark, options))
+    texts, analyzer = _input(spark, options), _analyzer(spark, options)
+    if isinstance(texts, Folder):
+        tokens, _ = training_jobs.analyze_folder(spark, texts, analyzer, options.output)
+    else:
+        tokens = analyzer.analyze(texts)
     publish_table(tokens, f"{options.output}/tokens")
 
 
+def learn_segmenter(spark: SparkSession, options: Namespace) -> None:
+    """learn word boundaries from dated token lists, and print how well the later ones come back"""
+    documents, lexicon = _token_lists(spark, options), _lexicon(spark, options)
+    _, accuracy = train_segmenter(documents, lexicon, options.held_out_from, options.output)
+    print(json.dumps(accuracy._asdict()))
+
+
+def import_model(spark: SparkSession, options: Namespace) -> None:
+    """take over a model that Spark's own library saved, with its vocabulary of one word per line"""
+    vocabulary = read_vocabulary_file(spark, options.vocabulary)
+    spark_layouts.migrate_spark_model(
+        spark, options.model, vocabulary, options.output, options.optimizer
+    )
+
+
+def export_model(spark: SparkSession, options: Namespace) -> None:
+    """write a saved model in a layout that Spark's own library loads"""
+    model = load_model(spark, options.model)
+    spark_layouts.write_spark_model(model, options.output, options.layout)
+
+
+def compare(spark: SparkSession, options: Namespace) -> None:
+    """print how likely each of several saved models, of either optimizer, finds token lists"""
+    models = {path: load_model(spark, path) for path in options.models}
+    sampling, documents = Sampling(options.standard_error), _token_lists(spark, options)
+    totals = compare_models(models, documents, options.output, sampling).totals
+    print(json.dumps(totals.orderBy(totals.log_likelihood.desc()).toArrow().to_pylist()))
+
+
+def catalogue(spark: SparkSession, options: Namespace) -> None:
+    """train a sparse model of hundreds of topics on token lists, and tag every document"""
+    settings = SparseSettings(options.k, options.iterations, seed=options.seed)
+    documents, checkpoints = _token_lists(spark, options), options.checkpoint_folder
+    catalogue_documents(documents, options.output, settings, checkpoints, options.resume)
+
+
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """store the topic weights of token lists under a saved model, for search"""
+    model = load_model(spark, options.model)
+    weigh = fold_in if model.settings.optimizer == EM else infer_mixtures
+    TopicArchive.build(weigh(_token_lists(spark, options), model), model.settings.k, options.output)
+
+
+def search(spark: SparkSession, options: Namespace) -> None:
+    """list an archive's strongest documents for each (request_id, weights) row of a table"""
+    mixtures = spread(spark.read.parquet(options.mixtures))
+    found = TopicArchive.load(spark, options.archive).search(mixtures, options.count)
+    publish_table(found, options.output)
+
+
 def refit(spark: SparkSession, options: Namespace) -> None:
     """train afresh on token lists, with a saved model's topic count, priors and optimizer"""
     corpus = Corpus.from_tokens(_token_lists(spark, options).select("doc_id", "tokens"))
@@ -134,7 +198,7 @@ def update(spark: SparkSession, options: Namespace) -> None:
 
 def list_files(spark: SparkSession, options: Namespace) -> None:
     """list all files of a corpus folder as a table"""
-    publish_table(corpus_manifest(spark, options.folder), options.output)
+    publish_table(corpus_manifest(spark, _folder(spark, options)), options.output)
 
 
 def merge_feed(spark: SparkSession, options: Namespace) -> None:
@@ -182,16 +246,31 @@ def _parser() -> ArgumentParser:
     command(tag_matrix, _input_options, _model_options, k=tagging.k, optimizer=tagging.optimizer)
     command(predict, "--model", _input_options, _analysis_options, _sort_option)
     command(predict_matrix, "--model", _input_options, _sort_option)
-    importing = command(import_folder, "--folder")
-    importing.add_argument("--charsets", nargs="+", required=True, help="tried in this order")
+    command(import_folder, "--folder", _folder_options)
     command(retrain, "--model", _input_options, _analysis_options, _iteration_options)
     command(analyze, _input_options, _analysis_options)
     command(refit, "--model", "--tokens", _iteration_options)
     command(adapt, "--model", "--tokens", _iteration_options)
     command(resume, "--checkpoint-folder")
     command(update, "--model", "--tokens")
-    command(list_files, "--folder")
+    command(list_files, "--folder", _folder_options)
     command(merge_feed, "--table")
+    learning = command(learn_segmenter, "--tokens", _word_list_options)
+    learning.add_argument("--held-out-from", type=date.fromisoformat, default=date.max)
+    importing = command(import_model, "--model", "--vocabulary")
+    importing.add_argument("--optimizer", help="of a compact model; by default its priors tell")
+    layouts = [spark_layouts.COMPACT, spark_layouts.FULL]
+    command(export_model, "--model").add_argument("--layout", choices=layouts, default=layouts[0])
+    comparing = command(compare, "--tokens")
+    comparing.add_argument("--models", nargs="+", required=True)
+    comparing.add_argument("--standard-error", type=float, default=Sampling.standard_error)
+    filing = command(catalogue, "--tokens", _iteration_options)
+    filing.set_defaults(iterations=SparseSettings.iterations)
+    filing.add_argument("--topics", dest="k", type=int, default=SparseSettings.k)
+    filing.add_argument("--seed", type=int, default=SparseSettings.seed)
+    filing.add_argument("--resume", action="store_true", help="go on from the last checkpoint")
+    command(archive, "--model", "--tokens")
+    command(search, "--archive", "--mixtures").add_argument("--count", type=int, default=20)
     streaming = command(stream, "--feed", _analysis_options)
     streaming.add_argument("job", choices=[*_MODEL_STREAMS, "terms", "unknown"])
     streaming.add_argument("--model", help="a saved model, for every job but terms")
@@ -203,19 +282,32 @@ def _input_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="files at any depth")
     source.add_argument("--table", help="(doc_id, text), or (file_name, line_no, line)")
+    _folder_options(parser)
+
+
+def _folder_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--charsets", nargs="+", default=Folder.charsets, help="tried in order")
+    parser.add_argument("--listing", help="a table of the folder's files, by relative path")
 
 
 def _sort_option(parser: ArgumentParser) -> None:
     parser.add_argument("--sort", action="store_true", help="put the heaviest topic first")
 
 
-def _analysis_options(parser: ArgumentParser) -> None:
-    group = parser.add_argument_group("text analysis", "with none of these, a model's own is used")
+def _word_list_options(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("word lists", "a saved model keeps those that are not named")
     group.add_argument("--word-lists", help="a (file_name, kind, entry) table, in place of files")
     for kind in _KINDS:
         group.add_argument(f"--{kind}-words", dest=kind, nargs="+", default=[], metavar="FILE")
-    for name, meaning in _ANALYSIS_FLAGS.items():
-        group.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
+
+
+def _analysis_options(parser: ArgumentParser) -> None:
+    _word_list_options(parser)
+    group = parser.add_argument_group("text analysis", "each changes only itself in a saved model")
+    group.add_argument("--segmenter", help="cut with the output of learn-segmenter")
+    for flag, (_, _, meaning) in _ANALYSIS_FLAGS.items():
+        name = f"--{flag.replace('_', '-')}"
+        group.add_argument(name, action=BooleanOptionalAction, help=meaning)
 
 
 def _iteration_options(parser: ArgumentParser) -> None:
@@ -229,6 +321,7 @@ def _model_options(parser: ArgumentParser) -> None:
     parser.add_argument("--topics", dest="k", type=int, default=LdaSettings.k)
     parser.add_argument("--optimizer", default=LdaSettings.optimizer, help="em or online")
     parser.add_argument("--alpha", type=float, nargs="+", default=LdaSettings.alpha)
+    parser.add_argument("--learn-alpha", action="store_true", help="one per topic; online only")
     parser.add_argument("--beta", type=float, default=LdaSettings.beta)
     parser.add_argument("--seed", type=int, default=LdaSettings.seed)
 
@@ -250,14 +343,13 @@ def _text_job(spark: SparkSession, options: Namespace) -> dict[str, object]:
     }
 
 
-def _input(spark: SparkSession, options: Namespace) -> DataFrame | str:
-    return options.folder or spread(spark.read.parquet(options.table))
+def _input(spark: SparkSession, options: Namespace) -> DataFrame | Folder:
+    return _folder(spark, options) if options.folder else spread(spark.read.parquet(options.table))
 
 
-def _texts(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.folder:
-        return training_jobs.folder_documents(spark, options.folder, options.output)
-    return _input(spark, options)
+def _folder(spark: SparkSession, options: Namespace) -> Folder:
+    listing = spark.read.parquet(options.listing) if options.listing else None
+    return Folder(options.folder, options.charsets, listing)
 
 
 def _token_lists(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -265,20 +357,27 @@ def _token_lists(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _analyzer(spark: SparkSession, options: Namespace, model: TopicModel | None = None) -> Analyzer:
-    chosen = any(getattr(options, name) for name in ("word_lists", *_KINDS, *_ANALYSIS_FLAGS))
-    if model and model.analyzer and not chosen:
-        return model.analyzer
-    if options.word_lists:
-        lexicon = Lexicon(spark.read.parquet(options.word_lists))
+    """A model's saved analysis, or the default one, with just the named options changed."""
+    if model and model.analyzer:
+        analyzer = model.analyzer
+        if kinds := [kind for kind in _KINDS if options.word_lists or getattr(options, kind)]:
+            analyzer = analyzer.with_word_lists(_lexicon(spark, options), kinds)
     else:
-        lexicon = read_word_files(spark, {kind: getattr(options, kind) for kind in _KINDS})
-    return Analyzer(
-        lexicon,
-        mend_lines=not options.keep_line_ends,
-        by_context=options.by_context,
-        use_stop_lists=options.use_stop_lists,
-        distinct=not options.count_repeats,
-    )
+        analyzer = Analyzer(_lexicon(spark, options))
+    changes = {
+        name: getattr(options, flag) == value
+        for flag, (name, value, _) in _ANALYSIS_FLAGS.items()
+        if getattr(options, flag) is not None
+    }
+    if options.segmenter:
+        changes["segmenter"] = LearnedSegmenter.load(spark, options.segmenter)
+    return replace(analyzer, **changes)
+
+
+def _lexicon(spark: SparkSession, options: Namespace) -> Lexicon:
+    if options.word_lists:
+        return Lexicon(spark.read.parquet(options.word_lists))
+    return read_word_files(spark, {kind: getattr(options, kind) for kind in _KINDS})
 
 
 def _settings(options: Namespace) -> LdaSettings:
