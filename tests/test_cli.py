@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pytest
 
+from tests.brute_force import cut_longest
 from tests.odd_tables import THEMES, WORDS
 from topicloom import cli
 from topicloom.cli import main
@@ -159,7 +160,7 @@ def test_listed_files_in_an_older_charset_train_in_one_call(spark, run, corpus_f
     options = "--charsets UTF-8 GB18030 --listing {tmp}/listing --drop-top 0 --iterations 1"
     run(f"train {corpus_folder} {options} --output {{tmp}}/out")
     terms = {row.term for row in load_model(spark, f"{tmp_path}/out").terms.collect()}
-    assert terms == {*THEMES[first], *THEMES[second]}
+    assert terms == set(cut_longest(" ".join(THEMES[first] + THEMES[second]), WORDS))
     assert current_table(spark, f"{tmp_path}/out/quarantine").isEmpty()
 
 
@@ -189,4 +190,5 @@ def test_catalogue_and_learnt_segmenter(spark, run, corpus_folder, tmp_path):
     run("learn-segmenter --output {tmp}/b " + tokens)
     run("train --folder {tmp}/corpus --segmenter {tmp}/b --iterations 1 --output {tmp}/c")
     model = load_model(spark, f"{tmp_path}/c")
-    assert model.analyzer.segmenter and set(model.words.to_pylist()) <= set(WORDS)
+    assert model.analyzer.segmenter
+    assert set(model.words.to_pylist()) <= set(cut_longest(" ".join(WORDS), WORDS))
