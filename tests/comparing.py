@@ -54,6 +54,21 @@ def shuffled_columns(frame):
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def scanned_rows(frame):
+    """How many rows came out of the file scans when a frame was collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def _exact_part(row):
     return [repr(value) for value in row.values() if not isinstance(value, float | list | None)]
 

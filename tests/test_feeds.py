@@ -13,13 +13,14 @@ from pytest import approx
 
 from tests import brute_force
 from tests.building import masses_of
-from tests.comparing import assert_matches_sql, sql_table, table_rows
+from tests.comparing import assert_matches_sql, scanned_rows, sql_table, table_rows
 from topicloom.lda.persistence import load_model
 from topicloom.plans.term_index import StoredVocabulary
 from topicloom.queries import corpus_sql
 from topicloom.queries.shared_sql import WORDS, analyzed
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.limits import STORE_BUCKETS
+from topicloom.sources import upserts
 from topicloom.sources.corpus_store import CorpusStore, split_by_arrival
 from topicloom.sources.tables import CURRENT_MODEL, ONLINE_MODEL, Tables
 from topicloom.sources.upserts import UpsertStore, summed_table
@@ -109,7 +110,7 @@ def test_compaction_keeps_the_rows_and_bounds_the_versions(spark, configured, tm
         for load in range(5):
             store.upsert({"counts": small_table(spark, [("all", 1), (str(load), 2)], table.schema)})
     assert dict(store.read("counts").collect()) == {"all": 5, **dict.fromkeys("01234", 2)}
-    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["v000004", "v000005"]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["v000005"]
 
 
 def test_a_small_load_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
@@ -128,6 +129,28 @@ def test_a_small_load_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("size", [100_000, 1_000_000])
+def test_a_lookup_reads_a_page_per_key_however_large_the_store(spark, tmp_path, size):
+    table = summed_table("term string, part bigint", "n")
+    store = UpsertStore(spark, str(tmp_path), {"counts": table})
+    columns = ["concat('w', id div 3) AS term", "id % 3 AS part", "xxhash64(id) div 9 AS n"]
+    store.upsert({"counts": spark.range(size).selectExpr(*columns)})
+    keys = spark.range(0, size, size // 100).selectExpr(*columns)
+    found = store.lookup("counts", keys)
+    assert sorted(found.collect()) == sorted(keys.collect())
+    assert 100 <= scanned_rows(found) <= 100 * 2 * 128
+
+
+def test_small_loads_are_merged_among_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "_SMALL_PART_BYTES", 4_000)
+    table = summed_table("key bigint", "n")
+    store = UpsertStore(spark, str(tmp_path), {"counts": table}, compact_after=2, buckets=1)
+    for size in (20_000, 1, 2, 3, 4, 5):
+        store.upsert({"counts": spark.range(size).selectExpr("id AS key", "1 AS n")})
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["v000001", "v000006"]
+    assert sorted(store.read("counts").collect()) == [(k, max(6 - k, 1)) for k in range(20_000)]
+
+
 def test_every_put_is_scored_once(run_stream, tables, odd_dir, puts, tmp_path):
     model = brute_force.Model.saved(odd_dir, CURRENT_MODEL)
     rows = sorted(run_stream(ArticleScores, tables.model()))

@@ -29,6 +29,10 @@ class FileSystem:
         status = self._hadoop.getFileStatus(self._path(path))
         return status.getLen() if status.isFile() else None
 
+    def total_size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it is missing."""
         if not self.exists(folder):

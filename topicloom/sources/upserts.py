@@ -2,8 +2,9 @@
 
 A table is partitioned into buckets by a hash of its key. A load is one version of a folder, with
 the changed rows of one or more tables; its manifest makes them visible together and lists, for each
-bucket, the versions that hold its rows. So a lookup reads only the buckets of its keys. The buckets
-take turns to be rewritten as one part, which keeps those lists short without a full copy.
+bucket, the parts that hold its rows. Files are sorted by that hash and have small pages, so a
+lookup of a few keys reads only their pages. A part is rewritten only once the newer ones outweigh
+it, so a row is copied a logarithmic number of times, however many loads follow.
 """
 
 from __future__ import annotations
@@ -22,11 +23,18 @@ from topicloom.runtime.files import FileSystem
 from topicloom.runtime.limits import store_buckets
 from topicloom.runtime.versions import Version, VersionedFolder
 
-COMPACT_AFTER = 32
+COMPACT_AFTER = 16
 
-# For each bucket of a table, the numbers of the versions that hold its rows, oldest first.
+# A bucket's parts, oldest first, each as the number of its version and its bytes.
 Parts = list[list[int]]
 
+_HASH_BITS = 40
+_FILE_OPTIONS = {"parquet.page.row.count.limit": "128", "parquet.enable.dictionary": "false"}
+_SMALL_PART_BYTES = 1 << 20
+# Keys go into the scan's own filter if they are this few, and each spares it this many bytes.
+_MOST_PUSHED_KEYS = 2_000
+_BYTES_PER_PUSHED_KEY = 4 << 10
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -39,10 +47,15 @@ class KeyedTable:
     key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
 
-    def bucket(self, buckets: int) -> Column:
+    @property
+    def key_hash(self) -> Column:
         types = StructType.fromDDL(self.schema)
         key = (F.col(name).cast(types[name].dataType) for name in self.key)
-        return F.pmod(F.xxhash64(*key), buckets)
+        return F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS)
+
+    def bucket(self, buckets: int) -> Column:
+        """Each bucket is a range of hashes, so a hash lies in the pages of only one."""
+        return F.shiftright(self.key_hash * buckets, _HASH_BITS)
 
 
 def summed_table(key_columns: str, *counts: str) -> KeyedTable:
@@ -56,7 +69,11 @@ def summed_table(key_columns: str, *counts: str) -> KeyedTable:
 
 
 class UpsertStore:
-    """Named keyed tables in one folder. A bucket is rewritten once in ``compact_after`` loads."""
+    """Named keyed tables in one folder.
+
+    A bucket's newest parts are merged once there are ``compact_after`` of them. A new table has as
+    many ``buckets`` as given here, or else as the session says.
+    """
 
     def __init__(
         self,
@@ -64,11 +81,13 @@ class UpsertStore:
         path: str,
         tables: Mapping[str, KeyedTable],
         compact_after: int = COMPACT_AFTER,
+        buckets: int | None = None,
     ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._tables = tables
         self._compact_after = compact_after
+        self._buckets = buckets
 
     def last_load(self) -> Mapping[str, Any]:
         """What the last complete load recorded about itself; nothing for a new store."""
@@ -77,11 +96,11 @@ class UpsertStore:
 
     def upsert(self, changes: Mapping[str, DataFrame], **info: Any) -> None:
         """Merge changes, one row per key, into every table at once, and record ``info``."""
-        parts = {name: self._parts(name) for name in self._tables}
-        with self._folder.publish(keep_earlier=True, parts=parts, **info) as version:
+        tables = {name: self._parts(name) for name in self._tables}
+        with self._folder.publish(keep_earlier=True, parts=tables, **info) as version:
             for name in self._tables:
-                parts[name] = self._write(name, changes[name], parts[name], version)
-        needed = {number for table in parts.values() for bucket in table for number in bucket}
+                tables[name] = self._write(name, changes[name], tables[name], version)
+        needed = {number for table in tables.values() for parts in table for number, _ in parts}
         self._folder.keep_only(needed | {version.number})
 
     def read(self, name: str) -> DataFrame:
@@ -96,48 +115,80 @@ class UpsertStore:
         merged = table.merge(base.join(changed_keys, key, "left_semi").unionByName(changes))
         return settled.unionByName(base.join(changed_keys, key, "left_anti")).unionByName(merged)
 
+    def unmerged(self, name: str) -> DataFrame:
+        """All stored rows. That is the table as it stands if no key was loaded twice."""
+        return self._scan(name, enumerate(self._parts(name)))
+
     def keys(self, name: str) -> DataFrame:
         """A table's distinct keys."""
-        rows = self._scan(name, enumerate(self._parts(name)))
-        return rows.select(*self._tables[name].key).distinct()
+        return self.unmerged(name).select(*self._tables[name].key).distinct()
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of the keys in a stored table. If they are few, no other row is shuffled."""
+        """The rows of the keys in a stored table. If they are few, only their pages are read."""
         table, parts = self._tables[name], self._parts(name)
         if not any(parts):
             return self._scan(name, [])
-        buckets = keys.select(F.collect_set(table.bucket(len(parts)))).first()[0]
-        rows = self._scan(name, ((bucket, parts[bucket]) for bucket in buckets))
-        wanted = broadcast_if_small(keys.select(*table.key).distinct())
-        return table.merge(rows.join(wanted, list(table.key), "left_semi"))
-
-    def _write(self, name: str, changes: DataFrame, parts: Parts, version: Version) -> Parts:
-        """Store the changes, merged with all earlier rows of the buckets whose turn it is."""
+        wanted = keys.select(*table.key).distinct()
+        buckets, count = wanted.agg(F.collect_set(table.bucket(len(parts))), F.count("*")).first()
+        stored = sum(size for bucket in buckets for _, size in parts[bucket])
+        are_few = 0 < count <= min(_MOST_PUSHED_KEYS, stored // _BYTES_PER_PUSHED_KEY)
+        hashes = wanted.agg(F.collect_set(table.key_hash)).first()[0] if are_few else None
+        rows = self._scan(name, ((bucket, parts[bucket]) for bucket in buckets), hashes)
+        return table.merge(rows.join(broadcast_if_small(wanted), list(table.key), "left_semi"))
+
+    def _write(
+        self, name: str, changes: DataFrame, buckets: list[Parts], version: Version
+    ) -> list[Parts]:
+        """Store the changes, merged with those earlier parts that are due."""
         table, path = self._tables[name], f"{version.path}/{name}"
-        turns = range(version.number % self._compact_after, len(parts), self._compact_after)
-        due = {bucket: parts[bucket] for bucket in turns if len(parts[bucket]) > 1}
+        kept = [parts[: self._staying(parts)] for parts in buckets]
         rows = changes.to(StructType.fromDDL(table.schema))
-        if due:
-            rows = table.merge(rows.unionByName(self._scan(name, due.items())))
-        placed = rows.withColumn("bucket", table.bucket(len(parts)))
-        placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-        written = set(FileSystem(self._spark, path).names(path))
-        return [
-            ([] if bucket in due else own) + [version.number] * (f"bucket={bucket}" in written)
-            for bucket, own in enumerate(parts)
-        ]
-
-    def _parts(self, name: str) -> Parts:
-        load = self.last_load()
-        return load["parts"][name] if load else [[] for _ in range(store_buckets(self._spark))]
-
-    def _scan(self, name: str, parts: Iterable[tuple[int, list[int]]]) -> DataFrame:
+        if kept != buckets:
+            due = (parts[len(stays) :] for parts, stays in zip(buckets, kept))
+            rows = table.merge(rows.unionByName(self._scan(name, enumerate(due))))
+        (
+            rows.withColumns({"key_hash": table.key_hash, "bucket": table.bucket(len(buckets))})
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", "key_hash")
+            .write.options(**_FILE_OPTIONS)
+            .parquet(path, partitionBy="bucket")
+        )
+        files = FileSystem(self._spark, path)
+        for folder in files.names(path):
+            if folder.startswith("bucket="):
+                part = [version.number, files.total_size(f"{path}/{folder}")]
+                kept[int(folder.removeprefix("bucket="))].append(part)
+        return kept
+
+    def _staying(self, parts: Parts) -> int:
+        """How many of a bucket's oldest parts stay as they are."""
+        sizes = [max(size, _SMALL_PART_BYTES) for _, size in parts]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = next(outweighed, len(parts))
+        return first if len(parts) - first >= self._compact_after else len(parts)
+
+    def _parts(self, name: str) -> list[Parts]:
+        if load := self.last_load():
+            return load["parts"][name]
+        return [[] for _ in range(self._buckets or store_buckets(self._spark))]
+
+    def _scan(
+        self, name: str, buckets: Iterable[tuple[int, Parts]], hashes: Sequence[int] | None = None
+    ) -> DataFrame:
         schema = self._tables[name].schema
         folders = [
             f"{self._folder.path_of(number)}/{name}/bucket={bucket}"
-            for bucket, numbers in parts
-            for number in numbers
+            for bucket, parts in buckets
+            for number, _ in parts
         ]
         if not folders:
             return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+        rows = self._spark.read.schema(f"{schema}, key_hash bigint").parquet(*folders)
+        return (rows.where(_any_hash_sql(hashes)) if hashes else rows).drop("key_hash")
+
+
+def _any_hash_sql(hashes: Sequence[int]) -> str:
+    """A tree of equalities. Parquet's page index would take a list for the range that it spans."""
+    if len(hashes) == 1:
+        return f"key_hash = {hashes[0]}L"
+    return f"({_any_hash_sql(hashes[::2])} OR {_any_hash_sql(hashes[1::2])})"

@@ -9,11 +9,15 @@ from topicloom.functions.mixtures import main_topic
 from topicloom.lda.inference import fold_in, infer_mixtures
 from topicloom.lda.model import TopicModel
 from topicloom.operators.analysis import Analyzer
-from topicloom.runtime.versions import VersionedFolder
-from topicloom.sources.upserts import UpsertStore, summed_table
+from topicloom.sources.upserts import KeyedTable, UpsertStore, summed_table
 from topicloom.streaming.feed import EVENT_KEY, FeedJob, first_deliveries
 
-_SCORES = "event_id bigint, doc_id bigint, n_known int, weights array<double>"
+# An event is scored only once, so there is never anything to merge.
+_SCORES = KeyedTable(
+    "event_id bigint, doc_id bigint, n_known int, weights array<double>",
+    EVENT_KEY,
+    lambda rows: rows,
+)
 
 
 class ArticleScores(FeedJob):
@@ -22,37 +26,22 @@ class ArticleScores(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, model: TopicModel, analyzer: Analyzer):
         super().__init__(folder)
         self._spark, self._model, self._analyzer = spark, model, analyzer
-        self._batches = VersionedFolder(spark, f"{folder}/scores")
+        self._store = UpsertStore(spark, f"{folder}/scores", {"scores": _SCORES}, buckets=1)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(feed, "doc_id", "text")
 
     def last_batch(self) -> int:
-        latest = self._batches.latest()
-        return latest.info["batch_id"] if latest else -1
+        return self._store.last_load().get("batch_id", -1)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         documents = self._analyzer.for_scoring(batch, self._model.vocabulary, EVENT_KEY)
-        runs = self._complete_runs()
-        with self._batches.publish(keep_earlier=True, batch_id=batch_id) as appended:
-            appended.write_table(infer_mixtures(documents, self._model, EVENT_KEY))
-            start = runs.pop()[0] if runs and runs[-1][1] == appended.number else appended.number
-            appended.info["runs"] = [*runs, [start, appended.number + 1]]
+        scores = infer_mixtures(documents, self._model, EVENT_KEY)
+        self._store.upsert({"scores": scores}, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """``(event_id, doc_id, n_known, weights)``."""
-        numbers = (number for run in self._complete_runs() for number in range(*run))
-        return self._spark.read.schema(_SCORES).parquet(*map(self._batches.path_of, numbers))
-
-    def _complete_runs(self) -> list[list[int]]:
-        """The complete versions as ranges, which only a failed batch interrupts.
-
-        The newest manifest lists them, so that no earlier one has to be read.
-        """
-        latest = self._batches.latest()
-        if latest and "runs" in latest.info:
-            return latest.info["runs"]
-        return sorted([version.number, version.number + 1] for version in self._batches.versions())
+        return self._store.unmerged("scores")
 
 
 class DailyTopicVolume(FeedJob):

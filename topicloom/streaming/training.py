@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,19 @@ from topicloom.lda.settings import ONLINE
 from topicloom.operators.analysis import Analyzer
 from topicloom.operators.topics import top_term_lists
 from topicloom.operators.vocabulary import vectorize
-from topicloom.runtime.batches import small_table
 from topicloom.runtime.storage import materialize
+from topicloom.sources.upserts import KeyedTable, UpsertStore
 from topicloom.streaming.feed import FeedJob, first_deliveries
 
+# A reader that is still loading a model must not lose it to the very next batch.
+_MODELS_KEPT = 3
+_HISTORY = KeyedTable(
+    "version int, topic int, topic_mass double, top_terms array<string>,"
+    " n_docs bigint, log_perplexity double",
+    ["version", "topic"],
+    lambda rows: rows.dropDuplicates(["version", "topic"]),
+)
+
 
 class OnlineTraining(FeedJob):
     """Takes every batch of new puts as one mini-batch, and publishes a model version after each.
@@ -27,7 +35,7 @@ class OnlineTraining(FeedJob):
     A word counts once per article. A batch stands for all the text that the model has seen, its
     first corpus included, so a quiet hour does not shrink the masses. Before the model learns from
     a batch it is scored on it, which makes the recorded perplexity a held-out one.
-    ``load_model(spark, folder)`` gives the newest version.
+    ``load_model(spark, folder)`` gives the newest version. Of older ones only a summary is kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: TopicModel, analyzer: Analyzer):
@@ -36,6 +44,7 @@ class OnlineTraining(FeedJob):
         self._spark, self._analyzer, self._initial = spark, replace(analyzer, distinct=True), model
         self._model = load_model_or(model, spark, folder)
         self._versions = model_versions(spark, folder)
+        self._history = UpsertStore(spark, f"{folder}/history", {"topics": _HISTORY}, buckets=1)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(feed, "text").withColumnRenamed("event_id", "doc_id")
@@ -61,28 +70,25 @@ class OnlineTraining(FeedJob):
             n_docs=n_docs,
             log_perplexity=-bound / n_entries,
         )
+        # The summary goes first. If the job stops in between, the repeated batch replaces it.
+        recorded = {name: F.lit(updated.notes[name]) for name in ("n_docs", "log_perplexity")}
+        self._history.upsert({"topics": self._summary(updated).withColumns(recorded)})
         self._model = publish_model(updated, self._versions, keep_earlier=True)
+        newest = self._versions.current().number
+        self._versions.keep_only(range(newest + 1 - _MODELS_KEPT, newest + 1))
 
-    def result(self, newest: int | None = None) -> DataFrame:
+    def result(self) -> DataFrame:
         """One row per ``version`` and topic, with its ``top_terms`` and its ``topic_mass``.
 
-        Version 0 is the model that training began with. The later ones, all or only the ``newest``
-        few, have the ``n_docs`` of their batch and its ``log_perplexity`` under the version before.
+        Version 0 is the model that training began with. The later ones have the ``n_docs`` of their
+        batch and its ``log_perplexity`` under the version before.
         """
-        versions = list(islice(self._versions.versions(), newest))
-        reader = self._spark.read.schema("term_id int, term string, mass array<double>")
-        terms = self._initial.terms.select(F.lit(0).alias("version"), "term_id", "term", "mass")
-        if versions:
-            number = F.regexp_extract("_metadata.file_path", "/v([0-9]+)/terms/[^/]*$", 1)
-            published = reader.parquet(*(f"{version.path}/terms" for version in versions))
-            terms = terms.union(published.select(number.cast("int"), "*"))
-        notes = {version.number: version.info["notes"] for version in versions}
-        batches = small_table(
-            self._spark,
-            [(number, note["n_docs"], note["log_perplexity"]) for number, note in notes.items()],
-            "version int, n_docs bigint, log_perplexity double",
-        )
-        return top_term_lists(terms, 10, ["version"]).join(batches, "version", "left")
+        later = self._history.read("topics")
+        return self._summary(self._initial).unionByName(later, allowMissingColumns=True)
+
+    def _summary(self, model: TopicModel) -> DataFrame:
+        version = F.lit(model.iterations_run - self._initial.iterations_run).alias("version")
+        return top_term_lists(model.terms, 10).select(version, "*")
 
 
 def _entries_learned(model: TopicModel) -> float:
