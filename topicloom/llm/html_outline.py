@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 import xxhash
 
+from topicloom.llm.article_choice import Mark, covered
+
 # Kinds of HTML elements. Any other element is inline, and adds no space around its text.
 _LAYOUT = set(
     "aside center details dialog div fieldset footer form header menu nav search section".split()
@@ -33,25 +36,35 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Tags, ARIA roles and words of classes and ids by which pages mark what is not their article.
+# Tags and ARIA roles of menus, headers, footers, sidebars, notices and forms.
 _FURNITURE_TAGS = set("aside dialog footer form menu nav search".split())
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog footer masthead menu menubar"
-    " modal nav navbar navigation newsletter notice pagination popup promo related replies search"
-    " share sidebar sponsor sponsored subscribe".split()
+_FURNITURE_ROLES = set(
+    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation"
+    " search".split()
 )
-# Those of the words that also name layouts of a whole page, as in "content-sidebar-wrap".
-_FRAME_WORDS = set("menu nav navbar navigation sidebar".split())
-# A class such as "has-sidebar" or "comments-open" describes the page, not the element.
-_DESCRIPTIVE_CLASS = re.compile(
-    r"(?<!\S)(?:(?:category|has|is|no|tag|with|without)[-_]\S*"
-    r"|(?:ads|comments)[-_](?:closed|disabled|enabled|open)(?!\S))"
+# Words that name those kinds, adverts and reader comments in classes and ids.
+_INTRUDER_WORDS = set(
+    "ad ads advert advertisement adverts comment comments promo replies sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _INTRUDER_WORDS | set(
+    "alert banner breadcrumb breadcrumbs consent cookie cookies dialog footer header masthead menu"
+    " menubar modal nav navbar navigation newsletter notice pagination popup search sidebar"
+    " subscribe".split()
 )
+# Words that only say where or what shape an element is. A name with any other word, such as
+# "binary-search" or "comments-allowed", does not name one of the kinds.
+_NEUTRAL_WORDS = set(
+    "area bar block body bottom box column container form global inner item left link links list"
+    " main mobile outer page panel primary reader right secondary section side site slot text top"
+    " unit user widget wrap wrapper".split()
+)
+# Those of the kinds that also name layouts of a whole page, as in "sidebar-right".
+_FRAME_WORDS = set("menu nav navbar navigation sidebar".split())
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-# As in browsers, elements nested deeper than this become siblings; their text is kept.
-_MAX_DEPTH = 256
+# Elements that the articles of one site may well share, such as the heading "Ingredients".
+_PARTS = _HEADINGS | set("caption dd dt figcaption legend li summary td th thead tr".split())
+_LETTER = re.compile(r"\w")
 
 # A comment, a declaration or a tag. Each runs to the end of the page if nothing closes it, so no
 # text is searched twice; the standard library's parser takes quadratic time on such pages.
@@ -73,14 +86,15 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 @dataclass
 class Outline:
-    """A page's visible ``blocks`` in order, and which of them its markup leaves to the article.
+    """A page's visible ``blocks`` in order, and the ``marks`` that its markup puts on each.
 
     A subtree has a ``hash`` of its tags and texts and covers the blocks ``first`` to ``last``. It
-    is ``layout`` if it is a mere container, away from the article and the bulk of the text.
+    is ``layout`` if it is a mere container, away from the article and the bulk of the text. The
+    single headings, list items and table cells of an article are not listed as subtrees.
     """
 
     blocks: list[str]
-    content: list[int]
+    marks: list[int]
     subtrees: list[dict]
 
 
@@ -104,10 +118,11 @@ def outline_of(html: str) -> Outline:
 class _Element:
     tag: str
     first: int
+    depth: int = 0
     unseen: bool = False
     furniture: bool = False
     may_frame: bool = False
-    declares: str = ""
+    declares: int = 0
     in_article: bool = False
     in_main: bool = False
     in_code: bool = False
@@ -118,38 +133,37 @@ class _Element:
 
 
 class _OutlineBuilder:
-    """Follows the open elements of a page, closing those that its markup forgets to close."""
+    """Follows the open elements of a page, closing those that its markup forgets to close.
+
+    Each tag has its own stack of open elements, and an element marks its blocks as one range. So
+    the work is in proportion to the length of the page, however deeply it is nested.
+    """
 
     def __init__(self):
         self._open = [_Element("", 0)]
         self._open_blocks = self._open[:]
-        self._open_tags: Counter[str] = Counter()
+        self._open_by_tag: dict[str, list[_Element]] = defaultdict(list)
         self._text: list[str] = []
-        self._linked = 0
+        self._links, self._has_plain_words = 0, False
         self._blocks: list[str] = []
         self._sizes = [0]
-        self._menus: set[int] = set()
-        self._furniture: set[int] = set()
-        self._framed: set[int] = set()
-        self._declared: dict[str, set[int]] = {"titled": set(), "article": set(), "main": set()}
-        self._subtrees: list[tuple[int, int, int, bool]] = []
+        self._bare_links: list[int] = []
+        self._marked: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self._closed: list[tuple[_Element, int]] = []
 
     def finish(self) -> Outline:
         while len(self._open) > 1:
             self._pop()
         self._end_block()
-        content = self._content(self._furniture | self._framed) or self._content(self._furniture)
-        sizes = self._sizes
-        subtrees = [
-            {
-                "hash": digest,
-                "first": first,
-                "last": stop - 1,
-                "layout": layout and 2 * (sizes[stop] - sizes[first]) < sizes[-1],
-            }
-            for digest, first, stop, layout in self._subtrees
-        ]
-        return Outline(self._blocks, sorted(content), subtrees)
+        marks = []
+        # Neighbouring blocks that are nothing but links, two at least, look like a menu.
+        for _, run in groupby(self._bare_links, bool):
+            links = list(run)
+            marks += [Mark.LINKS * (sum(links) > 1)] * len(links)
+        for mark, spans in self._marked.items():
+            for block in covered(spans):
+                marks[block] |= mark
+        return Outline(self._blocks, marks, self._subtrees())
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS and not self._in_unseen_inline():
@@ -160,19 +174,18 @@ class _OutlineBuilder:
             self.add_text(" ")
         if tag in _VOID:
             return
-        if len(self._open) > _MAX_DEPTH:
-            self._pop()
         element = _describe(tag, attributes, self._open[-1], len(self._blocks))
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_by_tag[tag].append(element)
         if tag in _BLOCKS:
             self._open_blocks.append(element)
 
     def end_tag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
+        alike = self._open_by_tag[tag]
+        if not alike:
             if tag == "p" and not self._open[-1].unseen:
                 self._end_block()
-        elif tag in _BLOCKS or tag in _UNSEEN or self._is_open_in_this_block(tag):
+        elif tag in _BLOCKS or tag in _UNSEEN or alike[-1].depth > self._open_blocks[-1].depth:
             while self._pop().tag != tag:
                 pass
 
@@ -180,90 +193,112 @@ class _OutlineBuilder:
         if source and not self._open[-1].unseen:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
             self._text.append(text)
-            self._linked += len(text.strip()) if self._open_tags["a"] else 0
+            if _LETTER.search(text):
+                self._links += bool(self._open_by_tag["a"])
+                self._has_plain_words |= not self._open_by_tag["a"]
+
+    def _subtrees(self) -> list[dict]:
+        def is_bulk(element: _Element, stop: int) -> bool:
+            return 2 * (self._sizes[stop] - self._sizes[element.first]) >= self._sizes[-1]
 
-    def _content(self, set_apart: set[int]) -> set[int]:
-        """The best declared blocks. Beside a titled article, others are teasers or replies."""
-        declared = (blocks - set_apart for blocks in self._declared.values())
-        undeclared = set(range(len(self._blocks))) - set_apart - self._menus
-        return next(filter(None, declared), undeclared)
+        # Where no article is declared, it is taken to be the innermost container of the bulk.
+        containers = (closed for closed in self._closed if closed[0].tag in _LAYOUT)
+        bulk = next((range(own.first, stop) for own, stop in containers if is_bulk(own, stop)), ())
+        return [
+            {
+                "hash": element.digest.intdigest() >> 1,
+                "first": element.first,
+                "last": stop - 1,
+                "layout": element.tag in _LAYOUT
+                and not (element.in_article or element.holds_content or is_bulk(element, stop)),
+            }
+            for element, stop in self._closed
+            if not (element.tag in _PARTS and (element.in_main or element.first in bulk))
+        ]
 
     def _in_unseen_inline(self) -> bool:
         return self._open[-1].unseen and not self._open_blocks[-1].unseen
 
-    def _is_open_in_this_block(self, tag: str) -> bool:
-        tags = (element.tag for element in reversed(self._open))
-        return next(name for name in tags if name == tag or name in _BLOCKS) == tag
-
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            if self._linked > 0.6 * len(text) and not self._open_tags["h1"]:
-                self._menus.add(len(self._blocks))
+            owner = self._open_blocks[-1]
+            is_prose = self._has_plain_words or owner.tag in ("h1", "p") and self._links == 1
+            self._bare_links.append(0 if is_prose else self._links)
             self._blocks.append(text)
             self._sizes.append(self._sizes[-1] + len(text))
-            self._open_blocks[-1].digest.update(text.encode())
-        self._text, self._linked = [], 0
+            owner.digest.update(text.encode())
+        self._text, self._links, self._has_plain_words = [], 0, False
 
     def _pop(self) -> _Element:
         if self._open[-1].tag in _BLOCKS:
             self._close_block(self._open[-1])
-        element = self._open.pop()
-        self._open_tags[element.tag] -= 1
-        return element
+        return self._open_by_tag[self._open.pop().tag].pop()
 
     def _close_block(self, element: _Element) -> None:
         if not element.unseen:
             self._end_block()
         self._open_blocks.pop()
-        parent, covered = self._open_blocks[-1], range(element.first, len(self._blocks))
-        if not covered:
+        parent, stop = self._open_blocks[-1], len(self._blocks)
+        if element.first == stop:
             return
         element.holds_title |= element.tag == "h1"
-        element.holds_article |= element.declares == "article"
-        titled = element.declares == "article" and element.holds_title
-        element.holds_content |= titled or element.declares == "main"
+        element.holds_article |= element.declares == Mark.ARTICLE
+        titled = element.declares == Mark.ARTICLE and element.holds_title
+        element.holds_content |= titled or element.declares == Mark.MAIN
         parent.holds_title |= element.holds_title
         parent.holds_article |= element.holds_article
         parent.holds_content |= element.holds_content
+        marks = [element.declares, Mark.TITLED * titled]
         if element.furniture and not element.holds_content:
             frames = element.may_frame and (element.holds_title or element.holds_article)
-            (self._framed if frames else self._furniture).update(covered)
-        if element.declares:
-            self._declared["titled" if titled else element.declares].update(covered)
+            marks.append(Mark.FRAMED if frames else Mark.FURNITURE)
+        if element.tag in _HEADINGS:
+            marks.append(Mark.HEADING | Mark.TITLE * (element.tag == "h1"))
+        for mark in filter(None, marks):
+            self._marked[mark].append((element.first, stop))
         element.digest.update(f"</{element.tag}>".encode())
         parent.digest.update(element.digest.digest())
-        layout = element.tag in _LAYOUT and not (element.in_article or element.holds_content)
-        fits_a_long = element.digest.intdigest() >> 1
-        self._subtrees.append((fits_a_long, covered.start, covered.stop, layout))
+        self._closed.append((element, stop))
 
 
 def _describe(tag: str, attributes: dict[str, str], parent: _Element, first: int) -> _Element:
     """What an element's own tag and attributes say about it."""
-    element = _Element(tag, first, parent.unseen or tag in _UNSEEN, tag in _FURNITURE_TAGS)
-    role, words = attributes.get("role"), set()
+    element = _Element(tag, first, parent.depth + 1, parent.unseen or tag in _UNSEEN)
+    role, kinds = attributes.get("role"), set()
     element.in_code = parent.in_code or tag in ("code", "pre")
     if attributes.keys() - {"href"}:
-        # Classes in code mark its syntax, and a heading's id spells out its text.
-        telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-        names = "" if parent.in_code else " ".join(attributes.get(name, "") for name in telling)
-        found = _NAME_WORDS.findall(_DESCRIPTIVE_CLASS.sub("", names))
-        words = {word.lower().rstrip("0123456789") for word in found}
+        # Classes in code mark its syntax.
+        kinds = set() if parent.in_code else _kinds_named(tag, attributes, parent)
         element.unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.unseen |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
     # Naming the article's body tells as much as a title does.
     element.holds_title = attributes.get("itemprop") == "articleBody"
     if "article" in (tag, role) or element.holds_title:
-        element.declares = "article"
+        element.declares = Mark.ARTICLE
     elif "main" in (tag, role):
-        element.declares = "main"
-    element.in_article = parent.in_article or element.declares == "article"
+        element.declares = Mark.MAIN
+    element.in_article = parent.in_article or element.declares == Mark.ARTICLE
     element.in_main = parent.in_main or bool(element.declares)
     if tag not in ("html", "body"):
-        page_header = (tag == "header" or "header" in words) and not element.in_main
+        page_header = (tag == "header" or "header" in kinds) and not element.in_main
         reply = tag == "article" and parent.in_article
-        marks = words & _FURNITURE_WORDS
-        element.furniture |= page_header or reply or bool(marks)
+        marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(kinds - {"header"})
+        element.furniture = page_header or reply or marked
         plain = tag in ("div", "form", "section") and not (role or page_header)
-        element.may_frame = plain and marks <= _FRAME_WORDS
+        element.may_frame = plain and kinds <= _FRAME_WORDS
     element.unseen |= element.furniture and tag not in _BLOCKS
     return element
+
+
+def _kinds_named(tag: str, attributes: dict[str, str], parent: _Element) -> set[str]:
+    """The kinds of furniture that a whole class or the id of an element names."""
+
+    def kinds(name: str) -> set[str]:
+        words = {word.lower().rstrip("0123456789") for word in _NAME_WORDS.findall(name)}
+        telling = words - _NEUTRAL_WORDS - {""}
+        return telling if telling <= _FURNITURE_WORDS else set()
+
+    # The ids of an article's headings and sections spell out their titles, such as "Navigation".
+    by_id = set() if tag in _HEADINGS else kinds(attributes.get("id", ""))
+    by_class = map(kinds, attributes.get("class", "").split())
+    return (by_id & _INTRUDER_WORDS if parent.in_article else by_id).union(*by_class)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.html_outline import outline_of
+from topicloom.llm.article_choice import article_blocks, covered
+from topicloom.llm.html_outline import Outline, outline_of
 from topicloom.llm.texts import Texts
 from topicloom.operators.joins import lookup_join
-from topicloom.runtime.batches import Columns, derive_columns
+from topicloom.runtime.batches import Columns, derive_columns, lazy_columns
 from topicloom.runtime.storage import materialize, materialize_columns
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
@@ -41,58 +43,70 @@ def extract_main_text(
     Every element subtree is hashed and counted per host, and those that recur are deleted. A layout
     container goes from the recurrence ``layout`` on. Paragraphs, parts of the declared article and
     the bulk of a page must recur as often as ``prose``, since articles also quote one another.
-    Copies of one article count as one page.
+    Copies of one article count as one page. A single heading, list item or table cell of an article
+    goes only with a subtree around it.
 
     Counting cannot see what changes from page to page, such as adverts and comments, nor the
-    template of a host with few pages. So what the markup itself sets apart from the article goes
-    too, except a form or layout container around the title and all that would be left. The
-    remaining blocks are joined by single spaces, with character references decoded.
+    template of a host with few pages. So what a tag, a role or a whole class name calls a menu,
+    header, footer, sidebar, notice, advert, form or comment goes too; see :func:`article_blocks`.
+    The remaining blocks are joined by single spaces, with character references decoded.
 
-    Every row gives one row, whatever its id. Null or empty html gives an empty text, a page whose
-    URL has no host has no template, and other columns are ignored.
+    Every row gives one row, whatever its id, and an empty table an empty one. A page is read whole,
+    at any length and depth. Null or empty html gives an empty text, a page whose URL has no host
+    has no template, and other columns are ignored.
     """
     outlines = materialize_columns(_outlines(pages))
     templates = materialize(_templates(outlines, layout, prose))
-    subtrees, found = F.col("subtrees"), F.col("found")
+    own = {kind: F.array_intersect("subtrees.hash", kind) for kind in ("layout", "prose")}
+    matched = (
+        lookup_join(outlines, templates, "host", "left", spread_by=["row"])
+        .withColumns(own)
+        .withColumn("sizes", F.transform("blocks", lambda block: F.length(block)))
+    )
+    inputs = ["marks", "sizes", "subtrees", "layout", "prose"]
+    chosen = lazy_columns(matched, inputs, _choose, "kept array<int>, n_deleted int", 1 << 16)
+    return chosen.select(
+        "page_id",
+        "url",
+        F.array_join(F.transform("kept", lambda block: F.col("blocks")[block]), " ").alias("text"),
+        F.size("blocks").alias("n_blocks"),
+        F.col("n_deleted").alias("n_template_blocks"),
+    )
 
-    def is_template(subtree: Column) -> Column:
-        in_layout = subtree["layout"] & F.array_contains(found["layout"], subtree["hash"])
-        return in_layout | F.array_contains(found["prose"], subtree["hash"])
 
-    own = (F.array_intersect(kind, subtrees["hash"]).alias(kind) for kind in ("layout", "prose"))
-    recurring = F.filter(subtrees, is_template)
-    spans = F.transform(recurring, lambda subtree: F.sequence(subtree["first"], subtree["last"]))
-    kept = F.transform(F.array_except("content", "deleted"), lambda block: F.col("blocks")[block])
-    return (
-        lookup_join(outlines, templates, "host", "left", spread_by=["row"])
-        .withColumn("found", F.struct(*own))
-        .withColumn("deleted", F.array_distinct(F.flatten(spans)))
-        .select(
-            "page_id",
-            "url",
-            F.array_join(kept, " ").alias("text"),
-            F.size("blocks").alias("n_blocks"),
-            F.size("deleted").alias("n_template_blocks"),
+def _choose(pages: pa.RecordBatch) -> Columns:
+    """Delete each page's recurring subtrees and choose its article from the rest."""
+    kept, n_deleted = [], []
+    for marks, sizes, subtrees, *recurring in zip(*(own.to_pylist() for own in pages.columns)):
+        layout, prose = (set(hashes or ()) for hashes in recurring)
+        spans = (
+            (subtree["first"], subtree["last"] + 1)
+            for subtree in subtrees
+            if subtree["hash"] in prose or subtree["layout"] and subtree["hash"] in layout
         )
-    )
+        template = list(covered(spans))
+        kept.append(article_blocks(marks, sizes, template))
+        n_deleted.append(len(template))
+    return {"kept": pa.array(kept, pa.list_(pa.int32())), "n_deleted": pa.array(n_deleted)}
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page parsed once: its host, blocks and subtrees, and a hash of its ``article``."""
+    """Each page parsed once: its host, blocks, marks, subtrees and a hash of its ``article``."""
 
     def parse(batch: pa.RecordBatch) -> Columns:
         sources = (html.decode("utf-8-sig", "replace") for html in Texts.of(batch["html"]))
         outlines = list(map(outline_of, sources))
         return {
             "blocks": pa.array([page.blocks for page in outlines], pa.list_(pa.string())),
-            "content": pa.array([page.content for page in outlines], pa.list_(pa.int32())),
+            "marks": pa.array([page.marks for page in outlines], pa.list_(pa.int32())),
+            "article": pa.array(map(_article_hash, outlines), pa.int64()),
             "subtrees": pa.array([page.subtrees for page in outlines], pa.list_(_SUBTREE)),
         }
 
     parsed = derive_columns(
         pages.select("page_id", "url", "html"),
         parse,
-        "blocks array<string>, content array<int>,"
+        "blocks array<string>, marks array<int>, article bigint,"
         " subtrees array<struct<hash: bigint, first: int, last: int, layout: boolean>>",
         dropped=["html"],
         sized_by="html",
@@ -101,12 +115,17 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "host": F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")),
-            "article": F.xxhash64(F.transform("content", lambda block: F.col("blocks")[block])),
             "row": F.monotonically_increasing_id(),
         }
     )
 
 
+def _article_hash(page: Outline) -> int:
+    """Equal for pages whose markup alone gives the same text."""
+    kept = article_blocks(page.marks, list(map(len, page.blocks)))
+    return xxhash.xxh3_64_intdigest("\n".join(page.blocks[block] for block in kept).encode()) >> 1
+
+
 def _templates(outlines: DataFrame, layout: Recurrence, prose: Recurrence) -> DataFrame:
     """Each host's lists of the hashes that recur enough for ``layout`` and for ``prose``.
 
