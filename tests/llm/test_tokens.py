@@ -1,5 +1,7 @@
 import hashlib
 import random
+import sys
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -23,6 +25,7 @@ from topicloom.llm.pretokens import (
 from topicloom.llm.rank_queue import Merger, RankQueue
 from topicloom.llm.texts import Texts
 from topicloom.llm.token_files import read_token_files, write_token_files
+from topicloom.llm.unicode_classes import pinned_split_pattern
 from topicloom.runtime.versions import VersionedFolder
 
 TRICKY = " \n\n\r\t'sltA1.,é中😀 　 \x85\x1c—٣"
@@ -106,7 +109,7 @@ def test_a_full_cache_changes_no_result(monkeypatch):
 
 def test_round_trip_report_equals_tiktoken(spark, sample_dir, ranks, tmp_path):
     long_pretokens = ["a" * 20_001, "".join(random.Random(1).choices("etaoinshr", k=20_000))]
-    texts = [*ODD_TEXTS * 2, *tricky_texts(), *long_pretokens, prose(0, 100_000)]
+    texts = [*ODD_TEXTS * 2, *tricky_texts(), *long_pretokens, prose(0, 100_000), "\u0558's"]
     rows = [(None, text) for text in texts] + rows_of(sample_dir, "documents", "doc_id", "text")
     with_clashing_columns(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     library = tiktoken.Encoding(
@@ -124,6 +127,34 @@ def test_round_trip_report_equals_tiktoken(spark, sample_dir, ranks, tmp_path):
     same_rows(queries.bpe_round_trip(spark, str(tmp_path)).collect(), expected)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # A pair of bytes merges only inside one match, so the ids show where the matches end.
+    single = [bytes([value]) for value in range(256)]
+    tokens = single + [byte + after for byte in single for after in (b"a", b"1")]
+    merges = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding(
+        "pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
+    )
+    characters = [chr(code) for code in range(128, sys.maxunicode + 1) if code >> 11 != 0x1B]
+    for after in "a1":
+        text = f"{after}\n".join([*characters, ""])
+        matches = regex.findall(pinned_split_pattern(), text)
+        ours = [match == after for match in matches if match.endswith(after)]
+        ids = np.array(library.encode_ordinary(text))
+        assert ours == (ids[np.flatnonzero(ids == ord("\n")) - 1] == ord(after)).tolist()
+
+
+def test_a_long_pretoken_takes_under_forty_bytes_for_each_of_its_own(ranks, monkeypatch):
+    monkeypatch.setattr("topicloom.llm.rank_queue._POSITIONS_AT_A_TIME", 1 << 12)
+    merger, data = Merger(ranks), b"thereabouts" * 6_000
+    tracemalloc.start()
+    ids, _ = merger.merge(data, np.array([0, len(data)]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * len(data)
+    assert ids[:10].tolist() == merged_naively(ranks, data[:110])[:10]
+
+
 def test_decoding_restores_any_bytes_and_keeps_other_columns(spark, ranks):
     # Deliberately not UTF-8, and one pre-token of 300,000 bytes.
     rows = [(1, b"caf\xe9 \xff\xfe"), (1, b"ab" * 150_000), (2, None)]

@@ -2,7 +2,7 @@
 
 Ids are kept in a binary column as little-endian unsigned 32-bit integers, ready for
 ``numpy.frombuffer``. Rows are handled one by one, so ids, repeats and other columns play no part,
-and added columns replace any of the same name.
+added columns replace any of the same name, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.llm.columns import with_text_columns
-from topicloom.llm.pretokens import ID_TYPE, SPLIT_PATTERN, CachedEncoder, ids_by_piece
+from topicloom.llm.pretokens import ID_TYPE, CachedEncoder, ids_by_piece
 from topicloom.llm.ragged import slices_within
 from topicloom.llm.rank_queue import Merger
 from topicloom.llm.texts import Texts
+from topicloom.llm.unicode_classes import pinned_split_pattern
 from topicloom.runtime.batches import Columns
 
 _BYTES_PER_QUEUE = 32 << 10
@@ -81,6 +82,7 @@ class _Codec:
         if len(set(ranks.values())) < len(ranks):
             raise ValueError("two tokens have the same rank")
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
+        self._pattern = pinned_split_pattern()
         self.encode = CachedEncoder(self._encode_pieces)
 
     def decode(self, packed: Texts) -> Texts:
@@ -91,7 +93,7 @@ class _Codec:
         return Texts(joined.data, joined.offsets[packed.offsets // ID_TYPE.itemsize])
 
     def _encode_pieces(self, pieces: Texts) -> Texts:
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = regex.compile(self._pattern).findall
 
         def pretokens(piece: bytes) -> list[bytes]:
             if piece.removeprefix(b" ").isalpha():
@@ -99,13 +101,14 @@ class _Codec:
             matches = split(piece.decode(errors="surrogateescape"))
             return [match.encode(errors="surrogateescape") for match in matches]
 
-        waiting, merged = iter(pieces), [np.empty((2, 0), np.int64)]
+        waiting, merged = iter(pieces), [(np.empty(0, np.int32),) * 2]
         for part in slices_within(np.diff(pieces.offsets), _BYTES_PER_QUEUE):
             some = islice(waiting, part.stop - part.start)
             matches = Texts.joining(list(chain.from_iterable(map(pretokens, some))))
             ids, starts = self._merger.merge(matches.data, matches.offsets)
-            merged.append(np.stack([ids, pieces.offsets[part.start] + starts]))
-        return ids_by_piece(*np.concatenate(merged, axis=1), pieces)
+            starts += pieces.offsets[part.start]
+            merged.append((ids, starts))
+        return ids_by_piece(*map(np.concatenate, zip(*merged)), pieces)
 
     @cached_property
     def _merger(self) -> Merger:

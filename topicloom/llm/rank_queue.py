@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Mapping
 
 import numpy as np
 
 _NO_RANK = (1 << 30) - 1
+_POSITIONS_AT_A_TIME = 1 << 20
 
 
 class RankQueue:
@@ -17,13 +19,13 @@ class RankQueue:
     """
 
     def __init__(self, n_ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, array] = {}
         self._levels: list[list[int]] = []
         while not self._levels or n_ranks > 1:
             n_ranks = (n_ranks + 63) >> 6
             self._levels.append([0] * n_ranks)
 
-    def open(self, rank: int, positions: list[int]) -> None:
+    def open(self, rank: int, positions: array) -> None:
         """Start the bucket of a rank that has none."""
         self.buckets[rank] = positions
         for words in self._levels:
@@ -53,8 +55,8 @@ class Merger:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
         self._n_ranks = max(ranks.values()) + 1
-        self._of_byte = np.array([ranks[bytes([value])] for value in range(256)])
-        self._of_two_bytes = np.full((256, 256), _NO_RANK)
+        self._of_byte = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        self._of_two_bytes = np.full((256, 256), _NO_RANK, np.int32)
         for token, rank in ranks.items():
             if len(token) == 2:
                 self._of_two_bytes[token[0], token[1]] = rank
@@ -65,22 +67,24 @@ class Merger:
         The parts form a linked list by their first byte. A merge does not search the queue for the
         pairs that it breaks up; their entries are skipped when they come up. So the work stays in
         proportion to the length of even a very long pre-token, apart from sorting each bucket.
+        All numbers are kept in 32 bits, which comes to some 30 bytes for each byte of ``data``.
         """
         values = np.frombuffer(data, np.uint8)
         is_bound = np.zeros(len(data) + 1, np.bool_)
         is_bound[bounds] = True
-        pairs = np.where(is_bound[1:], _NO_RANK, self._of_two_bytes[values, np.roll(values, -1)])
-        queue = self._queue_of(pairs)
+        two_bytes = self._of_two_bytes[values, np.roll(values, -1)]
+        two_bytes[is_bound[1:]] = _NO_RANK
+        queue, ids = self._queue_of(two_bytes), self._of_byte[values]
         buckets, rank_of, interrupted = queue.buckets, self._ranks.get, set()
-        bound, pair, token = is_bound.tolist(), pairs.tolist(), self._of_byte[values].tolist()
-        places = list(range(-1, len(data) + 1))
-        before, after = places[:-1], places[2:]
+        bound, pair, token = is_bound.data, two_bytes.data, ids.data
+        before = np.arange(-1, len(data), dtype=np.int32).data
+        after = np.arange(1, len(data) + 1, dtype=np.int32).data
 
         while buckets:
             rank = queue.lowest()
             waiting = buckets[rank]
-            if rank not in interrupted:
-                waiting.sort(reverse=True)
+            if len(waiting) > 1 and rank not in interrupted:
+                np.frombuffer(waiting, np.int32)[::-1].sort()
             while waiting:
                 at = waiting.pop()
                 if pair[at] != rank:
@@ -94,7 +98,7 @@ class Merger:
                     if rightward in buckets:
                         buckets[rightward].append(at)
                     elif rightward != _NO_RANK:
-                        queue.open(rightward, [at])
+                        queue.open(rightward, array("i", [at]))
                 pair[at] = rightward
                 if not bound[at]:
                     left = before[at]
@@ -102,7 +106,7 @@ class Merger:
                     if leftward in buckets:
                         buckets[leftward].append(left)
                     elif leftward != _NO_RANK:
-                        queue.open(leftward, [left])
+                        queue.open(leftward, array("i", [left]))
                 if leftward < rank or rightward < rank:
                     # Only longer tokens are formed meanwhile, so this bucket stays sorted.
                     interrupted.add(rank)
@@ -111,14 +115,20 @@ class Merger:
                 interrupted.discard(rank)
                 queue.close(rank)
 
-        ids = np.array(token, np.int64)
+        del before, after
         starts = np.flatnonzero(ids != _NO_RANK)
         return ids[starts], starts
 
     def _queue_of(self, pairs: np.ndarray) -> RankQueue:
-        queue, positions = RankQueue(self._n_ranks), np.flatnonzero(pairs != _NO_RANK)
-        ranks, positions = np.divmod(np.sort(pairs[positions] << 32 | positions), 1 << 32)
-        firsts, listed = np.flatnonzero(np.diff(ranks, prepend=-1)), positions.tolist()
-        for rank, first, stop in zip(ranks[firsts].tolist(), firsts, [*firsts[1:], len(listed)]):
-            queue.open(rank, listed[first:stop])
+        queue = RankQueue(self._n_ranks)
+        for start in range(0, len(pairs), _POSITIONS_AT_A_TIME):
+            some = pairs[start : start + _POSITIONS_AT_A_TIME].astype(np.int64)
+            keys = np.sort((some << 32 | np.arange(start, start + len(some)))[some != _NO_RANK])
+            firsts = np.flatnonzero(np.diff(keys >> 32, prepend=-1)).tolist()
+            ranks, listed = (keys[firsts] >> 32).tolist(), array("i", keys.astype("i").tobytes())
+            for rank, first, stop in zip(ranks, firsts, [*firsts[1:], len(listed)]):
+                if rank in queue.buckets:
+                    queue.buckets[rank].extend(listed[first:stop])
+                else:
+                    queue.open(rank, listed[first:stop])
         return queue
