@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from topicloom.llm.blocks import query_blocks
+from topicloom.llm.blocks import Share, search_in_blocks
 from topicloom.llm.postings import Postings
 from topicloom.llm.ragged import distinct, owners, ranges, slices_within
 from topicloom.llm.texts import Texts
-from topicloom.operators.joins import union_all
 from topicloom.runtime.batches import (
     bounded_batches,
     columns_of,
@@ -56,7 +56,7 @@ class PositionalIndex:
         """Index every word of ``documents(doc_id, text)`` and publish the index at ``path``.
 
         Each row is a document of its own, even with a null or repeated id. A null text has no
-        words. Other columns are ignored.
+        words. Other columns are ignored, and an empty table gives an empty index.
         """
         rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         added = "segment bigint, start int, n_words bigint, term binary, gaps array<int>"
@@ -93,20 +93,20 @@ class PositionalIndex:
         occurs where its words stand in order with at most ``slop`` others among them, and is
         ``exact`` if there are none. Overlapping occurrences of one item and kind make one span:
         ``(segment, start, doc_id, item_id, first_word, last_word, exact)``, with words from 0.
-        Repeated items count once, and other columns are ignored.
+        Repeated items count once, other columns are ignored, and an empty table finds nothing.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive and slop must not be negative")
         # A word takes two bytes of text at least, and four bytes in each of its windows.
         block_bytes = broadcast_bytes(items.sparkSession) // (2 * (window + 1))
-        blocks = query_blocks(items.select("item_id", "text").distinct(), block_bytes)
-        return union_all(self._search_block(block, window, slop) for block in blocks)
+        search = partial(self._search_block, window=window, slop=slop)
+        return search_in_blocks(items.select("item_id", "text").distinct(), block_bytes, search)
 
-    def _search_block(self, items: pa.Table, window: int, slop: int) -> DataFrame:
+    def _search_block(self, items: pa.Table, share: Share, window: int, slop: int) -> DataFrame:
         spark = self.table.sparkSession
         terms, windows = _windows(Texts.of(items["text"].combine_chunks()), window)
         n_terms = len(terms)
-        shared = spark.sparkContext.broadcast((windows, items["item_id"].combine_chunks()))
+        shared = share((windows, items["item_id"].combine_chunks()))
         wanted = pa.table({"term": terms.cast(pa.binary()), "term_id": np.arange(n_terms)})
         postings = self.postings.join(F.broadcast(spark.createDataFrame(wanted)), "term")
         documents = self.documents.select(*DOCUMENT_KEY, "doc_id")
