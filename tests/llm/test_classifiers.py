@@ -6,10 +6,19 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.llm.samples import ODD_TEXTS, prose, rows_of, same_rows, table, with_clashing_columns
+from tests.llm.samples import (
+    ODD_TEXTS,
+    prose,
+    rows_of,
+    same_rows,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 from topicloom.llm import quality, queries, toxicity
 from topicloom.llm.chain_field import ChainField
 from topicloom.llm.learning import SampleBound, labelled_sample
+from topicloom.llm.texts import Texts
 
 LABELS = "doc_id bigint, label int"
 # Made up for the tests: insults to plant, and misspellings of them that no example holds.
@@ -120,6 +129,86 @@ def test_unseen_misspellings_and_odd_rows(spark, insult_model):
     same_rows(toxicity.drop_toxic(documents, insult_model).collect(), kept)
 
 
+def plain_buckets(text):
+    """The hash bucket of every character n-gram of a text, one at a time."""
+    multiplier = int(toxicity._MULTIPLIER)
+    for word in words_of(text):
+        marked = f"<{word.decode().lower()}>"
+        for length, start in product(range(3, 7), range(len(marked))):
+            if start + length <= len(marked):
+                value = 0
+                for letter in marked[start : start + length]:
+                    value = ((value ^ value >> 29) + ord(letter)) * multiplier % 2**64
+                yield value >> 43
+
+
+def plain_chances(model, text):
+    vectors, buckets = dict(zip(model.buckets, model.embeddings)), list(plain_buckets(text))
+    total = sum((vectors.get(bucket, 0) for bucket in buckets), np.zeros(len(model.weights)))
+    logits = total / (len(buckets) + 500) @ model.weights + model.bias
+    return np.exp(logits - np.logaddexp(*logits))
+
+
+def test_toxicity_scores_equal_a_plain_loop_over_n_grams(spark, insult_model):
+    texts = [*ODD_TEXTS, *(f"{prose(n, 60)} {word}" for n, word in enumerate(INSULTS.values()))]
+    scored = toxicity.score_toxicity(table(spark, enumerate(texts)), insult_model).collect()
+    assert len({round(row.score, 9) for row in scored}) > 3
+    assert all(row.score == approx(plain_chances(insult_model, row.text)[1]) for row in scored)
+
+
+def test_toxicity_gradients_equal_finite_differences(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(toxicity, "descend", lambda *arguments: given.extend(arguments))
+    rows = [(n, f"{prose(n, 3, 9)} {'kind' if n % 3 else 'vile'}") for n in range(36)]
+    labels = table(spark, [(n, int(n % 3 == 0)) for n in range(36)], LABELS)
+    model, chance = toxicity.train_toxicity(table(spark, rows), labels), np.random.default_rng(0)
+    parameters, gradients = given[:2]
+    model.embeddings[:] = 10 * chance.normal(size=model.embeddings.shape)
+
+    def loss():
+        losses = np.array([-np.log(plain_chances(model, text)) for _, text in rows])
+        return losses[::3, 1].mean() + np.delete(losses[:, 0], slice(0, None, 3)).mean()
+
+    for values, slope in zip(parameters, gradients()):
+        step = 1e-5 * chance.normal(size=values.shape)
+        values += step
+        above = loss()
+        values -= 2 * step
+        assert values.size and (above - loss()) / 2 == approx((slope * step).sum(), rel=1e-5)
+        values += step
+
+
+def test_line_features_equal_a_plain_loop():
+    texts = [*filter(None, ODD_TEXTS), "Buy buy BUY now!!\n  a|b \nBuy buy BUY now!!\n---"]
+    expected = []
+    for text in texts:
+        lines = [line.strip() for line in text.encode().splitlines() if line.strip()]
+        for line in lines:
+            words = words_of(line.decode())
+            size = max(len(words), 1)
+            shares = [sum(kind[byte] for byte in line) / len(line) for kind in quality._BYTE_KINDS]
+            shares.append((len(words) - len(set(words))) / size)
+            shares.append(sum(a == b for a, b in pairwise(words)) / size)
+            shares.append(sum(len(word) <= 3 for word in words) / size)
+            sure = size / (size + 8)
+            others = [sure, np.log1p(sum(map(len, words)) / size), 1 / lines.count(line)]
+            expected.append([*np.sqrt(shares), *np.multiply(shares, sure), *others])
+    found = quality._line_features(quality._lines(Texts.joining([t.encode() for t in texts])))
+    np.testing.assert_allclose(found, expected)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_class_give_that_class(spark, label):
+    documents = table(spark, [(n, prose(n, 30)) for n in range(20)])
+    labels = table(spark, [(n, label) for n in range(15)], LABELS)
+    for train, score in (
+        (toxicity.train_toxicity, toxicity.score_toxicity),
+        (quality.train_quality, quality.score_quality),
+    ):
+        scored = score(documents, train(documents, labels)).collect()
+        assert {round(row.score) for row in scored} == {label}
+
+
 def test_without_examples_nothing_is_decided(spark):
     nothing, no_labels, one = table(spark, []), table(spark, [], LABELS), table(
         spark, [(1, "Text.")]
@@ -157,3 +246,5 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     first, second = (queries.quality_model(spark, folder) for folder in (sample_dir, str(tmp_path)))
     assert np.array_equal(first.field.weights, second.field.weights)
+    one, other = (queries.toxicity_model(spark, folder) for folder in (sample_dir, str(tmp_path)))
+    assert all(map(np.array_equal, vars(one).values(), vars(other).values()))

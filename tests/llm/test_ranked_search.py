@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given
@@ -16,7 +17,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     words_of,
 )
-from topicloom.llm import queries
+from topicloom.llm import queries, queries_sql
 from topicloom.llm.interval_search import ImpactLists, IntervalSearch, Queries
 from topicloom.llm.lexical_index import Bm25, LexicalIndex
 from topicloom.llm.range_maxima import RangeMaxima
@@ -136,3 +137,7 @@ def test_sample_items_rank_the_sample_documents(spark, corpus_dir):
     found = queries.ranked_search(spark, corpus_dir)
     assert found.dtypes[1:] == [("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
     same_rows(found.collect(), expected)
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
+        same_rows(found.collect(), connection.sql(queries_sql.BEST_DOCUMENTS).fetchall())

@@ -65,7 +65,8 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and neither do vectors of different lengths. Equal vectors are always linked. Rows with a null
-    or repeated id count like any other. Other columns are ignored.
+    or repeated id count like any other. Other columns are ignored, and an empty table has no
+    groups. Every distinct length is a search of its own, so there should be few lengths.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")

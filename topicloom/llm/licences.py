@@ -38,7 +38,7 @@ def scan_licences(
     place. Matches come in text order, and at one word in the order of ``notices``.
 
     A null or empty text has no words and no matches. Rows are scanned one by one, so ids, repeats
-    and other columns play no part.
+    and other columns play no part, and an empty table stays empty.
     """
     index = _NoticeIndex(notices, min_score, slack)
     added = "n_words bigint, matches array<struct<label: string, word: bigint, score: double>>"

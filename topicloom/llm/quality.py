@@ -65,7 +65,8 @@ def train_quality(
     The sample has at most ``sample_lines`` lines, and no text with over a 64th of those.
     Lines take their document's label. Of every four documents, three are joined into one chain, so
     that the field also sees the label change within a text. Without examples, every line scores
-    0.5. See :func:`labelled_sample` for nulls and repeated ids.
+    0.5; with examples of one class only, lines like them get that class. See
+    :func:`labelled_sample` for nulls and repeated ids.
     """
     texts, good = labelled_sample(documents, labels, sample)
     n_lines = np.array([len(text.splitlines()) for text in Texts.of(texts)], np.int64)
@@ -90,7 +91,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     The lists hold the chance that each line of the whole ``text`` is good and its label; lines of
     only white space are skipped. ``score`` is the mean of the chances, weighted by the lines'
     lengths. A null, empty or blank text has no lines and scores 0. Rows are scored one by one, so
-    ids, repeats and other columns play no part.
+    ids, repeats and other columns play no part, and an empty table stays empty.
     """
     added = "score double, line_scores array<double>, good_lines array<boolean>"
     return with_text_columns(documents, model.judge, added, batch_bytes=1 << 20)

@@ -40,7 +40,7 @@ def simhash_groups(
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
     smallest id that links lead to. See :func:`fingerprint` for short, empty and null texts. Rows
     with a null or repeated id are grouped like any other; a group without any id has a null
-    ``component_id``. Other columns are ignored.
+    ``component_id``. Other columns are ignored, and an empty table has no groups.
     """
     rows = _fingerprints(documents, shingle_words)
     grouped = _grouped(rows.withColumn("id", F.col("doc_id")), radius, tile_rows)

@@ -62,8 +62,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit on a bounded ``sample`` of the documents that ``labels(doc_id, label)`` marks (1: toxic).
 
-    Both classes weigh the same, however rare one is. Without examples, every text scores 0.5. See
-    :func:`labelled_sample` for nulls and repeated ids.
+    Both classes weigh the same, however rare one is. Without examples, every text scores 0.5; with
+    examples of one class only, every text gets that class. See :func:`labelled_sample` for nulls
+    and repeated ids.
     """
     texts, toxic = labelled_sample(documents, labels, sample)
     examples = pa.record_batch({"text": texts, "toxic": toxic})
@@ -97,7 +98,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
     """Add the probability that each whole ``text`` is toxic, replacing any column of that ``name``.
 
     Rows are scored one by one, so ids, repeats and other columns play no part. A null or wordless
-    text has the zero vector and scores like one with nothing telling in it.
+    text has the zero vector and scores like one with nothing telling in it. An empty table stays
+    empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
