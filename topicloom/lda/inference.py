@@ -18,7 +18,7 @@ from topicloom.functions.mixtures import RANKING_DECIMALS
 from topicloom.lda.bags import Bags, Stack, Weigh
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM
-from topicloom.lda.updates import expected_weights, fold_in_counts, normalized, solve_gamma
+from topicloom.lda.updates import expected_weights, fold_in_counts, normalized, solve_mixtures
 from topicloom.operators.terms import DOC_KEY
 from topicloom.operators.vocabulary import vectorize_with_terms
 from topicloom.runtime.batches import Columns, lists_from
@@ -34,7 +34,7 @@ def infer_mixtures(
     alpha = np.array(model.settings.alpha)
 
     def solve(stack: Stack) -> Columns:
-        return {"weights": normalized(solve_gamma(stack, alpha, SCORING_TOLERANCE))}
+        return {"weights": solve_mixtures(stack, alpha, SCORING_TOLERANCE)}
 
     weigh = partial(expected_weights, totals=model.matrix.totals)
     return model.score(documents, weigh, solve, "weights array<double>", key)

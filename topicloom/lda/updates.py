@@ -14,6 +14,8 @@ from topicloom.lda.bags import TINY, Stack
 from topicloom.lda.special import digamma
 
 _EXTRAPOLATED_CYCLES = 2_000
+# Documents are solved in this unit, which changes no digit and lets no sum of counts overflow.
+_UNIT = 2.0**64
 
 
 def normalized(rows: np.ndarray) -> np.ndarray:
@@ -47,7 +49,17 @@ def expected_weights(mass: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def solve_gamma(stack: Stack, alpha: np.ndarray, tolerance: float) -> np.ndarray:
-    """Each document's variational Dirichlet parameters.
+    """Each document's variational Dirichlet parameters."""
+    return _gamma_in_units(stack, alpha, tolerance) * _UNIT
+
+
+def solve_mixtures(stack: Stack, alpha: np.ndarray, tolerance: float) -> np.ndarray:
+    """Those parameters scaled to sum to 1, even where their own sum is beyond a double."""
+    return normalized(_gamma_in_units(stack, alpha, tolerance))
+
+
+def _gamma_in_units(stack: Stack, alpha: np.ndarray, tolerance: float) -> np.ndarray:
+    """The Dirichlet parameters as multiples of ``_UNIT``.
 
     The fixed-point iteration is extrapolated as in Varadhan and Roland (Scand. J. Stat. 2008). A
     document stops when its own parameters move by less than ``tolerance`` times their sum, so its
@@ -56,10 +68,13 @@ def solve_gamma(stack: Stack, alpha: np.ndarray, tolerance: float) -> np.ndarray
     """
 
     def update(gamma: np.ndarray) -> np.ndarray:
-        return alpha + active.topic_counts(np.exp(digamma(gamma)))
+        # From one unit on, exp(digamma(x)) equals x in all digits.
+        x = np.minimum(gamma, 1) * _UNIT
+        return alpha + active.topic_counts(gamma * (np.exp(digamma(x)) / x))
 
-    active = stack._replace(documents=np.arange(len(stack.documents)))
-    gamma = alpha + stack.counts.sum(axis=1, keepdims=True) / len(alpha)
+    alpha = alpha / _UNIT
+    active = stack._replace(documents=np.arange(len(stack.documents)), counts=stack.counts / _UNIT)
+    gamma = alpha + active.counts.sum(axis=1, keepdims=True) / len(alpha)
     result = np.empty_like(gamma)
     for cycle in count():
         once = update(gamma)
