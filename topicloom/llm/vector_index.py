@@ -9,7 +9,7 @@ buckets by their exact distance and sends on only a query's nearest few.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -32,6 +32,7 @@ from topicloom.runtime.batches import (
     offsets_of,
     output_schema,
     record_batch,
+    spread,
 )
 from topicloom.runtime.limits import broadcast_bytes
 from topicloom.runtime.storage import materialize
@@ -130,7 +131,7 @@ class VectorIndex:
     def _affinity_needed(self, sample: DataFrame, tuning: Tuning) -> float:
         """The affinity from which probes find the wanted share of the sample's neighbours."""
         asked = _numbered(sample)
-        truth = self._nearest(asked, tuning.neighbours).select("query", "keys")
+        truth = self._nearest(asked, tuning.neighbours, also=["keys"]).select("query", "keys")
         pairs = truth.join(asked, "query").toArrow()
         best = [np.empty(0)]
         for rows in by_length(pairs):
@@ -140,16 +141,23 @@ class VectorIndex:
         return float(ordered[int((1 - tuning.recall) * len(ordered))]) if len(pairs) else -math.inf
 
     def _nearest(
-        self, asked: DataFrame, count: int, least_affinity: float = -math.inf
+        self,
+        asked: DataFrame,
+        count: int,
+        least_affinity: float = -math.inf,
+        also: Sequence[str] = (),
     ) -> DataFrame:
+        """The ranked neighbours of numbered queries, ``also`` with some columns of the index."""
         if least_affinity > -math.inf:
-            asked = _with_probes(asked, self.hashes, least_affinity)
-        block_bytes = broadcast_bytes(asked.sparkSession) // 2
-        return search_in_blocks(asked, block_bytes, partial(self._search_block, count=count))
+            asked = _with_probes(spread(asked), self.hashes, least_affinity)
+        search = partial(self._search_block, count=count, also=also)
+        return search_in_blocks(asked, broadcast_bytes(asked.sparkSession) // 2, search)
 
-    def _search_block(self, queries: pa.Table, share: Share, count: int) -> DataFrame:
+    def _search_block(
+        self, queries: pa.Table, share: Share, count: int, also: Sequence[str]
+    ) -> DataFrame:
         shared, key_bits = share(queries), self.hashes.key_bits
-        listed = self.rows.selectExpr("vec_id AS query_id", "vec_id", "keys")
+        listed = self.rows.selectExpr("vec_id AS query_id", "vec_id", *also)
         schema = output_schema(listed, "query bigint, score double")
         arrow_schema = to_arrow_schema(schema)
 
