@@ -39,7 +39,7 @@ def retrain_keeping_numbers(
 
     order = best_pairing(similarity).tolist()
     renumbered = TopicModel.from_terms(
-        replace(settings, alpha=[settings.alpha[topic] for topic in order]),
+        replace(settings, alpha=[fresh.settings.alpha[topic] for topic in order]),
         fresh.terms.withColumn("mass", array_of("mass[{}]", order)),
     )
     notes = {**fresh.notes, "similarity": similarity[range(settings.k), order].tolist()}
