@@ -50,22 +50,18 @@ class Stack(NamedTuple):
         """For each entry, the sum over the topics of term weight times document weight."""
         return np.maximum((self.weights @ doc_weights[:, :, None])[:, :, 0], _LEAST_POSITIVE)
 
-    def shared_counts(self, doc_weights: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        """Each entry's count by topic. Shares are normalised first, so no count can overflow."""
-        shares = self.weights * doc_weights[:, None, :]
-        shares /= norms[:, :, None]
-        shares *= self.counts[:, :, None]
-        return shares
-
     def topic_counts(self, doc_weights: np.ndarray, norms: np.ndarray | None = None) -> np.ndarray:
         """How much of each document's counts falls to each topic.
 
-        The sum of :meth:`shared_counts` is a matrix product, unless its factors overflow.
+        Should the quick product overflow, the same sums are taken over normalised shares.
         """
         norms = self.norms(doc_weights) if norms is None else norms
         with np.errstate(over="ignore", invalid="ignore"):
             sums = doc_weights * ((self.counts / norms)[:, None, :] @ self.weights)[:, 0, :]
-        return sums if np.isfinite(sums).all() else self.shared_counts(doc_weights, norms).sum(1)
+        if np.isfinite(sums).all():
+            return sums
+        shares = self.weights * doc_weights[:, None, :] / norms[:, :, None]
+        return (self.counts[:, None, :] @ shares)[:, 0, :]
 
 
 class Bags(NamedTuple):

@@ -28,33 +28,41 @@ _FAN_IN = 256
 
 
 class TermSums:
-    """One task's sums, so that a common term leaves the task once."""
+    """One task's sums, so that a common term leaves the task once.
+
+    A term's weights are a factor of all its shares, and are multiplied in at the end.
+    """
 
     def __init__(self, head_weights: np.ndarray):
-        self._head_size = len(head_weights)
-        self._sums = np.zeros(head_weights.shape)
+        self._weights = head_weights
+        self._factors = np.zeros(head_weights.shape)
 
     def add(
         self, bags: Bags, stack: Stack, doc_weights: np.ndarray, norms: np.ndarray, first: int = 0
     ) -> None:
         """Share out a stack's counts among the topics that start at the column ``first``."""
-        missing = len(bags.head) + len(bags.tail_ids) - len(self._sums)
+        missing = len(bags.head) + len(bags.tail_ids) - len(self._factors)
         if missing > 0:
-            self._sums = np.pad(self._sums, [(0, missing + len(bags.tail_ids)), (0, 0)])
-        rows = bags.slots.take(stack.entries).reshape(-1, 1) * self._sums.shape[1]
-        cells = rows + np.arange(first, first + doc_weights.shape[1])
-        shared = stack.shared_counts(doc_weights, norms)
-        np.add.at(self._sums.reshape(-1), cells.ravel(), shared.ravel())
+            self._factors = np.pad(self._factors, [(0, missing + len(bags.tail_ids)), (0, 0)])
+        slots = bags.slots.take(stack.entries).ravel()
+        for topic, weight in enumerate(doc_weights.T, first):
+            # Normalising first keeps a huge count over a tiny norm from overflowing.
+            factors = weight[:, None] / norms
+            factors *= stack.counts
+            np.add.at(self._factors[:, topic], slots, factors.ravel())
 
     def take_tail(self, bags: Bags) -> Columns:
         """The sums of a finished batch's tail terms, which makes room for the next batch's."""
-        tail = self._sums[self._head_size :][: len(bags.tail_ids)]
-        sums, tail[:] = tail.copy(), 0
+        factors = self._factors[len(bags.head) :][: len(bags.tail_ids)]
+        sums = factors.copy() if bags.tail is None else factors * bags.tail
+        factors[:] = 0
         return {"term_id": bags.tail_ids, "mass": sums}
 
     def finish(self) -> np.ndarray:
-        """The sums of the head terms."""
-        return self._sums[: self._head_size]
+        """The sums of the head terms. Nothing can be added afterwards."""
+        sums = self._factors[: len(self._weights)]
+        sums *= self._weights
+        return sums
 
 
 def pack_sums(head_sums: np.ndarray) -> Columns:
