@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from topicloom.operators.neighbours import share_out, similar_documents
+from topicloom.operators.neighbours import CellSearch, share_out, similar_documents
 from topicloom.queries import scoring
 from topicloom.runtime.batches import small_table
 
@@ -44,6 +44,37 @@ def test_the_search_is_exact_across_cells_with_a_third_of_copies(spark, cell_siz
     assert [row.neighbour_id for row in rows if row.doc_id == 6] == [0, 3, 9, 12, 15]
 
 
+def share_of_true_neighbours(rows, weights):
+    """Checks that everyone has five others at their true distances."""
+    roots = np.sqrt(weights)
+    distances = np.sqrt(np.maximum(1 - roots @ roots.T, 0))
+    np.fill_diagonal(distances, np.inf)
+    ids, ranks, neighbours, reported = map(np.array, zip(*sorted(rows)))
+    assert ranks.tolist() == [1, 2, 3, 4, 5] * len(weights)
+    assert len(set(zip(ids, neighbours))) == len(rows)
+    np.testing.assert_allclose(reported, distances[ids, neighbours], atol=1e-7)
+    return np.mean(reported <= np.sort(distances)[ids, 4] + 1e-7)
+
+
+def test_a_measured_reach_keeps_the_recall_and_saves_most_visits(spark):
+    weights = np.random.default_rng(1).dirichlet([0.2] * 10, 3_072)
+    rows = enumerate(weights.tolist())
+    cells = CellSearch(small_table(spark, rows, "doc_id bigint, weights array<double>"), 10, 5, 48)
+    reach = cells.reach_for(0.95)
+    assert 0.93 < share_of_true_neighbours(cells.neighbours(reach).collect(), weights) < 0.97
+    assert cells.visits(reach).count() < cells.visits(1.0).count() / 2
+
+
+def test_an_inexact_search_still_finds_copies_and_fills_every_list(spark):
+    weights = np.random.default_rng(2).dirichlet([0.3] * 4, 60)
+    weights[::3] = weights[0]
+    rows = search(spark, weights, cell_size=4, recall=0.5)
+    assert share_of_true_neighbours(rows, weights) >= 0.5
+    assert [row.neighbour_id for row in rows if row.doc_id == 6] == [0, 3, 9, 12, 15]
+    with pytest.raises(ValueError, match="recall"):
+        search(spark, weights, recall=0)
+
+
 def test_with_few_documents_all_others_are_neighbours(spark):
     assert [row[:3] for row in search(spark, [[1.0, 0], [0, 1]])] == [(0, 1, 1), (1, 1, 0)]
     assert search(spark, [[1.0, 0]]) == search(spark, [[0.0, 0]]) == []

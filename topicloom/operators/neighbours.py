@@ -1,15 +1,19 @@
-"""Each document's nearest others by topic mixture: an exact search that never forms all pairs.
+"""Each document's nearest others by topic mixture: a search that never forms all pairs.
 
 The Hellinger distance of two mixtures is the distance between the points ``sqrt(weight / 2)``.
 That space is cut into cells with equal numbers of points, as a k-d tree whose levels are tables. A
 point first finds neighbours in its own cell, which bounds how far the true ones can be, and then
 visits only the cells whose points' bounding box is within that distance. A cell with many visitors
 is copied to several tasks. Documents with equal mixtures search once.
+
+Most of those boxes are only grazed, and rarely hold a neighbour. A search that may miss a few goes
+just a share of the distance, its *reach*, which an exact search for some sampled points measures.
 """
 
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,8 @@ _MAX_SLICES = 4
 _SAMPLE_PER_CELL = 128
 _SEARCHES_AT_A_TIME = 128
 _VISITORS_PER_MEMBER = 16
+# Above zero, so that an unbounded distance stays unbounded.
+_LEAST_REACH = 1e-9
 
 # Points tied on an axis are nudged apart by less than their last decimal, so every cut is even.
 _NUDGE = 1e-10
@@ -46,40 +52,92 @@ _NUDGED = f"point[{{}}] + {_NUDGE} * {uniform_sql('doc_id', 1)}"
 
 
 def similar_documents(
-    weighted: DataFrame, k: int, count: int = 5, cell_size: int = 4096
+    weighted: DataFrame, k: int, count: int = 5, cell_size: int = 4096, recall: float = 1.0
 ) -> DataFrame:
     """``(doc_id, rank, neighbour_id, distance)`` of the ``count`` nearest; ties to the lower id.
 
     Documents without a known term take no part. A task compares points with about ``cell_size``
-    others at a time.
+    others at a time. The search is exact unless ``recall`` is below 1. Then about that share of
+    the rows are true neighbours, the others are the nearest found, and all distances are true.
     """
-    point = F.transform("weights", lambda weight: F.rint(F.sqrt(weight / 2) * _GRID) / _GRID)
-    documents = materialize(scorable(weighted).select("doc_id", point.alias("point")))
-    # One more than asked for, since a document finds itself. Further copies are nobody's nearest.
-    wanted = count + 1
-    members = top_per_group(documents, ["point"], ["doc_id"], wanted)
-    members = materialize(members.withColumn("cell", F.lit(0).cast("long")))
-
-    levels = _cut_space(members, k, cell_size)
-    for cuts in levels:
-        members = _descend(members, cuts)
-    searches = members.where("rank = 1").select("doc_id", "point", "cell")
-    first_copy = F.lit(0).cast("long")
-    at_home = (points.withColumn("copy", first_copy) for points in (searches, members))
-    found = materialize(_search(*at_home, wanted))
-    if levels:
-        visits = materialize(_near_boxes(_visits(found, levels, k, wanted), members, k))
-        elsewhere = _search(*share_out(visits, members, _VISITORS_PER_MEMBER * cell_size), wanted)
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, wanted)
-        by_point = found.unionByName(elsewhere).groupBy("point")
-        found = materialize(by_point.agg(nearest.alias("nearest")))
-
-    others = f"slice(filter(nearest, other -> other.neighbour_id != doc_id), 1, {count})"
-    return (
-        lookup_join(documents, found.select("point", "nearest"), "point", spread_by=DOC_KEY)
-        .selectExpr("doc_id", f"posexplode({others}) AS (place, other)")
-        .selectExpr("doc_id", "place + 1 AS rank", "other.neighbour_id", "other.distance")
-    )
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
+    search = CellSearch(weighted, k, count, cell_size)
+    return search.neighbours(search.reach_for(recall))
+
+
+class CellSearch:
+    """Documents dealt into cells, with the neighbours that each has found in its own."""
+
+    def __init__(self, weighted: DataFrame, k: int, count: int, cell_size: int):
+        # One more than asked for, since a document finds itself. No further copy is ever nearest.
+        self._k, self._wanted, self._cell_size = k, count + 1, cell_size
+        point = F.transform("weights", lambda weight: F.rint(F.sqrt(weight / 2) * _GRID) / _GRID)
+        self._documents = materialize(scorable(weighted).select("doc_id", point.alias("point")))
+        members = top_per_group(self._documents, ["point"], ["doc_id"], self._wanted)
+        self._members = materialize(members.withColumn("cell", F.lit(0).cast("long")))
+        self._levels = _cut_space(self._members, k, cell_size)
+        for cuts in self._levels:
+            self._members = _descend(self._members, cuts)
+        searches = self._members.where("rank = 1").select("doc_id", "point", "cell")
+        first_copy = F.lit(0).cast("long")
+        at_home = (points.withColumn("copy", first_copy) for points in (searches, self._members))
+        self._at_home = materialize(_search(*at_home, self._wanted))
+
+    def reach_for(self, recall: float, probes: int = 1024) -> float:
+        """The reach at which ``probes`` sampled points find a share ``recall`` of their nearest."""
+        if recall == 1 or not self._levels:
+            return 1.0
+        draw = F.expr(uniform_sql("doc_id", 2))
+        sample = materialize(self._at_home.orderBy(draw, "doc_id").limit(probes))
+        elsewhere = self._visit(self._visits_of(sample, 1.0))
+        found = elsewhere.unionByName(sample.withColumn("reach", F.lit(0.0)))
+        others = found.select("doc_id", "reach", F.inline("nearest"))
+        true = top_per_group(others, ["doc_id"], ["distance", "reach"], self._wanted)
+        needed = true.where("rank > 1").agg(F.percentile("reach", recall)).first()[0]
+        return max(needed or 0.0, _LEAST_REACH)
+
+    def visits(self, reach: float) -> DataFrame:
+        """One row per distinct point and other ``cell`` that it searches at this ``reach``."""
+        return self._visits_of(self._at_home, reach).drop("reach")
+
+    def neighbours(self, reach: float) -> DataFrame:
+        """Every document's nearest within the cells that it visits. A ``reach`` of 1 is exact."""
+        found = self._at_home
+        if self._levels:
+            nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, self._wanted)
+            by_point = found.unionByName(self._visit(self.visits(reach))).groupBy("point")
+            found = materialize(by_point.agg(nearest.alias("nearest")))
+        lists = found.select("point", "nearest")
+        others = "filter(nearest, other -> other.neighbour_id != doc_id)"
+        listed = f"posexplode(slice({others}, 1, {self._wanted - 1})) AS (place, other)"
+        return (
+            lookup_join(self._documents, lists, "point", spread_by=DOC_KEY)
+            .selectExpr("doc_id", listed)
+            .selectExpr("doc_id", "place + 1 AS rank", "other.neighbour_id", "other.distance")
+        )
+
+    def _visits_of(self, found: DataFrame, reach: float) -> DataFrame:
+        """Visits to the boxes within ``reach``, each with the least ``reach`` that leads there."""
+        gap = "pow(greatest(box[{0}].low - point[{0}], point[{0}] - box[{0}].high, 0), 2)"
+        distance = F.expr(f"sqrt({' + '.join(map(gap.format, range(self._k)))})")
+        visits = _visits(found, self._levels, self._k, self._wanted, reach)
+        return (
+            lookup_join(visits, self._boxes, "cell", spread_by=DOC_KEY)
+            .where(distance <= F.col("radius") * reach + _NUDGE)
+            .withColumn("reach", F.zeroifnull(F.try_divide(distance, "radius")))
+            .drop("box")
+        )
+
+    def _visit(self, visits: DataFrame) -> DataFrame:
+        limit = _VISITORS_PER_MEMBER * self._cell_size
+        return _search(*share_out(materialize(visits), self._members, limit), self._wanted)
+
+    @cached_property
+    def _boxes(self) -> DataFrame:
+        """The smallest ``box`` around each cell's points."""
+        box = array_of("struct(min(point[{0}]) AS low, max(point[{0}]) AS high)", range(self._k))
+        return materialize(self._members.groupBy("cell").agg(box.alias("box")))
 
 
 def share_out(visits: DataFrame, members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
@@ -118,8 +176,10 @@ def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
     return placed.withColumn("cell", cell).drop("axis", "cuts")
 
 
-def _visits(found: DataFrame, levels: list[DataFrame], k: int, wanted: int) -> DataFrame:
-    """One row per point and other cell that may hold something nearer than what it has found."""
+def _visits(
+    found: DataFrame, levels: list[DataFrame], k: int, wanted: int, reach: float
+) -> DataFrame:
+    """One row per point and other cell within ``reach`` of the ``radius`` of what it has found."""
     visits = found.selectExpr(
         "doc_id",
         "point",
@@ -130,27 +190,18 @@ def _visits(found: DataFrame, levels: list[DataFrame], k: int, wanted: int) -> D
     )
     gap = f"greatest(get(cuts, slice - 1) - point[axis] - {_NUDGE}, point[axis] - get(cuts, slice))"
     gaps = f"transform(gaps, (old, i) -> IF(i = axis, greatest(old, {gap}), old))"
+    squared_gap = F.expr("aggregate(gaps, 0D, (total, gap) -> total + gap * gap)")
     for cuts in levels:
         visits = (
             lookup_join(visits, cuts, "cell", "left", spread_by=DOC_KEY)
             .withColumn("slice", F.expr("explode(sequence(0, greatest(size(cuts), 0)))"))
             .withColumns({"gaps": F.expr(gaps), "cell": F.expr(f"cell * {_MAX_SLICES} + slice")})
-            .where("aggregate(gaps, 0D, (total, gap) -> total + gap * gap) <= radius * radius")
+            .where(squared_gap <= (F.col("radius") * reach) ** 2)
             .drop("axis", "cuts", "slice")
         )
     return visits.where("cell != home").select("doc_id", "point", "cell", "radius")
 
 
-def _near_boxes(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """The visits whose radius reaches the smallest box around the cell's points."""
-    box = array_of("struct(min(point[{0}]) AS low, max(point[{0}]) AS high)", range(k))
-    boxes = materialize(members.groupBy("cell").agg(box.alias("box")))
-    gap = "pow(greatest(box[{0}].low - point[{0}], point[{0}] - box[{0}].high, 0), 2)"
-    distance = f"sqrt({' + '.join(map(gap.format, range(k)))})"
-    boxed = lookup_join(visits, boxes, "cell", spread_by=DOC_KEY)
-    return boxed.where(f"{distance} <= radius + {_NUDGE}").drop("box")
-
-
 def _search(searches: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
     """Give searches the ``nearest`` members of their cell, within any ``radius`` they have."""
     nearest = "nearest array<struct<distance: double, neighbour_id: bigint>>"

@@ -140,7 +140,7 @@ def topic_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_docs_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the five others with the nearest topic mixtures."""
+    """For every document, five others with near topic mixtures; about 95% are the nearest."""
     tables = Tables(spark, data_dir)
     model = tables.model()
-    return similar_documents(fold_in(tables.token_lists(), model), model.settings.k)
+    return similar_documents(fold_in(tables.token_lists(), model), model.settings.k, recall=0.95)
