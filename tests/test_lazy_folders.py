@@ -90,6 +90,39 @@ def test_a_crowded_remote_folder_is_paged_through_hadoop(spark, tmp_path, monkey
     assert sorted(listed.collect()) == sorted((path, len(own)) for path, own in contents.items())
 
 
+def mounted(spark, folder):
+    """A local folder under a name that only Hadoop's client can open."""
+    table = uuid.uuid4().hex
+    mount = f"fs.viewfs.mounttable.t{table}.link./top"
+    spark._jsc.hadoopConfiguration().set(mount, f"file://{folder}")
+    return f"viewfs://t{table}/top"
+
+
+def test_crowded_remote_directories_below_the_top_are_paged_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_NAMES_PER_PAGE", 4)
+    monkeypatch.setattr(listing, "_DIRECTORIES_PROBED", 3)
+    paths = [f"news/{month}/{number}" for month in range(4) for number in range(6)]
+    folder = mounted(spark, write_files(tmp_path, dict.fromkeys(paths, b"x")))
+    assert sorted(folders.list_files(spark, folder).collect()) == [(path, 1) for path in paths]
+
+
+def test_tasks_take_over_a_remote_tree_of_ordinary_directories(spark, tmp_path, monkeypatch, calls):
+    contents = {f"{source}/{path}": own for source in range(9) for path, own in WANTED.items()}
+    root = write_files(tmp_path / "corpus", contents | {"top": b"1"})
+    monkeypatch.setattr(listing, "_DIRECTORIES_PROBED", 3)
+    monkeypatch.setattr(listing, "_DIRECTORIES_PLANNED", 4)
+    monkeypatch.setattr(listing, "open_location", lambda _: (fs.LocalFileSystem(), root))
+    walked = calls(listing, "_sized_paths", 2)
+    listed = sorted(folders.list_files(spark, mounted(spark, root)).collect())
+    assert listed == [*sorted((path, len(own)) for path, own in contents.items()), ("top", 1)]
+    # Of 27 directories below the top, two were probed. Tasks open each of the others once.
+    assert len(set(walked())) == len(walked()) == 25
+
+
+def test_an_empty_remote_folder_has_no_files(spark, tmp_path):
+    assert folders.list_files(spark, mounted(spark, tmp_path)).collect() == []
+
+
 def test_every_reader_takes_a_listing_in_place_of_the_folders_own(spark, tmp_path):
     root = write_files(tmp_path / "corpus", WANTED | OTHERS)
     folder = Folder(root, listing=small_table(spark, [["ab"]], "path string"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,16 +38,12 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
-    def holds_more_than(self, folder: str, count: int) -> bool:
-        """Whether a folder has more than ``count`` entries of its own; no more are fetched."""
-        entries = _remote_items(self._hadoop.listStatusIterator(self._path(folder)))
-        return next(islice(entries, count, None), None) is not None
-
-    def files_under(self, folder: str) -> Iterator[tuple[str, int]]:
-        """The relative path and size of every file at any depth, fetched a page at a time."""
-        top = self._path(folder).toUri().getPath().rstrip("/")
-        for status in _remote_items(self._hadoop.listFiles(self._path(folder), True)):
-            yield status.getPath().toUri().getPath().removeprefix(f"{top}/"), status.getLen()
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
+        """The names directly inside a folder, a page at a time, and the sizes of the files."""
+        pages = self._hadoop.listStatusIterator(self._path(folder))
+        while pages.hasNext():
+            status = pages.next()
+            yield status.getPath().getName(), status.getLen() if status.isFile() else None
 
     def read_json(self, path: str) -> Any:
         stream = self._hadoop.open(self._path(path))
@@ -70,8 +65,3 @@ class FileSystem:
 
     def remove(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
-
-
-def _remote_items(iterator: Any) -> Iterator[Any]:
-    while iterator.hasNext():
-        yield iterator.next()

@@ -7,6 +7,10 @@ its directories out to tasks, which send their names on a page at a time.
 The source yields names only, so a filter on ``path`` runs before any file is measured or opened. It
 does not implement ``pushFilters``: Spark 4.1 keeps the splits of the last pushed filter for every
 plan over the same frame, and a second query on that frame would silently lose rows.
+
+On a remote store, Arrow's client returns a directory in one piece, and only Hadoop's gives pages.
+So Hadoop's lists the tree from the top for as long as it is small or its directories are crowded,
+and tasks take over the directories that are left once it has proved to consist of ordinary ones.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain, islice
@@ -34,6 +39,10 @@ _NAMES_PER_PAGE = 1024
 _NAMES_PER_STORED_PAGE = 100_000
 _DIRECTORIES_PLANNED = 1024
 _STRIPES = 64
+# So many ordinary directories of a remote tree, or names in them, are seen before tasks take over.
+_DIRECTORIES_PROBED = 128
+_NAMES_PROBED = 16_384
+_SIZED_PATHS = "path string, n_bytes bigint"
 
 
 class Walk(NamedTuple):
@@ -79,12 +88,15 @@ class _PathReader(DataSourceReader):
 
 
 def list_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative, unescaped ``path`` of every regular file under a folder, at any depth."""
+    """The relative, unescaped ``path`` of every regular file under a folder, at any depth.
+
+    A remote store tells ``n_bytes`` along with the names. Its upper directories are listed at once.
+    """
     store = FileSystem(spark, folder)
     if not store.exists(store.root):
         raise FileNotFoundError(store.root)
-    if not store.root.startswith("file:") and store.holds_more_than(store.root, _NAMES_PER_PAGE):
-        return _stored_listing(spark, store)
+    if not store.root.startswith("file:"):
+        return _remote_listing(spark, store)
     spark.dataSource.register(FolderPaths)
     splits = spark.sparkContext.defaultParallelism
     return spark.read.format(FolderPaths.name()).load(store.root, splits=splits)
@@ -143,12 +155,47 @@ def _entries(files: fs.FileSystem, directory: str) -> Iterator[str]:
             yield info.base_name if info.is_file else f"{info.base_name}/"
 
 
-def _stored_listing(spark: SparkSession, store: FileSystem) -> DataFrame:
-    """Page through a crowded remote folder with Hadoop's client, since Arrow's does not page."""
-    path, columns = scratch_path(spark, "listing"), "path string, n_bytes bigint"
-    for page in chain([[]], _pages(store.files_under(store.root), _NAMES_PER_STORED_PAGE)):
-        small_table(spark, page, columns).write.parquet(path, mode="append")
-    return spark.read.schema(columns).parquet(path)
+def _remote_listing(spark: SparkSession, store: FileSystem) -> DataFrame:
+    """The stored files of the upper directories, and those that tasks find in the others."""
+    path, location = scratch_path(spark, "listing"), store.root
+    for page in chain([[]], _pages(_upper_entries(store), _NAMES_PER_STORED_PAGE)):
+        small_table(spark, page, _SIZED_PATHS).write.parquet(path, mode="append")
+    entries = spark.read.schema(_SIZED_PATHS).parquet(path)
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files, root = open_location(location)
+            trees = (_sized_paths(files, root, top) for top in batch["path"].to_pylist())
+            for page in _pages(chain.from_iterable(trees), _NAMES_PER_PAGE):
+                yield pa.record_batch(list(map(list, zip(*page))), names=["path", "n_bytes"])
+
+    left = entries.where("n_bytes IS NULL").repartition(spark.sparkContext.defaultParallelism)
+    return entries.where("n_bytes IS NOT NULL").union(left.mapInArrow(walk, _SIZED_PATHS))
+
+
+def _upper_entries(store: FileSystem) -> Iterator[tuple[str, int | None]]:
+    """Files with their sizes, breadth first, and without a size the directories left unopened."""
+    waiting, directories, names = deque([""]), 0, 0
+    while waiting and directories < _DIRECTORIES_PROBED and names < _NAMES_PROBED:
+        directory, count = waiting.popleft(), 0
+        for count, (name, size) in enumerate(store.entries(f"{store.root}/{directory}"), 1):
+            if size is not None:
+                yield directory + name, size
+            elif len(waiting) < _DIRECTORIES_PLANNED:
+                waiting.append(f"{directory}{name}/")
+            else:
+                yield f"{directory}{name}/", None
+        if count <= _NAMES_PER_PAGE:
+            directories, names = directories + 1, names + count
+    yield from ((directory, None) for directory in waiting)
+
+
+def _sized_paths(files: fs.FileSystem, root: str, directory: str) -> Iterator[tuple[str, int]]:
+    for info in files.get_file_info(fs.FileSelector(f"{root.rstrip('/')}/{directory}")):
+        if info.is_file:
+            yield directory + info.base_name, info.size
+        else:
+            yield from _sized_paths(files, root, f"{directory}{info.base_name}/")
 
 
 def _pages(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
