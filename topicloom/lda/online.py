@@ -50,12 +50,18 @@ def batch_share(n_entries: int) -> float:
 
 def corpus_size(vectors: DataFrame) -> DataFrame:
     """One row on documents' stored ``counts``: their number, and their :func:`batch_share`."""
-    share = F.least(F.lit(1.0), BASE_BATCH_SHARE + 1 / F.col("n_entries"))
-    return vectors.selectExpr(
+    sizes = vectors.selectExpr(
         "count(*) AS n_docs",
         "coalesce(sum(size(counts)), 0) AS n_entries",
         "coalesce(sum(size(array_remove(counts, 0))), 0) AS n_nonzero",
-    ).withColumn("batch_share", F.when(F.col("n_entries") > 0, share))
+    )
+    return with_batch_share(sizes)
+
+
+def with_batch_share(sizes: DataFrame) -> DataFrame:
+    """Add the :func:`batch_share` that goes with ``n_entries``, or null where there is none."""
+    share = F.least(F.lit(1.0), BASE_BATCH_SHARE + 1 / F.col("n_entries"))
+    return sizes.withColumn("batch_share", F.when(F.col("n_entries") > 0, share))
 
 
 def fit_online(

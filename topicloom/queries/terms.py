@@ -10,7 +10,7 @@ from topicloom.lda import online
 from topicloom.lda.corpus import require_terms
 from topicloom.operators import sketches, terms, vocabulary
 from topicloom.operators.joins import union_named
-from topicloom.sources.count_matrix import OK, check_lines, line_counts
+from topicloom.sources.count_matrix import matrix_size
 from topicloom.sources.tables import Tables
 
 
@@ -34,10 +34,8 @@ def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     ones = F.array_repeat(F.lit(1.0), F.size(distinct_tokens(F.col("tokens"))))
     sparse = tables.read("segmented_docs").select(ones.alias("counts"))
-    good_lines = check_lines(tables.read("matrix_lines")).where(F.col("status") == OK)
-    dense = good_lines.select(line_counts().alias("counts"))
-    sizes = {"sparse": online.corpus_size(sparse), "dense": online.corpus_size(dense)}
-    return union_named(sizes, "corpus")
+    dense = online.with_batch_share(matrix_size(tables.read("matrix_lines")))
+    return union_named({"sparse": online.corpus_size(sparse), "dense": dense}, "corpus")
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

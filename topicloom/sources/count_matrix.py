@@ -29,15 +29,7 @@ def check_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     ``width`` cells, by default the commonest number among the remaining lines, or the smaller on a
     tie. The lines are examined once, and stored.
     """
-    trimmed = F.rtrim("line")
-    overflows = F.when(trimmed.rlike(_MAY_OVERFLOW), F.array_max(line_counts()) == float("inf"))
-    fault = (
-        F.when(F.coalesce(trimmed, F.lit("")) == "", BLANK)
-        .when(~trimmed.rlike(_CELLS), BAD_CELL)
-        .when(overflows, BAD_CELL)
-    )
-    spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
-    examined = materialize(lines.withColumns({"status": fault, "_cells": spaces + 1}))
+    examined = materialize(_examined(lines))
     if width is None:
         well_formed = examined.where("status IS NULL")
         width = well_formed.agg(F.mode("_cells", deterministic=True)).first()[0]
@@ -45,6 +37,21 @@ def check_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     return examined.withColumn("status", status).drop("_cells")
 
 
+def matrix_size(lines: DataFrame) -> DataFrame:
+    """One row with ``n_docs``, ``n_entries`` and ``n_nonzero`` of the good lines.
+
+    The lines are read once and not stored: they are summed by width, and the commonest width wins.
+    """
+    nonzero = F.sum(F.size(F.array_remove(line_counts(), 0.0))).alias("nonzero")
+    well_formed = _examined(lines.select("line")).where("status IS NULL")
+    widths = well_formed.groupBy("_cells").agg(F.count("*").alias("n"), nonzero)
+    return widths.orderBy(F.desc("n"), "_cells").limit(1).selectExpr(
+        "coalesce(sum(n), 0) AS n_docs",
+        "coalesce(sum(n * _cells), 0) AS n_entries",
+        "coalesce(sum(nonzero), 0) AS n_nonzero",
+    )
+
+
 def line_counts() -> Column:
     """The cells of the column ``line`` as doubles; null where a cell is no number."""
     return F.split(F.rtrim("line"), " ").try_cast("array<double>")
@@ -99,6 +106,19 @@ def read_exported_matrix(spark: SparkSession, path: str) -> DataFrame:
     return version.table("lines").join(lines, "line_no").select("doc_id", "line_no", "line")
 
 
+def _examined(lines: DataFrame) -> DataFrame:
+    """Add each line's number of ``_cells``, and as ``status`` any fault but a wrong width."""
+    trimmed = F.rtrim("line")
+    overflows = F.when(trimmed.rlike(_MAY_OVERFLOW), F.array_max(line_counts()) == float("inf"))
+    fault = (
+        F.when(F.coalesce(trimmed, F.lit("")) == "", BLANK)
+        .when(~trimmed.rlike(_CELLS), BAD_CELL)
+        .when(overflows, BAD_CELL)
+    )
+    spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
+    return lines.withColumns({"status": fault, "_cells": spaces + 1})
+
+
 def _dense_line(width: int) -> Column:
     """A sparse vector as text: each count after the zeros that precede it, then the last zeros."""
 
