@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
+from topicloom.runtime.files import FileSystem
+from topicloom.runtime.storage import shared_folder
 from topicloom.sources.tables import SCHEMAS
 
 
@@ -79,3 +81,9 @@ def _close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
     return type(got) is type(wanted) and got == wanted
+
+
+def scratch_tables(spark):
+    """The names in the session's shared folder, without Spark's own checkpoints."""
+    folder = shared_folder(spark)
+    return {name for name in FileSystem(spark, folder).names(folder) if not name.startswith("rdd-")}

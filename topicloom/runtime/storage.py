@@ -5,10 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.runtime.files import FileSystem
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[list[str]] = ContextVar("scratch paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +33,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing uses yet. A :func:`scratch_scope` frees it."""
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _SCOPE.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that this thread makes within the block, even if the block fails.
+
+    Whatever is to outlast the block must be written by then, to a path chosen outside it. Only the
+    fresh names of :func:`scratch_path` are ever removed. Checkpoints are left to Spark's cleaner.
+    """
+    made: list[str] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for path in made:
+            FileSystem(spark, path).remove(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.runtime.batches import spread
-from topicloom.runtime.storage import materialize
+from topicloom.runtime.storage import materialize_columns, scratch_scope
 from topicloom.sources.corpus_store import PUT
 from topicloom.sources.tables import SCHEMAS
 
@@ -91,10 +91,11 @@ class FeedJob(ABC):
         """The output as it stands."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch is read in full, or the stream's own state would miss it.
-        stored = materialize(batch)
-        if batch_id > self.last_batch():
-            self.apply(spread(stored), batch_id)
+        with scratch_scope(batch.sparkSession):
+            # Even a repeated batch is read in full, or the stream's own state would miss it.
+            stored = materialize_columns(batch)
+            if batch_id > self.last_batch():
+                self.apply(spread(stored), batch_id)
 
 
 @contextmanager
