@@ -55,6 +55,8 @@ def write_odd_tables(folder, with_documents=True):
         "segmented_docs": _segmented_docs(draw),
         "matrix_lines": _matrix_lines(draw),
     }
+    tables["back_issues"] = tables["segmented_docs"][2:].drop_columns(["source", "section"])
+    tables["bulletins"] = tables["articles"].select(["doc_id", "text"])
     if not with_documents:
         tables = {name: table[:0] for name, table in tables.items()}
     for name, table in {**tables, "word_lists": _word_lists(), **_models(draw)}.items():

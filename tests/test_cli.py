@@ -187,6 +187,12 @@ def test_catalogue_and_learnt_segmenter(spark, run, corpus_folder, tmp_path):
     tokens = "--tokens {data}/segmented_docs.parquet"
     run("catalogue --topics 7 --iterations 1 --output {tmp}/a " + tokens)
     assert SparseModel.load(spark, f"{tmp_path}/a").settings.k == 7
+    run("tag --model {tmp}/a --output {tmp}/new " + tokens)
+    trained, new = (
+        spark.read.parquet(f"{tmp_path}/{name}/v*/tags").select("doc_id", "topic").dropna()
+        for name in ("a/catalogue", "new/tags")
+    )
+    assert sorted(new.collect()) == sorted(trained.collect()) != []
     run("learn-segmenter --output {tmp}/b " + tokens)
     run("train --folder {tmp}/corpus --segmenter {tmp}/b --iterations 1 --output {tmp}/c")
     model = load_model(spark, f"{tmp_path}/c")

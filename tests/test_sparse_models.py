@@ -13,7 +13,7 @@ from topicloom.lda.model import ModelError
 from topicloom.lda.persistence import load_model
 from topicloom.lda.sparse import SparseModel, SparseSettings, train_sparse
 from topicloom.lda.sparse_passes import SparsePasses
-from topicloom.plans.catalogue import catalogue_documents
+from topicloom.plans.catalogue import catalogue_documents, file_new_documents
 from topicloom.queries import training
 from topicloom.runtime.limits import BROADCAST_BYTES
 
@@ -99,6 +99,41 @@ def test_a_resumed_run_beyond_the_broadcast_limit_is_the_same(spark, filed, conf
     assert sizes[head_size - 1] <= 800 // 16 < sizes[head_size] and head_size > 800 // (8 * 12)
 
 
+@pytest.mark.parametrize("limit", ["800", "1000000"], ids=["joined", "broadcast"])
+def test_new_documents_are_tagged_by_their_known_terms(spark, filed, configured, tmp_path, limit):
+    catalogue, folder = filed
+    rows = {row.term: row for row in catalogue.model.terms.collect()}
+    mixed = [[*LISTS[i][:5], "unseen", None, *LISTS[i + 1][:3] * 2] for i in range(20)]
+    lists = [*mixed, mixed[0], LISTS[0], ["unseen"], [], None]
+    with configured({BROADCAST_BYTES: limit}):
+        tags = file_new_documents(documents_of(spark, lists), str(folder), str(tmp_path)).collect()
+    known = [rows.keys() & (own or []) for own in lists]
+    assert [row[:3] for row in sorted(tags)] == [
+        (i, len(terms), plain_tag(rows, terms) if terms else None) for i, terms in enumerate(known)
+    ]
+    terms, mass = dense(catalogue.model)
+    for doc_id, n_known, topic, share in tags:
+        held = [mass[terms.index(term), topic] / rows[term].n for term in known[doc_id]]
+        assert share == (pytest.approx(sum(held) / n_known) if n_known else None)
+
+
+@pytest.mark.parametrize("lists", [[], [["unseen"], None]], ids=["no rows", "nothing known"])
+def test_a_delivery_without_known_terms_gets_no_topics(spark, filed, tmp_path, lists):
+    tags = file_new_documents(documents_of(spark, lists), str(filed[1]), str(tmp_path))
+    assert sorted(tags.collect()) == [(i, 0, None, None) for i in range(len(lists))]
+
+
+def test_the_years_documents_are_tagged_by_the_terms_of_the_year_before(spark, sample_dir):
+    issues = table_rows(sample_dir, "back_issues")
+    known = {term for row in issues for term in row["tokens"] or []} - {None, *STOP_WORDS}
+    tags = sorted(training.tag_new_documents(spark, sample_dir).collect())
+    assert [row[:2] for row in tags] == sorted(
+        (row["doc_id"], len(known.intersection(row["tokens"] or [])))
+        for row in table_rows(sample_dir, "segmented_docs")
+    )
+    assert all((row.topic is None) == (row.n_known == 0) for row in tags)
+
+
 def test_unusable_input_is_refused(spark, filed, tmp_path):
     catalogue, folder = filed
     with pytest.raises(ValueError, match="empty"):

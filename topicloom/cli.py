@@ -24,13 +24,14 @@ from topicloom.operators.topic_search import TopicArchive
 from topicloom.operators.vocabulary import TOP_TERMS_DROPPED
 from topicloom.operators.word_sets import MAIN, MEASURE, STOP, USER, Lexicon
 from topicloom.plans import prediction, training_jobs
-from topicloom.plans.catalogue import catalogue_documents
+from topicloom.plans.catalogue import catalogue_documents, file_new_documents
 from topicloom.plans.model_comparison import compare_models
 from topicloom.plans.model_updates import update_by_month
 from topicloom.plans.retraining import retrain_keeping_numbers
 from topicloom.plans.segmenter_training import train_segmenter
 from topicloom.runtime.batches import spread
 from topicloom.runtime.session import build_session
+from topicloom.runtime.storage import scratch_scope
 from topicloom.runtime.versions import publish_table
 from topicloom.sources.charsets import import_corpus
 from topicloom.sources.corpus_store import CorpusStore
@@ -54,7 +55,9 @@ _MODEL_STREAMS = {"scores": ArticleScores, "volume": DailyTopicVolume, "training
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.run(spark or build_session(), options)
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        options.run(spark, options)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
@@ -155,6 +158,11 @@ def catalogue(spark: SparkSession, options: Namespace) -> None:
     catalogue_documents(documents, options.output, settings, checkpoints, options.resume)
 
 
+def tag(spark: SparkSession, options: Namespace) -> None:
+    """tag new token lists with the saved sparse model of a catalogue"""
+    file_new_documents(_token_lists(spark, options), options.model, options.output)
+
+
 def archive(spark: SparkSession, options: Namespace) -> None:
     """store the topic weights of token lists under a saved model, for search"""
     model = load_model(spark, options.model)
@@ -269,6 +277,7 @@ def _parser() -> ArgumentParser:
     filing.add_argument("--topics", dest="k", type=int, default=SparseSettings.k)
     filing.add_argument("--seed", type=int, default=SparseSettings.seed)
     filing.add_argument("--resume", action="store_true", help="go on from the last checkpoint")
+    command(tag, "--model", "--tokens")
     command(archive, "--model", "--tokens")
     command(search, "--archive", "--mixtures").add_argument("--count", type=int, default=20)
     streaming = command(stream, "--feed", _analysis_options)

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from topicloom.functions.mixtures import RANKING_DECIMALS
 from topicloom.functions.seeding import uniform_sql
 from topicloom.lda.bags import Bags, Stack
-from topicloom.lda.corpus import Corpus
+from topicloom.lda.corpus import Corpus, require_terms, store_vectors
 from topicloom.lda.model import ModelError
 from topicloom.lda.persistence import model_versions
 from topicloom.lda.sparse_passes import SparsePasses
 from topicloom.lda.updates import normalized
 from topicloom.operators.ordering import number_rows, top_per_group
+from topicloom.operators.vocabulary import vectorize
 from topicloom.runtime.batches import Columns, list_values
 from topicloom.runtime.storage import materialize
 
@@ -139,9 +140,24 @@ def tag_documents(corpus: Corpus, model: SparseModel) -> DataFrame:
     The tag is the topic that holds the greatest share of the document's distinct terms, each term
     being divided as its masses are. Ties go to the lower topic.
     """
+    return _tags(corpus, model).where("n_known > 0").drop("n_known")
+
+
+def tag_new_documents(documents: DataFrame, model: SparseModel) -> DataFrame:
+    """``(doc_id, n_known, topic, share)`` of any ``(doc_id, tokens)``, with the model held fixed.
+
+    A document is tagged as by :func:`tag_documents`, from its ``n_known`` distinct terms that the
+    model knows. Without any, its topic and share are null. Every row gets a row of its own.
+    """
+    vocabulary = model.terms.select("term_id", "term", "n")
+    vectors, n_entries = store_vectors(vectorize(documents.select("doc_id", "tokens"), vocabulary))
+    return _tags(Corpus(vectors, vocabulary, require_terms(vocabulary), n_entries), model)
+
+
+def _tags(corpus: Corpus, model: SparseModel) -> DataFrame:
+    columns = "doc_id bigint, n_known int, topic int, share double"
     with SparsePasses(corpus, model.settings.k, model.settings.topics_per_document) as passes:
-        tags = passes.sweep(model.pairs, _tag, "doc_id bigint, topic int, share double")
-        return materialize(tags)
+        return materialize(passes.sweep(model.pairs, _tag, columns))
 
 
 def _seeds(
@@ -211,6 +227,6 @@ def _tag(documents: pa.RecordBatch, bags: Bags, _: np.ndarray) -> Columns:
         return {"topic": topics, "share": held.max(axis=1) / stack.filled.sum(axis=1)}
 
     tags = bags._replace(head=normalized(bags.head)).per_document(heaviest)
-    filled = np.diff(bags.offsets) > 0
-    own = {name: values[filled] for name, values in tags.items()}
-    return {"doc_id": documents["doc_id"].filter(filled), **own}
+    n_known = np.diff(bags.offsets)
+    own = {name: pa.array(values, mask=n_known == 0) for name, values in tags.items()}
+    return {"doc_id": documents["doc_id"], "n_known": n_known, **own}

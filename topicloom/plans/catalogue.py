@@ -1,4 +1,4 @@
-"""The catalogue job: file a corpus under hundreds of narrow topics."""
+"""The catalogue jobs: file a corpus under hundreds of narrow topics, and later documents too."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from topicloom.lda.corpus import Corpus
-from topicloom.lda.sparse import SparseModel, SparseSettings, tag_documents, train_sparse
+from topicloom.lda.sparse import (
+    SparseModel,
+    SparseSettings,
+    tag_documents,
+    tag_new_documents,
+    train_sparse,
+)
 from topicloom.plans.prediction import WORDS_PER_TOPIC
 from topicloom.runtime.versions import VersionedFolder
 
@@ -43,3 +49,15 @@ def catalogue_documents(
         version.write_table(model.top_terms(WORDS_PER_TOPIC), "topic_words")
         version.write_table(tag_documents(corpus, model), "tags")
     return Catalogue(model, version.table("topic_words"), version.table("tags"))
+
+
+def file_new_documents(documents: DataFrame, catalogue: str, output: str) -> DataFrame:
+    """Tag ``(doc_id, tokens)`` with the model saved under ``catalogue``, which stays as it is.
+
+    ``(doc_id, n_known, topic, share)`` is published under ``<output>/tags`` and returned from there.
+    """
+    spark = documents.sparkSession
+    tags = tag_new_documents(documents, SparseModel.load(spark, catalogue))
+    with VersionedFolder(spark, f"{output}/tags").publish() as version:
+        version.write_table(tags, "tags")
+    return version.table("tags")

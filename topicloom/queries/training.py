@@ -21,7 +21,7 @@ from topicloom.operators.ordering import number_rows
 from topicloom.operators.segmentation import segment
 from topicloom.operators.topics import by_rank, top_terms
 from topicloom.plans import classification, model_selection, prediction, training_jobs
-from topicloom.plans.catalogue import catalogue_documents
+from topicloom.plans.catalogue import catalogue_documents, file_new_documents
 from topicloom.plans.lineage import quarterly_lineage
 from topicloom.plans.model_selection import split_by_date
 from topicloom.plans.model_updates import update_by_month
@@ -111,6 +111,14 @@ def fine_topic_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.model.terms.select("term", "n", "topics", "masses")
 
 
+def tag_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's documents, tagged with the saved catalogue of 500 topics of the year before."""
+    issues = spread(Tables(spark, data_dir).read("back_issues", "doc_id", "tokens"), "doc_id")
+    output = scratch_path(spark, "catalogue")
+    catalogue_documents(issues.withColumn("tokens", drop_stop_words(F.col("tokens"))), output)
+    return file_new_documents(Tables(spark, data_dir).token_lists(), output, output)
+
+
 def retrain_keeping_topic_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's successor, trained on the articles as the feed has left them."""
     tables, output = Tables(spark, data_dir), scratch_path(spark, "retrained-model")

@@ -27,6 +27,8 @@ SCHEMAS = {
     "raw_files": "path string, content binary",
     "segmented_docs": "doc_id bigint, source string, published_at timestamp_ntz, section string,"
     " tokens array<string>",
+    "back_issues": "doc_id bigint, published_at timestamp_ntz, tokens array<string>",
+    "bulletins": "doc_id bigint, text string",
     "matrix_lines": "file_name string, line_no bigint, line string",
     "word_lists": "file_name string, kind string, entry string",
     "saved_models": "model_name string, optimizer string, k int, alpha array<double>, beta double,"
