@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.llm import decontamination, quality, queries, simhash, toxicity
 from topicloom.runtime.batches import spread
 from topicloom.runtime.session import build_session
-from topicloom.runtime.storage import scratch_path
+from topicloom.runtime.storage import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +56,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in the shared folder."""
-    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_path(spark, "pipeline")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Apply all stages to ``documents``, storing each one's result in the shared folder.
+
+    A stage's own tables are freed once it has written its result, and in the end all results but
+    the last, which the returned rows are read from.
+    """
+    docs, tokens = queries.read_table(spark, sf_dir, "documents"), scratch_path(spark, "pipeline")
+    with scratch_scope(spark):
+        paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), tokens]
+        for (_, stage), path in zip(STAGES, paths):
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
 
 

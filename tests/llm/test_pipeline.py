@@ -1,6 +1,7 @@
 import hashlib
 
 import corpus_pipeline
+from tests.comparing import scratch_tables
 from tests.llm.samples import rows_of, same_rows, table, with_clashing_columns
 
 
@@ -12,7 +13,9 @@ def stage_results(spark, docs, folder, scratch):
 
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus_dir, tmp_path):
+    before = scratch_tables(spark)
     survivors = {row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()}
+    assert [name.split("-")[0] for name in scratch_tables(spark) - before] == ["pipeline"]
     labels = rows_of(corpus_dir, "labels", "doc_id", "quality", "toxic")
     fine = {doc_id for doc_id, good, toxic in labels if good and not toxic}
     assert len(fine & survivors) > 0.75 * len(fine)

@@ -23,7 +23,7 @@ from topicloom.llm.simhash import simhash_groups
 from topicloom.llm.token_files import read_token_files, write_token_files
 from topicloom.llm.vector_index import VectorIndex
 from topicloom.runtime.batches import spread
-from topicloom.runtime.storage import scratch_path
+from topicloom.runtime.storage import scratch_path, scratch_scope
 
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 # The phrases that name a family of terms without saying which version, by label.
@@ -58,10 +58,10 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, store each payload once, and report every record as it reads back."""
-    captured = warc.write_archives(
-        spread(read_table(spark, data_dir, "pages")), scratch_path(spark, "captured")
-    )
-    archives = warc.deduplicate_archives(captured, scratch_path(spark, "deduplicated"))
+    pages, path = spread(read_table(spark, data_dir, "pages")), scratch_path(spark, "deduplicated")
+    with scratch_scope(spark):
+        captured = warc.write_archives(pages, scratch_path(spark, "captured"))
+        archives = warc.deduplicate_archives(captured, path)
     refers_to = F.when(F.col("record_type") == "revisit", F.col("original.page_id"))
     return warc.resolve_revisits(warc.read_records(archives)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
