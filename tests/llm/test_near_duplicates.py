@@ -14,11 +14,11 @@ from tests.llm.samples import (
     table,
     with_clashing_columns,
 )
-from topicloom.llm import embedding_dedup, queries, simhash
+from topicloom.llm import binary_codes, embedding_dedup, queries, simhash
 from topicloom.llm.binary_codes import learn_quantiser, learn_rotation, unit_rows
 from topicloom.llm.components import smallest_reachable
 from topicloom.llm.cones import find_cones
-from topicloom.llm.embedding_dedup import embedding_groups, link_recall
+from topicloom.llm.embedding_dedup import embedding_groups, link_recall, plan_tables
 from topicloom.llm.tiles import tile_pairs
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -128,6 +128,48 @@ def test_learnt_rotation_lowers_the_error_and_balances_the_bits():
     assert errors[1] < errors[0] and np.abs(ones - 0.5).max() < 0.06
 
 
+def pairs_of_all_tables(quantiser, left, right):
+    tables = range(quantiser.n_tables)
+    return np.hstack([part for n in tables for part in quantiser.close_pairs(left, right, n)])
+
+
+@pytest.mark.parametrize("count", [50_000, 5_000_000, 120_000_000])
+def test_the_tables_stay_within_four_times_the_vectors_and_keep_the_recall(count):
+    chance = np.random.default_rng(5)
+    sample, points, away = (unit_rows(chance.normal(size=(n, 64))) for n in (4_096, 2_000, 2_000))
+    away = unit_rows(away - points * (points * away).sum(axis=1, keepdims=True))
+    quantiser = plan_tables(sample, count, 0.95, 0.995, embedding_dedup._tile_rows(64))
+    left, right = map(quantiser.codes, (points, 0.95 * points + math.sqrt(1 - 0.95**2) * away))
+    a, b = pairs_of_all_tables(quantiser, left, right)
+    assert np.count_nonzero(a == b) >= 0.985 * len(points)
+    assert quantiser.n_tables * 40 <= 4 * points[0].astype(np.float32).nbytes
+
+
+def test_probing_in_parts_finds_each_pair_with_an_equal_key_once(monkeypatch):
+    monkeypatch.setattr(binary_codes, "_PAIRS_AT_A_TIME", 100)
+    units = unit_rows(clustered_vectors(3, 64)[800:1200])
+    quantiser = learn_quantiser(units, 14, 0.95, 0.9, probed_bits=9)
+    codes = quantiser.codes(units)
+    differences = codes[:, None] ^ codes
+    keys = quantiser.probe_masks.reshape(-1, 3)
+    meeting = np.any([~(differences & mask).any(axis=2) for mask in keys], axis=0)
+    close = meeting & (np.bitwise_count(differences).sum(axis=2) <= quantiser.radius)
+    found = pairs_of_all_tables(quantiser, codes, codes).T.tolist()
+    assert sorted(found) == np.argwhere(close).tolist() and len(found) > len(codes)
+    assert (quantiser.probe_masks & quantiser.masks[:, None] == quantiser.masks[:, None]).all()
+
+
+def test_a_recall_of_one_equals_brute_force(spark):
+    vectors = clustered_vectors(6, 16)
+    rows = [*enumerate(vectors.tolist()), (-1, None)]
+    groups = embedding_groups(table(spark, rows, VECTORS), recall=1, tile_rows=200)
+    linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
+    ids = range(len(vectors))
+    components = least_reachable(ids, np.argwhere(linked).tolist())
+    expected = zip(ids, (linked.sum(axis=1) - 1).tolist(), components)
+    same_rows(groups.collect(), [*expected, (-1, 0, -1)])
+
+
 @pytest.mark.parametrize(("width", "key_bits"), [(64, 12), (64, 23), (64, 32), (2, 32)])
 def test_longer_keys_keep_the_recall_without_longer_codes(width, key_bits):
     chance = np.random.default_rng(3)
@@ -135,7 +177,7 @@ def test_longer_keys_keep_the_recall_without_longer_codes(width, key_bits):
     away = unit_rows(away - points * (points * away).sum(axis=1, keepdims=True))
     quantiser = learn_quantiser(sample, key_bits, 0.95, 0.995)
     left, right = map(quantiser.codes, (points, 0.95 * points + math.sqrt(1 - 0.95**2) * away))
-    a, b = np.hstack([quantiser.close_pairs(left, right, n) for n in range(quantiser.n_tables)])
+    a, b = pairs_of_all_tables(quantiser, left, right)
     assert left[0].nbytes == 24 and len(set(zip(a, b))) == len(a)
     assert np.count_nonzero(a == b) >= 0.98 * len(points)
 

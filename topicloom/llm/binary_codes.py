@@ -3,16 +3,22 @@
 A code is cut into substrings, each the key of one Hamming table (Norouzi et al., 2012). Where those
 are too few, its bits are shuffled and cut again. Every table holds a copy of the code, so a code
 that grew with the tables would make the index grow with their square.
+
+A table's key need only be long enough for its cells to fit a task. The task probes a cell under
+several longer keys, which add other bits of the code and are never stored or shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 
+from topicloom.llm.ragged import ranges, slices_within
+
 # A code has this many 64-bit words, each from a rotation of its own.
 CODE_WORDS = 3
 
@@ -21,19 +27,26 @@ _ITERATIONS = 20
 # Centring balances the bits, but widens the angles between vectors that lie close to the centre.
 _LONGEST_CENTRE = 0.5
 _PROBES = 4096
-_MOST_TABLES = 512
+_MOST_KEYS = 512
+# The longer keys of a table are to bring together this share of the close pairs in its cells.
+_RECALL_WITHIN_CELL = 0.95
+_PAIRS_AT_A_TIME = 1 << 17
+# Odd multipliers that mix the words of a key into one.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 @dataclass(frozen=True)
 class Quantiser:
     """Turns unit vectors into codes. Each row of ``masks`` marks the bits of one table's key.
 
+    ``probe_masks[table]`` marks the longer keys under which that table's cells are searched.
     Whole codes more than ``radius`` bits apart are taken to be of dissimilar vectors.
     """
 
     centre: np.ndarray
     projection: np.ndarray
     masks: np.ndarray
+    probe_masks: np.ndarray
     radius: int
 
     @property
@@ -43,26 +56,36 @@ class Quantiser:
     def codes(self, units: np.ndarray) -> np.ndarray:
         return _words((units - self.centre) @ self.projection > 0)
 
-    def close_pairs(self, left: np.ndarray, right: np.ndarray, table: int) -> np.ndarray:
-        """The rows of two lists of codes that are within the radius and first meet in ``table``."""
-        ours, theirs = _keys(left, self.masks[table]), _keys(right, self.masks[table])
-        a, b = np.divmod(np.flatnonzero(ours[:, None] == theirs), len(right))
-        distance = sum(np.bitwise_count(x[a] ^ y[b]).astype(int) for x, y in zip(left.T, right.T))
-        pairs = np.stack([a, b])[:, distance <= self.radius]
-        for earlier in self.masks[:table]:
-            if pairs.size:
-                pairs = pairs[:, _keys(left, earlier)[pairs[0]] != _keys(right, earlier)[pairs[1]]]
-        return pairs
+    def close_pairs(self, left: np.ndarray, right: np.ndarray, table: int) -> Iterator[np.ndarray]:
+        """The rows of two lists of codes that are within the radius and first meet in ``table``.
+
+        They come in parts of bounded size, however many codes share a key.
+        """
+        per_table = self.probe_masks.shape[1]
+        all_masks = self.probe_masks.reshape(-1, CODE_WORDS)
+        ours, theirs = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)
+        for number, mask in enumerate(self.probe_masks[table], table * per_table):
+            for a, b in _equal_pairs(_hashed(ours, mask), _hashed(theirs, mask)):
+                differences = ours.take(a, axis=1) ^ theirs.take(b, axis=1)
+                distances = np.bitwise_count(differences).sum(axis=0, dtype=np.uint8)
+                kept = np.flatnonzero(distances <= self.radius)
+                kept = kept[~_differ(differences[:, kept], mask)]
+                for earlier in all_masks[:number]:
+                    if not kept.size:
+                        break
+                    kept = kept[_differ(differences[:, kept], earlier)]
+                yield np.stack([a[kept], b[kept]])
 
 
 def learn_quantiser(
-    sample: np.ndarray, key_bits: int, threshold: float, recall: float
+    sample: np.ndarray, key_bits: int, threshold: float, recall: float, probed_bits: int = 0
 ) -> Quantiser:
     """Learn rotations of a sample of unit vectors, and enough tables with keys of ``key_bits``.
 
     There are enough when a share ``recall`` of probe pairs, whose cosine is just ``threshold``,
     have an equal key in some table. Closer pairs are found more surely still. If that would take
-    too many tables, the keys get shorter and the recall stays.
+    too many tables, the keys get shorter and the recall stays. ``probed_bits`` of each key are left
+    to the search within a cell, which makes for larger cells and far fewer tables.
 
     Half of the sample is kept for the probes: a rotation moves the vectors that it was learnt on
     away from where bits flip, so those would promise too much.
@@ -77,9 +100,10 @@ def learn_quantiser(
     rotations = [learn_rotation(reduced, _ITERATIONS, random) for _ in range(CODE_WORDS)]
     projection = axes @ np.hstack(rotations)
     probes, partners = (_words((side - centre) @ projection > 0) for side in pairs)
-    masks = _enough_masks(probes ^ partners, key_bits, recall, random)
-    radius = int(np.bitwise_count(probes ^ partners).sum(axis=1).max())
-    return Quantiser(centre, projection, masks, radius)
+    differences = (probes ^ partners).T
+    masks = _enough_masks(differences, key_bits - probed_bits, probed_bits, recall, random)
+    radius = int(np.bitwise_count(differences).sum(axis=0).max())
+    return Quantiser(centre, projection, *masks, radius)
 
 
 def learn_rotation(points: np.ndarray, iterations: int, random: np.random.Generator) -> np.ndarray:
@@ -100,22 +124,63 @@ def _words(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=-1, bitorder="little").view("<u8")
 
 
-def _keys(codes: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """No two bits of a mask have the same place in their words, so a key fits one word."""
-    return np.bitwise_or.reduce(codes & mask, axis=1)
+def _hashed(words: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """One number for each code's key. ``words`` has a row per word and a column per code."""
+    keys = words & mask[:, None]
+    return ((keys ^ (keys >> np.uint64(32))) * _MIXERS[:, None]).sum(axis=0)
+
+
+def _differ(differences: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    return (differences & mask[:, None]).any(axis=0)
+
+
+def _equal_pairs(ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places at which two lists hold equal values, by merging them in sorted order."""
+    our_order, their_order = np.argsort(ours), np.argsort(theirs)
+    ours, theirs = ours[our_order], theirs[their_order]
+    starts = np.searchsorted(theirs, ours)
+    counts = np.searchsorted(theirs, ours, "right") - starts
+    for part in slices_within(counts, _PAIRS_AT_A_TIME):
+        partners = their_order[ranges(starts[part], counts[part])]
+        yield np.repeat(our_order[part], counts[part]), partners
 
 
 def _enough_masks(
-    differences: np.ndarray, key_bits: int, recall: float, random: np.random.Generator
-) -> np.ndarray:
-    """Masks such that a share ``recall`` of the pairs with these ``differences`` agree on one."""
-    unmet, masks = differences, []
-    for mask in islice(_substrings(key_bits, random), _MOST_TABLES):
+    differences: np.ndarray,
+    table_bits: int,
+    probed_bits: int,
+    recall: float,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Tables and probes on which a share ``recall`` of pairs with these ``differences`` agree."""
+    per_table = _probes_per_table(differences, probed_bits)
+    unmet, masks, probe_masks = differences, [], []
+    for mask in islice(_substrings(table_bits, random), _MOST_KEYS // per_table):
         masks.append(mask)
-        unmet = unmet[_keys(unmet, mask) != 0]
-        if len(unmet) <= (1 - recall) * len(differences):
-            return np.array(masks)
-    return _enough_masks(differences, key_bits - 1, recall, random)
+        probe_masks.append(list(islice(_extensions(mask, probed_bits, random), per_table)))
+        for probe in probe_masks[-1]:
+            unmet = unmet[:, _differ(unmet, probe)]
+        if unmet.size <= (1 - recall) * differences.size:
+            return np.array(masks), np.array(probe_masks)
+    shorter = (table_bits, probed_bits - 1) if probed_bits else (table_bits - 1, 0)
+    return _enough_masks(differences, *shorter, recall, random)
+
+
+def _probes_per_table(differences: np.ndarray, probed_bits: int) -> int:
+    meeting = (1 - np.bitwise_count(differences).mean() / _BITS_PER_ROTATION) ** probed_bits
+    if meeting >= _RECALL_WITHIN_CELL:
+        return 1
+    return math.ceil(math.log1p(-_RECALL_WITHIN_CELL) / math.log1p(-meeting))
+
+
+def _extensions(mask: np.ndarray, length: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """A mask with ``length`` more bits, ever anew. No bit returns until the others are used up."""
+    taken = np.unpackbits(mask.view(np.uint8), bitorder="little").astype(bool)
+    bits = np.arange(len(taken))
+    while True:
+        free = random.permutation(bits[~taken])
+        for start in range(0, len(free) - length + 1, max(length, 1)):
+            yield mask | _words(np.isin(bits, free[start : start + length]))
 
 
 def _substrings(length: int, random: np.random.Generator) -> Iterator[np.ndarray]:

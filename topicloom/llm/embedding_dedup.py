@@ -47,6 +47,13 @@ _ENTRIES_PER_KEY = 16
 # Keys stay so short that a pair at the threshold shares one in this many, at least.
 _RAREST_MEETING = 32
 _VALUES_AT_A_TIME = 1 << 16
+# Larger tiles need fewer tables, but a task may have to hold the vectors of two whole tiles.
+_VALUES_PER_TILE = 1 << 21
+_SMALL_TILE, _LARGE_TILE = 1 << 10, 1 << 15
+_CELL_NUMBERS = 1 << 48
+_PRODUCTS_PER_PAIR = 32
+
+Links = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 def embedding_groups(
@@ -54,22 +61,26 @@ def embedding_groups(
     threshold: float = 0.95,
     recall: float = 0.995,
     sample_rows: int = 4096,
-    tile_rows: int = 1024,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for every row of ``embeddings(vec_id, embedding)``.
 
     Rows are linked only if their cosine, in double precision, is at least ``threshold``. The codes
     are learnt on at most ``sample_rows`` vectors, so as to find a share ``recall`` of the pairs at
     the threshold itself; every row is indexed. ``n_links`` counts the rows linked directly and
-    ``component_id`` is the smallest id that links lead to.
+    ``component_id`` is the smallest id that links lead to. A task searches two tiles of at most
+    ``tile_rows`` entries at a time; by default, the shorter the vectors, the larger the tiles.
+
+    A ``recall`` of 1 does without codes and misses nothing. Its work grows with the square of the
+    distinct vectors, so it suits audits and small tables.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and neither do vectors of different lengths. Equal vectors are always linked. Rows with a null
     or repeated id count like any other. Other columns are ignored, and an empty table has no
     groups. Every distinct length is a search of its own, so there should be few lengths.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("threshold and recall must be above 0 and at most 1")
     halves = (F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("low", "high"))
     digest = F.when(F.expr(_USABLE), F.struct(*halves)).alias("digest")
     vectors = _distinct_vectors(embeddings.select("vec_id", "embedding", digest))
@@ -78,11 +89,15 @@ def embedding_groups(
     for width, count in collect_listing(widths, "lengths of vectors"):
         alike = vectors.where(F.col("width") == width)
         sample = _sample(alike, sample_rows, count)
-        quantiser = learn_quantiser(sample, _key_bits(count, threshold), threshold, recall)
         cones = find_cones(sample, threshold)
+        if recall == 1:
+            found.append(_exact_stars(alike, cones, threshold, tile_rows or _SMALL_TILE))
+            continue
+        tile = tile_rows or _tile_rows(width)
+        quantiser = plan_tables(sample, count, threshold, recall, tile)
         coded = materialize_columns(_with_codes(alike, quantiser, cones))
-        entries = _table_entries(coded, quantiser, cells=math.ceil(2 * count / tile_rows))
-        candidates = _candidates(tile_pairs(entries, tile_rows, len(cones.axes)), quantiser)
+        tiles = tile_pairs(_table_entries(coded, quantiser), tile, len(cones.axes))
+        candidates = _candidates(tiles, quantiser)
         with_vectors = candidates.join(alike.select("node", "n", "vector"), "node")
         found.append(_reranked(with_vectors, quantiser, threshold))
         found.append(_cone_stars(coded))
@@ -96,6 +111,15 @@ def embedding_groups(
     )
 
 
+def plan_tables(
+    sample: np.ndarray, count: int, threshold: float, recall: float, tile_rows: int
+) -> Quantiser:
+    """Codes and tables for ``count`` vectors like the sample, in cells of half a tile at most."""
+    key_bits = _key_bits(count, threshold)
+    table_bits = min(key_bits, max(0, math.ceil(math.log2(2 * count / tile_rows))))
+    return learn_quantiser(sample, key_bits, threshold, recall, key_bits - table_bits)
+
+
 def link_recall(
     embeddings: DataFrame,
     groups: DataFrame,
@@ -168,6 +192,10 @@ def _key_bits(count: int, threshold: float) -> int:
     return max(4, min(round(math.log2(count / _ENTRIES_PER_KEY)), int(affordable), 32))
 
 
+def _tile_rows(width: int) -> int:
+    return min(max(_VALUES_PER_TILE // width, _SMALL_TILE), _LARGE_TILE)
+
+
 def _with_codes(vectors: DataFrame, quantiser: Quantiser, cones: Cones) -> DataFrame:
     def code(batch: pa.RecordBatch) -> Columns:
         units = _units(batch["vector"])
@@ -193,13 +221,13 @@ def _cone_stars(coded: DataFrame) -> DataFrame:
     )
 
 
-def _table_entries(coded: DataFrame, quantiser: Quantiser, cells: int) -> DataFrame:
+def _table_entries(coded: DataFrame, quantiser: Quantiser) -> DataFrame:
     """Every code once per Hamming table, in the cell of its key and at the level of its cone."""
     tables = quantiser.n_tables
     masks = (array_of("{}L", word)[F.col("table")] for word in quantiser.masks.view(np.int64).T)
     key = (mask.bitwiseAND(F.col(word)) for mask, word in zip(masks, _WORDS))
     return coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1)))).select(
-        (F.pmod(F.xxhash64(*key), cells) * tables + F.col("table")).alias("cell"),
+        (F.pmod(F.xxhash64(*key), _CELL_NUMBERS) * tables + F.col("table")).alias("cell"),
         (-F.col("cone")).alias("level"),
         F.struct("node", *_WORDS).alias("entry"),
     )
@@ -213,10 +241,11 @@ def _candidates(tiles: DataFrame, quantiser: Quantiser) -> DataFrame:
         pairs = zip(*(batch[name].to_pylist() for name in _TILE_PAIR))
         for pair, left, right in zip(pairs, batch["left"], batch["right"]):
             entries = (pa.RecordBatch.from_struct_array(tile.values) for tile in (left, right))
-            a, b = _close_codes(*entries, pair, quantiser)
-            if pair[1] == pair[2]:
-                a, b = np.append(a, b), b[:0]
-            sides += [left.values.take(np.unique(a)), right.values.take(np.unique(b))]
+            met_left, met_right = np.zeros(len(left), bool), np.zeros(len(right), bool)
+            partners = met_left if pair[1] == pair[2] else met_right
+            for a, b in _close_codes(*entries, pair, quantiser):
+                met_left[a] = partners[b] = True
+            sides += [left.values.filter(met_left), right.values.filter(met_right)]
         sizes = np.array([len(side) for side in sides])
         met = lists_from(offsets_of(sizes)[::2], pa.concat_arrays(sides))
         return {"n_left": sizes[::2], "met": met}
@@ -235,12 +264,12 @@ def _candidates(tiles: DataFrame, quantiser: Quantiser) -> DataFrame:
 
 def _close_codes(
     left: pa.RecordBatch, right: pa.RecordBatch, pair: tuple[int, int, int], quantiser: Quantiser
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Links:
     """The rows of two tiles whose codes are close. Each pair shows in only one pair of tiles."""
     cell, left_tile, right_tile = pair
     codes = (np.column_stack(tile.select(_WORDS).columns).view(np.uint64) for tile in (left, right))
-    a, b = quantiser.close_pairs(*codes, table=cell % quantiser.n_tables)
-    return (a[a < b], b[a < b]) if left_tile == right_tile else (a, b)
+    for a, b in quantiser.close_pairs(*codes, table=cell % quantiser.n_tables):
+        yield (a[a < b], b[a < b]) if left_tile == right_tile else (a, b)
 
 
 def _reranked(candidates: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
@@ -251,13 +280,62 @@ def _reranked(candidates: DataFrame, quantiser: Quantiser, threshold: float) ->
         pair = tuple(rows[name][0].as_py() for name in _TILE_PAIR)
         n_left = rows["is_left"].true_count
         first_right = 0 if n_left == len(rows) else n_left
-        a, b = _close_codes(rows[:n_left], rows[first_right:], pair, quantiser)
-        units = _units(rows["vector"])
-        linked = (units[:n_left] @ units[first_right:].T)[a, b] >= threshold
-        a, b = a[linked], first_right + b[linked]
-        nodes, copies = rows["node"].to_numpy(), rows["n"].to_numpy()
-        n_links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
-        stars = [nodes, nodes[hubs_of(a, b, len(rows))], n_links.astype(np.int64)]
-        return pa.table([column[n_links > 0] for column in stars], ["node", "hub", "n_links"])
+        close = _close_codes(rows[:n_left], rows[first_right:], pair, quantiser)
+        pairs = ((a, first_right + b) for a, b in close)
+        return pa.table(_stars(rows, _similar(pairs, _units(rows["vector"]), threshold)))
 
     return candidates.groupBy(*_TILE_PAIR).applyInArrow(rerank, _STARS)
+
+
+def _similar(pairs: Links, units: np.ndarray, threshold: float) -> Links:
+    """Those pairs of rows of ``units`` whose cosine reaches the threshold."""
+    for a, b in pairs:
+        if len(a):
+            linked = _cosines(units, a, b) >= threshold
+            yield a[linked], b[linked]
+
+
+def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Pairs among few rows are read off one matrix product. Scattered ones are taken singly."""
+    lefts, rights = (np.bincount(side, minlength=len(units)) > 0 for side in (a, b))
+    if lefts.sum() * rights.sum() <= _PRODUCTS_PER_PAIR * len(a):
+        return (units[lefts] @ units[rights].T)[lefts.cumsum()[a] - 1, rights.cumsum()[b] - 1]
+    parts = math.ceil(len(a) * units.shape[1] / _VALUES_AT_A_TIME)
+    sides = zip(np.array_split(a, parts), np.array_split(b, parts))
+    return np.concatenate([np.vecdot(units[some], units[others]) for some, others in sides])
+
+
+def _stars(rows: pa.RecordBatch, links: Links) -> pa.RecordBatch:
+    """Fold links between rows, each given once, into every linked node's hub and count."""
+    nodes, copies, size = rows["node"].to_numpy(), rows["n"].to_numpy(), len(rows)
+    hubs, n_links = np.arange(size), np.zeros(size)
+    for a, b in links:
+        n_links += np.bincount(a, copies[b], size) + np.bincount(b, copies[a], size)
+        hubs = hubs_of(hubs[a], hubs[b], size)[hubs]
+    stars = {"node": nodes, "hub": nodes[hubs], "n_links": n_links.astype(np.int64)}
+    return pa.record_batch(stars).filter(n_links > 0)
+
+
+def _exact_stars(vectors: DataFrame, cones: Cones, threshold: float, tile_rows: int) -> DataFrame:
+    """The stars of all links, from the products of tiles of the vectors themselves."""
+
+    def place(batch: pa.RecordBatch) -> Columns:
+        return {"cone": cones.of(_units(batch["vector"]))}
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for is_alone, left, right in zip(*batch.columns):
+                tiles = [left.values] if is_alone.as_py() else [left.values, right.values]
+                rows = pa.RecordBatch.from_struct_array(pa.concat_arrays(tiles))
+                units, first_right = _units(rows["vector"]), len(rows) - len(right)
+                a, b = np.nonzero(units[: len(left)] @ units[first_right:].T >= threshold)
+                b = b + first_right
+                yield _stars(rows, [(a[a < b], b[a < b])])
+
+    own = vectors.select("node", "n", "vector")
+    batching = {"sized_by": "vector", "budget": _VALUES_AT_A_TIME}
+    placed = materialize_columns(derive_columns(own, place, "cone int", dropped=[], **batching))
+    entries = placed.selectExpr("0L AS cell", "-cone AS level", "struct(node, n, vector) AS entry")
+    tiles = tile_pairs(entries, tile_rows, len(cones.axes))
+    sides = tiles.selectExpr("left_tile = right_tile AS is_alone", "left", "right")
+    return sides.mapInArrow(compare, _STARS).unionByName(_cone_stars(placed))
