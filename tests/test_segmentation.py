@@ -104,6 +104,7 @@ READINGS = {
     "分子，结合，成，分子": "分子 结合 成 分子",
     "三百二十个分子，3.5吨，1,200个，1,2": "三百二十个 分子 3.5吨 1,200个 1 2",
     "Mail a.b@example.org, C++ v2.0-RC1. x&nbsp;y": "mail a.b@example.org c++ v2.0-rc1 x nbsp y",
+    "４８．０吨．Ｖ２．１－ＲＣ．．７，１００ Ｃ＋＋": "48.0吨 v2.1-rc 7 100 c++",
     "#tag#分子 c#": "tag 分子 c#",
     None: "",
 }

@@ -24,6 +24,8 @@ Reading = tuple[np.ndarray, np.ndarray | int, np.ndarray | float]
 _CODE_BITS = 21
 _END = ord("\n")
 _FULL_WIDTH_SHIFT = 0xFEE0
+# The full-width comma is left out: it ends clauses, also between two numbers.
+_FULL_WIDTH_CONNECTORS = "[－．＠＿＆＋＃＇]"
 
 
 class Spelling(NamedTuple):
@@ -94,6 +96,7 @@ def cut_cheapest(
 ) -> pa.ListArray:
     """Cut Han runs into the words of least total cost; keep codes and numerals whole."""
     text = _Text(texts)
+    text.codes[text.among(_FULL_WIDTH_CONNECTORS)] -= _FULL_WIDTH_SHIFT
     han = np.flatnonzero(text.han)
     numeral_edges = np.flatnonzero(np.diff(text.among(f"[{HAN_NUMERALS}]"), prepend=False))
     numerals, numeral_lengths = numeral_edges[::2], np.diff(numeral_edges)[::2]
