@@ -54,7 +54,7 @@ def catalogue_documents(
 def file_new_documents(documents: DataFrame, catalogue: str, output: str) -> DataFrame:
     """Tag ``(doc_id, tokens)`` with the model saved under ``catalogue``, which stays as it is.
 
-    ``(doc_id, n_known, topic, share)`` is published under ``<output>/tags`` and returned from there.
+    ``(doc_id, n_known, topic, share)`` is published under ``<output>/tags`` and returned.
     """
     spark = documents.sparkSession
     tags = tag_new_documents(documents, SparseModel.load(spark, catalogue))

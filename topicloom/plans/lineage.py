@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.lda.grouped import save_group_models, train_per_group
+from topicloom.lda.grouped import save_group_models
+from topicloom.lda.restarts import train_best_per_group
 from topicloom.lda.settings import LdaSettings
 from topicloom.operators.topic_matching import LINK_SIMILARITY, topic_lineage
 
@@ -15,15 +16,17 @@ def quarterly_lineage(
     output: str,
     settings: LdaSettings = LdaSettings(iterations=50),
     min_similarity: float = LINK_SIMILARITY,
+    starts: int = 1,
 ) -> DataFrame:
     """Fit a model per calendar quarter of ``published_at``, save them, and link their topics.
 
     Returns one row per ``quarter`` (its first day) and topic, as :func:`topic_lineage` describes.
-    Undated documents are left out.
+    Undated documents are left out. Each quarter keeps the likeliest of ``starts`` fits: a poor one
+    joins two subjects, which reads as a merge that splits again a quarter later.
     """
     quarter = F.trunc(F.to_date("published_at"), "quarter").alias("quarter")
     dated = documents.select("doc_id", quarter, "tokens").dropna(subset="quarter")
-    fitted = train_per_group(dated, "quarter", settings)
+    fitted = train_best_per_group(dated, "quarter", settings, starts)
     terms = save_group_models(fitted, "quarter", settings, output)
 
     period = F.year("quarter") * 4 + F.quarter("quarter") - 1

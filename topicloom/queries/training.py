@@ -113,9 +113,8 @@ def fine_topic_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's documents, tagged with the saved catalogue of 500 topics of the year before."""
-    issues = spread(Tables(spark, data_dir).read("back_issues", "doc_id", "tokens"), "doc_id")
     output = scratch_path(spark, "catalogue")
-    catalogue_documents(issues.withColumn("tokens", drop_stop_words(F.col("tokens"))), output)
+    catalogue_documents(_back_issues(spark, data_dir), output)
     return file_new_documents(Tables(spark, data_dir).token_lists(), output, output)
 
 
@@ -242,6 +241,12 @@ def topic_lineage_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly_lineage(documents, scratch_path(spark, "quarter-models"))
 
 
+def back_issue_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects that began, ended, split or merged last year, by the best of three fits each."""
+    issues = _back_issues(spark, data_dir)
+    return quarterly_lineage(issues, scratch_path(spark, "quarter-models"), starts=3)
+
+
 def classify_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's section as predicted from its topic weights under the current model."""
     tables, output = Tables(spark, data_dir), scratch_path(spark, "section-classifier")
@@ -265,6 +270,11 @@ def _without_stop_words(spark: SparkSession, data_dir: str, *columns: str) -> Da
     return documents.withColumn("tokens", drop_stop_words(F.col("tokens")))
 
 
+def _back_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    issues = spread(Tables(spark, data_dir).read("back_issues"), "doc_id")
+    return issues.withColumn("tokens", drop_stop_words(F.col("tokens")))
+
+
 def _masses(model: TopicModel) -> DataFrame:
     return model.cells().selectExpr("term_id AS term_index", "term", "topic", "mass")
 
