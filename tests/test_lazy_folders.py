@@ -1,4 +1,7 @@
+import os
 import uuid
+from itertools import product
+from pathlib import PurePosixPath
 
 import pytest
 from pyarrow import fs
@@ -13,6 +16,8 @@ from topicloom.runtime.versions import current_table
 from topicloom.sources import folders, listing, text_files
 from topicloom.sources.charsets import import_corpus
 from topicloom.sources.folders import Folder
+from topicloom.sources.mirror import FolderMirror
+from topicloom.sources.patterns import PathPatterns
 
 WANTED = {"a/.hidden": b"1\n2", "a/_b/c": b"long line\n" * 5, "a/empty": b""}
 OTHERS = {"ab": b"x", "b/a/y": b"long line\n" * 5}
@@ -147,3 +152,78 @@ def test_a_texts_charset_does_not_affect_its_tokens(spark, tmp_path):
     assert sorted(documents.collect()) == expected
     assert dict(fitted.word_counts.collect()) == {"数据": 3, "分析": 3}
     assert current_table(spark, f"{tmp_path}/quarantine").collect() == [("bad", 1, b"\xff")]
+
+
+@pytest.mark.parametrize(
+    "patterns", [["*"], ["a/**"], ["**/?"], ["*/.a/*", "数*/**/a"], ["a+(b/**/*b"], ["?/?"]]
+)
+def test_patterns_choose_as_pathlib_does_and_spare_no_needed_directory(spark, patterns):
+    names, wanted = ["a", ".a", "a+(b", "数 据", "\U00020000"], PathPatterns(patterns)
+    paths = ["/".join(parts) for depth in range(1, 5) for parts in product(names, repeat=depth)]
+    expected = [path for path in paths if any(map(PurePosixPath(path).full_match, patterns))]
+    chosen = wanted.choose(small_table(spark, zip(paths), "path string"))
+    assert sorted(row.path for row in chosen.collect()) == sorted(expected)
+    parents = {f"{parent}/" for path in expected for parent in PurePosixPath(path).parents[:-1]}
+    assert all(map(wanted.may_hold, parents))
+    assert all(wanted.may_hold(f"{name}/") == (f"{name}/" in parents) for name in names)
+
+
+@pytest.mark.parametrize("pattern", ["", "/a", "a/", "../a"])
+def test_a_pattern_that_no_path_can_match_is_refused(pattern):
+    with pytest.raises(ValueError, match="relative"):
+        PathPatterns([pattern])
+
+
+@pytest.mark.parametrize("planned", [0, 2, 100])
+def test_directories_that_cannot_match_are_not_listed(tmp_path, monkeypatch, calls, planned):
+    monkeypatch.setattr(listing, "_DIRECTORIES_PLANNED", planned)
+    paths = [f"{source}/{month}/f" for source in ("a1", "a2", "b") for month in ("01", "02")]
+    files, root = fs.LocalFileSystem(), write_files(tmp_path / "corpus", dict.fromkeys(paths, b""))
+    opened, wanted = calls(listing, "_entries", 1), PathPatterns(["a?/02/**"])
+    walks = listing.plan_walks(files, root, wanted)
+    found = [path for walk in walks for path in listing.paths_of(files, root, walk, wanted)]
+    assert sorted(found) == ["a1/02/f", "a2/02/f"]
+    assert set(opened()) == {"", "a1/", "a1/02/", "a2/", "a2/02/"}
+
+
+def test_patterns_hold_for_local_and_remote_folders_and_listings(spark, tmp_path):
+    root = write_files(tmp_path, WANTED | OTHERS)
+    inventory = small_table(spark, zip(WANTED | OTHERS), "path string")
+    for path, given in ((root, None), (mounted(spark, root), None), (root, inventory)):
+        listed = folders.list_files(spark, Folder(path, listing=given, include=["a/**"]))
+        assert dict(listed.collect()) == {path: len(own) for path, own in WANTED.items()}
+    assert text_files.read_lines(spark, Folder(root, include=["a?"])).collect() == [("ab", 1, "x")]
+
+
+def test_a_mirror_opens_only_changed_files_and_keeps_their_ids(spark, tmp_path, calls):
+    folder, mirror = tmp_path / "corpus", FolderMirror(spark, f"{tmp_path}/mirror")
+    root = write_files(folder, {"edited": b"old", "gone": b"g", "same": b"", "touched": b"t"})
+    assert {row.change for row in mirror.sync(root).collect()} == {"added"}
+    opened = calls(folders, "_content_of", 1)
+    (folder / "gone").unlink()
+    write_files(folder, {"edited": b"new", "a/.fresh": b"f"})
+    os.utime(folder / "touched", (1, 1))
+    assert sorted(mirror.sync(root).collect()) == [
+        (0, "edited", "revised", "UTF-8", "new"),
+        (1, "gone", "removed", None, None),
+        (4, "a/.fresh", "added", "UTF-8", "f"),
+    ]
+    again = FolderMirror(spark, f"{tmp_path}/mirror")
+    assert not again.sync(root).collect() and opened() == ["a/.fresh", "edited", "touched"]
+    standing = again.files().select("doc_id", "text", "sync").collect()
+    assert sorted(standing) == [(0, "new", 2), (2, "", 1), (3, "t", 1), (4, "f", 2)]
+    write_files(folder, {"gone": b"g"})
+    assert again.sync(root).collect() == [(1, "gone", "added", "UTF-8", "g")]
+
+
+def test_a_mirror_follows_a_part_of_a_folder_by_its_inventory_and_charsets(spark, tmp_path):
+    root = write_files(tmp_path / "corpus", {"a/x": "数据".encode("GB18030"), "b/y": b"y"})
+    mirror = FolderMirror(spark, f"{tmp_path}/mirror")
+    with pytest.raises(FileNotFoundError):
+        mirror.files()
+    rows = [("a/x", 4, "tag"), ("a/x", 4, "tag"), ("b/y", 1, "tag")]
+    inventory = small_table(spark, rows, "path string, n_bytes int, stamp string")
+    mirror.sync(Folder(root, listing=inventory))
+    changes = mirror.sync(Folder(root, ["UTF-8", "GB18030"], inventory, ["a/*"]))
+    assert changes.collect() == [(0, "a/x", "revised", "GB18030", "数据")]
+    assert sorted(row.text for row in mirror.files().collect()) == ["y", "数据"]

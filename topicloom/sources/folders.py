@@ -22,6 +22,7 @@ from topicloom.runtime.files import FileSystem
 from topicloom.runtime.storage import materialize
 from topicloom.runtime.versions import publish_table
 from topicloom.sources.listing import list_paths, open_location
+from topicloom.sources.patterns import PathPatterns
 
 OK, NOT_UTF8 = "ok", "not_utf8"
 
@@ -40,30 +41,48 @@ class Folder:
         charsets: those in which jobs try to decode a text, in this order.
         listing: a table of the relative ``path`` of each file to use, with or without its
             ``n_bytes``, such as a store's inventory. The folder itself is then not listed.
+        include: patterns such as ``*/2025-0?/**``, see :class:`PathPatterns`. With any, only files
+            that match one are used, and directories that cannot hold such a file are not listed.
     """
 
     path: str
     charsets: Sequence[str] = ("UTF-8",)
     listing: DataFrame | None = None
+    include: Sequence[str] = ()
 
     @classmethod
     def of(cls, folder: Folder | str) -> Folder:
         return folder if isinstance(folder, cls) else cls(folder)
 
+    @property
+    def patterns(self) -> PathPatterns:
+        return PathPatterns(self.include)
+
 
 def list_files(spark: SparkSession, folder: Folder | str) -> DataFrame:
     """``(path, n_bytes)`` of every regular file at any depth, spread evenly over the tasks."""
     folder = Folder.of(folder)
-    listed = list_paths(spark, folder.path) if folder.listing is None else folder.listing
-    # Names are far smaller than their files, so their bytes must not decide the number of tasks.
-    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = listed.repartition(max(shuffled, spark.sparkContext.defaultParallelism), "path")
-    if "n_bytes" in listed.columns:
+    dealt = _dealt_names(spark, folder)
+    if "n_bytes" in dealt.columns:
         return dealt.selectExpr("path", "bigint(n_bytes)")
     measure = _for_each_file(spark, folder, _size_of, "n_bytes")
     return lazy_columns(dealt.select("path"), ["path"], measure, "n_bytes bigint", _BYTES_AT_A_TIME)
 
 
+def stamp_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """``(path, n_bytes, stamp)`` of every file, once. The stamp is the time of its last change.
+
+    A listing that has ``n_bytes`` may bring a ``stamp`` of its own, such as an object's tag.
+    """
+    dealt = _dealt_names(spark, folder)
+    if {"n_bytes", "stamp"} <= set(dealt.columns):
+        stamped = F.expr("max(struct(bigint(n_bytes) AS n_bytes, string(stamp) AS stamp)) AS file")
+        return dealt.groupBy("path").agg(stamped).select("path", "file.*")
+    paths, stamp = dealt.select("path").distinct(), _for_each_file(spark, folder, _stamp_of, "file")
+    stamped = lazy_columns(paths, ["path"], stamp, "file array<bigint>", _BYTES_AT_A_TIME)
+    return stamped.selectExpr("path", "file[0] AS n_bytes", "string(file[1]) AS stamp")
+
+
 def corpus_manifest(spark: SparkSession, folder: Folder | str) -> DataFrame:
     """Every file's ``path``, ``folder``, ``file_name``, ``depth`` and ``n_bytes``."""
     parts = F.split("path", "/")
@@ -127,6 +146,16 @@ def scan_corpus(
     )
 
 
+def _dealt_names(spark: SparkSession, folder: Folder) -> DataFrame:
+    if folder.listing is None:
+        listed = list_paths(spark, folder.path, folder.patterns)
+    else:
+        listed = folder.patterns.choose(folder.listing)
+    # Names are far smaller than their files, so their bytes must not decide the number of tasks.
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return listed.repartition(max(shuffled, spark.sparkContext.defaultParallelism), "path")
+
+
 def _for_each_file(
     spark: SparkSession, folder: Folder, fetch: Callable[[fs.FileSystem, str], object], name: str
 ) -> Callable[[pa.RecordBatch], Columns]:
@@ -143,10 +172,14 @@ def _for_each_file(
 
 
 def _size_of(files: fs.FileSystem, path: str) -> int:
+    return _stamp_of(files, path)[0]
+
+
+def _stamp_of(files: fs.FileSystem, path: str) -> tuple[int, int]:
     info = files.get_file_info(path)
     if not info.is_file:
         raise FileNotFoundError(path)
-    return info.size
+    return info.size, info.mtime_ns
 
 
 def _content_of(files: fs.FileSystem, path: str) -> bytes:

@@ -6,7 +6,8 @@ its directories out to tasks, which send their names on a page at a time.
 
 The source yields names only, so a filter on ``path`` runs before any file is measured or opened. It
 does not implement ``pushFilters``: Spark 4.1 keeps the splits of the last pushed filter for every
-plan over the same frame, and a second query on that frame would silently lose rows.
+plan over the same frame, and a second query on that frame would silently lose rows. Patterns are
+part of the source instead, and a directory in which none of them can match is never opened.
 
 On a remote store, Arrow's client returns a directory in one piece, and only Hadoop's gives pages.
 So Hadoop's lists the tree from the top for as long as it is small or its directories are crowded,
@@ -15,6 +16,7 @@ and tasks take over the directories that are left once it has proved to consist
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -32,6 +34,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.files import FileSystem
 from topicloom.runtime.storage import scratch_path
+from topicloom.sources.patterns import ALL_FILES, PathPatterns
 
 Item = TypeVar("Item")
 
@@ -58,7 +61,10 @@ class Walk(NamedTuple):
 
 
 class FolderPaths(DataSource):
-    """The relative ``path`` of every regular file under a folder, in at most ``splits`` tasks."""
+    """The relative ``path`` of every regular file under a folder, in at most ``splits`` tasks.
+
+    With ``include``, a JSON list of patterns, only directories that may hold a match are listed.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -68,27 +74,28 @@ class FolderPaths(DataSource):
         return "path string"
 
     def reader(self, schema: object) -> DataSourceReader:
-        return _PathReader(self.options["path"], int(self.options.get("splits", 1)))
+        wanted = PathPatterns(json.loads(self.options.get("include", "[]")))
+        return _PathReader(self.options["path"], int(self.options.get("splits", 1)), wanted)
 
 
 class _PathReader(DataSourceReader):
-    def __init__(self, location: str, splits: int):
-        self._location, self._splits = location, splits
+    def __init__(self, location: str, splits: int, wanted: PathPatterns):
+        self._location, self._splits, self._wanted = location, splits, wanted
 
     def partitions(self) -> list[InputPartition]:
-        walks = plan_walks(*open_location(self._location))
+        walks = plan_walks(*open_location(self._location), self._wanted)
         splits = min(self._splits, len(walks))
         return [InputPartition(walks[first::splits]) for first in range(splits)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         files, root = open_location(self._location)
-        paths = chain.from_iterable(paths_of(files, root, walk) for walk in partition.value)
-        for page in _pages(paths, _NAMES_PER_PAGE):
+        trees = (paths_of(files, root, walk, self._wanted) for walk in partition.value)
+        for page in _pages(chain.from_iterable(trees), _NAMES_PER_PAGE):
             yield pa.record_batch({"path": pa.array(page, pa.string())})
 
 
-def list_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative, unescaped ``path`` of every regular file under a folder, at any depth.
+def list_paths(spark: SparkSession, folder: str, wanted: PathPatterns = ALL_FILES) -> DataFrame:
+    """The relative, unescaped ``path`` of every wanted regular file under a folder, at any depth.
 
     A remote store tells ``n_bytes`` along with the names. Its upper directories are listed at once.
     """
@@ -96,13 +103,13 @@ def list_paths(spark: SparkSession, folder: str) -> DataFrame:
     if not store.exists(store.root):
         raise FileNotFoundError(store.root)
     if not store.root.startswith("file:"):
-        return _remote_listing(spark, store)
+        return wanted.choose(_remote_listing(spark, store, wanted))
     spark.dataSource.register(FolderPaths)
-    splits = spark.sparkContext.defaultParallelism
-    return spark.read.format(FolderPaths.name()).load(store.root, splits=splits)
+    reader = spark.read.format(FolderPaths.name()).option("include", json.dumps(wanted.patterns))
+    return wanted.choose(reader.load(store.root, splits=spark.sparkContext.defaultParallelism))
 
 
-def plan_walks(files: fs.FileSystem, root: str) -> list[Walk]:
+def plan_walks(files: fs.FileSystem, root: str, wanted: PathPatterns = ALL_FILES) -> list[Walk]:
     """Walks that together list every file once, from the first pages of the upper directories."""
 
     def first_page(directory: str) -> list[str]:
@@ -116,22 +123,24 @@ def plan_walks(files: fs.FileSystem, root: str) -> list[Walk]:
                 below = [directory + name for name in page if name.endswith("/")]
                 if len(page) < _NAMES_PER_PAGE:
                     walks.append(Walk(directory, deep=False))
-                    waiting += below
+                    waiting += filter(wanted.may_hold, below)
                 else:
                     stripes = min(max(len(below), 1), _STRIPES)
                     walks += [Walk(directory, True, stripe, stripes) for stripe in range(stripes)]
     return walks + [Walk(directory, deep=True) for directory in waiting]
 
 
-def paths_of(files: fs.FileSystem, root: str, walk: Walk) -> Iterator[str]:
+def paths_of(
+    files: fs.FileSystem, root: str, walk: Walk, wanted: PathPatterns = ALL_FILES
+) -> Iterator[str]:
     """The files of a walk, one at a time."""
     for name in _entries(files, f"{root}/{walk.directory}"):
         if zlib.crc32(os.fsencode(name)) % walk.stripes != walk.stripe:
             continue
         if not name.endswith("/"):
             yield walk.directory + name
-        elif walk.deep:
-            yield from paths_of(files, root, Walk(walk.directory + name, deep=True))
+        elif walk.deep and wanted.may_hold(walk.directory + name):
+            yield from paths_of(files, root, Walk(walk.directory + name, deep=True), wanted)
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -155,17 +164,17 @@ def _entries(files: fs.FileSystem, directory: str) -> Iterator[str]:
             yield info.base_name if info.is_file else f"{info.base_name}/"
 
 
-def _remote_listing(spark: SparkSession, store: FileSystem) -> DataFrame:
+def _remote_listing(spark: SparkSession, store: FileSystem, wanted: PathPatterns) -> DataFrame:
     """The stored files of the upper directories, and those that tasks find in the others."""
     path, location = scratch_path(spark, "listing"), store.root
-    for page in chain([[]], _pages(_upper_entries(store), _NAMES_PER_STORED_PAGE)):
+    for page in chain([[]], _pages(_upper_entries(store, wanted), _NAMES_PER_STORED_PAGE)):
         small_table(spark, page, _SIZED_PATHS).write.parquet(path, mode="append")
     entries = spark.read.schema(_SIZED_PATHS).parquet(path)
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             files, root = open_location(location)
-            trees = (_sized_paths(files, root, top) for top in batch["path"].to_pylist())
+            trees = (_sized_paths(files, root, top, wanted) for top in batch["path"].to_pylist())
             for page in _pages(chain.from_iterable(trees), _NAMES_PER_PAGE):
                 yield pa.record_batch(list(map(list, zip(*page))), names=["path", "n_bytes"])
 
@@ -173,7 +182,7 @@ def _remote_listing(spark: SparkSession, store: FileSystem) -> DataFrame:
     return entries.where("n_bytes IS NOT NULL").union(left.mapInArrow(walk, _SIZED_PATHS))
 
 
-def _upper_entries(store: FileSystem) -> Iterator[tuple[str, int | None]]:
+def _upper_entries(store: FileSystem, wanted: PathPatterns) -> Iterator[tuple[str, int | None]]:
     """Files with their sizes, breadth first, and without a size the directories left unopened."""
     waiting, directories, names = deque([""]), 0, 0
     while waiting and directories < _DIRECTORIES_PROBED and names < _NAMES_PROBED:
@@ -181,6 +190,8 @@ def _upper_entries(store: FileSystem) -> Iterator[tuple[str, int | None]]:
         for count, (name, size) in enumerate(store.entries(f"{store.root}/{directory}"), 1):
             if size is not None:
                 yield directory + name, size
+            elif not wanted.may_hold(f"{directory}{name}/"):
+                continue
             elif len(waiting) < _DIRECTORIES_PLANNED:
                 waiting.append(f"{directory}{name}/")
             else:
@@ -190,12 +201,14 @@ def _upper_entries(store: FileSystem) -> Iterator[tuple[str, int | None]]:
     yield from ((directory, None) for directory in waiting)
 
 
-def _sized_paths(files: fs.FileSystem, root: str, directory: str) -> Iterator[tuple[str, int]]:
+def _sized_paths(
+    files: fs.FileSystem, root: str, directory: str, wanted: PathPatterns
+) -> Iterator[tuple[str, int]]:
     for info in files.get_file_info(fs.FileSelector(f"{root.rstrip('/')}/{directory}")):
         if info.is_file:
             yield directory + info.base_name, info.size
-        else:
-            yield from _sized_paths(files, root, f"{directory}{info.base_name}/")
+        elif wanted.may_hold(below := f"{directory}{info.base_name}/"):
+            yield from _sized_paths(files, root, below, wanted)
 
 
 def _pages(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
