@@ -34,6 +34,15 @@ def corpus_folder(tmp_path):
     return "--folder {tmp}/corpus --main-words {tmp}/words"
 
 
+def test_jobs_read_the_mirror_of_a_part_of_a_folder(spark, run, corpus_folder, tmp_path, capsys):
+    theme = min(THEMES)
+    run(f"sync-folder --folder {{tmp}}/corpus --include {theme} pict* --output {{tmp}}/mirror")
+    assert json.loads(capsys.readouterr().out) == {"added": 2}
+    run("analyze --mirror {tmp}/mirror --main-words {tmp}/words --output {tmp}/out")
+    (analyzed,) = current_table(spark, f"{tmp_path}/out/tokens").collect()
+    assert (analyzed.path, analyzed.tokens) == (theme, list(THEMES[theme]))
+
+
 def test_report_then_predict(spark, run, corpus_folder, tmp_path):
     run(f"report {corpus_folder} --topics 2 --iterations 3 --output {{tmp}}/out")
     model = load_model(spark, f"{tmp_path}/out")

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.lda import spark_layouts, training
+from topicloom.lda import spark_layouts, spark_pipelines, training
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.inference import fold_in, infer_mixtures
 from topicloom.lda.marginal import Sampling
@@ -36,6 +36,7 @@ from topicloom.runtime.versions import publish_table
 from topicloom.sources.charsets import import_corpus
 from topicloom.sources.corpus_store import CorpusStore
 from topicloom.sources.folders import Folder, corpus_manifest
+from topicloom.sources.mirror import FolderMirror
 from topicloom.sources.word_lists import read_vocabulary_file, read_word_files
 from topicloom.streaming.feed import read_feed
 from topicloom.streaming.scoring import ArticleScores, DailyTopicVolume
@@ -104,6 +105,12 @@ def import_folder(spark: SparkSession, options: Namespace) -> None:
     import_corpus(spark, _folder(spark, options), options.charsets, options.output)
 
 
+def sync_folder(spark: SparkSession, options: Namespace) -> None:
+    """bring the mirror at OUTPUT up to date with a folder, opening only files that have changed"""
+    changes = FolderMirror(spark, options.output).sync(_folder(spark, options))
+    print(json.dumps(dict(changes.groupBy("change").count().collect()), sort_keys=True))
+
+
 def retrain(spark: SparkSession, options: Namespace) -> None:
     """train a saved model's successor on texts, keeping the meaning of its topic numbers"""
     model, output = load_model(spark, options.model), options.output
@@ -130,13 +137,32 @@ def learn_segmenter(spark: SparkSession, options: Namespace) -> None:
 
 
 def import_model(spark: SparkSession, options: Namespace) -> None:
-    """take over a model that Spark's own library saved, with its vocabulary of one word per line"""
-    vocabulary = read_vocabulary_file(spark, options.vocabulary)
+    """take over a model that Spark's own library saved, with a word per line or a vectorizer"""
+    is_vectorizer = spark_pipelines.is_saved_stage(spark, options.vocabulary)
+    read = spark_pipelines.read_vectorizer if is_vectorizer else read_vocabulary_file
     spark_layouts.migrate_spark_model(
-        spark, options.model, vocabulary, options.output, options.optimizer
+        spark, options.model, read(spark, options.vocabulary), options.output, options.optimizer
     )
 
 
+def import_pipeline(spark: SparkSession, options: Namespace) -> None:
+    """take over the vectorizer and the topic model of a pipeline that Spark's own library saved"""
+    _print_notes(spark_pipelines.migrate_spark_pipeline(spark, options.pipeline, options.output))
+
+
+def export_pipeline(spark: SparkSession, options: Namespace) -> None:
+    """write a saved model and its vocabulary as a pipeline that Spark's own library loads"""
+    spark_pipelines.write_spark_pipeline(load_model(spark, options.model), options.output)
+
+
+def score(spark: SparkSession, options: Namespace) -> None:
+    """infer the topic mixtures of token lists, counting their words as the saved model's were"""
+    model = load_model(spark, options.model)
+    counting = spark_pipelines.Counting.of(model)
+    vectors = counting.vectors(_token_lists(spark, options), model.vocabulary)
+    publish_table(infer_mixtures(vectors, model), options.output)
+
+
 def export_model(spark: SparkSession, options: Namespace) -> None:
     """write a saved model in a layout that Spark's own library loads"""
     model = load_model(spark, options.model)
@@ -249,12 +275,13 @@ def _parser() -> ArgumentParser:
     text_training = (_input_options, _analysis_options, _model_options, _vocabulary_options)
     command(report, *text_training, iterations=training_jobs.REPORT_SETTINGS.iterations, drop_top=0)
     command(train, *text_training)
-    command(train_matrix, _input_options, _model_options)
+    command(train_matrix, _matrix_options, _model_options)
     tagging = training_jobs.TAGGING_SETTINGS
-    command(tag_matrix, _input_options, _model_options, k=tagging.k, optimizer=tagging.optimizer)
+    command(tag_matrix, _matrix_options, _model_options, k=tagging.k, optimizer=tagging.optimizer)
     command(predict, "--model", _input_options, _analysis_options, _sort_option)
-    command(predict_matrix, "--model", _input_options, _sort_option)
+    command(predict_matrix, "--model", _matrix_options, _sort_option)
     command(import_folder, "--folder", _folder_options)
+    command(sync_folder, "--folder", _folder_options)
     command(retrain, "--model", _input_options, _analysis_options, _iteration_options)
     command(analyze, _input_options, _analysis_options)
     command(refit, "--model", "--tokens", _iteration_options)
@@ -269,6 +296,9 @@ def _parser() -> ArgumentParser:
     importing.add_argument("--optimizer", help="of a compact model; by default its priors tell")
     layouts = [spark_layouts.COMPACT, spark_layouts.FULL]
     command(export_model, "--model").add_argument("--layout", choices=layouts, default=layouts[0])
+    command(import_pipeline, "--pipeline")
+    command(export_pipeline, "--model")
+    command(score, "--model", "--tokens")
     comparing = command(compare, "--tokens")
     comparing.add_argument("--models", nargs="+", required=True)
     comparing.add_argument("--standard-error", type=float, default=Sampling.standard_error)
@@ -290,13 +320,22 @@ def _parser() -> ArgumentParser:
 def _input_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="files at any depth")
-    source.add_argument("--table", help="(doc_id, text), or (file_name, line_no, line)")
+    source.add_argument("--table", help="(doc_id, text)")
+    source.add_argument("--mirror", help="the output of sync-folder")
+    _folder_options(parser)
+
+
+def _matrix_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="files at any depth")
+    source.add_argument("--table", help="(file_name, line_no, line)")
     _folder_options(parser)
 
 
 def _folder_options(parser: ArgumentParser) -> None:
     parser.add_argument("--charsets", nargs="+", default=Folder.charsets, help="tried in order")
     parser.add_argument("--listing", help="a table of the folder's files, by relative path")
+    parser.add_argument("--include", nargs="+", default=(), help="patterns such as '*/2025-0?/**'")
 
 
 def _sort_option(parser: ArgumentParser) -> None:
@@ -353,12 +392,17 @@ def _text_job(spark: SparkSession, options: Namespace) -> dict[str, object]:
 
 
 def _input(spark: SparkSession, options: Namespace) -> DataFrame | Folder:
-    return _folder(spark, options) if options.folder else spread(spark.read.parquet(options.table))
+    if options.folder:
+        return _folder(spark, options)
+    if options.table:
+        return spread(spark.read.parquet(options.table))
+    decoded = FolderMirror(spark, options.mirror).files().where("charset IS NOT NULL")
+    return spread(decoded.select("doc_id", "path", "charset", "text"))
 
 
 def _folder(spark: SparkSession, options: Namespace) -> Folder:
     listing = spark.read.parquet(options.listing) if options.listing else None
-    return Folder(options.folder, options.charsets, listing)
+    return Folder(options.folder, options.charsets, listing, options.include)
 
 
 def _token_lists(spark: SparkSession, options: Namespace) -> DataFrame:
