@@ -1,3 +1,4 @@
+from dataclasses import replace
 from hashlib import sha256
 from itertools import groupby
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import shuffled_columns
 from tests.llm.samples import ODD_TEXTS, prose, same_rows, table, with_clashing_columns
+from topicloom.llm.manifests import Manifest
 from topicloom.llm.merkle import TreeShape, folded_root, leaf_digest, merkle_manifest, siblings
 from topicloom.llm.witnesses import Frontier
 
@@ -120,3 +122,36 @@ def test_only_changed_rows_fail_to_reach_the_root(spark):
 def test_a_tree_must_branch():
     with pytest.raises(ValueError, match="arity"):
         TreeShape(arity=1)
+
+
+def test_an_audit_names_what_happened_to_each_id(spark, tmp_path):
+    rows = [(i, f"s{i % 2}", prose(i, 5)) for i in range(5)] + [(None, None, None)]
+    rows += [(5, "hot", "")] * 40
+    root = plain_manifest(rows)[0][3]
+    assert Manifest.publish(table(spark, rows, SOURCED), str(tmp_path), FIELDS).root == root
+    manifest = Manifest.load(spark, str(tmp_path), trusted_root=root)
+    # A made-up forgery: a row is rewritten, and its entry is given the leaf to match.
+    forgery = (3, "s1", "rewritten")
+    leaf = F.when(F.col("id") == 3, plain_leaf(forgery)).otherwise(F.col("leaf"))
+    forged = replace(manifest, entries=manifest.entries.withColumn("leaf", leaf))
+    copy = [rows[0], (1, "s1", None), forgery, *rows[4:-1], (9, "s1", "new")]
+    audit = forged.audit(with_clashing_columns(spark, copy, SOURCED).withColumn("leaf", F.lit(0)))
+    assert not {"text", "witness"} & set(shuffled_columns(audit))
+    assert {row.doc_id: row[1:] for row in audit.collect()} == {
+        **dict.fromkeys([0, 4, None], ("intact", 1, 1)),
+        1: ("altered", 1, 1),
+        2: ("missing", 1, 0),
+        3: ("forged", 1, 1),
+        5: ("altered", 40, 39),
+        9: ("unlisted", 0, 1),
+    }
+    assert not manifest.is_whole(table(spark, rows[1:], SOURCED))
+    assert manifest.is_whole(table(spark, rows[::-1], SOURCED))
+
+
+def test_the_manifest_of_nothing_lists_nothing(spark, tmp_path):
+    with pytest.raises(ValueError, match="hashed too"):
+        Manifest.publish(table(spark, [], SOURCED), str(tmp_path), ["text"])
+    manifest = Manifest.publish(table(spark, [], SOURCED), str(tmp_path), FIELDS)
+    audit = manifest.audit(table(spark, [(1, "s", "text")], SOURCED))
+    assert manifest.root is None and audit.collect() == [(1, "unlisted", 0, 1)]
