@@ -126,3 +126,17 @@ def test_sample_embeddings_reach_the_recall(spark, corpus_dir):
     found = queries.nearest_neighbours(spark, corpus_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall_of(found.collect(), rows, [row for row in rows if row[0] % 100 == 0]) >= 0.9
+
+
+def test_adding_looser_vectors_widens_the_probes_to_keep_the_recall(spark, tmp_path):
+    chance, path = np.random.default_rng(6), str(tmp_path)
+    tight = np.repeat(chance.normal(size=(20, 24)), 20, axis=0) + chance.normal(0, 0.01, (400, 24))
+    rows = list(enumerate([*tight.tolist(), *chance.normal(size=(600, 24)).tolist()]))
+    first = VectorIndex.build(table(spark, rows[:400], VECTORS), path)
+    VectorIndex.extend(table(spark, rows[400:], VECTORS), path)
+    VectorIndex.extend(table(spark, [(1, None)], VECTORS), path)
+    with pytest.raises(ValueError, match="index holds"):
+        VectorIndex.extend(table(spark, [], "vec_id bigint, embedding array<float>"), path)
+    index, asked = VectorIndex.load(spark, path), rows[::10]
+    assert -math.inf < index.least_affinity < first.least_affinity
+    assert recall_of(index.search(table(spark, asked, VECTORS)).collect(), rows, asked) >= 0.95

@@ -141,3 +141,17 @@ def test_sample_items_rank_the_sample_documents(spark, corpus_dir):
         for name in ("documents", "benchmark"):
             connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
         same_rows(found.collect(), connection.sql(queries_sql.BEST_DOCUMENTS).fetchall())
+
+
+def test_an_extended_index_ranks_like_one_built_at_once(spark, tmp_path):
+    documents, path = [(i, prose(i, 5 + i % 30, 70)) for i in range(120)], str(tmp_path)
+    items = [(i, prose(-i, 1 + i, 70)) for i in range(6)]
+    LexicalIndex.build(table(spark, documents[:40]), path)
+    stored = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    # The remains of an addition that stopped before its manifest.
+    table(spark, documents).write.parquet(f"{path}/v000002")
+    for more in (documents[40:], [], documents[:1]):
+        LexicalIndex.extend(table(spark, more, "doc_id int, text string"), path)
+    found = LexicalIndex.load(spark, path).search(table(spark, items, ITEMS))
+    same_rows(found.collect(), plain_ranking(documents + documents[:1], items))
+    assert stored and all(file.read_bytes() == content for file, content in stored.items())

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicloom.llm.additions import addition, whole_table
 from topicloom.llm.blocks import Share, search_in_blocks
 from topicloom.llm.interval_search import DOCUMENT_BITS, ImpactLists, IntervalSearch, Queries
 from topicloom.llm.ragged import owners, places_in_runs, ranges
@@ -29,7 +30,7 @@ from topicloom.llm.texts import Texts
 from topicloom.operators.ordering import top_per_group
 from topicloom.runtime.batches import Columns, bounded_batches, lists_from, offsets_of, record_batch
 from topicloom.runtime.limits import broadcast_bytes
-from topicloom.runtime.versions import VersionedFolder, current_table
+from topicloom.runtime.versions import Version, VersionedFolder
 
 # A segment's posting lists lie end to end, in the order of its ``terms``, as raw arrays.
 _SEGMENT = (
@@ -81,24 +82,28 @@ class LexicalIndex:
         however long. A null or wordless one is never found and does not count in the statistics.
         Other columns are ignored, and an empty table gives an index that finds nothing.
         """
-        rows = documents.select("doc_id", "text")
-        schema = StructType.fromDDL(f"doc_ids array<{rows.dtypes[0][1]}>, {_SEGMENT}")
-        arrow_schema, most = to_arrow_schema(schema), 1 << DOCUMENT_BITS
-
-        def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded_batches(batches, "text", segment_bytes):
-                for first in range(0, len(batch), most):
-                    yield record_batch(_segment(batch.slice(first, most)), arrow_schema)
-
         with VersionedFolder(documents.sparkSession, path).publish() as version:
-            # A reader takes a row group at a time, and so holds one segment.
-            one_per_group = {"parquet.block.row.count.limit": "1", "compression": "zstd"}
-            version.write_table(rows.mapInArrow(invert, schema), options=one_per_group)
+            _write_segments(documents.select("doc_id", "text"), version, segment_bytes)
         return cls(version.table())
 
+    @classmethod
+    def extend(cls, documents: DataFrame, path: str, segment_bytes: int = 8 << 20) -> LexicalIndex:
+        """Add documents to the index at ``path``, without reading or changing its segments.
+
+        Statistics are summed when searching, so the ranking is that of one index over all. Rows
+        count as in :meth:`build`; one whose id is already there replaces nothing.
+        """
+        folder = VersionedFolder(documents.sparkSession, path)
+        id_type = folder.current().table().schema["doc_ids"].dataType.elementType
+        with addition(folder) as version:
+            rows = documents.select(F.col("doc_id").cast(id_type), "text")
+            _write_segments(rows, version, segment_bytes)
+        return cls(whole_table(folder, version))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LexicalIndex:
-        return cls(current_table(spark, path))
+        folder = VersionedFolder(spark, path)
+        return cls(whole_table(folder, folder.current()))
 
     def search(self, items: DataFrame, count: int = 10, ranking: Bm25 = Bm25()) -> DataFrame:
         """``(item_id, rank, doc_id, score)``: the best documents of each ``(item_id, text)``.
@@ -162,6 +167,20 @@ class LexicalIndex:
         return counts
 
 
+def _write_segments(rows: DataFrame, version: Version, segment_bytes: int) -> None:
+    schema = StructType.fromDDL(f"doc_ids array<{rows.dtypes[0][1]}>, {_SEGMENT}")
+    arrow_schema, most = to_arrow_schema(schema), 1 << DOCUMENT_BITS
+
+    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text", segment_bytes):
+            for first in range(0, len(batch), most):
+                yield record_batch(_segment(batch.slice(first, most)), arrow_schema)
+
+    # A reader takes a row group at a time, and so holds one segment.
+    one_per_group = {"parquet.block.row.count.limit": "1", "compression": "zstd"}
+    version.write_table(rows.mapInArrow(invert, schema), options=one_per_group)
+
+
 def _segment(batch: pa.RecordBatch) -> Columns:
     """Invert some documents. They are shuffled first, so that no sorting makes splits lopsided."""
     batch = batch.take(np.random.default_rng(0).permutation(len(batch)))

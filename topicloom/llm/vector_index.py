@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from topicloom.llm.additions import addition, whole_table
 from topicloom.llm.blocks import Share, search_in_blocks
 from topicloom.llm.cross_polytope import MAX_KEY_BITS, CrossPolytopes
 from topicloom.llm.vector_shards import SHARD_BYTES, Shard, as_matrix, by_length, shards_of
@@ -86,8 +87,7 @@ class VectorIndex:
         other columns are ignored, and an empty table gives an index that finds nothing.
         """
         usable = usable_vectors(vectors)
-        drawn = usable.orderBy(F.xxhash64("vec_id", F.lit(tuning.seed))).limit(tuning.sample)
-        sample = materialize(drawn.distinct())
+        sample = _sample(usable, tuning)
         hashes = _hashes_for(sample.toArrow(), usable.count(), tuning)
         with VersionedFolder(vectors.sparkSession, path).publish() as version:
             version.write_table(_with_keys(usable, hashes))
@@ -98,12 +98,36 @@ class VectorIndex:
             version.info["least_affinity"] = repr(index.least_affinity)
         return index
 
+    @classmethod
+    def extend(cls, vectors: DataFrame, path: str, tuning: Tuning = Tuning()) -> VectorIndex:
+        """Add vectors of the same column types to the index at ``path``, under its own hashes.
+
+        Stored rows stay as they are. A sample of the new vectors is searched among all, and if that
+        needs wider probes for ``tuning.recall``, every search gets them. Rows count as in
+        :meth:`build`; one whose id is already there replaces nothing.
+        """
+        spark, usable = vectors.sparkSession, usable_vectors(vectors)
+        folder, index = VersionedFolder(spark, path), cls.load(spark, path)
+        if usable.dtypes != (stored := index.rows.drop("keys").dtypes):
+            raise ValueError(f"the index holds {stored}, not {usable.dtypes}")
+        sample, needed = _sample(usable, tuning), -math.inf
+        if sample.isEmpty():
+            return index
+        with addition(folder) as version:
+            version.write_table(_with_keys(usable, index.hashes))
+            index = replace(index, rows=whole_table(folder, version))
+            if tuning.recall < 1:
+                needed = min(index.least_affinity, index._affinity_needed(sample, tuning))
+            version.info["least_affinity"] = repr(needed)
+        return replace(index, least_affinity=needed)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
-        version = VersionedFolder(spark, path).current()
+        folder = VersionedFolder(spark, path)
+        version = folder.current()
         settings = version.info["hashes"]
         hashes = CrossPolytopes(**{**settings, "centre": np.array(settings["centre"])})
-        return cls(version.table(), hashes, float(version.info["least_affinity"]))
+        return cls(whole_table(folder, version), hashes, float(version.info["least_affinity"]))
 
     def search(self, queries: DataFrame, count: int = 10) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the nearest found for ``(vec_id, embedding)`` rows.
@@ -178,6 +202,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").where(usable)
 
 
+def _sample(usable: DataFrame, tuning: Tuning) -> DataFrame:
+    drawn = usable.orderBy(F.xxhash64("vec_id", F.lit(tuning.seed))).limit(tuning.sample)
+    return materialize(drawn.distinct())
+
+
 def _numbered(queries: DataFrame) -> DataFrame:
     distinct = usable_vectors(queries).distinct()
     return materialize(distinct.withColumn("query", F.monotonically_increasing_id()))
