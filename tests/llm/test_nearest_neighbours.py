@@ -61,6 +61,22 @@ def test_probes_are_the_buckets_of_high_affinity_and_collect_exactly_their_membe
     assert members.tolist() == np.flatnonzero(np.isin(buckets, probed).any(axis=1)).tolist()
 
 
+@pytest.mark.parametrize("scale", [1e-150, 1e-22, 1e-19, 1, 3e18, 1e19, 1e150])
+@pytest.mark.parametrize("spread", [0, 1e-12, 1e-7, 1e-3, 1])
+def test_screening_in_single_precision_loses_no_neighbour_and_no_tie(scale, spread):
+    chance = np.random.default_rng(7)
+    clusters = np.repeat(chance.normal(size=(6, 12)), 50, axis=0)
+    vectors = scale * (100 + clusters + spread * chance.normal(size=clusters.shape))
+    columns = {"vec_id": range(300), "embedding": vectors.tolist(), "keys": [[0]] * 300}
+    shard = Shard(pa.table(columns), key_bits=1)
+    for query in [*vectors[::40], vectors[0] * 100, np.ones(12)]:
+        with np.errstate(over="ignore"):
+            distances = np.sqrt(np.square(vectors - query).sum(axis=1))
+        expected = np.argsort(distances, kind="stable")[:10]
+        rows, found = shard.nearest(query, np.arange(300), 10)
+        assert rows.tolist() == expected.tolist() and found.tolist() == distances[expected].tolist()
+
+
 def test_nearer_vectors_collide_more_often():
     chance = np.random.default_rng(2)
     vectors, noise = chance.normal(size=(2, 500, 64))

@@ -13,6 +13,10 @@ from topicloom.runtime.batches import list_lengths, list_values, offsets_of
 
 SHARD_BYTES = 32 << 20
 
+# The relative precision and the smallest normal number of single precision.
+_EPSILON, _TINY = 2.0**-23, 2.0**-126
+_ROWS_FOR_THE_CENTRE = 64
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
@@ -45,6 +49,8 @@ class Shard:
         self, query: np.ndarray, rows: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The nearest of some rising ``rows``, ties to the first, and their Euclidean distances."""
+        if len(rows) > count:
+            rows = self._contenders(query, rows, count)
         differences = self.vectors[rows] - query.astype(np.float64)
         with np.errstate(over="ignore"):
             distances = np.sqrt(np.square(differences, differences).sum(axis=1))
@@ -54,6 +60,30 @@ class Shard:
         best = np.argsort(distances, kind="stable")[:count]
         return rows[best], distances[best]
 
+    def _contenders(self, query: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+        """The rows that may be among the nearest, ties included, by one single-precision product.
+
+        ``|x|^2 - 2 x.q`` orders rows as their distances do. ``slack`` bounds all its rounding, so a
+        row goes only if ``count`` others are surely nearer. After an overflow nothing is sure.
+        """
+        with np.errstate(over="ignore", invalid="ignore"):
+            centre, points, squares = self._centred
+            point, squares = (query - centre).astype(np.float32), squares.take(rows)
+            rough = squares - 2 * (points.take(rows, axis=0) @ point)
+            slack = 2 * (len(point) + 8) * (_EPSILON * (squares + point @ point) + _TINY)
+            highest = rough + slack
+            if not np.isfinite(highest).all():
+                return rows
+            return rows[rough - slack <= np.partition(highest, count - 1)[count - 1]]
+
+    @cached_property
+    def _centred(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A centre, the vectors around it in single precision, and their squared lengths."""
+        some = self.vectors[:: max(1, len(self.ids) // _ROWS_FOR_THE_CENTRE)]
+        centre = np.median(some.astype(np.float64), axis=0)
+        points = np.subtract(self.vectors, centre, np.empty(self.vectors.shape, np.float32))
+        return centre, points, np.einsum("ij,ij->i", points, points)
+
     @cached_property
     def _tables(self) -> tuple[np.ndarray, np.ndarray]:
         """All tables' rows by bucket, one table after another, and where each bucket starts."""
