@@ -40,10 +40,11 @@ def recall_of(found, rows, asked):
     return len({row[0:3:2] for row in found} & {row[0:3:2] for row in truth}) / len(truth)
 
 
-def test_the_fast_transform_equals_the_hadamard_matrix():
-    columns = np.random.default_rng(0).normal(size=(32, 5))
-    matrix = np.array([[(-1) ** (i & j).bit_count() for j in range(32)] for i in range(32)])
-    np.testing.assert_allclose(hadamard(columns), matrix @ columns / math.sqrt(32), atol=1e-12)
+@pytest.mark.parametrize("width", [1, 2, 16, 32, 512])
+def test_the_fast_transform_equals_the_hadamard_matrix(width):
+    columns = np.random.default_rng(0).normal(size=(width, 5))
+    matrix = np.array([[(-1) ** (i & j).bit_count() for j in range(width)] for i in range(width)])
+    np.testing.assert_allclose(hadamard(columns), matrix @ columns / math.sqrt(width), atol=1e-12)
 
 
 @pytest.mark.parametrize("key_bits", [3, 6, 14])

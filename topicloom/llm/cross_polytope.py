@@ -18,19 +18,22 @@ _LEAST_WIDTH = 32
 _CELLS_AT_A_TIME = 1 << 16
 # Coordinates are cut off here before hashing, so that their squares stay finite.
 _FARTHEST = 1e100
+_RADIX = 16
+_BUTTERFLY = np.array([[(-1) ** (i & j).bit_count() for j in range(_RADIX)] for i in range(_RADIX)])
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The orthonormal Hadamard transform of each column, whose length is a power of two."""
-    width, count = columns.shape
-    result, spare = columns * columns.dtype.type(width**-0.5), np.empty_like(columns, order="C")
-    for _ in range(width.bit_length() - 1):
-        upper, lower = result[: width // 2], result[width // 2 :]
-        pairs = spare.reshape(width // 2, 2, count)
-        np.add(upper, lower, pairs[:, 0])
-        np.subtract(upper, lower, pairs[:, 1])
-        result, spare = spare, np.ascontiguousarray(result)
-    return result
+    """The orthonormal Hadamard transform of each column, whose length is a power of two.
+
+    Each pass combines up to 16 rows, and so does the work of four passes over pairs.
+    """
+    (width, count), done = columns.shape, 1
+    while done < width:
+        radix = min(_RADIX, width // done)
+        butterfly = (_BUTTERFLY[:radix, :radix] * radix**-0.5).astype(columns.dtype)
+        columns = butterfly @ columns.reshape(done, radix, width // (done * radix) * count)
+        done *= radix
+    return columns.reshape(width, count)
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,7 +73,7 @@ class CrossPolytopes:
             for table in range(self.n_tables):
                 key = 0
                 for closeness in self._closeness(points, signs[table]):
-                    key = key * len(closeness) + closeness.argmax(axis=0)
+                    key = key * len(closeness) + _first_highest(closeness)
                 keys[first : first + step, table] = key
         return keys
 
@@ -101,7 +104,8 @@ class CrossPolytopes:
             tables.append(total)
         firm = np.quantile([table.max(axis=1) for table in tables], 0.75, axis=0, method="lower")
         near = np.hstack([table >= np.minimum(firm, least_affinity)[:, None] for table in tables])
-        return near.sum(axis=1), np.nonzero(near)[1]
+        askers, buckets = np.divmod(np.flatnonzero(near), near.shape[1])
+        return np.bincount(askers, minlength=len(vectors)), buckets
 
     def _axis_counts(self) -> list[int]:
         """How many axes each hash of a key chooses from. The last takes the bits that are left."""
@@ -132,3 +136,10 @@ class CrossPolytopes:
         points[:size] = 2 * self.radius * moved.T / (squares + self.radius**2)
         points[size] = (squares - self.radius**2) / (squares + self.radius**2)
         return points
+
+
+def _first_highest(columns: np.ndarray) -> np.ndarray:
+    """``argmax(axis=0)``, without the transposed copy that NumPy makes for it."""
+    countdown = np.arange(len(columns), 0, -1, dtype=np.min_scalar_type(len(columns)))
+    marks = (columns == columns.max(axis=0)) * countdown[:, None]
+    return len(columns) - marks.max(axis=0, initial=1).astype(np.intp)
