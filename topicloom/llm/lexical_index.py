@@ -126,7 +126,8 @@ class LexicalIndex:
         terms, queries = _queries(Texts.of(items["text"].combine_chunks()))
         wanted = share(terms)
         weights = ranking.term_weights(self._document_counts(wanted), totals[0])
-        shared = share((queries, weights, items["item_id"].combine_chunks()))
+        # A broadcast names classes by their module, which an executor need not have installed.
+        shared = share((tuple(queries), weights, items["item_id"].combine_chunks()))
         schema = (
             StructType.fromDDL("query bigint, score bigint")
             .add("item_id", from_arrow_type(items["item_id"].type))
@@ -136,7 +137,7 @@ class LexicalIndex:
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             queries, weights, item_ids = shared.value
-            searcher = IntervalSearch(queries, count)
+            searcher = IntervalSearch(Queries(*queries), count)
             for segment in _each_segment(batches):
                 norms = ranking.length_norms(segment["lengths"].values.to_numpy(), *totals)
                 offsets, documents, frequencies = _postings(segment, wanted.value)
