@@ -101,14 +101,15 @@ class SparsePasses:
             documents = self._pinned.documents.join(rows, "block", "left")
         if self._head is not None:
             self._head.unpersist()
-        shared = self._head = self._spark.sparkContext.broadcast(head)
+        # A broadcast names classes by their module, which an executor need not have installed.
+        shared = self._head = self._spark.sparkContext.broadcast(tuple(head))
         schema, k = StructType.fromDDL(columns), self._k
         arrow_schema = to_arrow_schema(schema)
 
         def visit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for vectors, tails in _with_tails(batches):
                 for some in bounded_batches([vectors], "indices", max(1, _CELLS_AT_A_TIME // k)):
-                    bags = _bags(some, [shared.value, *tails], k)
+                    bags = _bags(some, [Pairs(*shared.value), *tails], k)
                     yield record_batch(visit(some, bags, totals), arrow_schema)
 
         return documents.mapInArrow(visit_all, schema)

@@ -119,7 +119,9 @@ class TopicArchive:
         requests = materialize(asked.withColumn("request", F.monotonically_increasing_id()))
         unvisited = "CAST(array() AS array<int>) AS visited"
         waiting = requests.selectExpr("request", "weights", "double('-inf') AS floor", unvisited)
-        shared, hits = spark.sparkContext.broadcast(self.cells), [small_table(spark, [], _HITS)]
+        # A broadcast names classes by their module, which an executor need not have installed.
+        shared = spark.sparkContext.broadcast(tuple(self.cells))
+        hits = [small_table(spark, [], _HITS)]
         reach = count
         while len(self.cells.numbers):
             routed = materialize(_routed(waiting, shared, reach))
@@ -194,16 +196,16 @@ def _postings(weighted: DataFrame, k: int, first_tier: int) -> DataFrame:
     )
 
 
-def _routed(requests: DataFrame, shared: Broadcast[Cells], reach: int) -> DataFrame:
+def _routed(requests: DataFrame, shared: Broadcast[tuple], reach: int) -> DataFrame:
     """Give requests their next ``cells``, as many of the best as hold ``reach`` documents."""
     route = partial(_next_cells, shared=shared, reach=reach)
     added = "cells array<int>, visited array<int>, has_more boolean"
-    budget = max(1, _NUMBERS_AT_A_TIME // len(shared.value.numbers))
+    budget = max(1, _NUMBERS_AT_A_TIME // len(Cells(*shared.value).numbers))
     return derive_columns(requests, route, added, dropped=[], sized_by="weights", budget=budget)
 
 
-def _next_cells(requests: pa.RecordBatch, shared: Broadcast[Cells], reach: int) -> Columns:
-    cells = shared.value
+def _next_cells(requests: pa.RecordBatch, shared: Broadcast[tuple], reach: int) -> Columns:
+    cells = Cells(*shared.value)
     bounds = cells.bounds(list_values(requests["weights"]).reshape(len(requests), -1))
     visited = np.zeros(bounds.shape, bool)
     visitors = np.repeat(np.arange(len(requests)), list_lengths(requests["visited"]))
