@@ -3,15 +3,17 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import documents_of, planted_token_lists
 from tests.comparing import assert_same_rows, rows_of, table_rows
 from topicloom.functions.tokens import STOP_WORDS
+from topicloom.lda import sparse_passes
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.model import ModelError
 from topicloom.lda.persistence import load_model
-from topicloom.lda.sparse import SparseModel, SparseSettings, train_sparse
+from topicloom.lda.sparse import SparseModel, SparseSettings, _share_out, train_sparse
 from topicloom.lda.sparse_passes import SparsePasses
 from topicloom.plans.catalogue import catalogue_documents, file_new_documents
 from topicloom.queries import training
@@ -164,3 +166,22 @@ def test_five_hundred_topics_keep_the_counts_in_a_fiftieth_of_the_pairs(spark, c
         for groups in (tagged, [tag for tag, _ in tagged])
     )
     assert len(dict(tagged)) >= 15 and agreeing >= 0.6 * together
+
+
+@pytest.mark.parametrize("n_dense", [30, 10], ids=["all common", "some rare"])
+def test_a_common_terms_pairs_leave_a_task_once(monkeypatch, n_dense):
+    chance, k = np.random.default_rng(0), SETTINGS.k
+    pairs = sparse_passes.Pairs(*np.divmod(np.arange(30 * k), k), chance.random(30 * k))
+    vectors = pa.record_batch({"indices": [np.unique(chance.choice(30, 9)) for _ in range(50)]})
+
+    def sent(batches):
+        pieces = sparse_passes._pieces(batches, [pairs], np.asarray, 30, k)
+        columns = zip(*(found.values() for found in _share_out(pieces, SETTINGS)))
+        term_ids, topics, masses = map(np.concatenate, columns)
+        return term_ids * k + topics, masses
+
+    expected = np.bincount(*sent([vectors]))
+    monkeypatch.setattr(sparse_passes, "_DENSE_CELLS", n_dense * k)
+    keys, masses = sent([vectors] * 20)
+    assert np.bincount(keys)[: n_dense * k].max() == 1
+    np.testing.assert_allclose(np.bincount(keys, masses), 20 * expected)

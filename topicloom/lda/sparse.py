@@ -8,6 +8,7 @@ topic are the whole state; documents carry nothing from one iteration to the nex
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -22,11 +23,11 @@ from topicloom.lda.bags import Bags, Stack
 from topicloom.lda.corpus import Corpus, require_terms, store_vectors
 from topicloom.lda.model import ModelError
 from topicloom.lda.persistence import model_versions
-from topicloom.lda.sparse_passes import SparsePasses
+from topicloom.lda.sparse_passes import Pieces, SparsePasses
 from topicloom.lda.updates import normalized
 from topicloom.operators.ordering import number_rows, top_per_group
 from topicloom.operators.vocabulary import vectorize
-from topicloom.runtime.batches import Columns, list_values
+from topicloom.runtime.batches import Columns
 from topicloom.runtime.storage import materialize
 
 _CHOOSING_STEPS = 3
@@ -120,13 +121,14 @@ def train_sparse(
         raise ModelError("the model to start from was trained on another corpus")
     documents = corpus.vectors.where("size(indices) > 0")
     n_docs, n_words = documents.count(), corpus.vocabulary.agg(F.sum("n")).first()[0]
-    share_out = partial(_share_out, settings=settings, n_docs=n_docs, n_words=n_words)
+    weigh = partial(_probabilities, settings=settings, n_docs=n_docs, n_words=n_words)
+    share_out, per_entry = partial(_share_out, settings=settings), settings.topics_per_document + 1
     pairs = start.pairs if start else _seeds(corpus, documents, n_docs, settings)
     done = start.iterations_run if start else 0
     # One more column holds what the seeds leave of each term's count; no document is given to it.
-    with SparsePasses(corpus, settings.k + 1, settings.topics_per_document + 1) as passes:
+    with SparsePasses(corpus, settings.k + 1, per_entry, settings.iterations) as passes:
         while done < settings.iterations:
-            shared = passes.sweep(pairs, share_out, "term_id int, topic int, mass double")
+            shared = passes.sweep(pairs, weigh, share_out, "term_id int, topic int, mass double")
             summed = shared.groupBy("term_id", "topic").agg(F.sum("mass").alias("mass"))
             pairs, done = materialize(summed), done + 1
             if checkpoint_folder and done % settings.checkpoint_interval == 0:
@@ -157,7 +159,8 @@ def tag_new_documents(documents: DataFrame, model: SparseModel) -> DataFrame:
 def _tags(corpus: Corpus, model: SparseModel) -> DataFrame:
     columns = "doc_id bigint, n_known int, topic int, share double"
     with SparsePasses(corpus, model.settings.k, model.settings.topics_per_document) as passes:
-        return materialize(passes.sweep(model.pairs, _tag, columns))
+        tags = passes.sweep(model.pairs, lambda masses, totals: normalized(masses), _tag, columns)
+        return materialize(tags)
 
 
 def _seeds(
@@ -181,52 +184,81 @@ def _terms(corpus: Corpus, pairs: DataFrame) -> DataFrame:
     return listed.selectExpr("term_id", "term", "n", "cells.topic topics", "cells.mass masses")
 
 
-def _share_out(
-    documents: pa.RecordBatch,
-    bags: Bags,
-    totals: np.ndarray,
-    settings: SparseSettings,
-    n_docs: int,
-    n_words: float,
-) -> Columns:
-    """The pairs that some documents give their words to, summed over those documents."""
+def _probabilities(
+    masses: np.ndarray, totals: np.ndarray, settings: SparseSettings, n_docs: int, n_words: float
+) -> np.ndarray:
+    """Some terms' probabilities under each topic, smoothed with the corpus's own."""
     k, smoothing = settings.k, settings.background / n_docs
-    term_counts = bags.head.sum(axis=1, keepdims=True)
-    smoothed = bags.head[:, :k] + smoothing * term_counts
-    term_ids, keys, masses = list_values(documents["indices"]).astype(np.int64), [], []
-    for stack in bags._replace(head=smoothed / (totals[:k] + smoothing * n_words)).stacks():
-        topics, shares = _posteriors(stack, settings)
-        document, entry, choice = np.nonzero(shares)
-        keys.append(term_ids[stack.entries[document, entry]] * k + topics[document, choice])
-        masses.append(shares[document, entry, choice])
-    pairs, places = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(places, np.concatenate(masses))
-    return {"term_id": pairs // k, "topic": pairs % k, "mass": sums}
-
-
-def _posteriors(stack: Stack, settings: SparseSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The topics that each document keeps, and every entry's count divided among them."""
-    counts = np.ones((len(stack.documents), settings.k))
-    for _ in range(_CHOOSING_STEPS):
-        counts = stack.topic_counts(counts)
-    by_count = np.argsort(-counts.round(RANKING_DECIMALS), kind="stable")
-    topics = by_count[:, : settings.topics_per_document]
-    kept = stack._replace(weights=np.take_along_axis(stack.weights, topics[:, None, :], axis=2))
-    counts = np.take_along_axis(counts, topics, axis=1)
-    for _ in range(_SHARING_STEPS):
-        counts = kept.topic_counts(counts + settings.alpha)
-    shares = kept.weights * (counts + settings.alpha)[:, None, :]
-    shares[shares < settings.least_share * shares.max(axis=2, keepdims=True)] = 0
-    return topics, shares / shares.sum(axis=2, keepdims=True) * stack.counts[:, :, None]
-
-
-def _tag(documents: pa.RecordBatch, bags: Bags, _: np.ndarray) -> Columns:
+    smoothed = masses[:, :k] + smoothing * masses.sum(axis=1, keepdims=True)
+    return smoothed / (totals[:k] + smoothing * n_words)
+
+
+def _share_out(pieces: Pieces, settings: SparseSettings) -> Iterator[Columns]:
+    """The pairs that a task's documents give their words to. A common term's leave it once."""
+    k, common = settings.k, np.zeros(0)
+    for _, bags in pieces:
+        if not len(common):
+            common = np.zeros(len(bags.head) * k)
+        keys, masses = _posteriors(bags, settings)
+        is_common = keys < len(common)
+        np.add.at(common, keys[is_common], masses[is_common])
+        pairs, places = np.unique(keys[~is_common], return_inverse=True)
+        sums = np.bincount(places, masses[~is_common])
+        yield {"term_id": pairs // k, "topic": pairs % k, "mass": sums}
+    pairs = np.flatnonzero(common)
+    yield {"term_id": pairs // k, "topic": pairs % k, "mass": common[pairs]}
+
+
+def _posteriors(bags: Bags, settings: SparseSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Every entry's count divided among its document's topics, by ``term_id * k + topic``."""
+    topics, first_counts, narrowed = _narrowed(bags, settings)
+    term_ids, keys, masses = bags.term_ids, [], []
+    for stack in narrowed.stacks():
+        counts = first_counts[stack.documents]
+        for _ in range(_SHARING_STEPS):
+            counts = stack.topic_counts(counts + settings.alpha)
+        shares = stack.weights * (counts + settings.alpha)[:, None, :]
+        shares = np.ascontiguousarray(shares.transpose(2, 0, 1))
+        shares[shares < settings.least_share * shares.max(axis=0)] = 0
+        shares = shares / shares.sum(axis=0) * stack.counts
+        pairs = term_ids[stack.entries] * settings.k + topics[stack.documents].T[:, :, None]
+        given = np.flatnonzero(shares)
+        keys.append(pairs.take(given))
+        masses.append(shares.take(given))
+    return np.concatenate(keys), np.concatenate(masses)
+
+
+def _narrowed(bags: Bags, settings: SparseSettings) -> tuple[np.ndarray, np.ndarray, Bags]:
+    """The topics that each document keeps, its counts of them, and bags with only their weights."""
+
+    def likeliest(stack: Stack) -> Columns:
+        counts = np.ones((len(stack.documents), settings.k))
+        for _ in range(_CHOOSING_STEPS):
+            counts = stack.topic_counts(counts)
+        ranked, rows = counts.round(RANKING_DECIMALS), np.arange(len(counts))
+        topics = np.empty((len(counts), min(settings.k, settings.topics_per_document)), int)
+        for choice in topics.T:
+            choice[:] = ranked.argmax(axis=1)
+            ranked[rows, choice] = -1
+        return {"topics": topics, "counts": counts[rows[:, None], topics]}
+
+    kept = bags.per_document(likeliest)
+    topics = kept["topics"].astype(int)
+    slots, by_entry = bags.slots[:, None], np.repeat(topics, np.diff(bags.offsets), axis=0)
+    weights = bags.head[np.minimum(slots, len(bags.head) - 1), by_entry]
+    if bags.tail is not None:
+        rare = bags.slots >= len(bags.head)
+        weights[rare] = bags.tail[slots[rare] - len(bags.head), by_entry[rare]]
+    return topics, kept["counts"], Bags(bags.offsets, np.arange(len(weights)), bags.counts, weights)
+
+
+def _tag(pieces: Pieces) -> Iterator[Columns]:
     def heaviest(stack: Stack) -> Columns:
         held = (stack.filled[:, None, :] @ stack.weights)[:, 0, :]
         topics = held.round(RANKING_DECIMALS).argmax(axis=1)
         return {"topic": topics, "share": held.max(axis=1) / stack.filled.sum(axis=1)}
 
-    tags = bags._replace(head=normalized(bags.head)).per_document(heaviest)
-    n_known = np.diff(bags.offsets)
-    own = {name: pa.array(values, mask=n_known == 0) for name, values in tags.items()}
-    return {"doc_id": documents["doc_id"], "n_known": n_known, **own}
+    for documents, bags in pieces:
+        tags, n_known = bags.per_document(heaviest), np.diff(bags.offsets)
+        own = {name: pa.array(values, mask=n_known == 0) for name, values in tags.items()}
+        yield {"doc_id": documents["doc_id"], "n_known": n_known, **own}

@@ -2,13 +2,15 @@
 
 As many of the commonest terms as the broadcast limit allows go to every task. Their pairs are
 counted anew in each pass, so the sparser the matrix is, the more terms that is. The pairs of the
-other terms are joined to blocks of documents, which are cached once and stay in place.
+other terms are joined to parts of the corpus, which are cached once and stay in place. A term's
+pairs are copied once per part that holds it, so the parts are few and large: about one per core.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicloom.lda.bags import TAIL_ROWS, Bags
-from topicloom.lda.blocks import PinnedBlocks
+from topicloom.lda.bags import Bags, Weigh
 from topicloom.lda.corpus import Corpus
 from topicloom.runtime.batches import (
     Columns,
@@ -30,15 +31,18 @@ from topicloom.runtime.batches import (
     record_batch,
     spread,
 )
-from topicloom.runtime.limits import broadcast_bytes
-from topicloom.runtime.storage import materialize
+from topicloom.runtime.limits import broadcast_bytes, driver_bytes
 
-# Sees some documents, their bags with the masses of their terms, and every topic's total mass.
-Visit = Callable[[pa.RecordBatch, Bags, np.ndarray], Columns]
+# A task's documents, a few at a time, with their bags. All those bags have the same head.
+Pieces = Iterable[tuple[pa.RecordBatch, Bags]]
+Visit = Callable[[Pieces], Iterable[Columns]]
 
 _PAIR_BYTES = 16
 _CELLS_AT_A_TIME = 1 << 22
-_BLOCK_ENTRIES = 1 << 16
+_ENTRIES_AT_A_TIME = 1 << 17
+_DENSE_CELLS = 1 << 23
+_ROWS_AT_A_TIME = 1024
+_PART_ENTRIES = 1 << 24
 _HEAD_STEPS = 4096
 
 
@@ -54,8 +58,17 @@ class Pairs(NamedTuple):
         order = np.argsort(np.asarray(columns[0]), kind="stable")
         return cls(*(np.asarray(column)[order] for column in columns))
 
+    @classmethod
+    def of_lists(cls, terms: pa.Table) -> Pairs:
+        """From one row per ``term_id``, with its ``topics`` and ``masses``."""
+        terms = terms.sort_by("term_id")
+        term_ids = np.repeat(terms["term_id"].to_numpy(), list_lengths(terms["topics"]))
+        return cls(term_ids, list_values(terms["topics"]), list_values(terms["masses"]))
+
     def fill(self, rows: np.ndarray, wanted: np.ndarray) -> None:
         """Write the masses of the ``wanted`` terms into their dense ``rows``."""
+        # Searching for ids of a wider type would copy all pairs' ids first.
+        wanted = wanted.astype(self.term_ids.dtype)
         starts = np.searchsorted(self.term_ids, wanted)
         lengths = np.searchsorted(self.term_ids, wanted, "right") - starts
         owners = np.repeat(np.arange(len(wanted)), lengths)
@@ -66,17 +79,19 @@ class Pairs(NamedTuple):
 class SparsePasses:
     """A corpus readied for many passes, for ``k`` topics and at most ``per_entry`` to a word.
 
-    Use it in a ``with`` block, which frees what it has cached at its end.
+    The more ``passes`` are planned, the fewer pairs each may send through the driver. Use it in a
+    ``with`` block, which frees what it has cached at its end.
     """
 
-    def __init__(self, corpus: Corpus, k: int, per_entry: int):
+    def __init__(self, corpus: Corpus, k: int, per_entry: int, passes: int = 1):
         self._spark, self._k, self._width = corpus.vectors.sparkSession, k, corpus.width
-        self._capacity = broadcast_bytes(self._spark) // _PAIR_BYTES
+        room = min(broadcast_bytes(self._spark), driver_bytes(self._spark) // passes)
+        self._capacity = room // _PAIR_BYTES
         self._certain_head = self._always_fitting(corpus.vocabulary, per_entry)
         kept = [name for name in ("doc_id", "indices", "counts") if name in corpus.vectors.columns]
-        self._vectors, self._pinned, self._head = corpus.vectors.select(*kept), None, None
+        self._vectors, self._routes, self._head = corpus.vectors.select(*kept), None, None
         if self._certain_head < corpus.width:
-            self._pinned = self._pin(corpus.n_entries)
+            self._deal_into_parts(corpus.n_entries)
         else:
             self._vectors = spread(self._vectors, "doc_id").persist()
 
@@ -84,39 +99,57 @@ class SparsePasses:
         return self
 
     def __exit__(self, *_: object) -> None:
+        if self._routes is not None:
+            self._routes.unpersist()
         self._vectors.unpersist()
-        if self._pinned:
-            self._pinned.release()
 
-    def sweep(self, pairs: DataFrame, visit: Visit, columns: str) -> DataFrame:
-        """What ``visit`` makes of all documents under the stored ``pairs``, as ``columns``."""
+    def sweep(
+        self, pairs: DataFrame, weigh: Callable[..., np.ndarray], visit: Visit, columns: str
+    ) -> DataFrame:
+        """What ``visit`` makes of all documents under the stored ``pairs``, as ``columns``.
+
+        ``weigh`` turns dense rows of masses, and the topics' ``totals``, into the bags' weights.
+        """
         pairs, head_size = pairs.select("term_id", "topic", "mass"), self.head_size(pairs)
         head = Pairs.of(*pairs.where(F.col("term_id") < head_size).toArrow().columns)
-        totals, documents = np.bincount(head.topics, head.masses, self._k), self._vectors
-        if self._pinned:
-            tail = pairs.where(F.col("term_id") >= head_size)
+        tail = pairs.where(F.col("term_id") >= head_size)
+        totals = np.bincount(head.topics, head.masses, self._k)
+        if head_size < self._width:
             sums = tail.groupBy("topic").sum("mass").toArrow()
             totals = totals + np.bincount(*map(np.asarray, sums.columns), self._k)
-            rows = self._pinned.tail_rows(tail.withColumn("mass", F.struct("topic", "mass")))
-            documents = self._pinned.documents.join(rows, "block", "left")
         if self._head is not None:
             self._head.unpersist()
         # A broadcast names classes by their module, which an executor need not have installed.
         shared = self._head = self._spark.sparkContext.broadcast(tuple(head))
-        schema, k = StructType.fromDDL(columns), self._k
+        schema = StructType.fromDDL(columns)
         arrow_schema = to_arrow_schema(schema)
-
-        def visit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for vectors, tails in _with_tails(batches):
-                for some in bounded_batches([vectors], "indices", max(1, _CELLS_AT_A_TIME // k)):
-                    bags = _bags(some, [Pairs(*shared.value), *tails], k)
-                    yield record_batch(visit(some, bags, totals), arrow_schema)
-
-        return documents.mapInArrow(visit_all, schema)
+        read = partial(_pieces, weigh=partial(weigh, totals=totals), width=self._width, k=self._k)
+
+        def visit_all(batches: Iterable[pa.RecordBatch], *own: Pairs) -> Iterator[pa.RecordBatch]:
+            for found in visit(read(batches, [Pairs(*shared.value), *own])):
+                yield record_batch(found, arrow_schema)
+
+        def visit_part(documents: pa.Table, terms: pa.Table) -> pa.Table:
+            visited = visit_all(documents.to_batches(), Pairs.of_lists(terms))
+            return pa.Table.from_batches(visited, arrow_schema)
+
+        if head_size == self._width:
+            return self._vectors.mapInArrow(visit_all, schema)
+        terms = self.routed(tail).groupBy("holder")
+        return self._vectors.groupBy("part").cogroup(terms).applyInArrow(visit_part, schema)
+
+    def routed(self, pairs: DataFrame) -> DataFrame:
+        """``(term_id, holder, topics, masses)`` for every part that holds one of these terms."""
+        cells = F.collect_list(F.struct("topic", "mass")).alias("cells")
+        listed = pairs.repartition("term_id").groupBy("term_id").agg(cells)
+        terms = listed.selectExpr("term_id", "cells.topic AS topics", "cells.mass AS masses")
+        # Row counts say little about the size of such lists, so they must not be broadcast.
+        joined = self._routes.join(terms.hint("merge"), "term_id")
+        return joined.repartitionById(self._parts, "holder")
 
     def head_size(self, pairs: DataFrame) -> int:
         """How many of the first terms have so few ``pairs`` that those may be broadcast."""
-        if not self._pinned:
+        if self._routes is None:
             return self._width
         step = max(1, self._capacity // _HEAD_STEPS)
         first = pairs.where(F.col("term_id") < step * _HEAD_STEPS)
@@ -135,37 +168,46 @@ class SparsePasses:
             size, room = size + n_terms, room - n_pairs * n_terms
         return size
 
-    def _pin(self, n_entries: int) -> PinnedBlocks:
+    def _deal_into_parts(self, n_entries: int) -> None:
+        """Cache the documents by ``part``, and which part is a ``holder`` of which rarer term."""
         cores = self._spark.sparkContext.defaultParallelism
-        tasks = max(self._vectors.rdd.getNumPartitions(), cores)
-        block = F.pmod(F.xxhash64("doc_id"), max(tasks, math.ceil(n_entries / _BLOCK_ENTRIES)))
-        used = F.array_distinct(F.flatten("documents.indices"))
-        blocks = (
-            self._vectors.groupBy(block.alias("block"))
-            .agg(F.collect_list(F.struct(*self._vectors.columns)).alias("documents"))
-            .withColumn("indices", F.filter(used, lambda term_id: term_id >= self._certain_head))
-        )
-        return PinnedBlocks(materialize(blocks), tasks)
-
-
-def _with_tails(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Pairs]]]:
-    """Batches of vectors as they are, or each block's vectors with the pairs joined to it."""
-    for batch in batches:
-        if TAIL_ROWS not in batch.schema.names:
-            yield batch, []
-            continue
-        for row in range(len(batch)):
-            block = batch.slice(row, 1)
-            term_ids, cells = block[TAIL_ROWS].flatten().flatten()
-            vectors = pa.RecordBatch.from_struct_array(block["documents"].flatten())
-            yield vectors, [Pairs.of(term_ids, *cells.flatten())]
-
-
-def _bags(vectors: pa.RecordBatch, sources: Iterable[Pairs], k: int) -> Bags:
-    """Bags whose only dense rows are those of their own terms."""
-    wanted, slots = np.unique(list_values(vectors["indices"]), return_inverse=True)
-    rows, weighted = np.zeros((len(wanted), k)), "counts" in vectors.schema.names
-    for pairs in sources:
-        pairs.fill(rows, wanted)
-    counts = list_values(vectors["counts"]).astype(float) if weighted else np.ones(len(slots))
-    return Bags(offsets_of(list_lengths(vectors["indices"])), slots, counts, rows)
+        self._parts = cores * max(1, math.ceil(n_entries / (cores * _PART_ENTRIES)))
+        part = F.pmod(F.xxhash64("doc_id"), self._parts).cast("int")
+        dealt = self._vectors.withColumn("part", part).repartitionById(self._parts, "part")
+        self._vectors = dealt.persist()
+        held = self._vectors.selectExpr("part AS holder", "explode(indices) AS term_id")
+        routes = held.where(F.col("term_id") >= self._certain_head).distinct()
+        self._routes = routes.repartition("term_id").sortWithinPartitions("term_id").persist()
+        # Spark plans with a cache's partitioning only once the cache is filled.
+        for cached in (self._vectors, self._routes):
+            cached.count()
+
+
+def _pieces(
+    batches: Iterable[pa.RecordBatch], sources: Sequence[Pairs], weigh: Weigh, width: int, k: int
+) -> Pieces:
+    """The commonest terms get their dense rows once, and the others piece by piece."""
+    head = _weights(np.arange(min(width, max(1, _DENSE_CELLS // k))), sources, weigh, k)
+    for batch in bounded_batches(batches, "indices", _ENTRIES_AT_A_TIME):
+        rare_before = offsets_of(list_values(batch["indices"]) >= len(head))
+        n_rare = np.diff(rare_before[offsets_of(list_lengths(batch["indices"]))])
+        sized = batch.append_column("n_rare", pa.array(n_rare))
+        for vectors in bounded_batches([sized], "n_rare", max(1, _CELLS_AT_A_TIME // k)):
+            slots = list_values(vectors["indices"]).astype(np.intp)
+            rare, weighted = slots >= len(head), "counts" in vectors.schema.names
+            tail_ids, places = np.unique(slots[rare], return_inverse=True)
+            slots[rare] = len(head) + places
+            tail = _weights(tail_ids, sources, weigh, k) if len(tail_ids) else None
+            counts = list_values(vectors["counts"]) if weighted else np.ones(len(slots))
+            offsets = offsets_of(list_lengths(vectors["indices"]))
+            yield vectors, Bags(offsets, slots, counts.astype(float), head, tail_ids, tail)
+
+
+def _weights(term_ids: np.ndarray, sources: Sequence[Pairs], weigh: Weigh, k: int) -> np.ndarray:
+    weights = []
+    for wanted in np.array_split(term_ids, 1 + len(term_ids) // _ROWS_AT_A_TIME):
+        masses = np.zeros((len(wanted), k))
+        for pairs in sources:
+            pairs.fill(masses, wanted)
+        weights.append(weigh(masses))
+    return np.concatenate(weights)
