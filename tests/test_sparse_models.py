@@ -185,3 +185,13 @@ def test_a_common_terms_pairs_leave_a_task_once(monkeypatch, n_dense):
     keys, masses = sent([vectors] * 20)
     assert np.bincount(keys)[: n_dense * k].max() == 1
     np.testing.assert_allclose(np.bincount(keys, masses), 20 * expected)
+
+
+def test_a_terms_pairs_are_copied_once_per_core_and_never_gathered_in_one_row(spark, configured):
+    vectors = spark.range(8000).selectExpr("id AS doc_id", "sequence(0, 99) AS indices")
+    vocabulary = spark.range(100).selectExpr("int(id) AS term_id", "string(id) AS term", "8000 n")
+    pairs = vocabulary.selectExpr("term_id", "explode(sequence(0, 11)) AS topic", "1D AS mass")
+    with configured({BROADCAST_BYTES: "0"}):
+        with SparsePasses(Corpus(vectors, vocabulary, 100, 800_000), 12, 2) as passes:
+            sizes = [len(row.masses) for row in passes.routed(pairs).collect()]
+    assert sizes == [12] * 100 * spark.sparkContext.defaultParallelism
