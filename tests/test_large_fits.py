@@ -60,6 +60,19 @@ def test_a_large_fit_has_the_same_masses_notes_and_documents(corpus, short_fit,
     np.testing.assert_allclose(counts, expected)
 
 
+def test_large_groups_get_the_models_that_one_task_gives_them(spark, configured, on_executors):
+    rows = [(n, ["a", "b", None][n % 3], tokens) for n, tokens in enumerate(LISTS)]
+    documents = small_table(spark, rows, "doc_id bigint, source string, tokens array<string>")
+
+    def masses():
+        fitted = train_per_group(documents, "source", LdaSettings(k=2, iterations=3))
+        return [row.mass for row in fitted.orderBy("source", "term").collect()]
+
+    expected = masses()
+    with configured({GROUP_ENTRIES: "1"}):
+        np.testing.assert_allclose(on_executors(masses), expected)
+
+
 def test_a_large_fit_survives_lost_executors_and_leaves_no_cache(spark, corpus, short_fit):
     cached = spark.sparkContext._jsc.getPersistentRDDs
     before = set(cached())

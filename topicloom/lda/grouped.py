@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from topicloom.functions.tokens import distinct_tokens
 from topicloom.lda.bags import Bags
 from topicloom.lda.corpus import Corpus
-from topicloom.lda.em import GROUP, EmRule, EmRun
-from topicloom.lda.matrix import TermMatrix
+from topicloom.lda.em import GROUP, EmRule
+from topicloom.lda.exchange import run_type
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM, LdaSettings
 from topicloom.lda.sums import TermSums
@@ -126,8 +126,9 @@ def _train_in_passes(documents: DataFrame, settings: LdaSettings) -> DataFrame:
 
     terms, added = corpus.vocabulary.select("term_id", own_term, "n"), "mass array<double>"
     masses = derive_columns(terms, start, added, dropped=[], sized_by="term", budget=1 << 16)
-    matrix = TermMatrix.from_table(masses, corpus.width, settings.k)
-    with EmRun([settings], corpus.vocabulary, matrix, corpus.vectors, group_widths=widths) as run:
+    kind = run_type([settings], corpus.width, corpus.vectors)
+    matrix = kind.starting_matrix(masses, corpus.width, settings.k)
+    with kind([settings], corpus.vocabulary, matrix, corpus.vectors, group_widths=widths) as run:
         (model,) = finish(run)
     return model.terms.select(number, own_term, "n", "mass")
 
