@@ -8,6 +8,7 @@ from pytest import approx
 
 from tests.building import column_of, documents_of, planted_token_lists
 from tests.test_training import SHORT, assert_same_masses, lose_executor_state
+from topicloom.lda import training
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.em import EmRun
 from topicloom.lda.exchange import ExchangingRun, run_type
@@ -100,3 +101,13 @@ def test_a_large_model_adapts_to_documents_that_lack_most_terms(spark, short_fit
     model, curve = on_executors(train_until_converged, short_fit, documents, 0, 1)
     assert_same_masses(model, expected)
     assert [point[1] for point in curve] == approx([point[1] for point in expected_curve])
+
+
+def assert_same_together(corpus, on_executors, *changes):
+    fits = [replace(SHORT, iterations=2, **change) for change in changes]
+    for model, fit in zip(on_executors(training.train_together, corpus, fits), fits, strict=True):
+        assert_same_masses(model, training.train_together(corpus, [fit])[0])
+
+
+def test_large_fits_of_several_topic_counts_share_their_passes(corpus, on_executors):
+    assert_same_together(corpus, on_executors, {"k": 2, "alpha": 2.0}, {"k": 4, "alpha": 2.0})
