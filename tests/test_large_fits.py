@@ -111,3 +111,13 @@ def assert_same_together(corpus, on_executors, *changes):
 
 def test_large_fits_of_several_topic_counts_share_their_passes(corpus, on_executors):
     assert_same_together(corpus, on_executors, {"k": 2, "alpha": 2.0}, {"k": 4, "alpha": 2.0})
+
+
+def test_a_large_group_stays_on_the_executors_beside_small_ones(spark, configured, on_executors):
+    rows = [(n, "large" if n > 1 else "small", tokens) for n, tokens in enumerate(LISTS)]
+    documents = small_table(spark, rows, "doc_id bigint, source string, tokens array<string>")
+    with configured({GROUP_ENTRIES: "100"}):
+        fitted = on_executors(train_per_group, documents, "source", LdaSettings(2, iterations=1))
+    found = {(row.source, row.term): sum(row.mass) for row in fitted.collect()}
+    held = [(source, term) for _, source, tokens in rows for term in set(tokens)]
+    assert found == approx({pair: held.count(pair) for pair in held})
