@@ -121,3 +121,15 @@ def test_a_large_group_stays_on_the_executors_beside_small_ones(spark, configure
     found = {(row.source, row.term): sum(row.mass) for row in fitted.collect()}
     held = [(source, term) for _, source, tokens in rows for term in set(tokens)]
     assert found == approx({pair: held.count(pair) for pair in held})
+
+
+def test_a_large_matrix_beyond_the_broadcast_limit_is_not_joined_to_blocks(
+    corpus, configured, on_executors, monkeypatch
+):
+    fits = [replace(SHORT, iterations=1, seed=seed) for seed in (0, 1)]
+    expected = training.train_together(corpus, fits)
+    monkeypatch.delattr("topicloom.lda.em.PinnedBlocks")
+    with configured({"spark.topicloom.broadcastBytes": "500"}):
+        for model, other in zip(on_executors(training.train_together, corpus, fits), expected):
+            assert 0 < model.matrix.head.nbytes <= 500
+            assert_same_masses(model, other)
