@@ -133,3 +133,7 @@ def test_a_large_matrix_beyond_the_broadcast_limit_is_not_joined_to_blocks(
         for model, other in zip(on_executors(training.train_together, corpus, fits), expected):
             assert 0 < model.matrix.head.nbytes <= 500
             assert_same_masses(model, other)
+
+
+def test_large_fits_of_several_priors_share_their_passes(corpus, on_executors):
+    assert_same_together(corpus, on_executors, {"alpha": 1.5, "beta": 1.01}, {"alpha": 6.0})
