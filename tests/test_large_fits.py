@@ -137,3 +137,8 @@ def test_a_large_matrix_beyond_the_broadcast_limit_is_not_joined_to_blocks(
 
 def test_large_fits_of_several_priors_share_their_passes(corpus, on_executors):
     assert_same_together(corpus, on_executors, {"alpha": 1.5, "beta": 1.01}, {"alpha": 6.0})
+
+
+def test_a_large_fit_keeps_the_analysis_of_its_corpus(corpus, on_executors):
+    analysed, fits = replace(corpus, analyzer=object()), [replace(SHORT, iterations=1)]
+    assert on_executors(training.train_together, analysed, fits)[0].analyzer is analysed.analyzer
