@@ -142,3 +142,9 @@ def test_large_fits_of_several_priors_share_their_passes(corpus, on_executors):
 def test_a_large_fit_keeps_the_analysis_of_its_corpus(corpus, on_executors):
     analysed, fits = replace(corpus, analyzer=object()), [replace(SHORT, iterations=1)]
     assert on_executors(training.train_together, analysed, fits)[0].analyzer is analysed.analyzer
+
+
+def test_the_limit_counts_every_tasks_copy_of_the_matrix(spark):
+    fits, n_terms = [LdaSettings(iterations=50)], 20_000
+    assert run_type(fits, n_terms, spark.range(24, numPartitions=1)) is EmRun
+    assert run_type(fits, n_terms, spark.range(24, numPartitions=24)) is ExchangingRun
