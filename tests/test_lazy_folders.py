@@ -14,7 +14,7 @@ from topicloom.plans.training_jobs import analyze_folder
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.versions import current_table
 from topicloom.sources import folders, listing, text_files
-from topicloom.sources.charsets import import_corpus
+from topicloom.sources.charsets import decode_files, import_corpus
 from topicloom.sources.folders import Folder
 from topicloom.sources.mirror import FolderMirror
 from topicloom.sources.patterns import PathPatterns
@@ -227,3 +227,10 @@ def test_a_mirror_follows_a_part_of_a_folder_by_its_inventory_and_charsets(spark
     changes = mirror.sync(Folder(root, ["UTF-8", "GB18030"], inventory, ["a/*"]))
     assert changes.collect() == [(0, "a/x", "revised", "GB18030", "数据")]
     assert sorted(row.text for row in mirror.files().collect()) == ["y", "数据"]
+
+
+def test_one_python_worker_reads_and_decodes_a_file(spark, tmp_path):
+    decoded = decode_files(spark, Folder(write_files(tmp_path, WANTED)))
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1
+    assert [(row.path, row.text.encode()) for row in decoded.collect()] == sorted(WANTED.items())
