@@ -15,6 +15,7 @@ from topicloom.lda.exchange import ExchangingRun, run_type
 from topicloom.lda.grouped import train_per_group
 from topicloom.lda.settings import LdaSettings
 from topicloom.lda.training import finish, resume, train, train_until_converged
+from topicloom.plans.retraining import retrain_keeping_numbers
 from topicloom.runtime.batches import small_table
 from topicloom.runtime.limits import DRIVER_BYTES, GROUP_ENTRIES
 
@@ -148,3 +149,9 @@ def test_the_limit_counts_every_tasks_copy_of_the_matrix(spark):
     fits, n_terms = [LdaSettings(iterations=50)], 20_000
     assert run_type(fits, n_terms, spark.range(24, numPartitions=1)) is EmRun
     assert run_type(fits, n_terms, spark.range(24, numPartitions=24)) is ExchangingRun
+
+
+def test_a_large_successor_keeps_the_topic_numbers(corpus, short_fit, on_executors, tmp_path):
+    expected = retrain_keeping_numbers(short_fit, corpus, f"{tmp_path}/small", 2)
+    model = on_executors(retrain_keeping_numbers, short_fit, corpus, f"{tmp_path}/large", 2)
+    assert_same_masses(model, expected)
