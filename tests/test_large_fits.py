@@ -155,3 +155,12 @@ def test_a_large_successor_keeps_the_topic_numbers(corpus, short_fit, on_executo
     expected = retrain_keeping_numbers(short_fit, corpus, f"{tmp_path}/small", 2)
     model = on_executors(retrain_keeping_numbers, short_fit, corpus, f"{tmp_path}/large", 2)
     assert_same_masses(model, expected)
+
+
+def test_a_term_that_one_part_holds_is_never_shuffled_again(corpus):
+    names = {row.term_id for row in corpus.vocabulary.where("term LIKE 'name%'").collect()}
+    with ExchangingRun.from_random(corpus, [SHORT]) as run:
+        run.step()
+        sent = [(part, term) for part, (_, terms, _) in run._answers().collect() for term in terms]
+    assert sent and len(set(sent)) == len(sent)
+    assert names and not names & {term for _, term in sent}
