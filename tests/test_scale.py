@@ -11,6 +11,7 @@ from topicloom.lda.decay import DecayingMatrix
 from topicloom.lda.inference import infer_mixtures
 from topicloom.lda.matrix import TermMatrix, masses_by_id
 from topicloom.operators.joins import lookup_join
+from topicloom.operators.lexicon_tuning import user_dictionary_impact
 from topicloom.operators.ordering import number_rows, top_per_group
 from topicloom.operators.terms import doc_term_counts, term_counts
 from topicloom.operators.topics import top_terms
@@ -141,3 +142,13 @@ def test_vectors_are_the_same_if_only_common_terms_are_broadcast(spark, configur
     for limit in ("0", "500"):
         with configured({BROADCAST_BYTES: limit}):
             assert sorted(vectorize(documents, vocabulary, binary).collect()) == expected
+
+
+def test_comparing_dictionaries_needs_one_python_worker_per_task(spark, odd_dir):
+    def chained(node):
+        below = [chained(node.children().apply(n)) for n in range(node.children().size())]
+        return (node.nodeName() == "MapInArrow") + max(below, default=0)
+
+    tables = Tables(spark, odd_dir)
+    impact = user_dictionary_impact(tables.texts(), tables.lexicon)
+    assert chained(impact._jdf.queryExecution().optimizedPlan()) == 1

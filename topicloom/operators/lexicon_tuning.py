@@ -34,12 +34,12 @@ def stop_list_impact(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def user_dictionary_impact(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The terms whose number of occurrences changes when the user words join the dictionary."""
-    before = segment(documents.selectExpr("doc_id", "text", "text AS uncut"), lexicon.words(MAIN))
-    again = before.selectExpr("doc_id", "tokens AS before", "uncut AS text")
-    both = segment(again, lexicon.words(MAIN, USER))
-    readings = both.selectExpr("stack(2, false, before, true, tokens) AS (after, tokens)")
+    # Reading the texts twice spares each task a second Python worker that carries the first's cut.
+    texts = documents.select("doc_id", "text")
+    before = segment(texts, lexicon.words(MAIN)).withColumn("after", F.lit(False))
+    after = segment(texts, lexicon.words(MAIN, USER)).withColumn("after", F.lit(True))
     counts = (
-        explode_terms(readings, "tokens", "after")
+        explode_terms(before.unionByName(after), "tokens", "after")
         .groupBy("term")
         .agg(F.count_if(~F.col("after")).alias("n_before"), F.count_if("after").alias("n_after"))
         .where("n_before != n_after")
