@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.building import column_of, documents_of, lexicon_of, texts_of
 from tests.comparing import rows_of, shuffled_columns, table_rows
 from topicloom.functions.tokens import STOP_WORDS
+from topicloom.operators import segmentation
 from topicloom.operators.analysis import Analyzer, drop_listed_words, merge_quantities
 from topicloom.operators.cutting import cut_cheapest, cut_longest, index_words
 from topicloom.operators.segmentation import segment, segment_by_context
@@ -149,3 +150,17 @@ def test_resolving_ambiguity_loses_no_character(spark, data_dir):
         return {r["doc_id"]: regex.sub("[-.,@_&+#']", "", "".join(r["tokens"])) for r in rows}
 
     assert letters(text.segment_resolving_ambiguity) == letters(text.segment_text)
+
+
+def test_a_large_dictionary_meets_no_more_text_at_a_time(spark, monkeypatch):
+    words = [f"数{chr(code)}" for code in range(0x4E00, 0x6E00)]
+    monkeypatch.setattr(segmentation, "_BYTES_AT_A_TIME", 60)
+
+    def batch_sizes(texts, _):
+        return pa.array([[str(len(texts))]] * len(texts))
+
+    texts, dictionary = texts_of(spark, words[:300]), index_words(words)
+    sizes = column_of(segmentation._cut_with_broadcast(texts, dictionary, batch_sizes))
+    assert max(int(size) for (size,) in sizes) == 10
+    cut = cut_longest(pa.array([f"{words[0]}数龙{words[-1]}"]), dictionary)
+    assert cut.to_pylist() == [[words[0], "数", "龙", words[-1]]]

@@ -128,9 +128,7 @@ def _cut_with_broadcast(documents: DataFrame, dictionary: Levels, cut: Cut) -> D
     def cut_with_all_words(batch: pa.RecordBatch) -> Columns:
         return {"tokens": cut(batch["text"], shared.value)}
 
-    # Every call hashes the dictionary anew, so a large one should meet more text at a time.
-    budget = max(_BYTES_AT_A_TIME, 2 * sum(len(prefixes) for prefixes, _ in dictionary))
-    return _with_tokens(documents, cut_with_all_words, budget)
+    return _with_tokens(documents, cut_with_all_words)
 
 
 def _cut_with_join(
@@ -141,13 +139,11 @@ def _cut_with_join(
         return {"tokens": cut(batch["text"], index_words(words.to_pylist(), word_costs.to_numpy()))}
 
     with_words = documents.join(_words_in_texts(documents, costs, key), list(key), "left")
-    return _with_tokens(with_words, cut_with_own_words, _BYTES_AT_A_TIME)
+    return _with_tokens(with_words, cut_with_own_words)
 
 
-def _with_tokens(
-    documents: DataFrame, cut: Callable[[pa.RecordBatch], Columns], budget: int
-) -> DataFrame:
-    added, dropped = "tokens array<string>", ["text", "_words"]
+def _with_tokens(documents: DataFrame, cut: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+    added, dropped, budget = "tokens array<string>", ["text", "_words"], _BYTES_AT_A_TIME
     return derive_columns(documents, cut, added, dropped=dropped, sized_by="text", budget=budget)
 
 
