@@ -164,3 +164,8 @@ def test_a_term_that_one_part_holds_is_never_shuffled_again(corpus):
         sent = [(part, term) for part, (_, terms, _) in run._answers().collect() for term in terms]
     assert sent and len(set(sent)) == len(sent)
     assert names and not names & {term for _, term in sent}
+
+
+def test_a_large_refit_stays_on_the_executors(corpus, short_fit, on_executors):
+    models = on_executors(training.refit, corpus, {"old": SHORT}, SHORT.iterations)
+    assert_same_masses(models["old"], short_fit)
