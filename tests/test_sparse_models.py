@@ -195,3 +195,34 @@ def test_a_terms_pairs_are_copied_once_per_core_and_never_gathered_in_one_row(sp
         with SparsePasses(Corpus(vectors, vocabulary, 100, 800_000), 12, 2) as passes:
             sizes = [len(row.masses) for row in passes.routed(pairs).collect()]
     assert sizes == [12] * 100 * spark.sparkContext.defaultParallelism
+
+
+def test_a_part_hands_on_results_before_it_has_visited_all_its_documents(spark, configured):
+    vectors = spark.range(600).selectExpr("id AS doc_id", "sequence(0, 9) AS indices")
+    vocabulary = spark.range(10).selectExpr("int(id) AS term_id", "string(id) AS term", "600 n")
+    pairs = vocabulary.selectExpr("term_id", "term_id % 3 AS topic", "term_id + 1D AS mass")
+
+    def visit(pieces):
+        before = pa.total_allocated_bytes()
+        for documents, bags in pieces:
+            held = pa.total_allocated_bytes() - before
+            row = {"held": held, "n": len(documents), "mass": bags.head.sum(), "load": "x" * 10**5}
+            yield {name: pa.array([value]) for name, value in row.items()}
+
+    with configured({BROADCAST_BYTES: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        with SparsePasses(Corpus(vectors, vocabulary, 10, 6000), 3, 2) as passes:
+            columns = "held bigint, n int, mass double, load string"
+            swept = passes.sweep(pairs, lambda masses, totals: masses, visit, columns)
+            held, sizes, masses = zip(*swept.drop("load").collect())
+    assert sum(sizes) == 600 and set(masses) == {55}
+    assert max(sizes) <= 4 and max(held) < 10**6
+
+
+def test_the_pairs_of_common_terms_leave_a_task_in_bounded_batches():
+    chance, n_terms, k = np.random.default_rng(0), 200_000, SETTINGS.k
+    pairs = sparse_passes.Pairs(*np.divmod(np.arange(n_terms * k), k), chance.random(n_terms * k))
+    vectors = pa.record_batch({"indices": list(np.arange(n_terms).reshape(-1, 100))})
+    pieces = sparse_passes._pieces([vectors], [pairs], np.asarray, n_terms, k)
+    sent = [found["mass"] for found in _share_out(pieces, SETTINGS)]
+    assert np.concatenate(sent).sum() == pytest.approx(n_terms)
+    assert max(map(len, sent)) <= 1 << 17

@@ -32,6 +32,7 @@ from topicloom.runtime.storage import materialize
 
 _CHOOSING_STEPS = 3
 _SHARING_STEPS = 10
+_PAIRS_AT_A_TIME = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -205,8 +206,9 @@ def _share_out(pieces: Pieces, settings: SparseSettings) -> Iterator[Columns]:
         pairs, places = np.unique(keys[~is_common], return_inverse=True)
         sums = np.bincount(places, masses[~is_common])
         yield {"term_id": pairs // k, "topic": pairs % k, "mass": sums}
-    pairs = np.flatnonzero(common)
-    yield {"term_id": pairs // k, "topic": pairs % k, "mass": common[pairs]}
+    for first in range(0, len(common), _PAIRS_AT_A_TIME):
+        pairs = first + np.flatnonzero(common[first : first + _PAIRS_AT_A_TIME])
+        yield {"term_id": pairs // k, "topic": pairs % k, "mass": common[pairs]}
 
 
 def _posteriors(bags: Bags, settings: SparseSettings) -> tuple[np.ndarray, np.ndarray]:

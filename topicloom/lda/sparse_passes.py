@@ -2,8 +2,9 @@
 
 As many of the commonest terms as the broadcast limit allows go to every task. Their pairs are
 counted anew in each pass, so the sparser the matrix is, the more terms that is. The pairs of the
-other terms are joined to parts of the corpus, which are cached once and stay in place. A term's
-pairs are copied once per part that holds it, so the parts are few and large: about one per core.
+other terms are joined to parts of the corpus. A term's pairs are copied once per part that holds
+it, so the parts are few and large: about one per core. A task keeps only its part's pairs; the
+documents stream in after them, and the results stream out.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -59,14 +61,15 @@ class Pairs(NamedTuple):
         return cls(*(np.asarray(column)[order] for column in columns))
 
     @classmethod
-    def of_lists(cls, terms: pa.Table) -> Pairs:
-        """From one row per ``term_id``, with its ``topics`` and ``masses``."""
-        terms = terms.sort_by("term_id")
+    def of_lists(cls, terms: pa.RecordBatch) -> Pairs:
+        """From rows by ascending ``term_id``, whose ``topics`` and ``masses`` are not copied."""
         term_ids = np.repeat(terms["term_id"].to_numpy(), list_lengths(terms["topics"]))
         return cls(term_ids, list_values(terms["topics"]), list_values(terms["masses"]))
 
     def fill(self, rows: np.ndarray, wanted: np.ndarray) -> None:
-        """Write the masses of the ``wanted`` terms into their dense ``rows``."""
+        """Write the masses of the ``wanted`` terms, which ascend, into their dense ``rows``."""
+        if not len(self.term_ids) or wanted[-1] < self.term_ids[0] or wanted[0] > self.term_ids[-1]:
+            return
         # Searching for ids of a wider type would copy all pairs' ids first.
         wanted = wanted.astype(self.term_ids.dtype)
         starts = np.searchsorted(self.term_ids, wanted)
@@ -129,14 +132,17 @@ class SparsePasses:
             for found in visit(read(batches, [Pairs(*shared.value), *own])):
                 yield record_batch(found, arrow_schema)
 
-        def visit_part(documents: pa.Table, terms: pa.Table) -> pa.Table:
-            visited = visit_all(documents.to_batches(), Pairs.of_lists(terms))
-            return pa.Table.from_batches(visited, arrow_schema)
+        def visit_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, documents = _pairs_and_documents(iter(batches))
+            yield from visit_all(documents, *own)
 
         if head_size == self._width:
             return self._vectors.mapInArrow(visit_all, schema)
-        terms = self.routed(tail).groupBy("holder")
-        return self._vectors.groupBy("part").cogroup(terms).applyInArrow(visit_part, schema)
+        terms = self.routed(tail).withColumnRenamed("holder", "part")
+        rows = terms.unionByName(self._vectors, allowMissingColumns=True)
+        parts = rows.repartitionById(self._parts, "part")
+        terms_first = parts.sortWithinPartitions(F.asc_nulls_last("term_id"))
+        return terms_first.mapInArrow(visit_part, schema)
 
     def routed(self, pairs: DataFrame) -> DataFrame:
         """``(term_id, holder, topics, masses)`` for every part that holds one of these terms."""
@@ -144,8 +150,7 @@ class SparsePasses:
         listed = pairs.repartition("term_id").groupBy("term_id").agg(cells)
         terms = listed.selectExpr("term_id", "cells.topic AS topics", "cells.mass AS masses")
         # Row counts say little about the size of such lists, so they must not be broadcast.
-        joined = self._routes.join(terms.hint("merge"), "term_id")
-        return joined.repartitionById(self._parts, "holder")
+        return self._routes.join(terms.hint("merge"), "term_id")
 
     def head_size(self, pairs: DataFrame) -> int:
         """How many of the first terms have so few ``pairs`` that those may be broadcast."""
@@ -183,6 +188,19 @@ class SparsePasses:
             cached.count()
 
 
+def _pairs_and_documents(
+    batches: Iterator[pa.RecordBatch],
+) -> tuple[list[Pairs], Iterable[pa.RecordBatch]]:
+    """Read a part's leading rows of terms. The documents behind them are left unread."""
+    pairs = []
+    for batch in batches:
+        n_terms = len(batch) - batch["term_id"].null_count
+        pairs.append(Pairs.of_lists(batch.slice(0, n_terms)))
+        if n_terms < len(batch):
+            return pairs, chain([batch.slice(n_terms)], batches)
+    return pairs, []
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], sources: Sequence[Pairs], weigh: Weigh, width: int, k: int
 ) -> Pieces:
@@ -204,10 +222,11 @@ def _pieces(
 
 
 def _weights(term_ids: np.ndarray, sources: Sequence[Pairs], weigh: Weigh, k: int) -> np.ndarray:
-    weights = []
-    for wanted in np.array_split(term_ids, 1 + len(term_ids) // _ROWS_AT_A_TIME):
+    weights = np.empty((len(term_ids), weigh(np.zeros((0, k))).shape[1]))
+    for first in range(0, len(term_ids), _ROWS_AT_A_TIME):
+        wanted = term_ids[first : first + _ROWS_AT_A_TIME]
         masses = np.zeros((len(wanted), k))
         for pairs in sources:
             pairs.fill(masses, wanted)
-        weights.append(weigh(masses))
-    return np.concatenate(weights)
+        weights[first : first + len(wanted)] = weigh(masses)
+    return weights
