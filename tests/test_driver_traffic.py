@@ -4,14 +4,16 @@
 import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
+from pytest import approx
 
 from tests.test_training import assert_same_masses
 from topicloom.lda.corpus import Corpus
+from topicloom.lda.grouped import train_per_group
 from topicloom.lda.inference import infer_mixtures
 from topicloom.lda.settings import LdaSettings
 from topicloom.lda.spark_pipelines import load_spark_pipeline, write_spark_pipeline
 from topicloom.lda.training import train_together
-from topicloom.runtime.limits import DRIVER_BYTES
+from topicloom.runtime.limits import DRIVER_BYTES, GROUP_ENTRIES
 
 FIT = LdaSettings(k=2, iterations=2)
 N_TERMS = 36_301
@@ -65,3 +67,15 @@ def test_a_large_fit_leaves_its_rare_terms_on_the_executors(spark, corpus, fetch
     np.testing.assert_allclose([row.weights for row in found], [row.weights for row in wanted])
     write_spark_pipeline(model, f"{tmp_path}/pipeline")
     assert_same_masses(load_spark_pipeline(spark, f"{tmp_path}/pipeline"), expected)
+
+
+def test_the_terms_of_large_groups_are_numbered_on_the_executors(documents, fetching, monkeypatch):
+    few = documents.where("doc_id < 30").selectExpr("*", "nullif(doc_id % 3, 0) AS source")
+    monkeypatch.setattr("topicloom.lda.grouped._PIECE_ENTRIES", 500, raising=False)
+    fitted, fetched = fetching({GROUP_ENTRIES: "1"}, train_per_group, few, "source", FIT)
+    found, wanted = (
+        terms.orderBy("source", "term").collect()
+        for terms in (fitted, train_per_group(few, "source", FIT))
+    )
+    assert "term" not in fetched
+    assert [tuple(row) for row in found] == [(*row[:3], approx(row.mass)) for row in wanted]

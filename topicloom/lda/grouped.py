@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from topicloom.functions.tokens import distinct_tokens
 from topicloom.lda.bags import Bags
-from topicloom.lda.corpus import Corpus
+from topicloom.lda.corpus import Corpus, store_vectors
 from topicloom.lda.em import GROUP, EmRule
 from topicloom.lda.exchange import run_type
 from topicloom.lda.model import TopicModel
@@ -28,12 +28,15 @@ from topicloom.lda.sums import TermSums
 from topicloom.lda.training import finish
 from topicloom.lda.updates import normalized
 from topicloom.operators.joins import lookup_join, union_all
+from topicloom.operators.lookup import find_terms
 from topicloom.operators.ordering import number_rows
+from topicloom.operators.terms import explode_terms
 from topicloom.operators.vocabulary import number_terms
 from topicloom.runtime.batches import (
     Columns,
     derive_columns,
     list_lengths,
+    lists_from,
     offsets_of,
     output_schema,
     record_batch,
@@ -42,6 +45,8 @@ from topicloom.runtime.limits import broadcast_bytes, group_entries
 from topicloom.runtime.storage import materialize
 from topicloom.runtime.versions import VersionedFolder, publish_table
 
+_PIECE_ENTRIES = 1 << 20
+
 
 def train_per_group(documents: DataFrame, group: str, settings: LdaSettings) -> DataFrame:
     """``(group, term, n, mass)`` for a model per value of the column ``group``; null is a value.
@@ -55,7 +60,7 @@ def train_per_group(documents: DataFrame, group: str, settings: LdaSettings) ->
     keyed = documents.select("doc_id", F.struct(group).alias("_key"), terms)
     keyed = materialize(keyed).where("size(tokens) > 0")
     sizes = keyed.groupBy("_key").agg(F.sum(F.size("tokens")).alias("entries"))
-    large = sizes.where(F.col("entries") > group_entries(spark)).select("_key")
+    large = sizes.where(F.col("entries") > group_entries(spark))
     n_large = large.count()
     if not n_large:
         return _train_in_tasks(keyed, group, settings)
@@ -65,8 +70,9 @@ def train_per_group(documents: DataFrame, group: str, settings: LdaSettings) ->
     parts = [_train_in_tasks(numbered.where(F.isnull(GROUP)), group, settings)]
     # Tasks need every group's topic totals, so only so many groups can share their passes.
     at_once = max(1, broadcast_bytes(spark) // (8 * settings.k))
+    piece = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("entries") / _PIECE_ENTRIES)).alias("piece")
     for first in range(0, n_large, at_once):
-        some = numbered.select("doc_id", (F.col(GROUP) - first).alias(GROUP), "tokens")
+        some = numbered.select("doc_id", (F.col(GROUP) - first).alias(GROUP), piece, "tokens")
         fitted = _train_in_passes(some.where(F.col(GROUP).between(0, at_once - 1)), settings)
         named = lookup_join(
             fitted.withColumn(GROUP, F.col(GROUP) + first), large, GROUP, spread_by=["term"]
@@ -113,24 +119,48 @@ def _train_in_tasks(keyed: DataFrame, group: str, settings: LdaSettings) -> Data
     return documents.groupBy(group).applyInArrow(fit, schema)
 
 
+def _corpus_of_groups(documents: DataFrame) -> Corpus:
+    """Vectors over a vocabulary that has a row for each group and term.
+
+    That vocabulary grows with the number of groups, and a task needs little of it. So instead of a
+    broadcast, every ``piece`` of a group is joined to the ids of its own terms.
+    """
+    entries = explode_terms(documents, "tokens", GROUP, "piece")
+    held = materialize(entries.groupBy(GROUP, "piece", "term").count())
+    counts = held.groupBy(GROUP, "term").agg(F.sum("count").alias("n"))
+    numbered = number_rows(counts, [F.desc("n"), GROUP, "term"], "term_id")
+    vocabulary = numbered.withColumn("term_id", F.col("term_id").cast("int"))
+    ids = held.join(vocabulary.hint("merge"), [GROUP, "term"]).drop("count", "n")
+    schema = output_schema(documents.select("doc_id", GROUP), "indices array<int>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def look_up(piece: pa.Table, terms: pa.Table) -> pa.Table:
+        own = {name: piece[name].combine_chunks() for name in piece.column_names}
+        terms = terms.sort_by("term_id")
+        offsets, rows, _ = find_terms(own["tokens"], terms["term"])
+        indices = lists_from(offsets, terms["term_id"].to_numpy()[rows])
+        return pa.table(record_batch({**own, "indices": indices}, arrow_schema))
+
+    pieces = documents.groupBy(GROUP, "piece").cogroup(ids.groupBy(GROUP, "piece"))
+    vectors, n_entries = store_vectors(pieces.applyInArrow(look_up, schema))
+    return Corpus(vectors, vocabulary, vocabulary.count(), n_entries)
+
+
 def _train_in_passes(documents: DataFrame, settings: LdaSettings) -> DataFrame:
-    """Prefix each term with its group's number, so that one matrix holds all their models."""
-    prefixed = F.transform("tokens", lambda token: F.concat_ws(":", F.col(GROUP), token))
-    corpus = Corpus.from_tokens(documents.withColumn("tokens", prefixed), drop_top=0)
-    number = F.substring_index("term", ":", 1).cast("long").alias(GROUP)
-    widths = corpus.vocabulary.groupBy(number).count().toArrow().sort_by(GROUP)["count"].to_numpy()
-    own_term = F.split("term", ":", 2)[1].alias("term")
+    """No two groups have a term id in common, so one matrix holds all their models."""
+    corpus = _corpus_of_groups(documents)
+    widths = corpus.vocabulary.groupBy(GROUP).count().toArrow().sort_by(GROUP)["count"].to_numpy()
 
     def start(batch: pa.RecordBatch) -> Columns:
         return {"mass": _starting_masses(batch["term"], batch["n"].to_numpy(), settings)}
 
-    terms, added = corpus.vocabulary.select("term_id", own_term, "n"), "mass array<double>"
+    terms, added = corpus.vocabulary.select("term_id", "term", "n"), "mass array<double>"
     masses = derive_columns(terms, start, added, dropped=[], sized_by="term", budget=1 << 16)
     kind = run_type([settings], corpus.width, corpus.vectors)
     matrix = kind.starting_matrix(masses, corpus.width, settings.k)
     with kind([settings], corpus.vocabulary, matrix, corpus.vectors, group_widths=widths) as run:
         (model,) = finish(run)
-    return model.terms.select(number, own_term, "n", "mass")
+    return model.terms.select(GROUP, "term", "n", "mass")
 
 
 def _starting_masses(terms: pa.Array, n: np.ndarray, settings: LdaSettings) -> np.ndarray:
