@@ -53,6 +53,11 @@ class EmRule:
         """Masses with the prior's pseudo-counts, for one term each or for totals over more."""
         return mass + n_terms * self._term_smoothing
 
+    def document_weights(self, topic_counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Each fit's topic probabilities in documents, over the topics' smoothed ``totals``."""
+        counts = topic_counts + self._doc_smoothing
+        return np.hstack([normalized(counts[:, topics]) for topics in self.topics]) / totals
+
     def update(
         self, bags: Bags, topic_counts: np.ndarray, totals: np.ndarray, sums: TermSums
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -61,11 +66,10 @@ class EmRule:
         The bags hold smoothed masses, and ``totals`` those of whole topics, in a row per document.
         """
         after, likelihoods = np.zeros(topic_counts.shape), np.zeros(len(self.topics))
-        counts = topic_counts + self._doc_smoothing
+        weights = self.document_weights(topic_counts, totals)
         for fit, topics in enumerate(self.topics):
-            weights = normalized(counts[:, topics]) / totals[:, topics]
             for stack in bags.columns(topics).stacks():
-                doc_weights = weights[stack.documents]
+                doc_weights = weights[stack.documents, topics]
                 probabilities = stack.norms(doc_weights)
                 likelihoods[fit] += (stack.counts * np.log(probabilities)).sum()
                 after[stack.documents, topics] = stack.topic_counts(doc_weights, probabilities)

@@ -29,7 +29,7 @@ from topicloom.lda.blocks import documents_from_bytes, documents_to_bytes, pack
 from topicloom.lda.em import GROUP, EmRule, EmRun
 from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.settings import LdaSettings
-from topicloom.lda.sums import TermSums
+from topicloom.lda.sorted_bags import slots_by_frequency, update_sorted
 from topicloom.runtime.batches import (
     columns_of,
     list_lengths,
@@ -233,13 +233,15 @@ def _as_sums(rows: DataFrame, width: int) -> RDD[Record]:
 def _records_of_blocks(part: int, blocks: Iterable[Row]) -> Iterator[Record]:
     for block, (packed, topic_counts) in enumerate(blocks):
         documents = documents_from_bytes(packed)
+        by_length = np.argsort(list_lengths(documents["indices"]), kind="stable")
+        documents = documents.take(by_length)
         encoded = documents["indices"].flatten().dictionary_encode()
-        terms = encoded.dictionary.to_numpy()
-        slots = encoded.indices.to_numpy().astype(np.min_scalar_type(len(terms)))
+        terms, slots = slots_by_frequency(encoded.dictionary.to_numpy(), encoded.indices.to_numpy())
         offsets = offsets_of(list_lengths(documents["indices"]))
         others = documents_to_bytes(documents.drop_columns("indices"))
         yield part, (_BLOCK, block, terms, slots, offsets, others)
-        yield part, (_COUNTS, block, np.frombuffer(topic_counts).reshape(len(documents), -1))
+        counts = np.frombuffer(topic_counts).reshape(len(documents), -1)
+        yield part, (_COUNTS, block, counts[by_length])
 
 
 def _blocks_of_records(records: Iterable[Record]) -> Iterator[tuple[bytes, bytes]]:
@@ -315,11 +317,10 @@ def _sweep(records: Iterator[Record], rule: EmRule, totals: np.ndarray) -> Itera
         counts = list_values(columns["counts"]) if "counts" in columns else np.ones(len(slots))
         groups = np.asarray(columns.get(GROUP, np.zeros(len(before), int)))
         weights = rule.smoothed(masses[rows])
-        bags = Bags(offsets, slots.astype(np.intp), counts.astype(float, copy=False), weights)
-        sums = TermSums(weights)
-        after, own_likelihoods = rule.update(bags, before, totals[groups], sums)
+        bags = Bags(offsets, slots, counts.astype(float, copy=False), weights)
+        after, own_likelihoods, sums = update_sorted(rule, bags, before, totals[groups])
         likelihoods += own_likelihoods
-        next_masses[rows] += sums.finish()
+        next_masses[rows] += sums
         np.add.at(next_totals, groups, after)
         yield part, (_COUNTS, block, after)
     yield part, (_OWN, terms[is_own], next_masses[is_own])
