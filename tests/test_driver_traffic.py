@@ -1,5 +1,6 @@
 """What reaches the driver must not grow with the rare terms of a vocabulary."""
 
+from datetime import date
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from topicloom.lda.inference import infer_mixtures
 from topicloom.lda.settings import LdaSettings
 from topicloom.lda.spark_pipelines import load_spark_pipeline, write_spark_pipeline
 from topicloom.lda.training import train_together
+from topicloom.plans.model_selection import compare_on_later_documents
 from topicloom.runtime.limits import DRIVER_BYTES, GROUP_ENTRIES
 
 FIT = LdaSettings(k=2, iterations=2)
@@ -79,3 +81,10 @@ def test_the_terms_of_large_groups_are_numbered_on_the_executors(documents, fetc
     )
     assert "term" not in fetched
     assert [tuple(row) for row in found] == [(*row[:3], approx(row.mass)) for row in wanted]
+
+
+def test_held_out_documents_fetch_only_the_terms_that_they_hold(documents, fetching, tmp_path):
+    arguments = documents.where("doc_id >= 3000"), [FIT], date(2025, 2, 1), str(tmp_path)
+    (trial,), fetched = fetching({}, compare_on_later_documents, *arguments)
+    assert (trial.vocabulary_size, trial.n_scored) == (5000 + 301 - 5, 100 * (195 // 2))
+    assert fetched["spelling"] < 301 * 10

@@ -20,6 +20,7 @@ from topicloom.lda.settings import LdaSettings
 from topicloom.lda.training import train_together
 from topicloom.operators.joins import union_all
 from topicloom.operators.lookup import look_up_terms
+from topicloom.operators.terms import explode_terms
 from topicloom.operators.topic_matching import match_term_lists
 from topicloom.operators.topics import top_term_lists
 from topicloom.runtime.storage import materialize
@@ -82,8 +83,10 @@ def topic_stability(
 
 def _halved_vectors(documents: DataFrame, corpus: Corpus) -> DataFrame:
     """Vectors in which every second term, by code point, is held back with the count 0."""
-    table = corpus.vocabulary.selectExpr("term", "term_id", "term AS spelling", "n")
-    known = look_up_terms(documents, table)
+    # Most training terms are too rare to come again, and need not be broadcast.
+    used = explode_terms(documents, "tokens").distinct()
+    terms = materialize(corpus.vocabulary.join(used.hint("merge"), "term", "semi"))
+    known = look_up_terms(documents, terms.selectExpr("term", "term_id", "term AS spelling", "n"))
     by_term = "sort_array(arrays_zip(spelling, term_id, n))"
     marked = f"transform({by_term}, (e, i) -> struct(e.term_id, 1 - i % 2 AS count, e.n))"
     held_back = F.expr("filter(entries, e -> e.count = 0)")
