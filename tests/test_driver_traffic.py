@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 from pytest import approx
 
+from tests.building import column_of, documents_of
 from tests.test_training import assert_same_masses
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.grouped import train_per_group
 from topicloom.lda.inference import infer_mixtures
+from topicloom.lda.persistence import load_model, save_model
 from topicloom.lda.settings import LdaSettings
 from topicloom.lda.spark_pipelines import load_spark_pipeline, write_spark_pipeline
 from topicloom.lda.training import train_together
 from topicloom.plans.model_selection import compare_on_later_documents
-from topicloom.runtime.limits import DRIVER_BYTES, GROUP_ENTRIES
+from topicloom.runtime.limits import BROADCAST_BYTES, DRIVER_BYTES, GROUP_ENTRIES
 
 FIT = LdaSettings(k=2, iterations=2)
 N_TERMS = 36_301
@@ -88,3 +90,12 @@ def test_held_out_documents_fetch_only_the_terms_that_they_hold(documents, fetch
     (trial,), fetched = fetching({}, compare_on_later_documents, *arguments)
     assert (trial.vocabulary_size, trial.n_scored) == (5000 + 301 - 5, 100 * (195 // 2))
     assert fetched["spelling"] < 301 * 10
+
+
+def test_a_model_beyond_the_limit_is_loaded_without_rare_terms(spark, corpus, fetching, tmp_path):
+    saved = save_model(train_together(corpus, [FIT])[0], str(tmp_path))
+    model, _ = fetching({BROADCAST_BYTES: "1000000"}, load_model, spark, str(tmp_path))
+    assert 301 <= len(model.matrix.head) < N_TERMS
+    asked = documents_of(spark, [["-1", "9999", "9998"], ["9997"], ["unseen"], None])
+    found, wanted = (column_of(infer_mixtures(asked, fit), "weights") for fit in (model, saved))
+    np.testing.assert_allclose(found, wanted)

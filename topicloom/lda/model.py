@@ -67,7 +67,7 @@ class TopicModel:
             words = local["term"]
         else:
             distinct = terms.agg(F.count_distinct("term_id"), F.count_distinct("term")).first()
-            matrix, words = TermMatrix.from_table(terms, size, settings.k), None
+            matrix, words = TermMatrix.headless(terms, size, settings.k).with_head(), None
         if min(distinct) < size:
             raise ModelError("unusable model: a term or a term id is repeated")
         return cls(settings, terms, matrix, settings.iterations, words=words)
