@@ -99,3 +99,12 @@ def test_a_model_beyond_the_limit_is_loaded_without_rare_terms(spark, corpus, fe
     asked = documents_of(spark, [["-1", "9999", "9998"], ["9997"], ["unseen"], None])
     found, wanted = (column_of(infer_mixtures(asked, fit), "weights") for fit in (model, saved))
     np.testing.assert_allclose(found, wanted)
+
+
+def test_the_masses_of_large_groups_never_reach_the_driver(documents, fetching):
+    few, limits = documents.where("doc_id % 100 = 0"), {GROUP_ENTRIES: "1", DRIVER_BYTES: "0"}
+    fitted, fetched = fetching(limits, train_per_group, few, "published_at", FIT)
+    rows = fitted.collect()
+    assert "mass" not in fetched and "packed_sums" not in fetched
+    assert sum(row.n for row in rows) == 36 * 210
+    assert [sum(row.mass) for row in rows] == approx([row.n for row in rows])

@@ -190,7 +190,7 @@ class ExchangingRun(EmRun):
         packed = self._by_term(self._state, _OWN, _SUMS).mapPartitions(as_bytes)
         held = spark.createDataFrame(packed, "terms binary, masses binary")
         every = spark.range(size).selectExpr("int(id) AS term_id")
-        rows = every.join(held.mapInArrow(as_rows, schema), "term_id", "left")
+        rows = every.join(held.mapInArrow(as_rows, schema).hint("merge"), "term_id", "left")
         return rows.withColumn("mass", F.coalesce("mass", F.array_repeat(F.lit(0.0), width)))
 
     def _whole_blocks(self) -> DataFrame:

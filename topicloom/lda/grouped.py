@@ -25,7 +25,6 @@ from topicloom.lda.exchange import run_type
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import EM, LdaSettings
 from topicloom.lda.sums import TermSums
-from topicloom.lda.training import finish
 from topicloom.lda.updates import normalized
 from topicloom.operators.joins import lookup_join, union_all
 from topicloom.operators.lookup import find_terms
@@ -159,8 +158,10 @@ def _train_in_passes(documents: DataFrame, settings: LdaSettings) -> DataFrame:
     kind = run_type([settings], corpus.width, corpus.vectors)
     matrix = kind.starting_matrix(masses, corpus.width, settings.k)
     with kind([settings], corpus.vocabulary, matrix, corpus.vectors, group_widths=widths) as run:
-        (model,) = finish(run)
-    return model.terms.select(GROUP, "term", "n", "mass")
+        for _ in range(settings.iterations):
+            run.step()
+        matrix = run.matrix.stored()
+    return matrix.with_mass(corpus.vocabulary).select(GROUP, "term", "n", "mass")
 
 
 def _starting_masses(terms: pa.Array, n: np.ndarray, settings: LdaSettings) -> np.ndarray:
