@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 from pytest import approx
 
-from tests.building import column_of, documents_of
+from tests.building import column_of, documents_of, masses_of, model_of
 from tests.test_training import assert_same_masses
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.grouped import train_per_group
@@ -17,6 +17,7 @@ from topicloom.lda.settings import LdaSettings
 from topicloom.lda.spark_pipelines import load_spark_pipeline, write_spark_pipeline
 from topicloom.lda.training import train_together
 from topicloom.plans.model_selection import compare_on_later_documents
+from topicloom.plans.retraining import retrain_keeping_numbers
 from topicloom.runtime.limits import BROADCAST_BYTES, DRIVER_BYTES, GROUP_ENTRIES
 
 FIT = LdaSettings(k=2, iterations=2)
@@ -108,3 +109,13 @@ def test_the_masses_of_large_groups_never_reach_the_driver(documents, fetching):
     assert "mass" not in fetched and "packed_sums" not in fetched
     assert sum(row.n for row in rows) == 36 * 210
     assert [sum(row.mass) for row in rows] == approx([row.n for row in rows])
+
+
+def test_renumbering_topics_fetches_no_copy_of_the_matrix(spark, fetching, monkeypatch, tmp_path):
+    mass, settings = np.eye(3).repeat(20, axis=0) + 0.1, LdaSettings(3)
+    earlier, fresh = (model_of(spark, own, settings) for own in (mass, mass[:, [1, 2, 0]]))
+    monkeypatch.setattr("topicloom.plans.retraining.train", lambda *_: fresh)
+    model, fetched = fetching({}, retrain_keeping_numbers, earlier, None, str(tmp_path))
+    _, by_loading = fetching({}, load_model, spark, str(tmp_path))
+    assert fetched["mass"] == by_loading["mass"]
+    np.testing.assert_array_equal(masses_of(model)[1], mass)

@@ -8,6 +8,7 @@ import numpy as np
 
 from topicloom.functions.arrays import array_of
 from topicloom.lda.corpus import Corpus
+from topicloom.lda.matrix import TermMatrix
 from topicloom.lda.model import TopicModel
 from topicloom.lda.persistence import load_model, save_model
 from topicloom.lda.settings import LdaSettings
@@ -38,13 +39,16 @@ def retrain_keeping_numbers(
     similarity[pairs["topic_a"].to_numpy(), pairs["topic_b"].to_numpy()] = pairs["similarity"]
 
     order = best_pairing(similarity).tolist()
-    renumbered = TopicModel.from_terms(
+    terms = fresh.terms.withColumn("mass", array_of("mass[{}]", order))
+    renumbered = TopicModel(
         replace(settings, alpha=[fresh.settings.alpha[topic] for topic in order]),
-        fresh.terms.withColumn("mass", array_of("mass[{}]", order)),
+        terms,
+        TermMatrix.headless(terms, fresh.matrix.size, settings.k),
+        fresh.iterations_run,
+        {**fresh.notes, "similarity": similarity[range(settings.k), order].tolist()},
+        analyzer=fresh.analyzer,
     )
-    notes = {**fresh.notes, "similarity": similarity[range(settings.k), order].tolist()}
-    done, analyzer = fresh.iterations_run, fresh.analyzer
-    save_model(replace(renumbered, iterations_run=done, notes=notes, analyzer=analyzer), output)
+    save_model(renumbered, output)
     return load_model(earlier.matrix.spark, output)
 
 
