@@ -169,3 +169,21 @@ def test_a_term_that_one_part_holds_is_never_shuffled_again(corpus):
 def test_a_large_refit_stays_on_the_executors(corpus, short_fit, on_executors):
     models = on_executors(training.refit, corpus, {"old": SHORT}, SHORT.iterations)
     assert_same_masses(models["old"], short_fit)
+
+
+def test_documents_of_one_language_lie_together_so_few_terms_are_exchanged(spark):
+    languages = "abcdefghijkl"
+    lists = [[tokens[0][0], *tokens] for tokens in planted_token_lists(360, languages)]
+    corpus = Corpus.from_tokens(documents_of(spark, lists), drop_top=0)
+    with ExchangingRun.from_random(corpus, [SHORT]) as run:
+        run.step()
+        exchanged = {term for _, (_, terms, _) in run._answers().collect() for term in terms}
+    assert len(exchanged) <= corpus.width / len(languages) * (run._tasks - 1)
+
+
+def test_parts_have_equally_many_entries_despite_copies_and_long_documents(spark):
+    lists = [[f"w{n}" for n in range(100)]] * 90 + [[f"name{n}"] for n in range(900)]
+    corpus = Corpus.from_tokens(documents_of(spark, lists), drop_top=0)
+    with ExchangingRun.from_random(corpus, [SHORT]) as run:
+        blocks = [(part, len(block[3])) for part, block in run._documents.collect()]
+    assert np.bincount(*zip(*blocks)) == approx([9900 / run._tasks] * run._tasks, rel=0.1)
