@@ -1,5 +1,6 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -7,6 +8,8 @@ import pytest
 from tests import brute_force
 from tests.building import TERMS, column_of, documents_of, model_of
 from tests.comparing import table_rows
+from topicloom.lda import marginal
+from topicloom.lda.bags import Bags
 from topicloom.lda.marginal import Sampling, marginal_likelihoods
 from topicloom.lda.model import TopicModel
 from topicloom.lda.settings import ONLINE, LdaSettings
@@ -115,3 +118,25 @@ def test_saved_models_agree_with_an_integral_over_log_odds(spark, sample_dir):
             errors.append(abs(estimate - integrated(probabilities[ids], model.alpha)))
             assert n_terms == len(ids) and errors[-1] <= 2 - 0.002 * estimate
         assert np.quantile(errors, 0.95) <= 0.25
+
+
+def test_proposals_are_set_up_by_the_stack_and_adapted_only_before_more_draws(monkeypatch):
+    mass, calls = np.random.default_rng(2).random((30, 3)), Counter()
+    bags = Bags(np.arange(0, 31, 3), np.arange(30), np.ones(30), mass / mass.sum(axis=0))
+    model = SimpleNamespace(
+        settings=LdaSettings(3),
+        matrix=SimpleNamespace(totals=mass.sum(axis=0)),
+        score_bags=lambda documents, weigh, solve, *_: solve(bags),
+    )
+
+    def count_calls(owner, name):
+        function = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: calls.update([name]) or function(*given))
+
+    count_calls(marginal, "log_gamma")
+    count_calls(marginal._Proposal, "draw")
+    count_calls(marginal._Proposal, "adapt")
+    found = marginal_likelihoods(None, model)["log_likelihood"]
+    exact = [enumerated(words, model.settings.alpha) for words in bags.head.reshape(10, 3, 3)]
+    np.testing.assert_allclose(found, exact, atol=0.15)
+    assert calls["log_gamma"] == 2 and calls["adapt"] == calls["draw"] - 10

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,10 @@ _DRAWS_AT_A_TIME = 256
 _INERTIA = 10
 # This share of the first weights is never adapted away, so no count goes out of reach.
 _DEFENSIVE_SHARE = 0.1
+# Products of exponentials within this bound are never subnormal, which would make them slow.
+_SAFE_EXPONENT = 300.0
+# Below this alpha, draws span many magnitudes, and long adaptation magnifies any rounding.
+_DENSE_PRIOR = 0.5
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,7 @@ def marginal_likelihoods(
     values, and so does every run.
     """
     alpha, totals = np.array(model.settings.alpha), np.maximum(model.matrix.totals, TINY)
+    propose = _DenseProposal if alpha.min() >= _DENSE_PRIOR else _Proposal
 
     def solve(bags: Bags) -> Columns:
         term_ids = bags.term_ids
@@ -69,9 +74,9 @@ def marginal_likelihoods(
         def estimate_each(stack: Stack) -> Columns:
             expected = fold_in_counts(stack, alpha + 1, _START_STEPS)
             results = np.zeros((2, len(expected)))
-            for place, own in enumerate(stack.filled):
+            for place, (own, ladder) in enumerate(zip(stack.filled, _ladders(alpha, expected))):
                 terms = zlib.crc32(term_ids[stack.entries[place, own]].astype("<i8"))
-                proposal = _Proposal(alpha, expected[place], [sampling.seed, terms])
+                proposal = propose(alpha, ladder, [sampling.seed, terms])
                 words = stack.weights[place, own], stack.counts[place, own]
                 results[:, place] = _estimate(*words, proposal, sampling)
             return dict(zip(["log_likelihood", "standard_error"], results))
@@ -82,43 +87,83 @@ def marginal_likelihoods(
     return model.score_bags(documents, lambda mass: mass / totals, solve, added, key)
 
 
+def _ladders(alpha: np.ndarray, expected: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each document, by topic and rung: the added words, log scales and first weights."""
+    expected, k = expected[:, :, None], len(alpha)
+    near = np.maximum(expected + np.sqrt(expected + 1) * _RUNGS, 0)
+    # Under a sparse prior, a topic may also take the words of a similar one, or all of them.
+    far = np.dstack(np.broadcast_arrays(2 * expected + 5, expected.sum(axis=1, keepdims=True)))
+    added = np.dstack([near, far])
+    log_scales = log_gamma(alpha)[:, None] - log_gamma(alpha[:, None] + added)
+    # A topic that hardly explains any word seldom has one.
+    rarity = np.where(_RUNGS > 0, np.clip(2 * expected, 1 / k, 1), 1)
+    weights = np.dstack([_RUNG_WEIGHTS * rarity, np.full(far.shape, _DEFENSIVE_SHARE / k)])
+    return zip(added, log_scales, weights / weights.sum(axis=2, keepdims=True))
+
+
 class _Proposal:
     """For every topic, a mixture of its prior's gamma distribution with some words added."""
 
-    def __init__(self, alpha: np.ndarray, expected: np.ndarray, seed: Sequence[int]):
-        self.alpha = alpha
+    def __init__(self, alpha: np.ndarray, ladder: tuple[np.ndarray, ...], seed: Sequence[int]):
+        self._added, self._log_scales, self._first = ladder
+        self.alpha, self._weights = alpha, self._first
         self._random = np.random.default_rng(seed)
-        near = np.maximum(expected[:, None] + np.outer(np.sqrt(expected + 1), _RUNGS), 0)
-        # Under a sparse prior, a topic may also take the words of a similar one, or all of them.
-        far = np.column_stack(np.broadcast_arrays(2 * expected + 5, expected.sum()))
-        self._added = np.hstack([near, far])
-        self._log_scales = log_gamma(alpha)[:, None] - log_gamma(alpha[:, None] + self._added)
-        # A topic that hardly explains any word seldom has one.
-        rarity = np.where(_RUNGS > 0, np.clip(2 * expected, 1 / len(alpha), 1)[:, None], 1)
-        far_weights = np.full(far.shape, _DEFENSIVE_SHARE / len(alpha))
-        self._first = self._weights = normalized(np.hstack([_RUNG_WEIGHTS * rarity, far_weights]))
-
-    def draw(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Logarithms of draws, their log density over the prior's, and each rung's part in it."""
+        self._shapes = alpha[:, None] + self._added
+        self._first_rungs = self._added.shape[1] * np.arange(len(alpha))[:, None]
+
+    def draw(self) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithms of draws, in a row per topic, and each draw's log density over the prior's."""
         size = (_DRAWS_AT_A_TIME, len(self.alpha))
-        passed = self._random.random((*size, 1)) > self._weights.cumsum(axis=1)[:, :-1]
-        shapes = self.alpha + self._added[np.arange(size[1]), passed.sum(axis=2)]
+        chances, bounds = self._random.random(size).T.copy(), self._weights.cumsum(axis=1)
+        passed = (chances > bounds.T[:-1, :, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        shapes = self._shapes.take((passed + self._first_rungs).T)
         # Drawn as logarithms, because a variable of a small shape underflows.
-        logs = np.log(self._random.gamma(shapes + 1)) - self._random.exponential(size=size) / shapes
-        parts = self._added.T[:, None, :] * logs
-        parts += (self._log_scales + np.log(self._weights)).T[:, None, :]
-        peaks = parts.max(axis=0)
-        parts = np.exp(parts - peaks)
-        sums = parts.sum(axis=0)
-        return logs, (peaks + np.log(sums)).sum(axis=1), parts / sums
+        logs = np.log(self._random.standard_gamma(shapes + 1))
+        logs -= self._random.standard_exponential(size) / shapes
+        return self._with_densities(logs, self._log_scales + np.log(self._weights))
 
-    def adapt(self, log_weights: np.ndarray, parts: np.ndarray) -> None:
-        """Move towards the rungs of the draws that weighed most, as far as their number allows."""
+    def adapt(self, log_weights: np.ndarray) -> None:
+        """Move towards the rungs of the last draws that weighed most, as their number allows."""
         shares = _shares(log_weights)
         effective = 1 / (shares @ shares)
-        learnt = normalized(_INERTIA * self._weights + effective * (shares @ parts).T)
+        learnt = normalized(_INERTIA * self._weights + effective * self._by_rung(shares))
         self._weights = learnt + _DEFENSIVE_SHARE * (self._first - learnt)
 
+    def _with_densities(self, logs: np.ndarray, bases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = self._parts = self._added.T[:, None, :] * logs
+        parts += bases.T[:, None, :]
+        peaks = parts.max(axis=0)
+        parts -= peaks
+        sums = np.exp(parts, out=parts).sum(axis=0)
+        parts /= sums
+        return logs.T, (peaks + np.log(sums)).sum(axis=1)
+
+    def _by_rung(self, shares: np.ndarray) -> np.ndarray:
+        """The last draws' shares, divided among each topic's rungs by their part in the density."""
+        return (shares @ self._parts).T
+
+
+class _DenseProposal(_Proposal):
+    """The same proposal with quicker sums, for a prior whose draws seldom need scaling."""
+
+    def _with_densities(self, logs: np.ndarray, bases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # A rung's log density is a line in the draw's logarithm, so one product gives them all.
+        lines, points = np.empty((*bases.shape, 2)), np.ones((len(bases), 2, len(logs)))
+        lines[:, :, 0], lines[:, :, 1], points[:, 0] = self._added, bases, logs.T
+        parts, log_peaks = lines @ points, 0
+        # The prior's own rung keeps a sum from vanishing, so only large parts need scaling.
+        if parts.max() > _SAFE_EXPONENT:
+            peaks = parts.max(axis=1, keepdims=True)
+            parts -= peaks
+            log_peaks = peaks.sum(axis=(0, 1))
+        if parts.min() < -_SAFE_EXPONENT:
+            parts.clip(-_SAFE_EXPONENT, _SAFE_EXPONENT, out=parts)
+        self._parts, self._sums = parts, np.ones(parts.shape[1]) @ np.exp(parts, out=parts)
+        return points[:, 0], np.log(self._sums).sum(axis=0) + log_peaks
+
+    def _by_rung(self, shares: np.ndarray) -> np.ndarray:
+        return (self._parts @ (shares / self._sums)[:, :, None])[:, :, 0]
+
 
 def _estimate(
     probabilities: np.ndarray, counts: np.ndarray, proposal: _Proposal, sampling: Sampling
@@ -126,18 +171,19 @@ def _estimate(
     """One document's log-likelihood and its standard error. The first draws only adapt."""
 
     def weighed_draws() -> np.ndarray:
-        logs, log_densities, parts = proposal.draw()
-        peaks = logs.max(axis=1)
-        mixed = np.maximum(probabilities @ np.exp(logs.T - peaks), TINY)
-        log_weights = counts @ np.log(mixed) + length * peaks - log_densities
-        proposal.adapt(log_weights, parts)
-        return log_weights
-
-    length, strength = counts.sum(), proposal.alpha.sum()
-    weighed_draws()
-    log_weights, error = np.empty(0), math.inf
+        logs, log_densities = proposal.draw()
+        peaks = logs.max(axis=0)
+        mixed = probabilities @ np.exp(logs - peaks)
+        if may_vanish:
+            np.maximum(mixed, TINY, out=mixed)
+        return counts @ np.log(mixed, out=mixed) + length * peaks - log_densities
+
+    length, strength, may_vanish = counts.sum(), proposal.alpha.sum(), probabilities.min() < TINY
+    latest, log_weights, error = weighed_draws(), np.empty(0), math.inf
     while error > sampling.standard_error and len(log_weights) < sampling.most_draws:
-        log_weights = np.append(log_weights, weighed_draws())
+        proposal.adapt(latest)
+        latest = weighed_draws()
+        log_weights = np.concatenate([log_weights, latest])
         shares = _shares(log_weights)
         error = math.sqrt(max(shares @ shares - 1 / len(shares), 0))
     log_mean = log_weights.max() - math.log(shares.max() * len(shares))
