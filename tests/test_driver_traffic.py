@@ -13,9 +13,9 @@ from topicloom.lda.corpus import Corpus
 from topicloom.lda.grouped import train_per_group
 from topicloom.lda.inference import infer_mixtures
 from topicloom.lda.persistence import load_model, save_model
-from topicloom.lda.settings import LdaSettings
+from topicloom.lda.settings import ONLINE, LdaSettings
 from topicloom.lda.spark_pipelines import load_spark_pipeline, write_spark_pipeline
-from topicloom.lda.training import train_together
+from topicloom.lda.training import refit, train_together
 from topicloom.plans.model_selection import compare_on_later_documents
 from topicloom.plans.retraining import retrain_keeping_numbers
 from topicloom.runtime.limits import BROADCAST_BYTES, DRIVER_BYTES, GROUP_ENTRIES
@@ -119,3 +119,11 @@ def test_renumbering_topics_fetches_no_copy_of_the_matrix(spark, fetching, monke
     _, by_loading = fetching({}, load_model, spark, str(tmp_path))
     assert fetched["mass"] == by_loading["mass"]
     np.testing.assert_array_equal(masses_of(model)[1], mass)
+
+
+def test_an_online_refit_counts_all_its_batches_against_the_limit(corpus, fetching):
+    earlier = {"old": LdaSettings(k=8, optimizer=ONLINE)}
+    models, fetched = fetching({DRIVER_BYTES: "100000"}, refit, corpus, earlier, 2)
+    # Each row of 8 masses comes with its id, and a draw's size varies.
+    assert 0 < fetched["packed_sums"] < 150_000
+    assert_same_masses(models["old"], refit(corpus, earlier, 2)["old"])

@@ -20,7 +20,7 @@ from topicloom.lda import priors
 from topicloom.lda.corpus import Corpus
 from topicloom.lda.decay import DecayingMatrix
 from topicloom.lda.inference import SCORING_TOLERANCE
-from topicloom.lda.matrix import TermMatrix
+from topicloom.lda.matrix import TermMatrix, running_sums
 from topicloom.lda.model import ModelError, TopicModel
 from topicloom.lda.persistence import save_model
 from topicloom.lda.settings import ONLINE, LdaSettings
@@ -29,6 +29,7 @@ from topicloom.lda.sums import PARTIAL_SUMS, TermSums, add_up, pack_sums
 from topicloom.lda.updates import expected_log_mixtures, expected_weights, solve_gamma
 from topicloom.operators.terms import DOC_KEY
 from topicloom.runtime.batches import bounded_batches, record_batch
+from topicloom.runtime.limits import driver_bytes
 from topicloom.runtime.storage import materialize, materialize_by
 from topicloom.runtime.versions import VersionedFolder
 
@@ -78,7 +79,7 @@ def fit_online(
     settings.require(ONLINE, "online training")
     draw = f"0.8D + 0.4D * {uniform_sql('term_id', settings.seed, '{}')}"
     start = corpus.vocabulary.withColumn("mass", array_of(draw, range(settings.k)))
-    matrix = TermMatrix.from_table(start, corpus.width, settings.k)
+    matrix = TermMatrix.from_table(start, corpus.width, settings.k, _head_size(corpus, settings))
     notes = {"draws_done": 0, "corpus_size": corpus.n_entries}
     if checkpoint_folder:
         with VersionedFolder(matrix.spark, f"{checkpoint_folder}/vectors").publish() as stored:
@@ -111,6 +112,16 @@ def learn_batch(model: TopicModel, vectors: DataFrame, scale: float, **notes: An
     return TopicModel(settings, terms, matrix, updates, notes, analyzer=model.analyzer)
 
 
+def _head_size(corpus: Corpus, settings: LdaSettings) -> int:
+    """How many first terms may send their sums to the driver whenever a mini-batch holds them."""
+    rows = driver_bytes(corpus.vectors.sparkSession) // (8 * settings.k)
+    if corpus.width * settings.iterations <= rows:
+        return corpus.width
+    chance = F.least(F.col("n") * batch_share(corpus.n_entries), F.lit(1.0))
+    ends, sent = running_sums(corpus.vocabulary, corpus.width, chance * settings.iterations)
+    return ends[np.searchsorted(sent, rows, "right") - 1]
+
+
 def _finish(
     state: TopicModel, corpus: Corpus, checkpoint_folder: str | None, stop_after: int | None = None
 ) -> TopicModel:
@@ -120,7 +131,9 @@ def _finish(
     share = batch_share(corpus.n_entries)
     batches = _mini_batches(corpus, iterations, settings.seed, share)
     for done, (batch, tasks) in enumerate(batches, iterations.start + 1):
-        sums, counted = _expected_counts(masses, batch, tasks, settings, TRAINING_TOLERANCE)
+        sums, counted = _expected_counts(
+            masses, batch, tasks, settings, TRAINING_TOLERANCE, settings.iterations
+        )
         if sums.totals.any():
             updates += 1
             masses = _move_towards(masses, sums, 1 / share, settings, updates)
@@ -174,7 +187,12 @@ def _learning_rate(update: int) -> float:
 
 
 def _expected_counts(
-    masses: DecayingMatrix, vectors: DataFrame, tasks: int, settings: LdaSettings, tolerance: float
+    masses: DecayingMatrix,
+    vectors: DataFrame,
+    tasks: int,
+    settings: LdaSettings,
+    tolerance: float,
+    passes: int = 1,
 ) -> tuple[TermMatrix, DataFrame]:
     """How much of each term's count falls to each topic, and the tasks' sums that it came from.
 
@@ -203,6 +221,6 @@ def _expected_counts(
     counted = matrix.attach(vectors, DOC_KEY).mapInArrow(count, schema)
     if matrix.tail is not None or settings.learn_alpha:
         counted = materialize(counted)
-    total = add_up(counted, tasks, matrix)
+    total = add_up(counted, tasks, matrix, passes)
     reader.head.unpersist()
     return total.stored(), counted

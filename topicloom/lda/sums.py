@@ -15,7 +15,7 @@ from topicloom.functions.arrays import array_of
 from topicloom.lda.bags import Bags, Stack
 from topicloom.lda.matrix import TermMatrix
 from topicloom.runtime.batches import Columns, record_batch
-from topicloom.runtime.limits import broadcast_bytes
+from topicloom.runtime.limits import broadcast_bytes, driver_bytes
 from topicloom.runtime.storage import forget_plan
 
 # A task's sums. Those of head terms are packed, one row per slab of consecutive ids; those of tail
@@ -82,15 +82,16 @@ def pack_sums(head_sums: np.ndarray) -> Columns:
     return {"slab": np.array(list(slabs)), "packed_sums": pa.array(slabs.values(), pa.binary())}
 
 
-def add_up(partial_sums: DataFrame, tasks: int, like: TermMatrix) -> TermMatrix:
+def add_up(partial_sums: DataFrame, tasks: int, like: TermMatrix, passes: int = 1) -> TermMatrix:
     """The matrix, shaped ``like`` another, of the partial sums of ``tasks`` tasks.
 
-    Unless all tasks' slabs together are within the broadcast limit, they are added up on the
-    cluster, in a tree of shuffles. If the matrix has a tail, ``partial_sums`` is read twice, and
-    the new tail is not stored.
+    Unless the driver may take all tasks' slabs in each of so many ``passes``, they are added up on
+    the cluster, in a tree of shuffles. If the matrix has a tail, ``partial_sums`` is read twice,
+    and the new tail is not stored.
     """
     slabs, copies, head = partial_sums, tasks, np.zeros(like.head.shape)
-    while copies > 1 and copies * head.nbytes > broadcast_bytes(like.spark):
+    room = min(broadcast_bytes(like.spark), driver_bytes(like.spark) // passes)
+    while copies > 1 and copies * head.nbytes > room:
         copies = math.ceil(copies / _FAN_IN)
         slabs = _fewer_copies(slabs, copies, head.shape)
     _add_slabs(head, slabs.selectExpr("packed_sums").toArrow()["packed_sums"])
